@@ -29,7 +29,7 @@ def ascii_lower(text: Column) -> Column:
 
 def lexicon_form(word: Column) -> Column:
     """A word without its outer ASCII punctuation, in lower case."""
-    return ascii_lower(F.btrim(word, F.lit(punctuation)))
+    return F.btrim(ascii_lower(word), F.lit(punctuation))
 
 
 def terms(text: Column) -> Column:

@@ -6,12 +6,13 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.columns import BIAS
 from memowatch.errors import ModelError
 from memowatch.functions.fragments import balanced_sum, double, sigmoid
+from memowatch.models.linear_algebra import as_matrix, input_array
 from memowatch.operators.skew import collect_if_small
 from memowatch.session import local_table
 
@@ -32,15 +33,6 @@ def model_rows(table: DataFrame) -> list[dict]:
     return rows.to_pylist()
 
 
-def input_array(inputs: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(f'`{name}`' for name in inputs)}) AS array<double>)")
-
-
-def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
-    """A batch of :func:`input_array` values, one row each."""
-    return arrays.flatten().to_numpy().reshape(len(arrays), width)
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     weights: Mapping[str, float]

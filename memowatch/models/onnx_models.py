@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from memowatch.columns import EMOTIONS, TOXICITY_CLASSES
 from memowatch.errors import ModelError
 from memowatch.functions.fragments import name_of_largest, sigmoid
-from memowatch.models.classifiers import input_array
+from memowatch.models.linear_algebra import input_array
 from memowatch.models.signal import Signal
 from memowatch.sources.storage import Folder
 

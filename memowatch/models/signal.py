@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from memowatch.functions.fragments import aggregate
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,8 +68,6 @@ def measure(texts: DataFrame, keep: Sequence[str], *signals: Signal, bulky: Sequ
         )
         for look_up in dict.fromkeys(signal.look_up for signal in signals if signal.look_up):
             rows = look_up(rows)
-        rows = rows.groupBy(*identity).agg(
-            *(F.expr(f"sum(coalesce({sql}, 0)) AS {name}") for name, sql in merged("sums").items()),
-            *(F.first(name, ignorenulls=True).alias(name) for name in bulky),
-        )
+        sums = {name: f"sum(coalesce({sql}, 0))" for name, sql in merged("sums").items()}
+        rows = aggregate(rows, identity, sums | {name: f"first({name}) IGNORE NULLS" for name in bulky})
     return rows.selectExpr(*keep, *bulky, *named("results"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import BIAS, EMOTIONS, TOXICITY_CLASSES
 from memowatch.errors import require_columns
-from memowatch.functions.fragments import double, name_of_largest, sigmoid
+from memowatch.functions.fragments import aggregate, double, name_of_largest, sigmoid
 from memowatch.functions.text import terms
 from memowatch.models.signal import Signal
 from memowatch.operators.skew import broadcast_if_small
@@ -63,5 +63,5 @@ class TokenWeightModel:
 
     @cached_property
     def _by_term(self) -> DataFrame:
-        columns = [F.expr(f"sum(IF(class_name = '{name}', weight, 0D)) AS {name}_weight") for name in CLASSES]
-        return broadcast_if_small(self.weights.groupBy(F.col("token").alias("term")).agg(*columns))
+        columns = {f"{name}_weight": f"sum(IF(class_name = '{name}', weight, 0D))" for name in CLASSES}
+        return broadcast_if_small(aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns))

@@ -1,22 +1,29 @@
 """Training abuse classifiers on decided pair-months. Examples are feature rows with a 0/1 ``label``."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR_MONTH
 from memowatch.errors import ModelError
-from memowatch.models.classifiers import LogisticModel, input_array
+from memowatch.models.classifiers import LogisticModel
+from memowatch.models.linear_algebra import input_array, sum_over_rows
 from memowatch.operators.scaling import Scale
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import Output
 
+log = logging.getLogger(__name__)
+
+NEWTON_TOLERANCE = 1e-8
+
 
 def default_estimator() -> Estimator:
     """A forest grows all its trees in the same few passes over the data, where boosting needs hundreds."""
@@ -77,22 +84,59 @@ class LogisticFit:
 
 
 def fit_logistic(examples: DataFrame, inputs: Sequence[str], penalty: float = 0.005) -> LogisticFit:
-    """Minimise the mean log loss plus ``penalty`` times the sum of squared weights, the bias aside."""
-    vectors = checkpoint(_as_vectors(examples, inputs, ["label"]))
-    # MLlib halves its L2 term.
-    fitted = _fit(LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-9), vectors).stages[0]
-    model = LogisticModel(dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True)), fitted.intercept)
-    return LogisticFit(model, vectors.count(), fitted.summary.objectiveHistory[-1])
+    """Minimise the mean log loss plus ``penalty`` times the sum of squared weights, the bias aside.
+
+    Newton's method gets there in about six passes. MLlib's solver takes hundreds on this objective,
+    because it works on standardised features while the penalty is on the plain ones.
+    """
+    rows = checkpoint(examples.selectExpr(*inputs, "label"))
+    count = _count_examples(rows)
+    ridge = np.array([0.0, *[2 * penalty] * len(inputs)])
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, float]:
+        """The objective, the Newton step, and about how far above the minimum the objective is."""
+        sums = sum_over_rows(rows, [*inputs, "label"], partial(_loss_and_derivatives, weights)) / count
+        gradient = sums[-1, :-1] + ridge * weights
+        step = np.linalg.solve(sums[:-1, :-1] + np.diag(ridge), gradient)
+        return float(sums[-1, -1] + ridge @ weights**2 / 2), step, gradient @ step / 2
+
+    weights = np.zeros(len(ridge))
+    objective, step, gap = evaluate(weights)
+    while gap > NEWTON_TOLERANCE * objective:
+        trial = evaluate(weights - step)
+        if trial[0] <= objective:
+            weights = weights - step
+            objective, step, gap = trial
+        else:
+            step, gap = step / 2, gap / 2
+    bias, *rest = weights.tolist()
+    return LogisticFit(LogisticModel(dict(zip(inputs, rest, strict=True)), bias), count, objective)
+
+
+def _loss_and_derivatives(weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    """The log loss's Hessian, bordered by its gradient, with the loss in the corner. Labels are the last column."""
+    points, labels = examples[:, :-1], examples[:, -1]
+    logits = points @ weights
+    chances = np.exp(-np.logaddexp(0, -logits))
+    gradient = (chances - labels) @ points
+    loss = np.sum(np.logaddexp(0, logits) - labels * logits)
+    return np.block([[points.T * (chances * (1 - chances)) @ points, gradient[:, None]], [gradient, loss]])
 
 
 def _as_vectors(features: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
     return features.withColumn("features", array_to_vector(input_array(inputs))).selectExpr(*keep, "features")
 
 
-def _fit(estimator: Estimator, vectors: DataFrame) -> PipelineModel:
-    confirmed, cleared = vectors.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+def _count_examples(examples: DataFrame) -> int:
+    confirmed, cleared = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not (confirmed and cleared):
         raise ModelError(f"training needs both labels, but has {confirmed} confirmed and {cleared} cleared examples")
+    return confirmed + cleared
+
+
+def _fit(estimator: Estimator, vectors: DataFrame) -> PipelineModel:
+    count = _count_examples(vectors)
+    log.info(f"training on {count} examples")
     return Pipeline(stages=[estimator]).fit(vectors)
 
 

@@ -1,9 +1,6 @@
 """Models of pair behaviour that need no verdicts. A pair-month's point is its scaled carried features."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +8,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import CARRIED_FEATURES, PAIR
 from memowatch.functions.fragments import balanced_sum, double
-from memowatch.models.classifiers import as_matrix, input_array
+from memowatch.models.linear_algebra import input_array, sum_over_rows
 from memowatch.session import checkpoint
 
 
@@ -35,14 +32,14 @@ def anomaly_scores(history: DataFrame, current: DataFrame, ridge: float = 0.001)
 
     ``ridge`` is added to the covariance's diagonal. Without any history there are no rows.
     """
-    moments = _moments(history)
+    moments = sum_over_rows(history, CARRIED_FEATURES, lambda points: points.T @ points)
     count = moments[0, 0]
     if not count:
         return current.selectExpr(*PAIR, "0D AS anomaly_score").where("false")
     mean = moments[0, 1:] / count
     covariance = moments[1:, 1:] / count - np.outer(mean, mean) + ridge * np.eye(len(mean))
 
-    # With the covariance factored as L times its transpose, the score is the squared length of L's inverse times the offset.
+    # The score is the squared length of the offset from the mean, once that is whitened.
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
     offsets = [f"{name} - {double(centre)} AS {name}" for name, centre in zip(CARRIED_FEATURES, mean, strict=True)]
     axes = [
@@ -51,21 +48,3 @@ def anomaly_scores(history: DataFrame, current: DataFrame, ridge: float = 0.001)
     ]
     length = balanced_sum([f"pow({axis}, 2)" for axis in axes])
     return current.selectExpr(*PAIR, *offsets).selectExpr(*PAIR, f"{length} AS anomaly_score")
-
-
-def _moments(points: DataFrame) -> np.ndarray:
-    """The sum of the outer products of (1, point): the count, the sums and the second moments."""
-    width = len(CARRIED_FEATURES)
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            rows = np.column_stack([np.ones(len(batch)), as_matrix(batch["point"], width)])
-            total += rows.T @ rows
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    partials = points.select(input_array(CARRIED_FEATURES).alias("point")).mapInArrow(partial_sum, "cell long, value double")
-    moments = np.zeros((width + 1, width + 1))
-    for cell, value in partials.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
-    return moments

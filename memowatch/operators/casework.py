@@ -87,7 +87,7 @@ def audit_sample(scores: DataFrame, per_band: int = 20, bands: int = 10, seed: i
 
     Pairs are drawn by a seeded hash of their ids, so row order and partitioning change nothing.
     """
-    banded = checkpoint(scores.selectExpr(*PAIR, f"{unit_bin('probability_abuse', bands)} AS band", "probability_abuse"))
+    banded = scores.selectExpr(*PAIR, f"{unit_bin('probability_abuse', bands)} AS band", "probability_abuse")
     sizes = banded.groupBy("band").agg(F.count("*").alias("band_pairs"))
     drawn = first_per_group(banded, ["band"], [F.xxhash64(F.lit(seed), *PAIR), *PAIR], per_band, "draw")
     return drawn.join(sizes, "band").selectExpr(

@@ -25,6 +25,16 @@ IN_TIME_ORDER = ["tx_date", "txn_id"]
 SKETCH_BITS = 14
 
 
+def daily_totals(payments: DataFrame) -> DataFrame:
+    """The number, sum and time span of each pair's payments per calendar day. Works on a stream too."""
+    return payments.groupBy(*PAIR, "tx_day").agg(
+        F.count("*").alias("payments"),
+        F.sum("amount").alias("amount_sum"),
+        F.min("tx_date").alias("first_tx_date"),
+        F.max("tx_date").alias("last_tx_date"),
+    )
+
+
 def activity_history(deliveries: DataFrame, lag: int = 2) -> DataFrame:
     """Every pair-month in plain units, beside the replies and earlier months. Needs no text model."""
     statistics = {"num_trans": ["sum"], "amount": ["mean"], "length_transaction": ["median"]}

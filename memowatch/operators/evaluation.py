@@ -12,6 +12,7 @@ from memowatch.columns import EMOTIONS, MONTHLY_FEATURES
 from memowatch.functions.calendar import month_index
 from memowatch.functions.fragments import comparable, double, unit_bin
 from memowatch.models.classifiers import LogisticModel
+from memowatch.models.linear_algebra import input_array
 from memowatch.operators.ordered import before, with_running
 from memowatch.operators.scoring import model_inputs
 from memowatch.operators.signals import ALERT_THRESHOLD
@@ -98,8 +99,8 @@ def calibration(labelled: DataFrame) -> DataFrame:
 
 def importance(labelled: DataFrame, model: LogisticModel) -> DataFrame:
     """How much the model's mean log loss rises when one feature is replaced by its mean."""
-    values = f"CAST(array({', '.join(f'`{name}`' for name in model.inputs)}) AS array<double>) AS values"
-    examples = checkpoint(model_inputs(labelled, model, ["label"]).selectExpr("label", f"{model.logit} AS logit", values))
+    values, logit = input_array(model.inputs).alias("values"), F.expr(model.logit).alias("logit")
+    examples = checkpoint(model_inputs(labelled, model, ["label"]).select("label", logit, values))
     cells = examples.selectExpr("label", "logit", "posexplode(values) AS (index, value)")
     means = cells.groupBy("index").agg(F.avg("value").alias("mean"))
     weights = local_table(

@@ -2,22 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import DAY_FEATURES, MONTHLY_STATISTICS, PAIR_MONTH
-from memowatch.functions.fragments import quantile_of_sorted
+from memowatch.functions.fragments import aggregate, quantile_of_sorted
 from memowatch.models.text_models import TextModels
 from memowatch.operators.ordered import exact_quantiles
-from memowatch.operators.signals import Family, with_signals, with_text_statistics
+from memowatch.operators.signals import Family, with_signals
 from memowatch.operators.skew import HotKeys
 from memowatch.session import checkpoint, concurrently
 
 Statistics = Mapping[str, Sequence[str]]
 
 QUANTILE_SHARES = {"median": 0.5, "percentile": 0.75}
-ACTIVE_SPAN = "datediff(max(tx_day), min(tx_day)) AS day_between_max_min"
 
 
 def pair_months(deliveries: DataFrame, models: TextModels, compat: bool = False) -> DataFrame:
@@ -59,8 +59,7 @@ def approximate_quantiles(deliveries: DataFrame, models: TextModels, rank_error:
         F.expr(f"double(percentile_approx({signal}, {share}, {int(1 / rank_error)})) AS {name}")
         for name, (signal, share) in _quantiles(wanted).items()
     ]
-    sized = with_text_statistics(texts).select(*texts.columns, "length_transaction", "longest_word")
-    scored = with_signals(sized, models, [Family.TOXICITY])
+    scored = with_signals(texts, models, [Family.TOXICITY, Family.STATISTICS])
     return scored.groupBy(*PAIR_MONTH).agg(F.count("*").alias("num_trans_sum"), *estimates)
 
 
@@ -93,34 +92,35 @@ def _quantiles(statistics: Statistics) -> dict[str, tuple[str, float]]:
 
 def _summarise_gathered(payments: DataFrame, statistics: Statistics) -> DataFrame:
     """For groups of checked size: one array per group, several times cheaper than ``percentile``."""
-    plain, quantiles = _plain(statistics), _quantiles(statistics)
-    ranked = list(dict.fromkeys(["tx_day", *(signal for signal, _ in quantiles.values())]))
-    gathered = payments.groupBy(*PAIR_MONTH).agg(
-        F.expr(f"collect_list(struct({', '.join(ranked)})) AS members"),
-        F.expr(ACTIVE_SPAN),
-        *(F.expr(f"{sql} AS {name}") for name, sql in plain.items()),
-    )
-    in_order = gathered.selectExpr("*", *(f"sort_array(members.{signal}) AS {signal}" for signal in ranked))
-    per_day = "transform(array_distinct(tx_day), day -> size(tx_day) - size(array_remove(tx_day, day)))"
-    return in_order.selectExpr(
+    features = _plain(statistics)
+    ranked = list(dict.fromkeys(signal for signal, _ in _quantiles(statistics).values()))
+    from_arrays = {name: quantile_of_sorted(*wanted) for name, wanted in _quantiles(statistics).items()}
+    for signal, end in product(ranked, ["min", "max"]):
+        if features.pop(f"{signal}_{end}", None):
+            from_arrays[f"{signal}_{end}"] = f"array_{end}({signal})"
+
+    # Arrays that cannot hold a null are sorted as primitives.
+    member = ", ".join(["coalesce(unix_date(tx_day), 0) AS days", *(f"coalesce({name}, 0) AS {name}" for name in ranked)])
+    gathered = aggregate(payments, PAIR_MONTH, {"members": f"collect_list(struct({member}))", **features})
+    in_order = gathered.selectExpr("*", *(f"sort_array(members.{name}) AS {name}" for name in ["days", *ranked]))
+    per_day = "transform(array_distinct(days), day -> size(days) - size(array_remove(days, day)))"
+    return in_order.selectExpr("*", f"{per_day} AS per_day").selectExpr(
         *PAIR_MONTH,
-        *plain,
-        *(f"{quantile_of_sorted(signal, share)} AS {name}" for name, (signal, share) in quantiles.items()),
-        "bigint(size(array_distinct(tx_day))) AS date",
-        f"bigint(array_max({per_day})) AS max_trans_in_day",
-        "day_between_max_min",
+        *features,
+        *(f"{sql} AS {name}" for name, sql in from_arrays.items()),
+        "bigint(size(per_day)) AS date",
+        "bigint(array_max(per_day)) AS max_trans_in_day",
+        "array_max(days) - array_min(days) AS day_between_max_min",
     )
 
 
 def _summarise_spread(payments: DataFrame, statistics: Statistics) -> DataFrame:
     """For groups of any size: only partial aggregates and value counts are shuffled."""
     daily = payments.groupBy(*PAIR_MONTH, "tx_day").count()
-    summary = daily.groupBy(*PAIR_MONTH).agg(
-        F.count("*").alias("date"), F.max("count").alias("max_trans_in_day"), F.expr(ACTIVE_SPAN)
-    )
+    days = {"date": "count(*)", "max_trans_in_day": "max(count)", "day_between_max_min": "datediff(max(tx_day), min(tx_day))"}
+    summary = aggregate(daily, PAIR_MONTH, days)
     if plain := _plain(statistics):
-        totals = payments.groupBy(*PAIR_MONTH).agg(*(F.expr(f"{sql} AS {name}") for name, sql in plain.items()))
-        summary = summary.join(totals, PAIR_MONTH)
+        summary = summary.join(aggregate(payments, PAIR_MONTH, plain), PAIR_MONTH)
     if quantiles := _quantiles(statistics):
         summary = summary.join(exact_quantiles(payments, PAIR_MONTH, quantiles), PAIR_MONTH)
     return summary

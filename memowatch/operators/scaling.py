@@ -23,6 +23,10 @@ def unscaled(feature: str) -> str:
     return f"({feature} / num_trans_sum)" if feature in EMOTION_FEATURES else f"double({feature})"
 
 
+def with_emotion_rates(pair_months: DataFrame) -> DataFrame:
+    return pair_months.withColumns({name: F.expr(unscaled(name)) for name in EMOTION_FEATURES})
+
+
 @dataclass(frozen=True)
 class Scale:
     """Each feature's minimum and maximum over ``fitted_rows`` pair-months."""

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import EMOTIONS, PAIR_MONTH, TEXT_STATISTICS, TOXICITY_CLASSES
 from memowatch.errors import require_columns
-from memowatch.functions import text as T
 from memowatch.models.signal import measure
 from memowatch.models.text_models import TextModels
+from memowatch.models.text_statistics import text_statistics
 from memowatch.operators.cleaning import with_clean_description
 from memowatch.operators.skew import join_skewed
 from memowatch.session import checkpoint
@@ -42,28 +42,6 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def with_text_statistics(texts: DataFrame, compat: bool = False) -> DataFrame:
-    """Add the ten statistics of the raw description. With ``compat``, both digit flags are always 1."""
-    text = F.col("tx_description")
-    flags = {
-        "mixedcase": T.is_mixed_case(text),
-        "lowercase": T.is_lower(text),
-        "upper_case": T.is_upper(text),
-        "punctuation_found": T.has_punctuation(text),
-        "all_punctuation_or_number": F.lit(True) if compat else T.is_only_symbols(text),
-        "number_contains": F.lit(True) if compat else T.has_digit(text),
-    }
-    flagged = texts.withColumns({"words": T.words(text), **flags})
-    return flagged.selectExpr(
-        *texts.columns,
-        *(f"int({name}) AS {name}" for name in flags),
-        "length(tx_description) AS length_transaction",
-        "size(words) AS number_words",
-        "coalesce(array_max(transform(words, word -> length(word))), 0) AS longest_word",
-        "size(words) / greatest(length(tx_description), 1) AS words_prop_length",
-    )
-
-
 def with_signals(
     texts: DataFrame,
     models: TextModels,
@@ -92,11 +70,11 @@ def with_signals(
     if not {Family.SENTIMENT, Family.STATISTICS} & set(families) and "tx_description" not in bulky:
         texts = texts.drop("tx_description")
     texts = (texts.repartition(*partition_by) if partition_by else texts).distinct()
+
     if Family.SENTIMENT in families:
         signals.append(models.sentiment.sentiment(raw))
     if Family.STATISTICS in families:
-        texts = with_text_statistics(texts, compat)
-        keep += TEXT_STATISTICS
+        signals.append(text_statistics(raw, compat))
 
     measured = measure(texts, keep, *signals, bulky=bulky)
     return with_emotion_flags(measured) if Family.EMOTION in families else measured

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from memowatch.columns import PAIR
 from memowatch.operators import contact, graph, hostility
+from memowatch.operators.prepare import once
 from memowatch.operators.quality import signal_report
 from memowatch.operators.signals import Family, with_hostility
 from memowatch.sources.tables import Tables
@@ -55,6 +57,11 @@ def message_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return contact.bursts(tables.deliveries, tables.text_models.splitter, tables.text_models.toxicity)
 
 
+def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments of every pair per calendar day."""
+    return contact.daily_totals(once(Tables(spark, folder).deliveries, *PAIR, "tx_day", "tx_date", "amount"))
+
+
 def low_value_messaging(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs that use tiny payments as a messaging channel, and whether the receiver answers."""
     return contact.low_value_channels(Tables(spark, folder).deliveries)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.operators import evaluation, ratings
+from memowatch.operators.scoring import check_model_inputs
 from memowatch.operators.verdicts import with_label
 from memowatch.plans.casework import STORED_MODELS, latest_features, latest_scores, latest_scores_by_model
 from memowatch.plans.features import scaled_relationship_months
@@ -11,6 +12,11 @@ from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
 
 
+def model_input_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Before a costly run: which stored models fit which lag, and which of their inputs would be missing."""
+    return check_model_inputs(Tables(spark, folder).read("model_weights"))
+
+
 def classifier_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1, AUC-PR and ROC AUC of both stored models on the latest month's verdicts."""
     tables = Tables(spark, folder)

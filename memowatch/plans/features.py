@@ -12,7 +12,7 @@ from memowatch.operators.contact import activity_history
 from memowatch.operators.features import pack_copies
 from memowatch.operators.periods import months_present
 from memowatch.operators.relationships import approximate_quantiles, pair_months
-from memowatch.operators.scaling import Scale, fit_and_scale
+from memowatch.operators.scaling import Scale, fit_and_scale, with_emotion_rates
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
 
@@ -23,6 +23,12 @@ def relationship_months(spark: SparkSession, folder: str, output: str | None = N
     return Output.at(spark, output, "pair-months").write(pair_months(tables.deliveries, tables.text_models), ["year_month"])
 
 
+def emotion_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly pair features in plain units, but with each emotion as a share of the pair's payments."""
+    tables = Tables(spark, folder)
+    return with_emotion_rates(pair_months(tables.deliveries, tables.text_models))
+
+
 def scaled_relationship_months(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly pair features with emotion counts as rates, scaled to the range 0 to 1."""
     tables = Tables(spark, folder)

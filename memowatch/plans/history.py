@@ -55,7 +55,7 @@ def backfill_monthly_scores(spark: SparkSession, folder: str, output: str | None
     pending = [month for month in _months_with_history(tables) if month not in finished]
     if not pending:
         return table.read() if table.batches() else monthly_scores(tables, pending)
-    scores = checkpoint(monthly_scores(tables, pending))
+    scores = monthly_scores(tables, pending)
     concurrently(spark, *(partial(table.write, month, scores.where(F.col("year_month") == month)) for month in pending))
     return table.read()
 

@@ -9,7 +9,7 @@ from memowatch.operators.periods import Request, audit_windows, coverage_by_mont
 from memowatch.operators.prepare import incomplete_deliveries
 from memowatch.operators.quality import feed_quality
 from memowatch.session import checkpoint, concurrently
-from memowatch.sources.csv_files import export_payments
+from memowatch.sources.csv_files import export_payments, read_csv_records
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
 from memowatch.stores.uploads import UploadStore
@@ -42,10 +42,13 @@ def export_payments_csv(spark: SparkSession, folder: str, output: str | None = N
     return export_payments(Tables(spark, folder).deliveries.distinct(), Output.at(spark, output, "export"))
 
 
-def ingest_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the uploaded files not loaded before into one typed table, setting bad records aside."""
+def ingest_uploads(spark: SparkSession, folder: str, output: str | None = None, files: str | None = None) -> DataFrame:
+    """Load the uploaded files not loaded before into one typed table, setting bad records aside.
+
+    The uploads are the CSV files at ``files`` if that is given, and the table of records otherwise.
+    """
     store = UploadStore(Output.at(spark, output, "uploads"))
-    store.merge(Tables(spark, folder).read("upload_records"))
+    store.merge(checkpoint(read_csv_records(spark, files)) if files else Tables(spark, folder).read("upload_records"))
     return store.payments()
 
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memowatch.columns import PAIR, PAIR_MONTH, feature_names
+from memowatch.columns import PAIR_MONTH, feature_names
 from memowatch.models import text_training, training, unsupervised
 from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.evaluation import METRICS, binary_metrics
@@ -52,7 +52,7 @@ def _train_and_score(tables: Tables, output: Output, lag: int) -> DataFrame:
 
     classifier = training.TrainedClassifier.load(output / "model")
     held_out = with_label(feature_table(scaled, [latest], lag), tables.verdicts, "left")
-    scores = checkpoint(probabilities(held_out, classifier, [*PAIR_MONTH, "label"]))
+    scores = probabilities(held_out, classifier, [*PAIR_MONTH, "label"])
     _report_metrics(scores, "year_month", [latest], output / "metrics")
     return scores.drop("year_month")
 

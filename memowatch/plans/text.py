@@ -4,20 +4,20 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memowatch.columns import TEXT_STATISTICS
 from memowatch.models.onnx_models import OnnxTextModel
 from memowatch.models.signal import EmotionModel, ToxicityModel
 from memowatch.operators import vocabulary
 from memowatch.operators.cleaning import with_clean_description, with_decoded_description
 from memowatch.operators.prepare import descriptions
-from memowatch.operators.signals import Family, enrich, with_signals, with_signals_per_text, with_text_statistics
+from memowatch.operators.signals import Family, enrich, with_signals, with_signals_per_text
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.sources.tables import Tables
 
 
 def text_features(spark: SparkSession, folder: str) -> DataFrame:
     """The ten statistics of every description: length, words, letter case, punctuation and digits."""
-    return with_text_statistics(descriptions(Tables(spark, folder).payments).distinct()).select("txn_id", *TEXT_STATISTICS)
+    tables = Tables(spark, folder)
+    return with_signals(descriptions(tables.payments), tables.text_models, [Family.STATISTICS])
 
 
 def decode_escapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most groups here hold a few rows, for which a first-level hash map only adds generated code.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # One feature build generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -65,6 +65,28 @@ def _strict_id(name: str, id_type: str) -> Column:
     return F.expr(f"IF(trim({name}) <> '', coalesce(try_cast({name} AS {id_type}), {refusal}), NULL)")
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Cut CSV files of any layout into rows of ``file_name``, ``record_no`` and unparsed ``record``.
+
+    A line starts a record if an even number of quotes precede it in its file. That is a running
+    count, so a large file is shared among tasks even if its fields hold line breaks.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value",
+    )
+
+    def count_before(rows: DataFrame, name: str, value: str) -> DataFrame:
+        return with_running_in_slices(checkpoint(rows), ["file_name"], ["block"], ["line"], {name: before("sum", value)})
+
+    quoted = count_before(lines, "quotes", """length(value) - length(replace(value, '"'))""")
+    numbered = count_before(quoted, "records", "1 - quotes % 2").withColumn("record_no", F.expr("records - quotes % 2"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n")
+    return numbered.groupBy("file_name", "record_no").agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+
+
 def export_payments(prepared: DataFrame, output: Output) -> DataFrame:
     """Write the five payment columns, one folder per month, and return what the files hold."""
     exported = prepared.select(*EXPORT_COLUMNS, "year_month")

@@ -17,6 +17,9 @@ from memowatch.errors import MemowatchError
 from memowatch.session import new_folder
 
 MARKER = "_EDITION.json"
+# Marks a batch that holds the whole table up to itself.
+SNAPSHOT = "_SNAPSHOT"
+UPSERTS_PER_SNAPSHOT = 32
 
 
 class Folder:
@@ -129,7 +132,17 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``batch`` and return them as stored."""
-        return (self.output / f"batch={batch}").write(rows, self.partition_by)
+        stored = self._batch(batch).write(rows, self.partition_by)
+        if self.key and (batch + 1) % UPSERTS_PER_SNAPSHOT == 0:
+            self.compact(batch)
+        return stored
+
+    def compact(self, batch: int) -> None:
+        """Fold everything up to ``batch`` into that batch, so that readers can skip the earlier ones."""
+        rows = self.read(before=batch + 1)
+        with self._batch(batch).new_edition(schema=rows.schema.jsonValue()) as folder:
+            rows.write.partitionBy(*self.partition_by).parquet(folder)
+            Folder(self.output.spark, folder).write_bytes(SNAPSHOT, b"")
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table as the batches below ``before`` left it, or None if there are none."""
@@ -140,11 +153,17 @@ class BatchTable:
         stored = self._read(before, key=[])
         return rows if stored is None else rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
 
+    def _batch(self, batch: int) -> Output:
+        return self.output / f"batch={batch}"
+
     def _read(self, before: int | None, key: Sequence[str]) -> DataFrame | None:
         folders = {n: folder for n, folder in self.batches().items() if before is None or n < before}
         if not folders:
             return None
-        schema = StructType.fromJson((self.output / f"batch={max(folders)}").details()["schema"])
+        marked = set(Folder(self.output.spark, self.output.path).find(f"batch=*/edition=*/{SNAPSHOT}"))
+        start = max((n for n, folder in folders.items() if f"{folder}/{SNAPSHOT}" in marked), default=min(folders))
+        folders = {n: folder for n, folder in folders.items() if n >= start}
+        schema = StructType.fromJson(self._batch(max(folders)).details()["schema"])
         reader = self.output.spark.read.schema(schema).option("basePath", self.output.path)
         rows = reader.parquet(*folders.values())
         if key and len(folders) > 1 and "batch" in rows.columns:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import ACCOUNTS, PAIR
 from memowatch.functions.amounts import is_low_value
-from memowatch.operators.contact import conversation_pieces, merge_conversations
+from memowatch.operators.contact import conversation_pieces, daily_totals, merge_conversations
 from memowatch.operators.prepare import usable_deliveries
 from memowatch.session import checkpoint
 from memowatch.sources.storage import BatchTable, Output
@@ -26,13 +26,7 @@ class DailyCounts(StreamJob):
         self.counts = BatchTable(output / "counts", key=[*PAIR, "tx_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        days = _new_payments(stream, "tx_day", "amount").groupBy(*PAIR, "tx_day")
-        return days.agg(
-            F.count("*").alias("payments"),
-            F.sum("amount").alias("amount_sum"),
-            F.min("tx_date").alias("first_tx_date"),
-            F.max("tx_date").alias("last_tx_date"),
-        )
+        return daily_totals(_new_payments(stream, "tx_day", "amount"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.counts.write(batch, rows)

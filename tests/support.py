@@ -1,17 +1,23 @@
 """Expected results from DuckDB, small input folders, and comparison of tables."""
 
+import io
 import math
 import os
 import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from memowatch.plans import sql
+from memowatch.sources.storage import Folder
 from memowatch.sources.tables import SCHEMAS
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
@@ -66,13 +72,33 @@ def _kind(data_type: pa.DataType) -> str:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows, in any row order."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    shapes = [([(field.name, _kind(field.type)) for field in t.schema], t.num_rows) for t in (actual, expected)]
+    assert shapes[0] == shapes[1], f"got {shapes[0]}, expected {shapes[1]}"
     for got, wanted in zip(*(sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected)), strict=True):
         different = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], tolerance)}
         assert not different, f"{different} in {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def stopping_at(path_part: str) -> Iterator[None]:
+    """Expect the block to be stopped, as if by a crash, just before a write to such a path becomes current."""
+    write_bytes = Folder.write_bytes
+
+    def unless_stopped(folder: Folder, name: str, content: bytes) -> None:
+        if path_part in folder.path:
+            raise OSError("stopped for the test")
+        write_bytes(folder, name, content)
+
+    with patch.object(Folder, "write_bytes", unless_stopped), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def roc_auc(labels: list[int], scores: list[float]) -> float:
     """By comparing every positive with every negative."""
     positives = [score for label, score in zip(labels, scores, strict=True) if label == 1]
