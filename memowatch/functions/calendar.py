@@ -22,10 +22,6 @@ def month_at(index: Column) -> Column:
     return (index / 12).cast("int") * 100 + index % 12 + 1
 
 
-def months_later(month: Column, months: int) -> Column:
-    return month_at(month_index(month) + months)
-
-
 def shift_month(month: int, months: int) -> int:
     year, month_of_year = divmod(month // 100 * 12 + month % 100 - 1 + months, 12)
     return year * 100 + month_of_year + 1

@@ -13,7 +13,7 @@ from memowatch.functions.fragments import text_array
 from memowatch.operators.skew import join_skewed
 
 RECORD = ["file_name", "record_no"]
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def check_headers(records: DataFrame) -> DataFrame:

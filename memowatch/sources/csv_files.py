@@ -11,6 +11,7 @@ from memowatch.errors import require_columns
 from memowatch.functions.text import or_empty
 from memowatch.operators.ordered import before, with_running_in_slices
 from memowatch.operators.prepare import as_payments
+from memowatch.session import checkpoint
 from memowatch.sources.storage import Output
 
 EXPORT_COLUMNS = [*PAIR, "tx_date", "amount", "tx_description"]
@@ -54,12 +55,19 @@ def read_payments_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAUL
 
     An id or a date that is present but cannot be read stops the job.
     """
-    fields = spark.read.options(**{**READ_OPTIONS, "multiLine": layout.multiline}).csv(path)
+    lines = {"lineSep": _line_ending(spark, path)} if layout.multiline else {"multiLine": False}
+    fields = spark.read.options(**READ_OPTIONS | lines).csv(path)
     require_columns(fields.columns, REQUIRED_COLUMNS, f"the header of {path}")
     typed = fields.select(*REQUIRED_COLUMNS).withColumns({name: _strict_id(name, layout.id_type) for name in PAIR})
     return as_payments(typed, layout.date_format)
 
 
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """That of the header. Left to detect it, Spark would also rewrite line breaks inside fields."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _strict_id(name: str, id_type: str) -> Column:
     refusal = f"raise_error(concat('unreadable {name}: ', {name}))"
     return F.expr(f"IF(trim({name}) <> '', coalesce(try_cast({name} AS {id_type}), {refusal}), NULL)")

@@ -16,13 +16,13 @@ TEXTS = [
     "  padded  ",
     'say "no", twice',
     "line one\r\nline two\nline three\r",
-    "tab\tand\xa0no-break spaces",
+    "tab\tand\xa0no-break\u2003spaces",
     "trailing backslash \\",
     "\\x6c\\157ser \\ud83d\\ude00 \\q",
     "lone \\ud83d surrogate, you idiot",
     "lo5ser ID１OT",
     "youareaworthlessidiot,YouAreScum",
-    "Kind İdiot café ÉCOLE",
+    "\u212aind İdiot café ÉCOLE",
     "not very GOOD but so, so terrible!!!!!",
     "--- ... but",
     "#1/7",
@@ -69,7 +69,7 @@ UPLOADS = [
         ("odd.csv", number, record)
         for number, record in enumerate(
             [
-                f"﻿{HEADER}",
+                f"\ufeff{HEADER}",
                 '"a ""quoted"", text\nover two lines",1,-2,2024-02-29T23:59:59.123456,"1,000"',
                 ",007,2,2024-02-01,",
                 "back\\slash,9223372036854775807,2,2024-02-01 00:00:00,5d",

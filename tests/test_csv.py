@@ -15,7 +15,7 @@ from memowatch.sources.csv_files import CsvLayout, read_csv_records, read_paymen
 from tests.odd_rows import HEADER
 from tests.support import SMALL, make_folder, payment
 
-TEXTS = [" a, b ", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "a\nb", "\r", "\n", "\t", "NULL", "#1", "\0", "﻿é😀"]
+TEXTS = [" a, b ", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "a\nb", "\r", "\n", "\t", "NULL", "#1", "\0", "\ufeffé😀"]
 
 
 def write_file(path: Path, rows: list[list], **dialect) -> str:

@@ -56,7 +56,7 @@ def tiny_models(spark):
 
 def test_statistics_equal_python_string_methods(spark, models):
     generator = random.Random(7)
-    alphabet = "aZ9 !,'\\\t\n\x1c\x85\xa0 ​ªÉßǅⅧⓐ٣²¿日\U0001f600"
+    alphabet = "aZ9 !,'\\\t\n\x1c\x85\xa0\u2003\u200bªÉßǅⅧⓐ٣²¿日\U0001f600"
     texts = ["".join(generator.choices(alphabet, k=generator.randrange(7))) for _ in range(4000)]
     for text, row in zip(texts, signals_of(spark, models, Family.STATISTICS, texts), strict=True):
         assert [row[name] for name in TEXT_STATISTICS] == [
