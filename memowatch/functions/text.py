@@ -38,7 +38,7 @@ def terms(text: Column) -> Column:
 
 
 def strip_digits(text: Column) -> Column:
-    return F.regexp_replace(text, r"\p{Nd}+", "")
+    return F.when(has_digit(text), F.regexp_replace(text, r"\p{Nd}+", "")).otherwise(text)
 
 
 def is_lower(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Rule-based sentiment, after Hutto and Gilbert (ICWSM 2014), as joins against a lexicon table."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,19 +27,19 @@ class SentimentLexicon:
         self.lexicon = lexicon
 
     def sentiment(self, text: Column) -> Signal:
-        first_but = F.array_position(F.transform(words(text), lexicon_form), "but") - 1
+        first_but = F.array_position(F.transform("words", lexicon_form), "but") - 1
         return Signal(
+            tokens={"words": words(text)},
             per_text={
                 "but_position": F.when(text.rlike("(?i)but"), first_but).otherwise(-1),
                 "has_lower_case": text.rlike("[a-z]"),
                 "exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             },
-            tokens={"words": words(text)},
             per_token={
                 "after_but": "token_no - but_position",
                 **{f"word_{back}": f"get(words, token_no - {back})" for back in [0, *BOOSTER_WEIGHT_BY_DISTANCE]},
             },
-            look_up=self._with_word_value,
+            look_up=partial(_with_word_value, self._entries),
             sums={
                 "value_total": "value",
                 "positive_total": "IF(value > 0, value + 1, 0)",
@@ -49,27 +49,28 @@ class SentimentLexicon:
             results=_scores_from_totals(),
         )
 
-    def _with_word_value(self, tokens: DataFrame) -> DataFrame:
-        """Look up each word and, if it carries sentiment, the three before it; then apply the rules."""
-        for back in [0, *BOOSTER_WEIGHT_BY_DISTANCE]:
-            word = F.expr(f"IF(kind_0 = 'word', word_{back}, NULL)" if back else "word_0")
-            entries = self._entries.toDF(f"token_{back}", f"kind_{back}", f"valence_{back}")
-            tokens = tokens.join(entries, lexicon_form(word) == F.col(f"token_{back}"), "left")
-
-        boosts = [f"IF(has_lower_case AND word_0 NOT RLIKE '[a-z]', {CAPITALS_BOOST}D, 0)"]
-        factors = []
-        for back, weight in BOOSTER_WEIGHT_BY_DISTANCE.items():
-            boosts.append(f"IF(kind_{back} = 'booster', valence_{back} * {weight}D, 0)")
-            factors.append(f"IF(kind_{back} = 'negator', {NEGATION_FACTOR}D, 1)")
-        factors.append(f"IF(but_position < 0 OR after_but = 0, 1, IF(after_but > 0, {AFTER_BUT}D, {BEFORE_BUT}D))")
-        value = f"(valence_0 + sign(valence_0) * ({' + '.join(boosts)})) * {' * '.join(factors)}"
-        return tokens.selectExpr("*", f"IF(kind_0 = 'word', {value}, 0) AS value")
-
     @cached_property
     def _entries(self) -> DataFrame:
         return broadcast_if_small(self.lexicon.select("token", "kind", "valence"))
 
 
+def _with_word_value(lexicon: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Look up each word and, if it carries sentiment, the three before it; then apply the rules."""
+    for back in [0, *BOOSTER_WEIGHT_BY_DISTANCE]:
+        word = F.expr(f"IF(kind_0 = 'word', word_{back}, NULL)" if back else "word_0")
+        entries = lexicon.toDF(f"token_{back}", f"kind_{back}", f"valence_{back}")
+        tokens = tokens.join(entries, lexicon_form(word) == F.col(f"token_{back}"), "left")
+
+    boosts = [f"IF(has_lower_case AND word_0 NOT RLIKE '[a-z]', {CAPITALS_BOOST}D, 0)"]
+    factors = []
+    for back, weight in BOOSTER_WEIGHT_BY_DISTANCE.items():
+        boosts.append(f"IF(kind_{back} = 'booster', valence_{back} * {weight}D, 0)")
+        factors.append(f"IF(kind_{back} = 'negator', {NEGATION_FACTOR}D, 1)")
+    factors.append(f"IF(but_position < 0 OR after_but = 0, 1, IF(after_but > 0, {AFTER_BUT}D, {BEFORE_BUT}D))")
+    value = f"(valence_0 + sign(valence_0) * ({' + '.join(boosts)})) * {' * '.join(factors)}"
+    return tokens.selectExpr("*", f"IF(kind_0 = 'word', {value}, 0) AS value")
+
+
 def _scores_from_totals() -> dict[str, str]:
     """Exclamation marks push the sum away from zero and add to whichever side already leads."""
     emphasis = f"least(exclamations, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}D"

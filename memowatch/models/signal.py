@@ -17,12 +17,12 @@ from memowatch.functions.fragments import aggregate
 class Signal:
     """Columns derived from a text. Each part may use the names that earlier parts define."""
 
-    per_text: Mapping[str, Column] = field(default_factory=dict)
-    """Small values of the whole text, available to every later part."""
     tokens: Mapping[str, Column] = field(default_factory=dict)
-    """Arrays of tokens. The text becomes one row per ``token_no`` of the longest array."""
+    """Arrays of tokens. Signals that give an array the same name share it."""
+    per_text: Mapping[str, Column] = field(default_factory=dict)
+    """Small values of the whole text."""
     per_token: Mapping[str, str] = field(default_factory=dict)
-    """SQL that picks values out of the arrays at ``token_no``."""
+    """SQL that picks values out of the arrays; a text has one row per ``token_no`` of its longest."""
     look_up: Callable[[DataFrame], DataFrame] | None = None
     """Left joins from the token rows to the model's tables."""
     sums: Mapping[str, str] = field(default_factory=dict)
@@ -59,8 +59,8 @@ def measure(texts: DataFrame, keep: Sequence[str], *signals: Signal, bulky: Sequ
     def named(part: str) -> list[str]:
         return [f"{sql} AS {name}" for name, sql in merged(part).items()]
 
-    rows = texts.withColumns({**merged("per_text"), **merged("tokens")})
-    if merged("tokens"):
+    rows = texts.withColumns(merged("tokens")).withColumns(merged("per_text"))
+    if merged("sums"):
         identity = [*keep, *merged("per_text")]
         longest = f"greatest(1, {', '.join(f'size({name})' for name in merged('tokens'))})"
         rows = rows.selectExpr("*", f"explode(sequence(0, {longest} - 1)) AS token_no").selectExpr(

@@ -9,19 +9,19 @@ from memowatch.models.signal import Signal
 
 def text_statistics(text: Column, compat: bool = False) -> Signal:
     """Lengths count code points and flags are 0 or 1. With ``compat``, both digit flags are always 1."""
-    words = T.words(text)
     counts = {
         "length_transaction": F.length(text),
         "mixedcase": T.is_mixed_case(text),
         "lowercase": T.is_lower(text),
         "upper_case": T.is_upper(text),
-        "number_words": F.size(words),
+        "number_words": F.size("words"),
         "punctuation_found": T.has_punctuation(text),
         "all_punctuation_or_number": F.lit(True) if compat else T.is_only_symbols(text),
         "number_contains": F.lit(True) if compat else T.has_digit(text),
-        "longest_word": F.array_max(F.transform(words, F.length)),
+        "longest_word": F.expr("array_max(transform(words, word -> length(word)))"),
     }
     return Signal(
+        tokens={"words": T.words(text)},
         per_text={"counts": F.struct(*(value.alias(name) for name, value in counts.items()))},
         results={
             **{name: f"coalesce(int(counts.{name}), 0)" for name in counts},

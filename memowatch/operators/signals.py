@@ -17,7 +17,7 @@ from memowatch.models.text_models import TextModels
 from memowatch.models.text_statistics import text_statistics
 from memowatch.operators.cleaning import with_clean_description
 from memowatch.operators.skew import join_skewed
-from memowatch.session import checkpoint
+from memowatch.session import checkpoint, concurrently
 
 # The score from which a message counts as hostile, and a pair as flagged.
 ALERT_THRESHOLD = 0.5
@@ -60,23 +60,24 @@ def with_signals(
     """
     keep = [name for name in texts.columns if name != "tx_description"]
     raw, clean = F.col("tx_description"), F.col("processed_description")
-    signals = []
-    if Family.TOXICITY in families:
-        signals.append(models.toxicity.toxicity(clean))
-    if Family.EMOTION in families:
-        signals.append(models.emotion.emotion(clean))
-    if signals:
-        texts = with_clean_description(texts, models.splitter, compat)
-    if not {Family.SENTIMENT, Family.STATISTICS} & set(families) and "tx_description" not in bulky:
-        texts = texts.drop("tx_description")
-    texts = (texts.repartition(*partition_by) if partition_by else texts).distinct()
-
-    if Family.SENTIMENT in families:
-        signals.append(models.sentiment.sentiment(raw))
-    if Family.STATISTICS in families:
-        signals.append(text_statistics(raw, compat))
-
-    measured = measure(texts, keep, *signals, bulky=bulky)
+    describe = {
+        Family.STATISTICS: lambda: text_statistics(raw, compat),
+        Family.TOXICITY: lambda: models.toxicity.toxicity(clean),
+        Family.EMOTION: lambda: models.emotion.emotion(clean),
+        Family.SENTIMENT: lambda: models.sentiment.sentiment(raw),
+    }
+
+    def payments() -> DataFrame:
+        rows = texts
+        if Family.TOXICITY in families or Family.EMOTION in families:
+            rows = with_clean_description(rows, models.splitter, compat)
+        if not (Family.STATISTICS in families or Family.SENTIMENT in families or "tx_description" in bulky):
+            rows = rows.drop("tx_description")
+        return rows.repartition(*partition_by).distinct() if partition_by else rows.dropDuplicates(keep)
+
+    # A model reads its tables when it is first used, so the models are set up side by side.
+    rows, *signals = concurrently(texts.sparkSession, payments, *(describe[family] for family in families))
+    measured = measure(rows, keep, *signals, bulky=bulky)
     return with_emotion_flags(measured) if Family.EMOTION in families else measured
 
 

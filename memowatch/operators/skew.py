@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from memowatch.session import checkpoint, max_broadcast_rows, max_group_rows
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether ``table`` is within the broadcast limit."""
-    return table.count() <= max_broadcast_rows(table.sparkSession)
+def is_small(table: DataFrame, at_most: int | None = None) -> bool:
+    """Whether ``table`` is within the broadcast limit. It is counted unless a bound is known."""
+    return (table.count() if at_most is None else at_most) <= max_broadcast_rows(table.sparkSession)
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:
@@ -22,13 +22,13 @@ def collect_if_small(table: DataFrame) -> pa.Table | None:
     return rows if rows.num_rows <= limit else None
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare the lookup side of a join.
 
     A table beyond the broadcast limit is checkpointed instead. It then reaches the join through a
     plain shuffle, which is the shape in which adaptive execution splits skewed partitions.
     """
-    return F.broadcast(table) if is_small(table) else checkpoint(table)
+    return F.broadcast(table) if is_small(table, at_most) else checkpoint(table)
 
 
 @dataclass(frozen=True)

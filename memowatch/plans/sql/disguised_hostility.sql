@@ -1,9 +1,9 @@
 -- uses: distinct_payments, decode_escapes, clean_descriptions
 WITH versions AS (
-    SELECT txn_id, unnest([1, 2, 3, 4]) AS step,
-           unnest([tx_description, decoded_description, regexp_replace(decoded_description, '\p{Nd}', '', 'g'),
-                   processed_description]) AS body
-    FROM distinct_payments JOIN decode_escapes USING (txn_id) JOIN clean_descriptions USING (txn_id)
+    SELECT txn_id, 1 AS step, tx_description AS body FROM distinct_payments
+    UNION ALL SELECT txn_id, 2, decoded_description FROM decode_escapes
+    UNION ALL SELECT txn_id, 3, regexp_replace(decoded_description, '\p{Nd}', '', 'g') FROM decode_escapes
+    UNION ALL SELECT txn_id, 4, processed_description FROM clean_descriptions
 ), scored AS (
     SELECT txn_id, step, 1 / (1 + exp(-coalesce(sum(weight), 0))) AS score
     FROM (SELECT txn_id, step, lower(unnest(list_append(regexp_extract_all(body, '[A-Za-z]+'), '<bias>'))) AS token
