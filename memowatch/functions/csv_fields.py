@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 WHOLE_NUMBER = r"\A-?[0-9]++\z"
-DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2}(?:\.[0-9]{1,6})?)?\z"
+TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}" + rf"(?:[ T]{TIME})?\z"
 
 
 def raw_fields(record: Column) -> Column:

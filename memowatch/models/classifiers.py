@@ -83,7 +83,8 @@ class TreeEnsemble:
         """Load from rows of ``conditions`` and ``leaf_value``. An incomplete condition never holds."""
         inputs, leaves = set(), []
         for row in model_rows(table.select("conditions", "leaf_value")):
-            tests = [tuple((test or {}).get(part) for part in ("feature", "threshold", "below")) for test in row["conditions"]]
+            conditions = [condition or {} for condition in row["conditions"]]
+            tests = [(test.get("feature"), test.get("threshold"), test.get("below")) for test in conditions]
             inputs.update(feature for feature, _, _ in tests if feature is not None)
             if all(None not in test for test in tests):
                 leaves.append((tests, row["leaf_value"]))

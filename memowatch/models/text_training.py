@@ -31,17 +31,20 @@ class _Corpus:
 
     def __init__(self, messages: DataFrame, rating: str, splitter: WordSplitter):
         rated = with_clean_description(messages.where(F.col(rating).isNotNull()), splitter)
-        texts = checkpoint(rated.select(F.col(rating).alias("rating"), terms(F.col("processed_description")).alias("terms")))
+        words = terms(F.col("processed_description"))
+        texts = checkpoint(rated.select(F.col(rating).alias("rating"), words.alias("terms")))
         self.size = texts.count()
         if not self.size:
             raise ModelError("there are no rated messages to train on")
         counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(texts)
         self.vocabulary = counter.vocabulary
-        self.vectors = counter.transform(texts)
+        self.vectors = checkpoint(counter.transform(texts).drop("terms"))
 
     def fit(self, label: Column, family: str) -> np.ndarray:
         """One row per class: its constant, then a weight per term."""
-        learner = LogisticRegression(family=family, regParam=PENALTY / self.size, standardization=False, maxIter=40, tol=1e-4)
+        learner = LogisticRegression(
+            family=family, regParam=PENALTY / self.size, standardization=False, maxIter=40, tol=1e-4
+        )
         model = learner.fit(self.vectors.select("features", label.cast("double").alias("label")))
         return np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -43,7 +43,7 @@ class TrainedClassifier:
         return predicted.selectExpr(*features.columns, "probability_abuse")
 
     def save(self, output: Output) -> None:
-        with output.new_edition(inputs=list(self.inputs), bounds=self.scale.bounds, fitted_rows=self.scale.fitted_rows) as folder:
+        with output.new_edition(inputs=list(self.inputs), **asdict(self.scale)) as folder:
             self.pipeline.save(f"{folder}/pipeline")
 
     @classmethod

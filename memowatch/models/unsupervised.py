@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import CARRIED_FEATURES, PAIR
-from memowatch.functions.fragments import balanced_sum, double
+from memowatch.functions.fragments import aggregate, balanced_sum, double
 from memowatch.models.linear_algebra import input_array, sum_over_rows
 from memowatch.session import checkpoint
 
@@ -20,7 +20,7 @@ def cluster_pairs(scaled: DataFrame, clusters: int = 8, seed: int = 1) -> tuple[
     assigned = model.transform(vectors)
     # The fitted centres are one step behind the final assignment, so the means are taken afresh.
     profiles = checkpoint(
-        assigned.groupBy("cluster").agg(F.count("*").alias("pairs"), *(F.expr(f"avg({n}) AS {n}") for n in CARRIED_FEATURES))
+        aggregate(assigned, ["cluster"], {"pairs": "count(*)"} | {name: f"avg({name})" for name in CARRIED_FEATURES})
     )
     means = F.broadcast(profiles.selectExpr("cluster", *(f"{name} AS mean_{name}" for name in CARRIED_FEATURES)))
     distance = balanced_sum([f"pow({name} - mean_{name}, 2)" for name in CARRIED_FEATURES])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from memowatch.columns import ACCOUNTS, PAIR, PAIR_MONTH
+from memowatch.columns import ACCOUNTS, IN_TIME_ORDER, PAIR, PAIR_MONTH
 from memowatch.functions.fragments import comparable, unit_bin
 from memowatch.models.text_models import TextModels
 from memowatch.operators.ordered import before, first_per_group, with_running
@@ -54,7 +54,7 @@ def transcripts(cases: DataFrame, deliveries: DataFrame, models: TextModels) ->
         "direction", F.expr("IF(payer = sender_id, 'sent', 'reply')")
     )
     scored = checkpoint(_with_toxicity(lines.select(*PAIR, *payment), models))
-    numbered = with_running(scored, PAIR, ["tx_date", "txn_id"], {"earlier": before("sum", "1")})
+    numbered = with_running(scored, PAIR, IN_TIME_ORDER, {"earlier": before("sum", "1")})
     return numbered.selectExpr(*PAIR, "earlier + 1 AS line_no", *payment, "toxicity")
 
 
@@ -72,11 +72,14 @@ def by_sender(scores: DataFrame) -> DataFrame:
     )
 
 
-def score_cutoffs(scores: DataFrame, top_per_mille: Sequence[int] = (1, 10, 100), rank_error: float = 0.00005) -> DataFrame:
+def score_cutoffs(
+    scores: DataFrame, top_per_mille: Sequence[int] = (1, 10, 100), rank_error: float = 0.00005
+) -> DataFrame:
     """Per month, about which score the given thousandths of all pairs lie above."""
     shares = [1 - top / 1000 for top in top_per_mille]
     sketched = scores.groupBy("year_month").agg(
-        F.count("*").alias("pairs"), F.percentile_approx("probability_abuse", shares, int(1 / rank_error)).alias("cutoff")
+        F.count("*").alias("pairs"),
+        F.percentile_approx("probability_abuse", shares, int(1 / rank_error)).alias("cutoff"),
     )
     levels = F.inline(F.arrays_zip(F.lit(list(top_per_mille)).alias("top_per_mille"), "cutoff"))
     return sketched.select("year_month", "pairs", levels).select("year_month", "top_per_mille", "pairs", "cutoff")

@@ -1,27 +1,17 @@
-"""The back and forth between two accounts: replies, streaks, bursts and conversations."""
-
-from collections.abc import Sequence
+"""How often accounts pay each other, and whether and when payments are answered."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memowatch.columns import ACCOUNTS, PAIR, PAIR_MONTH
+from memowatch.columns import ACCOUNTS, IN_TIME_ORDER, PAIR, PAIR_MONTH
 from memowatch.functions.amounts import is_low_value
-from memowatch.functions.calendar import interval, month_index, seconds_between, time_slot
-from memowatch.functions.fragments import double, sigmoid
-from memowatch.models.signal import measure
-from memowatch.models.splitter import WordSplitter
-from memowatch.models.token_weights import TokenWeightModel
-from memowatch.operators.cleaning import with_clean_description
+from memowatch.functions.calendar import month_index, seconds_between, time_slot
 from memowatch.operators.features import feature_table
-from memowatch.operators.ordered import SLICE, before, in_slices, with_running
+from memowatch.operators.ordered import before, with_running
 from memowatch.operators.prepare import between_different_accounts, once, reversed_pairs, with_accounts
 from memowatch.operators.relationships import summarise
 from memowatch.operators.skew import HotKeys
 
-# A longer silence than this ends a burst or a conversation.
-PAUSE = "30 minutes"
-IN_TIME_ORDER = ["tx_date", "txn_id"]
 SKETCH_BITS = 14
 
 
@@ -45,7 +35,8 @@ def activity_history(deliveries: DataFrame, lag: int = 2) -> DataFrame:
 
 def low_value_channels(deliveries: DataFrame, min_messages: int = 5) -> DataFrame:
     """Pair-months in which many tiny payments carry a text, and how often the receiver paid back."""
-    payments = once(between_different_accounts(deliveries), *PAIR_MONTH, "amount", F.expr("length(tx_description) AS size"))
+    size = F.length("tx_description").alias("size")
+    payments = once(between_different_accounts(deliveries), *PAIR_MONTH, "amount", size)
     months = (
         payments.withColumn("is_message", is_low_value(F.col("amount")) & (F.col("size") > 0))
         .groupBy(*PAIR_MONTH)
@@ -135,86 +126,6 @@ def streaks(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def bursts(deliveries: DataFrame, splitter: WordSplitter, model: TokenWeightModel) -> DataFrame:
-    """Runs of two or more payments in quick succession, read and scored as one message."""
-    hot = HotKeys.find(deliveries, PAIR)
-    texts = with_clean_description(deliveries, splitter).select("txn_id", *PAIR, "tx_date", "processed_description")
-    weighed = measure(
-        (texts if hot else texts.repartition(*PAIR)).distinct(),
-        ["txn_id", *PAIR, "tx_date"],
-        model.term_weight(F.col("processed_description"), "toxicity"),
-        bulky=["processed_description"],
-    )
-    spaced = with_running(weighed, PAIR, IN_TIME_ORDER, {"previous": before("max", "tx_date")}, hot)
-    opened = spaced.withColumn("opens", F.expr(f"IF(tx_date - previous <= INTERVAL {PAUSE}, NULL, tx_date)"))
-    members = with_running(opened, PAIR, IN_TIME_ORDER, {"opened": before("max", "opens")}, hot).selectExpr(
-        *PAIR,
-        *IN_TIME_ORDER,
-        "coalesce(opens, opened) AS started_at",
-        "tx_date AS ended_at",
-        "1 AS payments",
-        "processed_description AS joined_text",
-        "term_weight AS total_weight",
-        "term_weight AS top_weight",
-    )
-    if hot:
-        # The payments of a hot pair are joined slice by slice first, so that no task sorts them all.
-        sliced = in_slices(members, PAIR, IN_TIME_ORDER, hot).unionByName(hot.other_rows(members).withColumn(SLICE, F.lit(0)))
-        whole = _join_parts(_join_parts(sliced, [*PAIR, "started_at", SLICE], IN_TIME_ORDER), [*PAIR, "started_at"], [SLICE])
-    else:
-        whole = _join_parts(members, [*PAIR, "started_at"], IN_TIME_ORDER)
-    bias = double(model.bias("toxicity"))
-    return whole.where("payments > 1").selectExpr(
-        *PAIR,
-        "started_at",
-        "ended_at",
-        "payments",
-        "joined_text",
-        f"{sigmoid(f'{bias} + total_weight')} AS joined_toxicity",
-        f"{sigmoid(f'{bias} + top_weight')} AS max_toxicity",
-    )
-
-
-def _join_parts(parts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    in_order = f"sort_array(collect_list(struct({', '.join(order)}, joined_text)))"
-    return parts.groupBy(*keys).agg(
-        F.expr("max(ended_at) AS ended_at"),
-        F.expr("sum(payments) AS payments"),
-        F.expr(f"array_join({in_order}.joined_text, ' ') AS joined_text"),
-        F.expr("sum(total_weight) AS total_weight"),
-        F.expr("max(top_weight) AS top_weight"),
-    )
-
-
-def conversation_pieces(payments: DataFrame) -> DataFrame:
-    """Payments between two accounts, summed per time slot. No pause can fall inside a slot."""
-    slots = with_accounts(between_different_accounts(payments)).groupBy(*ACCOUNTS, time_slot("tx_date", PAUSE).alias("slot"))
-    return slots.agg(
-        F.expr("min(tx_date) AS started_at"),
-        F.expr("max(tx_date) AS ended_at"),
-        F.expr("count_if(sender_id = account_low) AS payments_from_low"),
-        F.expr("count_if(sender_id = account_high) AS payments_from_high"),
-    ).drop("slot")
-
-
-def merge_conversations(pieces: DataFrame) -> DataFrame:
-    """Join pieces, or whole conversations, that overlap or lie within a pause of each other."""
-    in_order = Window.partitionBy(*ACCOUNTS).orderBy("started_at", "ended_at")
-    silence = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("after_pause", silence > interval(PAUSE))
-        .withColumn("conversation", F.count_if("after_pause").over(in_order))
-        .groupBy(*ACCOUNTS, "conversation")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(payments_from_low) AS payments_from_low"),
-            F.expr("sum(payments_from_high) AS payments_from_high"),
-        )
-        .drop("conversation")
-    )
-
-
 def replies_within(messages: DataFrame, replies: DataFrame, wait: str = "24 hours") -> DataFrame:
     """Each of ``messages`` with every one of ``replies`` that comes back later, by at most ``wait``.
 

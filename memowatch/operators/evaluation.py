@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import EMOTIONS, MONTHLY_FEATURES
 from memowatch.functions.calendar import month_index
-from memowatch.functions.fragments import comparable, double, unit_bin
+from memowatch.functions.fragments import aggregate, comparable, double, unit_bin
 from memowatch.models.classifiers import LogisticModel
 from memowatch.models.linear_algebra import input_array
 from memowatch.operators.ordered import before, with_running
@@ -129,9 +129,10 @@ def drift(scaled: DataFrame, bins: int = 10) -> DataFrame:
     """The population stability index of each feature against the calendar month before."""
     # The nudge keeps a value that lies on a bin's edge out of the bin below.
     places = ", ".join(f"least(int({bins} * {name} + {double(1e-6)}), {bins - 1})" for name in MONTHLY_FEATURES)
-    counts = scaled.selectExpr("year_month", f"posexplode(array({places})) AS (index, bin)").groupBy("index", "year_month", "bin").count()
+    cells = scaled.selectExpr("year_month", f"posexplode(array({places})) AS (index, bin)")
+    counts = cells.groupBy("index", "year_month", "bin").count()
     shares = ", ".join(f"(sum(IF(bin = {number}, count, 0)) + 1) / (sum(count) + {bins})" for number in range(bins))
-    months = counts.groupBy("index", "year_month").agg(F.expr("sum(count) AS pairs"), F.expr(f"array({shares}) AS shares"))
+    months = aggregate(counts, ["index", "year_month"], {"pairs": "sum(count)", "shares": f"array({shares})"})
     month_before = Window.partitionBy("index").orderBy(month_index(F.col("year_month"))).rangeBetween(-1, -1)
     return (
         months.withColumn("previous", F.first(F.struct("pairs", "shares")).over(month_before))
@@ -151,6 +152,7 @@ def drift(scaled: DataFrame, bins: int = 10) -> DataFrame:
 def confusion(labelled: DataFrame) -> DataFrame:
     """All 49 combinations of ``rated_emotion`` and ``predicted_emotion``, with counts and row shares."""
     cell = ["rated_emotion", "predicted_emotion"]
-    grid = local_table(labelled.sparkSession, product(EMOTIONS, repeat=2), "rated_emotion string, predicted_emotion string")
-    counts = grid.join(labelled.groupBy(*cell).agg(F.count("*").alias("messages")), cell, "left").fillna({"messages": 0})
+    grid = local_table(labelled.sparkSession, product(EMOTIONS, repeat=2), ", ".join(f"{c} string" for c in cell))
+    seen = labelled.groupBy(*cell).agg(F.count("*").alias("messages"))
+    counts = grid.join(seen, cell, "left").fillna({"messages": 0})
     return counts.selectExpr("*", "try_divide(messages, sum(messages) OVER (PARTITION BY rated_emotion)) AS share")

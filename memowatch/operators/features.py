@@ -36,7 +36,8 @@ def feature_table(
 
     def at_distance(steps: int) -> str:
         bound = f"{abs(steps)} {'FOLLOWING' if steps > 0 else 'PRECEDING'}"
-        return f"first(carried) OVER (PARTITION BY account_low, account_high ORDER BY step RANGE BETWEEN {bound} AND {bound})"
+        frame = f"RANGE BETWEEN {bound} AND {bound}"
+        return f"first(carried) OVER (PARTITION BY account_low, account_high ORDER BY step {frame})"
 
     reverse = f"IF(sender_id = receiver_id, carried, coalesce({at_distance(-1)}, {at_distance(1)}))"
     sources = {REPLY_PREFIX: "carried" if compat else reverse}

@@ -68,7 +68,9 @@ def networks(scored: DataFrame) -> DataFrame:
     """Every account with a hostile message to or from another, and the network that such messages form."""
     links = checkpoint(between_different_accounts(scored).where("hostile").groupBy(*PAIR).count())
     members = connected_components(links.select(*PAIR).toDF("a", "b"))
-    summary = members.groupBy("component").agg(F.min("node").alias("network_id"), F.count("*").alias("network_accounts"))
+    summary = members.groupBy("component").agg(
+        F.min("node").alias("network_id"), F.count("*").alias("network_accounts")
+    )
     traffic = (
         links.selectExpr("stack(2, sender_id, count, 0L, receiver_id, 0L, count) AS (node, sent, received)")
         .groupBy("node")
@@ -108,7 +110,7 @@ def proximity(deliveries: DataFrame, verdicts: DataFrame, steps: int = 10, dampi
         shares = values.selectExpr("account_id", "shards", "proximity / neighbours AS share")
         if hubs:
             shares = shares.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        inflow = edges.join(shares, key).groupBy(F.col("neighbour").alias("account_id")).agg(F.sum("share").alias("inflow"))
+        inflow = edges.join(shares, key).groupBy("neighbour").sum("share").toDF("account_id", "inflow")
         values = accounts.join(inflow, "account_id").select(
             *accounts.columns, ((1 - damping) * start + damping * F.col("inflow")).alias("proximity")
         )

@@ -7,7 +7,7 @@ month before any window runs, so a window holds no more rows than the calendar h
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from memowatch.columns import PAIR, PAIR_MONTH
+from memowatch.columns import IN_TIME_ORDER, PAIR, PAIR_MONTH
 from memowatch.functions.calendar import interval, month_index, time_slot
 from memowatch.operators.ordered import first_per_group
 from memowatch.operators.prepare import between_different_accounts
@@ -41,11 +41,12 @@ def escalations(scored: DataFrame) -> DataFrame:
     months = _monthly(scored, F.max("threat").alias("max_threat")).where("hostile_payments > 0")
     calendar = Window.partitionBy(*PAIR).orderBy("month")
     earlier = {
-        f"month_min{back}_hostile": F.coalesce(F.sum("hostile_payments").over(calendar.rangeBetween(-back, -back)), F.lit(0))
+        f"month_min{back}_hostile": F.sum("hostile_payments").over(calendar.rangeBetween(-back, -back))
         for back in (1, 2)
     }
     return (
         months.withColumns(earlier)
+        .fillna(0, list(earlier))
         .where("hostile_payments > month_min1_hostile AND month_min1_hostile > month_min2_hostile")
         .select(*PAIR_MONTH, "hostile_payments", *earlier, "max_threat")
     )
@@ -96,16 +97,17 @@ def first_triggers(hostile: DataFrame, messages: int = 3, within: str = "168 hou
     A time slot of that span with enough payments holds a trigger among its first ``messages``, so
     later payments of a slot can never be the first trigger and need not be sorted together.
     """
-    order = ["tx_date", "txn_id"]
     slotted = hostile.withColumn("slot", time_slot("tx_date", within))
-    earliest = first_per_group(slotted, [*PAIR, "slot"], order, messages, "place")
-    span_start = F.lag("tx_date", messages - 1).over(Window.partitionBy(*PAIR).orderBy(*order))
+    earliest = first_per_group(slotted, [*PAIR, "slot"], IN_TIME_ORDER, messages, "place")
+    span_start = F.lag("tx_date", messages - 1).over(Window.partitionBy(*PAIR).orderBy(*IN_TIME_ORDER))
     triggers = (
         earliest.withColumn("span", F.col("tx_date") - span_start)
         .where(F.col("span") <= interval(within))
         .groupBy(*PAIR)
-        .agg(F.min(F.struct(*order)).alias("first"))
+        .agg(F.min(F.struct(*IN_TIME_ORDER)).alias("first"))
         .selectExpr(*PAIR, "first.txn_id AS trigger_txn_id", "first.tx_date AS triggered_at")
     )
-    totals = hostile.groupBy(*PAIR).agg(F.expr("count(*) AS hostile_payments"), F.expr("max(tx_date) AS last_hostile_at"))
+    totals = hostile.groupBy(*PAIR).agg(
+        F.count("*").alias("hostile_payments"), F.max("tx_date").alias("last_hostile_at")
+    )
     return triggers.join(totals, PAIR)

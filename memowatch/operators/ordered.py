@@ -5,12 +5,12 @@ that are windowed separately, and each slice is then told what the slices before
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from memowatch.functions.fragments import double, interpolate
+from memowatch.functions.fragments import aggregate, double, interpolate
 from memowatch.operators.skew import HotKeys
 from memowatch.session import checkpoint
 
@@ -25,12 +25,13 @@ class Running:
     value: str
     whole_group: bool = False
 
-    def aggregate(self, value: str | None = None) -> Column:
-        return F.expr(f"{self.function}({value or self.value})")
+    @property
+    def sql(self) -> str:
+        return f"{self.function}({self.value})"
 
-    def frame(self, window: WindowSpec) -> WindowSpec:
+    def over(self, window: WindowSpec) -> Column:
         last = Window.unboundedFollowing if self.whole_group else -1
-        return window.rowsBetween(Window.unboundedPreceding, last)
+        return F.expr(self.sql).over(window.rowsBetween(Window.unboundedPreceding, last))
 
     def merge(self, own_slice: Column, other_slices: Column) -> Column:
         if self.whole_group:
@@ -40,6 +41,10 @@ class Running:
         return (F.least if self.function == "min" else F.greatest)(own_slice, other_slices)
 
 
+Order = Sequence[Column | str]
+Totals = Mapping[str, Running]
+
+
 def before(function: str, value: str) -> Running:
     """Over the rows before this one. With none, a sum is 0 and a min or max is null."""
     return Running(function, value)
@@ -50,58 +55,50 @@ def overall(function: str, value: str) -> Running:
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Running],
-    hot: HotKeys | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Totals, hot: HotKeys | None = None
 ) -> DataFrame:
     """Append ``totals``, taken within each group of ``keys`` along ``order``, which has no ties.
 
     Without ``hot``, ``rows`` is read once more to find its hot keys.
     """
     hot = HotKeys.find(rows, keys) if hot is None else hot
+    ordinary = with_running_in_groups(hot.other_rows(rows), keys, order, totals)
     if not hot:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(
-            {name: t.merge(t.aggregate().over(t.frame(window)), F.lit(None)) for name, t in totals.items()}
-        )
-    sliced = in_slices(rows, keys, order, hot)
-    others = with_running(hot.other_rows(rows), keys, order, totals, HotKeys(list(keys), None))
-    return others.unionByName(with_running_in_slices(sliced, keys, [SLICE], order, totals).drop(SLICE))
+        return ordinary
+    sliced = in_slices(hot.hot_rows(rows), keys, order)
+    return ordinary.unionByName(with_running_in_slices(sliced, keys, order, totals, slices=[SLICE]).drop(SLICE))
+
+
+def with_running_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, totals: Totals) -> DataFrame:
+    """Like :func:`with_running`, for groups that are known to fit a task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: total.merge(total.over(window), F.lit(None)) for name, total in totals.items()})
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys) -> DataFrame:
-    """The hot groups of ``rows``, with a slice number that never falls along ``order``.
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add a slice number that never falls along ``order`` within a group.
 
-    Range partitions are balanced even if all rows share a time. The checkpoint fixes their numbers.
+    Range partitions are balanced even if all rows share a time. The first checkpoint saves
+    computing ``rows`` again to choose the ranges, and the second fixes the numbers.
     """
-    ranges = hot.hot_rows(rows).repartitionByRange(*keys, *order)
+    ranges = checkpoint(rows).repartitionByRange(*keys, *order)
     return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slices: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Running],
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Totals, *, slices: Sequence[str]
 ) -> DataFrame:
-    """Like :func:`with_running`, for rows that come in bounded slices, ordered by ``slices``."""
+    """Like :func:`with_running`, for stored rows that come in bounded slices, ordered by ``slices``."""
     within = Window.partitionBy(*keys, *slices).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(*slices)
-    per_slice = rows.groupBy(*keys, *slices).agg(*(t.aggregate().alias(name) for name, t in totals.items()))
-    carried = per_slice.withColumns(
-        {name: t.aggregate(name).over(t.frame(across)) for name, t in totals.items()}
-    )
+    per_slice = aggregate(rows, [*keys, *slices], {name: total.sql for name, total in totals.items()})
+    carried = per_slice.withColumns({name: replace(total, value=name).over(across) for name, total in totals.items()})
     return rows.join(carried, [*keys, *slices]).withColumns(
-        {name: t.merge(t.aggregate().over(t.frame(within)), F.col(name)) for name, t in totals.items()}
+        {name: total.merge(total.over(within), F.col(name)) for name, total in totals.items()}
     )
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, number: str
-) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, number: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``number``.
 
     For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark applies the
@@ -131,6 +128,5 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, t
         .groupBy(*keys, "quantile")
         .agg(F.expr(interpolate("min(value)", "max(value)", "max(rank)")).alias("value"))
     )
-    return neighbours.groupBy(*keys).agg(
-        *(F.expr(f"max(value) FILTER (WHERE quantile = {number}) AS {name}") for number, name in enumerate(wanted))
-    )
+    columns = {name: f"max(IF(quantile = {number}, value, NULL))" for number, name in enumerate(wanted)}
+    return aggregate(neighbours, keys, columns)

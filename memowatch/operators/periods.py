@@ -94,7 +94,8 @@ def audit_windows(deliveries: DataFrame, requests: Mapping[str, Request]) -> Dat
     payments = dict(once(deliveries, "year_month").groupBy("year_month").count().collect())
     periods = {name: period for name, request in requests.items() if (period := request.latest_match(payments))}
     scored = {period.year_month for period in periods.values()}
-    per_pair = deliveries.groupBy(*PAIR).agg(F.count("*"), *(F.expr(f"any(year_month = {m}) AS in_{m}") for m in scored))
+    activity = [F.expr(f"any(year_month = {m}) AS in_{m}") for m in scored]
+    per_pair = deliveries.groupBy(*PAIR).agg(F.count("*"), *activity)
     unscored = per_pair.agg(F.count("*"), *(F.expr(f"count_if(NOT in_{m}) AS in_{m}") for m in scored)).first()
 
     rows = []

@@ -86,6 +86,12 @@ def dated_in_months(payments: DataFrame, first_month: int, last_month: int) -> D
     return dated_between(payments, first_day(first_month), first_day(shift_month(last_month, 1)))
 
 
+def split_by_posting(payments: DataFrame, cutoff: date | str) -> tuple[DataFrame, DataFrame]:
+    """What had been posted before ``cutoff``, and what came afterwards."""
+    early = F.col("posted_at") < local_time(cutoff)
+    return payments.where(early), payments.where(~early)
+
+
 def between_different_accounts(rows: DataFrame) -> DataFrame:
     return rows.where("sender_id <> receiver_id")
 

@@ -54,7 +54,7 @@ def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS)
 def approximate_quantiles(deliveries: DataFrame, models: TextModels, rank_error: float = 0.001) -> DataFrame:
     """The main medians and percentiles from mergeable sketches: one pass, whatever the group sizes."""
     texts = deliveries.select("txn_id", *PAIR_MONTH, "tx_description")
-    wanted = {"length_transaction": ["median"], "longest_word": ["median"], "toxicity": ["percentile"], "threat": ["percentile"]}
+    wanted = {name: MONTHLY_STATISTICS[name] for name in ["length_transaction", "longest_word", "toxicity", "threat"]}
     estimates = [
         F.expr(f"double(percentile_approx({signal}, {share}, {int(1 / rank_error)})) AS {name}")
         for name, (signal, share) in _quantiles(wanted).items()
@@ -100,7 +100,7 @@ def _summarise_gathered(payments: DataFrame, statistics: Statistics) -> DataFram
             from_arrays[f"{signal}_{end}"] = f"array_{end}({signal})"
 
     # Arrays that cannot hold a null are sorted as primitives.
-    member = ", ".join(["coalesce(unix_date(tx_day), 0) AS days", *(f"coalesce({name}, 0) AS {name}" for name in ranked)])
+    member = "coalesce(unix_date(tx_day), 0) AS days" + "".join(f", coalesce({name}, 0) AS {name}" for name in ranked)
     gathered = aggregate(payments, PAIR_MONTH, {"members": f"collect_list(struct({member}))", **features})
     in_order = gathered.selectExpr("*", *(f"sort_array(members.{name}) AS {name}" for name in ["days", *ranked]))
     per_day = "transform(array_distinct(days), day -> size(days) - size(array_remove(days, day)))"
@@ -117,7 +117,11 @@ def _summarise_gathered(payments: DataFrame, statistics: Statistics) -> DataFram
 def _summarise_spread(payments: DataFrame, statistics: Statistics) -> DataFrame:
     """For groups of any size: only partial aggregates and value counts are shuffled."""
     daily = payments.groupBy(*PAIR_MONTH, "tx_day").count()
-    days = {"date": "count(*)", "max_trans_in_day": "max(count)", "day_between_max_min": "datediff(max(tx_day), min(tx_day))"}
+    days = {
+        "date": "count(*)",
+        "max_trans_in_day": "max(count)",
+        "day_between_max_min": "datediff(max(tx_day), min(tx_day))",
+    }
     summary = aggregate(daily, PAIR_MONTH, days)
     if plain := _plain(statistics):
         summary = summary.join(aggregate(payments, PAIR_MONTH, plain), PAIR_MONTH)

@@ -32,8 +32,9 @@ def probabilities(features: DataFrame, classifier: Classifier, keep: Sequence[st
     The narrow result is checkpointed. Otherwise a sort would run the model twice, and a filter on
     the score would be rewritten in terms of all its inputs, which can take Spark exponential time.
     """
-    predicted = checkpoint(classifier.predict(model_inputs(features, classifier, keep)).selectExpr(*keep, "probability_abuse"))
-    return predicted.selectExpr(*keep, "1 - probability_abuse AS probability_non_abuse", "probability_abuse")
+    predicted = classifier.predict(model_inputs(features, classifier, keep))
+    stored = checkpoint(predicted.selectExpr(*keep, "probability_abuse"))
+    return stored.selectExpr(*keep, "1 - probability_abuse AS probability_non_abuse", "probability_abuse")
 
 
 def ranked(scores: DataFrame) -> DataFrame:
@@ -49,11 +50,11 @@ def explain_scores(features: DataFrame, model: LogisticModel, reasons: int = 3)
     last_place = f"coalesce(get(sort_array(products, false), {reasons - 1}), 0)"
     floor = f"greatest({NEGLIGIBLE_CONTRIBUTION}, {last_place} - 2 * {NEGLIGIBLE_CONTRIBUTION}) AS floor"
     contenders = "filter(sequence(0, size(products)), index -> get(products, index) > floor)"
-    in_order = f"sort_array(transform({contenders}, index -> (-{comparable('products[index]')} AS rank, index AS index)))"
+    ranks = f"transform({contenders}, index -> (-{comparable('products[index]')} AS rank, index AS index))"
     return (
         scored.selectExpr(*PAIR, "probability_abuse", f"array({values}) AS values", f"array({products}) AS products")
         .selectExpr("*", floor)
-        .selectExpr("*", f"posexplode(slice({in_order}.index, 1, {reasons})) AS (place, index)")
+        .selectExpr("*", f"posexplode(slice(sort_array({ranks}).index, 1, {reasons})) AS (place, index)")
         .selectExpr(
             *PAIR,
             "place + 1 AS reason_no",

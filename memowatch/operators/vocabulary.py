@@ -24,13 +24,18 @@ def _unsplit() -> Column:
     return strip_digits(decoded(F.col("tx_description")))
 
 
+def _each_word(texts: DataFrame) -> DataFrame:
+    """One row per element of ``words``. An inner explode would make Spark compute the array twice."""
+    return texts.selectExpr("*", "posexplode_outer(words) AS (position, word)").where("word IS NOT NULL")
+
+
 def word_counts(payments: DataFrame, dictionary: DataFrame) -> DataFrame:
     """How often each word is written, in how many payments and by how many senders."""
     occurrences = (
         descriptions(payments, "sender_id")
         .distinct()
         .select("sender_id", F.sort_array(terms(_unsplit())).alias("words"))
-        .selectExpr("*", "posexplode(words) AS (position, word)")
+        .transform(_each_word)
         .selectExpr("word", "sender_id", "word IS DISTINCT FROM get(words, position - 1) AS first_in_payment")
     )
     per_sender = occurrences.groupBy("word", "sender_id").agg(
@@ -121,10 +126,10 @@ def frequent_hostile_phrases(payments: DataFrame, models: TextModels, min_share:
     scored = with_signals(descriptions(payments), models, [Family.TOXICITY], bulky=["processed_description"])
     counts = checkpoint(
         scored.where(F.col("toxicity") >= ALERT_THRESHOLD)
-        .select(terms(F.col("processed_description")).alias("terms"))
-        .selectExpr("terms", "posexplode(terms) AS (position, term)")
+        .select(terms(F.col("processed_description")).alias("words"))
+        .transform(_each_word)
         .where("position > 0")
-        .groupBy(F.expr("concat(terms[position - 1], ' ', term) AS phrase"))
+        .groupBy(F.expr("concat(words[position - 1], ' ', word) AS phrase"))
         .agg(F.count("*").alias("occurrences"))
     )
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
@@ -185,9 +190,9 @@ def _context_vectors(payments: DataFrame, min_uses: int) -> DataFrame:
     counts = checkpoint(
         payments.select(terms(_unsplit()).alias("words"))
         .distinct()
-        .selectExpr("words", "posexplode(words) AS (position, token)")
+        .transform(_each_word)
         # The empty context counts the word itself.
-        .selectExpr("token", f"explode(array('', {neighbours})) AS context")
+        .selectExpr("word AS token", f"explode(array('', {neighbours})) AS context")
         .where("context IS NOT NULL")
         .groupBy("token", "context")
         .count()
@@ -201,7 +206,8 @@ def _context_vectors(payments: DataFrame, min_uses: int) -> DataFrame:
     frequent = checkpoint(join_skewed(pairs, per_token.where(F.col("uses") >= min_uses), ["token"]))
     weighted = checkpoint(
         join_skewed(frequent, per_context, ["context"])
-        .selectExpr("token", "context", "uses", f"sqrt(count) * ln(count / token_total * {total} / context_total) AS value")
+        .withColumn("value", F.expr(f"sqrt(count) * ln(count / token_total * {total} / context_total)"))
+        .select("token", "context", "uses", "value")
         .where("value > 0")
     )
     lengths = weighted.groupBy("token").agg(F.expr("sqrt(sum(value * value)) AS length"))

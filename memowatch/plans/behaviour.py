@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.columns import PAIR
-from memowatch.operators import contact, graph, hostility
+from memowatch.operators import contact, graph, hostility, sessions
 from memowatch.operators.prepare import once
 from memowatch.operators.quality import signal_report
 from memowatch.operators.signals import Family, with_hostility
@@ -54,7 +54,7 @@ def risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
 def message_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Rapid runs of payments joined into one message and scored, catching insults spread over several."""
     tables = Tables(spark, folder)
-    return contact.bursts(tables.deliveries, tables.text_models.splitter, tables.text_models.toxicity)
+    return sessions.bursts(tables.deliveries, tables.text_models.splitter, tables.text_models.toxicity)
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:

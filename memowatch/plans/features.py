@@ -20,7 +20,8 @@ from memowatch.sources.tables import Tables
 def relationship_months(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the 39 unscaled features of every sender, receiver and calendar month."""
     tables = Tables(spark, folder)
-    return Output.at(spark, output, "pair-months").write(pair_months(tables.deliveries, tables.text_models), ["year_month"])
+    features = pair_months(tables.deliveries, tables.text_models)
+    return Output.at(spark, output, "pair-months").write(features, ["year_month"])
 
 
 def emotion_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,12 @@ def features_short(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def features_for_month(
-    spark: SparkSession, folder: str, output: str | None = None, score_month: int = 1, score_year: int = 2024, lag: int = 3
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    score_month: int = 1,
+    score_year: int = 2024,
+    lag: int = 3,
 ) -> DataFrame:
     """The feature table of a chosen month, with any number of earlier months."""
     return _feature_job(spark, folder, output, score_month=score_month, score_year=score_year, lag=lag)

@@ -9,17 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.api import score_months
-from memowatch.columns import PAIR, PAIR_MONTH
-from memowatch.functions.calendar import first_day, local_time, shift_month
 from memowatch.operators.casework import flagged, score_cutoffs
-from memowatch.operators.features import feature_table
-from memowatch.operators.periods import Request, months_present, scorable_months
-from memowatch.operators.prepare import usable_deliveries
-from memowatch.operators.relationships import pair_months
-from memowatch.operators.scaling import fit_and_scale
-from memowatch.operators.scoring import probabilities
-from memowatch.operators.signals import ALERT_THRESHOLD
-from memowatch.operators.skew import join_skewed
+from memowatch.operators.periods import months_present, scorable_months
+from memowatch.operators.prepare import split_by_posting, usable_deliveries
+from memowatch.operators.rescoring import score_changes, scores_then_and_now
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.sources.tables import Tables
@@ -45,7 +38,9 @@ def _months_with_history(tables: Tables) -> list[int]:
     return scorable
 
 
-def backfill_monthly_scores(spark: SparkSession, folder: str, output: str | None = None, redo: Sequence[int] = ()) -> DataFrame:
+def backfill_monthly_scores(
+    spark: SparkSession, folder: str, output: str | None = None, redo: Sequence[int] = ()
+) -> DataFrame:
     """Store the scores of every month with enough history, each month as a batch of its own.
 
     Months that are already stored are left alone unless they are named in ``redo``.
@@ -75,19 +70,13 @@ def merge_case_register(spark: SparkSession, folder: str, output: str | None = N
     return register.read()
 
 
-def _two_loads(payments: DataFrame, cutoff: date | str) -> list[DataFrame]:
-    """What had been posted before ``cutoff``, and what came afterwards."""
-    early = F.col("posted_at") < local_time(cutoff)
-    return [payments.where(early), payments.where(~early)]
-
-
 def upsert_relationship_months(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: date | str = "2024-02-01"
 ) -> DataFrame:
     """Store the monthly pair features as of ``cutoff``, then merge in everything posted since."""
     tables = Tables(spark, folder)
     store = PairMonthStore(Output.at(spark, output, "pair-month-store"), tables.text_models)
-    for load, payments in enumerate(_two_loads(tables.payments, cutoff)):
+    for load, payments in enumerate(split_by_posting(tables.payments, cutoff)):
         store.merge(usable_deliveries(payments), load)
     return store.changes_since(load=1)
 
@@ -98,46 +87,15 @@ def description_score_cache(
     """Store text-model results per description as of ``cutoff``, then add only the texts new since."""
     tables = Tables(spark, folder)
     store = DescriptionScoreStore(Output.at(spark, output, "description-scores"), tables.text_models)
-    for payments in _two_loads(tables.payments, cutoff):
+    for payments in split_by_posting(tables.payments, cutoff):
         store.merge(payments)
     return store.read()
 
 
-def rescore_after_late_payments(spark: SparkSession, folder: str, output: str | None = None, month: int = 202401) -> DataFrame:
-    """Score ``month`` as it stood at its end and again with its late payments; store both and compare.
-
-    The second run aggregates afresh only the pair-months that a late payment touches.
-    """
-    tables, versions = Tables(spark, folder), Output.at(spark, output, "score-versions")
-    models, classifier = tables.text_models, tables.classifier("short")
-    month_end = first_day(shift_month(month, 1))
-    payments = tables.payments.where(F.col("tx_date") < local_time(month_end))
-    everything = usable_deliveries(payments)
-    Request(month % 100, month // 100, lag=0).resolve(months_present(everything))
-
-    on_time, late = map(usable_deliveries, _two_loads(payments, month_end))
-    touched = checkpoint(late.select(*PAIR_MONTH).distinct())
-    at_month_end, revised = concurrently(
-        spark,
-        lambda: checkpoint(pair_months(on_time, models)),
-        lambda: checkpoint(pair_months(join_skewed(everything, touched, PAIR_MONTH, "left_semi"), models)),
-    )
-
-    def store_version(number: int, unscaled: DataFrame) -> DataFrame:
-        scaled, _ = fit_and_scale(unscaled.withColumn("payments", F.col("num_trans_sum")), F.col("year_month") == month)
-        scores = probabilities(feature_table(scaled, [month], lag=0), classifier, [*PAIR_MONTH, "payments"])
-        return (versions / f"version={number}").write(scores)
-
-    first, second = concurrently(
-        spark,
-        lambda: store_version(1, at_month_end),
-        lambda: store_version(2, at_month_end.join(touched, PAIR_MONTH, "left_anti").unionByName(revised)),
-    )
-    earlier = first.selectExpr(*PAIR, "payments AS payments_before", "probability_abuse AS probability_before")
-    return second.join(earlier, PAIR, "left").selectExpr(
-        *PAIR,
-        "probability_before",
-        "probability_abuse AS probability_after",
-        "payments - coalesce(payments_before, 0) AS late_payments",
-        f"probability_abuse >= {ALERT_THRESHOLD} AND coalesce(probability_before, 0) < {ALERT_THRESHOLD} AS newly_flagged",
-    )
+def rescore_after_late_payments(
+    spark: SparkSession, folder: str, output: str | None = None, month: int = 202401
+) -> DataFrame:
+    """Score a month as it stood at its end and again with its late payments; store both and compare."""
+    tables, target = Tables(spark, folder), Output.at(spark, output, "score-versions")
+    then, now = scores_then_and_now(tables.payments, tables.text_models, tables.classifier("short"), month)
+    return score_changes((target / "version=1").write(then), (target / "version=2").write(now))

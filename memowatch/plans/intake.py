@@ -64,7 +64,7 @@ def upload_quarantine(spark: SparkSession, folder: str, output: str | None = Non
         refused.count,
     )
     if refused_files:
-        log.warning(f"{refused_files} files were refused; {target.path}/refused_files names their missing or doubled columns")
+        log.warning(f"{refused_files} files were refused for their headers; see {target.path}/refused_files")
     return quarantine
 
 

@@ -69,7 +69,8 @@ def train_short_classifier(spark: SparkSession, folder: str, output: str | None
 
 def cross_validate_classifier(spark: SparkSession, folder: str, output: str | None = None, folds: int = 5) -> DataFrame:
     """Out-of-fold scores, which show how the classifier does on unseen senders; stores metrics per fold."""
-    scores = checkpoint(training.out_of_fold_scores(_one_month_examples(Tables(spark, folder)), feature_names(0), folds))
+    examples = _one_month_examples(Tables(spark, folder))
+    scores = checkpoint(training.out_of_fold_scores(examples, feature_names(0), folds))
     _report_metrics(scores, "fold", list(range(folds)), Output.at(spark, output, "fold-metrics"))
     return scores
 

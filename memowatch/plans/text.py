@@ -35,7 +35,8 @@ def segment_words(spark: SparkSession, folder: str) -> DataFrame:
 def clean_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """The text that the toxicity and emotion models read, for every payment."""
     tables = Tables(spark, folder)
-    return with_clean_description(descriptions(tables.payments).distinct(), tables.text_models.splitter).drop("tx_description")
+    texts = descriptions(tables.payments).distinct()
+    return with_clean_description(texts, tables.text_models.splitter).drop("tx_description")
 
 
 def toxicity_scores(spark: SparkSession, folder: str, model: ToxicityModel | None = None) -> DataFrame:
@@ -97,7 +98,8 @@ def disguised_hostility(spark: SparkSession, folder: str) -> DataFrame:
 def word_frequencies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count the words that payers use, and store them as a dictionary that the splitter can load."""
     tables = Tables(spark, folder)
-    return Output.at(spark, output, "words").write(vocabulary.word_counts(tables.payments, tables.read("splitter_words")))
+    counts = vocabulary.word_counts(tables.payments, tables.read("splitter_words"))
+    return Output.at(spark, output, "words").write(counts)
 
 
 def refit_splitter_words(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -110,7 +112,8 @@ def refit_splitter_words(spark: SparkSession, folder: str, output: str | None =
 def abuse_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The words that set confirmed cases apart from cleared ones, beside their weight in the model."""
     tables = Tables(spark, folder)
-    return vocabulary.telling_terms(tables.deliveries, tables.verdicts, tables.text_models.splitter, tables.read("token_weights"))
+    splitter, weights = tables.text_models.splitter, tables.read("token_weights")
+    return vocabulary.telling_terms(tables.deliveries, tables.verdicts, splitter, weights)
 
 
 def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:

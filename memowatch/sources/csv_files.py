@@ -87,7 +87,8 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def count_before(rows: DataFrame, name: str, value: str) -> DataFrame:
-        return with_running_in_slices(checkpoint(rows), ["file_name"], ["block"], ["line"], {name: before("sum", value)})
+        total = {name: before("sum", value)}
+        return with_running_in_slices(checkpoint(rows), ["file_name"], ["line"], total, slices=["block"])
 
     quoted = count_before(lines, "quotes", """length(value) - length(replace(value, '"'))""")
     numbered = count_before(quoted, "records", "1 - quotes % 2").withColumn("record_no", F.expr("records - quotes % 2"))
@@ -107,6 +108,8 @@ def export_ranking(ranking: DataFrame, output: Output) -> DataFrame:
     """Write sorted scores, and return what the files hold, with each record's ``position`` in them."""
     scores = ranking.select(*PAIR, *PROBABILITIES)
     stored = output.spark.read.options(**READ_OPTIONS).schema(scores.schema).csv(write_csv(scores, output))
-    placed = stored.selectExpr("*", "0 AS ranking", "_metadata.file_name AS file", "monotonically_increasing_id() AS line")
-    counted = with_running_in_slices(placed, ["ranking"], ["file"], ["line"], {"earlier": before("sum", "1")})
+    placed = stored.selectExpr(
+        "*", "0 AS ranking", "_metadata.file_name AS file", "monotonically_increasing_id() AS line"
+    )
+    counted = with_running_in_slices(placed, ["ranking"], ["line"], {"earlier": before("sum", "1")}, slices=["file"])
     return counted.selectExpr(*scores.columns, "earlier + 1 AS position")

@@ -44,4 +44,5 @@ class CaseRegister:
 
 def _with_status(cases: DataFrame, verdicts: DataFrame) -> DataFrame:
     decided = with_label(cases.withColumn("year_month", F.array_max("months")), verdicts, "left")
-    return decided.selectExpr(*cases.columns, "CASE label WHEN 1 THEN 'confirmed' WHEN 0 THEN 'cleared' ELSE 'open' END AS status")
+    status = "CASE label WHEN 1 THEN 'confirmed' WHEN 0 THEN 'cleared' ELSE 'open' END AS status"
+    return decided.selectExpr(*cases.columns, status)

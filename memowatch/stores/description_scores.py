@@ -23,14 +23,19 @@ class DescriptionScoreStore:
 
     def merge(self, payments: DataFrame, load: int | None = None) -> None:
         load = self._scores.next_batch() if load is None else load
-        new = checkpoint(self._counted.unseen(descriptions(payments, "posted_at").dropDuplicates(["txn_id"]), ["txn_id"], before=load))
-        totals = new.groupBy("tx_description").agg(F.expr("count(*) AS payments"), F.expr("min(posted_at) AS first_posted_at"))
+        arrived = descriptions(payments, "posted_at").dropDuplicates(["txn_id"])
+        new = checkpoint(self._counted.unseen(arrived, ["txn_id"], before=load))
+        totals = new.groupBy("tx_description").agg(
+            F.count("*").alias("payments"), F.min("posted_at").alias("first_posted_at")
+        )
         texts, _ = concurrently(
             payments.sparkSession, lambda: checkpoint(totals), lambda: self._counted.write(load, new.select("txn_id"))
         )
 
-        unknown = self._scores.unseen(texts, ["tx_description"], before=load).withColumn("digest", F.sha2("tx_description", 256))
-        changed = with_signals(unknown, self._models, [Family.TOXICITY, Family.EMOTION], bulky=["tx_description"]).select(*COLUMNS)
+        unknown = self._scores.unseen(texts, ["tx_description"], before=load)
+        keyed = unknown.withColumn("digest", F.sha2("tx_description", 256))
+        scored = with_signals(keyed, self._models, [Family.TOXICITY, Family.EMOTION], bulky=["tx_description"])
+        changed = scored.select(*COLUMNS)
         stored = self._scores.read(before=load)
         if stored is not None:
             recounted = stored.join(texts.toDF("tx_description", "added", "posted_at"), "tx_description").withColumns(

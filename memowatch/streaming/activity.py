@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import ACCOUNTS, PAIR
 from memowatch.functions.amounts import is_low_value
-from memowatch.operators.contact import conversation_pieces, daily_totals, merge_conversations
+from memowatch.operators.contact import daily_totals
 from memowatch.operators.prepare import usable_deliveries
+from memowatch.operators.sessions import conversation_pieces, merge_conversations
 from memowatch.session import checkpoint
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.streaming.job import StreamJob, first_deliveries
@@ -51,7 +52,8 @@ class BurstWindows(StreamJob):
             .groupBy(*PAIR, F.window("tx_date", self.length, self.slide))
             .agg(F.count("*").alias("payments"), F.count_if(is_low_value(F.col("amount"))).alias("low_value_payments"))
             .where(F.col("payments") >= self.min_payments)
-            .selectExpr(*PAIR, "window.start AS window_start", "window.end AS window_end", "payments", "low_value_payments")
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .select(*PAIR, "window_start", "window_end", "payments", "low_value_payments")
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:

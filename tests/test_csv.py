@@ -40,7 +40,8 @@ def test_payments_are_read_by_name_without_losing_a_character(spark, tmp_path, e
     payments = read_payments_csv(spark, path).orderBy("sender_id").collect()
     assert [row.tx_description for row in payments] == [*TEXTS, TEXTS[-1]]
     assert len({row.txn_id for row in payments}) == len(payments)
-    assert {(row.receiver_id, row.tx_date, row.amount) for row in payments} == {(2, datetime(2024, 1, 9, 8, 30), "1,000")}
+    for row in payments:
+        assert (row.receiver_id, row.tx_date, row.amount) == (2, datetime(2024, 1, 9, 8, 30), "1,000")
 
 
 def test_other_id_types_and_date_formats(spark, tmp_path):
@@ -51,7 +52,10 @@ def test_other_id_types_and_date_formats(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("record", "message"),
-    [(["rent", 1, 2, "yesterday", 5], "unreadable tx_date: yesterday"), (["rent", "ann", 2, "", 5], "unreadable sender_id")],
+    [
+        (["rent", 1, 2, "yesterday", 5], "unreadable tx_date: yesterday"),
+        (["rent", "ann", 2, "", 5], "unreadable sender_id"),
+    ],
 )
 def test_unreadable_values_stop_the_job(spark, tmp_path, record, message):
     with pytest.raises(PySparkException, match=message):

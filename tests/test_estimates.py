@@ -21,7 +21,8 @@ def within_ranks(estimate: float, values: list[float], share: float, error: floa
 def test_estimated_pair_month_quantiles(spark, folder, expected):
     shares = {"length_transaction": 0.5, "longest_word": 0.5, "toxicity": 0.75, "threat": 0.75}
     lists = ", ".join(f"list({name}) AS {name}" for name in shares)
-    groups = expected.query(f"SELECT sender_id, receiver_id, year_month, {lists} FROM enrich_payments GROUP BY ALL", "enrich_payments")
+    query = f"SELECT sender_id, receiver_id, year_month, {lists} FROM enrich_payments GROUP BY ALL"
+    groups = expected.query(query, "enrich_payments")
     exact = {tuple(row.values())[:3]: row for row in groups.to_pylist()}
     rows = features.approx_relationship_quantiles(spark, folder).collect()
     assert len(rows) == len(exact)
@@ -40,7 +41,8 @@ def test_estimated_senders_on_the_sample(spark, folder, expected):
            GROUP BY ALL ORDER BY ALL""",
         "scored_payments",
     )
-    for row, truth in zip(sorted(behaviour.approx_distinct_senders(spark, folder).collect()), exact.to_pylist(), strict=True):
+    estimates = sorted(behaviour.approx_distinct_senders(spark, folder).collect())
+    for row, truth in zip(estimates, exact.to_pylist(), strict=True):
         assert row[:3] == tuple(truth.values())[:3]
         assert row[3:] == pytest.approx(tuple(truth.values())[3:], rel=0.05, abs=2)
 
@@ -56,7 +58,8 @@ def test_estimated_senders_of_a_large_biller(spark):
 def test_score_cutoffs_on_the_sample(spark, folder, expected):
     scores = expected["backfill_monthly_scores"].to_pylist()
     rows = history.approx_score_cutoffs(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == sorted({(row["year_month"], top) for row in scores for top in (1, 10, 100)})
+    months = sorted({row["year_month"] for row in scores})
+    assert sorted(row[:2] for row in rows) == [(month, top) for month in months for top in (1, 10, 100)]
     for row in rows:
         month = [score["probability_abuse"] for score in scores if score["year_month"] == row.year_month]
         assert row.pairs == len(month)
@@ -64,13 +67,15 @@ def test_score_cutoffs_on_the_sample(spark, folder, expected):
 
 
 def test_score_cutoffs_of_many_pairs(spark):
-    scores = spark.range(400_000).selectExpr("202401 AS year_month", "pmod(id * 7919, 400000) / 400000 AS probability_abuse")
+    shuffled = "pmod(id * 7919, 400000) / 400000 AS probability_abuse"
+    scores = spark.range(400_000).selectExpr("202401 AS year_month", shuffled)
     for row in score_cutoffs(scores).collect():
         assert row.cutoff == pytest.approx(1 - row.top_per_mille / 1000, abs=0.0005)
 
 
 def test_the_audit_sample_has_exact_sizes_and_weights(spark, folder, expected):
-    scores = {(row["sender_id"], row["receiver_id"]): row["probability_abuse"] for row in expected["abuse_scores_long"].to_pylist()}
+    ranking = expected["abuse_scores_long"].to_pylist()
+    scores = {(row["sender_id"], row["receiver_id"]): row["probability_abuse"] for row in ranking}
     sizes = Counter(min(int(10 * score), 9) for score in scores.values())
     sample = casework.review_audit_sample(spark, folder).collect()
     assert Counter(row.band for row in sample) == {band: min(size, 20) for band, size in sizes.items()}
@@ -83,7 +88,8 @@ def test_the_audit_sample_depends_on_the_seed_alone_and_favours_no_ids(spark):
     rows = [(number, 0, 1.0) for number in range(2000)]
 
     def drawn(seed: int) -> set[int]:
-        scores = local_table(spark, random.sample(rows, len(rows)), "sender_id int, receiver_id int, probability_abuse double")
+        random.shuffle(rows)
+        scores = local_table(spark, rows, "sender_id int, receiver_id int, probability_abuse double")
         return {row.sender_id for row in audit_sample(scores, per_band=400, seed=seed).where("band = 9").collect()}
 
     assert drawn(1) == drawn(1) != drawn(2)

@@ -90,7 +90,8 @@ def test_a_request_resolves_to_the_latest_matching_month():
 
 
 def test_any_signal_can_be_summarised(spark):
-    rows = [(n, 1, 2, 202401, date(2024, 1, day), fee) for n, (day, fee) in enumerate([(1, 1), (1, 2), (4, 3), (9, 10)])]
+    fees_by_day = [(1, 1), (1, 2), (4, 3), (9, 10)]
+    rows = [(number, 1, 2, 202401, date(2024, 1, day), fee) for number, (day, fee) in enumerate(fees_by_day)]
     schema = "txn_id int, sender_id int, receiver_id int, year_month int, tx_date date, fee int"
     summary = summarise(local_table(spark, rows * 2, schema), {"fee": ["median", "percentile", "mean", "max"]})
     assert summary.drop(*PAIR_MONTH).collect() == [(2.5, 4.75, 4.0, 10, 3, 2, 8)]

@@ -38,7 +38,8 @@ def test_cross_validation_keeps_senders_within_a_fold(spark, tmp_path):
     assert scores.groupby("sender_id").fold.nunique().max() == 1
     assert scores.drop_duplicates("sender_id").fold.value_counts(normalize=True).between(0.1, 0.3).all()
     assert roc_auc(scores.label, scores.probability_abuse) >= 0.79
-    assert sorted(row.fold for row in Output(spark, tmp_path).read().where("roc_auc > 0.7").collect()) == [0, 1, 2, 3, 4]
+    report = Output(spark, tmp_path).read().collect()
+    assert sorted(row.fold for row in report if row.roc_auc > 0.7) == [0, 1, 2, 3, 4]
 
 
 @pytest.fixture(scope="module")
@@ -63,12 +64,14 @@ def test_refitted_weights_minimise_the_objective(spark, folder, expected, tmp_pa
     fit = learning.refit_model_weights(spark, folder, str(tmp_path)).collect()
     model = load_classifier(spark, str(tmp_path))
     table = expected.query(
-        """SELECT list(x ORDER BY feature) AS x, label FROM feature_values JOIN verdicts USING (sender_id, receiver_id, year_month)
+        """SELECT list(x ORDER BY feature) AS x, label
+           FROM feature_values JOIN verdicts USING (sender_id, receiver_id, year_month)
            WHERE coalesce(back, 0) = 0 GROUP BY sender_id, receiver_id, year_month, label""",
         "feature_values",
         "verdicts",
     )
-    points, labels, weights = np.array(table["x"].to_pylist()), table["label"].to_numpy(), np.array([*model.weights.values()])
+    points, labels = np.array(table["x"].to_pylist()), table["label"].to_numpy()
+    weights = np.array([*model.weights.values()])
     chances = 1 / (1 + np.exp(-model.bias - points @ weights))
     objective = -np.log(np.where(labels == 1, chances, 1 - chances)).mean() + 0.005 * weights @ weights
     assert (len(fit), fit[0].examples, fit[0].objective) == (60, len(labels), pytest.approx(objective, rel=1e-9))
@@ -78,10 +81,12 @@ def test_refitted_weights_minimise_the_objective(spark, folder, expected, tmp_pa
 
 def test_anomaly_scores_equal_numpy(spark, folder, expected):
     scaled = expected["scaled_relationship_months"].to_pandas().sort_values(PAIR)
-    history, latest = (scaled.query(rule)[CARRIED_FEATURES].to_numpy() for rule in ("year_month < 202402", "year_month == 202402"))
+    history = scaled.query("year_month < 202402")[CARRIED_FEATURES].to_numpy()
+    latest = scaled.query("year_month == 202402")[CARRIED_FEATURES].to_numpy()
     offsets, covariance = latest - history.mean(axis=0), np.cov(history.T, bias=True) + 0.001 * np.eye(20)
     found = learning.relationship_anomalies(spark, folder).toPandas().sort_values(PAIR)
-    assert found.anomaly_score.to_numpy() == pytest.approx((offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1), rel=1e-9)
+    distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+    assert found.anomaly_score.to_numpy() == pytest.approx(distances, rel=1e-9)
 
     table = spark.createDataFrame(expected["scaled_relationship_months"])
     assert anomaly_scores(table.where("false"), table).count() == 0
@@ -122,7 +127,7 @@ def test_models_trained_on_few_classes_replace_the_stock_ones(spark, models, tmp
     first, second = text.toxicity_scores(spark, tables, toxicity).orderBy("txn_id").collect()
     assert first.threat > 0.5 > second.threat > first.insult
     emotion = TokenWeightModel(train_emotion_weights(messages, models.splitter))
-    assert [row.emotion for row in text.emotion_labels(spark, tables, emotion).orderBy("txn_id").collect()] == ["anger", "joy"]
+    assert [row.emotion for row in sorted(text.emotion_labels(spark, tables, emotion).collect())] == ["anger", "joy"]
 
 
 @pytest.fixture(scope="module")
@@ -131,7 +136,8 @@ def judged_messages(folder) -> list[dict]:
     as_payments = f"""SELECT message_id AS txn_id, text AS tx_description, 1 AS sender_id, 2 AS receiver_id,
                              NULL AS tx_date, '1' AS amount, NULL AS posted_at FROM '{folder}/rated_messages.parquet'"""
     joined = """SELECT m.*, t.*, e.emotion AS predicted
-                FROM rated_messages m JOIN toxicity_scores t ON txn_id = message_id JOIN emotion_labels e USING (txn_id)"""
+                FROM rated_messages m JOIN toxicity_scores t ON txn_id = message_id
+                JOIN emotion_labels e USING (txn_id)"""
     return Expected(folder, payments=as_payments).query(joined, "toxicity_scores", "emotion_labels").to_pylist()
 
 

@@ -32,7 +32,8 @@ def test_toxicity_checkpoint_reads_whole_cleaned_texts_and_is_matched_by_class_n
     embeddings = {"<bias>": [-2.0] * 8, "idiot": [5.0 * (name == "insult") for name in classes]}
     rows = text.neural_toxicity_scores(spark, tables, save(tmp_path, text_checkpoint(classes, embeddings))).collect()
     assert list(rows[0].asDict()) == ["txn_id", *TOXICITY_CLASSES]
-    assert [row.insult for row in sorted(rows)] == pytest.approx([1 / (1 + math.exp(-z)) for z in (-2, -2, 3, 3, 3, -2)])
+    logits = [-2, -2, 3, 3, 3, -2]
+    assert [row.insult for row in sorted(rows)] == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
     assert len({row.threat for row in rows}) == 1
 
 

@@ -96,7 +96,8 @@ def test_uploads_are_scored_like_payments(spark, folder, expected, tmp_path):
 
 
 def test_a_date_range_is_scored_as_one_month(spark, folder):
-    span = "SELECT * REPLACE (202401 AS year_month) FROM original WHERE tx_date >= '2024-01-15' AND tx_date < '2024-02-14'"
+    span = """SELECT * REPLACE (202401 AS year_month) FROM original
+              WHERE tx_date >= '2024-01-15' AND tx_date < '2024-02-14'"""
     wanted = Expected(folder, prepare_payments=span).query(
         """SELECT sender_id, receiver_id, num_trans_sum AS payments, probability_non_abuse, probability_abuse
            FROM abuse_scores_short JOIN relationship_months USING (sender_id, receiver_id)""",

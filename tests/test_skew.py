@@ -77,7 +77,8 @@ def test_running_totals_cross_slices(configure, lopsided):
 def test_a_hot_group_is_cut_into_balanced_slices(configure, lopsided):
     configure(TIGHT_LIMITS)
     _, table = lopsided
-    sizes = dict(in_slices(table, ["key"], ["place"], HotKeys.find(table, ["key"])).groupBy(SLICE).count().collect())
+    hot_rows = HotKeys.find(table, ["key"]).hot_rows(table)
+    sizes = dict(in_slices(hot_rows, ["key"], ["place"]).groupBy(SLICE).count().collect())
     assert len(sizes) == 8
     assert max(sizes.values()) < 2 * min(sizes.values())
 

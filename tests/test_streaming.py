@@ -57,7 +57,8 @@ def test_payment_streams(spark, folder, expected, tmp_path, name):
 
 
 def test_uploads_are_loaded_once_even_if_they_arrive_again(spark, folder, expected, tmp_path):
-    inbox, records = watched(folder, tmp_path / "tables", "upload_records"), pq.read_table(f"{folder}/upload_records.parquet")
+    inbox = watched(folder, tmp_path / "tables", "upload_records")
+    records = pq.read_table(f"{folder}/upload_records.parquet")
     for number, part in enumerate([records.filter(pc.field("file_name") == "odd.csv"), records]):
         pq.write_table(part, inbox / f"{number}.parquet")
         ledger = live.stream_upload_folder(spark, str(inbox.parent), str(tmp_path / "job"))

@@ -113,7 +113,10 @@ def best_by_trying_all(run, costs):
     )
 
 
-@given(st.text("abA", min_size=1, max_size=9), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(0, 3)))
+@given(
+    st.text("abA", min_size=1, max_size=9),
+    st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(0, 3)),
+)
 def test_division_equals_brute_force(run, costs):
     assert cheapest_division(run, costs, 3).split() == best_by_trying_all(run, costs)
 
