@@ -17,6 +17,11 @@ def decoded(text: Column, compat: bool = False) -> Column:
     return F.coalesce(try_unescape(source), text)
 
 
+def unsplit(text: Column, compat: bool = False) -> Column:
+    """``text`` as the splitter receives it: escapes decoded and digits deleted."""
+    return strip_digits(decoded(text, compat))
+
+
 def with_decoded_description(texts: DataFrame) -> DataFrame:
     """Add ``decoded_description`` and ``decode_failed``."""
     attempt = try_unescape(F.col("tx_description"))
@@ -27,5 +32,5 @@ def with_decoded_description(texts: DataFrame) -> DataFrame:
 
 def with_clean_description(texts: DataFrame, splitter: WordSplitter, compat: bool = False) -> DataFrame:
     """Add ``processed_description``: escapes decoded, digits deleted, run-together words split."""
-    unsplit = texts.withColumn("processed_description", strip_digits(decoded(F.col("tx_description"), compat)))
-    return splitter.split(unsplit, "processed_description", into="processed_description")
+    rows = texts.withColumn("processed_description", unsplit(F.col("tx_description"), compat))
+    return splitter.split(rows, "processed_description", into="processed_description")

@@ -1,8 +1,6 @@
 """The words in descriptions: counts, the splitter's dictionary, and terms that mark abuse."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR_MONTH
@@ -11,7 +9,7 @@ from memowatch.functions.text import strip_digits, terms
 from memowatch.models.signal import measure
 from memowatch.models.splitter import WordSplitter
 from memowatch.models.text_models import TextModels
-from memowatch.operators.cleaning import decoded, with_clean_description
+from memowatch.operators.cleaning import decoded, unsplit, with_clean_description
 from memowatch.operators.prepare import descriptions
 from memowatch.operators.signals import ALERT_THRESHOLD, Family, with_signals
 from memowatch.operators.skew import join_skewed
@@ -20,11 +18,7 @@ from memowatch.session import checkpoint
 CLEANING_STEPS = ["escapes", "digits", "splitting"]
 
 
-def _unsplit() -> Column:
-    return strip_digits(decoded(F.col("tx_description")))
-
-
-def _each_word(texts: DataFrame) -> DataFrame:
+def each_word(texts: DataFrame) -> DataFrame:
     """One row per element of ``words``. An inner explode would make Spark compute the array twice."""
     return texts.selectExpr("*", "posexplode_outer(words) AS (position, word)").where("word IS NOT NULL")
 
@@ -34,8 +28,8 @@ def word_counts(payments: DataFrame, dictionary: DataFrame) -> DataFrame:
     occurrences = (
         descriptions(payments, "sender_id")
         .distinct()
-        .select("sender_id", F.sort_array(terms(_unsplit())).alias("words"))
-        .transform(_each_word)
+        .select("sender_id", F.sort_array(terms(unsplit(F.col("tx_description")))).alias("words"))
+        .transform(each_word)
         .selectExpr("word", "sender_id", "word IS DISTINCT FROM get(words, position - 1) AS first_in_payment")
     )
     per_sender = occurrences.groupBy("word", "sender_id").agg(
@@ -52,7 +46,8 @@ def word_counts(payments: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def long_tokens(payments: DataFrame) -> DataFrame:
     """The distinct tokens that the splitter works on, with the number of their ``uses``."""
-    tokens = descriptions(payments).distinct().select(F.explode(F.split(_unsplit(), " ")).alias("token"))
+    token = F.explode(F.split(unsplit(F.col("tx_description")), " "))
+    tokens = descriptions(payments).distinct().select(token.alias("token"))
     return tokens.where(F.length("token") > LONGEST_KEPT_TOKEN).groupBy("token").agg(F.count("*").alias("uses"))
 
 
@@ -127,88 +122,10 @@ def frequent_hostile_phrases(payments: DataFrame, models: TextModels, min_share:
     counts = checkpoint(
         scored.where(F.col("toxicity") >= ALERT_THRESHOLD)
         .select(terms(F.col("processed_description")).alias("words"))
-        .transform(_each_word)
+        .transform(each_word)
         .where("position > 0")
         .groupBy(F.expr("concat(words[position - 1], ' ', word) AS phrase"))
         .agg(F.count("*").alias("occurrences"))
     )
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.selectExpr("*", f"{total}L AS total_phrases").where(f"occurrences >= {min_share} * total_phrases")
-
-
-def lexicon_candidates(
-    payments: DataFrame,
-    dictionary: DataFrame,
-    weights: DataFrame,
-    classes: Sequence[str] = ("insult", "threat"),
-    seed_weight: float = 3.0,
-    min_uses: int = 5,
-    min_similarity: float = 0.35,
-) -> DataFrame:
-    """Words that are used like the model's known insults and threats, but that it does not know as such.
-
-    Seeds are the words that weigh at least ``seed_weight`` for a class. ``similarity`` is the cosine
-    between a word's context vector and the seeds' mean vector, and ``proposed_weight`` is that share
-    of the seeds' mean weight. A word that is not ``in_dictionary`` must be added there as well, or
-    the splitter will cut it up before the model sees it.
-    """
-    vectors = checkpoint(_context_vectors(payments, min_uses))
-    seeds = weights.where(F.col("class_name").isin(*classes) & (F.col("weight") >= seed_weight))
-    centres = checkpoint(
-        join_skewed(vectors, seeds, ["token"]).groupBy("class_name", "context").agg(F.sum("value").alias("centre"))
-    )
-    lengths = centres.groupBy("class_name").agg(F.expr("sqrt(sum(centre * centre)) AS length"))
-    typical = seeds.groupBy("class_name").agg(F.avg("weight").alias("typical_weight"))
-    return (
-        join_skewed(vectors, centres, ["context"])
-        .groupBy("token", "class_name", "uses")
-        .agg(F.expr("sum(value * centre) AS overlap"))
-        # One row per class is broadcast.
-        .join(F.broadcast(lengths.join(typical, "class_name")), "class_name")
-        .withColumn("similarity", F.expr("overlap / length"))
-        .where(F.col("similarity") >= min_similarity)
-        .join(seeds, "token", "left_anti")
-        .join(dictionary.selectExpr("word AS token", "true AS known"), "token", "left")
-        .selectExpr(
-            "token",
-            "class_name",
-            "uses",
-            "similarity",
-            "similarity * typical_weight AS proposed_weight",
-            "known IS TRUE AS in_dictionary",
-        )
-    )
-
-
-def _context_vectors(payments: DataFrame, min_uses: int) -> DataFrame:
-    """Unit vectors over a word's neighbours, from positive pointwise mutual information damped by count.
-
-    Words are taken unsplit, so that slang stays whole, and equal word sequences count once, so that
-    a message repeated by a machine cannot dominate.
-    """
-    neighbours = ", ".join(f"concat('{offset} ', get(words, position + {offset}))" for offset in (-2, -1, 1, 2))
-    counts = checkpoint(
-        payments.select(terms(_unsplit()).alias("words"))
-        .distinct()
-        .transform(_each_word)
-        # The empty context counts the word itself.
-        .selectExpr("word AS token", f"explode(array('', {neighbours})) AS context")
-        .where("context IS NOT NULL")
-        .groupBy("token", "context")
-        .count()
-    )
-    pairs = counts.where("context <> ''")
-    total = pairs.agg(F.sum("count")).first()[0] or 0
-    per_token = counts.groupBy("token").agg(
-        F.expr("sum(IF(context = '', count, 0)) AS uses"), F.expr("sum(IF(context = '', 0, count)) AS token_total")
-    )
-    per_context = pairs.groupBy("context").agg(F.sum("count").alias("context_total"))
-    frequent = checkpoint(join_skewed(pairs, per_token.where(F.col("uses") >= min_uses), ["token"]))
-    weighted = checkpoint(
-        join_skewed(frequent, per_context, ["context"])
-        .withColumn("value", F.expr(f"sqrt(count) * ln(count / token_total * {total} / context_total)"))
-        .select("token", "context", "uses", "value")
-        .where("value > 0")
-    )
-    lengths = weighted.groupBy("token").agg(F.expr("sqrt(sum(value * value)) AS length"))
-    return join_skewed(weighted, lengths, ["token"]).selectExpr("token", "context", "uses", "value / length AS value")

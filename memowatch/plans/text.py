@@ -8,6 +8,7 @@ from memowatch.models.onnx_models import OnnxTextModel
 from memowatch.models.signal import EmotionModel, ToxicityModel
 from memowatch.operators import vocabulary
 from memowatch.operators.cleaning import with_clean_description, with_decoded_description
+from memowatch.operators.lexicon import lexicon_candidates
 from memowatch.operators.prepare import descriptions
 from memowatch.operators.signals import Family, enrich, with_signals, with_signals_per_text
 from memowatch.sources.storage import BatchTable, Output
@@ -125,4 +126,4 @@ def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def expand_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """Words that are used like known insults and threats, proposed for the toxicity model."""
     tables = Tables(spark, folder)
-    return vocabulary.lexicon_candidates(tables.payments, tables.read("splitter_words"), tables.read("token_weights"))
+    return lexicon_candidates(tables.payments, tables.read("splitter_words"), tables.read("token_weights"))

@@ -21,8 +21,9 @@ from memowatch.functions.segmentation import cheapest_division
 from memowatch.models.signal import Signal
 from memowatch.models.splitter import WordSplitter
 from memowatch.operators.cleaning import with_clean_description
+from memowatch.operators.lexicon import lexicon_candidates
 from memowatch.operators.signals import Family, enrich, with_signals
-from memowatch.operators.vocabulary import adapt_dictionary, lexicon_candidates
+from memowatch.operators.vocabulary import adapt_dictionary
 from memowatch.plans import text as text_jobs
 from memowatch.session import local_table
 from tests.support import MEDIUM, assert_same
@@ -212,3 +213,4 @@ def test_insults_withheld_from_the_model_are_proposed_first(spark):
     known_words = proposals.where("class_name = 'insult' AND in_dictionary").orderBy(F.desc("similarity")).collect()
     assert {row.token for row in known_words[:3]} == withheld
     assert all(0 < row.similarity <= 1 and row.proposed_weight > 0 for row in known_words)
+    assert "wormling" in {row.token for row in proposals.where("NOT in_dictionary").collect()}
