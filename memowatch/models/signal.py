@@ -69,5 +69,5 @@ def measure(texts: DataFrame, keep: Sequence[str], *signals: Signal, bulky: Sequ
         for look_up in dict.fromkeys(signal.look_up for signal in signals if signal.look_up):
             rows = look_up(rows)
         sums = {name: f"sum(coalesce({sql}, 0))" for name, sql in merged("sums").items()}
-        rows = aggregate(rows, identity, sums | {name: f"first({name}) IGNORE NULLS" for name in bulky})
+        rows = aggregate(rows, identity, sums | {name: f"get(collect_list({name}), 0)" for name in bulky})
     return rows.selectExpr(*keep, *bulky, *named("results"))
