@@ -11,6 +11,7 @@ from memowatch.functions.amounts import parse_amount
 from memowatch.functions.csv_fields import raw_fields, strict_id, strict_time, unquote
 from memowatch.functions.fragments import text_array
 from memowatch.operators.skew import join_skewed
+from memowatch.session import checkpoint
 
 RECORD = ["file_name", "record_no"]
 BYTE_ORDER_MARK = "\ufeff"
@@ -37,7 +38,10 @@ def check_headers(records: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data records of the files in ``headers``, typed, with the ``reason`` to reject them, if any."""
+    """The data records of the files in ``headers``, typed, with the ``reason`` to reject them, if any.
+
+    The result is checkpointed; a filter on the reason would otherwise parse each record once per test.
+    """
 
     def field(name: str) -> Column:
         return unquote(F.expr(f"get(fields, places[{REQUIRED_COLUMNS.index(name)}])"))
@@ -47,7 +51,7 @@ def check_records(records: DataFrame, headers: DataFrame) -> DataFrame:
                      WHEN fields IS NULL OR size(fields) <> width THEN 'malformed'
                      WHEN sender_id IS NULL OR receiver_id IS NULL THEN 'bad_party'
                      WHEN tx_date IS NULL THEN 'bad_date' END"""
-    return (
+    return checkpoint(
         join_skewed(records.where("record_no <> 0"), layouts, ["file_name"])
         .withColumn("fields", raw_fields(F.col("record")))
         .withColumns({name: field(name) for name in REQUIRED_COLUMNS})

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.api import build_features, score, score_csv, score_payments, score_span
-from memowatch.columns import PAIR_MONTH, REQUIRED_COLUMNS
+from memowatch.columns import PAIR_MONTH
 from memowatch.models.classifiers import TreeEnsemble
 from memowatch.models.loading import load_classifier
 from memowatch.operators.periods import Request
-from memowatch.operators.prepare import once
-from memowatch.sources.csv_files import export_ranking, write_csv
+from memowatch.sources.csv_files import export_ranking
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
 from memowatch.stores.uploads import UploadStore
@@ -59,11 +58,10 @@ def score_with_imported_model(spark: SparkSession, folder: str, model_path: str,
     return score_payments(tables.payments, tables.text_models, load_classifier(spark, model_path), Request(lag=lag))
 
 
-def score_csv_long(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Hand the feed over as CSV, run the default command on it, and return the ranking that it wrote."""
-    tables, target = Tables(spark, folder), Output.at(spark, output, "csv-scores")
-    source = write_csv(once(tables.payments, *REQUIRED_COLUMNS).drop("txn_id"), target / "payments")
-    return score_csv(spark, source, (target / "ranking").path, tables.text_models, tables.classifier("long"))
+def score_csv_long(spark: SparkSession, folder: str, source: str, output: str | None = None) -> DataFrame:
+    """The default command: turn the CSV of payments at ``source`` into a CSV of ranked pairs."""
+    tables, target = Tables(spark, folder), Output.at(spark, output, "ranking")
+    return score_csv(spark, source, target.path, tables.text_models, tables.classifier("long"))
 
 
 def score_uploads_short(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

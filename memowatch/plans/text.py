@@ -10,9 +10,10 @@ from memowatch.operators import vocabulary
 from memowatch.operators.cleaning import with_clean_description, with_decoded_description
 from memowatch.operators.lexicon import lexicon_candidates
 from memowatch.operators.prepare import descriptions
-from memowatch.operators.signals import Family, enrich, with_signals, with_signals_per_text
-from memowatch.sources.storage import BatchTable, Output
+from memowatch.operators.signals import Family, with_signals, with_signals_per_text
+from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
+from memowatch.stores.enriched import EnrichedPayments
 
 
 def text_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,11 +84,9 @@ def enrich_payments(
     the same ``output`` keeps what is there and works only on payments that the table lacks.
     """
     tables = Tables(spark, folder)
-    table = BatchTable(Output.at(spark, output, "enriched"), partition_by=["year_month"])
-    batch = table.next_batch()
-    pending = table.unseen(tables.deliveries, ["txn_id"], before=batch)
-    table.write(batch, enrich(pending, tables.text_models, precomputed))
-    return table.read()
+    store = EnrichedPayments(Output.at(spark, output, "enriched"), tables.text_models)
+    store.merge(tables.deliveries, precomputed)
+    return store.read()
 
 
 def disguised_hostility(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Stored tables that are kept up to date load by load.
 
-Every merge takes a load number. It reads the store as the loads before that number left it and
-writes only that number's batch, so a merge that stops midway can simply be run again.
+A merge reads the store as the earlier loads left it and writes only batches of its own, so one that
+stops midway can simply be run again.
 """

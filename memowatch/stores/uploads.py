@@ -19,7 +19,7 @@ class UploadStore:
         """Validate and store the files of ``records`` whose names the ledger does not have yet."""
         load = self._ledger.next_batch() if load is None else load
         headers = checkpoint(self._ledger.unseen(check_headers(records), ["file_name"], before=load))
-        checked = checkpoint(check_records(records, headers))
+        checked = check_records(records, headers)
         concurrently(
             records.sparkSession,
             lambda: self._payments.write(load, accepted(checked)),

@@ -49,7 +49,9 @@ class StreamJob(ABC):
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        # Spark cannot coalesce state partitions later, so unless told otherwise there is one per core.
+        partitions = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
+        with _defaults(stream.sparkSession, STATE_SETTINGS | partitions):
             return writer.start(checkpointLocation=(self.output / "progress").path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame | None:

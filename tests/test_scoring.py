@@ -76,9 +76,11 @@ def assert_ranked_by_position(ranking) -> None:
     assert [row.probability_abuse for row in rows] == sorted((row.probability_abuse for row in rows), reverse=True)
 
 
-def test_passing_through_csv_changes_no_score(spark, folder, expected, configure):
+def test_passing_through_csv_changes_no_score(spark, folder, expected, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    ranking = scoring.score_csv_long(spark, folder)
+    source = str(tmp_path / "payments.csv")
+    expected.db.sql("SELECT DISTINCT * FROM payments").write_csv(source)
+    ranking = scoring.score_csv_long(spark, folder, source)
     assert len(ranking.inputFiles()) > 1
     assert_ranked_by_position(ranking)
     assert_same(ranking.drop("position"), expected["abuse_scores_long"])

@@ -10,12 +10,14 @@ from memowatch import Output, Tables
 from memowatch.columns import TOXICITY_CLASSES
 from memowatch.errors import MemowatchError
 from memowatch.models.signal import Signal
+from memowatch.operators.signals import Family
 from memowatch.plans import history, intake, text
 from memowatch.session import SHARED_FOLDER, local_table, new_folder
 from memowatch.sources import storage
 from memowatch.sources.storage import BatchTable
 from memowatch.stores.cases import CaseRegister
 from memowatch.stores.description_scores import DescriptionScoreStore
+from memowatch.stores.enriched import EnrichedPayments
 from memowatch.stores.pair_months import PairMonthStore
 from memowatch.stores.uploads import UploadStore
 from tests.support import assert_same, stopping_at
@@ -103,11 +105,17 @@ def test_pair_months_survive_a_stop_and_a_repeated_delivery(spark, folder, expec
     assert store.changes_since(1).select("merge_action").distinct().collect() == [("kept",)]
 
 
-def test_a_restarted_enrichment_reuses_finished_work(spark, folder, expected, output):
-    text.enrich_payments(spark, folder, output.path)
-    # Any payment that was enriched again would fail for want of its toxicity scores.
-    nothing = {text.Family.TOXICITY: spark.createDataFrame(expected["toxicity_scores"]).where("false")}
-    assert_same(text.enrich_payments(spark, folder, output.path, nothing), expected["enrich_payments"])
+def test_a_restarted_enrichment_reuses_finished_months(spark, folder, expected, models, output):
+    store = EnrichedPayments(output, models, payments_per_batch=1200)
+    with stopping_at("batch=1"):
+        store.merge(Tables(spark, folder).deliveries)
+    finished = store.read()
+    assert 0 < finished.count() < expected["enrich_payments"].num_rows
+
+    # A finished payment that was enriched again would fail for want of its toxicity scores.
+    scores = spark.createDataFrame(expected["toxicity_scores"]).join(finished, "txn_id", "left_anti")
+    restarted = text.enrich_payments(spark, folder, output.path, {Family.TOXICITY: scores})
+    assert_same(restarted, expected["enrich_payments"])
 
 
 def test_known_descriptions_are_neither_scored_nor_counted_again(spark, folder, expected, models, output):
