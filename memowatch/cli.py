@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--compat", action="store_true", help="use the feature values of older classifiers")
     score.add_argument("--id-type", choices=["bigint", "string"], default="bigint", help="the type of account ids")
     score.add_argument("--date-format", help="a Spark datetime pattern (default: ISO)")
-    score.add_argument("--single-line", action="store_true", help="no field holds a line break, so split large files")
+    score.add_argument("--single-line", action="store_true", help="no field holds a line break (reads faster)")
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=list(jobs()), metavar="JOB")

@@ -16,6 +16,8 @@ from memowatch.models.linear_algebra import as_matrix, input_array
 from memowatch.operators.skew import collect_if_small
 from memowatch.session import local_table
 
+MAX_MODEL_ROWS = 1_000_000
+
 
 class Classifier(Protocol):
     @property
@@ -27,9 +29,9 @@ class Classifier(Protocol):
 
 
 def model_rows(table: DataFrame) -> list[dict]:
-    rows = collect_if_small(table)
+    rows = collect_if_small(table, MAX_MODEL_ROWS)
     if rows is None:
-        raise ModelError("the model has more rows than spark.memowatch.maxBroadcastRows allows")
+        raise ModelError(f"a model may have at most {MAX_MODEL_ROWS} weights or leaves")
     return rows.to_pylist()
 
 

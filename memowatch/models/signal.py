@@ -61,13 +61,18 @@ def measure(texts: DataFrame, keep: Sequence[str], *signals: Signal, bulky: Sequ
 
     rows = texts.withColumns(merged("tokens")).withColumns(merged("per_text"))
     if merged("sums"):
-        identity = [*keep, *merged("per_text")]
+        # The values of the whole text cross the aggregation as one key, which keeps its generated code small.
+        facts = f"struct({', '.join(['true', *merged('per_text')])}) AS facts"
         longest = f"greatest(1, {', '.join(f'size({name})' for name in merged('tokens'))})"
-        rows = rows.selectExpr("*", f"explode(sequence(0, {longest} - 1)) AS token_no").selectExpr(
-            *identity, *named("per_token"), *(f"IF(token_no = 0, {name}, NULL) AS {name}" for name in bulky)
+        once = [f"IF(token_no = 0, {name}, NULL) AS {name}" for name in bulky]
+        rows = (
+            rows.selectExpr("*", facts)
+            .selectExpr("*", f"explode(sequence(0, {longest} - 1)) AS token_no")
+            .selectExpr(*keep, "facts", *merged("per_text"), *named("per_token"), *once)
         )
         for look_up in dict.fromkeys(signal.look_up for signal in signals if signal.look_up):
             rows = look_up(rows)
-        sums = {name: f"sum(coalesce({sql}, 0))" for name, sql in merged("sums").items()}
-        rows = aggregate(rows, identity, sums | {name: f"get(collect_list({name}), 0)" for name in bulky})
+        totals = {name: f"sum(coalesce({sql}, 0))" for name, sql in merged("sums").items()}
+        totals |= {name: f"get(collect_list({name}), 0)" for name in bulky}
+        rows = aggregate(rows, [*keep, "facts"], totals).selectExpr("*", "facts.*")
     return rows.selectExpr(*keep, *bulky, *named("results"))

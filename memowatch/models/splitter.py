@@ -13,7 +13,7 @@ from memowatch.errors import require_columns
 from memowatch.functions.segmentation import split_tokens, token_splitter
 from memowatch.functions.text import terms
 from memowatch.operators.skew import collect_if_small, join_skewed
-from memowatch.session import checkpoint
+from memowatch.session import checkpoint, max_broadcast_rows
 
 # A word costs ln(total occurrences / its occurrences) in whole thousandths, so that ties are exact.
 COST_UNITS = 1000
@@ -41,7 +41,7 @@ class WordSplitter:
 
     @cached_property
     def _broadcast_costs(self) -> Broadcast | None:
-        table = collect_if_small(self.dictionary)
+        table = collect_if_small(self.dictionary, max_broadcast_rows(self.dictionary.sparkSession))
         if table is None:
             return None
         counts = table["occurrences"].to_numpy().astype(float)

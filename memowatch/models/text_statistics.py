@@ -22,9 +22,9 @@ def text_statistics(text: Column, compat: bool = False) -> Signal:
     }
     return Signal(
         tokens={"words": T.words(text)},
-        per_text={"counts": F.struct(*(value.alias(name) for name, value in counts.items()))},
+        per_text=counts,
         results={
-            **{name: f"coalesce(int(counts.{name}), 0)" for name in counts},
-            "words_prop_length": "counts.number_words / greatest(counts.length_transaction, 1)",
+            **{name: f"coalesce(int({name}), 0)" for name in counts},
+            "words_prop_length": "number_words / greatest(length_transaction, 1)",
         },
     )

@@ -25,6 +25,8 @@ class TokenWeightModel:
     def __init__(self, weights: DataFrame):
         require_columns(weights.columns, ["token", "class_name", "weight"], "the token weights")
         self.weights = weights.where(F.col("class_name").isin(CLASSES))
+        # Two models can be joined to the same tokens, so each names its columns differently.
+        self._weight_of = {name: f"{name}_weight_{id(self)}" for name in CLASSES}
 
     def toxicity(self, text: Column) -> Signal:
         return self._signal(text, TOXICITY_CLASSES, {name: sigmoid(self._logit(name)) for name in TOXICITY_CLASSES})
@@ -50,7 +52,7 @@ class TokenWeightModel:
             tokens={"terms": terms(text)},
             per_token={"term": "get(terms, token_no)"},
             look_up=self._look_up,
-            sums={f"{name}_total": f"{name}_weight" for name in classes},
+            sums={f"{name}_total": self._weight_of[name] for name in classes},
             results=results,
         )
 
@@ -65,6 +67,6 @@ class TokenWeightModel:
 
     @cached_property
     def _by_term(self) -> DataFrame:
-        columns = {f"{name}_weight": f"sum(IF(class_name = '{name}', weight, 0D))" for name in CLASSES}
+        columns = {self._weight_of[name]: f"sum(IF(class_name = '{name}', weight, 0D))" for name in CLASSES}
         by_term = aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns)
         return broadcast_if_small(by_term, at_most=self._summary["size"])

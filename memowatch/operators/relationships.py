@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.columns import DAY_FEATURES, MONTHLY_STATISTICS, PAIR_MONTH
+from memowatch.columns import DAY_FEATURES, MONTHLY_STATISTICS, PAIR, PAIR_MONTH
 from memowatch.functions.fragments import aggregate, quantile_of_sorted
 from memowatch.models.text_models import TextModels
 from memowatch.operators.ordered import exact_quantiles
@@ -24,17 +24,17 @@ def pair_months(deliveries: DataFrame, models: TextModels, compat: bool = False)
     """The 39 unscaled features of every pair-month, from usable deliveries.
 
     Ordinary pair-months take one shuffle in all: the narrow input rows are partitioned by
-    pair-month, and dropping redeliveries, scoring the texts and aggregating all reuse that.
+    pair, and dropping redeliveries, scoring the texts and aggregating all reuse that.
     """
     texts = deliveries.select("txn_id", *PAIR_MONTH, "tx_day", "amount", "tx_description")
     score = partial(with_signals, models=models, compat=compat)
     # The models load, and the usual plan is built, while the group sizes are being counted.
     hot, everything = concurrently(
-        texts.sparkSession, lambda: HotKeys.find(texts, PAIR_MONTH), lambda: score(texts, partition_by=PAIR_MONTH)
+        texts.sparkSession, lambda: HotKeys.find(texts, PAIR_MONTH), lambda: score(texts, partition_by=PAIR)
     )
     if not hot:
         return _summarise_both(everything, None, MONTHLY_STATISTICS)
-    ordinary = score(hot.other_rows(texts), partition_by=PAIR_MONTH)
+    ordinary = score(hot.other_rows(texts), partition_by=PAIR)
     return _summarise_both(ordinary, score(hot.hot_rows(texts)), MONTHLY_STATISTICS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import EMOTIONS, PAIR_MONTH, TEXT_STATISTICS, TOXICITY_CLASSES
 from memowatch.errors import require_columns
-from memowatch.models.signal import measure
+from memowatch.models.signal import Signal, measure
 from memowatch.models.text_models import TextModels
 from memowatch.models.text_statistics import text_statistics
 from memowatch.operators.cleaning import with_clean_description
@@ -60,12 +60,6 @@ def with_signals(
     """
     keep = [name for name in texts.columns if name != "tx_description"]
     raw, clean = F.col("tx_description"), F.col("processed_description")
-    describe = {
-        Family.STATISTICS: lambda: text_statistics(raw, compat),
-        Family.TOXICITY: lambda: models.toxicity.toxicity(clean),
-        Family.EMOTION: lambda: models.emotion.emotion(clean),
-        Family.SENTIMENT: lambda: models.sentiment.sentiment(raw),
-    }
 
     def payments() -> DataFrame:
         rows = texts
@@ -75,9 +69,17 @@ def with_signals(
             rows = rows.drop("tx_description")
         return rows.repartition(*partition_by).distinct() if partition_by else rows.dropDuplicates(keep)
 
-    # A model reads its tables when it is first used, so the models are set up side by side.
-    rows, *signals = concurrently(texts.sparkSession, payments, *(describe[family] for family in families))
-    measured = measure(rows, keep, *signals, bulky=bulky)
+    def of_clean_text() -> list[Signal]:
+        toxicity = [models.toxicity.toxicity(clean)] if Family.TOXICITY in families else []
+        return toxicity + ([models.emotion.emotion(clean)] if Family.EMOTION in families else [])
+
+    def of_raw_text() -> list[Signal]:
+        statistics = [text_statistics(raw, compat)] if Family.STATISTICS in families else []
+        return statistics + ([models.sentiment.sentiment(raw)] if Family.SENTIMENT in families else [])
+
+    # A model reads its table when it is first used, so the models are set up side by side.
+    rows, clean_signals, raw_signals = concurrently(texts.sparkSession, payments, of_clean_text, of_raw_text)
+    measured = measure(rows, keep, *clean_signals, *raw_signals, bulky=bulky)
     return with_emotion_flags(measured) if Family.EMOTION in families else measured
 
 

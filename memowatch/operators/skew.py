@@ -15,9 +15,8 @@ def is_small(table: DataFrame, at_most: int | None = None) -> bool:
     return (table.count() if at_most is None else at_most) <= max_broadcast_rows(table.sparkSession)
 
 
-def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """All rows of ``table``, or None if it has more than the broadcast limit."""
-    limit = max_broadcast_rows(table.sparkSession)
+def collect_if_small(table: DataFrame, limit: int) -> pa.Table | None:
+    """All rows of ``table``, or None if it has more than ``limit``."""
     rows = table.limit(limit + 1).toArrow()
     return rows if rows.num_rows <= limit else None
 

@@ -37,24 +37,32 @@ def check_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def check_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data records of the files in ``headers``, typed, with the ``reason`` to reject them, if any.
-
-    The result is checkpointed; a filter on the reason would otherwise parse each record once per test.
-    """
+def named_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data records of the files in ``headers``, with the five payment columns as unquoted text."""
 
     def field(name: str) -> Column:
         return unquote(F.expr(f"get(fields, places[{REQUIRED_COLUMNS.index(name)}])"))
 
     layouts = headers.select("file_name", "header_valid", "width", "places")
+    return (
+        join_skewed(records.where("record_no <> 0"), layouts, ["file_name"])
+        .withColumn("fields", raw_fields(F.col("record")))
+        .withColumns({name: field(name) for name in REQUIRED_COLUMNS})
+        .withColumn("malformed", F.expr("fields IS NULL OR size(fields) <> width"))
+    )
+
+
+def check_records(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data records of the files in ``headers``, typed, with the ``reason`` to reject them, if any.
+
+    The result is checkpointed; a filter on the reason would otherwise parse each record once per test.
+    """
     reason = """CASE WHEN NOT header_valid THEN 'bad_header'
-                     WHEN fields IS NULL OR size(fields) <> width THEN 'malformed'
+                     WHEN malformed THEN 'malformed'
                      WHEN sender_id IS NULL OR receiver_id IS NULL THEN 'bad_party'
                      WHEN tx_date IS NULL THEN 'bad_date' END"""
     return checkpoint(
-        join_skewed(records.where("record_no <> 0"), layouts, ["file_name"])
-        .withColumn("fields", raw_fields(F.col("record")))
-        .withColumns({name: field(name) for name in REQUIRED_COLUMNS})
+        named_fields(records, headers)
         .withColumns({name: strict_id(F.col(name)) for name in PAIR})
         .withColumns({"tx_date": strict_time(F.col("tx_date")), "amount": parse_amount(F.col("amount"))})
         .selectExpr(*RECORD, "record", *REQUIRED_COLUMNS, f"{reason} AS reason")

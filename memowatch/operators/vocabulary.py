@@ -1,5 +1,7 @@
 """The words in descriptions: counts, the splitter's dictionary, and terms that mark abuse."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +76,12 @@ def disguised(payments: DataFrame, models: TextModels) -> DataFrame:
         .withColumn("digits", strip_digits(F.col("escapes")))
     )
     # A step that leaves the text as it was leaves its score too, and is not scored again.
-    changes = [f"nullif({after}, {before})" for before, after in zip(versions, CLEANING_STEPS, strict=False)]
+    changes = ", ".join(f"nullif({after}, {before})" for before, after in pairwise(versions))
     steps = (
         models.splitter.split(texts, "digits", into="splitting")
-        .where("splitting <> raw")
-        .dropDuplicates(["txn_id"])
-        .selectExpr("txn_id", f"posexplode(array(raw, {', '.join(changes)})) AS (step, text)")
+        .selectExpr("txn_id", f"posexplode(IF(splitting = raw, NULL, array(raw, {changes}))) AS (step, text)")
         .where("text IS NOT NULL")
+        .dropDuplicates(["txn_id", "step"])
     )
     return (
         measure(steps, ["txn_id", "step"], models.toxicity.toxicity(F.col("text")))

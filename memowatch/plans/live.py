@@ -10,7 +10,7 @@ from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
 from memowatch.streaming.activity import BurstWindows, Conversations, DailyCounts
 from memowatch.streaming.alerts import LiveRanking, MessageAlerts, PairAlerts, ReplyMatches
-from memowatch.streaming.intake import PreparedPayments, UploadLedger
+from memowatch.streaming.intake import CsvUploadLedger, PreparedPayments, UploadLedger
 
 
 def stream_prepare_payments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -19,10 +19,16 @@ def stream_prepare_payments(spark: SparkSession, folder: str, output: str | None
     return job.catch_up(Tables(spark, folder).stream("payments"))
 
 
-def stream_upload_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load each uploaded file once, and return the ledger of outcomes."""
-    job = UploadLedger(Output.at(spark, output, "live-uploads"))
-    return job.catch_up(Tables(spark, folder).stream("upload_records")).drop("missing_columns", "doubled_columns")
+def stream_upload_folder(
+    spark: SparkSession, folder: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Load each uploaded file once, and return the ledger of outcomes.
+
+    The uploads are the CSV files at ``files`` if that is given, and the table of records otherwise.
+    """
+    job = (CsvUploadLedger if files else UploadLedger)(Output.at(spark, output, "live-uploads"))
+    uploads = job.watch(files) if files else Tables(spark, folder).stream("upload_records")
+    return job.catch_up(uploads).drop("missing_columns", "doubled_columns")
 
 
 def stream_daily_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

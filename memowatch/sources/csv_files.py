@@ -7,16 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR, PROBABILITIES, REQUIRED_COLUMNS
-from memowatch.errors import require_columns
+from memowatch.errors import MemowatchError, require_columns
 from memowatch.functions.text import or_empty
 from memowatch.operators.ordered import before, with_running_in_slices
 from memowatch.operators.prepare import as_payments
+from memowatch.operators.uploads import check_headers, named_fields
 from memowatch.session import checkpoint
 from memowatch.sources.storage import Output
 
 EXPORT_COLUMNS = [*PAIR, "tx_date", "amount", "tx_description"]
-# A file with line breaks inside its fields cannot be split among tasks, so files are kept modest.
+# Spark's reader gives each file to one task if its fields may hold line breaks. So files are
+# written in modest sizes, and larger ones from elsewhere are cut into records by other means.
 RECORDS_PER_FILE = 1_000_000
+LARGEST_FILE_PER_TASK = 256 * 2**20
 
 DIALECT = {
     "header": True,
@@ -37,7 +40,7 @@ class CsvLayout:
     date_format: str | None = None
     """A Spark datetime pattern; by default dates are ISO."""
     multiline: bool = True
-    """Whether fields may hold line breaks. If not, Spark can split a large file among tasks."""
+    """Whether fields may hold line breaks. If not, large files are read without a shuffle."""
 
 
 DEFAULT_LAYOUT = CsvLayout()
@@ -55,13 +58,30 @@ def read_payments_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAUL
 
     An id or a date that is present but cannot be read stops the job.
     """
-    lines = {"lineSep": _line_ending(spark, path)} if layout.multiline else {"multiLine": False}
-    fields = spark.read.options(**READ_OPTIONS | lines).csv(path)
-    require_columns(fields.columns, REQUIRED_COLUMNS, f"the header of {path}")
+    if layout.multiline and _largest_file(spark, path) > LARGEST_FILE_PER_TASK:
+        fields = _fields_of_large_files(spark, path)
+    else:
+        lines = {"lineSep": _line_ending(spark, path)} if layout.multiline else {"multiLine": False}
+        fields = spark.read.options(**READ_OPTIONS | lines).csv(path)
+        require_columns(fields.columns, REQUIRED_COLUMNS, f"the header of {path}")
     typed = fields.select(*REQUIRED_COLUMNS).withColumns({name: _strict_id(name, layout.id_type) for name in PAIR})
     return as_payments(typed, layout.date_format)
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def _fields_of_large_files(spark: SparkSession, path: str) -> DataFrame:
+    records = checkpoint(read_csv_records(spark, path).where("record <> ''"))
+    headers = checkpoint(check_headers(records))
+    if refused := headers.where("NOT header_valid").first():
+        faulty = ", ".join(refused.missing_columns + refused.doubled_columns)
+        raise MemowatchError(f"missing from or doubled in the header of {refused.file_name}: {faulty}")
+    refusal = "raise_error(concat('malformed record ', record_no, ' of ', file_name))"
+    return named_fields(records, headers).withColumn("amount", F.expr(f"IF(malformed, {refusal}, amount)"))
+
+
 def _line_ending(spark: SparkSession, path: str) -> str:
     """That of the header. Left to detect it, Spark would also rewrite line breaks inside fields."""
     header = spark.read.text(path, lineSep="\n").first()
@@ -73,7 +93,7 @@ def _strict_id(name: str, id_type: str) -> Column:
     return F.expr(f"IF(trim({name}) <> '', coalesce(try_cast({name} AS {id_type}), {refusal}), NULL)")
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Cut CSV files of any layout into rows of ``file_name``, ``record_no`` and unparsed ``record``.
 
     A line starts a record if an even number of quotes precede it in its file. That is a running

@@ -105,7 +105,7 @@ class Output:
         return self._read(self.current(), StructType.fromJson(self.details()["schema"]))
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(folder).select(schema.names)
 
     def _editions(self, suffix: str) -> list[int]:
         return [_number(path, "edition") for path in Folder(self.spark, self.path).find(f"edition=*{suffix}")]
@@ -169,7 +169,7 @@ class BatchTable:
         if key and len(folders) > 1 and "batch" in rows.columns:
             age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
             rows = rows.withColumn("age", age).where("age = 1")
-        return rows.selectExpr(*schema.names)
+        return rows.select(schema.names)
 
 
 def _number(path: str, name: str) -> int:

@@ -1,11 +1,16 @@
 """The input tables: a folder that holds one Parquet file or dataset per table, as ``NAME.parquet``."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cache, cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.models.classifiers import LogisticModel
+from memowatch.models.sentiment import SentimentLexicon
+from memowatch.models.splitter import WordSplitter
 from memowatch.models.text_models import TextModels
+from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.prepare import as_payments, usable_deliveries
 from memowatch.operators.ratings import as_descriptions
 from memowatch.operators.verdicts import latest_verdicts
@@ -26,7 +31,19 @@ SCHEMAS = {
 }
 
 
+class _OnFirstUse:
+    """Stands in for the object that ``build`` returns, and builds it when an attribute is first needed."""
+
+    def __init__(self, build: Callable[[], Any]):
+        self._target = cache(build)
+
+    def __getattr__(self, name: str) -> Any:
+        return getattr(self._target(), name)
+
+
 class Tables:
+    """The tables of one folder, and the views of them that most jobs start from."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -50,7 +67,11 @@ class Tables:
 
     @cached_property
     def text_models(self) -> TextModels:
-        return TextModels.from_tables(*map(self.read, ["splitter_words", "token_weights", "valence_lexicon"]))
+        """Each model's table is opened when the model is first used, so a job needs only its own."""
+        linear = _OnFirstUse(lambda: TokenWeightModel(self.read("token_weights")))
+        splitter = _OnFirstUse(lambda: WordSplitter(self.read("splitter_words")))
+        sentiment = _OnFirstUse(lambda: SentimentLexicon(self.read("valence_lexicon")))
+        return TextModels(splitter, toxicity=linear, emotion=linear, sentiment=sentiment)
 
     @cached_property
     def verdicts(self) -> DataFrame:

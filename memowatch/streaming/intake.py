@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from memowatch.functions.calendar import year_month
 from memowatch.operators.prepare import incomplete_deliveries, usable_deliveries
 from memowatch.session import checkpoint, concurrently
+from memowatch.sources.csv_files import read_csv_records
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.stores.uploads import UploadStore
 from memowatch.streaming.job import StreamJob, first_deliveries
@@ -49,3 +50,17 @@ class UploadLedger(StreamJob):
 
     def result(self) -> DataFrame | None:
         return self.uploads.ledger()
+
+
+class CsvUploadLedger(UploadLedger):
+    """The same for CSV files that appear in a folder. A file must be complete when it appears."""
+
+    def watch(self, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+        """The stream to start this job with: the paths of new files, without their content."""
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.output.spark.readStream.format("binaryFile").schema(schema)
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        if paths := [row.path for row in rows.collect()]:
+            super().store(checkpoint(read_csv_records(rows.sparkSession, paths)), batch)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from memowatch.errors import MemowatchError
 from memowatch.sources.storage import Output
 
 # Payments can arrive months late and must still count, so there are no watermarks; state lives on disk.
@@ -54,10 +55,13 @@ class StreamJob(ABC):
         with _defaults(stream.sparkSession, STATE_SETTINGS | partitions):
             return writer.start(checkpointLocation=(self.output / "progress").path)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame | None:
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return :meth:`result`."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self.result()
+        table = self.result()
+        if table is None:
+            raise MemowatchError(f"no input has arrived yet for {self.output.path}")
+        return table
 
 
 @contextmanager

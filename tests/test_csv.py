@@ -5,12 +5,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from memowatch import Output
 from memowatch.cli import jobs, main
-from memowatch.errors import MissingColumnsError
+from memowatch.errors import MemowatchError
 from memowatch.plans import intake
+from memowatch.sources import csv_files
 from memowatch.sources.csv_files import CsvLayout, read_csv_records, read_payments_csv
 from tests.odd_rows import HEADER
 from tests.support import SMALL, make_folder, payment
@@ -32,6 +34,15 @@ def read_files(folder: str) -> list[list[str]]:
     return rows
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def file_size(request, monkeypatch, configure):
+    """Run a test with Spark's reader, and again with every file counting as too large for one task."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv_files, "LARGEST_FILE_PER_TASK", 0)
+        configure({"spark.sql.files.maxPartitionBytes": 100})
+
+
+@pytest.mark.usefixtures("file_size")
 @pytest.mark.parametrize(("ending", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
 def test_payments_are_read_by_name_without_losing_a_character(spark, tmp_path, ending, encoding):
     rows = [["channel", "amount", "tx_date", "receiver_id", "sender_id", "tx_description"]]
@@ -50,20 +61,23 @@ def test_other_id_types_and_date_formats(spark, tmp_path):
     assert (row.sender_id, row.tx_date, row.amount) == ("ann", datetime(2024, 1, 9), "5")
 
 
+@pytest.mark.usefixtures("file_size")
 @pytest.mark.parametrize(
     ("record", "message"),
     [
         (["rent", 1, 2, "yesterday", 5], "unreadable tx_date: yesterday"),
         (["rent", "ann", 2, "", 5], "unreadable sender_id"),
+        (["rent", 1, 2], "in.csv"),
     ],
 )
 def test_unreadable_values_stop_the_job(spark, tmp_path, record, message):
-    with pytest.raises(PySparkException, match=message):
+    with pytest.raises((PySparkException, Py4JJavaError), match=message):
         read_payments_csv(spark, write_file(tmp_path / "in.csv", [HEADER.split(","), record]))
 
 
+@pytest.mark.usefixtures("file_size")
 def test_a_missing_column_is_named(spark, tmp_path):
-    with pytest.raises(MissingColumnsError, match="amount"):
+    with pytest.raises(MemowatchError, match="amount"):
         read_payments_csv(spark, write_file(tmp_path / "in.csv", [HEADER.split(",")[:-1]]))
 
 

@@ -2,12 +2,17 @@
 
 import json
 import math
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from memowatch import Tables, load_classifier
 from memowatch.columns import TOXICITY_CLASSES
 from memowatch.errors import MissingColumnsError, ModelError
+from memowatch.models.onnx_models import OnnxTextModel
+from memowatch.operators.prepare import usable_deliveries
+from memowatch.operators.relationships import pair_months
 from memowatch.plans import scoring, text
 from tests.onnx_files import logistic_classifier, text_checkpoint
 from tests.support import assert_same, make_folder, payment
@@ -44,6 +49,13 @@ def test_emotions_that_a_checkpoint_lacks_are_zero(spark, tables, tmp_path):
     assert all(row[row.emotion] == 1 and sum(row[2:]) == 1 and row.neutral == 0 for row in rows)
 
 
+def test_a_checkpoint_combines_with_the_other_models(spark, tables, models, tmp_path):
+    neural = OnnxTextModel(spark, save(tmp_path, text_checkpoint(TOXICITY_CLASSES, {})))
+    deliveries = usable_deliveries(Tables(spark, tables).payments.withColumn("tx_date", F.col("posted_at")))
+    month = pair_months(deliveries, replace(models, toxicity=neural)).first()
+    assert (month.num_trans_sum, month.threat_percentile, month.number_words_max) == (len(TEXTS), 0.5, 2001)
+
+
 def test_unusable_checkpoints_are_refused(spark, tables, tmp_path):
     with pytest.raises(ModelError, match="lacks config.json, model.onnx"):
         text.neural_toxicity_scores(spark, tables, str(tmp_path))

@@ -35,7 +35,9 @@ def skewed(tmp_path_factory) -> tuple[str, Expected]:
 @pytest.mark.parametrize(
     "name",
     [
-        "relationship_months",
+        "features_long",
+        "case_transcripts",
+        "classifier_metrics",
         "relationship_history",
         "upload_quarantine",
         "reply_latency",

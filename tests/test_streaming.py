@@ -11,6 +11,7 @@ from memowatch import Output, Tables
 from memowatch.plans import live
 from memowatch.sources.tables import SCHEMAS
 from memowatch.streaming.activity import DailyCounts
+from tests.odd_rows import HEADER
 from tests.support import assert_same, stopping_at
 
 # The table that each job writes last, so that a crash there finds the others already written.
@@ -65,6 +66,15 @@ def test_uploads_are_loaded_once_even_if_they_arrive_again(spark, folder, expect
     assert_same(ledger, expected["stream_upload_folder"])
 
 
+def test_csv_files_are_picked_up_from_a_watched_folder(spark, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, records in [("first file.csv", ['"two\nlines",1,2,2024-01-09,5', "cut off"]), ("second.csv", [])]:
+        (inbox / name).write_text("\n".join([HEADER, *records]))
+        ledger = live.stream_upload_folder(spark, folder, str(tmp_path / "job"), files=str(inbox))
+    assert [(row.accepted, row.rejected) for row in sorted(ledger.collect())] == [(1, 1), (0, 0)]
+
+
 def test_a_running_job_follows_new_files_and_leaves_the_session_as_it_was(spark, folder, expected, tmp_path):
     inbox, job = watched(folder, tmp_path / "tables", "payments"), DailyCounts(Output(spark, tmp_path / "job"))
     settings = spark.conf.getAll

@@ -169,6 +169,18 @@ def test_each_sentiment_rule(spark, tiny_models):
     assert [(row.neg, row.neu, row.pos) for row in rows[-2:]] == [(0.5, 0, 0.5), (0, 0, 0)]
 
 
+def test_toxicity_and_emotion_can_come_from_different_weights(spark, models, tiny_models):
+    # The tiny weights would call this anger; by the sample's, fear weighs 4.5 and anger 2.5.
+    texts = texts_table(spark, ["bad, afraid, afraid"])
+    row = with_signals(texts, replace(models, toxicity=tiny_models.toxicity)).first()
+    assert (row.toxicity, row.emotion, row.number_words) == (pytest.approx(1 / (1 + math.exp(-1))), "fear", 3)
+
+
+def test_a_job_needs_only_the_tables_that_it_reads(spark, folder, expected, tmp_path):
+    (tmp_path / "payments.parquet").symlink_to(f"{folder}/payments.parquet")
+    assert_same(text_jobs.text_features(spark, str(tmp_path)), expected["text_features"])
+
+
 def test_a_failing_model_stops_the_job(spark, tiny_models):
     class Broken:
         def toxicity(self, text):
