@@ -39,7 +39,8 @@ def _text_scorer(graph: bytes, vocabulary: str, max_length: int, batch_size: int
     tokenizer.no_truncation()
     room = max_length - tokenizer.num_special_tokens_to_add(False)
 
-    def logits(texts: Sequence[str]) -> np.ndarray:
+    def logits(batch: Sequence[str]) -> np.ndarray:
+        texts, places = np.unique(np.asarray(batch, dtype=object), return_inverse=True)
         # Windows of equal length run together, so no time is spent on padding.
         by_length = {}
         for row, text in enumerate(texts):
@@ -61,7 +62,7 @@ def _text_scorer(graph: bytes, vocabulary: str, max_length: int, batch_size: int
         np.maximum.at(highest, rows, np.concatenate(outputs))
         if not np.isfinite(highest).all():
             raise ArithmeticError("the text model returned a logit that is not finite")
-        return highest
+        return highest[places]
 
     return logits
 

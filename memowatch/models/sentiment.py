@@ -27,17 +27,18 @@ class SentimentLexicon:
         self.lexicon = lexicon
 
     def sentiment(self, text: Column) -> Signal:
-        first_but = F.array_position(F.transform("words", lexicon_form), "but") - 1
+        first_but = F.nullifzero(F.array_position(F.transform("words", lexicon_form), "but")) - 1
         return Signal(
             tokens={"words": words(text)},
             per_text={
-                "but_position": F.when(text.rlike("(?i)but"), first_but).otherwise(-1),
+                "but_position": F.when(text.rlike("(?i)but"), first_but),
                 "has_lower_case": text.rlike("[a-z]"),
                 "exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             },
             per_token={
-                "after_but": "token_no - but_position",
-                **{f"word_{back}": f"get(words, token_no - {back})" for back in [0, *BOOSTER_WEIGHT_BY_DISTANCE]},
+                "place": "token_no",
+                "word_0": "get(words, token_no)",
+                **{f"word_{back}": f"get(words, token_no - {back})" for back in BOOSTER_WEIGHT_BY_DISTANCE},
             },
             look_up=partial(_with_word_value, self._entries),
             sums={
@@ -66,7 +67,7 @@ def _with_word_value(lexicon: DataFrame, tokens: DataFrame) -> DataFrame:
     for back, weight in BOOSTER_WEIGHT_BY_DISTANCE.items():
         boosts.append(f"IF(kind_{back} = 'booster', valence_{back} * {weight}D, 0)")
         factors.append(f"IF(kind_{back} = 'negator', {NEGATION_FACTOR}D, 1)")
-    factors.append(f"IF(but_position < 0 OR after_but = 0, 1, IF(after_but > 0, {AFTER_BUT}D, {BEFORE_BUT}D))")
+    factors.append(f"IF(place < but_position, {BEFORE_BUT}D, IF(place > but_position, {AFTER_BUT}D, 1))")
     value = f"(valence_0 + sign(valence_0) * ({' + '.join(boosts)})) * {' * '.join(factors)}"
     return tokens.selectExpr("*", f"IF(kind_0 = 'word', {value}, 0) AS value")
 

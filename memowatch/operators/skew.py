@@ -77,3 +77,18 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     if not hot:
         return joined
     return joined.unionByName(hot.hot_rows(rows).join(broadcast_if_small(hot.hot_rows(table)), keys, how))
+
+
+def not_yet_in(stored: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key ``stored`` lacks. Copies of a row may be dropped on the way.
+
+    An anti join shuffles all that is stored. A small delivery is instead broadcast to it, to pick out
+    the few keys that matter.
+    """
+    if stored is None:
+        return rows
+    keys = list(keys)
+    arrived = checkpoint(rows.dropDuplicates(keys))
+    if is_small(arrived):
+        stored = stored.join(F.broadcast(arrived.select(keys)), keys, "left_semi")
+    return arrived.join(stored, keys, "left_anti")

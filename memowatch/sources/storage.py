@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from memowatch.errors import MemowatchError
+from memowatch.operators.skew import not_yet_in
 from memowatch.session import new_folder
 
 MARKER = "_EDITION.json"
@@ -150,8 +151,7 @@ class BatchTable:
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
         """Those of ``rows`` whose ``key`` no batch below ``before`` holds. Copies of a row may be dropped."""
-        stored = self._read(before, key=[])
-        return rows if stored is None else rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
+        return not_yet_in(self._read(before, key=[]), rows, key)
 
     def _batch(self, batch: int) -> Output:
         return self.output / f"batch={batch}"

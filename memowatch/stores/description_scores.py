@@ -23,8 +23,8 @@ class DescriptionScoreStore:
 
     def merge(self, payments: DataFrame, load: int | None = None) -> None:
         load = self._scores.next_batch() if load is None else load
-        arrived = descriptions(payments, "posted_at").dropDuplicates(["txn_id"])
-        new = checkpoint(self._counted.unseen(arrived, ["txn_id"], before=load))
+        arrived = self._counted.unseen(descriptions(payments, "posted_at"), ["txn_id"], before=load)
+        new = checkpoint(arrived.dropDuplicates(["txn_id"]))
         totals = new.groupBy("tx_description").agg(
             F.count("*").alias("payments"), F.min("posted_at").alias("first_posted_at")
         )
@@ -38,7 +38,8 @@ class DescriptionScoreStore:
         changed = scored.select(*COLUMNS)
         stored = self._scores.read(before=load)
         if stored is not None:
-            recounted = stored.join(texts.toDF("tx_description", "added", "posted_at"), "tx_description").withColumns(
+            additions = texts.toDF("tx_description", "added", "posted_at")
+            recounted = join_skewed(stored, additions, ["tx_description"]).withColumns(
                 {"payments": F.expr("payments + added"), "first_posted_at": F.least("first_posted_at", "posted_at")}
             )
             changed = changed.union(recounted.select(*COLUMNS))

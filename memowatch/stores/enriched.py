@@ -21,7 +21,7 @@ class EnrichedPayments:
     def merge(self, deliveries: DataFrame, precomputed: Mapping[Family, DataFrame] | None = None) -> None:
         """Enrich and add the payments that the table lacks, taking ``precomputed`` signals as given."""
         first = self._table.next_batch()
-        pending = self._table.unseen(deliveries, ["txn_id", "tx_date"], before=first)
+        pending = self._table.unseen(deliveries, ["txn_id"], before=first)
         portions = [dated_in_months(pending, months[0], months[-1]) for months in self._month_groups(pending)]
         for batch, portion in enumerate(portions or [pending], first):
             self._table.write(batch, enrich(portion, self._models, precomputed))

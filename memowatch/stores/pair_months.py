@@ -8,7 +8,7 @@ from memowatch.models.text_models import TextModels
 from memowatch.operators.periods import months_present
 from memowatch.operators.relationships import summarise
 from memowatch.operators.signals import enrich
-from memowatch.operators.skew import join_skewed
+from memowatch.operators.skew import join_skewed, not_yet_in
 from memowatch.sources.storage import BatchTable, Output
 
 
@@ -29,7 +29,7 @@ class PairMonthStore:
         stored = self._payments.read(before=load)
         if stored is not None:
             stored = stored.where(F.col("year_month").isin(months_present(deliveries)))
-            deliveries = deliveries.distinct().join(stored, "txn_id", "left_anti")
+            deliveries = not_yet_in(stored, deliveries, ["txn_id"])
 
         payments = self._payments.write(load, enrich(deliveries, self._models).withColumn("load", F.lit(load)))
         if stored is not None:

@@ -8,6 +8,7 @@ from memowatch.functions.amounts import is_low_value
 from memowatch.operators.contact import daily_totals
 from memowatch.operators.prepare import usable_deliveries
 from memowatch.operators.sessions import conversation_pieces, merge_conversations
+from memowatch.operators.skew import join_skewed
 from memowatch.session import checkpoint
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.streaming.job import StreamJob, first_deliveries
@@ -82,7 +83,8 @@ class Conversations(StreamJob):
         stored = self.conversations.read(before=batch)
         if stored is not None:
             pieces = checkpoint(pieces)
-            pieces = pieces.unionByName(stored.join(pieces.select(*ACCOUNTS).distinct(), ACCOUNTS, "left_semi"))
+            touched = pieces.select(*ACCOUNTS).distinct()
+            pieces = pieces.unionByName(join_skewed(stored, touched, ACCOUNTS, "left_semi"))
         self.conversations.write(batch, merge_conversations(pieces))
 
     def result(self) -> DataFrame | None:

@@ -17,10 +17,10 @@ from memowatch.operators.features import feature_table
 from memowatch.operators.hostility import first_triggers
 from memowatch.operators.periods import months_present
 from memowatch.operators.prepare import between_different_accounts, usable_deliveries
-from memowatch.operators.scaling import Scale
+from memowatch.operators.scaling import fit_and_scale
 from memowatch.operators.scoring import ranked, require_inputs
 from memowatch.operators.signals import ALERT_THRESHOLD, Family, with_hostility
-from memowatch.operators.skew import join_skewed
+from memowatch.operators.skew import join_skewed, not_yet_in
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.stores.pair_months import PairMonthStore
 from memowatch.streaming.job import StreamJob
@@ -93,7 +93,7 @@ class ReplyMatches(_ScoringJob):
         else:
             nearby = {shift_month(month, step) for month in months_present(rows) for step in (-1, 0, 1)}
             stored = stored.where(F.col("year_month").isin(nearby))
-            new = self.payments.write(batch, arrived.join(stored, "txn_id", "left_anti"))
+            new = self.payments.write(batch, not_yet_in(stored, arrived, ["txn_id"]))
             to_new_messages = replies_within(new.where("hostile"), new.unionByName(stored))
             matches = to_new_messages.union(replies_within(stored.where("hostile"), new))
         self.matches.write(batch, matches)
@@ -115,8 +115,9 @@ class LiveRanking(_ScoringJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.features.merge(rows, batch)
         pair_months = self.features.read()
-        scaled = Scale.fit(pair_months).apply(pair_months)
-        table = feature_table(scaled, months_present(pair_months)[-1:], self.lag)
+        recent = months_present(pair_months)[-1 - self.lag :]
+        scaled, _ = fit_and_scale(pair_months, F.col("year_month").isin(recent))
+        table = feature_table(scaled, recent[-1:], self.lag)
         self.ranking.write(score(table, self.classifier, PAIR_MONTH))
 
     def result(self) -> DataFrame | None:
