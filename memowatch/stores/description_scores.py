@@ -7,6 +7,7 @@ from memowatch.columns import TOXICITY_CLASSES
 from memowatch.models.text_models import TextModels
 from memowatch.operators.prepare import descriptions
 from memowatch.operators.signals import Family, with_signals
+from memowatch.operators.skew import join_skewed
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import BatchTable, Output
 
@@ -14,36 +15,46 @@ COLUMNS = ["tx_description", "payments", "first_posted_at", *TOXICITY_CLASSES, "
 
 
 class DescriptionScoreStore:
-    """Descriptions are compared exactly. The ids of counted payments are kept, so none counts twice."""
+    """The ids of counted payments are kept, so none counts twice.
+
+    Descriptions are matched by their SHA-256 digest, so a join key has the same size whatever the text.
+    """
 
     def __init__(self, output: Output, models: TextModels):
         self._models = models
         self._counted = BatchTable(output / "counted_payments")
-        self._scores = BatchTable(output / "scores", key=["tx_description"])
+        self._scores = BatchTable(output / "scores", key=["digest"])
 
     def merge(self, payments: DataFrame, load: int | None = None) -> None:
+        """Count the new ones among ``payments``, and score those of their descriptions that the store lacks."""
         load = self._scores.next_batch() if load is None else load
         arrived = self._counted.unseen(descriptions(payments, "posted_at"), ["txn_id"], before=load)
         new = checkpoint(arrived.dropDuplicates(["txn_id"]))
-        totals = new.groupBy("tx_description").agg(
-            F.count("*").alias("payments"), F.min("posted_at").alias("first_posted_at")
-        )
         texts, _ = concurrently(
-            payments.sparkSession, lambda: checkpoint(totals), lambda: self._counted.write(load, new.select("txn_id"))
+            payments.sparkSession,
+            lambda: checkpoint(_per_description(new)),
+            lambda: self._counted.write(load, new.select("txn_id")),
         )
 
-        unknown = self._scores.unseen(texts, ["tx_description"], before=load)
-        keyed = unknown.withColumn("digest", F.sha2("tx_description", 256))
-        scored = with_signals(keyed, self._models, [Family.TOXICITY, Family.EMOTION], bulky=["tx_description"])
-        changed = scored.select(*COLUMNS)
+        unknown = self._scores.unseen(texts, ["digest"], before=load)
+        scored = with_signals(unknown, self._models, [Family.TOXICITY, Family.EMOTION], bulky=["tx_description"])
+        changed = scored.select("digest", *COLUMNS)
         stored = self._scores.read(before=load)
-        if stored is not None:
-            additions = texts.toDF("tx_description", "added", "posted_at")
-            recounted = join_skewed(stored, additions, ["tx_description"]).withColumns(
-                {"payments": F.expr("payments + added"), "first_posted_at": F.least("first_posted_at", "posted_at")}
-            )
-            changed = changed.union(recounted.select(*COLUMNS))
-        self._scores.write(load, changed)
-
-    def read(self) -> DataFrame | None:
-        return self._scores.read()
+        self._scores.write(load, changed if stored is None else changed.unionByName(_recounted(stored, texts)))
+
+    def read(self) -> DataFrame:
+        return self._scores.read().select(*COLUMNS)
+
+
+def _per_description(payments: DataFrame) -> DataFrame:
+    totals = payments.groupBy("tx_description").agg(
+        F.count("*").alias("payments"), F.min("posted_at").alias("first_posted_at")
+    )
+    return totals.withColumn("digest", F.sha2("tx_description", 256))
+
+
+def _recounted(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored rows of ``texts``, with their new payments added."""
+    additions = texts.selectExpr("digest", "payments AS added", "first_posted_at AS posted_at")
+    updates = {"payments": F.expr("payments + added"), "first_posted_at": F.least("first_posted_at", "posted_at")}
+    return join_skewed(stored, additions, ["digest"]).withColumns(updates).select(*stored.columns)
