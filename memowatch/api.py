@@ -1,39 +1,31 @@
 """The steps that most users need: payments to features, and features to ranked pairs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR, PAIR_MONTH, feature_names
+from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR, feature_names
 from memowatch.errors import EmptyPeriodError, require_columns
 from memowatch.models.classifiers import Classifier
 from memowatch.models.loading import load_classifier
 from memowatch.models.text_models import TextModels
-from memowatch.operators.features import feature_table
-from memowatch.operators.periods import Period, Request, months_present
+from memowatch.models.training import TrainedClassifier
+from memowatch.operators.features import feature_table, period_features
+from memowatch.operators.periods import Request, months_present
 from memowatch.operators.prepare import as_payments, dated_between, dated_in_months, usable_deliveries
 from memowatch.operators.relationships import pair_months
-from memowatch.operators.scaling import Scale, extremes, fit_and_scale
+from memowatch.operators.scaling import Scale, on_own_scale
 from memowatch.operators.scoring import probabilities, ranked, require_inputs
-from memowatch.session import checkpoint_measured
+from memowatch.session import checkpoint
 from memowatch.sources.csv_files import DEFAULT_LAYOUT, CsvLayout, export_ranking, read_payments_csv
 from memowatch.sources.storage import Output
 
 DEFAULT_REQUEST = Request()
 
 
-@dataclass(frozen=True)
-class Features:
-    """A feature table, with the period and the scale that it was built for."""
-
-    table: DataFrame
-    period: Period
-    scale: Scale
-
-
 def transform(
     payments: DataFrame,
     score_month: int | None = None,
@@ -65,7 +57,15 @@ def transform(
         EmptyPeriodError: the scoring month or a lag month has no payments.
     """
     request = Request(score_month, score_year, lag)
-    return build_features(payments, models, request, carried=carried, scale=scale, compat=compat).table
+    require_columns(MONTHLY_FEATURES, carried, "the monthly features")
+    deliveries = usable_deliveries(as_payments(payments))
+    period = request.resolve(months_present(deliveries))
+
+    if scale is None:
+        unscaled = checkpoint(pair_months(deliveries, models, compat))
+    else:
+        unscaled = pair_months(dated_in_months(deliveries, period.first_month, period.year_month), models, compat)
+    return period_features(unscaled, period, carried, scale, compat).table
 
 
 def score(features: DataFrame, model: Classifier | str, keep: Sequence[str] = tuple(PAIR)) -> DataFrame:
@@ -78,57 +78,24 @@ def score(features: DataFrame, model: Classifier | str, keep: Sequence[str] = tu
     return ranked(probabilities(features, classifier, keep))
 
 
-def build_features(
+def score_payments(
     payments: DataFrame,
     models: TextModels,
-    request: Request,
+    classifier: Classifier,
+    request: Request = DEFAULT_REQUEST,
     *,
-    for_classifiers: Sequence[Classifier] = (),
-    carried: Sequence[str] = CARRIED_FEATURES,
     scale: Scale | None = None,
     compat: bool = False,
-) -> Features:
-    """:func:`transform`, also returning the period and the scale.
+) -> DataFrame:
+    """:func:`transform` and :func:`score` in one step, checking the model's inputs before any text is read.
 
-    Whatever can refuse the request, including the inputs of ``for_classifiers``, is checked before
-    any text is read.
+    A classifier that was trained with this library is applied on the scale that it was trained on,
+    unless ``scale`` gives another.
     """
-    require_columns(MONTHLY_FEATURES, carried, "the monthly features")
-    for classifier in for_classifiers:
-        require_inputs(classifier, feature_names(request.lag, carried))
-    deliveries = usable_deliveries(as_payments(payments))
-    period = request.resolve(months_present(deliveries))
-
-    if scale is None:
-        scale, unscaled = _fit_scale(pair_months(deliveries, models, compat), period)
-    else:
-        unscaled = pair_months(dated_in_months(deliveries, period.first_month, period.year_month), models, compat)
-    table = feature_table(scale.apply(unscaled), [period.year_month], period.lag, carried, compat)
-    return Features(table, period, scale)
-
-
-def _fit_scale(all_months: DataFrame, period: Period) -> tuple[Scale, DataFrame]:
-    """One pass over all months gives the scale, the period's rows and the count of other payments."""
-    outside = [
-        F.expr(f"sum(IF(year_month < {period.first_month}, num_trans_sum, 0)) AS before"),
-        F.expr(f"sum(IF(year_month > {period.year_month}, num_trans_sum, 0)) AS after"),
-    ]
-    kept, found = checkpoint_measured(all_months, [*extremes(), *outside], F.col("year_month").isin(period.months))
-    period.warn_of_payments_outside(found["before"], found["after"])
-    return Scale.from_extremes(found), kept
-
-
-def score_payments(
-    payments: DataFrame,
-    models: TextModels,
-    classifier: Classifier,
-    request: Request = DEFAULT_REQUEST,
-    keep: Sequence[str] = tuple(PAIR),
-    **options,
-) -> DataFrame:
-    """:func:`transform` and :func:`score` in one step; ``options`` are those of :func:`transform`."""
-    features = build_features(payments, models, request, for_classifiers=[classifier], **options)
-    return score(features.table, classifier, keep)
+    require_inputs(classifier, feature_names(request.lag))
+    if scale is None and isinstance(classifier, TrainedClassifier):
+        scale = classifier.scale
+    return score(transform(payments, **asdict(request), models=models, scale=scale, compat=compat), classifier)
 
 
 def score_csv(
@@ -141,22 +108,14 @@ def score_csv(
     layout: CsvLayout = DEFAULT_LAYOUT,
     **options,
 ) -> DataFrame:
-    """Turn a CSV of payments into a CSV of ranked pairs, and return that ranking as it was written."""
+    """Turn a CSV of payments into a CSV of ranked pairs, and return that ranking as it was written.
+
+    ``options`` are those of :func:`score_payments`.
+    """
     ranking = score_payments(read_payments_csv(spark, source, layout), models, classifier, request, **options)
     return export_ranking(ranking, Output(spark, output))
 
 
-def score_months(
-    payments: DataFrame, models: TextModels, classifier: Classifier, months: Sequence[int], lag: int
-) -> DataFrame:
-    """Unsorted scores for the pairs of several months at once, all on one scale."""
-    require_inputs(classifier, feature_names(lag))
-    needed = {month for scored in months for month in Period(scored, lag).months}
-    unscaled = pair_months(usable_deliveries(as_payments(payments)), models)
-    scaled, _ = fit_and_scale(unscaled, F.col("year_month").isin(needed))
-    return probabilities(feature_table(scaled, months, lag), classifier, PAIR_MONTH)
-
-
 def score_span(
     payments: DataFrame, start: date | str, end: date | str, *, models: TextModels, classifier: Classifier
 ) -> DataFrame:
@@ -166,6 +125,6 @@ def score_span(
     months = months_present(deliveries)
     if not months:
         raise EmptyPeriodError(f"no payments from {start} to {end}")
-    unscaled = pair_months(deliveries.withColumn("year_month", F.lit(months[0])), models)
-    scaled, _ = fit_and_scale(unscaled.withColumn("payments", F.col("num_trans_sum")))
+    unscaled = checkpoint(pair_months(deliveries.withColumn("year_month", F.lit(months[0])), models))
+    scaled = on_own_scale(unscaled.withColumn("payments", F.col("num_trans_sum")))
     return score(feature_table(scaled, None, lag=0), classifier, [*PAIR, "payments"])

@@ -16,6 +16,7 @@ from memowatch.models.onnx_models import OnnxTextModel
 from memowatch.operators.periods import Request
 from memowatch.operators.scaling import Scale
 from memowatch.plans import behaviour, casework, evaluation, features, history, intake, learning, live, scoring, text
+from memowatch.plans.shared import STORED_PAIR_MONTHS, STORED_SIGNALS
 from memowatch.session import build_session
 from memowatch.sources.csv_files import CsvLayout
 from memowatch.sources.storage import Output
@@ -40,7 +41,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="memowatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs")
+    listing = commands.add_parser("jobs", help="list the jobs, or describe one")
+    listing.add_argument("job", nargs="?", choices=list(jobs()), metavar="JOB")
 
     score = commands.add_parser("score", help="turn a CSV of payments into a CSV of ranked pairs")
     score.add_argument("-i", "--input", required=True, help="a CSV file of payments, or a folder of them")
@@ -63,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="further arguments of the job")
     run.add_argument("-t", "--tables", required=True, help="the folder of input tables")
     run.add_argument("-r", "--result", help="store the returned table here instead of showing its first rows")
+    run.add_argument("--enriched", help="the output of enrich_payments, to use instead of reading the descriptions")
+    run.add_argument("--pair-months", help="the output of relationship_months, to use instead of aggregating")
     return parser
 
 
@@ -94,7 +98,21 @@ def _setting(written: str) -> tuple[str, object]:
         return name, value
 
 
+def _describe(job: str | None) -> None:
+    """Print one job's arguments and whole description, or the first line for every job."""
+    if job is None:
+        for name, function in jobs().items():
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        return
+    _, _, *arguments = inspect.signature(jobs()[job]).parameters.values()
+    print(job, *(f"{a.name}=..." if a.default is a.empty else f"[{a.name}={a.default}]" for a in arguments))
+    print(inspect.getdoc(jobs()[job]))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    for setting, path in [(STORED_SIGNALS, options.enriched), (STORED_PAIR_MONTHS, options.pair_months)]:
+        if path:
+            spark.conf.set(setting, path)
     result = jobs()[options.job](spark, options.tables, **dict(map(_setting, options.settings)))
     if options.result is None:
         result.show()
@@ -107,8 +125,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "jobs":
-        for name, function in jobs().items():
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        _describe(options.job)
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -4,6 +4,7 @@ import re
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +59,22 @@ def unescape(text: str) -> str | None:
         return None
 
 
+def unescape_or_keep(texts: pa.Array, as_latin_1: bool = False) -> pa.Array:
+    """A batch of texts with their escapes decoded; a text with a broken one stays as it is.
+
+    With ``as_latin_1``, literal non-ASCII characters also become their UTF-8 bytes read as Latin-1.
+    """
+
+    def decode(text: str) -> str:
+        decoded = unescape(text.encode().decode("latin-1") if as_latin_1 else text)
+        return text if decoded is None else decoded
+
+    affected = pc.match_substring(texts, "\\")
+    if as_latin_1:
+        affected = pc.or_(affected, pc.invert(pc.string_is_ascii(texts)))
+    return pc.replace_with_mask(texts, affected, pa.array(map(decode, texts.filter(affected).to_pylist()), texts.type))
+
+
 def try_unescape(text: Column) -> Column:
     """Column form of :func:`unescape`. Only texts that hold a backslash leave the JVM."""
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], results: Mapping[str, str]) -> DataFrame:
-    """Group by ``keys`` and take many SQL aggregates, given by result name, in one call to Spark."""
-    packed = ", ".join(f"{sql} AS {name}" for name, sql in results.items())
-    return rows.groupBy(*keys).agg(F.expr(f"struct({packed}) AS results")).selectExpr(*keys, "results.*")
+    """Group by ``keys`` and take many SQL aggregates, given by result name."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in results.items()))
 
 
 def double(value: float) -> str:

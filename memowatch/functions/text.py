@@ -1,6 +1,6 @@
 """Words, letter case and character classes of a description."""
 
-from string import ascii_lowercase, ascii_uppercase, punctuation
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # White space includes no-break spaces and the other Unicode separators, which \s leaves out.
 SPACE = r" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 WORD = rf"[^{SPACE}]+"
+PUNCTUATION = r"\p{Punct}"
+TRIMMED_WORD = rf"(?=[^{SPACE}]){PUNCTUATION}*+((?:{PUNCTUATION}*+[^{SPACE}{PUNCTUATION}]++)*+){PUNCTUATION}*+"
 LOWER_CASE = r"\p{IsLowercase}"
 UPPER_CASE = r"\p{IsUppercase}"
 TITLE_CASE = r"\p{Lt}"
@@ -27,9 +29,9 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def lexicon_form(word: Column) -> Column:
-    """A word without its outer ASCII punctuation, in lower case."""
-    return F.btrim(ascii_lower(word), F.lit(punctuation))
+def lexicon_forms(text: Column) -> Column:
+    """Each of :func:`words` in lower case and without its outer ASCII punctuation, which may leave it empty."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(TRIMMED_WORD), 1)
 
 
 def terms(text: Column) -> Column:
@@ -37,10 +39,6 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z]+"), 0)
 
 
-def strip_digits(text: Column) -> Column:
-    return F.when(has_digit(text), F.regexp_replace(text, r"\p{Nd}+", "")).otherwise(text)
-
-
 def is_lower(text: Column) -> Column:
     return text.rlike(LOWER_CASE) & ~text.rlike(f"[{UPPER_CASE}{TITLE_CASE}]")
 
@@ -55,7 +53,7 @@ def is_mixed_case(text: Column) -> Column:
 
 
 def has_punctuation(text: Column) -> Column:
-    return text.rlike(r"\p{Punct}")
+    return text.rlike(PUNCTUATION)
 
 
 def has_digit(text: Column) -> Column:

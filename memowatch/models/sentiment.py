@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.errors import require_columns
-from memowatch.functions.text import lexicon_form, words
+from memowatch.functions.text import lexicon_forms, words
 from memowatch.models.signal import Signal
 from memowatch.operators.skew import broadcast_if_small
 
@@ -27,25 +27,25 @@ class SentimentLexicon:
         self.lexicon = lexicon
 
     def sentiment(self, text: Column) -> Signal:
-        first_but = F.nullifzero(F.array_position(F.transform("words", lexicon_form), "but")) - 1
         return Signal(
-            tokens={"words": words(text)},
+            tokens={"words": words(text), "forms": lexicon_forms(text)},
             per_text={
-                "but_position": F.when(text.rlike("(?i)but"), first_but),
+                "but_position": F.nullifzero(F.array_position("forms", "but")) - 1,
                 "has_lower_case": text.rlike("[a-z]"),
                 "exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             },
             per_token={
                 "place": "token_no",
-                "word_0": "get(words, token_no)",
-                **{f"word_{back}": f"get(words, token_no - {back})" for back in BOOSTER_WEIGHT_BY_DISTANCE},
+                "word": "get(words, token_no)",
+                "form_0": "get(forms, token_no)",
+                **{f"form_{back}": f"get(forms, token_no - {back})" for back in BOOSTER_WEIGHT_BY_DISTANCE},
             },
             look_up=partial(_with_word_value, self._entries),
             sums={
                 "value_total": "value",
                 "positive_total": "IF(value > 0, value + 1, 0)",
                 "negative_total": "IF(value < 0, 1 - value, 0)",
-                "plain_words": "int(word_0 IS NOT NULL AND value = 0)",
+                "plain_words": "int(word IS NOT NULL AND value = 0)",
             },
             results=_scores_from_totals(),
         )
@@ -58,11 +58,11 @@ class SentimentLexicon:
 def _with_word_value(lexicon: DataFrame, tokens: DataFrame) -> DataFrame:
     """Look up each word and, if it carries sentiment, the three before it; then apply the rules."""
     for back in [0, *BOOSTER_WEIGHT_BY_DISTANCE]:
-        word = F.expr(f"IF(kind_0 = 'word', word_{back}, NULL)" if back else "word_0")
+        form = f"IF(kind_0 = 'word', form_{back}, NULL)" if back else "form_0"
         entries = lexicon.toDF(f"token_{back}", f"kind_{back}", f"valence_{back}")
-        tokens = tokens.join(entries, lexicon_form(word) == F.col(f"token_{back}"), "left")
+        tokens = tokens.join(entries, F.expr(f"{form} = token_{back}"), "left")
 
-    boosts = [f"IF(has_lower_case AND word_0 NOT RLIKE '[a-z]', {CAPITALS_BOOST}D, 0)"]
+    boosts = [f"IF(has_lower_case AND word NOT RLIKE '[a-z]', {CAPITALS_BOOST}D, 0)"]
     factors = []
     for back, weight in BOOSTER_WEIGHT_BY_DISTANCE.items():
         boosts.append(f"IF(kind_{back} = 'booster', valence_{back} * {weight}D, 0)")

@@ -37,7 +37,7 @@ class WordSplitter:
             split = token_splitter(costs.value)
             return (split_tokens(texts, split) for texts in batches)
 
-        return rows.withColumn(into, split_words(F.make_valid_utf8(column)))
+        return rows.withColumn(into, split_words(column))
 
     @cached_property
     def _broadcast_costs(self) -> Broadcast | None:
@@ -75,4 +75,4 @@ class WordSplitter:
 
         keyed = rows.withColumn("digest", F.sha2(column, 256))
         joined = join_skewed(keyed, checkpoint(contained), ["digest"], "left")
-        return joined.withColumn(into, split_words(F.make_valid_utf8(column), "entries")).drop("digest", "entries")
+        return joined.withColumn(into, split_words(column, "entries")).drop("digest", "entries")

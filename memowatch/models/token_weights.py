@@ -1,8 +1,9 @@
 """Linear toxicity and emotion models: a weight per word and class."""
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import BIAS, EMOTIONS, TOXICITY_CLASSES
@@ -42,7 +43,7 @@ class TokenWeightModel:
         return self._signal(text, [class_name], {"term_weight": f"{class_name}_total"})
 
     def bias(self, class_name: str) -> float:
-        return self._summary[class_name] or 0.0
+        return self._biases.get(class_name, 0.0)
 
     def _logit(self, class_name: str) -> str:
         return f"{double(self.bias(class_name))} + {class_name}_total"
@@ -56,17 +57,13 @@ class TokenWeightModel:
             results=results,
         )
 
-    def _look_up(self, tokens: DataFrame) -> DataFrame:
-        return tokens.join(self._by_term, "term", "left")
-
     @cached_property
-    def _summary(self) -> Row:
-        """The number of weights, and each class's constant."""
-        biases = [f"sum(IF(token = '{BIAS}' AND class_name = '{name}', weight, 0D)) AS {name}" for name in CLASSES]
-        return self.weights.selectExpr("count(*) AS size", *biases).collect()[0]
+    def _look_up(self) -> Callable[[DataFrame], DataFrame]:
+        """The join to a table of one row per word, with a column of weights per class."""
+        columns = {self._weight_of[name]: f"sum(IF(class_name = '{name}', weight, 0D))" for name in CLASSES}
+        by_term = broadcast_if_small(aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns))
+        return lambda tokens: tokens.join(by_term, "term", "left")
 
     @cached_property
-    def _by_term(self) -> DataFrame:
-        columns = {self._weight_of[name]: f"sum(IF(class_name = '{name}', weight, 0D))" for name in CLASSES}
-        by_term = aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns)
-        return broadcast_if_small(by_term, at_most=self._summary["size"])
+    def _biases(self) -> dict[str, float]:
+        return dict(self.weights.where(F.col("token") == BIAS).select("class_name", "weight").collect())

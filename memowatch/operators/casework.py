@@ -72,6 +72,15 @@ def by_sender(scores: DataFrame) -> DataFrame:
     )
 
 
+def disagreements(long: DataFrame, short: DataFrame) -> DataFrame:
+    """The pairs that exactly one of the three-month and one-month scores flags."""
+    both = long.selectExpr(*PAIR, "probability_abuse AS probability_long").join(
+        short.selectExpr(*PAIR, "probability_abuse AS probability_short"), PAIR
+    )
+    by_long, by_short = (F.col(name) >= ALERT_THRESHOLD for name in ("probability_long", "probability_short"))
+    return both.where(by_long != by_short).withColumn("flagged_by", F.when(by_long, "long").otherwise("short"))
+
+
 def score_cutoffs(
     scores: DataFrame, top_per_mille: Sequence[int] = (1, 10, 100), rank_error: float = 0.00005
 ) -> DataFrame:

@@ -1,25 +1,28 @@
 """The cleaned text that the toxicity and emotion models read."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.functions.escapes import try_unescape
-from memowatch.functions.text import strip_digits
+from memowatch.functions.escapes import try_unescape, unescape_or_keep
 from memowatch.models.splitter import WordSplitter
 
 
-def decoded(text: Column, compat: bool = False) -> Column:
-    """``text`` with its escapes decoded, or unchanged if one of them is broken.
+def unsplit(text: Column, compat: bool = False) -> Column:
+    """``text`` as the splitter receives it: escapes decoded and digits deleted.
 
-    With ``compat``, literal non-ASCII characters also become their UTF-8 bytes read as Latin-1.
+    The steps before and after the digits need Python. Deleting them there too lets Spark run all
+    three in one worker, instead of moving every text out of the JVM twice.
     """
-    source = F.decode(F.encode(text, "UTF-8"), "ISO-8859-1") if compat else text
-    return F.coalesce(try_unescape(source), text)
 
+    @F.arrow_udf("string")
+    def decode_and_delete_digits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pc.replace_substring_regex(unescape_or_keep(texts, compat), r"\p{Nd}+", "") for texts in batches)
 
-def unsplit(text: Column, compat: bool = False) -> Column:
-    """``text`` as the splitter receives it: escapes decoded and digits deleted."""
-    return strip_digits(decoded(text, compat))
+    return decode_and_delete_digits(F.make_valid_utf8(text))
 
 
 def with_decoded_description(texts: DataFrame) -> DataFrame:

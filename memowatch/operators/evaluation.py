@@ -22,6 +22,7 @@ OUTCOMES = ["true_positives", "false_positives", "false_negatives", "true_negati
 PRECISION = "try_divide(true_positives, true_positives + false_positives) AS precision"
 RECALL = "try_divide(true_positives, true_positives + false_negatives) AS recall"
 METRICS = ["precision", "recall", "f1", "auc_pr", "roc_auc"]
+CALIBRATION_BINS = 100
 
 
 def binary_metrics(outcomes: DataFrame, key: str, groups: Sequence) -> DataFrame:
@@ -86,7 +87,7 @@ def sweep_thresholds(scores: DataFrame) -> DataFrame:
 def calibration(labelled: DataFrame) -> DataFrame:
     """Per one-percent score bin, the share of confirmed cases, smoothed so that it never falls."""
     bins = checkpoint(
-        labelled.groupBy(F.expr(f"{unit_bin('probability_abuse', 100)} AS score_bin")).agg(
+        labelled.groupBy(F.expr(f"{unit_bin('probability_abuse', CALIBRATION_BINS)} AS score_bin")).agg(
             F.expr("count(*) AS reviewed"), F.expr("count_if(label = 1) AS confirmed"), F.expr("avg(label) AS share")
         )
     )
@@ -97,6 +98,20 @@ def calibration(labelled: DataFrame) -> DataFrame:
     return fit.transform(points).drop("features", "share")
 
 
+def with_calibrated_probability(scores: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Apply a result of :func:`calibration`. A bin that it lacks takes the value of the next lower one it has.
+
+    Scores below all its bins take its lowest value; an empty mapping gives nulls.
+    """
+    learned = dict(mapping.select("score_bin", "calibrated_probability").collect())
+    value, by_bin = min(learned.values(), default=None), []
+    for score_bin in range(CALIBRATION_BINS):
+        value = learned.get(score_bin, value)
+        by_bin.append(value)
+    lookup = F.lit(by_bin).cast("array<double>")
+    return scores.withColumn("calibrated_probability", lookup[F.expr(unit_bin("probability_abuse", CALIBRATION_BINS))])
+
+
 def importance(labelled: DataFrame, model: LogisticModel) -> DataFrame:
     """How much the model's mean log loss rises when one feature is replaced by its mean."""
     values, logit = input_array(model.inputs).alias("values"), F.expr(model.logit).alias("logit")

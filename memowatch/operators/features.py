@@ -1,6 +1,7 @@
 """The feature table: a pair's own month beside the replies and the months before."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,37 @@ from pyspark.sql import functions as F
 from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR_MONTH, REPLY_PREFIX, lag_prefix
 from memowatch.errors import require_columns
 from memowatch.functions.calendar import month_index, shift_month
+from memowatch.operators.periods import Period
 from memowatch.operators.prepare import with_accounts
+from memowatch.operators.scaling import Scale, monthly_extremes
+
+
+@dataclass(frozen=True)
+class Features:
+    """A feature table, with the period and the scale that it was built for."""
+
+    table: DataFrame
+    period: Period
+    scale: Scale
+
+
+def period_features(
+    unscaled: DataFrame,
+    period: Period,
+    carried: Sequence[str] = CARRIED_FEATURES,
+    scale: Scale | None = None,
+    compat: bool = False,
+) -> Features:
+    """Scale the pair-months ``unscaled`` and build the feature table of ``period`` from them.
+
+    Without ``scale``, one is first fitted on all of them, so they should be stored or checkpointed.
+    """
+    if scale is None:
+        extremes = monthly_extremes(unscaled).collect()
+        period.warn_of_payments_outside({row.year_month: row.payments for row in extremes})
+        scale = Scale.from_extremes(extremes)
+    table = feature_table(scale.apply(unscaled), [period.year_month], period.lag, carried, compat)
+    return Features(table, period, scale)
 
 
 def feature_table(

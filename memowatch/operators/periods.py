@@ -35,7 +35,14 @@ class Period:
     def is_covered_by(self, months: Collection[int]) -> bool:
         return all(month in months for month in self.months)
 
-    def warn_of_payments_outside(self, before: int, after: int) -> None:
+    def payments_outside(self, payments_by_month: Mapping[int, int]) -> tuple[int, int]:
+        """How many payments lie before the period, and how many after it."""
+        before = sum(count for month, count in payments_by_month.items() if month < self.first_month)
+        after = sum(count for month, count in payments_by_month.items() if month > self.year_month)
+        return before, after
+
+    def warn_of_payments_outside(self, payments_by_month: Mapping[int, int]) -> None:
+        before, after = self.payments_outside(payments_by_month)
         if before or after:
             log.warning(
                 f"{before + after} payments lie outside {self.first_month} to {self.year_month} "
@@ -81,6 +88,7 @@ class Request:
 
 
 def months_present(rows: DataFrame) -> list[int]:
+    """The values of ``year_month`` in ``rows``, oldest first."""
     return sorted(row.year_month for row in rows.select("year_month").distinct().collect())
 
 
@@ -100,9 +108,8 @@ def audit_windows(deliveries: DataFrame, requests: Mapping[str, Request]) -> Dat
 
     rows = []
     for name, period in periods.items():
-        before = sum(count for month, count in payments.items() if month < period.first_month)
-        after = sum(count for month, count in payments.items() if month > period.year_month)
-        period.warn_of_payments_outside(before, after)
+        period.warn_of_payments_outside(payments)
+        before, after = period.payments_outside(payments)
         window = first_day(period.first_month), first_day(shift_month(period.year_month, 1))
         inside = sum(payments.values()) - before - after
         rows.append((name, period.year_month, *window, before, inside, after, unscored[f"in_{period.year_month}"]))

@@ -11,7 +11,7 @@ from memowatch.operators.features import feature_table
 from memowatch.operators.periods import Request, months_present
 from memowatch.operators.prepare import split_by_posting, usable_deliveries
 from memowatch.operators.relationships import pair_months
-from memowatch.operators.scaling import fit_and_scale
+from memowatch.operators.scaling import on_own_scale
 from memowatch.operators.scoring import probabilities
 from memowatch.operators.signals import ALERT_THRESHOLD
 from memowatch.operators.skew import join_skewed
@@ -38,7 +38,7 @@ def scores_then_and_now(payments: DataFrame, models: TextModels, classifier: Cla
     now = then.join(touched, PAIR_MONTH, "left_anti").unionByName(revised)
 
     def scores(unscaled: DataFrame) -> DataFrame:
-        scaled, _ = fit_and_scale(unscaled.withColumn("payments", F.col("num_trans_sum")), F.col("year_month") == month)
+        scaled = on_own_scale(unscaled.withColumn("payments", F.col("num_trans_sum")))
         return probabilities(feature_table(scaled, [month], lag=0), classifier, [*PAIR_MONTH, "payments"])
 
     return concurrently(payments.sparkSession, lambda: scores(then), lambda: scores(now))

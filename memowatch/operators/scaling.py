@@ -1,15 +1,15 @@
 """Emotion rates and min-max scaling of pair-month features."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.columns import EMOTION_FEATURES, MONTHLY_FEATURES
 from memowatch.errors import require_columns
-from memowatch.functions.fragments import double
-from memowatch.session import checkpoint_measured, local_table
+from memowatch.functions.fragments import aggregate, double
+from memowatch.session import local_table
 
 # Classifiers expect joy_max as it is after the division: 0, or one over the number of payments.
 SCALED_FEATURES = [name for name in MONTHLY_FEATURES if name != "joy_max"]
@@ -36,15 +36,17 @@ class Scale:
 
     @classmethod
     def fit(cls, pair_months: DataFrame) -> "Scale":
-        return cls.from_extremes(pair_months.agg(*extremes()).collect()[0].asDict())
+        return cls.from_extremes(monthly_extremes(pair_months).collect())
 
     @classmethod
-    def from_extremes(cls, found: Mapping) -> "Scale":
-        """Build from the values of :func:`extremes`."""
-        if not found["fitted_rows"]:
-            return cls({}, 0)
-        ranges = zip(map(float, found["lows"]), map(float, found["highs"]), strict=True)
-        return cls(dict(zip(SCALED_FEATURES, ranges, strict=True)), found["fitted_rows"])
+    def from_extremes(cls, extremes: Sequence[Row]) -> "Scale":
+        """Combine rows of :func:`monthly_extremes` into one scale over all their months."""
+        bounds = {}
+        for row in sorted(extremes, key=lambda row: row.feature_no):
+            name = SCALED_FEATURES[row.feature_no]
+            low, high = bounds.get(name, (row.low, row.high))
+            bounds[name] = min(low, row.low), max(high, row.high)
+        return cls(bounds, fitted_rows=sum({row.year_month: row.pairs for row in extremes}.values()))
 
     @classmethod
     def from_table(cls, statistics: DataFrame) -> "Scale":
@@ -77,14 +79,16 @@ class Scale:
         return f"({unscaled(column)} - {double(low)}) / {double(high - low)}"
 
 
-def extremes() -> list[Column]:
-    """The aggregates over pair-months from which a :class:`Scale` is built."""
-    lows, highs = (", ".join(f"{pick}({unscaled(name)})" for name in SCALED_FEATURES) for pick in ("min", "max"))
-    return [F.expr("count(*) AS fitted_rows"), F.expr(f"array({lows}) AS lows"), F.expr(f"array({highs}) AS highs")]
+def monthly_extremes(pair_months: DataFrame) -> DataFrame:
+    """The ``low`` and ``high`` of each scaled feature per month, beside the month's ``pairs`` and ``payments``.
 
+    With 38 rows per calendar month, the result is always small enough to collect.
+    """
+    values = f"posexplode(array({', '.join(map(unscaled, SCALED_FEATURES))})) AS (feature_no, value)"
+    totals = {"low": "min(value)", "high": "max(value)", "pairs": "count(*)", "payments": "sum(num_trans_sum)"}
+    return aggregate(pair_months.selectExpr("*", values), ["year_month", "feature_no"], totals)
 
-def fit_and_scale(pair_months: DataFrame, keep: Column | None = None) -> tuple[DataFrame, Scale]:
-    """The pair-months that satisfy ``keep``, scaled by the extremes of all of them, which are computed once."""
-    kept, found = checkpoint_measured(pair_months, extremes(), keep)
-    scale = Scale.from_extremes(found)
-    return scale.apply(kept), scale
+
+def on_own_scale(pair_months: DataFrame) -> DataFrame:
+    """Scale pair-months by their own extremes. They are read twice, so they should be stored or checkpointed."""
+    return Scale.fit(pair_months).apply(pair_months)

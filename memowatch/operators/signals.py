@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import EMOTIONS, PAIR_MONTH, TEXT_STATISTICS, TOXICITY_CLASSES
 from memowatch.errors import require_columns
+from memowatch.functions.fragments import name_of_largest
 from memowatch.models.signal import Signal, measure
 from memowatch.models.text_models import TextModels
 from memowatch.models.text_statistics import text_statistics
@@ -21,6 +22,7 @@ from memowatch.session import checkpoint, concurrently
 
 # The score from which a message counts as hostile, and a pair as flagged.
 ALERT_THRESHOLD = 0.5
+IS_HOSTILE = f"toxicity >= {ALERT_THRESHOLD}"
 
 
 class Family(Enum):
@@ -99,8 +101,13 @@ def with_emotion_flags(rows: DataFrame) -> DataFrame:
 def with_hostility(deliveries: DataFrame, models: TextModels, *more: Family) -> DataFrame:
     """Each payment once: its keys and time, the toxicity scores, ``more``, and the flag ``hostile``."""
     texts = deliveries.select("txn_id", *PAIR_MONTH, "tx_date", "tx_description")
-    scored = with_signals(texts, models, [Family.TOXICITY, *more])
-    return scored.withColumn("hostile", F.col("toxicity") >= ALERT_THRESHOLD)
+    return with_signals(texts, models, [Family.TOXICITY, *more]).withColumn("hostile", F.expr(IS_HOSTILE))
+
+
+def hostility_of_enriched(enriched: DataFrame) -> DataFrame:
+    """The columns of :func:`with_hostility`, emotion included, from the result of :func:`enrich`."""
+    label = name_of_largest(f"array({', '.join(EMOTIONS)})", EMOTIONS)
+    return enriched.selectExpr("*", f"{label} AS emotion", f"{IS_HOSTILE} AS hostile")
 
 
 def merge_signals(payments: DataFrame, precomputed: Mapping[Family, DataFrame]) -> DataFrame:

@@ -7,12 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.session import checkpoint, max_broadcast_rows, max_group_rows
+from memowatch.session import checkpoint, max_broadcast_bytes, max_broadcast_rows, max_group_rows
 
+BYTES_PER_FIELD = 8
 
-def is_small(table: DataFrame, at_most: int | None = None) -> bool:
-    """Whether ``table`` is within the broadcast limit. It is counted unless a bound is known."""
-    return (table.count() if at_most is None else at_most) <= max_broadcast_rows(table.sparkSession)
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table without nested columns is within the broadcast limits, in rows and in bytes."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *texts])
+    rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()[0]
+    return rows <= max_broadcast_rows(table.sparkSession) and size <= max_broadcast_bytes(table.sparkSession)
 
 
 def collect_if_small(table: DataFrame, limit: int) -> pa.Table | None:
@@ -21,13 +26,13 @@ def collect_if_small(table: DataFrame, limit: int) -> pa.Table | None:
     return rows if rows.num_rows <= limit else None
 
 
-def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join.
 
     A table beyond the broadcast limit is checkpointed instead. It then reaches the join through a
     plain shuffle, which is the shape in which adaptive execution splits skewed partitions.
     """
-    return F.broadcast(table) if is_small(table, at_most) else checkpoint(table)
+    return F.broadcast(table) if is_small(table) else checkpoint(table)
 
 
 @dataclass(frozen=True)

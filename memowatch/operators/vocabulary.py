@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR_MONTH
 from memowatch.functions.segmentation import LONGEST_KEPT_TOKEN
-from memowatch.functions.text import strip_digits, terms
+from memowatch.functions.text import terms
 from memowatch.models.signal import measure
 from memowatch.models.splitter import WordSplitter
 from memowatch.models.text_models import TextModels
-from memowatch.operators.cleaning import decoded, unsplit, with_clean_description
+from memowatch.operators.cleaning import unsplit, with_clean_description, with_decoded_description
 from memowatch.operators.prepare import descriptions
 from memowatch.operators.signals import ALERT_THRESHOLD, Family, with_signals
 from memowatch.operators.skew import join_skewed
@@ -70,10 +70,9 @@ def disguised(payments: DataFrame, models: TextModels) -> DataFrame:
     """Payments that are hostile only once cleaned, with the first cleaning step that shows it."""
     versions = ["raw", *CLEANING_STEPS]
     texts = (
-        descriptions(payments)
-        .withColumnRenamed("tx_description", "raw")
-        .withColumn("escapes", decoded(F.col("raw")))
-        .withColumn("digits", strip_digits(F.col("escapes")))
+        with_decoded_description(descriptions(payments))
+        .selectExpr("txn_id", "tx_description AS raw", "decoded_description AS escapes")
+        .withColumn("digits", unsplit(F.col("raw")))
     )
     # A step that leaves the text as it was leaves its score too, and is not scored again.
     changes = ", ".join(f"nullif({after}, {before})" for before, after in pairwise(versions))

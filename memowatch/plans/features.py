@@ -1,7 +1,8 @@
 """Monthly pair features and the feature tables built from them.
 
-The jobs that return a feature table pack its reply and lag columns into one array;
-:func:`memowatch.transform` gives the same table with every column under its own name.
+A feature table has one row per pair that is active in the scoring month. Its job stores it at
+``output`` with every column under its own name, as :func:`memowatch.transform` gives it, and returns
+it with the reply and lag columns packed into the array ``copied_features``, ordered by name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,65 +11,88 @@ from pyspark.sql import functions as F
 from memowatch.api import transform
 from memowatch.operators.contact import activity_history
 from memowatch.operators.features import pack_copies
-from memowatch.operators.periods import months_present
-from memowatch.operators.relationships import approximate_quantiles, pair_months
-from memowatch.operators.scaling import Scale, fit_and_scale, with_emotion_rates
+from memowatch.operators.relationships import approximate_quantiles
+from memowatch.operators.scaling import Scale, with_emotion_rates
+from memowatch.plans.shared import aggregate_months, months_of, scaled_months, unscaled_months
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
 
 
 def relationship_months(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the 39 unscaled features of every sender, receiver and calendar month."""
-    tables = Tables(spark, folder)
-    features = pair_months(tables.deliveries, tables.text_models)
-    return Output.at(spark, output, "pair-months").write(features, ["year_month"])
+    """Store the 39 unscaled features of every sender, receiver and calendar month.
+
+    ``memowatch.columns.MONTHLY_STATISTICS`` says how each signal is summarised. Medians and 75th
+    percentiles are exact, however many payments a pair has. The table is partitioned by month.
+    """
+    return Output.at(spark, output, "pair-months").write(aggregate_months(Tables(spark, folder)), ["year_month"])
 
 
 def emotion_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly pair features in plain units, but with each emotion as a share of the pair's payments."""
-    tables = Tables(spark, folder)
-    return with_emotion_rates(pair_months(tables.deliveries, tables.text_models))
+    """The monthly pair features in plain units, but with each emotion as a share of the pair's payments.
+
+    This is the last form before scaling, and the one in which two pairs are easiest to compare by eye.
+    """
+    return with_emotion_rates(unscaled_months(Tables(spark, folder), read_once=True))
 
 
 def scaled_relationship_months(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly pair features with emotion counts as rates, scaled to the range 0 to 1."""
-    tables = Tables(spark, folder)
-    scaled, _ = fit_and_scale(pair_months(tables.deliveries, tables.text_models))
-    return scaled
+    """The monthly pair features with emotion counts as rates, scaled to the range 0 to 1.
+
+    A feature's smallest value over all months becomes 0 and its largest 1; one that never varies
+    becomes 0. ``joy_max`` is only divided by the number of payments.
+    """
+    return scaled_months(Tables(spark, folder))
 
 
 def scaling_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store each feature's extremes over the months before the latest, for training and scoring to share."""
+    """Store each feature's extremes over the months before the latest, for training and scoring to share.
+
+    There is one row per scaled feature, or none if the data covers a single month. The latest month
+    is left out because it may still be growing.
+    """
     tables = Tables(spark, folder)
-    closed = tables.deliveries.where(F.col("year_month").isin(months_present(tables.deliveries)[:-1]))
-    return Output.at(spark, output, "scale").write(Scale.fit(pair_months(closed, tables.text_models)).to_table(spark))
+    closed = unscaled_months(tables, read_once=True).where(F.col("year_month").isin(months_of(tables)[:-1]))
+    return Output.at(spark, output, "scale").write(Scale.fit(closed).to_table(spark))
 
 
 def relationship_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pair-month's activity in plain units, beside the replies and the two months before."""
+    """Every pair-month's activity in plain units, beside the replies and the two months before.
+
+    It gives the number of payments, the mean amount, the median text length and the active days,
+    with zeros where the reverse pair or an earlier month was silent. No text model is needed.
+    """
     return activity_history(Tables(spark, folder).deliveries)
 
 
 def approx_relationship_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of each pair-month's main medians and percentiles, in bounded memory."""
+    """Estimates of each pair-month's main medians and percentiles, in bounded memory.
+
+    Each estimate is one of the group's own values, about 0.1% of its size from the true rank at most.
+    """
     tables = Tables(spark, folder)
     return approximate_quantiles(tables.deliveries, tables.text_models)
 
 
 def _feature_job(spark: SparkSession, folder: str, output: str | None, **options) -> DataFrame:
-    """Build a feature table, store it unpacked if ``output`` is given, and return it packed."""
     tables = Tables(spark, folder)
     features = transform(tables.payments, models=tables.text_models, **options)
-    return pack_copies(Output(spark, output).write(features) if output else features)
+    return pack_copies(Output.at(spark, output, "features").write(features))
 
 
 def features_long(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The latest month's own features, the receiver's replies and two earlier months."""
+    """The latest month's own features, the receiver's replies and two earlier months.
+
+    The stored table has 102 columns and is what three-month classifiers read. The job stops if
+    either earlier month has no payments at all; a pair that was merely silent then gets zeros.
+    """
     return _feature_job(spark, folder, output, lag=2)
 
 
 def features_short(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The latest month's own features and the receiver's replies."""
+    """The latest month's own features and the receiver's replies.
+
+    The stored table has 62 columns and is what one-month classifiers read.
+    """
     return _feature_job(spark, folder, output, lag=0)
 
 
@@ -80,12 +104,19 @@ def features_for_month(
     score_year: int = 2024,
     lag: int = 3,
 ) -> DataFrame:
-    """The feature table of a chosen month, with any number of earlier months."""
+    """The feature table of a chosen month, with any number of earlier months.
+
+    The stored table has ``62 + 20 * lag`` columns. The scale spans all months, later ones included.
+    """
     return _feature_job(spark, folder, output, score_month=score_month, score_year=score_year, lag=lag)
 
 
 def features_compat(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The three-month feature table with the values that older classifiers were trained on."""
+    """The three-month feature table with the values that older classifiers were trained on.
+
+    The reply columns repeat the pair's own, the two digit flags never vary, and the toxicity and
+    emotion models see non-ASCII characters as their UTF-8 bytes read as Latin-1.
+    """
     return _feature_job(spark, folder, output, lag=2, compat=True)
 
 
@@ -94,7 +125,8 @@ def features_with_stored_scale(
 ) -> DataFrame:
     """The latest month's features from that month's payments alone, on the scale stored at ``statistics``.
 
-    Without ``statistics``, the scale is first fitted on the earlier months and stored.
+    This is the cheap monthly run: its cost does not grow with the history. Values beyond the stored
+    extremes fall outside 0 to 1. Without ``statistics``, ``scaling_statistics`` is run first.
     """
     stored = Output(spark, statistics).read() if statistics else scaling_statistics(spark, folder)
     return _feature_job(spark, folder, output, lag=0, scale=Scale.from_table(stored))

@@ -1,6 +1,5 @@
 """Jobs that cover several months or several deliveries."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -8,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memowatch.api import score_months
 from memowatch.operators.casework import flagged, score_cutoffs
-from memowatch.operators.periods import months_present, scorable_months
+from memowatch.operators.periods import months_present
 from memowatch.operators.prepare import split_by_posting, usable_deliveries
 from memowatch.operators.rescoring import score_changes, scores_then_and_now
+from memowatch.plans.shared import monthly_scores, months_with_history
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.sources.tables import Tables
@@ -20,34 +19,18 @@ from memowatch.stores.cases import CaseRegister
 from memowatch.stores.description_scores import DescriptionScoreStore
 from memowatch.stores.pair_months import PairMonthStore
 
-log = logging.getLogger(__name__)
-
-
-def monthly_scores(tables: Tables, months: Sequence[int] | None = None) -> DataFrame:
-    """Three-month scores for ``months``; by default, for every month that has enough history."""
-    months = _months_with_history(tables) if months is None else months
-    scores = score_months(tables.payments, tables.text_models, tables.classifier("long"), months, lag=2)
-    return scores.drop("probability_non_abuse")
-
-
-def _months_with_history(tables: Tables) -> list[int]:
-    present = months_present(tables.deliveries)
-    scorable = scorable_months(present, lag=2)
-    if skipped := [str(month) for month in present if month not in scorable]:
-        log.warning(f"skipping {', '.join(skipped)}: the two months before must have payments")
-    return scorable
-
 
 def backfill_monthly_scores(
     spark: SparkSession, folder: str, output: str | None = None, redo: Sequence[int] = ()
 ) -> DataFrame:
     """Store the scores of every month with enough history, each month as a batch of its own.
 
-    Months that are already stored are left alone unless they are named in ``redo``.
+    A row is a pair-month with its score by the three-month model. Months that are already stored are
+    left alone unless they are named in ``redo``, so a run that was cut off can simply be repeated.
     """
     tables, table = Tables(spark, folder), BatchTable(Output.at(spark, output, "monthly-scores"))
     finished = set(table.batches()) - set(redo)
-    pending = [month for month in _months_with_history(tables) if month not in finished]
+    pending = [month for month in months_with_history(tables) if month not in finished]
     if not pending:
         return table.read() if table.batches() else monthly_scores(tables, pending)
     scores = monthly_scores(tables, pending)
@@ -56,12 +39,20 @@ def backfill_monthly_scores(
 
 
 def approx_score_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month, the scores above which 0.1%, 1% and 10% of pairs lie, to match alerts to capacity."""
+    """Per month, the scores above which 0.1%, 1% and 10% of pairs lie, to match alerts to capacity.
+
+    The scores are those of ``backfill_monthly_scores``. ``pairs`` is exact, and a ``cutoff`` lies
+    within about 0.005% of the pairs from its true rank.
+    """
     return score_cutoffs(monthly_scores(Tables(spark, folder)))
 
 
 def merge_case_register(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge each month's alerts, and the verdicts on them, into a register with one case per pair."""
+    """Merge each month's alerts, and the verdicts on them, into a register with one case per pair.
+
+    An alert is a flagged pair-month. A case's ``status`` is 'confirmed', 'cleared' or 'open' by the
+    verdict on its latest alert, so a new alert reopens it.
+    """
     tables, register = Tables(spark, folder), CaseRegister(Output.at(spark, output, "cases"))
     alerts, verdicts = checkpoint(flagged(monthly_scores(tables))), checkpoint(tables.verdicts)
     by_month = [alerts.where(F.col("year_month") == month) for month in months_present(alerts)]
@@ -73,7 +64,12 @@ def merge_case_register(spark: SparkSession, folder: str, output: str | None = N
 def upsert_relationship_months(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: date | str = "2024-02-01"
 ) -> DataFrame:
-    """Store the monthly pair features as of ``cutoff``, then merge in everything posted since."""
+    """Store the monthly pair features as of ``cutoff``, then merge in everything posted since.
+
+    The result equals ``relationship_months``, but the merge aggregates only the pair-months that the
+    later payments touch. ``merge_action`` says whether it 'kept', 'updated' or 'inserted' a row. For
+    regular deliveries, call :meth:`PairMonthStore.merge` with each.
+    """
     tables = Tables(spark, folder)
     store = PairMonthStore(Output.at(spark, output, "pair-month-store"), tables.text_models)
     for load, payments in enumerate(split_by_posting(tables.payments, cutoff)):
@@ -84,7 +80,12 @@ def upsert_relationship_months(
 def description_score_cache(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: date | str = "2024-02-01"
 ) -> DataFrame:
-    """Store text-model results per description as of ``cutoff``, then add only the texts new since."""
+    """Store text-model results per description as of ``cutoff``, then add only the texts new since.
+
+    A row is a distinct description with its toxicity scores and emotion, the number of payments that
+    carried it, and when it was first posted. For regular deliveries, call
+    :meth:`DescriptionScoreStore.merge` with each.
+    """
     tables = Tables(spark, folder)
     store = DescriptionScoreStore(Output.at(spark, output, "description-scores"), tables.text_models)
     for payments in split_by_posting(tables.payments, cutoff):
@@ -95,7 +96,12 @@ def description_score_cache(
 def rescore_after_late_payments(
     spark: SparkSession, folder: str, output: str | None = None, month: int = 202401
 ) -> DataFrame:
-    """Score a month as it stood at its end and again with its late payments; store both and compare."""
+    """Score a month as it stood at its end and again with its late payments; store both and compare.
+
+    Both runs use the one-month model and see no later month. A pair's score can move without
+    ``late_payments`` of its own, through the scale or the replies. ``newly_flagged`` marks the pairs to
+    add to the queue.
+    """
     tables, target = Tables(spark, folder), Output.at(spark, output, "score-versions")
     then, now = scores_then_and_now(tables.payments, tables.text_models, tables.classifier("short"), month)
     return score_changes((target / "version=1").write(then), (target / "version=2").write(now))

@@ -11,13 +11,13 @@ from memowatch.models import text_training, training, unsupervised
 from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.evaluation import METRICS, binary_metrics
 from memowatch.operators.features import feature_table
-from memowatch.operators.periods import Request, months_present, scorable_months
+from memowatch.operators.periods import Request, scorable_months
 from memowatch.operators.ratings import predicted_emotions
-from memowatch.operators.relationships import pair_months
-from memowatch.operators.scaling import Scale, fit_and_scale
+from memowatch.operators.scaling import Scale
 from memowatch.operators.scoring import probabilities
 from memowatch.operators.signals import Family, with_signals
 from memowatch.operators.verdicts import with_label
+from memowatch.plans.shared import months_of, scaled_months, unscaled_months
 from memowatch.session import checkpoint
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
@@ -25,13 +25,8 @@ from memowatch.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-def _scaled_months(tables: Tables) -> tuple[DataFrame, Scale]:
-    return fit_and_scale(pair_months(tables.deliveries, tables.text_models))
-
-
 def _one_month_examples(tables: Tables) -> DataFrame:
-    scaled, _ = _scaled_months(tables)
-    return with_label(feature_table(scaled, None, lag=0), tables.verdicts)
+    return with_label(feature_table(scaled_months(tables), None, lag=0), tables.verdicts)
 
 
 def _report_metrics(scores: DataFrame, key: str, groups: list[int], output: Output) -> None:
@@ -42,9 +37,11 @@ def _report_metrics(scores: DataFrame, key: str, groups: list[int], output: Outp
 
 def _train_and_score(tables: Tables, output: Output, lag: int) -> DataFrame:
     """Train on the decided pair-months before the latest month, save, reload, and score the latest."""
-    present = months_present(tables.deliveries)
+    present = months_of(tables)
     latest = Request(lag=lag).resolve(present).year_month
-    scaled, scale = _scaled_months(tables)
+    unscaled = unscaled_months(tables)
+    scale = Scale.fit(unscaled)
+    scaled = scale.apply(unscaled)
 
     past = [month for month in scorable_months(present, lag) if month < latest]
     examples = with_label(feature_table(scaled, past, lag), tables.verdicts)
@@ -58,17 +55,30 @@ def _train_and_score(tables: Tables, output: Output, lag: int) -> DataFrame:
 
 
 def train_long_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Train and save a three-month classifier on past verdicts, and score the held-out latest month."""
+    """Train and save a three-month classifier on past verdicts, and score the held-out latest month.
+
+    The model, a random forest, is saved under ``output/model`` with its input names and scale, and its
+    held-out metrics under ``output/metrics``. A row is a pair of the latest month; its ``label`` is the
+    verdict, if any, which training never sees.
+    """
     return _train_and_score(Tables(spark, folder), Output.at(spark, output, "long-classifier"), lag=2)
 
 
 def train_short_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Train and save a one-month classifier on past verdicts, and score the held-out latest month."""
+    """Train and save a one-month classifier on past verdicts, and score the held-out latest month.
+
+    As ``train_long_classifier``, but on the features of ``features_short``, so that months without any
+    history can be learned from too.
+    """
     return _train_and_score(Tables(spark, folder), Output.at(spark, output, "short-classifier"), lag=0)
 
 
 def cross_validate_classifier(spark: SparkSession, folder: str, output: str | None = None, folds: int = 5) -> DataFrame:
-    """Out-of-fold scores, which show how the classifier does on unseen senders; stores metrics per fold."""
+    """Out-of-fold scores, which show how the classifier does on unseen senders; stores metrics per fold.
+
+    A row is a decided pair-month. All those of one sender share a ``fold`` and are scored by a
+    one-month random forest that was trained on the other folds.
+    """
     examples = _one_month_examples(Tables(spark, folder))
     scores = checkpoint(training.out_of_fold_scores(examples, feature_names(0), folds))
     _report_metrics(scores, "fold", list(range(folds)), Output.at(spark, output, "fold-metrics"))
@@ -76,7 +86,11 @@ def cross_validate_classifier(spark: SparkSession, folder: str, output: str | No
 
 
 def refit_model_weights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Refit the one-month logistic model on the user's verdicts, and store it for the scoring jobs."""
+    """Refit the one-month logistic model on the user's verdicts, and store it for the scoring jobs.
+
+    A row is a feature, or ``<bias>``, with its weight. ``objective`` is the mean log loss over the
+    ``examples``, all decided pair-months, plus a small penalty on squared weights.
+    """
     fit = training.fit_logistic(_one_month_examples(Tables(spark, folder)), feature_names(0))
     stored = Output.at(spark, output, "model-weights").write(fit.model.to_table(spark, "short"))
     return stored.select(
@@ -85,7 +99,11 @@ def refit_model_weights(spark: SparkSession, folder: str, output: str | None = N
 
 
 def train_toxicity_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Train and store toxicity weights on rated messages, and score the held-out ones with the stored copy."""
+    """Train and store toxicity weights on rated messages, and score the held-out ones with the stored copy.
+
+    The stored table has the layout of ``token_weights``: wrap it in a ``TokenWeightModel`` to use it in
+    any job. A row is a held-out message with its seven scores.
+    """
     tables = Tables(spark, folder)
     weights = text_training.train_toxicity_weights(tables.messages.where("NOT held_out"), tables.text_models.splitter)
     model = TokenWeightModel(Output.at(spark, output, "toxicity-weights").write(weights))
@@ -94,7 +112,11 @@ def train_toxicity_model(spark: SparkSession, folder: str, output: str | None =
 
 
 def train_emotion_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Train and store emotion weights on rated messages, and label the held-out ones with the stored copy."""
+    """Train and store emotion weights on rated messages, and label the held-out ones with the stored copy.
+
+    The stored table has the layout of ``token_weights``. A row is a held-out message with the emotion
+    that it was rated with, if any, and the predicted one.
+    """
     tables = Tables(spark, folder)
     weights = text_training.train_emotion_weights(tables.messages.where("NOT held_out"), tables.text_models.splitter)
     model = TokenWeightModel(Output.at(spark, output, "emotion-weights").write(weights))
@@ -102,13 +124,17 @@ def train_emotion_model(spark: SparkSession, folder: str, output: str | None = N
 
 
 def _earlier_and_latest(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    latest = Request(lag=0).resolve(months_present(tables.deliveries)).year_month
-    scaled, _ = _scaled_months(tables)
+    latest = Request(lag=0).resolve(months_of(tables)).year_month
+    scaled = scaled_months(tables)
     return scaled.where(F.col("year_month") < latest), scaled.where(F.col("year_month") == latest)
 
 
 def relationship_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Sort the latest month's pairs into kinds of behaviour; stores each cluster's size and mean features."""
+    """Sort the latest month's pairs into kinds of behaviour; stores each cluster's size and mean features.
+
+    K-means on the 20 carried features gives up to eight clusters. A large ``squared_distance`` marks a
+    pair that fits its own poorly.
+    """
     _, latest = _earlier_and_latest(Tables(spark, folder))
     pairs, profiles = unsupervised.cluster_pairs(latest)
     Output.at(spark, output, "clusters").write(profiles)
@@ -116,5 +142,9 @@ def relationship_clusters(spark: SparkSession, folder: str, output: str | None =
 
 
 def relationship_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each pair's latest month is against all earlier behaviour."""
+    """How unusual each pair's latest month is against all earlier behaviour.
+
+    ``anomaly_score`` is the squared Mahalanobis distance of its 20 carried features from those of all
+    earlier pair-months. It needs no verdicts, so it can order the very first queue.
+    """
     return unsupervised.anomaly_scores(*_earlier_and_latest(Tables(spark, folder)))

@@ -1,15 +1,14 @@
 """The Spark session, the library's size limits, and the shared folder for intermediate results."""
 
-import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +17,8 @@ from memowatch.errors import MemowatchError
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.memowatch.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.memowatch.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.memowatch.maxBroadcastBytes"
+MAX_BYTES_PER_TRIGGER = "spark.memowatch.maxBytesPerTrigger"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # One feature build generates about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, compiling generated code fetches every class name that it tries over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -47,10 +50,20 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
-    """The size above which a table is neither broadcast nor collected."""
+    """The number of rows above which a table is neither broadcast nor collected."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size above which a table is not broadcast, however few its rows."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(128 * 2**20)))
+
+
+def max_bytes_per_trigger(spark: SparkSession) -> int:
+    """How much of a backlog of payment files a stream takes into one micro-batch."""
+    return int(spark.conf.get(MAX_BYTES_PER_TRIGGER, str(256 * 2**30)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
@@ -75,25 +88,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(
-    rows: DataFrame, metrics: Sequence[Column], keep: Column | None = None
-) -> tuple[DataFrame, dict]:
-    """In one pass, aggregate ``metrics`` over all of ``rows`` and checkpoint those that satisfy ``keep``.
-
-    The values are read from the finished plan. An ``Observation`` object would leave the session
-    unserialisable in Spark 4.1, and freshly fitted MLlib models could then no longer be applied.
-    """
-    name = f"metrics-{uuid.uuid4().hex}"
-    observed = rows.observe(name, *metrics)
-    kept = observed if keep is None else observed.where(keep)
-    stored = checkpoint(kept)
-    measured = kept._jdf.queryExecution().observedMetrics()
-    if measured.contains(name):
-        return stored, json.loads(measured.apply(name).json())
-    # Spark drops the measuring step from a plan that it finds to have no rows.
-    return stored, rows.agg(*metrics).first().asDict()
-
-
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow gives it a known size and starts no Python tasks."""
     fields = StructType.fromDDL(schema)

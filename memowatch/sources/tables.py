@@ -14,6 +14,7 @@ from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.prepare import as_payments, usable_deliveries
 from memowatch.operators.ratings import as_descriptions
 from memowatch.operators.verdicts import latest_verdicts
+from memowatch.session import max_bytes_per_trigger
 
 SCHEMAS = {
     "payments": """txn_id bigint, tx_description string, sender_id bigint, receiver_id bigint,
@@ -53,8 +54,15 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of files. The wildcard lets it be a single file as well as a folder."""
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self._path(name)}*")
+        """The table as a stream of files. The wildcard lets it be a single file as well as a folder.
+
+        A backlog of payments is taken in portions, so that a restart repeats only the last one.
+        Uploads are not, because the records of one upload must stay together.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if name == "payments":
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger(self.spark))
+        return reader.parquet(f"{self._path(name)}*")
 
     @cached_property
     def payments(self) -> DataFrame:

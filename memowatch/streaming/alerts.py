@@ -17,7 +17,7 @@ from memowatch.operators.features import feature_table
 from memowatch.operators.hostility import first_triggers
 from memowatch.operators.periods import months_present
 from memowatch.operators.prepare import between_different_accounts, usable_deliveries
-from memowatch.operators.scaling import fit_and_scale
+from memowatch.operators.scaling import Scale, monthly_extremes
 from memowatch.operators.scoring import ranked, require_inputs
 from memowatch.operators.signals import ALERT_THRESHOLD, Family, with_hostility
 from memowatch.operators.skew import join_skewed, not_yet_in
@@ -103,21 +103,27 @@ class ReplyMatches(_ScoringJob):
 
 
 class LiveRanking(_ScoringJob):
-    """Keeps the monthly pair features up to date, and publishes the latest month's ranking after each batch."""
+    """Keeps the monthly pair features up to date, and publishes the latest month's ranking after each batch.
+
+    The scale spans all months. Each month's extremes are stored, so only the months that a batch
+    touches are measured again.
+    """
 
     def __init__(self, output: Output, models: TextModels, classifier: Classifier, lag: int = 0):
         super().__init__(output, models)
         require_inputs(classifier, feature_names(lag))
         self.classifier, self.lag = classifier, lag
         self.features = PairMonthStore(output, models)
+        self.extremes = BatchTable(output / "extremes", key=["year_month"])
         self.ranking = output / "ranking"
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.features.merge(rows, batch)
         pair_months = self.features.read()
-        recent = months_present(pair_months)[-1 - self.lag :]
-        scaled, _ = fit_and_scale(pair_months, F.col("year_month").isin(recent))
-        table = feature_table(scaled, recent[-1:], self.lag)
+        self.extremes.write(batch, monthly_extremes(pair_months.where(F.col("year_month").isin(months_present(rows)))))
+        extremes = self.extremes.read().collect()
+        latest = sorted(row.year_month for row in extremes)[-1:]
+        table = feature_table(Scale.from_extremes(extremes).apply(pair_months), latest, self.lag)
         self.ranking.write(score(table, self.classifier, PAIR_MONTH))
 
     def result(self) -> DataFrame | None:
