@@ -24,6 +24,7 @@ class ModelError(MemowatchError):
 
 
 def require_columns(available: Iterable[str], needed: Iterable[str], table: str) -> None:
+    """Stop unless ``available`` has all that is ``needed``; ``table`` names it in the message."""
     missing = set(needed) - set(available)
     if missing:
         raise MissingColumnsError(table, missing)

@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 
 def year_month(time: Column | str) -> Column:
+    """The month of a time, as in 202402."""
     return F.year(time) * 100 + F.month(time)
 
 
 def month_index(month: Column) -> Column:
+    """A month as a count of months, in which neighbours differ by 1."""
     return (month / 100).cast("int") * 12 + month % 100 - 1
 
 
 def month_at(index: Column) -> Column:
+    """The inverse of :func:`month_index`."""
     return (index / 12).cast("int") * 100 + index % 12 + 1
 
 
 def shift_month(month: int, months: int) -> int:
+    """The month that lies ``months`` later, or earlier if that is negative."""
     year, month_of_year = divmod(month // 100 * 12 + month % 100 - 1 + months, 12)
     return year * 100 + month_of_year + 1
 
@@ -41,6 +45,11 @@ def local_time(moment: date | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def as_instant(time: str) -> Column:
+    """A zone-less time read as UTC, for watermarks, which need an instant."""
+    return F.expr(f"timestamp_micros(({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL 1 MICROSECOND)")
+
+
 def time_slot(time: str, length: str) -> Column:
     """The number of the slot that column ``time`` falls in, for a length such as ``'30 minutes'``."""
     return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL {length}")
@@ -51,6 +60,7 @@ def interval(length: str) -> Column:
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
+    """The time between two zone-less times in seconds, fractions included."""
     return (later - earlier).cast("decimal(18, 6)").cast("double")
 
 

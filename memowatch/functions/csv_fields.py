@@ -16,10 +16,12 @@ def raw_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes, or null if its quoting is broken."""
     terminated = F.concat(record, F.lit(","))
     well_formed = terminated.rlike(rf"\A(?:(?:{FIELD}),)++\z")
-    return F.when(well_formed, F.regexp_extract_all(terminated, F.lit(f"({FIELD}),"), 1))
+    unquoted = F.when(~record.rlike(r'["\r\n]'), F.split(record, ","))
+    return unquoted.when(well_formed, F.regexp_extract_all(terminated, F.lit(f"({FIELD}),"), 1))
 
 
 def unquote(field: Column) -> Column:
+    """The text that one of :func:`raw_fields` stands for."""
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -1,7 +1,7 @@
 """Fragments of SQL. Wide projections are far quicker to build from text than from Columns."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,13 @@ def double(value: float) -> str:
 
 
 def text_array(names: Sequence[str]) -> str:
-    return f"array({', '.join(map(repr, names))})"
+    """A literal array of column or class names."""
+    return f"CAST(array({', '.join(map(repr, names))}) AS array<string>)"
+
+
+def double_array(values: Iterable[str]) -> str:
+    """An array of numeric expressions, as doubles even if there are none."""
+    return f"CAST(array({', '.join(values)}) AS array<double>)"
 
 
 def balanced_sum(addends: Sequence[str]) -> str:
@@ -31,6 +37,7 @@ def balanced_sum(addends: Sequence[str]) -> str:
 
 
 def sigmoid(logit: str) -> str:
+    """The probability that has the log-odds ``logit``."""
     return f"1D / (1D + exp(-({logit})))"
 
 

@@ -20,6 +20,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def words(text: Column) -> Column:
+    """The runs of characters between white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
@@ -40,10 +41,12 @@ def terms(text: Column) -> Column:
 
 
 def is_lower(text: Column) -> Column:
+    """Has a lower-case character, and none in upper or title case."""
     return text.rlike(LOWER_CASE) & ~text.rlike(f"[{UPPER_CASE}{TITLE_CASE}]")
 
 
 def is_upper(text: Column) -> Column:
+    """Has an upper-case character, and none in lower or title case."""
     return ~text.rlike(f"[{LOWER_CASE}{TITLE_CASE}]") & text.rlike(UPPER_CASE)
 
 
@@ -61,4 +64,5 @@ def has_digit(text: Column) -> Column:
 
 
 def is_only_symbols(text: Column) -> Column:
+    """Not empty, and nothing but digits and ASCII punctuation."""
     return text.rlike(r"\A[\p{Nd}\p{Punct}]++\z")

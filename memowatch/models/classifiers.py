@@ -29,6 +29,7 @@ class Classifier(Protocol):
 
 
 def model_rows(table: DataFrame) -> list[dict]:
+    """The rows of a classifier's table, which is refused if it is too large to collect."""
     rows = collect_if_small(table, MAX_MODEL_ROWS)
     if rows is None:
         raise ModelError(f"a model may have at most {MAX_MODEL_ROWS} weights or leaves")
@@ -37,6 +38,8 @@ def model_rows(table: DataFrame) -> list[dict]:
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """A weight per feature name and a constant, which together give the log-odds of abuse."""
+
     weights: Mapping[str, float]
     bias: float = 0.0
 

@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memowatch.functions.fragments import double_array
+
 
 def input_array(columns: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(f'`{name}`' for name in columns)}) AS array<double>)")
+    """The values of ``columns`` as one array of doubles."""
+    return F.expr(double_array(f"`{name}`" for name in columns))
 
 
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:

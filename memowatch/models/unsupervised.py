@@ -16,7 +16,8 @@ def cluster_pairs(scaled: DataFrame, clusters: int = 8, seed: int = 1) -> tuple[
     """K-means: each pair with its cluster and squared distance to that cluster's mean; and the means."""
     points = checkpoint(scaled.select(*PAIR, *CARRIED_FEATURES))
     vectors = points.withColumn("features", array_to_vector(input_array(CARRIED_FEATURES)))
-    model = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit(vectors)
+    # The default solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors)
     # The fitted centres are one step behind the final assignment, so the means are taken afresh.
     profiles = checkpoint(

@@ -20,6 +20,7 @@ def _highest_first(score: str) -> Column:
 
 
 def flagged(scores: DataFrame) -> DataFrame:
+    """The scores that reach the alert threshold."""
     return scores.where(F.col("probability_abuse") >= ALERT_THRESHOLD)
 
 

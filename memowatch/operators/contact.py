@@ -10,7 +10,7 @@ from memowatch.operators.features import feature_table
 from memowatch.operators.ordered import before, with_running
 from memowatch.operators.prepare import between_different_accounts, once, reversed_pairs, with_accounts
 from memowatch.operators.relationships import summarise
-from memowatch.operators.skew import HotKeys
+from memowatch.operators.skew import HotKeys, join_salted
 
 SKETCH_BITS = 14
 
@@ -142,8 +142,7 @@ def replies_within(messages: DataFrame, replies: DataFrame, wait: str = "24 hour
         "hostile AS reply_hostile",
     )
     return (
-        asked.withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-        .join(answers, [*PAIR, "slot"])
+        join_salted(asked.withColumn("slot", F.expr("explode(array(slot, slot + 1))")), answers, [*PAIR, "slot"])
         .where(f"replied_at > tx_date AND replied_at - tx_date <= INTERVAL {wait}")
         .withColumn("reply_seconds", seconds_between(F.col("tx_date"), F.col("replied_at")))
         .select("txn_id", "reply_txn_id", *PAIR, "reply_seconds", "reply_emotion", "reply_hostile")

@@ -78,7 +78,7 @@ def relays(deliveries: DataFrame, verdicts: DataFrame, models: TextModels, withi
             F.expr("max(IF(ahead = 1, tx_date, NULL)) AS last_before_slot"),
         )
     )
-    funded_routes = checkpoint(routes.join(funding, ["sender_id", "via_id"]))
+    funded_routes = checkpoint(join_skewed(routes, checkpoint(funding), ["sender_id", "via_id"]))
     second_legs = payments.withColumnRenamed("sender_id", "via_id")
     relayed = join_skewed(second_legs, funded_routes, ["via_id", "receiver_id", "slot"]).where(
         f"first_in_slot < tx_date OR tx_date - last_before_slot <= INTERVAL {within}"
@@ -106,7 +106,12 @@ def _two_step_routes(cases: DataFrame, payments: DataFrame) -> DataFrame:
     cases = checkpoint(cases.selectExpr(*PAIR, "sender_id_partners <= receiver_id_partners AS from_sender"))
 
     def walk(start: str, end: str, chosen: str) -> DataFrame:
-        candidates = join_skewed(legs[start], cases.where(chosen), [start])
-        return candidates.join(legs[end], ["via_id", end], "left_semi").select(*ROUTE)
+        candidates = checkpoint(join_skewed(legs[start], cases.where(chosen), [start]))
+        return join_skewed(candidates, legs[end], ["via_id", end], "left_semi").select(*ROUTE)
 
-    return walk("sender_id", "receiver_id", "from_sender").union(walk("receiver_id", "sender_id", "NOT from_sender"))
+    forwards, backwards = concurrently(
+        cases.sparkSession,
+        lambda: walk("sender_id", "receiver_id", "from_sender"),
+        lambda: walk("receiver_id", "sender_id", "NOT from_sender"),
+    )
+    return forwards.union(backwards)

@@ -83,6 +83,7 @@ def dated_between(payments: DataFrame, start: date | str, end: date | str) -> Da
 
 
 def dated_in_months(payments: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Payments from ``first_month`` to ``last_month``, both included."""
     return dated_between(payments, first_day(first_month), first_day(shift_month(last_month, 1)))
 
 
@@ -97,6 +98,7 @@ def between_different_accounts(rows: DataFrame) -> DataFrame:
 
 
 def reversed_pairs(rows: DataFrame) -> DataFrame:
+    """Swap sender and receiver, so that a reply gets the key of the payment that it answers."""
     return rows.withColumns({"sender_id": F.col("receiver_id"), "receiver_id": F.col("sender_id")})
 
 

@@ -22,6 +22,7 @@ def as_descriptions(rated_messages: DataFrame) -> DataFrame:
 
 
 def predicted_emotions(messages: DataFrame, models: TextModels) -> DataFrame:
+    """Each message's rated emotion beside the one that the emotion model gives it."""
     labelled = with_signals(messages.select("message_id", "rated_emotion", "tx_description"), models, [Family.EMOTION])
     return labelled.selectExpr("message_id", "rated_emotion", "emotion AS predicted_emotion")
 

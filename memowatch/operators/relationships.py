@@ -38,17 +38,21 @@ def pair_months(deliveries: DataFrame, models: TextModels, compat: bool = False)
     return _summarise_both(ordinary, score(hot.hot_rows(texts)), MONTHLY_STATISTICS)
 
 
-def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS) -> DataFrame:
+def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS, unique: bool = False) -> DataFrame:
     """``statistics`` and the day features per pair-month, from payments that already have their signals.
 
     A statistic is ``sum``, ``mean``, ``min``, ``max``, ``median`` or ``percentile`` (the 75th);
-    the last two are exact. Repeated rows count once.
+    the last two are exact. Repeated rows count once; ``unique`` promises that there are none.
     """
     signals = [name for name in statistics if name != "num_trans"]
     rows = payments.selectExpr("txn_id", *PAIR_MONTH, "date(tx_date) AS tx_day", *signals)
     hot = HotKeys.find(rows, PAIR_MONTH)
-    ordinary = hot.other_rows(rows).repartition(*PAIR_MONTH).distinct()
-    return _summarise_both(ordinary, hot.hot_rows(rows).distinct() if hot else None, statistics)
+
+    def each_once(part: DataFrame) -> DataFrame:
+        return part if unique else part.distinct()
+
+    ordinary = each_once(hot.other_rows(rows).repartition(*PAIR_MONTH))
+    return _summarise_both(ordinary, each_once(hot.hot_rows(rows)) if hot else None, statistics)
 
 
 def approximate_quantiles(deliveries: DataFrame, models: TextModels, rank_error: float = 0.001) -> DataFrame:

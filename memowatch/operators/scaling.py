@@ -24,6 +24,7 @@ def unscaled(feature: str) -> str:
 
 
 def with_emotion_rates(pair_months: DataFrame) -> DataFrame:
+    """Divide the emotion features by the number of payments; their names stay."""
     return pair_months.withColumns({name: F.expr(unscaled(name)) for name in EMOTION_FEATURES})
 
 

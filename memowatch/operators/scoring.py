@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import BIAS, PAIR, PAIR_MONTH, feature_names
 from memowatch.errors import require_columns
-from memowatch.functions.fragments import comparable, double, text_array
+from memowatch.functions.fragments import comparable, double, double_array, text_array
 from memowatch.models.classifiers import Classifier, LogisticModel
 from memowatch.session import checkpoint
 
@@ -38,21 +38,22 @@ def probabilities(features: DataFrame, classifier: Classifier, keep: Sequence[st
 
 
 def ranked(scores: DataFrame) -> DataFrame:
+    """Sort by probability of abuse, highest first, and then by the two ids."""
     return scores.orderBy(F.desc("probability_abuse"), *PAIR)
 
 
 def explain_scores(features: DataFrame, model: LogisticModel, reasons: int = 3) -> DataFrame:
     """For each pair, the features whose value times weight raises its score most."""
     scored = model.predict(model_inputs(features, model, PAIR))
-    values = ", ".join(f"`{name}`" for name in model.inputs)
-    products = ", ".join(f"{double(weight)} * `{name}`" for name, weight in model.weights.items())
+    values = double_array(f"`{name}`" for name in model.inputs)
+    products = double_array(f"{double(weight)} * `{name}`" for name, weight in model.weights.items())
     # Rounding is slow, so only what could tie with the last place is rounded and ranked.
     last_place = f"coalesce(get(sort_array(products, false), {reasons - 1}), 0)"
     floor = f"greatest({NEGLIGIBLE_CONTRIBUTION}, {last_place} - 2 * {NEGLIGIBLE_CONTRIBUTION}) AS floor"
     contenders = "filter(sequence(0, size(products)), index -> get(products, index) > floor)"
     ranks = f"transform({contenders}, index -> (-{comparable('products[index]')} AS rank, index AS index))"
     return (
-        scored.selectExpr(*PAIR, "probability_abuse", f"array({values}) AS values", f"array({products}) AS products")
+        scored.selectExpr(*PAIR, "probability_abuse", f"{values} AS values", f"{products} AS products")
         .selectExpr("*", floor)
         .selectExpr("*", f"posexplode(slice(sort_array({ranks}).index, 1, {reasons})) AS (place, index)")
         .selectExpr(

@@ -84,16 +84,41 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return joined.unionByName(hot.hot_rows(rows).join(broadcast_if_small(hot.hot_rows(table)), keys, how))
 
 
-def not_yet_in(stored: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of ``rows`` whose key ``stored`` lacks. Copies of a row may be dropped on the way.
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both. Both inputs are read twice.
+
+    Each side's rows for such a key are salted into parts that fit a task, and sent to every part of
+    the other side, so that any two rows still meet exactly once.
+    """
+    keys, limit = list(keys), max_group_rows(left.sparkSession)
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    counted = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(is_left) / {limit}) AS left_parts"),
+        F.expr(f"ceil(count_if(NOT is_left) / {limit}) AS right_parts"),
+    )
+    hot = checkpoint(counted.where("left_parts > 1 OR right_parts > 1"))
+    if hot.isEmpty():
+        return left.join(right, keys)
+    parts = broadcast_if_small(hot)
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(parts, keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), greatest({own}_parts, 1)) AS {own}_salt",
+            f"explode(sequence(0, greatest({other}_parts, 1) - 1)) AS {other}_salt",
+        )
+
+    salts = ["left_salt", "right_salt"]
+    return salted(left, "left", "right").join(salted(right, "right", "left"), keys + salts).drop(*salts)
+
+
+def not_yet_in(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``arrived``, which is read more than once, whose key ``stored`` lacks.
 
     An anti join shuffles all that is stored. A small delivery is instead broadcast to it, to pick out
     the few keys that matter.
     """
-    if stored is None:
-        return rows
     keys = list(keys)
-    arrived = checkpoint(rows.dropDuplicates(keys))
-    if is_small(arrived):
+    if is_small(arrived.select(keys)):
         stored = stored.join(F.broadcast(arrived.select(keys)), keys, "left_semi")
     return arrived.join(stored, keys, "left_anti")

@@ -70,10 +70,12 @@ def check_records(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The payments among the result of :func:`check_records`."""
     return checked.where("reason IS NULL").select(*RECORD, *REQUIRED_COLUMNS)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The other records, as they were uploaded, with their reasons."""
     return checked.where("reason IS NOT NULL").select(*RECORD, "reason", "record")
 
 

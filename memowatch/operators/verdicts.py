@@ -14,4 +14,5 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def with_label(pair_months: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each pair-month's verdict as ``label``. A left join keeps the undecided ones."""
     return pair_months.join(verdicts.select(*PAIR_MONTH, "label"), PAIR_MONTH, how)

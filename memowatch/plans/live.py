@@ -76,7 +76,7 @@ def stream_hostile_alerts(spark: SparkSession, folder: str, output: str | None =
     """
     tables = Tables(spark, folder)
     job = MessageAlerts(Output.at(spark, output, "live-message-alerts"), tables.text_models)
-    return job.catch_up(tables.stream("payments"))
+    return job.catch_up(tables.stream("payments")).drop("year_month")
 
 
 def stream_pair_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -46,7 +46,9 @@ def scored_payments(tables: Tables, *more: Family) -> DataFrame:
 def aggregate_months(tables: Tables) -> DataFrame:
     """The unscaled features of every pair-month, aggregated afresh."""
     enriched = _stored_signals(tables)
-    return pair_months(tables.deliveries, tables.text_models) if enriched is None else summarise(enriched)
+    if enriched is None:
+        return pair_months(tables.deliveries, tables.text_models)
+    return summarise(enriched, unique=True)
 
 
 def unscaled_months(tables: Tables, read_once: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from memowatch.errors import MemowatchError
 from memowatch.operators.skew import not_yet_in
-from memowatch.session import new_folder
+from memowatch.session import checkpoint, new_folder
 
 MARKER = "_EDITION.json"
 # Marks a batch that holds the whole table up to itself.
@@ -103,6 +103,7 @@ class Output:
         return self._read(folder, rows.schema)
 
     def read(self) -> DataFrame:
+        """The table that the current edition holds."""
         return self._read(self.current(), StructType.fromJson(self.details()["schema"]))
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
@@ -150,8 +151,17 @@ class BatchTable:
         return self._read(before, self.key)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
-        """Those of ``rows`` whose ``key`` no batch below ``before`` holds. Copies of a row may be dropped."""
-        return not_yet_in(self._read(before, key=[]), rows, key)
+        """Those of ``rows`` whose ``key`` no batch below ``before`` holds. Copies of a row may be dropped.
+
+        Only the partitions that ``rows`` fall in are read, so a key must never move to another.
+        """
+        stored = self._read(before, key=[])
+        if stored is None:
+            return rows
+        arrived = checkpoint(rows.dropDuplicates(list(key)))
+        for name in self.partition_by:
+            stored = stored.where(F.col(name).isin([row[name] for row in arrived.select(name).distinct().collect()]))
+        return not_yet_in(stored, arrived, key)
 
     def _batch(self, batch: int) -> Output:
         return self.output / f"batch={batch}"

@@ -51,6 +51,7 @@ class Tables:
         self._classifiers = {}
 
     def read(self, name: str) -> DataFrame:
+        """One table, with the types of ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:

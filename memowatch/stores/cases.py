@@ -32,6 +32,7 @@ class CaseRegister:
         self._cases.write(self._cases.next_batch(), cases.where("status <> recorded").drop("recorded"))
 
     def read(self) -> DataFrame:
+        """One row per case: the span and number of its alerts, its highest score and its status."""
         return self._cases.read().selectExpr(
             *PAIR,
             "array_min(months) AS first_month",

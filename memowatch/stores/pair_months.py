@@ -8,7 +8,7 @@ from memowatch.models.text_models import TextModels
 from memowatch.operators.periods import months_present
 from memowatch.operators.relationships import summarise
 from memowatch.operators.signals import enrich
-from memowatch.operators.skew import join_skewed, not_yet_in
+from memowatch.operators.skew import join_skewed
 from memowatch.sources.storage import BatchTable, Output
 
 
@@ -26,18 +26,17 @@ class PairMonthStore:
     def merge(self, deliveries: DataFrame, load: int | None = None) -> None:
         """Add the payments among ``deliveries`` that the store does not hold yet."""
         load = self._features.next_batch() if load is None else load
+        new = self._payments.unseen(deliveries, ["txn_id"], before=load)
+        payments = self._payments.write(load, enrich(new, self._models).withColumn("load", F.lit(load)))
         stored = self._payments.read(before=load)
         if stored is not None:
-            stored = stored.where(F.col("year_month").isin(months_present(deliveries)))
-            deliveries = not_yet_in(stored, deliveries, ["txn_id"])
-
-        payments = self._payments.write(load, enrich(deliveries, self._models).withColumn("load", F.lit(load)))
-        if stored is not None:
+            same_months = stored.where(F.col("year_month").isin(months_present(payments)))
             touched = payments.select(*PAIR_MONTH).distinct()
-            payments = payments.unionByName(join_skewed(stored, touched, PAIR_MONTH, "left_semi"))
-        self._features.write(load, summarise(payments, {**MONTHLY_STATISTICS, "load": ["min", "max"]}))
+            payments = payments.unionByName(join_skewed(same_months, touched, PAIR_MONTH, "left_semi"))
+        self._features.write(load, summarise(payments, {**MONTHLY_STATISTICS, "load": ["min", "max"]}, unique=True))
 
     def read(self) -> DataFrame:
+        """The current unscaled features of every pair-month."""
         return self._features.read().selectExpr(*PAIR_MONTH, *MONTHLY_FEATURES)
 
     def changes_since(self, load: int) -> DataFrame:

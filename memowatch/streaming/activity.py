@@ -15,7 +15,8 @@ from memowatch.streaming.job import StreamJob, first_deliveries
 
 
 def _new_payments(stream: DataFrame, *columns: str) -> DataFrame:
-    return first_deliveries(usable_deliveries(stream).select("txn_id", *PAIR, "tx_date", *columns))
+    deliveries = usable_deliveries(stream, ["posted_at"])
+    return first_deliveries(deliveries.select("txn_id", "posted_at", *PAIR, "tx_date", *columns))
 
 
 class DailyCounts(StreamJob):

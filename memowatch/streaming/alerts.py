@@ -20,7 +20,7 @@ from memowatch.operators.prepare import between_different_accounts, usable_deliv
 from memowatch.operators.scaling import Scale, monthly_extremes
 from memowatch.operators.scoring import ranked, require_inputs
 from memowatch.operators.signals import ALERT_THRESHOLD, Family, with_hostility
-from memowatch.operators.skew import join_skewed, not_yet_in
+from memowatch.operators.skew import join_skewed
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.stores.pair_months import PairMonthStore
 from memowatch.streaming.job import StreamJob
@@ -40,14 +40,15 @@ class MessageAlerts(_ScoringJob):
 
     def __init__(self, output: Output, models: TextModels):
         super().__init__(output, models)
-        self.alerts = BatchTable(output / "alerts")
+        self.alerts = BatchTable(output / "alerts", partition_by=["year_month"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         reached = ", ".join(f"IF({name} >= {ALERT_THRESHOLD}, '{name}', NULL)" for name in sorted(TOXICITY_CLASSES))
         alerts = (
             with_hostility(rows, self.models)
             .where(F.greatest(*TOXICITY_CLASSES) >= ALERT_THRESHOLD)
-            .selectExpr("txn_id", *PAIR, "tx_date", f"array_compact(array({reached})) AS classes", "toxicity", "threat")
+            .withColumn("classes", F.expr(f"array_compact(array({reached}))"))
+            .select("txn_id", *PAIR_MONTH, "tx_date", "classes", "toxicity", "threat")
         )
         self.alerts.write(batch, self.alerts.unseen(alerts, ["txn_id"], before=batch))
 
@@ -86,14 +87,13 @@ class ReplyMatches(_ScoringJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         scored = with_hostility(between_different_accounts(rows), self.models, Family.EMOTION)
         arrived = scored.select("txn_id", *PAIR_MONTH, "tx_date", "hostile", "emotion")
+        new = self.payments.write(batch, self.payments.unseen(arrived, ["txn_id"], before=batch))
         stored = self.payments.read(before=batch)
         if stored is None:
-            new = self.payments.write(batch, arrived)
             matches = replies_within(new.where("hostile"), new)
         else:
-            nearby = {shift_month(month, step) for month in months_present(rows) for step in (-1, 0, 1)}
+            nearby = {shift_month(month, step) for month in months_present(new) for step in (-1, 0, 1)}
             stored = stored.where(F.col("year_month").isin(nearby))
-            new = self.payments.write(batch, not_yet_in(stored, arrived, ["txn_id"]))
             to_new_messages = replies_within(new.where("hostile"), new.unionByName(stored))
             matches = to_new_messages.union(replies_within(stored.where("hostile"), new))
         self.matches.write(batch, matches)

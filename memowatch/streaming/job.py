@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from memowatch.errors import MemowatchError
+from memowatch.functions.calendar import as_instant
 from memowatch.sources.storage import Output
 
-# Payments can arrive months late and must still count, so there are no watermarks; state lives on disk.
+FEED_DELAY = "spark.memowatch.feedDelay"
+
+# Payments can arrive months late and must still count, so tx_date has no watermark; state lives on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,9 +85,18 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
     Streaming de-duplication has no map-side step, so copies are thinned before the shuffle;
     otherwise a flood of redeliveries would all go to one task.
+
+    Every id is remembered for good, unless the session sets ``FEED_DELAY``, such as '7 days': the
+    longest that a new payment can trail the newest ``posted_at`` seen. A redelivery repeats its
+    ``posted_at``, so any older row must be one, and older ids can be forgotten.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.filter(~batch["txn_id"].to_pandas().duplicated().to_numpy()) for batch in batches)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(["txn_id"])
+    thinned = stream.mapInArrow(thin, stream.schema)
+    delay = stream.sparkSession.conf.get(FEED_DELAY, None)
+    if not delay:
+        return thinned.dropDuplicates(["txn_id"])
+    watched = thinned.withColumn("posting", as_instant("posted_at")).withWatermark("posting", delay)
+    return watched.dropDuplicates(["txn_id", "posting"]).drop("posting")

@@ -14,7 +14,8 @@ def spark():
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

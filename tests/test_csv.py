@@ -130,3 +130,8 @@ def test_the_run_and_jobs_commands(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())
+
+
+def test_a_job_can_be_described(capsys):
+    main(["jobs", "score_csv_long"])
+    assert capsys.readouterr().out.startswith("score_csv_long source=... [output=None]\nThe default command")

@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from memowatch import Output, Request, Scale, Tables, transform
@@ -11,6 +12,7 @@ from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR, PAIR_MON
 from memowatch.errors import EmptyPeriodError, MemowatchError, MissingColumnsError
 from memowatch.functions.calendar import first_day, previous_months
 from memowatch.functions.escapes import unescape
+from memowatch.operators.features import pack_copies
 from memowatch.operators.periods import scorable_months
 from memowatch.operators.prepare import dated_in_months
 from memowatch.operators.relationships import summarise
@@ -147,3 +149,15 @@ def test_a_month_filter_reaches_the_scan(spark, folder, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = physical_plan(dated_in_months(Tables(spark, folder).deliveries, 202402, 202402))
     assert "GreaterThanOrEqual(tx_date,2024-02-01T00:00), LessThan(tx_date,2024-03-01T00:00)" in plan
+
+
+def test_tasks_that_fail_midway_change_no_feature(spark, folder, expected, models):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost for the test")
+
+    # Without txn_id, the ids that tell equal payments apart are generated inside the failing tasks.
+    payments = Tables(spark, folder).payments.distinct().drop("txn_id").repartition(3)
+    features = transform(payments.mapInArrow(fail_once, payments.schema), lag=0, models=models)
+    assert_same(pack_copies(features), expected["features_short"])

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from memowatch import Output, Scale, load_classifier
+from memowatch import Output, Request, Scale, Tables, load_classifier, score_payments
 from memowatch.columns import CARRIED_FEATURES, EMOTIONS, PAIR, TOXICITY_CLASSES, feature_names
 from memowatch.errors import ModelError
 from memowatch.models.text_training import train_emotion_weights, train_toxicity_weights
 from memowatch.models.token_weights import TokenWeightModel
 from memowatch.models.training import fit_logistic, out_of_fold_scores, train_classifier
-from memowatch.models.unsupervised import anomaly_scores
+from memowatch.models.unsupervised import anomaly_scores, cluster_pairs
 from memowatch.operators.evaluation import binary_metrics
 from memowatch.plans import evaluation, learning, text
 from memowatch.session import local_table
@@ -32,6 +32,12 @@ def test_classifiers_rank_the_held_out_month(spark, tmp_path, job, lag):
     saved = load_classifier(spark, str(tmp_path / "model"))
     assert (saved.inputs, len(saved.scale.bounds)) == (feature_names(lag), 38)
 
+    # The scale travels with the model, so the recent months alone give the same scores.
+    tables = Tables(spark, MEDIUM)
+    again = score_payments(tables.payments.where("tx_date >= '2023-12'"), tables.text_models, saved, Request(lag=lag))
+    both = scores.merge(again.toPandas(), on=PAIR, how="outer")
+    assert np.allclose(both.probability_abuse_x, both.probability_abuse_y)
+
 
 def test_cross_validation_keeps_senders_within_a_fold(spark, tmp_path):
     scores = learning.cross_validate_classifier(spark, MEDIUM, str(tmp_path)).toPandas()
@@ -102,6 +108,15 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, tmp_path):
     assert dict(Output(spark, tmp_path).read().select("cluster", "pairs").collect()) == Counter(pairs.cluster)
 
 
+@pytest.mark.parametrize("values", [[0.5], [0.5, 0.5, 1.0]])
+def test_fewer_distinct_points_than_clusters(spark, values):
+    pairs = local_table(spark, enumerate(values), "sender_id int, x double")
+    points = pairs.selectExpr("sender_id", "0 AS receiver_id", *(f"x AS {name}" for name in CARRIED_FEATURES))
+    found, profiles = cluster_pairs(points)
+    assert [row.squared_distance for row in found.collect()] == [0] * len(values)
+    assert profiles.count() == len(set(values))
+
+
 def test_trained_toxicity_model_ranks_held_out_messages(spark):
     scores = learning.train_toxicity_model(spark, MEDIUM).toPandas()
     held_out = pq.read_table(f"{MEDIUM}/rated_messages.parquet").to_pandas().query("held_out")

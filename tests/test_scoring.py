@@ -7,6 +7,7 @@ import pytest
 from memowatch import Output, Request, Tables, load_classifier, score, score_payments
 from memowatch.errors import EmptyPeriodError, MissingColumnsError, ModelError
 from memowatch.models.classifiers import LogisticModel, TreeEnsemble
+from memowatch.operators.scoring import explain_scores
 from memowatch.plans import history, scoring
 from memowatch.session import local_table
 from memowatch.sources.tables import SCHEMAS
@@ -54,6 +55,12 @@ def test_a_model_that_does_not_fit_is_refused_before_any_work(spark, folder, mod
     assert missing in refusal.value.missing
 
 
+def test_a_model_without_inputs_scores_by_its_constant_and_gives_no_reasons(features):
+    constant = LogisticModel({}, 0.5)
+    assert logits(score(features, constant).collect()) == [(1, 0.5), (2, 0.5), (3, 0.5)]
+    assert_same(explain_scores(features, constant), explain_scores(features, LogisticModel({"x": 1})).limit(0))
+
+
 def test_ids_are_never_model_inputs(features):
     with pytest.raises(MissingColumnsError, match="sender_id"):
         score(features, LogisticModel({"sender_id": 1}))

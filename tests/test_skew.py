@@ -11,8 +11,8 @@ from memowatch.cli import jobs
 from memowatch.operators.graph import connected_components
 from memowatch.operators.ordered import SLICE, before, exact_quantiles, in_slices, overall, with_running
 from memowatch.operators.relationships import pair_months
-from memowatch.operators.skew import HotKeys, join_skewed
-from memowatch.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, local_table
+from memowatch.operators.skew import HotKeys, join_salted, join_skewed
+from memowatch.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, local_table
 from tests.odd_rows import sample_with_odd_rows, with_hot_keys
 from tests.support import Expected, assert_same, make_folder, physical_plan
 
@@ -48,6 +48,7 @@ def skewed(tmp_path_factory) -> tuple[str, Expected]:
         "proxy_contacts",
         "hostile_networks",
         "risk_propagation",
+        "stream_reply_matches",
     ],
 )
 def test_job_matches_its_sql_when_nothing_fits_the_limits(spark, configure, skewed, name):
@@ -105,6 +106,24 @@ def test_skewed_join_equals_a_plain_join(spark, configure, lopsided, how):
     assert_same(join_skewed(table, lookup, ["key"], how), table.join(lookup, "key", how))
 
 
+def test_salted_join_equals_a_plain_join_and_shares_out_the_hot_key(configure, lopsided):
+    configure(TIGHT_LIMITS)
+    _, table = lopsided
+    other = table.where("place % 7 = 0").toDF("key", "other_place", "other_value")
+    joined = join_salted(table, other, ["key"])
+    assert_same(joined, table.join(other, "key"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_few_long_rows_are_too_large_to_broadcast(spark, configure):
+    configure({MAX_BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = local_table(spark, [(1,), (2,)], "key int")
+    lookup = local_table(spark, [(1, "x" * 2000), (2, None)], "key int, name string")
+    assert "Broadcast" not in physical_plan(join_skewed(rows, lookup, ["key"]))
+    assert "Broadcast" in physical_plan(join_skewed(rows, lookup.where("key = 2"), ["key"]))
+
+
 def test_components_of_long_paths_spread_over_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     edges = [(node, node + 1) for node in range(299) if node % 100 != 99]
@@ -119,6 +138,7 @@ def test_payments_are_shuffled_once_on_their_way_to_pair_months(spark, folder, m
     assert len(shuffles) == 1
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan
+    assert plan.count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("name", ["text_features", "sentiment_scores", "relationship_history", "reply_latency"])

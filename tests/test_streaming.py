@@ -1,6 +1,8 @@
 """Each stream must reach the batch result despite shuffled arrival, redeliveries, a crash and restarts."""
 
+import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -9,8 +11,10 @@ import pytest
 
 from memowatch import Output, Tables
 from memowatch.plans import live
+from memowatch.session import MAX_BYTES_PER_TRIGGER
 from memowatch.sources.tables import SCHEMAS
 from memowatch.streaming.activity import DailyCounts
+from memowatch.streaming.job import FEED_DELAY
 from tests.odd_rows import HEADER
 from tests.support import assert_same, stopping_at
 
@@ -57,6 +61,32 @@ def test_payment_streams(spark, folder, expected, tmp_path, name):
     assert_same(catch_up(), expected[name])
 
 
+def test_the_live_ranking_keeps_the_scale_of_months_that_a_batch_does_not_touch(spark, folder, expected, tmp_path):
+    inbox = watched(folder, tmp_path / "tables", "payments")
+    payments, is_early = pq.read_table(Path(folder) / "payments.parquet"), pc.field("tx_date") < datetime(2024, 1, 15)
+    for number, part in enumerate([payments.filter(is_early), payments.filter(~is_early)]):
+        pq.write_table(part, inbox / f"{number}.parquet")
+        ranking = live.stream_abuse_scores(spark, str(inbox.parent), str(tmp_path / "job"))
+    assert_same(ranking, expected["stream_abuse_scores"])
+
+
+def test_a_backlog_is_taken_in_portions_and_old_ids_can_be_forgotten(spark, folder, expected, configure, tmp_path):
+    configure({FEED_DELAY: "2 days", MAX_BYTES_PER_TRIGGER: 1})
+    inbox, job = watched(folder, tmp_path / "tables", "payments"), DailyCounts(Output(spark, tmp_path / "job"))
+    payments = pq.read_table(Path(folder) / "payments.parquet").sort_by("posted_at")
+    # The last file delivers everything again, long after the early ids have been forgotten.
+    for number, part in enumerate([payments[:700], payments[700:], payments]):
+        pq.write_table(part, inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (number, number))
+
+    query = job.start(Tables(spark, inbox.parent).stream("payments"), availableNow=True)
+    query.awaitTermination()
+    batches = [batch for batch in query.recentProgress if batch.numInputRows]
+    assert len(batches) == 3
+    assert sum(state.numRowsDroppedByWatermark for state in batches[-1].stateOperators) > 500
+    assert_same(job.result(), expected["daily_counts"])
+
+
 def test_uploads_are_loaded_once_even_if_they_arrive_again(spark, folder, expected, tmp_path):
     inbox = watched(folder, tmp_path / "tables", "upload_records")
     records = pq.read_table(f"{folder}/upload_records.parquet")

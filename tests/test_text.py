@@ -169,6 +169,14 @@ def test_each_sentiment_rule(spark, tiny_models):
     assert [(row.neg, row.neu, row.pos) for row in rows[-2:]] == [(0.5, 0, 0.5), (0, 0, 0)]
 
 
+def test_the_last_word_of_a_very_long_text_counts(spark, tiny_models):
+    texts = ["x-" * 200_000 + " (bad)", "so " * 200_000 + "(bad)"]
+    scored = with_signals(texts_table(spark, texts), tiny_models).orderBy("txn_id").collect()
+    assert [(row.number_words, row.longest_word) for row in scored] == [(2, 400_000), (200_001, 5)]
+    for row in scored:
+        assert (row.toxicity, row.compound) == pytest.approx((1 / (1 + math.exp(-1)), -2 / math.sqrt(19)))
+
+
 def test_toxicity_and_emotion_can_come_from_different_weights(spark, models, tiny_models):
     # The tiny weights would call this anger; by the sample's, fear weighs 4.5 and anger 2.5.
     texts = texts_table(spark, ["bad, afraid, afraid"])
