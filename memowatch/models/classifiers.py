@@ -14,7 +14,7 @@ from memowatch.errors import ModelError
 from memowatch.functions.fragments import balanced_sum, double, sigmoid
 from memowatch.models.linear_algebra import as_matrix, input_array
 from memowatch.operators.skew import collect_if_small
-from memowatch.session import local_table
+from memowatch.session import MAX_BROADCAST_BYTES, local_table
 
 MAX_MODEL_ROWS = 1_000_000
 
@@ -32,7 +32,7 @@ def model_rows(table: DataFrame) -> list[dict]:
     """The rows of a classifier's table, which is refused if it is too large to collect."""
     rows = collect_if_small(table, MAX_MODEL_ROWS)
     if rows is None:
-        raise ModelError(f"a model may have at most {MAX_MODEL_ROWS} weights or leaves")
+        raise ModelError(f"a model may have at most {MAX_MODEL_ROWS} weights or leaves, within {MAX_BROADCAST_BYTES}")
     return rows.to_pylist()
 
 

@@ -21,9 +21,9 @@ def is_small(table: DataFrame) -> bool:
 
 
 def collect_if_small(table: DataFrame, limit: int) -> pa.Table | None:
-    """All rows of ``table``, or None if it has more than ``limit``."""
+    """All rows of ``table``, or None if they are more than ``limit`` or too large to broadcast."""
     rows = table.limit(limit + 1).toArrow()
-    return rows if rows.num_rows <= limit else None
+    return rows if rows.num_rows <= limit and rows.nbytes <= max_broadcast_bytes(table.sparkSession) else None
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def model_input_check(spark: SparkSession, folder: str) -> DataFrame:
 def classifier_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1, AUC-PR and ROC AUC of both stored models on the latest month's verdicts.
 
-    The first three judge the flagged pairs; the two areas are exact and need no threshold. Suspicious
+    The first three rate the flagged pairs; the two areas are exact and need no threshold. Suspicious
     pairs are looked into more often than others, so the figures describe decided pairs, not all.
     """
     tables = Tables(spark, folder)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -82,9 +83,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

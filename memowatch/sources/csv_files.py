@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from memowatch.columns import PAIR, PROBABILITIES, REQUIRED_COLUMNS
 from memowatch.errors import MemowatchError, require_columns
 from memowatch.functions.text import or_empty
-from memowatch.operators.ordered import before, with_running_in_slices
+from memowatch.operators.ordered import Running, before, with_running_in_slices
 from memowatch.operators.prepare import as_payments
 from memowatch.operators.uploads import check_headers, named_fields
 from memowatch.session import checkpoint
@@ -20,6 +20,7 @@ EXPORT_COLUMNS = [*PAIR, "tx_date", "amount", "tx_description"]
 # written in modest sizes, and larger ones from elsewhere are cut into records by other means.
 RECORDS_PER_FILE = 1_000_000
 LARGEST_FILE_PER_TASK = 256 * 2**20
+LARGEST_RECORD = 64 * 2**20
 
 DIALECT = {
     "header": True,
@@ -97,21 +98,30 @@ def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Cut CSV files of any layout into rows of ``file_name``, ``record_no`` and unparsed ``record``.
 
     A line starts a record if an even number of quotes precede it in its file. That is a running
-    count, so a large file is shared among tasks even if its fields hold line breaks.
+    count, so a large file is shared among tasks even if its fields hold line breaks. A stray quote
+    could make one record of the rest of a file; the job stops rather than gather that in one task.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
+        "_metadata.file_block_start + _metadata.file_block_length AS block_end",
         "monotonically_increasing_id() AS line",
         "value",
     )
 
-    def count_before(rows: DataFrame, name: str, value: str) -> DataFrame:
-        total = {name: before("sum", value)}
-        return with_running_in_slices(checkpoint(rows), ["file_name"], ["line"], total, slices=["block"])
+    def along_files(rows: DataFrame, **totals: Running) -> DataFrame:
+        return with_running_in_slices(checkpoint(rows), ["file_name"], ["line"], totals, slices=["block"])
 
-    quoted = count_before(lines, "quotes", """length(value) - length(replace(value, '"'))""")
-    numbered = count_before(quoted, "records", "1 - quotes % 2").withColumn("record_no", F.expr("records - quotes % 2"))
+    quoted = along_files(lines, quotes=before("sum", """length(value) - length(replace(value, '"'))"""))
+    counted = along_files(
+        quoted.withColumn("starts", F.expr("quotes % 2 = 0")),
+        records=before("sum", "int(starts)"),
+        started_by=before("max", "IF(starts, block_end, NULL)"),
+    )
+    refusal = "raise_error(concat('a quote is left open in record ', record_no, ' of ', file_name))"
+    numbered = counted.withColumn("record_no", F.expr("IF(starts, records, records - 1)")).withColumn(
+        "value", F.expr(f"IF(NOT starts AND block - started_by > {LARGEST_RECORD}, {refusal}, value)")
+    )
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n")
     return numbered.groupBy("file_name", "record_no").agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
 

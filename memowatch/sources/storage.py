@@ -21,6 +21,8 @@ MARKER = "_EDITION.json"
 # Marks a batch that holds the whole table up to itself.
 SNAPSHOT = "_SNAPSHOT"
 UPSERTS_PER_SNAPSHOT = 32
+# Py4J hands bytes to Python one at a time, so larger files are fetched by a Spark job.
+LARGEST_DIRECT_READ = 2**20
 
 
 class Folder:
@@ -38,8 +40,12 @@ class Folder:
         return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
 
     def read_bytes(self, name: str, limit: int = 2**30) -> bytes:
-        if self._files.getFileStatus(self._child(name)).getLen() > limit:
+        """The content of a file of at most ``limit`` bytes, such as a marker or a model."""
+        size = self._files.getFileStatus(self._child(name)).getLen()
+        if size > limit:
             raise MemowatchError(f"{self.path}/{name} is larger than {limit} bytes")
+        if size > LARGEST_DIRECT_READ:
+            return bytes(self.spark.read.format("binaryFile").load(f"{self.path}/{name}").first().content)
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes())

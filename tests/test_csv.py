@@ -105,6 +105,15 @@ def test_files_are_cut_into_records_across_task_boundaries(spark, tmp_path, conf
     assert intake.ingest_uploads(spark, SMALL, files=str(tmp_path)).count() == 300
 
 
+def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    monkeypatch.setattr(csv_files, "LARGEST_RECORD", 150)
+    # A file made up for the test, broken on purpose in its first data record.
+    (tmp_path / "broken.csv").write_text('text,amount\n5" nail,1\n' + "rent,2\n" * 100)
+    with pytest.raises(PySparkException, match="left open in record 1 of .*broken.csv"):
+        csv_files.read_csv_records(spark, str(tmp_path)).collect()
+
+
 def test_the_score_command(spark, tmp_path, capsys):
     rows = [
         HEADER.split(","),

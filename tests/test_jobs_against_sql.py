@@ -1,5 +1,6 @@
 """Every job that has a SQL version must return the same table."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -11,10 +12,20 @@ from tests.support import Expected, assert_same
 JOBS_WITH_SQL = [name for name in jobs() if files(sql).joinpath(f"{name}.sql").is_file()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The jobs that this test run has selected, running a few at a time: on so little data each uses one core."""
+    items = [item for item in request.session.items if item.function is test_job_matches_its_sql]
+    selected = [item.callspec.params["name"] for item in items]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda job: job(spark, folder).toArrow(), jobs()[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, folder, expected, name):
+def test_job_matches_its_sql(results, expected, name):
     assert expected[name].num_rows > 0
-    assert_same(jobs()[name](spark, folder), expected[name])
+    assert_same(results[name].result(), expected[name])
 
 
 def test_standalone_sql_equals_its_steps(folder, expected):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from memowatch import Output, Tables
+from memowatch import Output, Tables, session
 from memowatch.columns import TOXICITY_CLASSES
 from memowatch.errors import MemowatchError
 from memowatch.models.signal import Signal
@@ -64,6 +64,22 @@ def test_batches_are_replaced_upserted_and_compacted(spark, output, monkeypatch)
     assert table.read(before=1).count() == 3
 
 
+def test_files_of_any_size_within_the_limit_are_read_whole(spark, tmp_path):
+    files = storage.Folder(spark, tmp_path)
+    for name, repeats in [("small", 1), ("large", 10_000)]:
+        (tmp_path / name).write_bytes(bytes(range(256)) * repeats)
+        assert files.read_bytes(name) == (tmp_path / name).read_bytes()
+    with pytest.raises(MemowatchError, match="larger than 255"):
+        files.read_bytes("small", limit=255)
+
+
+def test_checkpoints_follow_the_shared_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    stored = session.checkpoint(spark.range(3))
+    assert list(tmp_path.rglob("part-*"))
+    assert stored.count() == 3
+
+
 def test_default_outputs_go_to_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: {SHARED_FOLDER: "hdfs://cluster/shared/"}[key])
     assert new_folder(spark, "job").startswith("hdfs://cluster/shared/memowatch/job-")
