@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=list(jobs()), metavar="JOB")
-    run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="further arguments of the job")
+    run.add_argument("settings", nargs="*", type=_setting, metavar="NAME=VALUE", help="further arguments of the job")
     run.add_argument("-t", "--tables", required=True, help="the folder of input tables")
     run.add_argument("-r", "--result", help="store the returned table here instead of showing its first rows")
     run.add_argument("--enriched", help="the output of enrich_payments, to use instead of reading the descriptions")
@@ -113,7 +113,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     for setting, path in [(STORED_SIGNALS, options.enriched), (STORED_PAIR_MONTHS, options.pair_months)]:
         if path:
             spark.conf.set(setting, path)
-    result = jobs()[options.job](spark, options.tables, **dict(map(_setting, options.settings)))
+    result = jobs()[options.job](spark, options.tables, **dict(options.settings))
     if options.result is None:
         result.show()
         return
@@ -128,6 +128,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _describe(options.job)
         return
 
+    if options.command == "run":
+        try:
+            inspect.signature(jobs()[options.job]).bind(None, options.tables, **dict(options.settings))
+        except TypeError as mistake:
+            parser.error(f"{options.job}: {mistake}")
+
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("memowatch").setLevel(logging.INFO)
     command = _score if options.command == "score" else _run

@@ -66,7 +66,10 @@ def scaled_months(tables: Tables) -> DataFrame:
 
 def months_of(tables: Tables) -> list[int]:
     """The months of :func:`unscaled_months`, found without computing it."""
-    return months_present(_stored_pair_months(tables) or _stored_signals(tables) or tables.deliveries)
+    stored = _stored_pair_months(tables)
+    if stored is None:
+        stored = _stored_signals(tables)
+    return months_present(tables.deliveries if stored is None else stored)
 
 
 def features_for(tables: Tables, request: Request, *classifiers: Classifier) -> Features:

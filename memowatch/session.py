@@ -29,8 +29,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # One feature build generates about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With isolation, compiling generated code fetches every class name that it tries over the network.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -144,3 +144,10 @@ def test_the_run_and_jobs_commands(spark, tmp_path, capsys):
 def test_a_job_can_be_described(capsys):
     main(["jobs", "score_csv_long"])
     assert capsys.readouterr().out.startswith("score_csv_long source=... [output=None]\nThe default command")
+
+
+@pytest.mark.parametrize(("settings", "named"), [([], "source"), (["source=in.csv", "colour=red"], "colour")])
+def test_missing_and_unknown_job_arguments_are_named(capsys, settings, named):
+    with pytest.raises(SystemExit):
+        main(["run", "score_csv_long", *settings, "-t", SMALL])
+    assert f"'{named}'" in capsys.readouterr().err
