@@ -17,6 +17,15 @@ ARROW_BATCHES_PER_FOREST = 200
 STEPS_PER_CHECKPOINT = 5
 
 
+def merge_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges ``a``-``b`` to a forest in which ``root`` gives each node the lowest node of its tree."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A combiner: link each node of a bounded run of edges to the first-ranked node that it reaches there."""
     for chunk in batched(batches, ARROW_BATCHES_PER_FOREST):
@@ -28,11 +37,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_rank = np.argsort(rank)
         a, b = np.split(np.argsort(by_rank)[index], 2)
 
-        root = np.arange(len(rank))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = merge_trees(np.arange(len(rank)), a, b)
         nodes = ends.dictionary.take(by_rank)
         yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": rank[by_rank][root]})
 

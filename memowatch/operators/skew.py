@@ -13,8 +13,8 @@ BYTES_PER_FIELD = 8
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table without nested columns is within the broadcast limits, in rows and in bytes."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    """Whether a table is within the broadcast limits, in rows and in bytes. Nested columns must have a fixed size."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *texts])
     rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()[0]
     return rows <= max_broadcast_rows(table.sparkSession) and size <= max_broadcast_bytes(table.sparkSession)
@@ -49,23 +49,20 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the groups of ``rows``, reading only the key columns, which must not be null.
 
-        The list is broadcast, so it takes the largest groups first and stops at the broadcast
-        limit. A group left off a full list holds less than one part in that limit of all rows.
+        The list holds every hot key. It is broadcast only if it is within the limits.
         """
-        spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).count().where(f"count > {max_group_rows(spark)}")
-        found = sizes.orderBy(F.desc("count")).limit(max_broadcast_rows(spark)).select(*keys)
-        values = found.toArrow()
-        return cls(list(keys), spark.createDataFrame(values, found.schema) if len(values) else None)
+        sizes = rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows.sparkSession)}")
+        found = checkpoint(sizes.select(*keys))
+        return cls(list(keys), None if found.isEmpty() else broadcast_if_small(found))
 
     def __bool__(self) -> bool:
         return self.values is not None
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.values), self.keys, "left_semi")
+        return rows.join(self.values, self.keys, "left_semi")
 
     def other_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.values), self.keys, "left_anti") if self else rows
+        return rows.join(self.values, self.keys, "left_anti") if self else rows
 
 
 def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -43,6 +44,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of ``settings`` that the user has not set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group is spread over several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))

@@ -35,6 +35,11 @@ class Folder:
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path_class(self.path)).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a wildcard pattern below the folder."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]

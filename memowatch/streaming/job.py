@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from memowatch.errors import MemowatchError
 from memowatch.functions.calendar import as_instant
+from memowatch.session import defaults_applied
 from memowatch.sources.storage import Output
 
 FEED_DELAY = "spark.memowatch.feedDelay"
@@ -55,7 +55,7 @@ class StreamJob(ABC):
             writer = writer.trigger(**trigger)
         # Spark cannot coalesce state partitions later, so unless told otherwise there is one per core.
         partitions = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
-        with _defaults(stream.sparkSession, STATE_SETTINGS | partitions):
+        with defaults_applied(stream.sparkSession, STATE_SETTINGS | partitions):
             return writer.start(checkpointLocation=(self.output / "progress").path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -67,19 +67,6 @@ class StreamJob(ABC):
         return table
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the user has not set. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each ``txn_id`` once, over all micro-batches.
 
