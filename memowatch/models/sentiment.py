@@ -1,6 +1,6 @@
 """Rule-based sentiment, after Hutto and Gilbert (ICWSM 2014), as joins against a lexicon table."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from memowatch.errors import require_columns
 from memowatch.functions.text import lexicon_forms, words
 from memowatch.models.signal import Signal
 from memowatch.operators.skew import broadcast_if_small
+from memowatch.session import SharedProperty
 
 # The published strengths of the five rules: capitals, degree words, negation, 'but' and '!'.
 CAPITALS_BOOST = 0.733
@@ -50,7 +51,7 @@ class SentimentLexicon:
             results=_scores_from_totals(),
         )
 
-    @cached_property
+    @SharedProperty
     def _entries(self) -> DataFrame:
         return broadcast_if_small(self.lexicon.select("token", "kind", "valence"))
 

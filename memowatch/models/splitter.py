@@ -1,7 +1,6 @@
 """The word splitter, which undoes messages typed without spaces."""
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from memowatch.errors import require_columns
 from memowatch.functions.segmentation import split_tokens, token_splitter
 from memowatch.functions.text import terms
 from memowatch.operators.skew import collect_if_small, join_skewed
-from memowatch.session import checkpoint, max_broadcast_rows
+from memowatch.session import SharedProperty, checkpoint, max_broadcast_rows
 
 # A word costs ln(total occurrences / its occurrences) in whole thousandths, so that ties are exact.
 COST_UNITS = 1000
@@ -39,7 +38,7 @@ class WordSplitter:
 
         return rows.withColumn(into, split_words(column))
 
-    @cached_property
+    @SharedProperty
     def _broadcast_costs(self) -> Broadcast | None:
         table = collect_if_small(self.dictionary, max_broadcast_rows(self.dictionary.sparkSession))
         if table is None:

@@ -1,8 +1,5 @@
 """Linear toxicity and emotion models: a weight per word and class."""
 
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +9,7 @@ from memowatch.functions.fragments import aggregate, double, name_of_largest, si
 from memowatch.functions.text import terms
 from memowatch.models.signal import Signal
 from memowatch.operators.skew import broadcast_if_small
+from memowatch.session import SharedProperty
 
 CLASSES = [*TOXICITY_CLASSES, *EMOTIONS]
 
@@ -57,13 +55,15 @@ class TokenWeightModel:
             results=results,
         )
 
-    @cached_property
-    def _look_up(self) -> Callable[[DataFrame], DataFrame]:
-        """The join to a table of one row per word, with a column of weights per class."""
+    def _look_up(self, tokens: DataFrame) -> DataFrame:
+        return tokens.join(self._by_term, "term", "left")
+
+    @SharedProperty
+    def _by_term(self) -> DataFrame:
+        """One row per word, with a column of weights per class."""
         columns = {self._weight_of[name]: f"sum(IF(class_name = '{name}', weight, 0D))" for name in CLASSES}
-        by_term = broadcast_if_small(aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns))
-        return lambda tokens: tokens.join(by_term, "term", "left")
+        return broadcast_if_small(aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns))
 
-    @cached_property
+    @SharedProperty
     def _biases(self) -> dict[str, float]:
         return dict(self.weights.where(F.col("token") == BIAS).select("class_name", "weight").collect())

@@ -1,10 +1,12 @@
 """The Spark session, the library's size limits, and the shared folder for intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 from urllib.parse import urlparse
 
@@ -114,3 +116,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
+
+
+class SharedProperty(cached_property):
+    """A cached property for objects that threads share: the first thread computes it, and the others wait."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)

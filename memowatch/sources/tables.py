@@ -1,7 +1,6 @@
 """The input tables: a folder that holds one Parquet file or dataset per table, as ``NAME.parquet``."""
 
 from collections.abc import Callable
-from functools import cache, cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.prepare import as_payments, usable_deliveries
 from memowatch.operators.ratings import as_descriptions
 from memowatch.operators.verdicts import latest_verdicts
-from memowatch.session import max_bytes_per_trigger
+from memowatch.session import SharedProperty, max_bytes_per_trigger
 
 SCHEMAS = {
     "payments": """txn_id bigint, tx_description string, sender_id bigint, receiver_id bigint,
@@ -36,10 +35,14 @@ class _OnFirstUse:
     """Stands in for the object that ``build`` returns, and builds it when an attribute is first needed."""
 
     def __init__(self, build: Callable[[], Any]):
-        self._target = cache(build)
+        self._build = build
+
+    @SharedProperty
+    def _target(self) -> Any:
+        return self._build()
 
     def __getattr__(self, name: str) -> Any:
-        return getattr(self._target(), name)
+        return getattr(self._target, name)
 
 
 class Tables:
@@ -65,16 +68,16 @@ class Tables:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger(self.spark))
         return reader.parquet(f"{self._path(name)}*")
 
-    @cached_property
+    @SharedProperty
     def payments(self) -> DataFrame:
         """The raw feed. Its own schema is used, so a missing column is reported, not read as nulls."""
         return as_payments(self.spark.read.parquet(self._path("payments")))
 
-    @cached_property
+    @SharedProperty
     def deliveries(self) -> DataFrame:
         return usable_deliveries(self.payments)
 
-    @cached_property
+    @SharedProperty
     def text_models(self) -> TextModels:
         """Each model's table is opened when the model is first used, so a job needs only its own."""
         linear = _OnFirstUse(lambda: TokenWeightModel(self.read("token_weights")))
@@ -82,11 +85,11 @@ class Tables:
         sentiment = _OnFirstUse(lambda: SentimentLexicon(self.read("valence_lexicon")))
         return TextModels(splitter, toxicity=linear, emotion=linear, sentiment=sentiment)
 
-    @cached_property
+    @SharedProperty
     def verdicts(self) -> DataFrame:
         return latest_verdicts(self.read("case_reviews"))
 
-    @cached_property
+    @SharedProperty
     def messages(self) -> DataFrame:
         return as_descriptions(self.read("rated_messages"))
 
