@@ -35,6 +35,8 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Python refuses to read a number of thousands of digits; eight already lie beyond Unicode.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that state a topic or a state, such as tag-cookies or has-sidebar, and not what the element is.
 INCIDENTAL_CLASS = re.compile(r"(?:^|[-_])(?:category|has|is|no|tag|with)[-_]")
@@ -70,7 +72,7 @@ class Outline:
 
 
 def outline(page: str) -> Outline:
-    root = Element("", None)
+    page, root = OVERLONG_REFERENCE.sub(r"&#\1", page), Element("", None)
     root.container = root
     result, stack, opened, position = Outline([root], []), [root], Counter(), 0
 
