@@ -4,20 +4,21 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR, feature_names
-from memowatch.errors import EmptyPeriodError, require_columns
+from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR, REQUIRED_COLUMNS, feature_names
+from memowatch.errors import EmptyPeriodError, MemowatchError, require_columns
+from memowatch.functions.amounts import finite
 from memowatch.models.classifiers import Classifier
 from memowatch.models.loading import load_classifier
 from memowatch.models.text_models import TextModels
-from memowatch.models.training import TrainedClassifier
+from memowatch.models.training import scale_of
 from memowatch.operators.features import feature_table, period_features
-from memowatch.operators.periods import Request, months_present
+from memowatch.operators.periods import Period, Request, months_present, payments_by_month
 from memowatch.operators.prepare import as_payments, dated_between, dated_in_months, usable_deliveries
-from memowatch.operators.relationships import pair_months
-from memowatch.operators.scaling import Scale, on_own_scale
+from memowatch.operators.relationships import PairMonths, pair_months
+from memowatch.operators.scaling import Scale, min_max_scaled, on_own_scale
 from memowatch.operators.scoring import probabilities, ranked, require_inputs
 from memowatch.session import checkpoint
 from memowatch.sources.csv_files import DEFAULT_LAYOUT, CsvLayout, export_ranking, read_payments_csv
@@ -34,38 +35,71 @@ def transform(
     *,
     models: TextModels,
     carried: Sequence[str] = CARRIED_FEATURES,
+    extra: Sequence[str] = (),
+    replies: bool = True,
     scale: Scale | None = None,
+    audit: bool = True,
     compat: bool = False,
 ) -> DataFrame:
     """Turn payments into one row of features per pair that is active in the scoring month.
 
     Args:
         payments: needs ``tx_description``, ``sender_id``, ``receiver_id``, ``tx_date`` and
-            ``amount``. Rows that share a ``txn_id`` count once; other columns are ignored.
+            ``amount``. Rows that share a ``txn_id`` count once; columns not named are ignored.
         score_month: the month to score, 1 to 12; by default the latest.
         score_year: its year; by default the latest that has such a month.
         lag: how many earlier months to add. The table has ``62 + 20 * lag`` columns.
         models: the text models.
         carried: the features to repeat for the reverse pair and the earlier months.
+        extra: numeric columns of the caller's own. Each adds the feature ``<name>_mean``, with null as 0,
+            scaled over the months that are processed and not repeated for replies or earlier months.
+        replies: whether to add the features of the reverse pair.
         scale: stored minima and maxima. With them only the scoring and lag months are processed;
             without, the features are scaled over all months of the input.
+        audit: with ``scale``, whether to still count the payments of all other months, to warn of them.
         compat: give the values that older classifiers were trained on: replies mirror the pair's
             own features, both digit flags are constant, and non-ASCII text is read as Latin-1.
 
     Raises:
-        MissingColumnsError: a required column is absent.
+        MissingColumnsError: a required or named column is absent.
         EmptyPeriodError: the scoring month or a lag month has no payments.
     """
     request = Request(score_month, score_year, lag)
     require_columns(MONTHLY_FEATURES, carried, "the monthly features")
-    deliveries = usable_deliveries(as_payments(payments))
-    period = request.resolve(months_present(deliveries))
-
-    if scale is None:
-        unscaled = checkpoint(pair_months(deliveries, models, compat))
+    require_columns(payments.columns, [*REQUIRED_COLUMNS, *extra], "the payments")
+    if taken := [name for name in extra if f"{name}_mean" in feature_names(lag, carried)]:
+        raise MemowatchError(f"there already is a mean of {', '.join(taken)}")
+    # The caller's names could clash with those of signals, or need quoting, so they are restored last.
+    stand_ins = {f"extra_{number}": name for number, name in enumerate(dict.fromkeys(extra))}
+    values = [F.zeroifnull(finite(_column(name).cast("double"))).alias(key) for key, name in stand_ins.items()]
+    deliveries = usable_deliveries(as_payments(payments, keep=list(map(_column, stand_ins.values()))), values)
+    if scale is not None:
+        deliveries = _in_requested_months(deliveries, request, audit)
+
+    monthly = PairMonths(deliveries, models, compat, list(stand_ins))
+    period, unscaled = request.resolve(monthly.months), checkpoint(monthly.features())
+    if stand_ins:
+        unscaled = min_max_scaled(unscaled, [f"{key}_mean" for key in stand_ins])
+    table = period_features(unscaled, period, carried, scale, compat, replies).table
+    names = {f"{key}_mean": f"{name}_mean" for key, name in stand_ins.items()}
+    return table.toDF(*(names.get(name, name) for name in table.columns)) if names else table
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def _in_requested_months(deliveries: DataFrame, request: Request, audit: bool) -> DataFrame:
+    """Narrow the scan to the scoring and lag months. Unaudited, a request for a month and year reads no other."""
+    if audit:
+        payments = payments_by_month(deliveries)
+        period = request.resolve(payments)
+        period.warn_of_payments_outside(payments)
+    elif request.score_month and request.score_year:
+        period = Period(request.score_year * 100 + request.score_month, request.lag)
     else:
-        unscaled = pair_months(dated_in_months(deliveries, period.first_month, period.year_month), models, compat)
-    return period_features(unscaled, period, carried, scale, compat).table
+        period = request.resolve(months_present(deliveries))
+    return dated_in_months(deliveries, period.first_month, period.year_month)
 
 
 def score(features: DataFrame, model: Classifier | str, keep: Sequence[str] = tuple(PAIR)) -> DataFrame:
@@ -93,8 +127,7 @@ def score_payments(
     unless ``scale`` gives another.
     """
     require_inputs(classifier, feature_names(request.lag))
-    if scale is None and isinstance(classifier, TrainedClassifier):
-        scale = classifier.scale
+    scale = scale or scale_of(classifier)
     return score(transform(payments, **asdict(request), models=models, scale=scale, compat=compat), classifier)
 
 

@@ -5,18 +5,15 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.api import score_csv
 from memowatch.errors import MemowatchError
-from memowatch.models.loading import load_classifier
-from memowatch.models.onnx_models import OnnxTextModel
 from memowatch.operators.periods import Request
 from memowatch.operators.scaling import Scale
 from memowatch.plans import behaviour, casework, evaluation, features, history, intake, learning, live, scoring, text
-from memowatch.plans.shared import STORED_PAIR_MONTHS, STORED_SIGNALS
 from memowatch.session import build_session
 from memowatch.sources.csv_files import CsvLayout
 from memowatch.sources.storage import Output
@@ -53,12 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("-l", "--lag", type=int, default=2, help="earlier months to use: 2 for long, 0 for short")
     score.add_argument("-m", "--model", default="long", help="a stored model's name, or the path of a classifier")
     score.add_argument("--scale", help="stored scaling statistics (default: scale over the input)")
-    score.add_argument("--toxicity-checkpoint", help="an ONNX text model to use for toxicity")
-    score.add_argument("--emotion-checkpoint", help="an ONNX text model to use for emotions")
     score.add_argument("--compat", action="store_true", help="use the feature values of older classifiers")
     score.add_argument("--id-type", choices=["bigint", "string"], default="bigint", help="the type of account ids")
     score.add_argument("--date-format", help="a Spark datetime pattern (default: ISO)")
-    score.add_argument("--single-line", action="store_true", help="no field holds a line break (reads faster)")
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=list(jobs()), metavar="JOB")
@@ -67,22 +61,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("-r", "--result", help="store the returned table here instead of showing its first rows")
     run.add_argument("--enriched", help="the output of enrich_payments, to use instead of reading the descriptions")
     run.add_argument("--pair-months", help="the output of relationship_months, to use instead of aggregating")
+    for command, role in product([score, run], ["toxicity", "emotion"]):
+        command.add_argument(f"--{role}-checkpoint", help=f"a neural {role} model: its stored name, or its folder")
     return parser
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    choices = ["toxicity_checkpoint", "emotion_checkpoint", "enriched", "pair_months"]
+    return Tables(spark, options.tables, **{name: getattr(options, name, None) for name in choices})
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = Tables(spark, options.tables)
-    checkpoints = {"toxicity": options.toxicity_checkpoint, "emotion": options.emotion_checkpoint}
-    neural = {role: OnnxTextModel(spark, path) for role, path in checkpoints.items() if path}
-    is_path = "/" in options.model or "." in options.model
+    tables = _tables(spark, options)
     score_csv(
         spark,
         options.input,
         options.output,
-        replace(tables.text_models, **neural),
-        load_classifier(spark, options.model) if is_path else tables.classifier(options.model),
+        tables.text_models,
+        tables.classifier(options.model),
         Request(options.score_month, options.score_year, options.lag),
-        CsvLayout(options.id_type, options.date_format, multiline=not options.single_line),
+        CsvLayout(options.id_type, options.date_format),
         scale=Scale.from_table(Output(spark, options.scale).read()) if options.scale else None,
         compat=options.compat,
     )
@@ -110,10 +108,7 @@ def _describe(job: str | None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    for setting, path in [(STORED_SIGNALS, options.enriched), (STORED_PAIR_MONTHS, options.pair_months)]:
-        if path:
-            spark.conf.set(setting, path)
-    result = jobs()[options.job](spark, options.tables, **dict(options.settings))
+    result = jobs()[options.job](spark, _tables(spark, options), **dict(options.settings))
     if options.result is None:
         result.show()
         return

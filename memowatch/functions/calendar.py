@@ -45,11 +45,6 @@ def local_time(moment: date | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def as_instant(time: str) -> Column:
-    """A zone-less time read as UTC, for watermarks, which need an instant."""
-    return F.expr(f"timestamp_micros(({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL 1 MICROSECOND)")
-
-
 def time_slot(time: str, length: str) -> Column:
     """The number of the slot that column ``time`` falls in, for a length such as ``'30 minutes'``."""
     return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL {length}")

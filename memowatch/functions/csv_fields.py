@@ -1,4 +1,4 @@
-"""Strict reading of single CSV records (RFC 4180).
+"""Reading single CSV records (RFC 4180).
 
 ``from_csv`` forgives broken quoting and needs one layout for all rows; uploads need neither.
 """
@@ -6,18 +6,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'{OPEN_FIELD}"|[^",\r\n]*+'
+# As most programs read a field: unless it starts with a quote, only a comma ends it.
+TOLERATED_FIELD = rf'{OPEN_FIELD}"|(?!")[^,]*+'
 WHOLE_NUMBER = r"\A-?[0-9]++\z"
 TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}" + rf"(?:[ T]{TIME})?\z"
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes, or null if its quoting is broken."""
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line breaks off inside a quoted field."""
+    return line.rlike(rf"\A(?:(?:{TOLERATED_FIELD}),)*+{OPEN_FIELD}\z")
+
+
+def is_complete(line: Column) -> Column:
+    """Whether all quoted fields of the line are properly closed."""
+    return line.rlike(rf"\A(?:(?:{TOLERATED_FIELD}),)*+(?:{TOLERATED_FIELD})\r?\z")
+
+
+def raw_fields(record: Column, field: str = FIELD) -> Column:
+    """The fields of a record, still in their quotes, or null if one does not match ``field``."""
     terminated = F.concat(record, F.lit(","))
-    well_formed = terminated.rlike(rf"\A(?:(?:{FIELD}),)++\z")
+    well_formed = terminated.rlike(rf"\A(?:(?:{field}),)++\z")
     unquoted = F.when(~record.rlike(r'["\r\n]'), F.split(record, ","))
-    return unquoted.when(well_formed, F.regexp_extract_all(terminated, F.lit(f"({FIELD}),"), 1))
+    return unquoted.when(well_formed, F.regexp_extract_all(terminated, F.lit(f"({field}),"), 1))
 
 
 def unquote(field: Column) -> Column:

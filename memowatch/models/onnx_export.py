@@ -1,9 +1,8 @@
-"""ONNX files written field by field, because the ``onnx`` package is not installed."""
+"""Exporting a logistic classifier to ONNX, to serve it outside Spark. The few fields are written directly."""
 
 import json
 
 import numpy as np
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
 ELEMENT_TYPES = {"float32": 1, "int64": 7, "float64": 11}
 
@@ -48,40 +47,8 @@ def graph(steps: list[tuple], constants: dict, inputs: list[tuple], output: tupl
     return _message((1, 8), (7, body), (8, _message((2, 13))), *properties)
 
 
-def text_checkpoint(classes: list[str], embeddings: dict[str, list[float]]) -> dict[str, bytes]:
-    """The files of a classifier that sums word embeddings; each window starts with the token ``<bias>``.
-
-    The logit of a class 'neutral' is kept just above 0, so that it wins whenever no sum is positive.
-    """
-    embeddings = {"<unknown>": [0.0] * len(classes), "<bias>": [0.0] * len(classes), **embeddings}
-    tokenizer = Tokenizer(models.WordLevel({token: number for number, token in enumerate(embeddings)}, "<unknown>"))
-    letters_only = normalizers.Replace(Regex("[^A-Za-z]+"), " ")
-    tokenizer.normalizer = normalizers.Sequence([letters_only, normalizers.Lowercase()])
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    tokenizer.post_processor = processors.TemplateProcessing("<bias> $A", special_tokens=[("<bias>", 1)])
-    table = np.array(list(embeddings.values()), dtype=np.float32)
-    floors = np.array([1e-30 if name == "neutral" else -np.inf for name in classes], dtype=np.float32)
-    model = graph(
-        [
-            ("Gather", ["table", "input_ids"], "rows"),
-            ("ReduceSum", ["rows", "axis"], "sum"),
-            ("Squeeze", ["sum", "axis"], "sums"),
-            ("Max", ["sums", "floors"], "logits"),
-        ],
-        {"table": table, "axis": np.array([1]), "floors": floors},
-        [("input_ids", "int64", ["texts", "tokens"]), ("attention_mask", "int64", ["texts", "tokens"])],
-        ("logits", "float32", ["texts", table.shape[1]]),
-        {},
-    )
-    config = {"id2label": dict(enumerate(classes))}
-    return {
-        "model.onnx": model,
-        "tokenizer.json": tokenizer.to_str().encode(),
-        "config.json": json.dumps(config).encode(),
-    }
-
-
 def logistic_classifier(weights: dict[str, float], bias: float, named: bool = True) -> bytes:
+    """A file that :class:`OnnxClassifier` can load, provided that its features are ``named``."""
     return graph(
         [
             ("MatMul", ["features", "weights"], "sum"),

@@ -1,5 +1,6 @@
 """The user's own pretrained models, exported to ONNX. Needs ``onnxruntime`` and, for text, ``tokenizers``."""
 
+import hashlib
 import json
 from collections.abc import Callable, Sequence
 
@@ -16,6 +17,7 @@ from memowatch.models.signal import Signal
 from memowatch.sources.storage import Folder
 
 CHECKPOINT_FILES = ["config.json", "model.onnx", "tokenizer.json"]
+DEFAULT_WINDOW = 512
 
 
 def _session(graph: bytes):
@@ -30,7 +32,7 @@ def _session(graph: bytes):
 
 
 def _text_scorer(graph: bytes, vocabulary: str, max_length: int, batch_size: int) -> Callable:
-    """A function from texts to logits. A long text is read in overlapping windows; the highest logit counts."""
+    """A function from texts to logits. A long text is read in consecutive windows; the highest logit counts."""
     from tokenizers import Tokenizer
 
     session, tokenizer = _session(graph), Tokenizer.from_str(vocabulary)
@@ -45,7 +47,7 @@ def _text_scorer(graph: bytes, vocabulary: str, max_length: int, batch_size: int
         by_length = {}
         for row, text in enumerate(texts):
             whole = tokenizer.encode(text, add_special_tokens=False)
-            whole.truncate(room, stride=room // 8)
+            whole.truncate(room)
             framed = tokenizer.post_process(whole)
             for window in [framed, *framed.overflowing]:
                 by_length.setdefault(len(window), []).append((row, window.ids))
@@ -68,36 +70,57 @@ def _text_scorer(graph: bytes, vocabulary: str, max_length: int, batch_size: int
 
 
 class OnnxTextModel:
-    """A neural toxicity or emotion classifier.
+    """A neural toxicity or emotion classifier: a ``graph`` from token ids to one logit per class.
 
-    ``folder`` holds ``model.onnx`` (token ids in, one logit per class out), its ``tokenizer.json``,
-    and a ``config.json`` whose ``id2label`` names the classes. It is tried on one text when it is
-    loaded, so a broken checkpoint fails before any payment is read.
+    It is tried on one text when it is made, so a broken checkpoint fails before any payment is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_length: int = 512, batch_size: int = 64):
-        files = Folder(spark, folder)
-        absent = [name for name in CHECKPOINT_FILES if not files.find(name)]
-        if absent:
-            raise ModelError(f"the checkpoint {folder} lacks {', '.join(absent)}")
-        labels = json.loads(files.read_bytes("config.json")).get("id2label", {})
-        self.classes = [labels[number] for number in sorted(labels, key=int)]
-
-        parts = (files.read_bytes("model.onnx"), files.read_bytes("tokenizer.json").decode(), max_length, batch_size)
+    def __init__(
+        self,
+        spark: SparkSession,
+        graph: bytes,
+        tokenizer: str,
+        classes: Sequence[str],
+        window_tokens: int = DEFAULT_WINDOW,
+        batch_size: int = 64,
+    ):
+        self.classes, parts = list(classes), (graph, tokenizer, window_tokens, batch_size)
+        self.digest = hashlib.sha256(graph + repr((tokenizer, self.classes, window_tokens)).encode()).hexdigest()[:16]
         width = _text_scorer(*parts)(["hello"]).shape[1]
         if width != len(self.classes):
-            raise ModelError(f"the checkpoint {folder} gives {width} logits but names {len(self.classes)} classes")
+            raise ModelError(f"the checkpoint gives {width} logits but names {len(self.classes)} classes")
         shared = spark.sparkContext.broadcast(parts)
         self._logits = predict_batch_udf(
             lambda: _text_scorer(*shared.value), return_type=ArrayType(DoubleType()), batch_size=64 * batch_size
         )
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "OnnxTextModel":
+        """Load the ``CHECKPOINT_FILES``. The configuration has ``id2label``, and may have ``window_tokens``."""
+        files = Folder(spark, folder)
+        if absent := [name for name in CHECKPOINT_FILES if not files.has(name)]:
+            raise ModelError(f"the checkpoint {folder} lacks {', '.join(absent)}")
+        config, graph, tokenizer = map(files.read_bytes, CHECKPOINT_FILES)
+        config = json.loads(config)
+        labels = config.get("id2label", {})
+        classes = [labels[number] for number in sorted(labels, key=int)]
+        return cls(spark, graph, tokenizer.decode(), classes, config.get("window_tokens", DEFAULT_WINDOW))
+
+    @classmethod
+    def from_table(cls, checkpoints: DataFrame, name: str) -> "OnnxTextModel":
+        """Load the row of that ``checkpoint_name`` from a table with the layout of ``text_checkpoints``."""
+        row = checkpoints.where(checkpoints["checkpoint_name"] == name).first()
+        if absent := [part for part in ("graph", "tokenizer", "class_names") if not (row and row[part])]:
+            raise ModelError(f"the checkpoint {name} lacks {', '.join(absent)}")
+        window = row.window_tokens or DEFAULT_WINDOW
+        return cls(checkpoints.sparkSession, bytes(row.graph), row.tokenizer, row.class_names, window)
+
     def toxicity(self, text: Column) -> Signal:
         lacking = [name for name in TOXICITY_CLASSES if name not in self.classes]
         if lacking:
             raise ModelError(f"the toxicity checkpoint lacks the classes {', '.join(lacking)}")
         scores = {name: sigmoid(f"toxicity_logits[{self.classes.index(name)}]") for name in TOXICITY_CLASSES}
-        return Signal(per_text={"toxicity_logits": self._logits(text)}, results=scores)
+        return Signal(per_text={"toxicity_logits": self._logits(text)}, results=scores, costly=True)
 
     def emotion(self, text: Column) -> Signal:
         """The checkpoint may know fewer than the seven emotions; the others are then never predicted."""
@@ -105,7 +128,7 @@ class OnnxTextModel:
         if unknown:
             raise ModelError(f"the emotion checkpoint has the unknown classes {', '.join(unknown)}")
         label = name_of_largest("emotion_logits", self.classes)
-        return Signal(per_text={"emotion_logits": self._logits(text)}, results={"emotion": label})
+        return Signal(per_text={"emotion_logits": self._logits(text)}, results={"emotion": label}, costly=True)
 
 
 def _row_scorer(graph: bytes) -> Callable:

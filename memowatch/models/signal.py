@@ -29,6 +29,8 @@ class Signal:
     """SQL that is added up over the token rows of a text."""
     results: Mapping[str, str]
     """SQL for the columns that the caller receives."""
+    costly: bool = False
+    """Whether it pays to find the distinct texts first, and to join their results back."""
 
 
 class ToxicityModel(Protocol):

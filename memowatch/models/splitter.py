@@ -27,7 +27,7 @@ class WordSplitter:
 
     def split(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Set ``into`` to the non-null text ``column`` with a space inserted at every cut."""
-        costs = self._broadcast_costs
+        costs = self.costs
         if costs is None:
             return self._split_by_joining(checkpoint(rows), column, into)
 
@@ -39,7 +39,8 @@ class WordSplitter:
         return rows.withColumn(into, split_words(column))
 
     @SharedProperty
-    def _broadcast_costs(self) -> Broadcast | None:
+    def costs(self) -> Broadcast | None:
+        """Each word's cost, if the dictionary is small enough to broadcast."""
         table = collect_if_small(self.dictionary, max_broadcast_rows(self.dictionary.sparkSession))
         if table is None:
             return None

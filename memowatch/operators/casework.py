@@ -59,6 +59,23 @@ def transcripts(cases: DataFrame, deliveries: DataFrame, models: TextModels) ->
     return numbered.selectExpr(*PAIR, "earlier + 1 AS line_no", *payment, "toxicity")
 
 
+def with_case_files(scores: DataFrame, queue: DataFrame, lines: DataFrame, month: int) -> DataFrame:
+    """Labelled ``scores``, those of ``month`` with their place in the ``queue`` and their transcript's length."""
+    queued = queue.groupBy(*PAIR).agg(
+        F.expr("min(position) AS queue_position"),
+        F.expr("sort_array(collect_list(struct(evidence_no, txn_id))).txn_id AS evidence_txn_ids"),
+    )
+    files = queued.join(lines.groupBy(*PAIR).count(), PAIR, "full").withColumn("year_month", F.lit(month))
+    return scores.join(files, PAIR_MONTH, "left").selectExpr(
+        *PAIR_MONTH,
+        "label",
+        "probability_abuse",
+        "queue_position",
+        "evidence_txn_ids",
+        f"IF(year_month = {month}, coalesce(count, 0), NULL) AS transcript_lines",
+    )
+
+
 def by_sender(scores: DataFrame) -> DataFrame:
     """Roll pair scores up to senders, to find people who target several receivers."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR_MONTH, REPLY_PREFIX, lag_prefix
 from memowatch.errors import require_columns
 from memowatch.functions.calendar import month_index, shift_month
+from memowatch.functions.fragments import double_array
 from memowatch.operators.periods import Period
 from memowatch.operators.prepare import with_accounts
 from memowatch.operators.scaling import Scale, monthly_extremes
@@ -29,16 +30,17 @@ def period_features(
     carried: Sequence[str] = CARRIED_FEATURES,
     scale: Scale | None = None,
     compat: bool = False,
+    replies: bool = True,
 ) -> Features:
     """Scale the pair-months ``unscaled`` and build the feature table of ``period`` from them.
 
-    Without ``scale``, one is first fitted on all of them, so they should be stored or checkpointed.
+    They are read twice, so they should be stored or checkpointed: first to warn of the payments outside
+    the period and, unless ``scale`` is given, to fit one on all of them.
     """
-    if scale is None:
-        extremes = monthly_extremes(unscaled).collect()
-        period.warn_of_payments_outside({row.year_month: row.payments for row in extremes})
-        scale = Scale.from_extremes(extremes)
-    table = feature_table(scale.apply(unscaled), [period.year_month], period.lag, carried, compat)
+    extremes = monthly_extremes(unscaled).collect()
+    period.warn_of_payments_outside({row.year_month: row.payments for row in extremes})
+    scale = scale or Scale.from_extremes(extremes)
+    table = feature_table(scale.apply(unscaled), [period.year_month], period.lag, carried, compat, replies)
     return Features(table, period, scale)
 
 
@@ -48,10 +50,12 @@ def feature_table(
     lag: int,
     carried: Sequence[str] = CARRIED_FEATURES,
     compat: bool = False,
+    replies: bool = True,
 ) -> DataFrame:
     """The rows of ``months`` (None for all), with copies of the ``carried`` features.
 
-    ``recip_X`` is X of the reverse pair in the same month, or the pair's own X with ``compat``.
+    ``recip_X`` is X of the reverse pair in the same month, or the pair's own X with ``compat``;
+    without ``replies`` there are no such columns.
     ``month_min<k>_X`` is X of the same pair ``k`` calendar months earlier. An absent row gives 0;
     a silent month is never replaced by an older one.
 
@@ -71,7 +75,7 @@ def feature_table(
         return f"first(carried) OVER (PARTITION BY account_low, account_high ORDER BY step {frame})"
 
     reverse = f"IF(sender_id = receiver_id, carried, coalesce({at_distance(-1)}, {at_distance(1)}))"
-    sources = {REPLY_PREFIX: "carried" if compat else reverse}
+    sources = {REPLY_PREFIX: "carried" if compat else reverse} if replies else {}
     sources.update({lag_prefix(back): at_distance(-4 * back) for back in range(1, lag + 1)})
 
     step = 4 * month_index(F.col("year_month")) + F.expr("int(sender_id > receiver_id)")
@@ -91,3 +95,10 @@ def pack_copies(features: DataFrame) -> DataFrame:
     own = [*PAIR_MONTH, *MONTHLY_FEATURES]
     copies = sorted(set(features.columns) - set(own))
     return features.selectExpr(*own, f"array({', '.join(copies)}) AS copied_features")
+
+
+def pack_usual_features(features: DataFrame, further: Sequence[str]) -> DataFrame:
+    """Fold all but the keys and the ``further`` columns into ``own_features`` and ``copied_features``, by name."""
+    copies = sorted(set(features.columns) - {*PAIR_MONTH, *MONTHLY_FEATURES, *further})
+    packed = {"own_features": double_array(sorted(MONTHLY_FEATURES)), "copied_features": double_array(copies)}
+    return features.withColumns({name: F.expr(sql) for name, sql in packed.items()}).drop(*MONTHLY_FEATURES, *copies)

@@ -92,7 +92,7 @@ def trailing_activity(scored: DataFrame, days: int = 30) -> DataFrame:
 
 
 def first_triggers(hostile: DataFrame, messages: int = 3, within: str = "168 hours") -> DataFrame:
-    """Per pair, the first of its ``hostile`` payments that completes ``messages`` of them ``within`` a span.
+    """Per pair, the ``trigger``: the first of its ``hostile`` payments to complete ``messages`` ``within`` a span.
 
     A time slot of that span with enough payments holds a trigger among its first ``messages``, so
     later payments of a slot can never be the first trigger and need not be sorted together.
@@ -100,14 +100,9 @@ def first_triggers(hostile: DataFrame, messages: int = 3, within: str = "168 hou
     slotted = hostile.withColumn("slot", time_slot("tx_date", within))
     earliest = first_per_group(slotted, [*PAIR, "slot"], IN_TIME_ORDER, messages, "place")
     span_start = F.lag("tx_date", messages - 1).over(Window.partitionBy(*PAIR).orderBy(*IN_TIME_ORDER))
-    triggers = (
+    return (
         earliest.withColumn("span", F.col("tx_date") - span_start)
         .where(F.col("span") <= interval(within))
         .groupBy(*PAIR)
-        .agg(F.min(F.struct(*IN_TIME_ORDER)).alias("first"))
-        .selectExpr(*PAIR, "first.txn_id AS trigger_txn_id", "first.tx_date AS triggered_at")
-    )
-    totals = hostile.groupBy(*PAIR).agg(
-        F.count("*").alias("hostile_payments"), F.max("tx_date").alias("last_hostile_at")
+        .agg(F.min(F.struct(*IN_TIME_ORDER)).alias("trigger"))
     )
-    return triggers.join(totals, PAIR)

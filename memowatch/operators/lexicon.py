@@ -14,6 +14,8 @@ from memowatch.session import checkpoint
 # A context is a neighbouring word at one of these distances.
 OFFSETS = (-2, -1, 1, 2)
 CONTEXT = ["offset", "neighbour"]
+# Added to every word's uses, so that one or two coincidences are little evidence.
+PRIOR_USES = 6
 
 
 def lexicon_candidates(
@@ -22,8 +24,8 @@ def lexicon_candidates(
     weights: DataFrame,
     classes: Sequence[str] = ("insult", "threat"),
     seed_weight: float = 3.0,
-    min_uses: int = 3,
-    min_evidence: float = 0.25,
+    min_uses: int = 1,
+    min_evidence: float = 0.0,
 ) -> DataFrame:
     """Words without any weight in the model that are used like its known insults and threats.
 
@@ -44,8 +46,7 @@ def lexicon_candidates(
     candidate = ["token", "class_name", "uses"]
     overlaps = join_skewed(unknown, centres, CONTEXT).groupBy(*candidate).agg(F.expr("sum(value * centre) AS overlap"))
     beside_seeds = join_skewed(unknown, seeds.withColumnRenamed("token", "neighbour"), ["neighbour"])
-    # The added uses keep a rare word from qualifying on one or two coincidences.
-    company = beside_seeds.groupBy(*candidate).agg(F.expr(f"least(sum(count) / (uses + {2 * min_uses}), 1) AS company"))
+    company = beside_seeds.groupBy(*candidate).agg(F.expr(f"least(sum(count) / (uses + {PRIOR_USES}), 1) AS company"))
     per_class = (
         centres.groupBy("class_name")
         .agg(F.expr("sqrt(sum(centre * centre)) AS length"))
@@ -62,6 +63,7 @@ def lexicon_candidates(
             *candidate,
             "similarity",
             "company",
+            "evidence",
             "evidence * typical_weight AS proposed_weight",
             "listed IS TRUE AS in_dictionary",
         )

@@ -92,6 +92,11 @@ def months_present(rows: DataFrame) -> list[int]:
     return sorted(row.year_month for row in rows.select("year_month").distinct().collect())
 
 
+def payments_by_month(deliveries: DataFrame) -> dict[int, int]:
+    """How many payments each month has; a redelivery is not counted."""
+    return dict(once(deliveries, "year_month").groupBy("year_month").count().collect())
+
+
 def scorable_months(months: Collection[int], lag: int) -> list[int]:
     """Those of ``months`` whose ``lag`` preceding months are among them too."""
     return sorted(month for month in months if Period(month, lag).is_covered_by(months))
@@ -99,7 +104,7 @@ def scorable_months(months: Collection[int], lag: int) -> list[int]:
 
 def audit_windows(deliveries: DataFrame, requests: Mapping[str, Request]) -> DataFrame:
     """Per named request that matches a month: its window, and the payments and pairs outside it."""
-    payments = dict(once(deliveries, "year_month").groupBy("year_month").count().collect())
+    payments = payments_by_month(deliveries)
     periods = {name: period for name, request in requests.items() if (period := request.latest_match(payments))}
     scored = {period.year_month for period in periods.values()}
     activity = [F.expr(f"any(year_month = {m}) AS in_{m}") for m in scored]

@@ -16,11 +16,12 @@ from memowatch.session import checkpoint
 IS_COMPLETE = "sender_id IS NOT NULL AND receiver_id IS NOT NULL AND tx_date IS NOT NULL"
 
 
-def as_payments(table: DataFrame, date_format: str | None = None) -> DataFrame:
+def as_payments(table: DataFrame, date_format: str | None = None, keep: Sequence[Column] = ()) -> DataFrame:
     """Accept any table with the five payment columns: type ``tx_date`` and supply ``txn_id``.
 
     Rows that share a given ``txn_id`` must be copies of each other. Without that column every row
-    is a payment of its own; its generated id is checkpointed so that a retried task cannot change it.
+    is a payment of its own; its generated id is checkpointed, with the five columns and those to
+    ``keep``, so that a retried task cannot change it.
     """
     require_columns(table.columns, REQUIRED_COLUMNS, "the payments")
     types = dict(table.dtypes)
@@ -32,7 +33,7 @@ def as_payments(table: DataFrame, date_format: str | None = None) -> DataFrame:
         table = table.withColumn("tx_date", F.col("tx_date").cast("timestamp_ntz"))
     if "txn_id" in types:
         return table
-    return checkpoint(table.select(F.monotonically_increasing_id().alias("txn_id"), *REQUIRED_COLUMNS))
+    return checkpoint(table.select(F.monotonically_increasing_id().alias("txn_id"), *REQUIRED_COLUMNS, *keep))
 
 
 def usable_deliveries(payments: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
@@ -64,11 +65,11 @@ def once(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     return deliveries.select("txn_id", *columns).distinct()
 
 
-def incomplete_deliveries(payments: DataFrame) -> DataFrame:
+def incomplete_deliveries(payments: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
     """The rows that :func:`usable_deliveries` leaves out, with the names of their empty columns."""
     lacking = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in [*PAIR, "tx_date"])
-    return payments.where(f"NOT ({IS_COMPLETE})").selectExpr(
-        "txn_id", *REQUIRED_COLUMNS, f"concat_ws(',', {lacking}) AS missing"
+    return payments.where(f"NOT ({IS_COMPLETE})").select(
+        "txn_id", *REQUIRED_COLUMNS, F.expr(f"concat_ws(',', {lacking}) AS missing"), *extra
     )
 
 

@@ -1,7 +1,6 @@
 """From payments to one row of features per sender, receiver and month."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -11,31 +10,56 @@ from memowatch.columns import DAY_FEATURES, MONTHLY_STATISTICS, PAIR, PAIR_MONTH
 from memowatch.functions.fragments import aggregate, quantile_of_sorted
 from memowatch.models.text_models import TextModels
 from memowatch.operators.ordered import exact_quantiles
-from memowatch.operators.signals import Family, with_signals
-from memowatch.operators.skew import HotKeys
-from memowatch.session import checkpoint, concurrently
+from memowatch.operators.periods import months_present
+from memowatch.operators.signals import Family, Reading, with_signals
+from memowatch.operators.skew import HotKeys, collect_if_small
+from memowatch.session import checkpoint, concurrently, max_broadcast_rows, max_group_rows
 
 Statistics = Mapping[str, Sequence[str]]
 
 QUANTILE_SHARES = {"median": 0.5, "percentile": 0.75}
 
 
-def pair_months(deliveries: DataFrame, models: TextModels, compat: bool = False) -> DataFrame:
-    """The 39 unscaled features of every pair-month, from usable deliveries.
+class PairMonths:
+    """The ``months`` of usable deliveries, known after one scan of their keys, and their :meth:`features`.
 
-    Ordinary pair-months take one shuffle in all: the narrow input rows are partitioned by
-    pair, and dropping redeliveries, scoring the texts and aggregating all reuse that.
+    That scan also finds the hot pair-months. ``extra`` names further columns whose means are wanted.
     """
-    texts = deliveries.select("txn_id", *PAIR_MONTH, "tx_day", "amount", "tx_description")
-    score = partial(with_signals, models=models, compat=compat)
-    # The models load, and the usual plan is built, while the group sizes are being counted.
-    hot, everything = concurrently(
-        texts.sparkSession, lambda: HotKeys.find(texts, PAIR_MONTH), lambda: score(texts, partition_by=PAIR)
-    )
-    if not hot:
-        return _summarise_both(everything, None, MONTHLY_STATISTICS)
-    ordinary = score(hot.other_rows(texts), partition_by=PAIR)
-    return _summarise_both(ordinary, score(hot.hot_rows(texts)), MONTHLY_STATISTICS)
+
+    def __init__(self, deliveries: DataFrame, models: TextModels, compat: bool = False, extra: Sequence[str] = ()):
+        texts = deliveries.select("txn_id", *PAIR_MONTH, "tx_day", "amount", *extra, "tx_description")
+        self._statistics = MONTHLY_STATISTICS | dict.fromkeys(extra, ["mean"])
+        (self.months, self._hot), self._reading = concurrently(
+            texts.sparkSession, lambda: _months_and_hot_keys(texts), lambda: Reading(texts, models, compat=compat)
+        )
+
+    def features(self) -> DataFrame:
+        """The unscaled features of every pair-month.
+
+        Ordinary pair-months take one shuffle in all: the narrow input rows are partitioned by
+        pair, and dropping redeliveries, scoring the texts and aggregating all reuse that.
+        """
+        reading, hot = self._reading, self._hot
+        ordinary = reading.measured(hot.other_rows(reading.rows), partition_by=PAIR)
+        crowded = reading.measured(hot.hot_rows(reading.rows)) if hot else None
+        return _summarise_both(ordinary, crowded, self._statistics)
+
+
+def pair_months(deliveries: DataFrame, models: TextModels, compat: bool = False) -> DataFrame:
+    """The 39 unscaled features of every pair-month, from usable deliveries."""
+    return PairMonths(deliveries, models, compat).features()
+
+
+def _months_and_hot_keys(deliveries: DataFrame) -> tuple[list[int], HotKeys]:
+    spark = deliveries.sparkSession
+    if_hot = [f"IF(count > {max_group_rows(spark)}, {name}, NULL) AS {name}" for name in PAIR]
+    notable = deliveries.groupBy(*PAIR_MONTH).count().selectExpr(*if_hot, "year_month").distinct()
+    found = collect_if_small(notable, max_broadcast_rows(spark))
+    if found is None:
+        return months_present(deliveries), HotKeys.find(deliveries, PAIR_MONTH)
+    hot = found.drop_null()
+    values = F.broadcast(spark.createDataFrame(hot, notable.schema)) if len(hot) else None
+    return sorted(found["year_month"].unique().to_pylist()), HotKeys(PAIR_MONTH, values)
 
 
 def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS, unique: bool = False) -> DataFrame:

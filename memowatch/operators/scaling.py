@@ -72,8 +72,10 @@ class Scale:
     def _scaled(self, column: str) -> str:
         if column not in MONTHLY_FEATURES:
             return column
-        if column not in SCALED_FEATURES:
-            return unscaled(column)
+        return self.formula(column) if column in SCALED_FEATURES else unscaled(column)
+
+    def formula(self, column: str) -> str:
+        """SQL for the scaled value of one feature."""
         if self.is_constant(column):
             return "0D"
         low, high = self.bounds[column]
@@ -93,3 +95,10 @@ def monthly_extremes(pair_months: DataFrame) -> DataFrame:
 def on_own_scale(pair_months: DataFrame) -> DataFrame:
     """Scale pair-months by their own extremes. They are read twice, so they should be stored or checkpointed."""
     return Scale.fit(pair_months).apply(pair_months)
+
+
+def min_max_scaled(pair_months: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Scale further ``columns``, which no stored scale knows, by their own extremes."""
+    extremes = pair_months.selectExpr(*(f"array(min({name}), max({name})) AS {name}" for name in columns)).first()
+    scale = Scale(extremes.asDict(), fitted_rows=0)
+    return pair_months.withColumns({name: F.expr(scale.formula(name)) for name in columns})

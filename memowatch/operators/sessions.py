@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memowatch.columns import ACCOUNTS, IN_TIME_ORDER, PAIR
-from memowatch.functions.calendar import interval, time_slot
-from memowatch.functions.fragments import double, sigmoid
+from memowatch.functions.calendar import interval, time_slot, year_month
+from memowatch.functions.fragments import aggregate, double, sigmoid
 from memowatch.models.signal import measure
 from memowatch.models.splitter import WordSplitter
 from memowatch.models.token_weights import TokenWeightModel
@@ -20,6 +20,8 @@ from memowatch.operators.skew import HotKeys
 # A longer silence than this ends a burst or a conversation.
 PAUSE = "30 minutes"
 BURST = [*PAIR, "started_at"]
+# How the columns of a conversation follow from those of its pieces.
+CONVERSATION = {"started_at": "min", "ended_at": "max", "payments_from_low": "sum", "payments_from_high": "sum"}
 
 
 def bursts(deliveries: DataFrame, splitter: WordSplitter, model: TokenWeightModel) -> DataFrame:
@@ -87,22 +89,22 @@ def conversation_pieces(payments: DataFrame) -> DataFrame:
         F.expr("max(tx_date) AS ended_at"),
         F.expr("count_if(sender_id = account_low) AS payments_from_low"),
         F.expr("count_if(sender_id = account_high) AS payments_from_high"),
-    ).drop("slot")
+    ).select(*ACCOUNTS, *CONVERSATION, year_month("started_at").alias("year_month"))
 
 
-def merge_conversations(pieces: DataFrame) -> DataFrame:
-    """Join pieces, or whole conversations, that overlap or lie within a pause of each other."""
-    in_order = Window.partitionBy(*ACCOUNTS).orderBy("started_at", "ended_at")
+def merge_conversations(pieces: DataFrame, within: str) -> DataFrame:
+    """Join pieces, or whole conversations, that agree in ``within`` and lie at most a pause apart."""
+    in_order = Window.partitionBy(*ACCOUNTS, within).orderBy("started_at", "ended_at")
     silence = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("after_pause", silence > interval(PAUSE))
-        .withColumn("conversation", F.count_if("after_pause").over(in_order))
-        .groupBy(*ACCOUNTS, "conversation")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(payments_from_low) AS payments_from_low"),
-            F.expr("sum(payments_from_high) AS payments_from_high"),
-        )
-        .drop("conversation")
+    numbered = pieces.withColumn("after_pause", silence > interval(PAUSE)).withColumn(
+        "conversation", F.count_if("after_pause").over(in_order)
     )
+    totals = {name: f"{merge}({name})" for name, merge in CONVERSATION.items()}
+    return aggregate(numbered, [*ACCOUNTS, within, "conversation"], totals).drop("conversation")
+
+
+def across_month_ends(monthly: DataFrame) -> DataFrame:
+    """Whole conversations from those of single months. Only the few near a month's end are sorted together."""
+    near_end = year_month(F.col("started_at") - interval(PAUSE)) != year_month(F.col("ended_at") + interval(PAUSE))
+    marked = monthly.withColumn("alone", F.when(~near_end, F.col("started_at")))
+    return merge_conversations(marked, within="alone").drop("alone")

@@ -18,7 +18,7 @@ from memowatch.models.text_models import TextModels
 from memowatch.models.text_statistics import text_statistics
 from memowatch.operators.cleaning import with_clean_description
 from memowatch.operators.skew import join_skewed
-from memowatch.session import checkpoint, concurrently
+from memowatch.session import SharedProperty, checkpoint, concurrently
 
 # The score from which a message counts as hostile, and a pair as flagged.
 ALERT_THRESHOLD = 0.5
@@ -44,53 +44,80 @@ ENRICHED_COLUMNS = [
 ]
 
 
+class Reading:
+    """Texts, and the models that are to read them. Setting it up reads the models but no text."""
+
+    def __init__(
+        self,
+        texts: DataFrame,
+        models: TextModels,
+        families: Sequence[Family] = tuple(Family),
+        compat: bool = False,
+        bulky: Sequence[str] = (),
+    ):
+        raw, clean = F.col("tx_description"), F.col("processed_description")
+        cleans = Family.TOXICITY in families or Family.EMOTION in families
+
+        def cleaned(rows: DataFrame) -> DataFrame:
+            return with_clean_description(rows, models.splitter, compat) if cleans else rows
+
+        def of_clean_text() -> list[Signal]:
+            toxicity = [models.toxicity.toxicity(clean)] if Family.TOXICITY in families else []
+            return toxicity + ([models.emotion.emotion(clean)] if Family.EMOTION in families else [])
+
+        def of_raw_text() -> list[Signal]:
+            statistics = [text_statistics(raw, compat)] if Family.STATISTICS in families else []
+            return statistics + ([models.sentiment.sentiment(raw)] if Family.SENTIMENT in families else [])
+
+        # A model reads its table when it is first used, so the models are set up side by side.
+        _, self._of_clean_text, self._of_raw_text = concurrently(
+            texts.sparkSession, lambda: cleans and models.splitter.costs, of_clean_text, of_raw_text
+        )
+        self._texts, self._cleaned, self._families, self._bulky = texts, cleaned, families, bulky
+        self._costly = any(signal.costly for signal in self._of_clean_text)
+
+    @SharedProperty
+    def rows(self) -> DataFrame:
+        """The texts. If a model is costly they carry its results, computed once per distinct cleaned text."""
+        if not self._costly:
+            return self._texts
+        keyed = self._cleaned(self._texts).withColumn("clean_digest", F.unhex(F.sha2("processed_description", 256)))
+        keyed, tasks = checkpoint(keyed), int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Few bytes take long to score, so the number of tasks is fixed and not left to follow their size.
+        distinct = keyed.select("clean_digest", "processed_description").distinct().repartition(tasks, "clean_digest")
+        scored = checkpoint(measure(distinct, ["clean_digest"], *self._of_clean_text))
+        return join_skewed(keyed, scored, ["clean_digest"]).drop("clean_digest")
+
+    def measured(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """The signals of some or all of :attr:`rows`, each repeated row once.
+
+        With ``partition_by``, which must have no hot keys, there is just the one shuffle by those columns.
+        Cleaning comes before it, because Spark forgets a partitioning at a Python step.
+        """
+        keep = [name for name in rows.columns if name not in ("tx_description", "processed_description")]
+        rows, signals = rows if partition_by else rows.distinct(), self._of_raw_text
+        if not self._costly:
+            rows, signals = self._cleaned(rows), self._of_clean_text + signals
+        if partition_by:
+            rows = rows.repartition(*partition_by).distinct()
+        measured = measure(rows, keep, *signals, bulky=self._bulky)
+        return with_emotion_flags(measured) if Family.EMOTION in self._families else measured
+
+
 def with_signals(
     texts: DataFrame,
     models: TextModels,
     families: Sequence[Family] = tuple(Family),
     compat: bool = False,
     bulky: Sequence[str] = (),
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of ``families``; emotion also brings its label, and sentiment ``neu`` and ``pos``.
 
     Statistics and sentiment read the raw description, toxicity and emotion the cleaned one; name
     either in ``bulky`` to keep it. No payment is ever dropped: a model that fails stops the job.
-
-    There is one shuffle, to drop repeated rows. It goes by ``partition_by`` if given, which must
-    have no hot keys. Cleaning comes before it, because Spark forgets a partitioning at a Python step.
     """
-    keep = [name for name in texts.columns if name != "tx_description"]
-    raw, clean = F.col("tx_description"), F.col("processed_description")
-
-    def payments() -> DataFrame:
-        rows = texts
-        if Family.TOXICITY in families or Family.EMOTION in families:
-            rows = with_clean_description(rows, models.splitter, compat)
-        if not (Family.STATISTICS in families or Family.SENTIMENT in families or "tx_description" in bulky):
-            rows = rows.drop("tx_description")
-        return rows.repartition(*partition_by).distinct() if partition_by else rows.dropDuplicates(keep)
-
-    def of_clean_text() -> list[Signal]:
-        toxicity = [models.toxicity.toxicity(clean)] if Family.TOXICITY in families else []
-        return toxicity + ([models.emotion.emotion(clean)] if Family.EMOTION in families else [])
-
-    def of_raw_text() -> list[Signal]:
-        statistics = [text_statistics(raw, compat)] if Family.STATISTICS in families else []
-        return statistics + ([models.sentiment.sentiment(raw)] if Family.SENTIMENT in families else [])
-
-    # A model reads its table when it is first used, so the models are set up side by side.
-    rows, clean_signals, raw_signals = concurrently(texts.sparkSession, payments, of_clean_text, of_raw_text)
-    measured = measure(rows, keep, *clean_signals, *raw_signals, bulky=bulky)
-    return with_emotion_flags(measured) if Family.EMOTION in families else measured
-
-
-def with_signals_per_text(texts: DataFrame, models: TextModels, families: Sequence[Family]) -> DataFrame:
-    """As :func:`with_signals`, but scoring each distinct description once: worth a join if a model is costly."""
-    keyed = texts.withColumn("digest", F.sha2("tx_description", 256))
-    scored = checkpoint(with_signals(keyed.select("digest", "tx_description").distinct(), models, families))
-    payments = checkpoint(keyed.drop("tx_description").distinct())
-    return join_skewed(payments, scored, ["digest"]).drop("digest")
+    reading = Reading(texts, models, families, compat, bulky)
+    return reading.measured(reading.rows)
 
 
 def with_emotion_flags(rows: DataFrame) -> DataFrame:

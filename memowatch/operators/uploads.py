@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR, REQUIRED_COLUMNS
 from memowatch.functions.amounts import parse_amount
-from memowatch.functions.csv_fields import raw_fields, strict_id, strict_time, unquote
+from memowatch.functions.csv_fields import FIELD, raw_fields, strict_id, strict_time, unquote
 from memowatch.functions.fragments import text_array
 from memowatch.operators.skew import join_skewed
 from memowatch.session import checkpoint
@@ -37,7 +37,7 @@ def check_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def named_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
+def named_fields(records: DataFrame, headers: DataFrame, pattern: str = FIELD) -> DataFrame:
     """The data records of the files in ``headers``, with the five payment columns as unquoted text."""
 
     def field(name: str) -> Column:
@@ -46,7 +46,7 @@ def named_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.select("file_name", "header_valid", "width", "places")
     return (
         join_skewed(records.where("record_no <> 0"), layouts, ["file_name"])
-        .withColumn("fields", raw_fields(F.col("record")))
+        .withColumn("fields", raw_fields(F.col("record"), pattern))
         .withColumns({name: field(name) for name in REQUIRED_COLUMNS})
         .withColumn("malformed", F.expr("fields IS NULL OR size(fields) <> width"))
     )

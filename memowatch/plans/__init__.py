@@ -1,5 +1,7 @@
 """The jobs. Each takes a session and a folder of input tables, and returns a DataFrame.
 
+A :class:`memowatch.Tables` can stand in for the folder, to choose neural text models or stored features.
+A ``classifier`` is a name in ``model_weights``, the path of a saved or imported one, or the object itself.
 A job that stores its result takes ``output``; without it, a new place in the shared folder is used.
 
 The descriptions of the jobs use these words:

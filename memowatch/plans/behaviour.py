@@ -8,117 +8,117 @@ from memowatch.operators.prepare import once
 from memowatch.operators.quality import signal_report
 from memowatch.operators.signals import Family
 from memowatch.plans.shared import scored_payments
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 
 
-def receiver_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def receiver_exposure(spark: SparkSession, folder: Source) -> DataFrame:
     """Per receiver and month, how many people send hostile messages, and how many of them are new.
 
     Only months with a hostile payment from another account get a row. A sender is new in the month
     of its first hostile payment to that receiver.
     """
-    return hostility.exposure(scored_payments(Tables(spark, folder)))
+    return hostility.exposure(scored_payments(Tables.at(spark, folder)))
 
 
-def escalating_relationships(spark: SparkSession, folder: str) -> DataFrame:
+def escalating_relationships(spark: SparkSession, folder: Source) -> DataFrame:
     """Pairs whose hostile messages increase over three calendar months in a row.
 
     A row is the last of the three months, with all three counts and its highest threat score.
     A silent month counts as 0.
     """
-    return hostility.escalations(scored_payments(Tables(spark, folder)))
+    return hostility.escalations(scored_payments(Tables.at(spark, folder)))
 
 
-def hostile_spells(spark: SparkSession, folder: str) -> DataFrame:
+def hostile_spells(spark: SparkSession, folder: Source) -> DataFrame:
     """Unbroken runs of months with hostile messages, and the pauses between them.
 
     A row is one run of one pair, even if it lasted a single month. ``quiet_months_before`` is null
     for the pair's first.
     """
-    return hostility.spells(scored_payments(Tables(spark, folder)))
+    return hostility.spells(scored_payments(Tables.at(spark, folder)))
 
 
-def rolling_activity(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+def rolling_activity(spark: SparkSession, folder: Source, days: int = 30) -> DataFrame:
     """Each pair's contact over a trailing 30 days, free of calendar-month boundaries.
 
     A row is a day on which the pair has a payment. Its counts and mean toxicity cover the ``days``
     calendar days that end with it.
     """
-    return hostility.trailing_activity(scored_payments(Tables(spark, folder)), days)
+    return hostility.trailing_activity(scored_payments(Tables.at(spark, folder)), days)
 
 
-def monthly_signal_report(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_signal_report(spark: SparkSession, folder: Source) -> DataFrame:
     """Volume and toxicity by month and emotion, with subtotals and a grand total.
 
     Month 0 stands for all months and emotion 'all' for all emotions. Distinct pairs and the 75th
     percentile of toxicity are exact at every level, so they do not add up.
     """
-    return signal_report(scored_payments(Tables(spark, folder), Family.EMOTION))
+    return signal_report(scored_payments(Tables.at(spark, folder), Family.EMOTION))
 
 
-def hostile_networks(spark: SparkSession, folder: str) -> DataFrame:
+def hostile_networks(spark: SparkSession, folder: Source) -> DataFrame:
     """Groups of accounts linked by hostile messages, so that serial and group harassment is seen whole.
 
     A row is an account that sent another a hostile payment or received one. Accounts joined by any
     chain of such payments share a ``network_id``, which is the smallest id among them.
     """
-    return graph.networks(scored_payments(Tables(spark, folder)))
+    return graph.networks(scored_payments(Tables.at(spark, folder)))
 
 
-def risk_propagation(spark: SparkSession, folder: str, steps: int = 10) -> DataFrame:
+def risk_propagation(spark: SparkSession, folder: Source, steps: int = 10) -> DataFrame:
     """How close each account is to confirmed abusive senders in the payment graph.
 
     ``proximity`` is personalised PageRank after ``steps`` steps and sums to 1. A high value in an
     account that is not itself a ``confirmed_sender`` is a lead on a second account.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return graph.proximity(tables.deliveries, tables.verdicts, steps)
 
 
-def message_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def message_bursts(spark: SparkSession, folder: Source) -> DataFrame:
     """Rapid runs of payments joined into one message and scored, catching insults spread over several.
 
     A row is two or more payments of a pair with no pause above 30 minutes. Compare ``joined_toxicity``,
     the score of their cleaned texts read together, with ``max_toxicity``, the highest of any one.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return sessions.bursts(tables.deliveries, tables.text_models.splitter, tables.text_models.toxicity)
 
 
-def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_counts(spark: SparkSession, folder: Source) -> DataFrame:
     """The payments of every pair per calendar day: their number, their sum, and the first and last time."""
-    return contact.daily_totals(once(Tables(spark, folder).deliveries, *PAIR, "tx_day", "tx_date", "amount"))
+    return contact.daily_totals(once(Tables.at(spark, folder).deliveries, *PAIR, "tx_day", "tx_date", "amount"))
 
 
-def low_value_messaging(spark: SparkSession, folder: str, min_messages: int = 5) -> DataFrame:
+def low_value_messaging(spark: SparkSession, folder: Source, min_messages: int = 5) -> DataFrame:
     """Pairs that use tiny payments as a messaging channel, and whether the receiver answers.
 
     A message is a payment to another account that has a text and an amount above 0 and up to 1.
     A row is a pair-month with ``min_messages`` of them; ``replies`` counts any payment back.
     """
-    return contact.low_value_channels(Tables(spark, folder).deliveries, min_messages)
+    return contact.low_value_channels(Tables.at(spark, folder).deliveries, min_messages)
 
 
-def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+def reply_latency(spark: SparkSession, folder: Source) -> DataFrame:
     """For every payment, the receiver's next payment back and how long it took.
 
     Both are null if none ever came. One reply can answer many payments; self-payments are left out.
     """
-    return contact.next_replies(Tables(spark, folder).deliveries)
+    return contact.next_replies(Tables.at(spark, folder).deliveries)
 
 
-def unanswered_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def unanswered_streaks(spark: SparkSession, folder: Source) -> DataFrame:
     """How many payments in a row each sender makes without any payment back.
 
     A row is a pair of two accounts, with its number of such streaks, the longest and when it began,
     and the ``open_streak`` that is still unanswered.
     """
-    return contact.streaks(Tables(spark, folder).deliveries)
+    return contact.streaks(Tables.at(spark, folder).deliveries)
 
 
-def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_senders(spark: SparkSession, folder: Source) -> DataFrame:
     """About how many people pay each receiver per month and per three months: businesses stand out.
 
     ``payments`` is exact. The two numbers of senders have a standard error below 1%.
     """
-    return contact.sender_counts(Tables(spark, folder).deliveries)
+    return contact.sender_counts(Tables.at(spark, folder).deliveries)

@@ -1,111 +1,121 @@
 """What the people who look into cases need from the latest month's scores.
 
-Unless a job says otherwise, the scores are those of ``abuse_scores_long``. Where pairs or messages
+Unless a job is given a classifier, the scores are those of ``abuse_scores_long``. Where pairs or messages
 are put in order, scores that agree to nine decimals tie, and the smaller id comes first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.columns import PAIR, PROBABILITIES
+from memowatch.models.classifiers import Classifier
 from memowatch.operators import casework, follow_up
 from memowatch.operators.prepare import dated_in_months
 from memowatch.operators.scoring import explain_scores
 from memowatch.plans.shared import latest_features, latest_scores, latest_scores_by_model
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 
 
-def top_relationships(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def top_relationships(spark: SparkSession, folder: Source, count: int = 5) -> DataFrame:
     """The pairs that each stored model finds most likely to be abusive.
 
     There are ``count`` rows for the 'long' model and as many for 'short', numbered in ``position``.
     """
-    long, short = (casework.top_pairs(scores, count) for scores in latest_scores_by_model(Tables(spark, folder)))
+    long, short = (casework.top_pairs(scores, count) for scores in latest_scores_by_model(Tables.at(spark, folder)))
     return long.union(short).select("model_name", "position", *PAIR, *PROBABILITIES)
 
 
-def model_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+def model_disagreements(spark: SparkSession, folder: Source) -> DataFrame:
     """The pairs that only one of the two stored models flags: what a team misses by running just the other.
 
     ``flagged_by`` is 'short' where the latest month alone looks abusive, and 'long' where it takes the
     earlier months to see it. Both probabilities are given.
     """
-    return casework.disagreements(*latest_scores_by_model(Tables(spark, folder)))
+    return casework.disagreements(*latest_scores_by_model(Tables.at(spark, folder)))
 
 
 def review_queue_evidence(
-    spark: SparkSession, folder: str, output: str | None = None, pairs: int = 100, messages: int = 3
+    spark: SparkSession,
+    folder: Source,
+    output: str | None = None,
+    pairs: int = 100,
+    messages: int = 3,
+    classifier: Classifier | str = "long",
 ) -> DataFrame:
     """Store the highest-ranked pairs in order, each with its most toxic messages.
 
     A row is one payment of the scored month, with its text as written. ``position`` numbers the
     ``pairs`` and ``evidence_no`` the up to ``messages`` payments of each.
     """
-    tables = Tables(spark, folder)
-    scores, period = latest_scores(tables)
+    tables = Tables.at(spark, folder)
+    scores, period = latest_scores(tables, classifier)
     month = dated_in_months(tables.deliveries, period.year_month, period.year_month)
     queue = casework.queue_with_evidence(scores, month, tables.text_models, pairs, messages)
     return Output.at(spark, output, "queue").write(queue.orderBy("position", "evidence_no"))
 
 
-def score_explanations(spark: SparkSession, folder: str, reasons: int = 3) -> DataFrame:
+def score_explanations(spark: SparkSession, folder: Source, reasons: int = 3) -> DataFrame:
     """The features that push each pair's score up most.
 
     A feature's ``contribution`` is its scaled value times its weight. Only positive ones are listed,
     largest first in ``reason_no``, so a pair may have fewer than ``reasons`` rows.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return explain_scores(latest_features(tables, "long").table, tables.classifier("long"), reasons)
 
 
-def case_transcripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def case_transcripts(
+    spark: SparkSession, folder: Source, output: str | None = None, classifier: Classifier | str = "long"
+) -> DataFrame:
     """Store the two-way message history of every flagged pair over the scored months, case by case.
 
     ``sender_id`` and ``receiver_id`` name the case. Its payments are numbered by time in ``line_no``,
     and ``direction`` says whether the flagged sender 'sent' one or got it as a 'reply'.
     """
-    tables = Tables(spark, folder)
-    scores, period = latest_scores(tables)
+    tables = Tables.at(spark, folder)
+    scores, period = latest_scores(tables, classifier)
     months = dated_in_months(tables.deliveries, period.first_month, period.year_month)
     lines = casework.transcripts(casework.flagged(scores), months, tables.text_models)
     return Output.at(spark, output, "transcripts").write(lines.orderBy(*PAIR, "line_no"))
 
 
-def sender_risk_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def sender_risk_rollup(spark: SparkSession, folder: Source, classifier: Classifier | str = "long") -> DataFrame:
     """Pair scores rolled up to senders, to find people who target several receivers.
 
     Per sender: how many other accounts it paid, how many of those pairs are flagged, and its highest
     score with the receiver concerned.
     """
-    scores, _ = latest_scores(Tables(spark, folder))
+    scores, _ = latest_scores(Tables.at(spark, folder), classifier)
     return casework.by_sender(scores)
 
 
-def review_audit_sample(spark: SparkSession, folder: str, per_band: int = 20, seed: int = 0) -> DataFrame:
+def review_audit_sample(
+    spark: SparkSession, folder: Source, per_band: int = 20, seed: int = 0, classifier: Classifier | str = "long"
+) -> DataFrame:
     """A random sample of pairs from every score band, to estimate the abuse that the model misses.
 
     The bands are the tenths of the score range. A drawn pair stands for ``weight`` pairs of its band.
     The same ``seed`` always draws the same pairs.
     """
-    scores, _ = latest_scores(Tables(spark, folder))
+    scores, _ = latest_scores(Tables.at(spark, folder), classifier)
     return casework.audit_sample(scores, per_band, seed=seed)
 
 
-def contact_after_verdict(spark: SparkSession, folder: str) -> DataFrame:
+def contact_after_verdict(spark: SparkSession, folder: Source) -> DataFrame:
     """For each confirmed case, whether the sender kept writing to the receiver or turned on others.
 
     A row is a confirmed pair-month. It counts what followed the verdict: the payments to the receiver,
     the hostile ones among them, and the ``other_targets`` that were sent a hostile payment.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return follow_up.later_contact(tables.deliveries, tables.verdicts, tables.text_models)
 
 
-def proxy_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def proxy_contacts(spark: SparkSession, folder: Source) -> DataFrame:
     """Third accounts through which a confirmed sender may still be reaching the receiver.
 
     A payment from ``via_id`` to the receiver counts as relayed if the sender had paid ``via_id`` in
     the week before. There is one row per confirmed pair and third account with such a payment.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return follow_up.relays(tables.deliveries, tables.verdicts, tables.text_models)

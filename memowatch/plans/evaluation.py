@@ -4,30 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR
+from memowatch.models.classifiers import Classifier
 from memowatch.operators import evaluation, ratings
 from memowatch.operators.periods import Request, scorable_months
 from memowatch.operators.scoring import check_model_inputs, ranked
 from memowatch.operators.verdicts import with_label
 from memowatch.plans import shared
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 
 
-def model_input_check(spark: SparkSession, folder: str) -> DataFrame:
+def model_input_check(spark: SparkSession, folder: Source) -> DataFrame:
     """Before a costly run: which stored models fit which lag, and which of their inputs would be missing.
 
     Each model in ``model_weights`` gets a row for lag 0 and one for lag 2. No payment is read.
     """
-    return check_model_inputs(Tables(spark, folder).read("model_weights"))
+    return check_model_inputs(Tables.at(spark, folder).read("model_weights"))
 
 
-def classifier_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def classifier_metrics(spark: SparkSession, folder: Source) -> DataFrame:
     """Precision, recall, F1, AUC-PR and ROC AUC of both stored models on the latest month's verdicts.
 
     The first three rate the flagged pairs; the two areas are exact and need no threshold. Suspicious
     pairs are looked into more often than others, so the figures describe decided pairs, not all.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     long, short = shared.latest_scores_by_model(tables)
     outcomes = with_label(long.union(short), tables.verdicts).withColumnRenamed("probability_abuse", "score")
     return evaluation.binary_metrics(outcomes, "model_name", shared.STORED_MODELS).selectExpr(
@@ -38,81 +39,85 @@ def classifier_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, folder: Source, classifier: Classifier | str = "long") -> DataFrame:
     """For every alert threshold, the workload, precision and recall of the three-month model.
 
     There is a row per whole percent from 0 to 99. ``alerts`` counts all of the latest month's pairs
     that reach it; the other columns count only those with a verdict.
     """
-    tables = Tables(spark, folder)
-    scores, _ = shared.latest_scores(tables)
+    tables = Tables.at(spark, folder)
+    scores, _ = shared.latest_scores(tables, classifier)
     return evaluation.sweep_thresholds(with_label(scores, tables.verdicts, "left"))
 
 
-def calibrate_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def calibrate_scores(
+    spark: SparkSession, folder: Source, output: str | None = None, classifier: Classifier | str = "long"
+) -> DataFrame:
     """Learn and store what share of decided pairs at each score level turns out to be abusive.
 
     A row is a one-percent bin of the three-month scores of all months. Isotonic regression smooths
     the shares so that they never fall as the score rises. ``calibrated_scores`` applies the result.
     """
-    tables = Tables(spark, folder)
-    mapping = evaluation.calibration(with_label(shared.monthly_scores(tables), tables.verdicts))
+    tables = Tables.at(spark, folder)
+    mapping = evaluation.calibration(with_label(shared.monthly_scores(tables, classifier), tables.verdicts))
     return Output.at(spark, output, "calibration").write(mapping)
 
 
-def calibrated_scores(spark: SparkSession, folder: str, calibration: str | None = None) -> DataFrame:
+def calibrated_scores(
+    spark: SparkSession, folder: Source, calibration: str | None = None, classifier: Classifier | str = "long"
+) -> DataFrame:
     """The latest month's ranking, with the chance that a pair with such a score is confirmed if looked into.
 
     ``calibration`` is the output of ``calibrate_scores``. Without it, the mapping is learned from the
     verdicts on earlier months; ``calibrated_probability`` is null if there are none.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     if calibration:
-        latest, _ = shared.latest_scores(tables)
+        latest, _ = shared.latest_scores(tables, classifier)
         mapping = Output(spark, calibration).read()
     else:
         present = shared.months_of(tables)
         is_latest = F.col("year_month") == Request(lag=shared.LONG_LAG).resolve(present).year_month
-        scores = shared.monthly_scores(tables, scorable_months(present, shared.LONG_LAG))
+        scores = shared.monthly_scores(tables, classifier, scorable_months(present, shared.LONG_LAG))
         latest = scores.where(is_latest)
         mapping = evaluation.calibration(with_label(scores.where(~is_latest), tables.verdicts))
     return ranked(evaluation.with_calibrated_probability(latest.select(*PAIR, "probability_abuse"), mapping))
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: Source) -> DataFrame:
     """How much the three-month model's fit to the verdicts depends on each feature.
 
     ``importance`` is the rise in mean log loss on the latest month's decided pairs when the feature
     is replaced by its mean. A negative value means that the feature misleads the model.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     examples = with_label(shared.latest_features(tables, "long").table, tables.verdicts)
     return evaluation.importance(examples, tables.classifier("long"))
 
 
-def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+def feature_drift(spark: SparkSession, folder: Source) -> DataFrame:
     """How far each month's feature distributions have moved from those of the month before.
 
     ``stability_index`` is the population stability index over ten equal bins of the scaled feature.
     It is 0 for no change; above 0.25 is commonly taken as a reason to retrain.
     """
-    return evaluation.drift(shared.scaled_months(Tables(spark, folder)))
+    return evaluation.drift(shared.scaled_months(Tables.at(spark, folder)))
 
 
-def toxicity_scorer_check(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scorer_check(spark: SparkSession, folder: Source) -> DataFrame:
     """Each class of the stored toxicity model against human ratings.
 
     A row gives the class's hits and misses at a score of 0.5, and its ROC AUC, over all rated messages.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return ratings.toxicity_agreement(tables.messages, tables.text_models)
 
 
-def emotion_confusion(spark: SparkSession, folder: str) -> DataFrame:
+def emotion_confusion(spark: SparkSession, folder: Source) -> DataFrame:
     """Which emotions the stored emotion model confuses, against human ratings.
 
     All 49 combinations are listed. ``share`` is their part of the messages with that rating.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     rated = tables.messages.where("rated_emotion IS NOT NULL")
     return evaluation.confusion(ratings.predicted_emotions(rated, tables.text_models))

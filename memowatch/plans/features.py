@@ -5,113 +5,135 @@ A feature table has one row per pair that is active in the scoring month. Its jo
 it with the reply and lag columns packed into the array ``copied_features``, ordered by name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.api import transform
 from memowatch.operators.contact import activity_history
-from memowatch.operators.features import pack_copies
+from memowatch.operators.features import pack_copies, pack_usual_features
 from memowatch.operators.relationships import approximate_quantiles
 from memowatch.operators.scaling import Scale, with_emotion_rates
 from memowatch.plans.shared import aggregate_months, months_of, scaled_months, unscaled_months
+from memowatch.session import concurrently
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 
 
-def relationship_months(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def relationship_months(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Store the 39 unscaled features of every sender, receiver and calendar month.
 
     ``memowatch.columns.MONTHLY_STATISTICS`` says how each signal is summarised. Medians and 75th
     percentiles are exact, however many payments a pair has. The table is partitioned by month.
     """
-    return Output.at(spark, output, "pair-months").write(aggregate_months(Tables(spark, folder)), ["year_month"])
+    tables = Tables.at(spark, folder)
+    months, origin = concurrently(spark, lambda: aggregate_months(tables), lambda: tables.origin)
+    return Output.at(spark, output, "pair-months").write(months, ["year_month"], origin=origin)
 
 
-def emotion_rates(spark: SparkSession, folder: str) -> DataFrame:
+def emotion_rates(spark: SparkSession, folder: Source) -> DataFrame:
     """The monthly pair features in plain units, but with each emotion as a share of the pair's payments.
 
     This is the last form before scaling, and the one in which two pairs are easiest to compare by eye.
     """
-    return with_emotion_rates(unscaled_months(Tables(spark, folder), read_once=True))
+    return with_emotion_rates(unscaled_months(Tables.at(spark, folder), read_once=True))
 
 
-def scaled_relationship_months(spark: SparkSession, folder: str) -> DataFrame:
+def scaled_relationship_months(spark: SparkSession, folder: Source) -> DataFrame:
     """The monthly pair features with emotion counts as rates, scaled to the range 0 to 1.
 
     A feature's smallest value over all months becomes 0 and its largest 1; one that never varies
     becomes 0. ``joy_max`` is only divided by the number of payments.
     """
-    return scaled_months(Tables(spark, folder))
+    return scaled_months(Tables.at(spark, folder))
 
 
-def scaling_statistics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def scaling_statistics(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Store each feature's extremes over the months before the latest, for training and scoring to share.
 
     There is one row per scaled feature, or none if the data covers a single month. The latest month
     is left out because it may still be growing.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     closed = unscaled_months(tables, read_once=True).where(F.col("year_month").isin(months_of(tables)[:-1]))
     return Output.at(spark, output, "scale").write(Scale.fit(closed).to_table(spark))
 
 
-def relationship_history(spark: SparkSession, folder: str) -> DataFrame:
+def relationship_history(spark: SparkSession, folder: Source) -> DataFrame:
     """Every pair-month's activity in plain units, beside the replies and the two months before.
 
     It gives the number of payments, the mean amount, the median text length and the active days,
     with zeros where the reverse pair or an earlier month was silent. No text model is needed.
     """
-    return activity_history(Tables(spark, folder).deliveries)
+    return activity_history(Tables.at(spark, folder).deliveries)
 
 
-def approx_relationship_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_relationship_quantiles(spark: SparkSession, folder: Source) -> DataFrame:
     """Estimates of each pair-month's main medians and percentiles, in bounded memory.
 
     Each estimate is one of the group's own values, about 0.1% of its size from the true rank at most.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return approximate_quantiles(tables.deliveries, tables.text_models)
 
 
-def _feature_job(spark: SparkSession, folder: str, output: str | None, **options) -> DataFrame:
-    tables = Tables(spark, folder)
+def _feature_job(spark: SparkSession, folder: Source, output: str | None, **options) -> DataFrame:
+    tables = Tables.at(spark, folder)
     features = transform(tables.payments, models=tables.text_models, **options)
     return pack_copies(Output.at(spark, output, "features").write(features))
 
 
-def features_long(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def features_long(
+    spark: SparkSession,
+    folder: Source,
+    output: str | None = None,
+    toxicity_checkpoint: str | None = None,
+    emotion_checkpoint: str | None = None,
+) -> DataFrame:
     """The latest month's own features, the receiver's replies and two earlier months.
 
     The stored table has 102 columns and is what three-month classifiers read. The job stops if
     either earlier month has no payments at all; a pair that was merely silent then gets zeros.
     """
-    return _feature_job(spark, folder, output, lag=2)
+    tables = Tables.at(spark, folder, toxicity_checkpoint=toxicity_checkpoint, emotion_checkpoint=emotion_checkpoint)
+    return _feature_job(spark, tables, output, lag=2)
 
 
-def features_short(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def features_short(
+    spark: SparkSession,
+    folder: Source,
+    output: str | None = None,
+    toxicity_checkpoint: str | None = None,
+    emotion_checkpoint: str | None = None,
+) -> DataFrame:
     """The latest month's own features and the receiver's replies.
 
     The stored table has 62 columns and is what one-month classifiers read.
     """
-    return _feature_job(spark, folder, output, lag=0)
+    tables = Tables.at(spark, folder, toxicity_checkpoint=toxicity_checkpoint, emotion_checkpoint=emotion_checkpoint)
+    return _feature_job(spark, tables, output, lag=0)
 
 
 def features_for_month(
     spark: SparkSession,
-    folder: str,
+    folder: Source,
     output: str | None = None,
     score_month: int = 1,
     score_year: int = 2024,
     lag: int = 3,
+    toxicity_checkpoint: str | None = None,
+    emotion_checkpoint: str | None = None,
 ) -> DataFrame:
     """The feature table of a chosen month, with any number of earlier months.
 
     The stored table has ``62 + 20 * lag`` columns. The scale spans all months, later ones included.
     """
-    return _feature_job(spark, folder, output, score_month=score_month, score_year=score_year, lag=lag)
+    tables = Tables.at(spark, folder, toxicity_checkpoint=toxicity_checkpoint, emotion_checkpoint=emotion_checkpoint)
+    return _feature_job(spark, tables, output, score_month=score_month, score_year=score_year, lag=lag)
 
 
-def features_compat(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def features_compat(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """The three-month feature table with the values that older classifiers were trained on.
 
     The reply columns repeat the pair's own, the two digit flags never vary, and the toxicity and
@@ -121,7 +143,7 @@ def features_compat(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def features_with_stored_scale(
-    spark: SparkSession, folder: str, output: str | None = None, statistics: str | None = None
+    spark: SparkSession, folder: Source, output: str | None = None, statistics: str | None = None
 ) -> DataFrame:
     """The latest month's features from that month's payments alone, on the scale stored at ``statistics``.
 
@@ -129,4 +151,23 @@ def features_with_stored_scale(
     extremes fall outside 0 to 1. Without ``statistics``, ``scaling_statistics`` is run first.
     """
     stored = Output(spark, statistics).read() if statistics else scaling_statistics(spark, folder)
-    return _feature_job(spark, folder, output, lag=0, scale=Scale.from_table(stored))
+    return _feature_job(spark, folder, output, lag=0, scale=Scale.from_table(stored), audit=False)
+
+
+def features_custom(
+    spark: SparkSession,
+    folder: Source,
+    output: str | None = None,
+    extra: Sequence[str] = (),
+    replies: bool = False,
+    lag: int = 2,
+) -> DataFrame:
+    """A feature table with the monthly means of the caller's own ``extra`` columns, and by default without replies.
+
+    Each mean is scaled like any feature and named ``<column>_mean``. In the returned rows the 39 usual
+    features are packed too, into ``own_features``.
+    """
+    tables = Tables.at(spark, folder)
+    features = transform(tables.payments, lag=lag, models=tables.text_models, extra=extra, replies=replies)
+    stored = Output.at(spark, output, "features").write(features)
+    return pack_usual_features(stored, [f"{name}_mean" for name in extra])

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memowatch.models.classifiers import Classifier
 from memowatch.operators.casework import flagged, score_cutoffs
 from memowatch.operators.periods import months_present
 from memowatch.operators.prepare import split_by_posting, usable_deliveries
@@ -14,47 +15,53 @@ from memowatch.operators.rescoring import score_changes, scores_then_and_now
 from memowatch.plans.shared import monthly_scores, months_with_history
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import BatchTable, Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 from memowatch.stores.cases import CaseRegister
 from memowatch.stores.description_scores import DescriptionScoreStore
 from memowatch.stores.pair_months import PairMonthStore
 
 
 def backfill_monthly_scores(
-    spark: SparkSession, folder: str, output: str | None = None, redo: Sequence[int] = ()
+    spark: SparkSession,
+    folder: Source,
+    output: str | None = None,
+    redo: Sequence[int] = (),
+    classifier: Classifier | str = "long",
 ) -> DataFrame:
     """Store the scores of every month with enough history, each month as a batch of its own.
 
     A row is a pair-month with its score by the three-month model. Months that are already stored are
     left alone unless they are named in ``redo``, so a run that was cut off can simply be repeated.
     """
-    tables, table = Tables(spark, folder), BatchTable(Output.at(spark, output, "monthly-scores"))
+    tables, table = Tables.at(spark, folder), BatchTable(Output.at(spark, output, "monthly-scores"), folds=False)
     finished = set(table.batches()) - set(redo)
     pending = [month for month in months_with_history(tables) if month not in finished]
     if not pending:
-        return table.read() if table.batches() else monthly_scores(tables, pending)
-    scores = monthly_scores(tables, pending)
+        return table.read() if table.batches() else monthly_scores(tables, classifier, pending)
+    scores = monthly_scores(tables, classifier, pending)
     concurrently(spark, *(partial(table.write, month, scores.where(F.col("year_month") == month)) for month in pending))
     return table.read()
 
 
-def approx_score_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+def approx_score_cutoffs(spark: SparkSession, folder: Source, classifier: Classifier | str = "long") -> DataFrame:
     """Per month, the scores above which 0.1%, 1% and 10% of pairs lie, to match alerts to capacity.
 
     The scores are those of ``backfill_monthly_scores``. ``pairs`` is exact, and a ``cutoff`` lies
     within about 0.005% of the pairs from its true rank.
     """
-    return score_cutoffs(monthly_scores(Tables(spark, folder)))
+    return score_cutoffs(monthly_scores(Tables.at(spark, folder), classifier))
 
 
-def merge_case_register(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def merge_case_register(
+    spark: SparkSession, folder: Source, output: str | None = None, classifier: Classifier | str = "long"
+) -> DataFrame:
     """Merge each month's alerts, and the verdicts on them, into a register with one case per pair.
 
     An alert is a flagged pair-month. A case's ``status`` is 'confirmed', 'cleared' or 'open' by the
     verdict on its latest alert, so a new alert reopens it.
     """
-    tables, register = Tables(spark, folder), CaseRegister(Output.at(spark, output, "cases"))
-    alerts, verdicts = checkpoint(flagged(monthly_scores(tables))), checkpoint(tables.verdicts)
+    tables, register = Tables.at(spark, folder), CaseRegister(Output.at(spark, output, "cases"))
+    alerts, verdicts = checkpoint(flagged(monthly_scores(tables, classifier))), checkpoint(tables.verdicts)
     by_month = [alerts.where(F.col("year_month") == month) for month in months_present(alerts)]
     for month_of_alerts in by_month or [alerts]:
         register.merge(month_of_alerts, verdicts)
@@ -62,7 +69,7 @@ def merge_case_register(spark: SparkSession, folder: str, output: str | None = N
 
 
 def upsert_relationship_months(
-    spark: SparkSession, folder: str, output: str | None = None, cutoff: date | str = "2024-02-01"
+    spark: SparkSession, folder: Source, output: str | None = None, cutoff: date | str = "2024-02-01"
 ) -> DataFrame:
     """Store the monthly pair features as of ``cutoff``, then merge in everything posted since.
 
@@ -70,7 +77,7 @@ def upsert_relationship_months(
     later payments touch. ``merge_action`` says whether it 'kept', 'updated' or 'inserted' a row. For
     regular deliveries, call :meth:`PairMonthStore.merge` with each.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     store = PairMonthStore(Output.at(spark, output, "pair-month-store"), tables.text_models)
     for load, payments in enumerate(split_by_posting(tables.payments, cutoff)):
         store.merge(usable_deliveries(payments), load)
@@ -78,7 +85,7 @@ def upsert_relationship_months(
 
 
 def description_score_cache(
-    spark: SparkSession, folder: str, output: str | None = None, cutoff: date | str = "2024-02-01"
+    spark: SparkSession, folder: Source, output: str | None = None, cutoff: date | str = "2024-02-01"
 ) -> DataFrame:
     """Store text-model results per description as of ``cutoff``, then add only the texts new since.
 
@@ -86,7 +93,7 @@ def description_score_cache(
     carried it, and when it was first posted. For regular deliveries, call
     :meth:`DescriptionScoreStore.merge` with each.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     store = DescriptionScoreStore(Output.at(spark, output, "description-scores"), tables.text_models)
     for payments in split_by_posting(tables.payments, cutoff):
         store.merge(payments)
@@ -94,7 +101,7 @@ def description_score_cache(
 
 
 def rescore_after_late_payments(
-    spark: SparkSession, folder: str, output: str | None = None, month: int = 202401
+    spark: SparkSession, folder: Source, output: str | None = None, month: int = 202401
 ) -> DataFrame:
     """Score a month as it stood at its end and again with its late payments; store both and compare.
 
@@ -102,6 +109,6 @@ def rescore_after_late_payments(
     ``late_payments`` of its own, through the scale or the replies. ``newly_flagged`` marks the pairs to
     add to the queue.
     """
-    tables, target = Tables(spark, folder), Output.at(spark, output, "score-versions")
+    tables, target = Tables.at(spark, folder), Output.at(spark, output, "score-versions")
     then, now = scores_then_and_now(tables.payments, tables.text_models, tables.classifier("short"), month)
     return score_changes((target / "version=1").write(then), (target / "version=2").write(now))

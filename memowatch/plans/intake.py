@@ -9,9 +9,10 @@ from memowatch.operators.periods import Request, audit_windows, coverage_by_mont
 from memowatch.operators.prepare import incomplete_deliveries
 from memowatch.operators.quality import feed_quality
 from memowatch.session import checkpoint, concurrently
-from memowatch.sources.csv_files import export_payments, read_csv_records
+from memowatch.sources.csv_files import export_payments
+from memowatch.sources.csv_records import read_csv_records
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 from memowatch.stores.uploads import UploadStore
 
 log = logging.getLogger(__name__)
@@ -25,14 +26,14 @@ AUDITED_REQUESTS = {
 }
 
 
-def prepare_payments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def prepare_payments(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Store the feed typed, by month and free of redeliveries; quarantine what lacks a party or a date.
 
     A row is a usable payment. Its amount is read as a decimal number with optional commas; where that
     fails it is 0 and ``amount_valid`` is false. A null description becomes empty. The two tables are
     ``output/prepared`` and ``output/quarantine``.
     """
-    tables, target = Tables(spark, folder), Output.at(spark, output, "prepared")
+    tables, target = Tables.at(spark, folder), Output.at(spark, output, "prepared")
     prepared, incomplete = tables.deliveries.distinct(), incomplete_deliveries(tables.payments).distinct()
     stored, _ = concurrently(
         spark,
@@ -42,16 +43,18 @@ def prepare_payments(spark: SparkSession, folder: str, output: str | None = None
     return stored
 
 
-def export_payments_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def export_payments_csv(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Hand over the prepared payments as one CSV folder per month, and return what the files hold.
 
     The files are RFC 4180 with a header and the five payment columns. They keep every character of a
     description, but not ``txn_id``.
     """
-    return export_payments(Tables(spark, folder).deliveries.distinct(), Output.at(spark, output, "export"))
+    return export_payments(Tables.at(spark, folder).deliveries.distinct(), Output.at(spark, output, "export"))
 
 
-def ingest_uploads(spark: SparkSession, folder: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def ingest_uploads(
+    spark: SparkSession, folder: Source, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Load the uploaded files not loaded before into one typed table, setting bad records aside.
 
     A row is an accepted record, identified by ``file_name`` and ``record_no``. Each file's header says
@@ -61,18 +64,18 @@ def ingest_uploads(spark: SparkSession, folder: str, output: str | None = None,
     The uploads are the CSV files at ``files`` if that is given, and the table of records otherwise.
     """
     store = UploadStore(Output.at(spark, output, "uploads"))
-    store.merge(checkpoint(read_csv_records(spark, files)) if files else Tables(spark, folder).read("upload_records"))
+    store.merge(read_csv_records(spark, files) if files else Tables.at(spark, folder).read("upload_records"))
     return store.payments()
 
 
-def upload_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def upload_quarantine(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """List every uploaded record that cannot be used, and every refused file, so they can be repaired.
 
     ``reason`` is the first of these that holds: 'bad_header' (the file does not name each payment
     column once), 'malformed' (broken quotes or a wrong number of fields), 'bad_party' (an id is no
     64-bit integer) and 'bad_date' (no ISO date or time).
     """
-    records, target = Tables(spark, folder).read("upload_records"), Output.at(spark, output, "quarantine")
+    records, target = Tables.at(spark, folder).read("upload_records"), Output.at(spark, output, "quarantine")
     headers = checkpoint(uploads.check_headers(records))
     refused = headers.where("NOT header_valid").select("file_name", "missing_columns", "doubled_columns")
     quarantine, _, refused_files = concurrently(
@@ -86,30 +89,30 @@ def upload_quarantine(spark: SparkSession, folder: str, output: str | None = Non
     return quarantine
 
 
-def payment_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def payment_quality_report(spark: SparkSession, folder: Source) -> DataFrame:
     """Per month, how much of the raw feed is redelivered, incomplete, unreadable, late or entered twice.
 
     ``delivered_rows`` counts rows and every other column payments; those without a date go under month
     0. Late means posted more than a day after being made, and ``lookalikes`` differ from another
     payment only in their id.
     """
-    return feed_quality(Tables(spark, folder).payments)
+    return feed_quality(Tables.at(spark, folder).payments)
 
 
-def month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def month_coverage(spark: SparkSession, folder: Source) -> DataFrame:
     """Which calendar months have payments, and with how many lag months each can be scored.
 
     Every month from the first to the last has a row. ``max_lag`` is the number of months with payments
     directly before it, and null if it has none itself.
     """
-    return coverage_by_month(Tables(spark, folder).deliveries)
+    return coverage_by_month(Tables.at(spark, folder).deliveries)
 
 
-def window_audit(spark: SparkSession, folder: str, requests: dict[str, Request] | None = None) -> DataFrame:
+def window_audit(spark: SparkSession, folder: Source, requests: dict[str, Request] | None = None) -> DataFrame:
     """Resolve scoring requests and count the payments and pairs that each would leave out.
 
     A row is a request that matches a month with payments. Its window runs from ``window_start``,
     included, to ``window_end``, excluded; ``pairs_unscored`` have payments, but none in the scoring
     month.
     """
-    return audit_windows(Tables(spark, folder).deliveries, requests or AUDITED_REQUESTS)
+    return audit_windows(Tables.at(spark, folder).deliveries, requests or AUDITED_REQUESTS)

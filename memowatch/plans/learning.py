@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from memowatch.columns import PAIR_MONTH, feature_names
 from memowatch.models import text_training, training, unsupervised
 from memowatch.models.token_weights import TokenWeightModel
+from memowatch.operators.casework import with_case_files
 from memowatch.operators.evaluation import METRICS, binary_metrics
 from memowatch.operators.features import feature_table
 from memowatch.operators.periods import Request, scorable_months
@@ -17,10 +18,13 @@ from memowatch.operators.scaling import Scale
 from memowatch.operators.scoring import probabilities
 from memowatch.operators.signals import Family, with_signals
 from memowatch.operators.verdicts import with_label
-from memowatch.plans.shared import months_of, scaled_months, unscaled_months
-from memowatch.session import checkpoint
+from memowatch.plans.casework import case_transcripts, review_queue_evidence
+from memowatch.plans.evaluation import threshold_sweep
+from memowatch.plans.history import backfill_monthly_scores
+from memowatch.plans.shared import LONG_LAG, months_of, scaled_months, unscaled_months
+from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
@@ -35,89 +39,112 @@ def _report_metrics(scores: DataFrame, key: str, groups: list[int], output: Outp
         log.info(f"held-out results: {row.asDict()}")
 
 
-def _train_and_score(tables: Tables, output: Output, lag: int) -> DataFrame:
-    """Train on the decided pair-months before the latest month, save, reload, and score the latest."""
+def _train(tables: Tables, output: Output, lag: int) -> tuple[training.TrainedClassifier, int]:
+    """Train on the decided pair-months before the latest month and save. Returns the loaded copy and that month."""
     present = months_of(tables)
     latest = Request(lag=lag).resolve(present).year_month
-    unscaled = unscaled_months(tables)
-    scale = Scale.fit(unscaled)
-    scaled = scale.apply(unscaled)
-
+    scale = Scale.fit(unscaled_months(tables))
     past = [month for month in scorable_months(present, lag) if month < latest]
-    examples = with_label(feature_table(scaled, past, lag), tables.verdicts)
+    examples = with_label(feature_table(scale.apply(unscaled_months(tables)), past, lag), tables.verdicts)
     training.train_classifier(examples, feature_names(lag), scale).save(output / "model")
+    return training.TrainedClassifier.load(output / "model"), latest
+
 
-    classifier = training.TrainedClassifier.load(output / "model")
-    held_out = with_label(feature_table(scaled, [latest], lag), tables.verdicts, "left")
-    scores = probabilities(held_out, classifier, [*PAIR_MONTH, "label"])
+def _train_and_score(tables: Tables, output: Output, lag: int) -> DataFrame:
+    classifier, latest = _train(tables, output, lag)
+    features = feature_table(classifier.scale.apply(unscaled_months(tables)), [latest], lag)
+    scores = probabilities(with_label(features, tables.verdicts, "left"), classifier, [*PAIR_MONTH, "label"])
     _report_metrics(scores, "year_month", [latest], output / "metrics")
     return scores.drop("year_month")
 
 
-def train_long_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def train_long_classifier(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Train and save a three-month classifier on past verdicts, and score the held-out latest month.
 
     The model, a random forest, is saved under ``output/model`` with its input names and scale, and its
     held-out metrics under ``output/metrics``. A row is a pair of the latest month; its ``label`` is the
     verdict, if any, which training never sees.
     """
-    return _train_and_score(Tables(spark, folder), Output.at(spark, output, "long-classifier"), lag=2)
+    return _train_and_score(Tables.at(spark, folder), Output.at(spark, output, "long-classifier"), lag=2)
 
 
-def train_short_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def train_short_classifier(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Train and save a one-month classifier on past verdicts, and score the held-out latest month.
 
     As ``train_long_classifier``, but on the features of ``features_short``, so that months without any
     history can be learned from too.
     """
-    return _train_and_score(Tables(spark, folder), Output.at(spark, output, "short-classifier"), lag=0)
+    return _train_and_score(Tables.at(spark, folder), Output.at(spark, output, "short-classifier"), lag=0)
+
+
+def retrained_casework(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
+    """Train a three-month classifier and put it into service: past scores, queue, transcripts and thresholds.
+
+    The model and what ``backfill_monthly_scores``, ``review_queue_evidence``, ``case_transcripts`` and
+    ``threshold_sweep`` make of it are stored under ``output``; the features are built only once. A row is
+    a scored pair-month with its verdict as ``label``. In the latest month it also has the pair's
+    ``queue_position`` and ``evidence_txn_ids``, if it is queued, and its ``transcript_lines``.
+    """
+    tables, target = Tables.at(spark, folder), Output.at(spark, output, "retrained")
+    classifier, latest = _train(tables, target, LONG_LAG)
+    scores, queue, transcripts, _ = concurrently(
+        spark,
+        lambda: backfill_monthly_scores(spark, tables, (target / "scores").path, months_of(tables), classifier),
+        lambda: review_queue_evidence(spark, tables, (target / "queue").path, classifier=classifier),
+        lambda: case_transcripts(spark, tables, (target / "transcripts").path, classifier),
+        lambda: (target / "thresholds").write(threshold_sweep(spark, tables, classifier)),
+    )
+    log.info(f"workload, precision and recall per threshold are in {target.path}/thresholds")
+    return with_case_files(with_label(scores, tables.verdicts, "left"), queue, transcripts, latest)
 
 
-def cross_validate_classifier(spark: SparkSession, folder: str, output: str | None = None, folds: int = 5) -> DataFrame:
+def cross_validate_classifier(
+    spark: SparkSession, folder: Source, output: str | None = None, folds: int = 5
+) -> DataFrame:
     """Out-of-fold scores, which show how the classifier does on unseen senders; stores metrics per fold.
 
     A row is a decided pair-month. All those of one sender share a ``fold`` and are scored by a
     one-month random forest that was trained on the other folds.
     """
-    examples = _one_month_examples(Tables(spark, folder))
+    examples = _one_month_examples(Tables.at(spark, folder))
     scores = checkpoint(training.out_of_fold_scores(examples, feature_names(0), folds))
     _report_metrics(scores, "fold", list(range(folds)), Output.at(spark, output, "fold-metrics"))
     return scores
 
 
-def refit_model_weights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def refit_model_weights(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Refit the one-month logistic model on the user's verdicts, and store it for the scoring jobs.
 
     A row is a feature, or ``<bias>``, with its weight. ``objective`` is the mean log loss over the
     ``examples``, all decided pair-months, plus a small penalty on squared weights.
     """
-    fit = training.fit_logistic(_one_month_examples(Tables(spark, folder)), feature_names(0))
+    fit = training.fit_logistic(_one_month_examples(Tables.at(spark, folder)), feature_names(0))
     stored = Output.at(spark, output, "model-weights").write(fit.model.to_table(spark, "short"))
     return stored.select(
         "feature", "weight", F.lit(fit.examples).cast("long").alias("examples"), F.lit(fit.objective).alias("objective")
     )
 
 
-def train_toxicity_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def train_toxicity_model(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Train and store toxicity weights on rated messages, and score the held-out ones with the stored copy.
 
     The stored table has the layout of ``token_weights``: wrap it in a ``TokenWeightModel`` to use it in
     any job. A row is a held-out message with its seven scores.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     weights = text_training.train_toxicity_weights(tables.messages.where("NOT held_out"), tables.text_models.splitter)
     model = TokenWeightModel(Output.at(spark, output, "toxicity-weights").write(weights))
     held_out = tables.messages.where("held_out").select("message_id", "tx_description")
     return with_signals(held_out, replace(tables.text_models, toxicity=model), [Family.TOXICITY])
 
 
-def train_emotion_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def train_emotion_model(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Train and store emotion weights on rated messages, and label the held-out ones with the stored copy.
 
     The stored table has the layout of ``token_weights``. A row is a held-out message with the emotion
     that it was rated with, if any, and the predicted one.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     weights = text_training.train_emotion_weights(tables.messages.where("NOT held_out"), tables.text_models.splitter)
     model = TokenWeightModel(Output.at(spark, output, "emotion-weights").write(weights))
     return predicted_emotions(tables.messages.where("held_out"), replace(tables.text_models, emotion=model))
@@ -129,22 +156,22 @@ def _earlier_and_latest(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return scaled.where(F.col("year_month") < latest), scaled.where(F.col("year_month") == latest)
 
 
-def relationship_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def relationship_clusters(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Sort the latest month's pairs into kinds of behaviour; stores each cluster's size and mean features.
 
     K-means on the 20 carried features gives up to eight clusters. A large ``squared_distance`` marks a
     pair that fits its own poorly.
     """
-    _, latest = _earlier_and_latest(Tables(spark, folder))
+    _, latest = _earlier_and_latest(Tables.at(spark, folder))
     pairs, profiles = unsupervised.cluster_pairs(latest)
     Output.at(spark, output, "clusters").write(profiles)
     return pairs
 
 
-def relationship_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def relationship_anomalies(spark: SparkSession, folder: Source) -> DataFrame:
     """How unusual each pair's latest month is against all earlier behaviour.
 
     ``anomaly_score`` is the squared Mahalanobis distance of its 20 carried features from those of all
     earlier pair-months. It needs no verdicts, so it can order the very first queue.
     """
-    return unsupervised.anomaly_scores(*_earlier_and_latest(Tables(spark, folder)))
+    return unsupervised.anomaly_scores(*_earlier_and_latest(Tables.at(spark, folder)))

@@ -7,24 +7,24 @@ To keep a job running instead, use its class in :mod:`memowatch.streaming` and c
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 from memowatch.streaming.activity import BurstWindows, Conversations, DailyCounts
 from memowatch.streaming.alerts import LiveRanking, MessageAlerts, PairAlerts, ReplyMatches
 from memowatch.streaming.intake import CsvUploadLedger, PreparedPayments, UploadLedger
 
 
-def stream_prepare_payments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_prepare_payments(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Append each payment once to the prepared table, marking those posted after their month.
 
     The rows are those of ``prepare_payments``. ``after_month_end`` marks the ones whose month may
     already have been scored without them.
     """
     job = PreparedPayments(Output.at(spark, output, "live-prepared"))
-    return job.catch_up(Tables(spark, folder).stream("payments"))
+    return job.catch_up(Tables.at(spark, folder).stream("payments"))
 
 
 def stream_upload_folder(
-    spark: SparkSession, folder: str, output: str | None = None, files: str | None = None
+    spark: SparkSession, folder: Source, output: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Load each uploaded file once, and return the ledger of outcomes.
 
@@ -34,79 +34,79 @@ def stream_upload_folder(
     The uploads are the CSV files at ``files`` if that is given, and the table of records otherwise.
     """
     job = (CsvUploadLedger if files else UploadLedger)(Output.at(spark, output, "live-uploads"))
-    uploads = job.watch(files) if files else Tables(spark, folder).stream("upload_records")
+    uploads = job.watch(files) if files else Tables.at(spark, folder).stream("upload_records")
     return job.catch_up(uploads).drop("missing_columns", "doubled_columns")
 
 
-def stream_daily_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """A live count of payments per sender, receiver and calendar day.
 
     The table equals ``daily_counts`` over all that has arrived: a late payment updates the day on which
     it was made.
     """
     job = DailyCounts(Output.at(spark, output, "live-daily-counts"))
-    return job.catch_up(Tables(spark, folder).stream("payments"))
+    return job.catch_up(Tables.at(spark, folder).stream("payments"))
 
 
-def stream_burst_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_burst_windows(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Floods: five or more payments to the same receiver within a sliding hour.
 
     A row is a pair and an hour that starts on a quarter hour, so one flood can fill several.
     ``low_value_payments`` counts the amounts above 0 and up to 1.
     """
     job = BurstWindows(Output.at(spark, output, "live-bursts"))
-    return job.catch_up(Tables(spark, folder).stream("payments"))
+    return job.catch_up(Tables.at(spark, folder).stream("payments"))
 
 
-def stream_conversations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_conversations(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Payments between two accounts, in both directions, grouped into conversations.
 
     A row is a run of payments with no pause above 30 minutes, and how many each account sent. A late
     payment that bridges two conversations replaces them by one.
     """
     job = Conversations(Output.at(spark, output, "live-conversations"))
-    return job.catch_up(Tables(spark, folder).stream("payments"))
+    return job.catch_up(Tables.at(spark, folder).stream("payments"))
 
 
-def stream_hostile_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_hostile_alerts(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """One alert for each toxic or threatening message.
 
     A row is a payment that scores 0.5 or more in any toxicity class; ``classes`` names them. A
     redelivery never alerts again.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     job = MessageAlerts(Output.at(spark, output, "live-message-alerts"), tables.text_models)
     return job.catch_up(tables.stream("payments")).drop("year_month")
 
 
-def stream_pair_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_pair_alerts(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """One alert per pair as soon as it reaches three hostile messages in a week.
 
     ``trigger_txn_id`` is the payment that first completed three, by the time it was made, so a late
     arrival can move an alert earlier. ``hostile_payments`` keeps counting afterwards.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     job = PairAlerts(Output.at(spark, output, "live-pair-alerts"), tables.text_models)
     return job.catch_up(tables.stream("payments"))
 
 
-def stream_reply_matches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_reply_matches(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Each hostile message with the receiver's answers within a day, and their emotion.
 
     A row is a hostile payment and one payment back that was made up to 24 hours later, whichever of the
     two arrived first. Fearful answers suggest a victim, hostile ones a quarrel.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     job = ReplyMatches(Output.at(spark, output, "live-replies"), tables.text_models)
     return job.catch_up(tables.stream("payments"))
 
 
-def stream_abuse_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_abuse_scores(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """The current month's ranking by the one-month model, refreshed as payments arrive.
 
     After every micro-batch it equals ``abuse_scores_short`` over all that has arrived, although only
     the new descriptions are read.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     job = LiveRanking(Output.at(spark, output, "live-ranking"), tables.text_models, tables.classifier("short"))
     return job.catch_up(tables.stream("payments"))

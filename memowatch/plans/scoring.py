@@ -19,7 +19,7 @@ from memowatch.operators.periods import Request
 from memowatch.plans.shared import features_for
 from memowatch.sources.csv_files import export_ranking
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 from memowatch.stores.uploads import UploadStore
 
 
@@ -28,88 +28,100 @@ def _ranking(tables: Tables, model_name: str, request: Request, keep: Sequence[s
     return score(features_for(tables, request, classifier).table, classifier, keep)
 
 
-def abuse_scores_long(spark: SparkSession, folder: str) -> DataFrame:
+def abuse_scores_long(spark: SparkSession, folder: Source) -> DataFrame:
     """Rank the latest month's pairs for prolonged abuse, with the stored three-month model.
 
     The model, 'long' in ``model_weights``, reads the table of ``features_long``: the pair's own
     month, the receiver's replies and the two months before.
     """
-    return _ranking(Tables(spark, folder), "long", Request(lag=2))
+    return _ranking(Tables.at(spark, folder), "long", Request(lag=2))
 
 
-def abuse_scores_short(spark: SparkSession, folder: str) -> DataFrame:
+def abuse_scores_short(spark: SparkSession, folder: Source) -> DataFrame:
     """Rank the latest month's pairs for short-term abuse, with the stored one-month model.
 
     The model, 'short' in ``model_weights``, reads the table of ``features_short``. It needs no
     history; earlier months, if there are any, only widen the scale.
     """
-    return _ranking(Tables(spark, folder), "short", Request(lag=0))
+    return _ranking(Tables.at(spark, folder), "short", Request(lag=0))
+
+
+def neural_abuse_scores(
+    spark: SparkSession, folder: Source, toxicity_checkpoint: str = "toxicity", emotion_checkpoint: str = "emotion"
+) -> DataFrame:
+    """Rank the latest month's pairs as ``abuse_scores_long`` does, but with neural toxicity and emotion models.
+
+    A checkpoint is a name in ``text_checkpoints`` or the path of a folder. Each model reads every
+    distinct cleaned text once, a long one in consecutive windows of which the highest logit counts.
+    """
+    tables = Tables.at(spark, folder, toxicity_checkpoint=toxicity_checkpoint, emotion_checkpoint=emotion_checkpoint)
+    return abuse_scores_long(spark, tables)
 
 
 def abuse_scores_past_month(
-    spark: SparkSession, folder: str, score_month: int = 11, score_year: int | None = None
+    spark: SparkSession, folder: Source, score_month: int = 11, score_year: int | None = None
 ) -> DataFrame:
     """Rank a past month's pairs with the one-month model; the year defaults to the latest with that month.
 
     ``year_month`` shows which month that was. The scale still spans all months, later ones included.
     """
-    return _ranking(Tables(spark, folder), "short", Request(score_month, score_year, lag=0), keep=PAIR_MONTH)
+    return _ranking(Tables.at(spark, folder), "short", Request(score_month, score_year, lag=0), keep=PAIR_MONTH)
 
 
 def score_date_range(
-    spark: SparkSession, folder: str, start: date | str = "2024-01-15", end: date | str = "2024-02-14"
+    spark: SparkSession, folder: Source, start: date | str = "2024-01-15", end: date | str = "2024-02-14"
 ) -> DataFrame:
     """Rank pairs over any span of dates, so that abuse across a month end is seen whole.
 
     The payments from ``start``, included, to ``end``, excluded, are aggregated, scaled and scored
     by the one-month model as if they were the only month. ``payments`` counts the pair's own.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return score_span(tables.payments, start, end, models=tables.text_models, classifier=tables.classifier("short"))
 
 
 def score_stored_features(
-    spark: SparkSession, folder: str, output: str | None = None, features: str | None = None
+    spark: SparkSession, folder: Source, output: str | None = None, features: str | None = None
 ) -> DataFrame:
     """Rank a stored three-month feature table with the tree ensemble in ``model_leaves``.
 
     ``features`` is the output of an earlier ``features_long`` run, so a new model can be tried without
     reading a payment. If it is not given, the table is built and stored at ``output`` first.
     """
-    tables, stored = Tables(spark, folder), Output.at(spark, features or output, "features")
+    tables, stored = Tables.at(spark, folder), Output.at(spark, features or output, "features")
     ensemble = TreeEnsemble.from_table(tables.read("model_leaves"))
     if not features:
         stored.write(features_for(tables, Request(lag=2), ensemble).table)
     return score(stored.read(), ensemble)
 
 
-def score_with_imported_model(spark: SparkSession, folder: str, model_path: str, lag: int = 2) -> DataFrame:
+def score_with_imported_model(spark: SparkSession, folder: Source, model_path: str, lag: int = 2) -> DataFrame:
     """Rank the latest month's pairs with a classifier that was exported to ``model_path``.
 
     That may be an ONNX file or anything else that :func:`memowatch.load_classifier` reads. Its inputs
     are matched to the features by name, so ``lag`` must be at least the one it was trained with.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return score_payments(tables.payments, tables.text_models, load_classifier(spark, model_path), Request(lag=lag))
 
 
-def score_csv_long(spark: SparkSession, folder: str, source: str, output: str | None = None) -> DataFrame:
+def score_csv_long(spark: SparkSession, folder: Source, source: str, output: str | None = None) -> DataFrame:
     """The default command: turn the CSV of payments at ``source`` into a CSV of ranked pairs.
 
     Every record is a payment of its own, and the three-month model scores the latest month. The
     result is read back from the written files; ``position`` is a record's place in them.
     """
-    tables, target = Tables(spark, folder), Output.at(spark, output, "ranking")
+    tables, target = Tables.at(spark, folder), Output.at(spark, output, "ranking")
     return score_csv(spark, source, target.path, tables.text_models, tables.classifier("long"))
 
 
-def score_uploads_short(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def score_uploads_short(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Validate the uploaded files, rank their latest month with the one-month model, and write the ranking.
 
     Records that ``ingest_uploads`` would reject go to a quarantine and move no score. The result is
     read back from the written CSV files; ``position`` is a record's place in them.
     """
-    tables, target = Tables(spark, folder), Output.at(spark, output, "upload-scores")
+    tables, target = Tables.at(spark, folder), Output.at(spark, output, "upload-scores")
     uploads = UploadStore(target)
     uploads.merge(tables.read("upload_records"))
     payments = uploads.payments().withColumn("txn_id", F.concat_ws(" ", "record_no", "file_name"))

@@ -1,8 +1,6 @@
 """What several jobs start from: scored payments, monthly pair features and the stored models' scores.
 
-Reading every description is the costly part of all of them. It is skipped if the session names the
-output of an earlier ``enrich_payments`` or ``relationship_months`` run, which is then taken as it
-is: payments that have arrived since are not seen.
+Reading every description is the costly part of all of them. It is skipped if the tables name a stored result.
 """
 
 import logging
@@ -15,9 +13,10 @@ from pyspark.sql import functions as F
 from memowatch.columns import PAIR_MONTH, feature_names
 from memowatch.errors import MemowatchError
 from memowatch.models.classifiers import Classifier
+from memowatch.models.training import scale_of
 from memowatch.operators.features import Features, feature_table, period_features
 from memowatch.operators.periods import Period, Request, months_present, scorable_months
-from memowatch.operators.relationships import pair_months, summarise
+from memowatch.operators.relationships import PairMonths, summarise
 from memowatch.operators.scaling import on_own_scale
 from memowatch.operators.scoring import probabilities, require_inputs
 from memowatch.operators.signals import Family, hostility_of_enriched, with_hostility
@@ -28,9 +27,6 @@ from memowatch.stores.enriched import EnrichedPayments
 
 log = logging.getLogger(__name__)
 
-STORED_SIGNALS = "spark.memowatch.enrichedPayments"
-STORED_PAIR_MONTHS = "spark.memowatch.pairMonths"
-
 STORED_MODELS = ["long", "short"]
 LONG_LAG = 2
 
@@ -47,7 +43,7 @@ def aggregate_months(tables: Tables) -> DataFrame:
     """The unscaled features of every pair-month, aggregated afresh."""
     enriched = _stored_signals(tables)
     if enriched is None:
-        return pair_months(tables.deliveries, tables.text_models)
+        return _from_payments(tables).features()
     return summarise(enriched, unique=True)
 
 
@@ -56,7 +52,9 @@ def unscaled_months(tables: Tables, read_once: bool = False) -> DataFrame:
     stored = _stored_pair_months(tables)
     if stored is not None:
         return stored
-    return aggregate_months(tables) if read_once else checkpoint(aggregate_months(tables))
+    if read_once:
+        return aggregate_months(tables)
+    return tables.remembered("unscaled months", lambda: checkpoint(aggregate_months(tables)))
 
 
 def scaled_months(tables: Tables) -> DataFrame:
@@ -69,26 +67,30 @@ def months_of(tables: Tables) -> list[int]:
     stored = _stored_pair_months(tables)
     if stored is None:
         stored = _stored_signals(tables)
-    return months_present(tables.deliveries if stored is None else stored)
+    return _from_payments(tables).months if stored is None else months_present(stored)
 
 
 def features_for(tables: Tables, request: Request, *classifiers: Classifier) -> Features:
-    """The feature table for ``request``. Its months and the classifiers' inputs are checked first."""
+    """The feature table for ``request``. Its months and the classifiers' inputs are checked first.
+
+    It is on the scale that a classifier was trained on, if one brings that along.
+    """
     for classifier in classifiers:
         require_inputs(classifier, feature_names(request.lag))
     period = request.resolve(months_of(tables))
-    return period_features(unscaled_months(tables), period)
+    return period_features(unscaled_months(tables), period, scale=next(filter(None, map(scale_of, classifiers)), None))
 
 
-def latest_features(tables: Tables, *model_names: str) -> Features:
+def latest_features(tables: Tables, *classifiers: Classifier | str) -> Features:
     """The latest month's three-month features, which include all that a one-month model reads."""
-    return features_for(tables, Request(lag=LONG_LAG), *map(tables.classifier, model_names))
+    return features_for(tables, Request(lag=LONG_LAG), *map(tables.classifier, classifiers))
 
 
-def latest_scores(tables: Tables) -> tuple[DataFrame, Period]:
-    """The three-month model's scores for the latest month, unsorted, and the period that they cover."""
-    features = latest_features(tables, "long")
-    return probabilities(features.table, tables.classifier("long"), PAIR_MONTH), features.period
+def latest_scores(tables: Tables, classifier: Classifier | str) -> tuple[DataFrame, Period]:
+    """The scores for the latest month, unsorted, and the three months that they cover."""
+    classifier = tables.classifier(classifier)
+    features = latest_features(tables, classifier)
+    return probabilities(features.table, classifier, PAIR_MONTH), features.period
 
 
 def latest_scores_by_model(tables: Tables) -> list[DataFrame]:
@@ -110,25 +112,33 @@ def months_with_history(tables: Tables) -> list[int]:
     return scorable
 
 
-def monthly_scores(tables: Tables, months: Sequence[int] | None = None) -> DataFrame:
+def monthly_scores(tables: Tables, classifier: Classifier | str, months: Sequence[int] | None = None) -> DataFrame:
     """Three-month scores for ``months``, all on one scale; by default, for every month with enough history."""
-    classifier = tables.classifier("long")
+    classifier = tables.classifier(classifier)
     require_inputs(classifier, feature_names(LONG_LAG))
     months = months_with_history(tables) if months is None else months
-    features = feature_table(scaled_months(tables), months, LONG_LAG)
+    scale = scale_of(classifier)
+    features = feature_table(scale.apply(unscaled_months(tables)) if scale else scaled_months(tables), months, LONG_LAG)
     return probabilities(features, classifier, PAIR_MONTH).drop("probability_non_abuse")
 
 
+def _from_payments(tables: Tables) -> PairMonths:
+    return tables.remembered("months", lambda: PairMonths(tables.deliveries, tables.text_models))
+
+
 def _stored_signals(tables: Tables) -> DataFrame | None:
-    path = tables.spark.conf.get(STORED_SIGNALS, None)
-    if not path:
+    if not tables.enriched:
         return None
-    enriched = EnrichedPayments(Output(tables.spark, path), tables.text_models).read()
-    if enriched is None:
-        raise MemowatchError(f"nothing has been written to {path}")
+    store = EnrichedPayments(Output(tables.spark, tables.enriched), tables.text_models)
+    if (enriched := store.read()) is None:
+        raise MemowatchError(f"nothing has been written to {tables.enriched}")
+    tables.require_origin(store.origin)
     return enriched
 
 
 def _stored_pair_months(tables: Tables) -> DataFrame | None:
-    path = tables.spark.conf.get(STORED_PAIR_MONTHS, None)
-    return Output(tables.spark, path).read() if path else None
+    if not tables.pair_months:
+        return None
+    stored = Output(tables.spark, tables.pair_months)
+    tables.require_origin(stored)
+    return stored.read()

@@ -4,186 +4,188 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memowatch.models.onnx_models import OnnxTextModel
 from memowatch.models.signal import EmotionModel, ToxicityModel
 from memowatch.operators import vocabulary
 from memowatch.operators.cleaning import with_clean_description, with_decoded_description
 from memowatch.operators.lexicon import lexicon_candidates
 from memowatch.operators.prepare import descriptions
-from memowatch.operators.signals import Family, with_signals, with_signals_per_text
+from memowatch.operators.signals import Family, with_signals
 from memowatch.sources.storage import Output
-from memowatch.sources.tables import Tables
+from memowatch.sources.tables import Source, Tables
 from memowatch.stores.enriched import EnrichedPayments
 
 
-def text_features(spark: SparkSession, folder: str) -> DataFrame:
+def text_features(spark: SparkSession, folder: Source) -> DataFrame:
     """The ten statistics of every description: length, words, letter case, punctuation and digits.
 
     A row is a payment. The text is read as written, with null as empty; lengths count code points, and
     words are separated by any Unicode white space.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return with_signals(descriptions(tables.payments), tables.text_models, [Family.STATISTICS])
 
 
-def decode_escapes(spark: SparkSession, folder: str) -> DataFrame:
+def decode_escapes(spark: SparkSession, folder: Source) -> DataFrame:
     """Every description with its backslash escapes decoded, or unchanged where that fails.
 
     Gateways and senders both write characters as escapes, which would hide words from the models. If
     one escape of a text is broken, none is decoded and ``decode_failed`` is true.
     """
-    return with_decoded_description(descriptions(Tables(spark, folder).payments).distinct()).drop("tx_description")
+    return with_decoded_description(descriptions(Tables.at(spark, folder).payments).distinct()).drop("tx_description")
 
 
-def segment_words(spark: SparkSession, folder: str) -> DataFrame:
+def segment_words(spark: SparkSession, folder: Source) -> DataFrame:
     """Every distinct long token, cut into dictionary words.
 
     Tokens lie between spaces once escapes are decoded and digits deleted, and are long from six
     characters. ``segmented`` is the likeliest division by word frequency; letters that cannot be
     divided stay together. ``uses`` counts the token's appearances.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     tokens = vocabulary.long_tokens(tables.payments)
     return tables.text_models.splitter.split(tokens, "token", into="segmented").select("token", "segmented", "uses")
 
 
-def clean_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+def clean_descriptions(spark: SparkSession, folder: Source) -> DataFrame:
     """The text that the toxicity and emotion models read, for every payment.
 
     Escapes are decoded, digits deleted and long tokens split into words, in that order. Letter case,
     punctuation and white space stay as they are.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     texts = descriptions(tables.payments).distinct()
     return with_clean_description(texts, tables.text_models.splitter).drop("tx_description")
 
 
-def toxicity_scores(spark: SparkSession, folder: str, model: ToxicityModel | None = None) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: Source, model: ToxicityModel | None = None) -> DataFrame:
     """Seven independent toxicity scores per payment, by ``model`` or the stored token weights.
 
     Each lies between 0 and 1. The stored model adds up the weights of all words of the cleaned text,
     and the class's constant, as log-odds.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     models = replace(tables.text_models, toxicity=model) if model else tables.text_models
     return with_signals(descriptions(tables.payments), models, [Family.TOXICITY])
 
 
-def emotion_labels(spark: SparkSession, folder: str, model: EmotionModel | None = None) -> DataFrame:
+def emotion_labels(spark: SparkSession, folder: Source, model: EmotionModel | None = None) -> DataFrame:
     """The most likely emotion per payment, and its 0/1 columns, by ``model`` or the stored token weights.
 
     The stored model takes the emotion whose word weights add up highest over the cleaned text, or
     'neutral' if none is above 0.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     models = replace(tables.text_models, emotion=model) if model else tables.text_models
     return with_signals(descriptions(tables.payments), models, [Family.EMOTION])
 
 
-def sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_scores(spark: SparkSession, folder: Source) -> DataFrame:
     """Lexicon sentiment of every raw description.
 
     ``neg``, ``neu`` and ``pos`` are shares of the text, and ``compound`` runs from -1 to 1. Capitals,
     degree words, negation, 'but' and exclamation marks all shift them. A text without words gets zeros.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return with_signals(descriptions(tables.payments), tables.text_models, [Family.SENTIMENT])
 
 
-def neural_toxicity_scores(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+def neural_toxicity_scores(spark: SparkSession, folder: Source, checkpoint: str = "toxicity") -> DataFrame:
     """Toxicity scores per payment from the user's ONNX checkpoint, which reads each distinct text once.
 
-    The folder ``checkpoint`` must hold what :class:`OnnxTextModel` describes, and name all seven
-    classes.
+    ``checkpoint`` is a name in ``text_checkpoints`` or the path of a folder, and must know all seven
+    classes. A long text is read in consecutive windows, and each class takes its highest logit.
     """
-    tables = Tables(spark, folder)
-    models = replace(tables.text_models, toxicity=OnnxTextModel(spark, checkpoint))
-    return with_signals_per_text(descriptions(tables.payments), models, [Family.TOXICITY])
+    return toxicity_scores(spark, Tables.at(spark, folder, toxicity_checkpoint=checkpoint))
 
 
-def neural_emotion_labels(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+def neural_emotion_labels(spark: SparkSession, folder: Source, checkpoint: str = "emotion") -> DataFrame:
     """Emotions per payment from the user's ONNX checkpoint; those it lacks get columns of zeros.
 
-    The folder ``checkpoint`` must hold what :class:`OnnxTextModel` describes.
+    ``checkpoint`` is a name in ``text_checkpoints`` or the path of a folder. The class with the highest
+    logit in any window of the text wins, and the earliest of the checkpoint's classes wins a tie.
     """
-    tables = Tables(spark, folder)
-    models = replace(tables.text_models, emotion=OnnxTextModel(spark, checkpoint))
-    return with_signals_per_text(descriptions(tables.payments), models, [Family.EMOTION])
+    return emotion_labels(spark, Tables.at(spark, folder, emotion_checkpoint=checkpoint))
 
 
 def enrich_payments(
-    spark: SparkSession, folder: str, output: str | None = None, precomputed: dict[Family, DataFrame] | None = None
+    spark: SparkSession, folder: Source, output: str | None = None, precomputed: dict[Family, DataFrame] | None = None
 ) -> DataFrame:
     """Store every usable payment with its 26 signals, by month.
 
     Families in ``precomputed`` are merged by ``txn_id`` instead of being computed. A later run with
-    the same ``output`` keeps what is there and works only on payments that the table lacks.
+    the same ``output`` keeps what is there and works only on payments that the table lacks; it
+    stops if the folder or a text model has changed.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     store = EnrichedPayments(Output.at(spark, output, "enriched"), tables.text_models)
+    if not store.origin.exists():
+        store.origin.note(origin=tables.origin)
+    tables.require_origin(store.origin)
     store.merge(tables.deliveries, precomputed)
     return store.read()
 
 
-def disguised_hostility(spark: SparkSession, folder: str) -> DataFrame:
+def disguised_hostility(spark: SparkSession, folder: Source) -> DataFrame:
     """Messages that look harmless until cleaned, with the cleaning step that exposes them.
 
     A row is a hostile payment whose text as written scores below 0.5. ``revealed_by`` is 'escapes',
     'digits' or 'splitting', and shows how senders try to get past filters.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return vocabulary.disguised(tables.payments, tables.text_models)
 
 
-def word_frequencies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def word_frequencies(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Count the words that payers use, and store them as a dictionary that the splitter can load.
 
     A row is a lower-cased run of letters, taken after decoding and deleting digits but before
     splitting, with its ``occurrences`` and the ``payments`` and ``senders`` that used it. Frequent
     words that are not ``in_dictionary`` are the ones to add.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     counts = vocabulary.word_counts(tables.payments, tables.read("splitter_words"))
     return Output.at(spark, output, "words").write(counts)
 
 
-def refit_splitter_words(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def refit_splitter_words(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Adapt the splitter's dictionary to the payments' own descriptions, and store it.
 
     Three times over, the long tokens are split and the pieces found are added to the original counts.
     ``uses`` is what the last pass added to a word. No word is added or removed.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     adapted = vocabulary.adapt_dictionary(tables.payments, tables.read("splitter_words"))
     return Output.at(spark, output, "splitter-words").write(adapted)
 
 
-def abuse_terms(spark: SparkSession, folder: str) -> DataFrame:
+def abuse_terms(spark: SparkSession, folder: Source) -> DataFrame:
     """The words that set confirmed cases apart from cleared ones, beside their weight in the model.
 
     A row is a word of the cleaned texts of decided pair-months, each of which counts once per word. A
     high ``log_odds`` beside a null ``toxicity_weight`` is a word that the model misses.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     splitter, weights = tables.text_models.splitter, tables.read("token_weights")
     return vocabulary.telling_terms(tables.deliveries, tables.verdicts, splitter, weights)
 
 
-def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_phrases(spark: SparkSession, folder: Source) -> DataFrame:
     """The commonest two-word phrases in hostile messages, as candidates for a block list.
 
     A row is a phrase that makes up at least 0.5% of all ``total_phrases``. Phrases are counted before
     the shuffle, which is cheap enough that the counts are exact.
     """
-    tables = Tables(spark, folder)
+    tables = Tables.at(spark, folder)
     return vocabulary.frequent_hostile_phrases(tables.payments, tables.text_models)
 
 
-def expand_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+def expand_lexicon(spark: SparkSession, folder: Source, min_uses: int = 1, min_evidence: float = 0.0) -> DataFrame:
     """Words that are used like known insults and threats, proposed for the toxicity model.
 
-    A row is a word without any weight and a class, with the evidence and a ``proposed_weight``; see
-    :func:`lexicon_candidates`. The proposals are for a person to check, and nothing is changed.
+    A row is a word without any weight and a class for which there is any ``evidence``, with a
+    ``proposed_weight``; see :func:`lexicon_candidates`. All are returned unless ``min_uses`` or
+    ``min_evidence`` is raised: 3 and 0.25 give a list that a person can check. Nothing is changed.
     """
-    tables = Tables(spark, folder)
-    return lexicon_candidates(tables.payments, tables.read("splitter_words"), tables.read("token_weights"))
+    tables = Tables.at(spark, folder)
+    dictionary, weights = tables.read("splitter_words"), tables.read("token_weights")
+    return lexicon_candidates(tables.payments, dictionary, weights, min_uses=min_uses, min_evidence=min_evidence)

@@ -7,20 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR, PROBABILITIES, REQUIRED_COLUMNS
-from memowatch.errors import MemowatchError, require_columns
+from memowatch.errors import MemowatchError
+from memowatch.functions.csv_fields import TOLERATED_FIELD
 from memowatch.functions.text import or_empty
-from memowatch.operators.ordered import Running, before, with_running_in_slices
+from memowatch.operators.ordered import before, with_running_in_slices
 from memowatch.operators.prepare import as_payments
 from memowatch.operators.uploads import check_headers, named_fields
 from memowatch.session import checkpoint
-from memowatch.sources.storage import Output
+from memowatch.sources.csv_records import csv_records
+from memowatch.sources.storage import Folder, Output
 
 EXPORT_COLUMNS = [*PAIR, "tx_date", "amount", "tx_description"]
-# Spark's reader gives each file to one task if its fields may hold line breaks. So files are
-# written in modest sizes, and larger ones from elsewhere are cut into records by other means.
+# Most readers give each file to one task if its fields may hold line breaks, so files are kept modest.
 RECORDS_PER_FILE = 1_000_000
-LARGEST_FILE_PER_TASK = 256 * 2**20
-LARGEST_RECORD = 64 * 2**20
 
 DIALECT = {
     "header": True,
@@ -29,7 +28,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# With enforceSchema off, a file whose header differs from the others is an error, not shifted data.
+# For reading back what was just written; with enforceSchema off, an unexpected header is an error.
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
@@ -40,53 +39,45 @@ class CsvLayout:
     id_type: str = "bigint"
     date_format: str | None = None
     """A Spark datetime pattern; by default dates are ISO."""
-    multiline: bool = True
-    """Whether fields may hold line breaks. If not, large files are read without a shuffle."""
 
 
 DEFAULT_LAYOUT = CsvLayout()
 
 
 def write_csv(rows: DataFrame, output: Output, partition_by: Sequence[str] = ()) -> str:
-    """Make ``rows`` the current edition of ``output``, and return its folder."""
-    with output.new_edition(schema=rows.schema.jsonValue()) as folder:
+    """Make ``rows`` the current edition of ``output``, and return its folder.
+
+    Other programs read CSV without knowing of editions. So once the new one is complete, the files that
+    earlier editions list as theirs are given a name that readers skip, ``_<name>.superseded``. Their
+    content is kept, and no other file is touched.
+    """
+    written = []
+    with output.new_edition(schema=rows.schema.jsonValue(), files=written) as folder:
         rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).partitionBy(*partition_by).csv(folder)
+        written += Folder(output.spark, folder).names("*/" * len(partition_by) + "*.csv")
+    for earlier, details in output.earlier_editions():
+        for name in filter(earlier.has, details.get("files", [])):
+            parent, slash, file = name.rpartition("/")
+            earlier.rename(name, f"{parent}{slash}_{file}.superseded")
     return folder
 
 
 def read_payments_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Payments from a CSV file or a folder of them, by column name. Every record is one payment.
+    """Payments from a CSV file or a folder of them. Every record is one payment.
 
-    An id or a date that is present but cannot be read stops the job.
+    Each file may have its own order of columns and its own line ending. A quote inside an unquoted field
+    is text. A broken record stops the job, as does an id or a date that is present but cannot be read.
     """
-    if layout.multiline and _largest_file(spark, path) > LARGEST_FILE_PER_TASK:
-        fields = _fields_of_large_files(spark, path)
-    else:
-        lines = {"lineSep": _line_ending(spark, path)} if layout.multiline else {"multiLine": False}
-        fields = spark.read.options(**READ_OPTIONS | lines).csv(path)
-        require_columns(fields.columns, REQUIRED_COLUMNS, f"the header of {path}")
-    typed = fields.select(*REQUIRED_COLUMNS).withColumns({name: _strict_id(name, layout.id_type) for name in PAIR})
-    return as_payments(typed, layout.date_format)
-
-
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-
-
-def _fields_of_large_files(spark: SparkSession, path: str) -> DataFrame:
-    records = checkpoint(read_csv_records(spark, path).where("record <> ''"))
-    headers = checkpoint(check_headers(records))
-    if refused := headers.where("NOT header_valid").first():
-        faulty = ", ".join(refused.missing_columns + refused.doubled_columns)
-        raise MemowatchError(f"missing from or doubled in the header of {refused.file_name}: {faulty}")
-    refusal = "raise_error(concat('malformed record ', record_no, ' of ', file_name))"
-    return named_fields(records, headers).withColumn("amount", F.expr(f"IF(malformed, {refusal}, amount)"))
-
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """That of the header. Left to detect it, Spark would also rewrite line breaks inside fields."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+    with csv_records(spark, path) as records:
+        headers = checkpoint(check_headers(records.headers))
+        if refused := headers.where("NOT header_valid").first():
+            faulty = ", ".join(refused.missing_columns + refused.doubled_columns)
+            raise MemowatchError(f"missing from or doubled in the header of {refused.file_name}: {faulty}")
+        refusal = "raise_error(concat('malformed record ', record_no, ' of ', file_name))"
+        fields = named_fields(records.all.where("record <> ''"), headers, TOLERATED_FIELD)
+        checked = fields.withColumn("amount", F.expr(f"IF(malformed, {refusal}, amount)")).select(*REQUIRED_COLUMNS)
+        typed = checked.withColumns({name: _strict_id(name, layout.id_type) for name in PAIR})
+        return as_payments(typed, layout.date_format)
 
 
 def _strict_id(name: str, id_type: str) -> Column:
@@ -94,38 +85,6 @@ def _strict_id(name: str, id_type: str) -> Column:
     return F.expr(f"IF(trim({name}) <> '', coalesce(try_cast({name} AS {id_type}), {refusal}), NULL)")
 
 
-def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Cut CSV files of any layout into rows of ``file_name``, ``record_no`` and unparsed ``record``.
-
-    A line starts a record if an even number of quotes precede it in its file. That is a running
-    count, so a large file is shared among tasks even if its fields hold line breaks. A stray quote
-    could make one record of the rest of a file; the job stops rather than gather that in one task.
-    """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "_metadata.file_block_start + _metadata.file_block_length AS block_end",
-        "monotonically_increasing_id() AS line",
-        "value",
-    )
-
-    def along_files(rows: DataFrame, **totals: Running) -> DataFrame:
-        return with_running_in_slices(checkpoint(rows), ["file_name"], ["line"], totals, slices=["block"])
-
-    quoted = along_files(lines, quotes=before("sum", """length(value) - length(replace(value, '"'))"""))
-    counted = along_files(
-        quoted.withColumn("starts", F.expr("quotes % 2 = 0")),
-        records=before("sum", "int(starts)"),
-        started_by=before("max", "IF(starts, block_end, NULL)"),
-    )
-    refusal = "raise_error(concat('a quote is left open in record ', record_no, ' of ', file_name))"
-    numbered = counted.withColumn("record_no", F.expr("IF(starts, records, records - 1)")).withColumn(
-        "value", F.expr(f"IF(NOT starts AND block - started_by > {LARGEST_RECORD}, {refusal}, value)")
-    )
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n")
-    return numbered.groupBy("file_name", "record_no").agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-
-
 def export_payments(prepared: DataFrame, output: Output) -> DataFrame:
     """Write the five payment columns, one folder per month, and return what the files hold."""
     exported = prepared.select(*EXPORT_COLUMNS, "year_month")

@@ -6,7 +6,7 @@ leaves the previous one in place. Expiring old editions is left to the storage's
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from memowatch.errors import MemowatchError
-from memowatch.operators.skew import not_yet_in
+from memowatch.functions.fragments import aggregate
+from memowatch.operators.skew import join_skewed, not_yet_in
 from memowatch.session import checkpoint, new_folder
 
 MARKER = "_EDITION.json"
-# Marks a batch that holds the whole table up to itself.
-SNAPSHOT = "_SNAPSHOT"
-UPSERTS_PER_SNAPSHOT = 32
+BATCHES_PER_FOLD = 16
+KEY_BUCKETS = 16
 # Py4J hands bytes to Python one at a time, so larger files are fetched by a Spark job.
 LARGEST_DIRECT_READ = 2**20
 
@@ -44,6 +44,19 @@ class Folder:
         """The full paths that match a wildcard pattern below the folder."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
 
+    def names(self, pattern: str) -> list[str]:
+        """The same paths, relative to the folder."""
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in self.find(pattern)]
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file, not a folder, of that name."""
+        return self._files.isFile(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
+
     def read_bytes(self, name: str, limit: int = 2**30) -> bytes:
         """The content of a file of at most ``limit`` bytes, such as a marker or a model."""
         size = self._files.getFileStatus(self._child(name)).getLen()
@@ -64,8 +77,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(self._child(f"{name}.part"), self._child(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(f"{name}.part", name)
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -100,16 +112,27 @@ class Output:
         """What was passed to :meth:`new_edition` for the current edition."""
         return json.loads(Folder(self.spark, self.current()).read_bytes(MARKER))
 
+    def earlier_editions(self) -> Iterator[tuple[Folder, dict]]:
+        """The folder and details of each complete edition before the current one."""
+        for number in sorted(self._editions(f"/{MARKER}"))[:-1]:
+            folder = Folder(self.spark, f"{self.path}/edition={number}")
+            yield folder, json.loads(folder.read_bytes(MARKER))
+
     @contextmanager
     def new_edition(self, **details) -> Iterator[str]:
-        """Yield an unused folder to write to; it becomes current if the block succeeds."""
+        """Yield an unused folder. If the block succeeds it becomes current, with ``details`` as they then are."""
         folder = f"{self.path}/edition={max(self._editions(''), default=0) + 1}"
         yield folder
         Folder(self.spark, folder).write_bytes(MARKER, json.dumps(details).encode())
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def note(self, **details) -> None:
+        """Store ``details`` alone."""
+        with self.new_edition(**details):
+            pass
+
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
-        with self.new_edition(schema=rows.schema.jsonValue()) as folder:
+        with self.new_edition(schema=rows.schema.jsonValue(), **details) as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)
         return self._read(folder, rows.schema)
 
@@ -127,12 +150,17 @@ class Output:
 class BatchTable:
     """A table that grows by numbered batches, each an :class:`Output` of its own.
 
-    Writing a batch number again replaces that batch, which makes retries harmless. With ``key``,
-    the rows that a batch holds for a key supersede those of earlier batches: an upsert.
+    Writing a batch number again replaces that batch, which makes retries harmless. With ``key``, the
+    rows that a batch holds for a key supersede those of earlier batches: an upsert. Such a table is
+    partitioned by a hash of its key unless ``partition_by`` is given, and no key may change its partition.
+
+    Unless ``folds`` is off, every 16th batch absorbs the 15 before it, every 256th the 255 before it, and
+    so on. A read thus opens few batches, and a row is rewritten only a few times, however long the history.
     """
 
-    def __init__(self, output: Output, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
-        self.output, self.key, self.partition_by = output, list(key), list(partition_by)
+    def __init__(self, output: Output, key: Sequence[str] = (), partition_by: Sequence[str] = (), folds: bool = True):
+        self.output, self.key, self.folds = output, list(key), folds
+        self.partition_by = list(partition_by) or (["key_bucket"] if key else [])
 
     def batches(self) -> dict[int, str]:
         """The current folder of each complete batch."""
@@ -140,57 +168,105 @@ class BatchTable:
         markers.sort(key=lambda path: _number(path, "edition"))
         return {_number(path, "batch"): path.removesuffix(f"/{MARKER}") for path in markers}
 
-    def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+    def next_batch(self, before: int | None = None) -> int:
+        """The number after that of the last complete batch below ``before``."""
+        numbers = [_number(path, "batch") for path in Folder(self.output.spark, self.output.path).find("batch=*")]
+        newest_first = sorted((number for number in numbers if before is None or number < before), reverse=True)
+        return next((number + 1 for number in newest_first if self._batch(number).exists()), 0)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``batch`` and return them as stored."""
-        stored = self._batch(batch).write(rows, self.partition_by)
-        if self.key and (batch + 1) % UPSERTS_PER_SNAPSHOT == 0:
-            self.compact(batch)
+        stored, span = self._store(batch, rows, first=batch), 1
+        while self.folds and (batch + 1) % (span * BATCHES_PER_FOLD) == 0:
+            span *= BATCHES_PER_FOLD
+        if span > 1:
+            self.compact(batch, first=batch + 1 - span)
         return stored
 
-    def compact(self, batch: int) -> None:
-        """Fold everything up to ``batch`` into that batch, so that readers can skip the earlier ones."""
-        rows = self.read(before=batch + 1)
-        with self._batch(batch).new_edition(schema=rows.schema.jsonValue()) as folder:
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
-            Folder(self.output.spark, folder).write_bytes(SNAPSHOT, b"")
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table as the batches below ``before`` left it, or None if there are none."""
-        return self._read(before, self.key)
+    def append_new(self, batch: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Store once, and return, each of ``rows`` whose ``key`` is new. Rows that share a key must be equal."""
+        return self.write(batch, self.unseen(rows, key, before=batch).distinct())
+
+    def add_up(self, batch: int, partial: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+        """Merge ``partial`` results into those stored for their keys, by the sum, min or max that ``totals`` names."""
+        keys = [name for name in partial.columns if name not in totals]
+        if batch > 0:
+            partial = checkpoint(partial)
+            stored = self.read(batch, touching=partial.select(*keys))
+            partial = partial if stored is None else partial.unionByName(stored)
+        return self.write(batch, aggregate(partial, keys, {name: f"{merge}({name})" for name, merge in totals.items()}))
+
+    def compact(self, batch: int, first: int = 0) -> None:
+        """Fold the batches from ``first`` to ``batch`` into that batch, so that readers can skip the others."""
+        parts = self._parts(batch + 1, first)
+        rows = self._current(self._scan(parts), parts)
+        self._store(batch, rows, first=min(details["first"] for details in parts.values()))
+
+    def read(self, before: int | None = None, touching: DataFrame | None = None) -> DataFrame | None:
+        """The table as the batches below ``before`` left it, or None if there are none.
+
+        ``touching``, which is read more than once, limits that to the rows that equal one of its own in all
+        its columns. Other partitions are then not read, and other rows are not shuffled if it is small.
+        """
+        if not (parts := self._parts(self.next_batch() if before is None else before)):
+            return None
+        rows = self._scan(parts)
+        if touching is not None:
+            rows = join_skewed(self._in_partitions_of(touching, rows), touching, touching.columns, "left_semi")
+        return self._current(rows, parts)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
-        """Those of ``rows`` whose ``key`` no batch below ``before`` holds. Copies of a row may be dropped.
+        """Those of ``rows``, which are read more than once, whose ``key`` no batch below ``before`` holds.
 
-        Only the partitions that ``rows`` fall in are read, so a key must never move to another.
+        The new keys are found first, from the key columns of just the partitions that ``rows`` fall in.
         """
-        stored = self._read(before, key=[])
-        if stored is None:
+        if not (parts := self._parts(before)):
             return rows
-        arrived = checkpoint(rows.dropDuplicates(list(key)))
-        for name in self.partition_by:
-            stored = stored.where(F.col(name).isin([row[name] for row in arrived.select(name).distinct().collect()]))
-        return not_yet_in(stored, arrived, key)
+        stored = self._in_partitions_of(rows, self._scan(parts))
+        return join_skewed(rows, checkpoint(not_yet_in(stored, rows.select(*key).distinct(), key)), key, "left_semi")
 
     def _batch(self, batch: int) -> Output:
         return self.output / f"batch={batch}"
 
-    def _read(self, before: int | None, key: Sequence[str]) -> DataFrame | None:
-        folders = {n: folder for n, folder in self.batches().items() if before is None or n < before}
-        if not folders:
-            return None
-        marked = set(Folder(self.output.spark, self.output.path).find(f"batch=*/edition=*/{SNAPSHOT}"))
-        start = max((n for n, folder in folders.items() if f"{folder}/{SNAPSHOT}" in marked), default=min(folders))
-        folders = {n: folder for n, folder in folders.items() if n >= start}
-        schema = StructType.fromJson(self._batch(max(folders)).details()["schema"])
-        reader = self.output.spark.read.schema(schema).option("basePath", self.output.path)
-        rows = reader.parquet(*folders.values())
-        if key and len(folders) > 1 and "batch" in rows.columns:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by != ["key_bucket"] or not set(self.key) <= set(rows.columns):
+            return rows
+        as_text = [F.col(name).cast("string") for name in self.key]
+        return rows.withColumn("key_bucket", F.pmod(F.xxhash64(*as_text), KEY_BUCKETS))
+
+    def _store(self, batch: int, rows: DataFrame, first: int) -> DataFrame:
+        rows = self._with_bucket(rows)
+        if first < batch or "key_bucket" in rows.columns:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return self._batch(batch).write(rows, self.partition_by, first=first).drop("key_bucket")
+
+    def _parts(self, before: int, first: int = 0) -> dict[str, dict]:
+        """The folders, with their details, that make up the batches from ``first`` to just below ``before``."""
+        parts = {}
+        while before > first:
+            batch = self._batch(before - 1)
+            if batch.exists():
+                parts[batch.current()] = details = {"first": before - 1} | batch.details()
+                before = details["first"]
+            else:
+                before = self.next_batch(before)
+        return parts
+
+    def _scan(self, parts: dict[str, dict]) -> DataFrame:
+        schema = StructType.fromJson(next(iter(parts.values()))["schema"])
+        return self.output.spark.read.schema(schema).option("basePath", self.output.path).parquet(*parts)
+
+    def _in_partitions_of(self, others: DataFrame, rows: DataFrame) -> DataFrame:
+        others = self._with_bucket(others)
+        for name in set(self.partition_by) & set(others.columns):
+            rows = rows.where(F.col(name).isin([row[name] for row in others.select(name).distinct().collect()]))
+        return rows
+
+    def _current(self, rows: DataFrame, parts: dict[str, dict]) -> DataFrame:
+        if self.key and len(parts) > 1 and "batch" in rows.columns:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
             rows = rows.withColumn("age", age).where("age = 1")
-        return rows.select(schema.names)
+        return rows.select(StructType.fromJson(next(iter(parts.values()))["schema"]).names).drop("key_bucket")
 
 
 def _number(path: str, name: str) -> int:

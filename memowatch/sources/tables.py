@@ -1,11 +1,15 @@
 """The input tables: a folder that holds one Parquet file or dataset per table, as ``NAME.parquet``."""
 
 from collections.abc import Callable
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memowatch.models.classifiers import LogisticModel
+from memowatch.errors import MemowatchError
+from memowatch.models.classifiers import Classifier, LogisticModel
+from memowatch.models.loading import load_classifier
+from memowatch.models.onnx_models import OnnxTextModel
 from memowatch.models.sentiment import SentimentLexicon
 from memowatch.models.splitter import WordSplitter
 from memowatch.models.text_models import TextModels
@@ -14,6 +18,7 @@ from memowatch.operators.prepare import as_payments, usable_deliveries
 from memowatch.operators.ratings import as_descriptions
 from memowatch.operators.verdicts import latest_verdicts
 from memowatch.session import SharedProperty, max_bytes_per_trigger
+from memowatch.sources.storage import Folder, Output
 
 SCHEMAS = {
     "payments": """txn_id bigint, tx_description string, sender_id bigint, receiver_id bigint,
@@ -28,6 +33,8 @@ SCHEMAS = {
     "model_weights": "model_name string, feature string, weight double",
     "model_leaves": """leaf_id bigint, tree_no int,
         conditions array<struct<feature: string, threshold: double, below: boolean>>, leaf_value double""",
+    "text_checkpoints": """checkpoint_name string, class_names array<string>, window_tokens int,
+        tokenizer string, graph binary""",
 }
 
 
@@ -46,19 +53,52 @@ class _OnFirstUse:
 
 
 class Tables:
-    """The tables of one folder, and the views of them that most jobs start from."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._classifiers = {}
+    """The tables of one folder, and the views of them that most jobs start from.
+
+    Every job takes such an object in place of its ``folder``. Jobs that are given the same one share
+    its monthly features, and the options replace parts of the folder:
+
+    Args:
+        payments: a DataFrame to use instead of the table of that name.
+        toxicity_checkpoint, emotion_checkpoint: neural models to use instead of ``token_weights``; each
+            is a name in ``text_checkpoints``, or the path of a folder for :class:`OnnxTextModel`.
+        enriched, pair_months: the output of an earlier ``enrich_payments`` or ``relationship_months``
+            run on this folder with these models, which saves reading the descriptions again. It is
+            taken as it is: payments that have arrived since are not seen.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        payments: DataFrame | None = None,
+        toxicity_checkpoint: str | None = None,
+        emotion_checkpoint: str | None = None,
+        enriched: str | None = None,
+        pair_months: str | None = None,
+    ):
+        self.spark, self.folder, self._payments = spark, str(folder).rstrip("/"), payments
+        self.checkpoints = {"toxicity": toxicity_checkpoint, "emotion": emotion_checkpoint}
+        self.enriched, self.pair_months = enriched, pair_months
+        self._remembered = {}
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: "Source", **options: str | None) -> "Tables":
+        """The tables that a job was given, with those of ``options`` that are set."""
+        options = {name: value for name, value in options.items() if value}
+        if not isinstance(folder, Tables):
+            return cls(spark, folder, **options)
+        current = {f"{role}_checkpoint": name for role, name in folder.checkpoints.items()}
+        current |= {"payments": folder._payments, "enriched": folder.enriched, "pair_months": folder.pair_months}
+        return cls(spark, folder.folder, **current | options) if options else folder
 
     def read(self, name: str) -> DataFrame:
         """One table, with the types of ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of files. The wildcard lets it be a single file as well as a folder.
+        """The table as a stream of files.
 
         A backlog of payments is taken in portions, so that a restart repeats only the last one.
         Uploads are not, because the records of one upload must stay together.
@@ -66,11 +106,19 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if name == "payments":
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger(self.spark))
-        return reader.parquet(f"{self._path(name)}*")
+        # Spark streams a single file only through a pattern; this one matches nothing else.
+        is_file = Folder(self.spark, self.folder).has(f"{name}.parquet")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}" if is_file else self._path(name))
+
+    def remembered(self, name: str, build: Callable[[], Any]) -> Any:
+        """What ``build`` returns, built once for all jobs and threads that share these tables."""
+        return self._remembered.setdefault(name, _OnFirstUse(build))._target
 
     @SharedProperty
     def payments(self) -> DataFrame:
         """The raw feed. Its own schema is used, so a missing column is reported, not read as nulls."""
+        if self._payments is not None:
+            return as_payments(self._payments)
         return as_payments(self.spark.read.parquet(self._path("payments")))
 
     @SharedProperty
@@ -79,11 +127,28 @@ class Tables:
 
     @SharedProperty
     def text_models(self) -> TextModels:
-        """Each model's table is opened when the model is first used, so a job needs only its own."""
+        """Checkpoints are tried at once. A table is opened when its model is first used, so only if a job needs it."""
         linear = _OnFirstUse(lambda: TokenWeightModel(self.read("token_weights")))
         splitter = _OnFirstUse(lambda: WordSplitter(self.read("splitter_words")))
         sentiment = _OnFirstUse(lambda: SentimentLexicon(self.read("valence_lexicon")))
-        return TextModels(splitter, toxicity=linear, emotion=linear, sentiment=sentiment)
+        scorers = {role: self._checkpoint(name) if name else linear for role, name in self.checkpoints.items()}
+        return TextModels(splitter, sentiment=sentiment, **scorers)
+
+    @SharedProperty
+    def origin(self) -> dict[str, str]:
+        """Where the payments come from and which text models read them, to be kept with a stored result."""
+        names = ["splitter_words", "valence_lexicon", *([] if all(self.checkpoints.values()) else ["token_weights"])]
+        hashes = reduce(DataFrame.union, (self.read(name).selectExpr("xxhash64(*) AS hash") for name in names))
+        neural = [f"{role} {getattr(self.text_models, role).digest}" for role, name in self.checkpoints.items() if name]
+        digests = [f"tables {hashes.selectExpr('hex(bit_xor(hash))').first()[0]}", *neural]
+        return {"folder": Folder(self.spark, self.folder).uri, "text models": ", ".join(digests)}
+
+    def require_origin(self, stored: Output) -> None:
+        """Stop unless ``stored`` was made from these tables."""
+        origin = stored.details().get("origin", {})
+        for part, own in self.origin.items():
+            if origin.get(part) != own:
+                raise MemowatchError(f"{stored.path} was made with the {part} {origin.get(part)}, not {own}")
 
     @SharedProperty
     def verdicts(self) -> DataFrame:
@@ -93,11 +158,25 @@ class Tables:
     def messages(self) -> DataFrame:
         return as_descriptions(self.read("rated_messages"))
 
-    def classifier(self, name: str) -> LogisticModel:
-        """One of the stored logistic models."""
-        if name not in self._classifiers:
-            self._classifiers[name] = LogisticModel.from_table(self.read("model_weights"), name)
-        return self._classifiers[name]
+    def classifier(self, model: Classifier | str) -> Classifier:
+        """The logistic model of that name in ``model_weights``, the classifier at that path, or ``model`` itself."""
+        if not isinstance(model, str):
+            return model
+        if _is_path(model):
+            return load_classifier(self.spark, model)
+        return self.remembered(f"model {model}", lambda: LogisticModel.from_table(self.read("model_weights"), model))
+
+    def _checkpoint(self, name: str) -> OnnxTextModel:
+        if _is_path(name):
+            return OnnxTextModel.from_folder(self.spark, name)
+        return OnnxTextModel.from_table(self.read("text_checkpoints"), name)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+Source = str | Tables
+
+
+def _is_path(name: str) -> bool:
+    return "/" in name or "." in name

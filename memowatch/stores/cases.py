@@ -17,9 +17,9 @@ class CaseRegister:
     def merge(self, alerts: DataFrame, verdicts: DataFrame) -> None:
         """Open or extend the cases of ``alerts``. An alert in a later month reopens a decided case."""
         entries = alerts.selectExpr(*PAIR, "array(year_month) AS months", "probability_abuse AS peak_probability")
-        stored = self._cases.read()
+        stored = self._cases.read(touching=alerts.select(*PAIR))
         if stored is not None:
-            entries = entries.union(stored.join(alerts, PAIR, "left_semi").select(*entries.columns))
+            entries = entries.union(stored.select(*entries.columns))
         cases = entries.groupBy(*PAIR).agg(
             F.expr("sort_array(array_distinct(flatten(collect_set(months)))) AS months"),
             F.expr("max(peak_probability) AS peak_probability"),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import TOXICITY_CLASSES
+from memowatch.functions.calendar import year_month
 from memowatch.models.text_models import TextModels
 from memowatch.operators.prepare import descriptions
 from memowatch.operators.signals import Family, with_signals
-from memowatch.operators.skew import join_skewed
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import BatchTable, Output
 
@@ -22,24 +22,24 @@ class DescriptionScoreStore:
 
     def __init__(self, output: Output, models: TextModels):
         self._models = models
-        self._counted = BatchTable(output / "counted_payments")
+        self._counted = BatchTable(output / "counted_payments", partition_by=["posted_month"])
         self._scores = BatchTable(output / "scores", key=["digest"])
 
     def merge(self, payments: DataFrame, load: int | None = None) -> None:
         """Count the new ones among ``payments``, and score those of their descriptions that the store lacks."""
         load = self._scores.next_batch() if load is None else load
-        arrived = self._counted.unseen(descriptions(payments, "posted_at"), ["txn_id"], before=load)
-        new = checkpoint(arrived.dropDuplicates(["txn_id"]))
+        arrived = descriptions(payments, "posted_at").withColumn("posted_month", year_month("posted_at"))
+        new = checkpoint(self._counted.unseen(arrived, ["txn_id"], before=load).distinct())
         texts, _ = concurrently(
             payments.sparkSession,
             lambda: checkpoint(_per_description(new)),
-            lambda: self._counted.write(load, new.select("txn_id")),
+            lambda: self._counted.write(load, new.select("txn_id", "posted_month")),
         )
 
         unknown = self._scores.unseen(texts, ["digest"], before=load)
         scored = with_signals(unknown, self._models, [Family.TOXICITY, Family.EMOTION], bulky=["tx_description"])
         changed = scored.select("digest", *COLUMNS)
-        stored = self._scores.read(before=load)
+        stored = self._scores.read(load, touching=texts.select("digest"))
         self._scores.write(load, changed if stored is None else changed.unionByName(_recounted(stored, texts)))
 
     def read(self) -> DataFrame:
@@ -57,4 +57,4 @@ def _recounted(stored: DataFrame, texts: DataFrame) -> DataFrame:
     """The stored rows of ``texts``, with their new payments added."""
     additions = texts.selectExpr("digest", "payments AS added", "first_posted_at AS posted_at")
     updates = {"payments": F.expr("payments + added"), "first_posted_at": F.least("first_posted_at", "posted_at")}
-    return join_skewed(stored, additions, ["digest"]).withColumns(updates).select(*stored.columns)
+    return stored.join(additions, "digest").withColumns(updates).select(*stored.columns)

@@ -17,6 +17,8 @@ class EnrichedPayments:
     def __init__(self, output: Output, models: TextModels, payments_per_batch: int = 50_000_000):
         self._models, self._payments_per_batch = models, payments_per_batch
         self._table = BatchTable(output, partition_by=["year_month"])
+        self.origin = output / "origin"
+        """Where a job can record which payments and models the table was made from."""
 
     def merge(self, deliveries: DataFrame, precomputed: Mapping[Family, DataFrame] | None = None) -> None:
         """Enrich and add the payments that the table lacks, taking ``precomputed`` signals as given."""

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import MONTHLY_FEATURES, MONTHLY_STATISTICS, PAIR_MONTH
 from memowatch.models.text_models import TextModels
-from memowatch.operators.periods import months_present
 from memowatch.operators.relationships import summarise
 from memowatch.operators.signals import enrich
-from memowatch.operators.skew import join_skewed
 from memowatch.sources.storage import BatchTable, Output
 
 
@@ -28,16 +26,13 @@ class PairMonthStore:
         load = self._features.next_batch() if load is None else load
         new = self._payments.unseen(deliveries, ["txn_id"], before=load)
         payments = self._payments.write(load, enrich(new, self._models).withColumn("load", F.lit(load)))
-        stored = self._payments.read(before=load)
-        if stored is not None:
-            same_months = stored.where(F.col("year_month").isin(months_present(payments)))
-            touched = payments.select(*PAIR_MONTH).distinct()
-            payments = payments.unionByName(join_skewed(same_months, touched, PAIR_MONTH, "left_semi"))
+        stored = self._payments.read(load, touching=payments.select(*PAIR_MONTH).distinct())
+        payments = payments if stored is None else payments.unionByName(stored)
         self._features.write(load, summarise(payments, {**MONTHLY_STATISTICS, "load": ["min", "max"]}, unique=True))
 
-    def read(self) -> DataFrame:
-        """The current unscaled features of every pair-month."""
-        return self._features.read().selectExpr(*PAIR_MONTH, *MONTHLY_FEATURES)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The unscaled features of every pair-month, now or as the loads below ``before`` left them."""
+        return self._features.read(before).selectExpr(*PAIR_MONTH, *MONTHLY_FEATURES)
 
     def changes_since(self, load: int) -> DataFrame:
         """The table, with ``merge_action``: what the loads from number ``load`` on did to each row."""

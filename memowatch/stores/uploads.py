@@ -18,7 +18,7 @@ class UploadStore:
     def merge(self, records: DataFrame, load: int | None = None) -> None:
         """Validate and store the files of ``records`` whose names the ledger does not have yet."""
         load = self._ledger.next_batch() if load is None else load
-        headers = checkpoint(self._ledger.unseen(check_headers(records), ["file_name"], before=load))
+        headers = self._ledger.unseen(checkpoint(check_headers(records)), ["file_name"], before=load)
         checked = check_records(records, headers)
         concurrently(
             records.sparkSession,

@@ -3,90 +3,97 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.columns import ACCOUNTS, PAIR
+from memowatch.columns import ACCOUNTS, PAIR, PAIR_MONTH
 from memowatch.functions.amounts import is_low_value
+from memowatch.functions.calendar import year_month
 from memowatch.operators.contact import daily_totals
 from memowatch.operators.prepare import usable_deliveries
-from memowatch.operators.sessions import conversation_pieces, merge_conversations
-from memowatch.operators.skew import join_skewed
+from memowatch.operators.sessions import across_month_ends, conversation_pieces, merge_conversations
 from memowatch.session import checkpoint
 from memowatch.sources.storage import BatchTable, Output
-from memowatch.streaming.job import StreamJob, first_deliveries
+from memowatch.streaming.job import StreamJob
 
+BY_MONTH = ["year_month"]
 
-def _new_payments(stream: DataFrame, *columns: str) -> DataFrame:
-    deliveries = usable_deliveries(stream, ["posted_at"])
-    return first_deliveries(deliveries.select("txn_id", "posted_at", *PAIR, "tx_date", *columns))
 
-
-class DailyCounts(StreamJob):
-    """One current row per pair and calendar day."""
-
-    output_mode = "update"
+class _CountingJob(StreamJob):
+    """Remembers the payments that it has counted, by month, so that a redelivery adds nothing."""
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.counts = BatchTable(output / "counts", key=[*PAIR, "tx_day"])
+        self.counted = BatchTable(output / "payments", partition_by=BY_MONTH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return daily_totals(_new_payments(stream, "tx_day", "amount"))
+        return usable_deliveries(stream).select("txn_id", *PAIR_MONTH, "tx_date", "tx_day", "amount")
+
+    def new_payments(self, rows: DataFrame, batch: int) -> DataFrame:
+        return self.counted.append_new(batch, rows, ["txn_id"])
+
+
+def _without_month(table: BatchTable) -> DataFrame | None:
+    rows = table.read()
+    return None if rows is None else rows.drop("year_month")
+
+
+class DailyCounts(_CountingJob):
+    """One current row per pair and calendar day."""
+
+    def __init__(self, output: Output):
+        super().__init__(output)
+        self.counts = BatchTable(output / "counts", key=[*PAIR, "tx_day"], partition_by=BY_MONTH)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.counts.write(batch, rows)
+        added = daily_totals(self.new_payments(rows, batch)).withColumn("year_month", year_month("tx_day"))
+        totals = {"payments": "sum", "amount_sum": "sum", "first_tx_date": "min", "last_tx_date": "max"}
+        self.counts.add_up(batch, added, totals)
 
     def result(self) -> DataFrame | None:
-        return self.counts.read()
+        return _without_month(self.counts)
 
 
-class BurstWindows(StreamJob):
+class BurstWindows(_CountingJob):
     """The sliding windows in which a sender pays the same receiver at least ``min_payments`` times."""
 
-    output_mode = "update"
-
     def __init__(self, output: Output, min_payments: int = 5, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(output)
         self.min_payments, self.length, self.slide = min_payments, length, slide
-        self.windows = BatchTable(output / "windows", key=[*PAIR, "window_start"])
+        self.counts = BatchTable(output / "counts", key=[*PAIR, "window_start"], partition_by=BY_MONTH)
+        self.windows = BatchTable(output / "windows", key=[*PAIR, "window_start"], partition_by=BY_MONTH)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            _new_payments(stream, "amount")
+    def store(self, rows: DataFrame, batch: int) -> None:
+        added = (
+            self.new_payments(rows, batch)
             .groupBy(*PAIR, F.window("tx_date", self.length, self.slide))
             .agg(F.count("*").alias("payments"), F.count_if(is_low_value(F.col("amount"))).alias("low_value_payments"))
-            .where(F.col("payments") >= self.min_payments)
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .select(*PAIR, "window_start", "window_end", "payments", "low_value_payments")
+            .withColumn("year_month", year_month("window_start"))
+            .drop("window")
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.windows.write(batch, rows)
+        counts = self.counts.add_up(batch, added, {"payments": "sum", "low_value_payments": "sum"})
+        self.windows.write(batch, counts.where(F.col("payments") >= self.min_payments))
 
     def result(self) -> DataFrame | None:
-        return self.windows.read()
+        return _without_month(self.windows)
 
 
-class Conversations(StreamJob):
+class Conversations(_CountingJob):
     """Payments between two accounts, in both directions, grouped into conversations.
 
     Spark's session windows are only emitted behind a watermark, which would drop late payments.
-    Instead, each micro-batch is merged with the stored conversations of the accounts it touches.
+    Instead, conversations are stored cut at month ends, and a micro-batch is merged with those of
+    the accounts and months that it touches.
     """
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.conversations = BatchTable(output / "conversations", key=ACCOUNTS)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return _new_payments(stream)
+        self.conversations = BatchTable(output / "conversations", key=[*ACCOUNTS, *BY_MONTH], partition_by=BY_MONTH)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        pieces = conversation_pieces(rows)
-        stored = self.conversations.read(before=batch)
-        if stored is not None:
-            pieces = checkpoint(pieces)
-            touched = pieces.select(*ACCOUNTS).distinct()
-            pieces = pieces.unionByName(join_skewed(stored, touched, ACCOUNTS, "left_semi"))
-        self.conversations.write(batch, merge_conversations(pieces))
+        pieces = checkpoint(conversation_pieces(self.new_payments(rows, batch)))
+        stored = self.conversations.read(batch, touching=pieces.select(*self.conversations.key).distinct())
+        pieces = pieces if stored is None else pieces.unionByName(stored)
+        self.conversations.write(batch, merge_conversations(pieces, within="year_month"))
 
     def result(self) -> DataFrame | None:
-        return self.conversations.read()
+        monthly = self.conversations.read()
+        return None if monthly is None else across_month_ends(monthly)

@@ -1,30 +1,28 @@
-"""Scoring payments as they arrive.
-
-These jobs have to store payments anyway, so they find redeliveries in their own tables and keep no
-state in Spark.
-"""
+"""Scoring payments as they arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.api import score
 from memowatch.columns import PAIR, PAIR_MONTH, TOXICITY_CLASSES, feature_names
-from memowatch.functions.calendar import shift_month
+from memowatch.functions.calendar import year_month
+from memowatch.functions.fragments import aggregate
 from memowatch.models.classifiers import Classifier
 from memowatch.models.text_models import TextModels
 from memowatch.operators.contact import replies_within
 from memowatch.operators.features import feature_table
 from memowatch.operators.hostility import first_triggers
 from memowatch.operators.periods import months_present
-from memowatch.operators.prepare import between_different_accounts, usable_deliveries
+from memowatch.operators.prepare import between_different_accounts, reversed_pairs, usable_deliveries
 from memowatch.operators.scaling import Scale, monthly_extremes
 from memowatch.operators.scoring import ranked, require_inputs
 from memowatch.operators.signals import ALERT_THRESHOLD, Family, with_hostility
-from memowatch.operators.skew import join_skewed
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.stores.pair_months import PairMonthStore
 from memowatch.streaming.job import StreamJob
 
+DATED_PAYMENT = ["txn_id", *PAIR_MONTH, "tx_date", "date(tx_date) AS tx_day"]
+
 
 class _ScoringJob(StreamJob):
     def __init__(self, output: Output, models: TextModels):
@@ -35,6 +33,13 @@ class _ScoringJob(StreamJob):
         return usable_deliveries(stream)
 
 
+def _days_around(payments: DataFrame, days: int) -> DataFrame:
+    """Each pair with the calendar days that lie up to ``days`` from one of its ``payments``."""
+    active = payments.select(*PAIR, "tx_day").distinct()
+    nearby = active.selectExpr(*PAIR, f"explode(sequence(tx_day - {days}, tx_day + {days})) AS tx_day").distinct()
+    return nearby.withColumn("year_month", year_month("tx_day"))
+
+
 class MessageAlerts(_ScoringJob):
     """One alert for each payment that reaches the threshold in any toxicity class."""
 
@@ -45,35 +50,42 @@ class MessageAlerts(_ScoringJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         reached = ", ".join(f"IF({name} >= {ALERT_THRESHOLD}, '{name}', NULL)" for name in sorted(TOXICITY_CLASSES))
         alerts = (
-            with_hostility(rows, self.models)
+            with_hostility(self.alerts.unseen(rows, ["txn_id"], before=batch), self.models)
             .where(F.greatest(*TOXICITY_CLASSES) >= ALERT_THRESHOLD)
             .withColumn("classes", F.expr(f"array_compact(array({reached}))"))
             .select("txn_id", *PAIR_MONTH, "tx_date", "classes", "toxicity", "threat")
         )
-        self.alerts.write(batch, self.alerts.unseen(alerts, ["txn_id"], before=batch))
+        self.alerts.write(batch, alerts)
 
     def result(self) -> DataFrame | None:
         return self.alerts.read()
 
 
 class PairAlerts(_ScoringJob):
-    """One alert per pair with three hostile messages in a week. A late payment can move it earlier."""
+    """One alert per pair with three hostile messages in a week. A late payment can move it earlier.
+
+    A new trigger needs a new payment, so only the stored payments within a week of one are looked at.
+    """
 
     def __init__(self, output: Output, models: TextModels):
         super().__init__(output, models)
-        self.hostile = BatchTable(output / "hostile_payments")
+        self.hostile = BatchTable(output / "hostile_payments", partition_by=["year_month"])
         self.alerts = BatchTable(output / "alerts", key=PAIR)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = with_hostility(rows, self.models).where("hostile").select("txn_id", *PAIR, "tx_date")
-        payments = self.hostile.write(batch, self.hostile.unseen(arrived, ["txn_id"], before=batch))
-        stored = self.hostile.read(before=batch)
-        if stored is not None:
-            payments = payments.unionByName(join_skewed(stored, payments.select(*PAIR).distinct(), PAIR, "left_semi"))
-        self.alerts.write(batch, first_triggers(payments))
+        scored = with_hostility(self.hostile.unseen(rows, ["txn_id"], before=batch), self.models)
+        new = self.hostile.write(batch, scored.where("hostile").selectExpr(*DATED_PAYMENT))
+        nearby = self.hostile.read(batch, touching=_days_around(new, 7))
+        triggers = first_triggers(new if nearby is None else new.unionByName(nearby))
+        added = aggregate(new, PAIR, {"hostile_payments": "count(*)", "last_hostile_at": "max(tx_date)"})
+        totals = {"trigger": "min", "hostile_payments": "sum", "last_hostile_at": "max"}
+        self.alerts.add_up(batch, added.join(triggers, PAIR, "left"), totals)
 
     def result(self) -> DataFrame | None:
-        return self.alerts.read()
+        if (pairs := self.alerts.read()) is None:
+            return None
+        trigger = ["trigger.txn_id AS trigger_txn_id", "trigger.tx_date AS triggered_at"]
+        return pairs.where("trigger IS NOT NULL").selectExpr(*PAIR, *trigger, "hostile_payments", "last_hostile_at")
 
 
 class ReplyMatches(_ScoringJob):
@@ -85,15 +97,13 @@ class ReplyMatches(_ScoringJob):
         self.matches = BatchTable(output / "matches")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        scored = with_hostility(between_different_accounts(rows), self.models, Family.EMOTION)
-        arrived = scored.select("txn_id", *PAIR_MONTH, "tx_date", "hostile", "emotion")
-        new = self.payments.write(batch, self.payments.unseen(arrived, ["txn_id"], before=batch))
-        stored = self.payments.read(before=batch)
+        arrived = self.payments.unseen(between_different_accounts(rows), ["txn_id"], before=batch)
+        scored = with_hostility(arrived, self.models, Family.EMOTION)
+        new = self.payments.write(batch, scored.selectExpr(*DATED_PAYMENT, "hostile", "emotion"))
+        stored = self.payments.read(batch, touching=_days_around(reversed_pairs(new), 1))
         if stored is None:
             matches = replies_within(new.where("hostile"), new)
         else:
-            nearby = {shift_month(month, step) for month in months_present(new) for step in (-1, 0, 1)}
-            stored = stored.where(F.col("year_month").isin(nearby))
             to_new_messages = replies_within(new.where("hostile"), new.unionByName(stored))
             matches = to_new_messages.union(replies_within(stored.where("hostile"), new))
         self.matches.write(batch, matches)
@@ -114,14 +124,14 @@ class LiveRanking(_ScoringJob):
         require_inputs(classifier, feature_names(lag))
         self.classifier, self.lag = classifier, lag
         self.features = PairMonthStore(output, models)
-        self.extremes = BatchTable(output / "extremes", key=["year_month"])
+        self.extremes = BatchTable(output / "extremes", key=["year_month"], partition_by=["year_month"])
         self.ranking = output / "ranking"
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.features.merge(rows, batch)
-        pair_months = self.features.read()
+        pair_months = self.features.read(before=batch + 1)
         self.extremes.write(batch, monthly_extremes(pair_months.where(F.col("year_month").isin(months_present(rows)))))
-        extremes = self.extremes.read().collect()
+        extremes = self.extremes.read(before=batch + 1).collect()
         latest = sorted(row.year_month for row in extremes)[-1:]
         table = feature_table(Scale.from_extremes(extremes).apply(pair_months), latest, self.lag)
         self.ranking.write(score(table, self.classifier, PAIR_MONTH))

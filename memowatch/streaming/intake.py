@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from memowatch.functions.calendar import year_month
 from memowatch.operators.prepare import incomplete_deliveries, usable_deliveries
-from memowatch.session import checkpoint, concurrently
-from memowatch.sources.csv_files import read_csv_records
+from memowatch.session import concurrently
+from memowatch.sources.csv_records import read_csv_records
 from memowatch.sources.storage import BatchTable, Output
 from memowatch.stores.uploads import UploadStore
-from memowatch.streaming.job import StreamJob, first_deliveries
+from memowatch.streaming.job import StreamJob
 
 
 class PreparedPayments(StreamJob):
@@ -17,18 +17,18 @@ class PreparedPayments(StreamJob):
     def __init__(self, output: Output):
         super().__init__(output)
         self.prepared = BatchTable(output / "prepared", partition_by=["year_month"])
-        self.quarantine = BatchTable(output / "quarantine")
+        self.quarantine = BatchTable(output / "quarantine", partition_by=["posted_month"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
+        return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        payments = checkpoint(rows)
         late = (year_month("posted_at") > year_month("tx_date")).alias("after_month_end")
+        posted = year_month("posted_at").alias("posted_month")
         concurrently(
             rows.sparkSession,
-            lambda: self.prepared.write(batch, usable_deliveries(payments, [late])),
-            lambda: self.quarantine.write(batch, incomplete_deliveries(payments)),
+            lambda: self.prepared.append_new(batch, usable_deliveries(rows, [late]), ["txn_id"]),
+            lambda: self.quarantine.append_new(batch, incomplete_deliveries(rows, [posted]), ["txn_id"]),
         )
 
     def result(self) -> DataFrame | None:
@@ -63,4 +63,4 @@ class CsvUploadLedger(UploadLedger):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if paths := [row.path for row in rows.collect()]:
-            super().store(checkpoint(read_csv_records(rows.sparkSession, paths)), batch)
+            super().store(read_csv_records(rows.sparkSession, paths), batch)

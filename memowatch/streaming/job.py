@@ -1,37 +1,23 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from memowatch.errors import MemowatchError
-from memowatch.functions.calendar import as_instant
-from memowatch.session import defaults_applied
 from memowatch.sources.storage import Output
 
-FEED_DELAY = "spark.memowatch.feedDelay"
-
-# Payments can arrive months late and must still count, so tx_date has no watermark; state lives on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A query whose micro-batches are stored under their batch numbers.
 
     Spark replays an unfinished micro-batch under the same number, and storing a number again
     replaces it, so a restart neither loses nor doubles anything. Tables and progress live in ``output``.
-    """
 
-    output_mode = "append"
+    A payment that is months late must still count, so no watermark could ever let Spark drop state.
+    The jobs keep none: each micro-batch looks up what it touches in the job's own tables.
+    """
 
     def __init__(self, output: Output):
         self.output = output
@@ -50,13 +36,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed on, as in ``processingTime="1 minute"``."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.transform(stream).writeStream.foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        # Spark cannot coalesce state partitions later, so unless told otherwise there is one per core.
-        partitions = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
-        with defaults_applied(stream.sparkSession, STATE_SETTINGS | partitions):
-            return writer.start(checkpointLocation=(self.output / "progress").path)
+        return writer.start(checkpointLocation=(self.output / "progress").path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return :meth:`result`."""
@@ -65,25 +48,3 @@ class StreamJob(ABC):
         if table is None:
             raise MemowatchError(f"no input has arrived yet for {self.output.path}")
         return table
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each ``txn_id`` once, over all micro-batches.
-
-    Streaming de-duplication has no map-side step, so copies are thinned before the shuffle;
-    otherwise a flood of redeliveries would all go to one task.
-
-    Every id is remembered for good, unless the session sets ``FEED_DELAY``, such as '7 days': the
-    longest that a new payment can trail the newest ``posted_at`` seen. A redelivery repeats its
-    ``posted_at``, so any older row must be one, and older ids can be forgotten.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.filter(~batch["txn_id"].to_pandas().duplicated().to_numpy()) for batch in batches)
-
-    thinned = stream.mapInArrow(thin, stream.schema)
-    delay = stream.sparkSession.conf.get(FEED_DELAY, None)
-    if not delay:
-        return thinned.dropDuplicates(["txn_id"])
-    watched = thinned.withColumn("posting", as_instant("posted_at")).withWatermark("posting", delay)
-    return watched.dropDuplicates(["txn_id", "posting"]).drop("posting")

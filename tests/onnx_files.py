@@ -1,51 +1,11 @@
-"""Tiny ONNX models for tests, written field by field because the ``onnx`` package is not a dependency."""
+"""A tiny neural text model for tests."""
 
 import json
 
 import numpy as np
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
-ELEMENT_TYPES = {"float32": 1, "int64": 7, "float64": 11}
-
-
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number // 128)
-
-
-def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
-    """A protocol buffer from (field number, value) pairs."""
-    encoded = b""
-    for number, value in fields:
-        if isinstance(value, int):
-            encoded += _varint(number * 8) + _varint(value)
-        else:
-            content = value.encode() if isinstance(value, str) else value
-            encoded += _varint(number * 8 + 2) + _varint(len(content)) + content
-    return encoded
-
-
-def _port(name: str, element: str, shape: list[int | str]) -> bytes:
-    dimensions = _message(*((1, _message((1 if isinstance(size, int) else 2, size))) for size in shape))
-    return _message((1, name), (2, _message((1, _message((1, ELEMENT_TYPES[element]), (2, dimensions))))))
-
-
-def graph(steps: list[tuple], constants: dict, inputs: list[tuple], output: tuple, metadata: dict) -> bytes:
-    """A model from steps of (operator, input names, output name)."""
-    nodes = [_message(*((1, name) for name in reads), (2, result), (4, operator)) for operator, reads, result in steps]
-    tensors = [
-        _message(*((1, size) for size in array.shape), (2, ELEMENT_TYPES[array.dtype.name]))
-        + _message((8, name), (9, array.tobytes()))
-        for name, array in constants.items()
-    ]
-    body = _message(
-        *((1, node) for node in nodes),
-        (2, "model"),
-        *((5, tensor) for tensor in tensors),
-        *((11, _port(*port)) for port in inputs),
-        (12, _port(*output)),
-    )
-    properties = [(14, _message((1, key), (2, value))) for key, value in metadata.items()]
-    return _message((1, 8), (7, body), (8, _message((2, 13))), *properties)
+from memowatch.models.onnx_export import graph
 
 
 def text_checkpoint(classes: list[str], embeddings: dict[str, list[float]]) -> dict[str, bytes]:
@@ -74,17 +34,3 @@ def text_checkpoint(classes: list[str], embeddings: dict[str, list[float]]) -> d
         "tokenizer.json": tokenizer.to_str().encode(),
         "config.json": json.dumps(config).encode(),
     }
-
-
-def logistic_classifier(weights: dict[str, float], bias: float, named: bool = True) -> bytes:
-    return graph(
-        [
-            ("MatMul", ["features", "weights"], "sum"),
-            ("Add", ["sum", "bias"], "logit"),
-            ("Sigmoid", ["logit"], "abuse"),
-        ],
-        {"weights": np.array([[weight] for weight in weights.values()]), "bias": np.array([bias])},
-        [("features", "float64", ["pairs", len(weights)])],
-        ("abuse", "float64", ["pairs", 1]),
-        {"feature_names": json.dumps(list(weights))} if named else {},
-    )

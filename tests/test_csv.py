@@ -1,6 +1,8 @@
 """CSV input and output, and the command line. All payments here are made up for the tests."""
 
 import csv
+import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -12,8 +14,11 @@ from memowatch import Output
 from memowatch.cli import jobs, main
 from memowatch.errors import MemowatchError
 from memowatch.plans import intake
-from memowatch.sources import csv_files
-from memowatch.sources.csv_files import CsvLayout, read_csv_records, read_payments_csv
+from memowatch.session import MAX_BROADCAST_ROWS
+from memowatch.sources import csv_records
+from memowatch.sources.csv_files import CsvLayout, read_payments_csv
+from memowatch.sources.csv_records import read_csv_records
+from memowatch.stores.uploads import UploadStore
 from tests.odd_rows import HEADER
 from tests.support import SMALL, make_folder, payment
 
@@ -36,9 +41,9 @@ def read_files(folder: str) -> list[list[str]]:
 
 @pytest.fixture(params=["whole files", "split files"])
 def file_size(request, monkeypatch, configure):
-    """Run a test with Spark's reader, and again with every file counting as too large for one task."""
+    """Run a test with each file in one block, and again with blocks of a few lines."""
     if request.param == "split files":
-        monkeypatch.setattr(csv_files, "LARGEST_FILE_PER_TASK", 0)
+        monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 3)
         configure({"spark.sql.files.maxPartitionBytes": 100})
 
 
@@ -57,7 +62,7 @@ def test_payments_are_read_by_name_without_losing_a_character(spark, tmp_path, e
 
 def test_other_id_types_and_date_formats(spark, tmp_path):
     path = write_file(tmp_path / "in.csv", [HEADER.split(","), ["rent", "ann", "bob", "09/01/2024", "5"]])
-    row = read_payments_csv(spark, path, CsvLayout("string", "dd/MM/yyyy", multiline=False)).first()
+    row = read_payments_csv(spark, path, CsvLayout("string", "dd/MM/yyyy")).first()
     assert (row.sender_id, row.tx_date, row.amount) == ("ann", datetime(2024, 1, 9), "5")
 
 
@@ -84,6 +89,8 @@ def test_a_missing_column_is_named(spark, tmp_path):
 def test_exported_files_are_standard_csv_and_a_second_run_replaces_them(spark, tmp_path):
     output = str(tmp_path / "export")
     intake.export_payments_csv(spark, SMALL, output)
+    foreign = tmp_path / "export/edition=1/_notes.txt"
+    foreign.write_text("not written by the library")
     rows = [payment(number, text, number, 2, "2024-01-09 08:30:00.000001") for number, text in enumerate([*TEXTS, ""])]
     returned = intake.export_payments_csv(spark, make_folder(tmp_path / "tables", payments=rows), output).collect()
     assert sorted(row.tx_description for row in returned) == sorted([*TEXTS, ""])
@@ -91,7 +98,9 @@ def test_exported_files_are_standard_csv_and_a_second_run_replaces_them(spark, t
 
     current = Output(spark, output).current()
     assert [path.name for path in Path(current).glob("year_month=*")] == ["year_month=202401"]
-    header, *records = read_files(current)
+    assert spark.read.options(header=True, multiLine=True, escape='"').csv(output).count() == len(rows)
+    assert foreign.read_text() == "not written by the library"
+    header, *records = read_files(output)
     assert header == ["sender_id", "receiver_id", "tx_date", "amount", "tx_description"]
     assert sorted(record[-1] for record in records) == sorted([*TEXTS, ""])
 
@@ -105,13 +114,40 @@ def test_files_are_cut_into_records_across_task_boundaries(spark, tmp_path, conf
     assert intake.ingest_uploads(spark, SMALL, files=str(tmp_path)).count() == 300
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path, configure, monkeypatch):
-    configure({"spark.sql.files.maxPartitionBytes": 100})
-    monkeypatch.setattr(csv_files, "LARGEST_RECORD", 150)
-    # A file made up for the test, broken on purpose in its first data record.
-    (tmp_path / "broken.csv").write_text('text,amount\n5" nail,1\n' + "rent,2\n" * 100)
-    with pytest.raises(PySparkException, match="left open in record 1 of .*broken.csv"):
-        csv_files.read_csv_records(spark, str(tmp_path)).collect()
+@pytest.mark.usefixtures("file_size")
+@pytest.mark.parametrize("text", ['5" nail', '"never closed'])
+def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path, text):
+    # A file made up for the test, broken on purpose in its second data record.
+    texts = ["rent", text, *["rent"] * 90, '"a, b"', '"two\nlines"', *["rent"] * 8]
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, *(f"{written},1,2,2024-01-09,5" for written in texts)]))
+    output = Output(spark, tmp_path / "uploads")
+    assert intake.ingest_uploads(spark, SMALL, output.path, files=str(tmp_path / "in.csv")).count() == 101
+    assert [(row.record_no, row.reason) for row in UploadStore(output).quarantine().collect()] == [(2, "malformed")]
+
+
+@pytest.mark.usefixtures("file_size")
+def test_each_file_has_its_own_column_order_and_line_ending(spark, tmp_path):
+    names, values = HEADER.split(","), ['5" nail', "1", "2", "2024-01-09", "5"]
+    (tmp_path / "a.csv").write_bytes(f"{','.join(names)}\n{','.join(values)}\n".encode())
+    (tmp_path / "b.csv").write_bytes(f"{','.join(names[::-1])}\r\n{','.join(values[::-1])}\r\n\r\n".encode())
+    payments = read_payments_csv(spark, str(tmp_path)).drop("txn_id").collect()
+    assert payments == [('5" nail', 1, 2, datetime(2024, 1, 9), "5")] * 2
+
+
+def cut_in_one_pass(content: str) -> list[str]:
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*)'
+    return [record.removesuffix("\r") for record in re.findall(rf"((?:{field},)*{field}\r?|[^\n]*)\n", content)]
+
+
+@pytest.mark.usefixtures("file_size")
+@pytest.mark.parametrize("broadcast_rows", [1, 1_000_000])
+def test_random_files_are_cut_as_a_single_pass_cuts_them(spark, tmp_path, configure, broadcast_rows):
+    configure({MAX_BROADCAST_ROWS: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
+    generator = random.Random(broadcast_rows)
+    content = "".join(generator.choices(['"', ',"', '",', ",", "\n", "\n", "\r\n", "a"], k=1500)) + "\n"
+    (tmp_path / "noise.csv").write_bytes(content.encode())
+    found = read_csv_records(spark, str(tmp_path)).select("record_no", "record").collect()
+    assert sorted(map(tuple, found)) == list(enumerate(cut_in_one_pass(content)))
 
 
 def test_the_score_command(spark, tmp_path, capsys):

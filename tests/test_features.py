@@ -138,6 +138,26 @@ def test_features_on_a_stored_scale(spark, folder, expected, tmp_path):
     assert max(max(row[2:]) for row in unpacked) > 1
 
 
+def test_a_stored_scale_still_warns_of_other_months_unless_told_not_to(spark, small_case, models, expected, caplog):
+    scale = Scale.from_table(spark.createDataFrame(expected["scaling_statistics"]))
+    unaudited = transform(small_case, 1, 2024, lag=0, models=models, scale=scale, audit=False)
+    assert "outside" not in caplog.text
+    assert_same(transform(small_case, lag=0, models=models, scale=scale), unaudited)
+    assert caplog.text.count("2 payments lie outside 202401 to 202401") == 1
+
+
+def test_named_columns_are_averaged_and_replies_can_be_left_out(spark, models):
+    rows = [("a", 1, 2, "2024-01-09", 1, 8, 1), ("b", 1, 2, "2024-01-09", 1, None, 1)]
+    rows += [("c", 2, 1, "2024-01-09", 1, 1, 3), ("d", 2, 1, "2023-12-09", 1, 13, 2)]
+    required = "tx_description string, sender_id int, receiver_id int, tx_date string, amount int"
+    payments = local_table(spark, rows, f"{required}, `fee (a.b)` int, toxicity int")
+    table = transform(payments, lag=0, models=models, extra=["fee (a.b)", "toxicity"], replies=False)
+    assert sorted(table.columns) == sorted([*PAIR_MONTH, *MONTHLY_FEATURES, "fee (a.b)_mean", "toxicity_mean"])
+    assert [(row["fee (a.b)_mean"], row.toxicity_mean) for row in sorted(table.collect())] == [(0.25, 0), (0, 1)]
+    with pytest.raises(MissingColumnsError, match="absent"):
+        transform(payments, models=models, extra=["absent"])
+
+
 def test_stored_statistics_must_cover_every_feature(spark, expected):
     statistics = spark.createDataFrame(expected["scaling_statistics"])
     assert_same(Scale.from_table(statistics).to_table(spark), statistics)

@@ -4,18 +4,26 @@ import json
 import math
 from dataclasses import replace
 
+import numpy as np
+import onnxruntime
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from memowatch import Tables, load_classifier
-from memowatch.columns import TOXICITY_CLASSES
+from memowatch import Output, Tables, load_classifier
+from memowatch.cli import main
+from memowatch.columns import EMOTIONS, TOXICITY_CLASSES
 from memowatch.errors import MissingColumnsError, ModelError
+from memowatch.models.onnx_export import logistic_classifier
 from memowatch.models.onnx_models import OnnxTextModel
+from memowatch.models.signal import Signal
 from memowatch.operators.prepare import usable_deliveries
 from memowatch.operators.relationships import pair_months
 from memowatch.plans import scoring, text
-from tests.onnx_files import logistic_classifier, text_checkpoint
-from tests.support import assert_same, make_folder, payment
+from memowatch.session import MAX_GROUP_ROWS
+from tests.onnx_files import text_checkpoint
+from tests.support import Expected, assert_same, make_folder, payment
 
 TEXTS = [None, "rent", "id1iot", "youareanidiot", "rent " * 2000 + "idiot", "happy"]
 
@@ -50,13 +58,63 @@ def test_emotions_that_a_checkpoint_lacks_are_zero(spark, tables, tmp_path):
 
 
 def test_a_checkpoint_combines_with_the_other_models(spark, tables, models, tmp_path):
-    neural = OnnxTextModel(spark, save(tmp_path, text_checkpoint(TOXICITY_CLASSES, {})))
+    neural = OnnxTextModel.from_folder(spark, save(tmp_path, text_checkpoint(TOXICITY_CLASSES, {})))
     deliveries = usable_deliveries(Tables(spark, tables).payments.withColumn("tx_date", F.col("posted_at")))
     month = pair_months(deliveries, replace(models, toxicity=neural)).first()
     assert (month.num_trans_sum, month.threat_percentile, month.number_words_max) == (len(TEXTS), 0.5, 2001)
 
 
+def highest_logits(checkpoint: dict, texts: list[str]) -> dict[str, np.ndarray]:
+    """Each class's logits for the texts, from running the graph on one window at a time."""
+    session, tokenizer = onnxruntime.InferenceSession(checkpoint["graph"]), Tokenizer.from_str(checkpoint["tokenizer"])
+    room, opening, closing = checkpoint["window_tokens"] - 2, *map(tokenizer.token_to_id, ["[CLS]", "[SEP]"])
+
+    def logits(message: str) -> np.ndarray:
+        ids = tokenizer.encode(message, add_special_tokens=False).ids
+        windows = [np.array([[opening, *ids[n : n + room], closing]]) for n in range(0, len(ids) or 1, room)]
+        feeds = [{"input_ids": window, "attention_mask": np.ones_like(window)} for window in windows]
+        return np.max([session.run(None, feed)[0][0] for feed in feeds], axis=0)
+
+    return dict(zip(checkpoint["class_names"], np.array(list(map(logits, texts))).T, strict=True))
+
+
+def test_stored_checkpoints_drive_the_whole_ranking(spark, folder, expected, tmp_path):
+    cleaned = expected["clean_descriptions"].to_pydict()
+    checkpoints = expected.query("FROM text_checkpoints ORDER BY checkpoint_name").to_pylist()
+    emotion, toxicity = (highest_logits(checkpoint, cleaned["processed_description"]) for checkpoint in checkpoints)
+    labels = np.array(list(emotion))[np.argmax(list(emotion.values()), axis=0)]
+    signals = {name: 1 / (1 + np.exp(-toxicity[name])) for name in TOXICITY_CLASSES}
+    flags = {name: (labels == name).astype("int32") for name in EMOTIONS}
+
+    neural = Expected(folder, toxicity_scores="FROM neural_toxicity", emotion_labels="FROM neural_emotion")
+    neural.db.register("neural_toxicity", pa.table({"txn_id": cleaned["txn_id"], **signals}))
+    neural.db.register("neural_emotion", pa.table({"txn_id": cleaned["txn_id"], "emotion": labels, **flags}))
+    assert_same(scoring.neural_abuse_scores(spark, folder), neural["abuse_scores_long"])
+    main(["run", "hostile_spells", "-t", folder, "-r", str(tmp_path), "--toxicity-checkpoint", "toxicity"])
+    assert_same(Output(spark, tmp_path).read(), neural["hostile_spells"])
+
+
+def test_a_costly_model_reads_each_distinct_text_once(spark, folder, expected, models, configure):
+    configure({MAX_GROUP_ROWS: 20})
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("double")
+    def counted(texts: pa.Array) -> pa.Array:
+        calls.add(len(texts))
+        return pa.repeat(0.5, len(texts))
+
+    class Counting:
+        def toxicity(self, text):
+            results = dict.fromkeys(TOXICITY_CLASSES, "score")
+            return Signal(per_text={"score": counted(text)}, results=results, costly=True)
+
+    pair_months(Tables(spark, folder).deliveries.repartition(5), replace(models, toxicity=Counting())).collect()
+    assert calls.value == len(set(expected["clean_descriptions"]["processed_description"].to_pylist()))
+
+
 def test_unusable_checkpoints_are_refused(spark, tables, tmp_path):
+    with pytest.raises(ModelError, match="absent lacks graph, tokenizer, class_names"):
+        text.neural_toxicity_scores(spark, tables, "absent")
     with pytest.raises(ModelError, match="lacks config.json, model.onnx"):
         text.neural_toxicity_scores(spark, tables, str(tmp_path))
     save(tmp_path, text_checkpoint(TOXICITY_CLASSES[:-1], {}))

@@ -1,58 +1,64 @@
 """Jobs that start from the stored output of an earlier job must not need the payments."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from memowatch import Output
+from memowatch import Output, Tables
 from memowatch.cli import jobs, main
 from memowatch.errors import MemowatchError
 from memowatch.operators.evaluation import with_calibrated_probability
 from memowatch.plans import evaluation, features, scoring, text
-from memowatch.plans.shared import STORED_PAIR_MONTHS, STORED_SIGNALS
 from memowatch.session import local_table
-from tests.support import assert_same, make_folder
+from tests.odd_rows import sample_with_odd_rows
+from tests.support import as_table, assert_same, make_folder
 
 MAPPING = "score_bin int, calibrated_probability double"
 
 
 @pytest.fixture(scope="module")
-def no_payments(folder, expected, tmp_path_factory) -> str:
-    return make_folder(tmp_path_factory.mktemp("bare"), payments=[], case_reviews=expected.query("FROM case_reviews"))
+def stored(tmp_path_factory) -> dict[str, str]:
+    return {option: str(tmp_path_factory.mktemp("stored")) for option in ("enriched", "pair_months")}
 
 
 @pytest.fixture(scope="module")
-def stored(spark, folder, tmp_path_factory) -> dict[str, str]:
-    paths = {setting: str(tmp_path_factory.mktemp("stored")) for setting in (STORED_SIGNALS, STORED_PAIR_MONTHS)}
-    text.enrich_payments(spark, folder, paths[STORED_SIGNALS])
-    features.relationship_months(spark, folder, paths[STORED_PAIR_MONTHS])
-    return paths
+def no_payments(spark, stored, tmp_path_factory) -> str:
+    """The folder from which the stored tables were made, with its payments emptied afterwards."""
+    folder = make_folder(tmp_path_factory.mktemp("bare"), **sample_with_odd_rows())
+    text.enrich_payments(spark, folder, stored["enriched"])
+    features.relationship_months(spark, folder, stored["pair_months"])
+    pq.write_table(as_table("payments", []), Path(folder) / "payments.parquet")
+    return folder
 
 
 @pytest.mark.parametrize(
-    ("setting", "name"),
+    ("option", "name"),
     [
-        (STORED_SIGNALS, "monthly_signal_report"),
-        (STORED_SIGNALS, "abuse_scores_long"),
-        (STORED_PAIR_MONTHS, "scaling_statistics"),
-        (STORED_PAIR_MONTHS, "calibrate_scores"),
+        ("enriched", "monthly_signal_report"),
+        ("enriched", "abuse_scores_long"),
+        ("pair_months", "scaling_statistics"),
+        ("pair_months", "calibrate_scores"),
     ],
 )
-def test_a_stored_table_replaces_the_payments(spark, configure, expected, no_payments, stored, setting, name):
-    configure({setting: stored[setting]})
-    assert_same(jobs()[name](spark, no_payments), expected[name])
+def test_a_stored_table_replaces_the_payments(spark, expected, no_payments, stored, option, name):
+    assert_same(jobs()[name](spark, Tables(spark, no_payments, **{option: stored[option]})), expected[name])
 
 
-def test_the_command_line_names_a_stored_table(spark, configure, expected, no_payments, stored, tmp_path):
-    configure({STORED_PAIR_MONTHS: ""})
-    reuse = ["--pair-months", stored[STORED_PAIR_MONTHS]]
-    main(["run", "abuse_scores_short", "-t", no_payments, "-r", str(tmp_path), *reuse])
+def test_the_command_line_names_a_stored_table(spark, expected, no_payments, stored, tmp_path):
+    main(["run", "abuse_scores_short", "-t", no_payments, "-r", str(tmp_path), "--pair-months", stored["pair_months"]])
     assert_same(Output(spark, tmp_path).read(), expected["abuse_scores_short"])
 
 
-@pytest.mark.parametrize("setting", [STORED_SIGNALS, STORED_PAIR_MONTHS])
-def test_a_stored_table_that_is_missing_is_not_silently_recomputed(spark, configure, folder, tmp_path, setting):
-    configure({setting: tmp_path})
-    with pytest.raises(MemowatchError, match="nothing has been written"):
-        scoring.abuse_scores_short(spark, folder)
+@pytest.mark.parametrize("option", ["enriched", "pair_months"])
+def test_a_stored_table_that_is_missing_or_of_another_origin_is_refused(spark, folder, no_payments, stored, option):
+    for message, tables in {
+        "nothing has been written": Tables(spark, no_payments, **{option: folder}),
+        "made with the folder": Tables(spark, folder, **{option: stored[option]}),
+        "made with the text": Tables(spark, no_payments, emotion_checkpoint="emotion", **{option: stored[option]}),
+    }.items():
+        with pytest.raises(MemowatchError, match=message):
+            scoring.abuse_scores_short(spark, tables)
 
 
 def test_stored_features_are_scored_by_another_model(spark, folder, expected, no_payments, tmp_path):
@@ -61,10 +67,10 @@ def test_stored_features_are_scored_by_another_model(spark, folder, expected, no
     assert_same(ranking, expected["score_stored_features"])
 
 
-def test_a_stored_calibration_is_applied_as_steps(spark, configure, no_payments, stored, tmp_path):
-    configure({STORED_PAIR_MONTHS: stored[STORED_PAIR_MONTHS]})
+def test_a_stored_calibration_is_applied_as_steps(spark, no_payments, stored, tmp_path):
     Output(spark, tmp_path).write(local_table(spark, [(20, 0.1), (50, 0.8)], MAPPING))
-    ranking = evaluation.calibrated_scores(spark, no_payments, str(tmp_path)).collect()
+    tables = Tables(spark, no_payments, pair_months=stored["pair_months"])
+    ranking = evaluation.calibrated_scores(spark, tables, str(tmp_path)).collect()
     steps = {(row.probability_abuse >= 0.5, row.calibrated_probability) for row in ranking}
     assert steps == {(False, 0.1), (True, 0.8)}
 

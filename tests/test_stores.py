@@ -20,7 +20,7 @@ from memowatch.stores.description_scores import DescriptionScoreStore
 from memowatch.stores.enriched import EnrichedPayments
 from memowatch.stores.pair_months import PairMonthStore
 from memowatch.stores.uploads import UploadStore
-from tests.support import assert_same, stopping_at
+from tests.support import assert_same, physical_plan, stopping_at
 
 
 @pytest.fixture
@@ -47,7 +47,7 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, output):
 
 
 def test_batches_are_replaced_upserted_and_compacted(spark, output, monkeypatch):
-    monkeypatch.setattr(storage, "UPSERTS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(storage, "BATCHES_PER_FOLD", 3)
     table = BatchTable(output, key=["key"])
 
     def write(batch, *rows):
@@ -64,6 +64,26 @@ def test_batches_are_replaced_upserted_and_compacted(spark, output, monkeypatch)
     assert table.read(before=1).count() == 3
 
 
+def test_appended_batches_are_folded_in_tiers(spark, output, monkeypatch):
+    monkeypatch.setattr(storage, "BATCHES_PER_FOLD", 2)
+    table = BatchTable(output)
+    for batch in range(7):
+        assert table.append_new(batch, spark.range(batch + 1), ["id"]).collect() == [(batch,)]
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch=3", "batch=5", "batch=6"}
+
+
+def test_a_load_reads_and_ranks_only_the_keys_that_it_touches(spark, output):
+    table = BatchTable(output, key=["id"])
+    for batch in range(2):
+        table.write(batch, spark.range(1000).withColumn("value", F.lit(batch)))
+    touched = table.read(touching=local_table(spark, [(7,)], "id int"))
+    from_the_top = physical_plan(touched)
+    assert from_the_top.rindex("Exchange hashpartitioning") < from_the_top.index("LeftSemi")
+    assert "key_bucket" in from_the_top.partition("PartitionFilters:")[2].partition("]")[0]
+    assert touched.collect() == [(7, 1)]
+
+
 def test_files_of_any_size_within_the_limit_are_read_whole(spark, tmp_path):
     files = storage.Folder(spark, tmp_path)
     for name, repeats in [("small", 1), ("large", 10_000)]:

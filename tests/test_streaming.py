@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -14,9 +15,8 @@ from memowatch.plans import live
 from memowatch.session import MAX_BYTES_PER_TRIGGER
 from memowatch.sources.tables import SCHEMAS
 from memowatch.streaming.activity import DailyCounts
-from memowatch.streaming.job import FEED_DELAY
 from tests.odd_rows import HEADER
-from tests.support import assert_same, stopping_at
+from tests.support import SMALL, assert_same, make_folder, payment, stopping_at
 
 # The table that each job writes last, so that a crash there finds the others already written.
 LAST_TABLE = {
@@ -70,12 +70,12 @@ def test_the_live_ranking_keeps_the_scale_of_months_that_a_batch_does_not_touch(
     assert_same(ranking, expected["stream_abuse_scores"])
 
 
-def test_a_backlog_is_taken_in_portions_and_old_ids_can_be_forgotten(spark, folder, expected, configure, tmp_path):
-    configure({FEED_DELAY: "2 days", MAX_BYTES_PER_TRIGGER: 1})
+def test_a_backlog_is_taken_in_portions_and_loses_no_late_payment(spark, folder, expected, configure, tmp_path):
+    configure({MAX_BYTES_PER_TRIGGER: 1})
     inbox, job = watched(folder, tmp_path / "tables", "payments"), DailyCounts(Output(spark, tmp_path / "job"))
     payments = pq.read_table(Path(folder) / "payments.parquet").sort_by("posted_at")
-    # The last file delivers everything again, long after the early ids have been forgotten.
-    for number, part in enumerate([payments[:700], payments[700:], payments]):
+    # The oldest payments come months after the newest, and the last file delivers everything again.
+    for number, part in enumerate([payments[700:], payments[:700], payments]):
         pq.write_table(part, inbox / f"{number}.parquet")
         os.utime(inbox / f"{number}.parquet", (number, number))
 
@@ -83,10 +83,24 @@ def test_a_backlog_is_taken_in_portions_and_old_ids_can_be_forgotten(spark, fold
     query.awaitTermination()
     batches = [batch for batch in query.recentProgress if batch.numInputRows]
     assert len(batches) == 3
-    assert sum(state.numRowsDroppedByWatermark for state in batches[-1].stateOperators) > 500
+    assert not batches[-1].stateOperators
     assert_same(job.result(), expected["daily_counts"])
 
 
+def test_a_stream_does_not_read_the_files_beside_its_table(spark, tmp_path):
+    tables = make_folder(tmp_path, payments=[payment(1, "rent", 1, 2, "2024-01-09")])
+    shutil.copyfile(Path(SMALL) / "payments.parquet", tmp_path / "payments.parquet.bak")
+    assert live.stream_prepare_payments(spark, tables).count() == 1
+
+
+def test_a_conversation_goes_on_over_a_month_end(spark, tmp_path):
+    times = ["2023-12-31 23:20", "2023-12-31 23:45", "2024-01-01 00:15", "2024-01-01 00:46", "2024-01-31 23:59"]
+    rows = [payment(number, "", 1 + number % 2, 2 - number % 2, time) for number, time in enumerate(times)]
+    tables = make_folder(tmp_path, payments=rows)
+    found = live.stream_conversations(spark, tables).orderBy("started_at").collect()
+    assert [(row.payments_from_low, row.payments_from_high) for row in found] == [(2, 1), (0, 1), (1, 0)]
+
+
 def test_uploads_are_loaded_once_even_if_they_arrive_again(spark, folder, expected, tmp_path):
     inbox = watched(folder, tmp_path / "tables", "upload_records")
     records = pq.read_table(f"{folder}/upload_records.parquet")

@@ -229,8 +229,14 @@ def test_stored_word_counts_can_be_the_splitters_dictionary(spark, folder, tmp_p
 def test_insults_withheld_from_the_model_are_proposed_first(spark):
     tables, withheld = Tables(spark, MEDIUM), {"moron", "coward", "useless"}
     weights = tables.read("token_weights").where(~F.col("token").isin(withheld))
-    proposals = lexicon_candidates(tables.payments, tables.read("splitter_words"), weights)
+    dictionary = tables.read("splitter_words")
+    proposals = lexicon_candidates(tables.payments, dictionary, weights, min_uses=3, min_evidence=0.25)
     known_words = proposals.where("class_name = 'insult' AND in_dictionary").orderBy(F.desc("similarity")).collect()
     assert {row.token for row in known_words[:3]} == withheld
     assert all(0 < row.similarity <= 1 and row.proposed_weight > 0 for row in known_words)
     assert "wormling" in {row.token for row in proposals.where("NOT in_dictionary").collect()}
+
+
+def test_by_default_no_candidate_for_the_lexicon_is_left_out(spark, folder):
+    weakest = text_jobs.expand_lexicon(spark, folder).selectExpr("min(uses)", "min(evidence)").first()
+    assert weakest[0] == 1 and 0 < weakest[1] < 0.05
