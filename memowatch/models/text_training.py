@@ -1,14 +1,12 @@
-"""Training token-weight models on rated messages.
+"""Training token-weight models on rated messages, by counting.
 
-The result has the layout of the ``token_weights`` table, so it replaces the stock model directly.
+A class's constant is its log odds among all messages. A term's weight is how far the log odds among
+the messages that use it lie from that. Every term gets weights, however rare, and the model never
+leaves Spark. It has the layout of the ``token_weights`` table, so it replaces the stock model directly.
 """
 
-import math
-from functools import partial
+from collections.abc import Mapping
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,70 +15,49 @@ from memowatch.errors import ModelError
 from memowatch.functions.text import terms
 from memowatch.models.splitter import WordSplitter
 from memowatch.operators.cleaning import with_clean_description
-from memowatch.session import checkpoint, concurrently, local_table
-
-# The model's size, and the squared-weight penalty in units of one message's loss.
-VOCABULARY_SIZE = 100_000
-PENALTY = 1.0
-# How far an emotion that no message was rated with starts behind all others.
-UNSEEN_CLASS_HANDICAP = 1e6
-
-
-class _Corpus:
-    """Term counts of the training messages, beside their ``rating``."""
-
-    def __init__(self, messages: DataFrame, rating: str, splitter: WordSplitter):
-        rated = with_clean_description(messages.where(F.col(rating).isNotNull()), splitter)
-        words = terms(F.col("processed_description"))
-        texts = checkpoint(rated.select(F.col(rating).alias("rating"), words.alias("terms")))
-        self.size = texts.count()
-        if not self.size:
-            raise ModelError("there are no rated messages to train on")
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(texts)
-        self.vocabulary = counter.vocabulary
-        self.vectors = checkpoint(counter.transform(texts).drop("terms"))
-
-    def fit(self, label: Column, family: str) -> np.ndarray:
-        """One row per class: its constant, then a weight per term."""
-        learner = LogisticRegression(
-            family=family, regParam=PENALTY / self.size, standardization=False, maxIter=40, tol=1e-4
-        )
-        model = learner.fit(self.vectors.select("features", label.cast("double").alias("label")))
-        return np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
-
-    def as_table(self, weights: dict[str, np.ndarray]) -> DataFrame:
-        rows = (
-            (token, name, weight)
-            for name, values in weights.items()
-            for token, weight in zip([BIAS, *self.vocabulary], values.tolist(), strict=False)
-        )
-        return local_table(self.vectors.sparkSession, rows, "token string, class_name string, weight double")
+from memowatch.session import checkpoint
 
+# Every term starts out with this many average messages, so that a few uses move it only a little.
+PRIOR_MESSAGES = 5
 
-def train_toxicity_weights(messages: DataFrame, splitter: WordSplitter) -> DataFrame:
-    """One logistic regression per toxicity class, on the messages that have ``toxic_classes``."""
-    corpus = _Corpus(messages, "toxic_classes", splitter)
-    labels = {name: F.expr(f"array_contains(rating, '{name}') IS TRUE") for name in TOXICITY_CLASSES}
-    positives = corpus.vectors.agg(*(F.count_if(label).alias(name) for name, label in labels.items())).first()
-
-    def fit(name: str) -> np.ndarray:
-        if 0 < positives[name] < corpus.size:
-            return corpus.fit(labels[name], "binomial")[0]
-        return np.array([math.log((positives[name] + 0.5) / (corpus.size - positives[name] + 0.5))])
 
-    fitted = concurrently(messages.sparkSession, *(partial(fit, name) for name in TOXICITY_CLASSES))
-    return corpus.as_table(dict(zip(TOXICITY_CLASSES, fitted, strict=True)))
+def train_toxicity_weights(messages: DataFrame, splitter: WordSplitter) -> DataFrame:
+    """Weights for each toxicity class, from the messages that have ``toxic_classes``."""
+    labels = {name: F.array_contains("toxic_classes", name) for name in TOXICITY_CLASSES}
+    return _as_table(_log_odds(messages.where("toxic_classes IS NOT NULL"), labels, splitter))
 
 
 def train_emotion_weights(messages: DataFrame, splitter: WordSplitter) -> DataFrame:
-    """A multinomial logistic regression on the messages that have a ``rated_emotion``.
+    """Weights for each emotion, from the messages that have a ``rated_emotion``.
 
-    Weights are given relative to neutral, so that 'no sum above 0' means that neutral has won.
+    They are given relative to neutral, so that 'no sum above 0' means that neutral has won.
     """
-    corpus = _Corpus(messages, "rated_emotion", splitter)
-    seen = sorted(row.rating for row in corpus.vectors.select("rating").distinct().collect())
-    if len(seen) < 2:
-        raise ModelError(f"training needs at least two emotions, but all messages are rated {seen[0]}")
-    fitted = dict(zip(seen, corpus.fit(F.array_position(F.lit(seen), F.col("rating")) - 1, "multinomial"), strict=True))
-    unseen = np.array([-UNSEEN_CLASS_HANDICAP, *[0.0] * len(corpus.vocabulary)])
-    return corpus.as_table({name: fitted.get(name, unseen) - fitted.get("neutral", unseen) for name in EMOTIONS})
+    labels = {name: F.col("rated_emotion") == name for name in EMOTIONS}
+    weights = _log_odds(messages.where("rated_emotion IS NOT NULL"), labels, splitter)
+    return _as_table(weights.withColumns({name: F.col(name) - F.col("neutral") for name in EMOTIONS}))
+
+
+def _log_odds(rated: DataFrame, labels: Mapping[str, Column], splitter: WordSplitter) -> DataFrame:
+    """A row per ``token`` with a column of weights per class. The constant is a token that all messages use."""
+    tokens = F.array_append(F.array_distinct(terms(F.col("processed_description"))), BIAS)
+    used = with_clean_description(rated, splitter).withColumns(labels).select(*labels, F.explode(tokens).alias("token"))
+    positives = [F.count_if(name).alias(name) for name in labels]
+    counts = checkpoint(used.groupBy("token").agg(F.count("*").alias("uses"), *positives))
+    overall = counts.where(F.col("token") == BIAS).first()
+    if overall is None:
+        raise ModelError("there are no rated messages to train on")
+
+    def weight(name: str) -> Column:
+        usual = F.lit((overall[name] + 0.5) / (overall.uses + 1))
+        share = (F.col(name) + PRIOR_MESSAGES * usual) / (F.col("uses") + PRIOR_MESSAGES)
+        return F.when(F.col("token") == BIAS, _logit(usual)).otherwise(_logit(share) - _logit(usual))
+
+    return counts.select("token", *(weight(name).alias(name) for name in labels))
+
+
+def _logit(share: Column) -> Column:
+    return F.log(share / (1 - share))
+
+
+def _as_table(weights: DataFrame) -> DataFrame:
+    return weights.unpivot("token", None, "class_name", "weight")

@@ -17,7 +17,7 @@ from memowatch.models.unsupervised import anomaly_scores, cluster_pairs
 from memowatch.operators.evaluation import binary_metrics
 from memowatch.plans import evaluation, learning, text
 from memowatch.session import local_table
-from tests.support import MEDIUM, Expected, make_folder, payment, roc_auc
+from tests.support import MEDIUM, Expected, assert_same, make_folder, payment, roc_auc
 
 
 @pytest.mark.parametrize(("job", "lag"), [(learning.train_long_classifier, 2), (learning.train_short_classifier, 0)])
@@ -145,6 +145,34 @@ def test_models_trained_on_few_classes_replace_the_stock_ones(spark, models, tmp
     assert [row.emotion for row in sorted(text.emotion_labels(spark, tables, emotion).collect())] == ["anger", "joy"]
 
 
+def test_a_rare_word_among_very_many_gets_its_weight(spark, models):
+    # Made-up ratings: 120,000 harmless terms used twice each, and one insult used once.
+    harmless = spark.range(240_000).selectExpr("translate(hex(id DIV 2), '0123456789', 'ghijklmnop')", "array()")
+    insult = local_table(spark, [("zzyzx", ["insult"])], "tx_description string, toxic_classes array<string>")
+    weights = train_toxicity_weights(insult.union(harmless), models.splitter).where("class_name = 'insult'")
+    assert weights.count() == 120_002
+    assert [row.token for row in weights.where("weight > 1").collect()] == ["zzyzx"]
+
+
+def test_a_retrained_classifier_drives_scores_queue_transcripts_and_thresholds(spark, folder, expected, tmp_path):
+    result = learning.retrained_casework(spark, folder, str(tmp_path))
+    keys = [*PAIR, "year_month"]
+    assert_same(result.select(keys), expected["backfill_monthly_scores"].select(keys))
+    scores = """SELECT *, 1 - probability_abuse AS probability_non_abuse, 'long' AS model_name,
+                       year_month = 202402 AS is_latest FROM retrained"""
+    expected = Expected(folder, model_scores=scores)
+    expected.db.register("retrained", result.select(*PAIR, "year_month", "probability_abuse").toArrow())
+
+    for part, job in [("queue", "review_queue_evidence"), ("transcripts", "case_transcripts")]:
+        assert_same(Output(spark, tmp_path / part).read(), expected[job])
+    assert_same(evaluation.threshold_sweep(spark, folder, str(tmp_path / "model")), expected["threshold_sweep"])
+    assert_same(Output(spark, tmp_path / "thresholds").read(), expected["threshold_sweep"])
+    evidence = result.selectExpr("queue_position", "posexplode(evidence_txn_ids)").toDF("position", "no", "txn_id")
+    assert_same(evidence, expected.query("SELECT position, evidence_no - 1 AS no, txn_id FROM review_queue_evidence"))
+    assert result.selectExpr("sum(transcript_lines)").first()[0] == expected["case_transcripts"].num_rows
+    assert result.where("(year_month = 202402) = (transcript_lines IS NULL)").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def judged_messages(folder) -> list[dict]:
     """Each rated message beside what the SQL versions of the text models make of it."""
