@@ -20,6 +20,8 @@ from memowatch.plans import sql
 from memowatch.sources.storage import Folder
 from memowatch.sources.tables import SCHEMAS
 
+if "TEST_DATA_DIR" not in os.environ:
+    raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
 DATA = Path(os.environ["TEST_DATA_DIR"])
 SMALL, MEDIUM = str(DATA / "sf0.001"), str(DATA / "sf0.01")
 

@@ -29,6 +29,8 @@ def test_two_threads_that_enter_a_fresh_model_together_share_its_table(spark, mo
         return signal
 
     text = F.col("text")
-    signals = concurrently(spark, lambda: used(models.toxicity.toxicity(text)), lambda: used(models.emotion.emotion(text)))
+    signals = concurrently(
+        spark, lambda: used(models.toxicity.toxicity(text)), lambda: used(models.emotion.emotion(text))
+    )
     assert measure(texts, ["txn_id"], *signals).count() == 1
     assert len(builds) == 1
