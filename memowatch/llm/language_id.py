@@ -146,7 +146,8 @@ def _averages(table: np.ndarray, texts: pa.StringArray) -> tuple[np.ndarray, np.
     words = Words.of(texts)
     buckets, per_word = _subwords(words.distinct)
     counts = segment_sums(per_word[words.sequence], words.lengths)
-    sums = [segment_sums(segment_sums(row.take(buckets), per_word).take(words.sequence), words.lengths) for row in table]
+    word_sums = (segment_sums(row.take(buckets), per_word) for row in table)
+    sums = [segment_sums(row.take(words.sequence), words.lengths) for row in word_sums]
     return np.stack(sums, axis=1) / np.maximum(counts, 1)[:, None], counts
 
 
@@ -205,7 +206,8 @@ def _guess(model: LanguageIdentifier, text: Column) -> Column:
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             blocks = in_blocks([pa.record_batch({"text": texts})], "text", BLOCK_BYTES)
-            hidden, counts = map(np.concatenate, zip(*(_averages(table, block["text"]) for block in blocks), strict=True))
+            averages = [_averages(table, block["text"]) for block in blocks]
+            hidden, counts = map(np.concatenate, zip(*averages, strict=True))
             chances = _confidence(hidden @ weights, counts, calibration)
             best = pa.array(languages[chances.argmax(axis=1)], pa.string())
             yield pa.StructArray.from_arrays([best, pa.array(chances.max(axis=1))], ["language", "score"])

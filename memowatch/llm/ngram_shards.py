@@ -80,7 +80,8 @@ def with_longer_contexts(layout: Layout, blocks: DataFrame, length: int, limit:
             hashes, entries = layout.locate(ngrams[:, (ngrams <= last_word).all(axis=0)])
             possible = entries[-2] >= 0
             keys, firsts, counts = np.unique(hashes[possible], return_index=True, return_counts=True)
-            yield pa.record_batch({"key": keys.view(np.int64), "parent": entries[-2, possible][firsts], "count": counts})
+            parents = entries[-2, possible][firsts]
+            yield pa.record_batch({"key": keys.view(np.int64), "parent": parents, "count": counts})
 
     counted = blocks.mapInArrow(count, "key bigint, parent int, count bigint").groupBy("key", "parent")
     crowded = counted.agg(F.sum("count").alias("count")).where(f"count > {limit}").toArrow()
@@ -140,7 +141,8 @@ def ask_shards(blocks: DataFrame, layout: Layout, order: int, folder: str) -> Da
             answers = np.hsplit(look_up(np.hstack(asked)), offsets_of([part.shape[1] for part in asked])[1:-1])
             yield block.select(["asker", "shard"]).append_column("codes", pa.array([pack(part) for part in answers]))
 
-    asked = blocks.select("block", "tokens").mapInArrow(questions, "shard bigint, ngrams binary, lanes bigint, asker bigint")
+    schema = "shard bigint, ngrams binary, lanes bigint, asker bigint"
+    asked = blocks.select("block", "tokens").mapInArrow(questions, schema)
     asked = asked.selectExpr("shard", "pmod(xxhash64(asker), lanes) AS lane", "asker", "ngrams")
     return asked.groupBy("shard", "lane").applyInArrow(answer, "asker bigint, shard bigint, codes binary")
 

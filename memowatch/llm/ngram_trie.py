@@ -121,5 +121,5 @@ class Trie:
 
 
 def unseen(ngrams: np.ndarray) -> np.ndarray:
-    """The codes of unknown n-grams. Per length of context there are two rows: its backoff, then the next word's share."""
+    """The codes of unknown n-grams. Each length of context has two rows: its backoff, and the next word's share."""
     return np.tile(np.array([[ONE], [ZERO]], np.uint8), (len(ngrams) - 1, ngrams.shape[1]))

@@ -131,7 +131,8 @@ def _originals(records: DataFrame) -> DataFrame:
 def _base32(sha1: Column) -> Column:
     """Forty hexadecimal digits in the alphabet of RFC 4648; every ten of them make eight letters."""
     groups = [F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10)]
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    digits, letters = string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567"
+    return F.translate(F.concat(*groups), digits, letters)
 
 
 def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, compression: int) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from memowatch import Output
 from memowatch.llm import jobs
@@ -31,8 +30,9 @@ def test_the_job_identifies_held_out_documents(spark, corpus, documents):
 
 def test_scores_of_short_texts_are_the_chance_of_being_right(spark, model):
     unseen = jobs.read_table(spark, MEDIUM, "documents").where("doc_id >= 600 AND length(text) > 400")
-    snippets = unseen.select("lang", F.explode(F.array(*(F.substring("text", 40 * n, 9) for n in range(9)))).alias("text"))
-    guesses = identify_languages(snippets, model).selectExpr("score > 0.85 AS sure", "score", "int(lang = lang_pred) AS right")
+    snippets = unseen.selectExpr("lang", "explode(transform(sequence(0, 8), n -> substr(text, 40 * n, 9))) AS text")
+    guesses = identify_languages(snippets, model)
+    guesses = guesses.selectExpr("score > 0.85 AS sure", "score", "int(lang = lang_pred) AS right")
     bands = guesses.groupBy("sure").avg("score", "right").collect()
     assert len(bands) == 2
     assert all(abs(promised - kept) < 0.1 for _, promised, kept in bands)

@@ -40,7 +40,8 @@ def test_shards_match_the_mixture_and_ignore_the_order_of_the_input(spark, confi
     output = Output(spark, tmp_path)
     write_shards(sharded, output)
     files = sorted(tmp_path.glob("edition=1/shard=3/*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(len(rows) // 7 + 1))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(len(rows) // 7 + 1))
 
     configure(TIGHT_LIMITS)
     assert_same(assign_shards(documents_of(spark, rows[::-1], clashing="shard position row_no"), 7), output.read())

@@ -33,7 +33,8 @@ def foreign_record(kind: str, number: int, block: bytes, *more: str) -> bytes:
     """A made-up record as another crawler might write it."""
     fields = [f"warc-type: {kind}", f"WARC-Record-ID: <urn:test:{number}>", f"WARC-Date: 2024-01-0{number}T00:00:00Z"]
     fields += [f"WARC-Target-URI: http://site.test/{number}", "Content-Type: application/http;\r\n msgtype=response"]
-    return "\r\n".join(["WARC/1.0", *fields, *more, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n" * 2
+    header = "\r\n".join(["WARC/1.0", *fields, *more, f"Content-Length: {len(block)}"])
+    return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["broadcast", "shuffled"])
@@ -77,7 +78,7 @@ def test_other_crawlers_archives_are_deduplicated_and_their_revisits_repointed(s
 
     folder = warc.deduplicate_archives(str(source), Output(spark, tmp_path / "deduplicated"))
     result = warc.resolve_revisits(warc.read_archives(spark, folder)).orderBy("date")
-    assert [tuple(row) for row in result.select("record_type", "original_record_id", "payload_bytes", "payload").collect()] == [
+    assert result.select("record_type", "original_record_id", "payload_bytes", "payload").collect() == [
         ("response", None, 256, payload),
         ("revisit", "<urn:test:2>", 256, b""),
         ("revisit", "<urn:test:2>", 256, b""),
