@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR_MONTH
 from memowatch.errors import ModelError
-from memowatch.models.classifiers import LogisticModel
+from memowatch.models.classifiers import Classifier, LogisticModel
 from memowatch.models.linear_algebra import input_array, sum_over_rows
 from memowatch.operators.scaling import Scale
 from memowatch.session import checkpoint, concurrently
@@ -53,6 +53,11 @@ class TrainedClassifier:
         return cls(PipelineModel.load(f"{output.current()}/pipeline"), saved["inputs"], scale)
 
 
+def scale_of(classifier: Classifier) -> Scale | None:
+    """The scale that a classifier was trained on, if it was trained with this library."""
+    return classifier.scale if isinstance(classifier, TrainedClassifier) else None
+
+
 def train_classifier(
     examples: DataFrame, inputs: Sequence[str], scale: Scale, estimator: Estimator | None = None
 ) -> TrainedClassifier:
