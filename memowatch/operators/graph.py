@@ -1,7 +1,7 @@
 """The graph of accounts: networks of hostile contact, and closeness to confirmed senders."""
 
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from memowatch.operators.prepare import between_different_accounts
 from memowatch.operators.skew import broadcast_if_small, join_skewed
 from memowatch.session import checkpoint, max_group_rows
 
-ARROW_BATCHES_PER_FOREST = 200
+EDGES_PER_FOREST = 2_000_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -26,10 +26,20 @@ def merge_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _bounded_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    run = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) >= EDGES_PER_FOREST:
+            yield pa.Table.from_batches(run)
+            run = []
+    if run:
+        yield pa.Table.from_batches(run)
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A combiner: link each node of a bounded run of edges to the first-ranked node that it reaches there."""
-    for chunk in batched(batches, ARROW_BATCHES_PER_FOREST):
-        edges = pa.Table.from_batches(chunk)
+    for edges in _bounded_runs(batches):
         ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
         index = ends.indices.to_numpy()
         rank = np.empty(len(ends.dictionary), dtype=np.int64)
@@ -48,19 +58,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): nodes get fresh pseudo-random
     ranks, each merges into the first-ranked node that it is seen to reach, and the smaller graph
     that remains is treated the same way. The number of levels is logarithmic whatever the shape.
+    As the graph shrinks it is given to fewer tasks, each of which then sees enough of it to make headway.
+    ``edges`` is read more than once.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    levels = []
+    levels, per_task = [], min(max_group_rows(edges.sparkSession), EDGES_PER_FOREST)
     for level in count():
+        tasks = edges.count() // per_task + 1
         ranked = edges.selectExpr("a", "b", f"xxhash64(a, {level}) AS rank_a", f"xxhash64(b, {level}) AS rank_b")
-        stars = ranked.mapInArrow(_local_stars, f"node {node_type}, root {node_type}, rank bigint")
+        stars = ranked.coalesce(tasks).mapInArrow(_local_stars, f"node {node_type}, root {node_type}, rank bigint")
+        if tasks == 1:
+            levels.append(checkpoint(stars.selectExpr("node", "root AS component")))
+            break
         merged = checkpoint(stars.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
         levels.append(merged)
         for end in ("a", "b"):
             edges = join_skewed(edges, merged.toDF(end, "merged"), [end]).drop(end).withColumnRenamed("merged", end)
         edges = checkpoint(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
-            break
 
     components = levels.pop()
     for merged in reversed(levels):

@@ -11,6 +11,7 @@ from memowatch.cli import jobs
 from memowatch.operators.graph import connected_components
 from memowatch.operators.ordered import SLICE, before, exact_quantiles, in_slices, overall, with_running
 from memowatch.operators.relationships import pair_months
+from memowatch.operators.signals import enrich
 from memowatch.operators.skew import HotKeys, join_salted, join_skewed
 from memowatch.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, local_table
 from tests.odd_rows import sample_with_odd_rows, with_hot_keys
@@ -77,6 +78,14 @@ def test_running_totals_cross_slices(configure, lopsided):
         assert row.whole == sum(value for key, _, value in rows if key == row.key)
 
 
+def test_all_hot_keys_are_found_even_if_they_cannot_be_broadcast(spark, configure):
+    configure(TIGHT_LIMITS)
+    rows = spark.range(205).selectExpr("id DIV 10 AS key")
+    hot = HotKeys.find(rows, ["key"])
+    assert (hot.hot_rows(rows).count(), hot.other_rows(rows).count()) == (200, 5)
+    assert "Broadcast" not in physical_plan(hot.hot_rows(rows))
+
+
 def test_a_hot_group_is_cut_into_balanced_slices(configure, lopsided):
     configure(TIGHT_LIMITS)
     _, table = lopsided
@@ -125,7 +134,7 @@ def test_a_few_long_rows_are_too_large_to_broadcast(spark, configure):
 
 
 def test_components_of_long_paths_spread_over_partitions(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, MAX_GROUP_ROWS: 10})
     edges = [(node, node + 1) for node in range(299) if node % 100 != 99]
     found = connected_components(local_table(spark, edges, "a long, b long").repartition(8)).collect()
     assert sorted(row.node for row in found) == list(range(300))
@@ -148,3 +157,7 @@ def test_jobs_without_cleaning_stay_in_the_jvm(spark, folder, name):
 
 def test_jobs_without_text_do_not_read_descriptions(spark, folder):
     assert "tx_description" not in physical_plan(jobs()["unanswered_streaks"](spark, folder))
+
+
+def test_redeliveries_are_dropped_without_sorting_texts(spark, folder, models):
+    assert "Sort" not in physical_plan(enrich(Tables(spark, folder).deliveries, models))
