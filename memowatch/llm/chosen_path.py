@@ -28,6 +28,8 @@ from memowatch.operators.skew import join_skewed
 
 # Splitting cannot shrink a bucket of near copies. One in which this share resembles a single set is thinned first.
 DENSE_SHARE = 0.125
+# A sketch holds one byte of each MinHash value, which is enough to compare two sets by.
+SET_COLUMNS = ["set_key", "minhashes", "sketch"]
 
 
 @dataclass(frozen=True)
@@ -64,29 +66,28 @@ class Search:
 
 
 def likely_links(sets: DataFrame, search: Search) -> DataFrame:
-    """Edges ``a`` and ``b`` that connect the likely pairs of ``sets``, a stored table of ``set_key`` and ``minhashes``."""
+    """Edges ``a`` and ``b`` that connect the likely pairs of ``sets``, a stored table with the ``SET_COLUMNS``."""
     buckets, edges, done, depth = [], [], 0, 3
     while done < (needed := search.runs(depth)):
-        runs = sets.select("set_key", "minhashes", F.explode(F.sequence(F.lit(done), F.lit(needed - 1))).alias("path"))
-        depth, done = max(depth, _descend(runs, sets, search, buckets, edges)), needed
+        runs = sets.select(*SET_COLUMNS, F.explode(F.sequence(F.lit(done), F.lit(needed - 1))).alias("path"))
+        depth, done = max(depth, _descend(runs, search, buckets, edges)), needed
     members = reduce(DataFrame.union, buckets).join(sets.select("set_key", "sketch"), "set_key")
     gathered = members.groupBy("path").agg(F.collect_list(F.struct("set_key", "sketch")).alias("members"))
     found = gathered.mapInArrow(partial(_brute_force, radius=search.radius), "a binary, b binary")
     return stored(reduce(DataFrame.union, edges, found).where("a <> b").distinct(), "likely-links")
 
 
-def _descend(rows: DataFrame, sets: DataFrame, search: Search, buckets: list, edges: list) -> int:
+def _descend(rows: DataFrame, search: Search, buckets: list, edges: list) -> int:
     """Split until all buckets are small, adding to ``buckets`` and ``edges``. Returns the depth reached."""
     for depth in count(1):
-        rows = _split(rows, search)
-        draws = rows.select("path", "set_key", F.xxhash64("path", "set_key").alias("draw"))
+        draws = _split(rows, search).withColumn("draw", F.xxhash64("path", "set_key"))
         sizes = draws.groupBy("path").agg(F.count("*").alias("sets"), F.min("draw").alias("pivot"))
         sizes = stored(sizes.where("sets > 1"), "bucket-sizes")
         small, large = sizes.where(f"sets <= {search.bucket_sets}"), sizes.where(f"sets > {search.bucket_sets}")
         buckets.append(join_skewed(draws, small.select("path"), ["path"]).select("path", "set_key"))
         if large.isEmpty():
             return depth
-        measured = _against_pivots(join_skewed(draws, large, ["path"]).join(sets, "set_key"), search)
+        measured = _against_pivots(join_skewed(draws, large, ["path"]), search)
         edges.append(measured.where("distance <= reach").select("set_key", "pivot_key"))
         rows = measured.where(f"reach IS NULL OR distance > {search.radius}")
 
@@ -100,7 +101,7 @@ def _split(rows: DataFrame, search: Search) -> DataFrame:
         fork = F.xxhash64(seeded, branch)
         return F.xxhash64(fork, F.get("minhashes", F.pmod(fork, MINHASHES).cast("int")))
 
-    return rows.select("set_key", "minhashes", F.explode(F.transform(branches, extended)).alias("path"))
+    return rows.select(*SET_COLUMNS, F.explode(F.transform(branches, extended)).alias("path"))
 
 
 def _against_pivots(rows: DataFrame, search: Search) -> DataFrame:
@@ -113,7 +114,7 @@ def _against_pivots(rows: DataFrame, search: Search) -> DataFrame:
     pivots = rows.where("draw = pivot").selectExpr("path", "set_key AS pivot_key", "sketch AS pivot_sketch")
     paired = join_skewed(rows, pivots, ["path"])
     distance = F.arrow_udf(_distances, "bigint")("sketch", "pivot_sketch").alias("distance")
-    measured = stored(paired.select("path", "sets", "set_key", "minhashes", "pivot_key", distance), "pivot-distances")
+    measured = stored(paired.select("path", "sets", *SET_COLUMNS, "pivot_key", distance), "pivot-distances")
     cores = measured.where(f"distance <= {search.radius}").groupBy("path", "sets")
     cores = cores.agg(F.count("*").alias("core"), (F.max("distance") + search.radius).alias("reach"))
     dense = stored(cores.where(f"core >= {DENSE_SHARE} * sets").select("path", "reach"), "dense-buckets")

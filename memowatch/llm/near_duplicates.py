@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from memowatch.llm.chosen_path import Search, likely_links
 from memowatch.llm.shingle_sets import MINHASHES, ShingleSets
 from memowatch.llm.tables import keep_marked, row_key, stored
 from memowatch.operators.graph import connected_components, merge_trees
-from memowatch.operators.skew import join_skewed
+from memowatch.operators.skew import broadcast_if_small, join_skewed
 
 DEFAULT_SEARCH = Search()
 BLOCK_BYTES = 2**20
@@ -45,20 +46,21 @@ def drop_near_duplicates(documents: DataFrame, search: Search = DEFAULT_SEARCH)
 
 def _classified(documents: DataFrame, search: Search) -> DataFrame:
     texts = documents.select(row_key().alias("row_key"), or_empty("text").alias("text"))
-    schema = texts.select("row_key").schema.toDDL() + ", set_key binary, minhashes array<int>, sketch binary"
+    schema = texts.select("row_key").schema.toDDL() + ", bytes int, set_key binary, minhashes array<int>, sketch binary"
     rows = stored(texts.mapInArrow(partial(_sketches, search=search), schema), "sketches")
     rows = rows.withColumn("rank", F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key"))
     sets = rows.groupBy("set_key").agg(
         F.count("*").alias("copies"),
         F.min("rank").alias("first"),
+        F.max("bytes").alias("bytes"),
         *(F.first(name).alias(name) for name in ("minhashes", "sketch")),
     )
     sets = stored(sets, "shingle-sets")
 
-    neighbourhoods = connected_components(likely_links(sets.drop("copies", "first"), search))
-    members = sets.join(neighbourhoods.toDF("set_key", "neighbourhood"), "set_key")
-    members = stored(members.select("first.row_key", "set_key", "copies", "neighbourhood"), "neighbourhoods")
-    verified = _verified(stored(join_skewed(texts, members, ["row_key"]).distinct(), "neighbour-texts"), search)
+    neighbourhoods = connected_components(likely_links(sets, search)).toDF("set_key", "neighbourhood")
+    members = sets.join(broadcast_if_small(neighbourhoods), "set_key")
+    members = members.select("first.row_key", "set_key", "copies", "bytes", "neighbourhood")
+    verified = _verified(stored(members, "neighbourhoods"), texts, search)
 
     return join_skewed(rows, _classes(sets, verified), ["set_key"], "left").selectExpr(
         "row_key",
@@ -69,16 +71,17 @@ def _classified(documents: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _verified(members: DataFrame, search: Search) -> DataFrame:
+def _verified(members: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     """Per tile and linked set, its ``links`` to other sets' documents and the ``root`` of its tree there."""
-    weight = F.greatest(F.octet_length("text") / TILE_SIDE_BYTES, F.lit(1 / search.bucket_sets))
+    weight = F.greatest(F.col("bytes") / TILE_SIDE_BYTES, F.lit(1 / search.bucket_sets))
     sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum(F.least(weight, F.lit(1)))).alias("sides"))
-    sided = join_skewed(members, stored(sizes.where("sides > 1"), "large-neighbourhoods"), ["neighbourhood"], "left")
-    tiled = sided.fillna({"sides": 1}).selectExpr(
+    large = stored(sizes.where("sides > 1"), "large-neighbourhoods")
+    sided = join_skewed(members, large, ["neighbourhood"], "left").fillna({"sides": 1})
+    tiled = join_skewed(texts, sided, ["row_key"]).selectExpr(
         "*", "pmod(xxhash64(set_key), sides) AS side", "explode(sequence(0, sides - 1)) AS facing"
     )
     tiles = tiled.groupBy("neighbourhood", F.least("side", "facing"), F.greatest("side", "facing"))
-    tiles = tiles.agg(F.collect_list(F.struct("set_key", "copies", "side", "facing", "text")).alias("members"))
+    tiles = tiles.agg(F.collect_set(F.struct("set_key", "copies", "side", "facing", "text")).alias("members"))
     compared = tiles.select("members").mapInArrow(
         partial(_compare, search=search), "set_key binary, root binary, links bigint"
     )
@@ -90,7 +93,8 @@ def _classes(sets: DataFrame, verified: DataFrame) -> DataFrame:
     components = connected_components(verified.where("set_key <> root").selectExpr("set_key AS a", "root AS b"))
     links = verified.groupBy("set_key").agg(F.sum("links").alias("links"))
     grouped = (
-        sets.join(links.join(components.toDF("set_key", "component"), "set_key"), "set_key", "left")
+        sets.join(links, "set_key", "left")
+        .join(components.toDF("set_key", "component"), "set_key", "left")
         .selectExpr(
             "set_key",
             "copies",
@@ -114,6 +118,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.
         yield pa.record_batch(
             {
                 "row_key": block["row_key"],
+                "bytes": pc.binary_length(block["text"]),
                 "set_key": sets.fingerprints(),
                 "minhashes": pa.ListArray.from_arrays(offsets, minhashes.ravel().view(np.int32)),
                 "sketch": [row.tobytes() for row in (minhashes >> 4).astype(np.uint8)],
