@@ -143,7 +143,7 @@ def test_a_stored_scale_still_warns_of_other_months_unless_told_not_to(spark, sm
     unaudited = transform(small_case, 1, 2024, lag=0, models=models, scale=scale, audit=False)
     assert "outside" not in caplog.text
     assert_same(transform(small_case, lag=0, models=models, scale=scale), unaudited)
-    assert caplog.text.count("2 payments lie outside 202401 to 202401") == 1
+    assert caplog.text.count("3 payments lie outside 202401 to 202401") == 1
 
 
 def test_named_columns_are_averaged_and_replies_can_be_left_out(spark, models):

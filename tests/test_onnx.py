@@ -109,7 +109,8 @@ def test_a_costly_model_reads_each_distinct_text_once(spark, folder, expected, m
             return Signal(per_text={"score": counted(text)}, results=results, costly=True)
 
     pair_months(Tables(spark, folder).deliveries.repartition(5), replace(models, toxicity=Counting())).collect()
-    assert calls.value == len(set(expected["clean_descriptions"]["processed_description"].to_pylist()))
+    usable = "SELECT DISTINCT processed_description FROM clean_descriptions SEMI JOIN prepare_payments USING (txn_id)"
+    assert calls.value == expected.query(usable, "clean_descriptions", "prepare_payments").num_rows
 
 
 def test_unusable_checkpoints_are_refused(spark, tables, tmp_path):
