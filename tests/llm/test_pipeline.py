@@ -1,11 +1,11 @@
 import re
 from collections import Counter
-
-import pytest
+from functools import partial
 
 import corpus_pipeline
 from memowatch.llm import jobs
 from memowatch.llm.tables import stored
+from memowatch.session import concurrently
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, sample
 
 JOBS = [
@@ -23,9 +23,11 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_corpus, job):
-    assert job(spark, empty_corpus).collect() == []
+def test_empty_tables_give_empty_results(spark, empty_corpus):
+    def rows_of(job) -> int:
+        return job(spark, empty_corpus).toArrow().num_rows
+
+    assert concurrently(spark, *(partial(rows_of, job) for job in JOBS)) == [0] * len(JOBS)
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, corpus):
