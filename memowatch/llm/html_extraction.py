@@ -6,12 +6,14 @@ per host, and every page is read again along its host's winning paths. Only vote
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memowatch.functions.fragments import aggregate
 from memowatch.functions.text import or_empty
 from memowatch.llm.html_outline import ARTICLE_WORDS, FURNITURE_WORDS, HEADINGS, Element, Outline, outline
 from memowatch.llm.tables import join_on, stored
@@ -28,17 +30,19 @@ TITLE_BOOST = 2.0
 
 
 def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
-    """Per ``host``, the ``path`` hashes that have enough of its pages' ``votes``, with their last ``step``.
+    """Per ``host``, the hashes of each ``path`` that has at least ``min_share`` of its pages' ``votes``.
 
-    A host can have several templates, but no more winners than 1 / ``min_share``. Pages without a
-    host or without text do not vote.
+    A page votes for its container's generalised path and for the exact one, which wins too where digits
+    belong to the template. So a host has at most 2 / ``min_share`` winners, however many pages it has.
+    Pages without a host or without text do not vote.
     """
-    vote = F.arrow_udf(_votes, "path bigint, step string").asNondeterministic()
-    ballots = pages.select(url_host("url").alias("host"), vote(or_empty("html")).alias("vote")).select("host", "vote.*")
-    counted = ballots.where("host <> '' AND path IS NOT NULL").groupBy("host", "path", "step")
-    counted = stored(counted.agg(F.count("*").alias("votes")), "path-votes")
-    totals = counted.groupBy("host").agg(F.sum("votes").alias("voters"))
-    contenders = join_skewed(counted.where(F.col("votes") >= min_votes), totals, ["host"])
+    vote = F.arrow_udf(_votes, "array<bigint>")
+    hosted = pages.select(url_host("url").alias("host"), "html").where("host <> ''")
+    ballots = hosted.select("host", F.posexplode_outer(vote(or_empty("html"))).alias("choice", "path"))
+    counted = aggregate(ballots, ["host", "path"], {"votes": "count(path)", "voters": "count_if(choice = 0)"})
+    counted = stored(counted, "path-votes")
+    totals = aggregate(counted, ["host"], {"voters": "sum(voters)"})
+    contenders = join_skewed(counted.where(F.col("votes") >= max(min_votes, 1)).drop("voters"), totals, ["host"])
     return contenders.where(F.col("votes") >= min_share * F.col("voters"))
 
 
@@ -61,15 +65,16 @@ def _votes(pages: pa.Array) -> pa.Array:
     votes = []
     for page in pages:
         best = _best(_scores(outline(page.as_py())))
-        votes.append({"path": best.path, "step": best.step} if best else {})
-    return pa.array(votes, pa.struct({"path": pa.int64(), "step": pa.string()}))
+        votes.append(list({best.path, best.exact_path}) if best else [])
+    return pa.array(votes, pa.list_(pa.int64()))
 
 
 def _texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
     texts = []
     for page, winners in zip(pages, paths, strict=True):
         parsed = outline(page.as_py())
-        texts.append(_text(parsed, _chosen(_scores(parsed), [int(path) for path in winners.as_py().split()])))
+        chosen = _chosen(_scores(parsed), [int(path) for path in winners.as_py().split()])
+        texts.append(_text(parsed, chosen | _title_above(parsed, chosen)) if chosen else "")
     return pa.array(texts, pa.string())
 
 
@@ -80,9 +85,9 @@ def _scores(page: Outline) -> dict[Element, float]:
     for element, text in filter(None, page.pieces):
         if element in clean and element.tag != "a":
             prose[element.container] += len(text.strip())
+            if _is_title(page, element, text):
+                titled.add(element.container if element.container in clean else element.container.parent.container)
     for element in reversed(page.elements):
-        if element.tag == "h1" and element.size > element.link_size:
-            titled.add(element.container)
         if element.container is element and element in clean:
             boost = BOOSTS.get(element.tag, NAME_BOOST if element.words & ARTICLE_WORDS else 1.0)
             boost *= TITLE_BOOST if element in titled else 1.0
@@ -93,18 +98,24 @@ def _scores(page: Outline) -> dict[Element, float]:
     return scores
 
 
+def _is_title(page: Outline, element: Element, text: str) -> bool:
+    if element.tag not in HEADINGS or text.isspace():
+        return False
+    return element.tag == "h1" or page.title.startswith(" ".join(text.split()))
+
+
+def _containers_around(element: Element) -> Iterator[Element]:
+    while element.parent:
+        yield element.container
+        element = element.container.parent or element.container
+    yield element
+
+
 def _best(scores: dict[Element, float]) -> Element | None:
-    """The container with the highest score, widened to the article around it or to its own title."""
+    """The container with the highest score, or the article that it is a part of."""
     best = max(scores, key=scores.get)
-    if not scores[best]:
-        return None
-    around = best
-    while around.parent and best.tag != "article":
-        around = around.parent.container
-        adds_title = around.parent and "h1" in around.landmarks - best.landmarks
-        if around.tag == "article" or (adds_title and around.size < 1.25 * best.size + 100):
-            best = around
-    return best
+    articles = (around for around in _containers_around(best) if around.tag == "article")
+    return next(articles, best) if scores[best] else None
 
 
 def _chosen(scores: dict[Element, float], winners: list[int]) -> set[Element]:
@@ -113,27 +124,45 @@ def _chosen(scores: dict[Element, float], winners: list[int]) -> set[Element]:
     Containers that share a class are parts of one article. Bare tags have only their place in common,
     so of those the best is taken.
     """
+    support = {path: len(winners) - place for place, path in enumerate(winners)}
     for path in winners:
-        if matches := [element for element in scores if element.path == path]:
-            best = max(matches, key=lambda element: (scores[element], element.size))
-            return {best} if best.step == best.tag else set(matches)
-    return {_best(scores)}
+        if matches := [element for element in scores if path in (element.path, element.exact_path)]:
+            best = max(matches, key=lambda element: (support.get(element.exact_path, 0), scores[element]))
+            return {best} if best.step == best.tag else {e for e in matches if e.exact_path == best.exact_path}
+    return {_best(scores)} - {None}
+
+
+def _title_above(page: Outline, chosen: set[Element]) -> set[Element]:
+    """The title that stands before an article's body, in a container around it, if the body starts without one."""
+    body, clean, title = _readable(page, chosen), _readable(page, {page.elements[0]}), None
+    for element, text in filter(None, page.pieces):
+        if element in body and not text.isspace():
+            belongs = title and element.tag not in HEADINGS and title.container in _containers_around(element)
+            return {title} if belongs or (title and title.container not in clean) else set()
+        if element in clean and _is_title(page, element, text):
+            title = element
+    return set()
 
 
 def _readable(page: Outline, tops: set[Element]) -> set[Element]:
     """All below ``tops`` but the furniture. An article's own header is furniture too, except for its headings."""
     clean, in_header = set(), set()
     for element in page.elements:
-        is_header = element.tag == "header" or element.words & FURNITURE_WORDS == {"header"}
         if element in tops or (element.parent in clean and not element.furniture):
             clean.add(element)
         elif element.hidden:
             continue
-        elif element.parent in in_header or (is_header and element.parent in clean and element.parent.parent):
+        elif element.parent in in_header or (element.parent in clean and _heads_article(element)):
             (clean if element.tag in HEADINGS else in_header).add(element)
     return clean
 
 
+def _heads_article(element: Element) -> bool:
+    around = element.parent.container
+    is_header = element.tag == "header" or element.words & FURNITURE_WORDS == {"header"}
+    return is_header and (around.tag in BOOSTS or not ARTICLE_WORDS.isdisjoint(element.words | around.words))
+
+
 def _text(page: Outline, tops: set[Element]) -> str:
     clean = _readable(page, tops)
     blocks = (pieces for is_block, pieces in groupby(page.pieces, bool) if is_block)

@@ -40,7 +40,7 @@ OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that state a topic or a state, such as tag-cookies or has-sidebar, and not what the element is.
 INCIDENTAL_CLASS = re.compile(r"(?:^|[-_])(?:category|has|is|no|tag|with)[-_]")
-SERIAL_NUMBER = re.compile(r"[0-9]{2,}|(?<=[-_])[0-9]+")
+DIGITS = b"0123456789"
 
 
 @dataclass(eq=False, slots=True)
@@ -50,9 +50,11 @@ class Element:
     container: "Element | None" = field(default=None, repr=False)
     """The nearest container: the element itself, if it is one."""
     step: str = ""
-    """Its tag, id and classes without serial numbers."""
-    path: int = 0
+    """Its tag, id and classes."""
+    exact_path: int = 0
     """A hash of the steps of the containers from the top of the page down to it."""
+    path: int = 0
+    """The same, generalised by leaving out digits, which often number the page."""
     words: frozenset = frozenset()
     furniture: bool = False
     hidden: bool = False
@@ -69,6 +71,7 @@ class Outline:
     """In page order, so parents come before their children. The first is the page itself."""
     pieces: list[tuple[Element, str] | None]
     """Stretches of text with the element that holds them; None ends a block."""
+    title: str = ""
 
 
 def outline(page: str) -> Outline:
@@ -101,6 +104,8 @@ def outline(page: str) -> Outline:
             continue
         elif tag in RAW_TEXT:
             end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(page, position)
+            if tag == "title" and not result.title:
+                result.title = " ".join(html.unescape(page[position : end.start()]).split())
             position = end.start()
         else:
             if tag in BREAKS or tag == "a":
@@ -122,13 +127,14 @@ def _element(tag: str, source: str, parent: Element) -> Element:
         names = sorted(f".{name}" for name in attributes.get("class", "").split() if not INCIDENTAL_CLASS.search(name))
         # The id of a heading or a paragraph is an anchor, made from what it says.
         names += [f"#{attributes['id']}"] if "id" in attributes and tag in CONTAINERS else []
-        element.step += SERIAL_NUMBER.sub("", "".join(names))
+        element.step += "".join(names)
         label = " ".join([*names, attributes.get("role", ""), attributes.get("itemprop", "")])
         element.words = frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label))
         element.hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "").lower()))
     if tag in CONTAINERS:
-        element.container = element
-        element.path = xxhash.xxh64_intdigest(element.step.encode(), parent.container.path) >> 1
+        element.container, step = element, element.step.encode()
+        element.exact_path = xxhash.xxh64_intdigest(step, parent.container.exact_path) >> 1
+        element.path = xxhash.xxh64_intdigest(step.translate(None, DIGITS), parent.container.path) >> 1
     return element
 
 

@@ -15,6 +15,10 @@ FURNITURE = f"""<header><h1><a href="/">Site</a></h1><p>Tagline</p></header><div
 CASES = {
     f"{FURNITURE}<main><article><h1>T</h1><p>{A}</p></article><div id=comments><p>{C * 9}</p></div></main>": f"T\n{A}",
     f"{FURNITURE}<div><h1>T</h1><div class=text><p>{A}<p>{B}</div></div><footer>{C}": f"T\n{A}\n{B}",
+    f"<div id=page><header><h1>Site</h1></header><div class=z><p>{A * 9}</div><div>Since 1990</div></div>": A * 9,
+    f"<div><h1>T</h1><div>By someone</div><div class=story>{A * 9}</div><div>{B}</div></div>": f"T\n{A * 9}",
+    f"<main><header><h1>T</h1><p>Monday</header><div class=content>{A}</div></main>": f"T\n{A}",
+    f"<title>T | Site</title><div><h2>T</h2>{A}</div><div><h2>Others say</h2>{B} {B[:99]}</div>": f"T\n{A}",
     f"{FURNITURE}<h1>T</h1><p>{A}</p><footer>{C}</footer>": f"T\n{A}",
     f"{FURNITURE}<article></article><footer>{C}</footer>": "",
     f"{FURNITURE}<article><p>Short.</p></article>": "Short.",
@@ -58,17 +62,16 @@ def test_a_hosts_vote_corrects_the_pages_that_mislead(spark, configure, limits):
 
     def page(number: int, article: str, other: str) -> str:
         lengths = (5, 300) if number == 0 else (200, 20)
-        parts = [(f"{article} p-{number}", prose(number, lengths[0])), (other, prose(-1, lengths[1]))]
+        parts = [(article.format(number), prose(number, lengths[0])), (other, prose(-1, lengths[1]))]
         return "<div>" + "".join(f'<div class="{name}"><p>{text}</p></div>' for name, text in parts) + "</div>"
 
-    layouts = {"a.test": ("k1", "k2"), "b.test": ("k2", "k1")}
+    layouts = {"a.test": ("k12", "k34"), "b.test": ("k34", "k12"), "c.test": ("x p-{}", "y")}
     rows = [(n, f"https://{host}/{n}", page(n, *layout)) for host, layout in layouts.items() for n in range(8)]
     pages = local_table(spark, [*rows, (8, "https://a.test/other", f"<main>{A}</main>")], PAGES)
     winners = winning_paths(pages)
-    assert sorted((row.host, row.step, row.votes) for row in winners.collect()) == [
-        ("a.test", "div.k1.p-", 7),
-        ("b.test", "div.k2.p-", 7),
-    ]
+    # Where the two containers differ only in digits, the misled page still votes for the generalised path.
+    votes = [("a.test", 7), ("a.test", 8), ("b.test", 7), ("b.test", 8), ("c.test", 7)]
+    assert sorted((row.host, row.votes) for row in winners.collect()) == votes
     wanted = {0: prose(0, 5), 8: A} | {n: prose(n, 200) for n in range(1, 8)}
     assert all(row.text == wanted[row.page_id] for row in extract_main_text(pages, winners).collect())
     assert extract_main_text(pages, winners.limit(0)).where("page_id = 0").first().text == prose(-1, 300)
