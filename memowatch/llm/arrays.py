@@ -12,10 +12,14 @@ BYTES_PER_ROW = 64
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that each batch holds about ``block_bytes`` of ``column``. No value is ever cut."""
+    """Regroup rows so that each batch holds about ``block_bytes`` of ``column``. No value is ever cut.
+
+    An integer column states the sizes of the rows.
+    """
     pending, room = [], block_bytes
     for batch in batches:
-        edges = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + BYTES_PER_ROW)
+        sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
+        edges = offsets_of(sizes.fill_null(0).to_numpy() + BYTES_PER_ROW)
         start = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(edges, edges[start] + room)), len(batch))

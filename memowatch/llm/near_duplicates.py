@@ -1,8 +1,7 @@
 """Join documents on the Jaccard similarity of their word shingles, and group them into classes.
 
 Documents with equal shingle sets are merged first. The chosen-path search then connects the likely pairs
-of distinct sets into *neighbourhoods*, and each neighbourhood is verified on its whole texts. A large
-one is verified in tiles that return counts and a spanning forest, so that its pairs never become rows.
+of distinct sets into neighbourhoods, and the links within those are verified on the whole texts.
 """
 
 from collections.abc import Iterator
@@ -15,16 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.functions.text import or_empty
-from memowatch.llm.arrays import in_blocks, offsets_of
+from memowatch.llm.arrays import in_blocks
 from memowatch.llm.chosen_path import Search, likely_links
-from memowatch.llm.shingle_sets import MINHASHES, ShingleSets
+from memowatch.llm.neighbourhoods import verified_links
+from memowatch.llm.shingle_sets import BLOCK_BYTES, MINHASHES, ShingleSets
 from memowatch.llm.tables import keep_marked, row_key, stored
-from memowatch.operators.graph import connected_components, merge_trees
+from memowatch.operators.graph import connected_components
 from memowatch.operators.skew import broadcast_if_small, join_skewed
 
 DEFAULT_SEARCH = Search()
-BLOCK_BYTES = 2**20
-TILE_SIDE_BYTES = 4 * 2**20
 
 
 def similarity_classes(documents: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -60,7 +58,8 @@ def _classified(documents: DataFrame, search: Search) -> DataFrame:
     neighbourhoods = connected_components(likely_links(sets, search)).toDF("set_key", "neighbourhood")
     members = sets.join(broadcast_if_small(neighbourhoods), "set_key")
     members = members.select("first.row_key", "set_key", "copies", "bytes", "neighbourhood")
-    verified = _verified(stored(members, "neighbourhoods"), texts, search)
+    members = join_skewed(texts, stored(members, "neighbourhoods"), ["row_key"]).drop("row_key")
+    verified = verified_links(stored(members, "neighbour-texts"), search)
 
     return join_skewed(rows, _classes(sets, verified), ["set_key"], "left").selectExpr(
         "row_key",
@@ -71,23 +70,6 @@ def _classified(documents: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _verified(members: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Per tile and linked set, its ``links`` to other sets' documents and the ``root`` of its tree there."""
-    weight = F.greatest(F.col("bytes") / TILE_SIDE_BYTES, F.lit(1 / search.bucket_sets))
-    sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum(F.least(weight, F.lit(1)))).alias("sides"))
-    large = stored(sizes.where("sides > 1"), "large-neighbourhoods")
-    sided = join_skewed(members, large, ["neighbourhood"], "left").fillna({"sides": 1})
-    tiled = join_skewed(texts, sided, ["row_key"]).selectExpr(
-        "*", "pmod(xxhash64(set_key), sides) AS side", "explode(sequence(0, sides - 1)) AS facing"
-    )
-    tiles = tiled.groupBy("neighbourhood", F.least("side", "facing"), F.greatest("side", "facing"))
-    tiles = tiles.agg(F.collect_set(F.struct("set_key", "copies", "side", "facing", "text")).alias("members"))
-    compared = tiles.select("members").mapInArrow(
-        partial(_compare, search=search), "set_key binary, root binary, links bigint"
-    )
-    return stored(compared, "links")
-
-
 def _classes(sets: DataFrame, verified: DataFrame) -> DataFrame:
     """The ``leader``, ``class_size`` and ``n_links`` of each set whose documents are not alone."""
     components = connected_components(verified.where("set_key <> root").selectExpr("set_key AS a", "root AS b"))
@@ -124,18 +106,3 @@ def _sketches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.
                 "sketch": [row.tobytes() for row in (minhashes >> 4).astype(np.uint8)],
             }
         )
-
-
-def _compare(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members, lengths = batch["members"].flatten(), batch["members"].value_lengths().to_numpy()
-        copies, sides, facing = (members.field(name).to_numpy() for name in ("copies", "side", "facing"))
-        links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
-        tiles = ShingleSets.of(members.field("text"), search.shingle_words).split(lengths)
-        for start, sets in zip(offsets_of(lengths), tiles, strict=False):
-            tile = slice(start, start + len(sets.sizes))
-            linked = sets.similar(search.threshold) & (facing[tile, None] == sides[tile])
-            links[tile] = linked @ copies[tile]
-            roots[tile] = start + merge_trees(np.arange(len(linked)), *np.nonzero(np.triu(linked)))
-        keys = members.field("set_key")
-        yield pa.record_batch({"set_key": keys, "root": keys.take(roots), "links": links}).filter(links > 0)

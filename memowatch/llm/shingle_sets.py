@@ -1,5 +1,6 @@
 """Texts as sets of word shingles: their MinHash values, and their exact overlaps."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +14,8 @@ from memowatch.llm.arrays import Words, chain_hash, offsets_of, places_within
 
 MINHASHES = 128
 SHINGLES_PER_PRODUCT = 1024
+# How much text is best shingled at a time: its hashes then stay in the processor's cache.
+BLOCK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,9 @@ class ShingleSets:
         sets = [_distinct(shingles[start : end - width + 1]) for start, end in pairwise(offsets_of(lengths).tolist())]
         return cls(np.concatenate(sets), np.array([len(members) for members in sets]))
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self.hashes[start:end] for start, end in pairwise(offsets_of(self.sizes)))
+
     def split(self, lengths: np.ndarray) -> list["ShingleSets"]:
         """Consecutive groups of ``lengths`` sets."""
         offsets = offsets_of(self.sizes)
@@ -50,7 +56,7 @@ class ShingleSets:
 
     def fingerprints(self) -> list[bytes]:
         """Sixteen bytes per set that are equal for equal sets."""
-        return [xxhash.xxh3_128_digest(self.hashes[start:end]) for start, end in pairwise(offsets_of(self.sizes))]
+        return [xxhash.xxh3_128_digest(shingles) for shingles in self]
 
     def minhashes(self, seed: int) -> np.ndarray:
         """One row per set. Two rows agree in a column with a probability equal to the sets' Jaccard similarity."""

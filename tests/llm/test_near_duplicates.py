@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from memowatch.errors import MemowatchError
-from memowatch.llm import jobs
+from memowatch.llm import jobs, neighbourhoods
 from memowatch.llm.chosen_path import Search
 from memowatch.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from memowatch.llm.shingle_sets import ShingleSets
@@ -51,10 +51,18 @@ def test_links_are_exact_in_groups_far_larger_than_a_bucket(spark):
     crowd = [edited(prose("crowd", 150), 1 + n % 3, n) for n in range(150)]
     template = [f"{prose('template', 40)} {prose(n, 40)}" for n in range(80)]
     chain = [" ".join(prose("chain", 400).split()[8 * n : 8 * n + 100]) for n in range(30)]
-    rows = list(enumerate(crowd + crowd[:10] + template + chain))
+    rows = [*enumerate(crowd + crowd[:10] + template + chain), *enumerate(crowd[:4])]
     assert counted(similarity_classes(documents_of(spark, rows), Search(bucket_sets=40))) == by_brute_force(rows)
 
 
+def test_a_crowd_of_light_edits_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, compared = [], neighbourhoods._compared
+    monkeypatch.setattr(neighbourhoods, "_compared", lambda rows, search: tiled.append(rows) or compared(rows, search))
+    rows = [(n, edited(prose("crowd", 150), 1, n)) for n in range(3000)]
+    assert counted(similarity_classes(documents_of(spark, rows))) == Counter((n, 0, 3000, 2999) for n in range(3000))
+    assert [members.count() for members in tiled] == [0]
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
     at = [prose(f"at {n}", words) for n in range(500) for words in (104, 84)]
     below = [prose(f"below {n}", words) for n in range(100) for words in (104, 83)]
