@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from memowatch.functions.fragments import aggregate
 from memowatch.functions.text import or_empty
 from memowatch.llm.html_outline import ARTICLE_WORDS, FURNITURE_WORDS, HEADINGS, Element, Outline, outline
-from memowatch.llm.tables import join_on, stored
+from memowatch.llm.tables import decodable, join_on, stored
 from memowatch.llm.url_filter import url_host
 from memowatch.operators.skew import join_skewed
 
@@ -38,7 +38,7 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2)
     """
     vote = F.arrow_udf(_votes, "array<bigint>")
     hosted = pages.select(url_host("url").alias("host"), "html").where("host <> ''")
-    ballots = hosted.select("host", F.posexplode_outer(vote(or_empty("html"))).alias("choice", "path"))
+    ballots = hosted.select("host", F.posexplode_outer(vote(decodable("html"))).alias("choice", "path"))
     counted = aggregate(ballots, ["host", "path"], {"votes": "count(path)", "voters": "count_if(choice = 0)"})
     counted = stored(counted, "path-votes")
     totals = aggregate(counted, ["host"], {"voters": "sum(voters)"})
@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)["path"].cast("array<string>")
     per_host = stored(winners.groupBy("host").agg(F.array_join(ranked, " ").alias("text")), "winning-paths")
     guided = join_on(pages, url_host("url"), per_host, "left")
-    return guided.withColumn("text", F.arrow_udf(_texts, "string")(or_empty("html"), or_empty("text")))
+    return guided.withColumn("text", F.arrow_udf(_texts, "string")(decodable("html"), or_empty("text")))
 
 
 def _votes(pages: pa.Array) -> pa.Array:

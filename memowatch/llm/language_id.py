@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from memowatch.errors import ModelError
 from memowatch.functions.text import or_empty
 from memowatch.llm.arrays import Words, in_blocks, offsets_of, places_within, segment_sums
-from memowatch.llm.tables import stored, uniform
+from memowatch.llm.tables import decodable, stored, uniform
 from memowatch.sources.storage import Folder, Output
 
 UNDETERMINED = "und"
@@ -58,8 +58,8 @@ class LanguageIdentifier:
 def train_identifier(labelled: DataFrame, sample_size: int = 24_000, seed: int = 0) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of at most ``sample_size`` excerpts, shared equally among the languages.
 
-    Rows without a language or without a letter teach nothing. The sample depends on ``seed`` and on the
-    texts, not on their order.
+    Rows without a language or without a letter teach nothing, and copies of a text count once. The
+    sample depends on ``seed`` and on the texts, not on their order.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("lang", "text")
     sample = _excerpts(usable, sample_size, seed)
@@ -88,7 +88,7 @@ def identify_languages(documents: DataFrame, model: LanguageIdentifier, min_scor
     has_letter = or_empty("text").rlike(LETTER)
     if not len(model.languages):
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": ~has_letter})
-    guessed = documents.withColumn("score", _guess(model, or_empty("text")))
+    guessed = documents.withColumn("score", _guess(model, decodable("text")))
     score = F.when(has_letter, F.col("score.score")).otherwise(0.0)
     language = F.when(has_letter, F.col("score.language")).otherwise(UNDETERMINED)
     return guessed.withColumns({"lang_pred": language, "score": score, "rejected": ~has_letter | (score <= min_score)})
@@ -117,7 +117,7 @@ def _excerpts(usable: DataFrame, sample_size: int, seed: int) -> pa.Table:
     length = (SHORTEST_EXCERPT * F.pow(LONGEST_EXCERPT / SHORTEST_EXCERPT, chance("length"))).cast("int")
     start = (F.greatest(F.length("text") - length + 1, F.lit(0)) * chance("start")).cast("int") + 1
     aside = uniform("document", F.lit("aside")) < CALIBRATION_SHARE
-    excerpts = drawn.select(chance("order"), "lang", F.substr("text", start, length), aside)
+    excerpts = drawn.select(chance("order"), "lang", decodable(F.substr("text", start, length)), aside).distinct()
     return excerpts.toDF("order", "lang", "excerpt", "aside").orderBy("order", "lang").limit(sample_size).toArrow()
 
 

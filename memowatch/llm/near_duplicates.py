@@ -13,12 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.functions.text import or_empty
 from memowatch.llm.arrays import in_blocks
 from memowatch.llm.chosen_path import Search, likely_links
 from memowatch.llm.neighbourhoods import verified_links
 from memowatch.llm.shingle_sets import BLOCK_BYTES, MINHASHES, ShingleSets
-from memowatch.llm.tables import keep_marked, row_key, stored
+from memowatch.llm.tables import decodable, keep_marked, row_key, stored
 from memowatch.operators.graph import connected_components
 from memowatch.operators.skew import broadcast_if_small, join_skewed
 
@@ -43,7 +42,7 @@ def drop_near_duplicates(documents: DataFrame, search: Search = DEFAULT_SEARCH)
 
 
 def _classified(documents: DataFrame, search: Search) -> DataFrame:
-    texts = documents.select(row_key().alias("row_key"), or_empty("text").alias("text"))
+    texts = documents.select(row_key().alias("row_key"), decodable("text").alias("text"))
     schema = texts.select("row_key").schema.toDDL() + ", bytes int, set_key binary, minhashes array<int>, sketch binary"
     rows = stored(texts.mapInArrow(partial(_sketches, search=search), schema), "sketches")
     rows = rows.withColumn("rank", F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key"))

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memowatch.functions.text import or_empty
 from memowatch.operators.skew import join_skewed
 from memowatch.session import new_folder, defaults_applied
 
@@ -30,6 +31,11 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+def decodable(text: Column | str) -> Column:
+    """A text that Python can read: null is empty, and bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated. It is never null itself."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from memowatch.functions.text import or_empty
 from memowatch.llm import files
 from memowatch.llm.arrays import in_blocks
-from memowatch.llm.tables import join_on, stored
+from memowatch.llm.tables import decodable, join_on, stored
 from memowatch.llm.warc_format import FIELDS, format_record, parse_records
 from memowatch.sources.storage import Folder, Output
 
@@ -49,7 +49,7 @@ def response_records(pages: DataFrame, captured_at: datetime | None = None) -> D
         "record_type": F.lit("response"),
         "record_id": F.regexp_replace("unique", "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"),
         "date": F.lit((captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")),
-        "url": F.coalesce("url", F.lit("about:blank")),
+        "url": decodable(F.coalesce("url", F.lit("about:blank"))),
         "content_type": F.lit("application/http; msgtype=response"),
         "page_id": F.col("page_id").cast("long"),
         "payload_digest": _base32(F.col("sha1")),

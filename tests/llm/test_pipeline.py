@@ -2,6 +2,8 @@ import re
 from collections import Counter
 from functools import partial
 
+from pyspark import TaskContext
+
 import corpus_pipeline
 from memowatch.llm import jobs
 from memowatch.llm.tables import stored
@@ -23,11 +25,28 @@ JOBS = [
 ]
 
 
+def rows_of(job, spark, folder: str) -> int:
+    return job(spark, folder).toArrow().num_rows
+
+
 def test_empty_tables_give_empty_results(spark, empty_corpus):
-    def rows_of(job) -> int:
-        return job(spark, empty_corpus).toArrow().num_rows
+    assert concurrently(spark, *(partial(rows_of, job, spark, empty_corpus) for job in JOBS)) == [0] * len(JOBS)
+
+
+def test_bytes_that_are_not_utf8_and_tasks_that_fail_once_stop_no_job(spark, tmp_path, monkeypatch):
+    # A text made up for the test, corrupted on purpose.
+    broken = "concat('<p>caf', string(X'E9FF'), ' au lait for two, please')"
+    columns = [f"id AS {name}_id" for name in ("doc", "page", "item")] + ["string(id % 2) AS lang", "'a' AS source"]
+    rows = spark.range(4, numPartitions=2).selectExpr(*columns, *(f"{broken} AS {n}" for n in ("text", "html", "url")))
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost for the test")
 
-    assert concurrently(spark, *(partial(rows_of, job) for job in JOBS)) == [0] * len(JOBS)
+    monkeypatch.setattr(jobs, "read_table", lambda *_: rows.mapInArrow(fail_once, rows.schema))
+    counts = concurrently(spark, *(partial(rows_of, job, spark, str(tmp_path)) for job in JOBS[:-1]))
+    assert counts == [4, 16, *[4] * 8]
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, corpus):
