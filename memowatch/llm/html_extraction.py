@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from memowatch.functions.fragments import aggregate
 from memowatch.functions.text import or_empty
-from memowatch.llm.html_outline import ARTICLE_WORDS, FURNITURE_WORDS, HEADINGS, Element, Outline, outline
+from memowatch.llm.html_outline import ARTICLE_WORDS, CONTENT_WORDS, FURNITURE_WORDS, HEADINGS, Element, Outline, outline
 from memowatch.llm.tables import decodable, join_on, stored
 from memowatch.llm.url_filter import url_host
 from memowatch.operators.skew import join_skewed
@@ -89,7 +89,7 @@ def _scores(page: Outline) -> dict[Element, float]:
                 titled.add(element.container if element.container in clean else element.container.parent.container)
     for element in reversed(page.elements):
         if element.container is element and element in clean:
-            boost = BOOSTS.get(element.tag, NAME_BOOST if element.words & ARTICLE_WORDS else 1.0)
+            boost = BOOSTS.get(element.tag, NAME_BOOST if element.words & CONTENT_WORDS else 1.0)
             boost *= TITLE_BOOST if element in titled else 1.0
             scores[element] = 0.0 if element.tag in PART_OF_THE_TEXT else prose[element] * boost
             if element.parent:
@@ -133,12 +133,15 @@ def _chosen(scores: dict[Element, float], winners: list[int]) -> set[Element]:
 
 
 def _title_above(page: Outline, chosen: set[Element]) -> set[Element]:
-    """The title that stands before an article's body, in a container around it, if the body starts without one."""
+    """The title that stands before an article's body: in its header, or around a body that starts without one."""
     body, clean, title = _readable(page, chosen), _readable(page, {page.elements[0]}), None
     for element, text in filter(None, page.pieces):
         if element in body and not text.isspace():
-            belongs = title and element.tag not in HEADINGS and title.container in _containers_around(element)
-            return {title} if belongs or (title and title.container not in clean) else set()
+            if title is None:
+                break
+            in_articles_header = title.container not in clean
+            leads_in = element.tag not in HEADINGS and title.container in _containers_around(element)
+            return {title} if in_articles_header or leads_in else set()
         if element in clean and _is_title(page, element, text):
             title = element
     return set()

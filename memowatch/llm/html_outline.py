@@ -26,7 +26,8 @@ FURNITURE_WORDS = set(
     nav navbar navigation newsletter notice pagination popup promo related replies reply respond share sharing
     sidebar signup social sponsor sponsored subscribe widget""".split()
 )
-ARTICLE_WORDS = set("article articlebody content entry main post story".split())
+ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 DISCUSSION_WORDS = {"comment", "comments", "replies", "reply"}
 
 MARKUP = re.compile(

@@ -15,7 +15,7 @@ FURNITURE = f"""<header><h1><a href="/">Site</a></h1><p>Tagline</p></header><div
 CASES = {
     f"{FURNITURE}<main><article><h1>T</h1><p>{A}</p></article><div id=comments><p>{C * 9}</p></div></main>": f"T\n{A}",
     f"{FURNITURE}<div><h1>T</h1><div class=text><p>{A}<p>{B}</div></div><footer>{C}": f"T\n{A}\n{B}",
-    f"<div id=page><header><h1>Site</h1></header><div class=z><p>{A * 9}</div><div>Since 1990</div></div>": A * 9,
+    f"<div id=main><header class=main-header><h1>Site</h1></header><div>{A * 9}</div><div>Since 1990</div>": A * 9,
     f"<div><h1>T</h1><div>By someone</div><div class=story>{A * 9}</div><div>{B}</div></div>": f"T\n{A * 9}",
     f"<main><header><h1>T</h1><p>Monday</header><div class=content>{A}</div></main>": f"T\n{A}",
     f"<title>T | Site</title><div><h2>T</h2>{A}</div><div><h2>Others say</h2>{B} {B[:99]}</div>": f"T\n{A}",
