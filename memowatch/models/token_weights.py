@@ -1,5 +1,7 @@
 """Linear toxicity and emotion models: a weight per word and class."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +57,12 @@ class TokenWeightModel:
             results=results,
         )
 
-    def _look_up(self, tokens: DataFrame) -> DataFrame:
-        return tokens.join(self._by_term, "term", "left")
-
     @SharedProperty
-    def _by_term(self) -> DataFrame:
-        """One row per word, with a column of weights per class."""
+    def _look_up(self) -> Callable[[DataFrame], DataFrame]:
+        """The one join, shared by all signals, to a table of one row per word with a column of weights per class."""
         columns = {self._weight_of[name]: f"sum(IF(class_name = '{name}', weight, 0D))" for name in CLASSES}
-        return broadcast_if_small(aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns))
+        by_term = broadcast_if_small(aggregate(self.weights.withColumnRenamed("token", "term"), ["term"], columns))
+        return lambda tokens: tokens.join(by_term, "term", "left")
 
     @SharedProperty
     def _biases(self) -> dict[str, float]:
