@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from memowatch.functions.fragments import aggregate
 from memowatch.functions.text import or_empty
-from memowatch.llm.html_outline import ARTICLE_WORDS, CONTENT_WORDS, FURNITURE_WORDS, HEADINGS, Element, Outline, outline
+from memowatch.llm.html_outline import (
+    ARTICLE_WORDS,
+    CONTENT_WORDS,
+    FURNITURE_WORDS,
+    HEADINGS,
+    Element,
+    Outline,
+    outline,
+)
 from memowatch.llm.tables import decodable, join_on, stored
 from memowatch.llm.url_filter import url_host
 from memowatch.operators.skew import join_skewed
