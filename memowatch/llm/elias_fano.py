@@ -46,24 +46,23 @@ class EliasFano:
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return (self._high_parts[places].astype(np.int64) << self.low_bits) | self._low_parts(places)
 
-    def successors(self, targets: np.ndarray) -> np.ndarray:
-        """For each target, the place of the first value that is not smaller; ``length`` if there is none.
+    def successors(self, targets: np.ndarray, starts: np.ndarray | int, ends: np.ndarray | int) -> np.ndarray:
+        """For each target, the first place in its range whose value is not smaller; the range's end if there is none.
 
-        The high bits lead straight to a bucket, which is bisected on the low bits.
+        The high bits lead straight to a bucket, whose part within the range is bisected on the low bits.
+        Searches are put in order of their steps, so that those still running are always a slice.
         """
-        last = len(self._bucket_starts) - 1
-        buckets, wanted = targets >> self.low_bits, targets & ((1 << self.low_bits) - 1)
-        places = self._bucket_starts[np.minimum(buckets, last)].astype(np.int64)
-        widths = self._bucket_starts[np.minimum(buckets + 1, last)] - places
-        searching = np.flatnonzero(widths)
-        starts, widths, wanted = places[searching], widths[searching], wanted[searching]
-        while len(searching):
-            half = widths >> 1
-            above = self._low_parts(starts + half) < wanted
-            starts += above * (widths - half)
-            places[searching] = starts
-            left = np.flatnonzero(half)
-            searching, starts, widths, wanted = searching[left], starts[left], half[left], wanted[left]
+        last, buckets = len(self._bucket_starts) - 1, targets >> self.low_bits
+        places = self._bucket_starts[np.minimum(buckets, last)].astype(np.int64).clip(starts, ends)
+        widths = self._bucket_starts[np.minimum(buckets + 1, last)].clip(starts, ends) - places
+        steps = np.frexp(widths)[1].astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
+        found, widths, wanted = places[order], widths[order], targets[order] & ((1 << self.low_bits) - 1)
+        for finished in np.cumsum(np.bincount(steps))[:-1]:
+            running, half = slice(finished, None), widths[finished:] >> 1
+            found[running] += (self._low_parts(found[running] + half) < wanted[running]) * (widths[running] - half)
+            widths[running] = half
+        places[order] = found
         return places
 
     def _low_parts(self, places: np.ndarray) -> np.ndarray:

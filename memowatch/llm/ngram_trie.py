@@ -102,19 +102,23 @@ class Trie:
         self.backoffs = [np.frombuffer(section, np.uint8) for section in sections("backoffs")]
 
     def look_up(self, ngrams: np.ndarray) -> np.ndarray:
-        """The codes along each n-gram's path, in the layout of :func:`unseen`."""
-        codes = unseen(ngrams)
-        asking = np.arange(ngrams.shape[1])
-        ends, bases = np.full(len(asking), self.words[0].length), 0
+        """The codes along each n-gram's path, in the layout of :func:`unseen`. A shared prefix is sought once."""
+        codes, asking = unseen(ngrams), np.arange(ngrams.shape[1])
+        contexts = np.zeros_like(asking)
+        starts, ends, bases = np.array([[0], [self.words[0].length], [0]])
         for level, words in enumerate(self.words):
-            targets = ngrams[level, asking].astype(np.int64) + bases + 1
-            nodes = np.minimum(words.successors(targets), ends - 1)
-            found = words[nodes] == targets
-            asking, nodes = asking[found], nodes[found]
+            span = int(ngrams[level].max()) + 1
+            prefixes, distinct = pd.factorize(contexts * span + ngrams[level][asking])
+            parents, ids = np.divmod(distinct, span)
+            targets, ends = bases[parents] + ids + 1, ends[parents]
+            nodes = np.minimum(words.successors(targets, starts[parents], ends), ends - 1)
+            exists = words[nodes] == targets
+            found = np.flatnonzero(exists[prefixes])
+            asking, contexts, nodes = asking[found], (np.cumsum(exists) - 1)[prefixes[found]], nodes[exists]
             if level > 0:
-                codes[2 * level - 1, asking] = self.shares[level][nodes]
+                codes[2 * level - 1][asking] = self.shares[level][nodes][contexts]
             if level < len(self.pointers):
-                codes[2 * level, asking] = self.backoffs[level][nodes]
+                codes[2 * level][asking] = self.backoffs[level][nodes][contexts]
                 starts, ends = self.pointers[level][nodes], self.pointers[level][nodes + 1]
                 bases = self.words[level + 1][np.maximum(starts - 1, 0)] * (starts > 0)
         return codes

@@ -75,7 +75,9 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(values, others):
     sequence = EliasFano.view(EliasFano.encode(values))
     targets = np.concatenate([values, values + 1, np.array(others, np.int64)])
     assert sequence[np.arange(len(values))].tolist() == values.tolist()
-    assert sequence.successors(targets).tolist() == np.searchsorted(values, targets).tolist()
+    for start, end in [(0, len(values)), (len(values) // 3, len(values) // 2)]:
+        wanted = start + np.searchsorted(values[start:end], targets)
+        assert sequence.successors(targets, start, end).tolist() == wanted.tolist()
 
 
 def test_elias_fano_stays_within_its_bound_on_size():
