@@ -33,7 +33,7 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, b
 class Sizes:
     """How the work is portioned. No score depends on it; raise the first two where tasks have gigabytes."""
 
-    block_bytes: int = 8 * 2**20
+    block_bytes: int = 16 * 2**20
     shard_tokens: int = 2**20
     waves: int = 4
     """Scoring takes the blocks in this many turns, which divides the disk space that its shuffles need."""

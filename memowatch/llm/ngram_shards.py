@@ -21,7 +21,7 @@ from memowatch.llm.tables import stored
 from memowatch.llm.token_blocks import BOUNDARY, pack, unpack, windows
 
 TALLY_BYTES = 8 * 2**20
-LOOK_UP_BYTES = 2**18
+LOOK_UP_BYTES = 2**20
 # A block's questions for one shard count as a flood from this many times the even share.
 FLOOD = 3
 

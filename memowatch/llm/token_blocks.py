@@ -19,13 +19,15 @@ from memowatch.functions.text import or_empty
 from memowatch.llm.arrays import Words, in_blocks, offsets_of
 from memowatch.llm.tables import stored
 from memowatch.operators.skew import broadcast_if_small
-from memowatch.session import local_table
+from memowatch.session import defaults_applied, local_table
 
 # Stands before every document: the context of its first word, and the end token of the document before.
 BOUNDARY = 0
 DOCUMENT_COLUMNS = "doc_ids array<bigint>, learn array<boolean>, tokens binary"
 # The bits that monotonically_increasing_id gives to a row's place within its partition.
 ROW_BITS = 33
+# Spark joins by hashing instead of sorting the words if it finds every part of the vocabulary this small.
+HASH_SMALL_PARTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def pack(table: np.ndarray) -> bytes:
@@ -83,7 +85,8 @@ def encode(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:
     words = blocks.selectExpr("block AS owner", "posexplode(words) AS (place, word)")
     known = words.join(vocabulary, "word").select("owner", "place", "word_id")
     paired = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("owner"))
-    return stored(paired.applyInArrow(renumber, f"block bigint, {DOCUMENT_COLUMNS}"), "word-ids")
+    with defaults_applied(blocks.sparkSession, HASH_SMALL_PARTS):
+        return stored(paired.applyInArrow(renumber, f"block bigint, {DOCUMENT_COLUMNS}"), "word-ids")
 
 
 def windows(tokens: np.ndarray, order: int) -> np.ndarray:
