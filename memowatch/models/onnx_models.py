@@ -13,6 +13,7 @@ from memowatch.columns import EMOTIONS, TOXICITY_CLASSES
 from memowatch.errors import ModelError
 from memowatch.functions.fragments import name_of_largest, sigmoid
 from memowatch.models.linear_algebra import input_array
+from memowatch.models.onnx_graphs import Graph
 from memowatch.models.signal import Signal
 from memowatch.sources.storage import Folder
 
@@ -20,22 +21,11 @@ CHECKPOINT_FILES = ["config.json", "model.onnx", "tokenizer.json"]
 DEFAULT_WINDOW = 512
 
 
-def _session(graph: bytes):
-    """An inference session on one thread, since Spark already runs a task per core."""
-    import onnxruntime
-
-    options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = 1
-    usable = set(onnxruntime.get_available_providers())
-    providers = [name for name in ("CUDAExecutionProvider", "CPUExecutionProvider") if name in usable]
-    return onnxruntime.InferenceSession(graph, options, providers=providers)
-
-
-def _text_scorer(graph: bytes, vocabulary: str, max_length: int, batch_size: int) -> Callable:
+def _text_scorer(graph: Graph, vocabulary: str, max_length: int, batch_size: int) -> Callable:
     """A function from texts to logits. A long text is read in consecutive windows; the highest logit counts."""
     from tokenizers import Tokenizer
 
-    session, tokenizer = _session(graph), Tokenizer.from_str(vocabulary)
+    session, tokenizer = graph.session(), Tokenizer.from_str(vocabulary)
     wanted = [entry.name for entry in session.get_inputs()]
     tokenizer.no_padding()
     tokenizer.no_truncation()
@@ -78,20 +68,21 @@ class OnnxTextModel:
     def __init__(
         self,
         spark: SparkSession,
-        graph: bytes,
+        graph: Graph,
         tokenizer: str,
         classes: Sequence[str],
         window_tokens: int = DEFAULT_WINDOW,
         batch_size: int = 64,
     ):
-        self.classes, parts = list(classes), (graph, tokenizer, window_tokens, batch_size)
-        self.digest = hashlib.sha256(graph + repr((tokenizer, self.classes, window_tokens)).encode()).hexdigest()[:16]
-        width = _text_scorer(*parts)(["hello"]).shape[1]
+        self.classes, settings = list(classes), (tokenizer, window_tokens, batch_size)
+        identity = repr((graph.digest, tokenizer, self.classes, window_tokens))
+        self.digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
+        width = _text_scorer(graph, *settings)(["hello"]).shape[1]
         if width != len(self.classes):
             raise ModelError(f"the checkpoint gives {width} logits but names {len(self.classes)} classes")
-        shared = spark.sparkContext.broadcast(parts)
+        shared = spark.sparkContext.broadcast(settings)
         self._logits = predict_batch_udf(
-            lambda: _text_scorer(*shared.value), return_type=ArrayType(DoubleType()), batch_size=64 * batch_size
+            lambda: _text_scorer(graph, *shared.value), return_type=ArrayType(DoubleType()), batch_size=64 * batch_size
         )
 
     @classmethod
@@ -100,8 +91,8 @@ class OnnxTextModel:
         files = Folder(spark, folder)
         if absent := [name for name in CHECKPOINT_FILES if not files.has(name)]:
             raise ModelError(f"the checkpoint {folder} lacks {', '.join(absent)}")
-        config, graph, tokenizer = map(files.read_bytes, CHECKPOINT_FILES)
-        config = json.loads(config)
+        config, tokenizer = json.loads(files.read_bytes("config.json")), files.read_bytes("tokenizer.json")
+        graph = Graph.of_file(files, "model.onnx")
         labels = config.get("id2label", {})
         classes = [labels[number] for number in sorted(labels, key=int)]
         return cls(spark, graph, tokenizer.decode(), classes, config.get("window_tokens", DEFAULT_WINDOW))
@@ -112,8 +103,8 @@ class OnnxTextModel:
         row = checkpoints.where(checkpoints["checkpoint_name"] == name).first()
         if absent := [part for part in ("graph", "tokenizer", "class_names") if not (row and row[part])]:
             raise ModelError(f"the checkpoint {name} lacks {', '.join(absent)}")
-        window = row.window_tokens or DEFAULT_WINDOW
-        return cls(checkpoints.sparkSession, bytes(row.graph), row.tokenizer, row.class_names, window)
+        spark, window = checkpoints.sparkSession, row.window_tokens or DEFAULT_WINDOW
+        return cls(spark, Graph.of_bytes(spark, bytes(row.graph)), row.tokenizer, row.class_names, window)
 
     def toxicity(self, text: Column) -> Signal:
         lacking = [name for name in TOXICITY_CLASSES if name not in self.classes]
@@ -131,9 +122,9 @@ class OnnxTextModel:
         return Signal(per_text={"emotion_logits": self._logits(text)}, results={"emotion": label}, costly=True)
 
 
-def _row_scorer(graph: bytes) -> Callable:
+def _row_scorer(graph: Graph) -> Callable:
     """A function from a matrix of features to the probability of the last class."""
-    session = _session(graph)
+    session = graph.session()
     entries = session.get_inputs()
 
     def probability(features: np.ndarray) -> np.ndarray:
@@ -159,18 +150,17 @@ class OnnxClassifier:
 
     def __init__(self, spark: SparkSession, path: str):
         folder, _, name = path.rpartition("/")
-        graph = Folder(spark, folder or ".").read_bytes(name)
-        session = _session(graph)
+        self._graph = Graph.of_file(Folder(spark, folder or "."), name)
+        session = self._graph.session()
         entries, listed = session.get_inputs(), session.get_modelmeta().custom_metadata_map.get("feature_names")
         self.inputs = json.loads(listed) if listed else [entry.name for entry in entries]
         if sum(entry.shape[-1] for entry in entries) != len(self.inputs):
             raise ModelError(f"{path} does not name each of its features")
-        self._graph = spark.sparkContext.broadcast(graph)
 
     def predict(self, features: DataFrame) -> DataFrame:
         graph = self._graph
         probability = predict_batch_udf(
-            lambda: _row_scorer(graph.value),
+            lambda: _row_scorer(graph),
             return_type=DoubleType(),
             batch_size=10_000,
             input_tensor_shapes=[[len(self.inputs)]],

@@ -57,8 +57,13 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not create {self.path}/{new_name}")
 
+    def copy_to(self, name: str, target: "Folder") -> None:
+        """Stream a file of any size into ``target``, which may be on another file system."""
+        copy, settings = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy, self._files.getConf()
+        copy(self._files, self._child(name), target._files, target._child(name), False, settings)
+
     def read_bytes(self, name: str, limit: int = 2**30) -> bytes:
-        """The content of a file of at most ``limit`` bytes, such as a marker or a model."""
+        """The content of a file of at most ``limit`` bytes, such as a marker or a tokenizer."""
         size = self._files.getFileStatus(self._child(name)).getLen()
         if size > limit:
             raise MemowatchError(f"{self.path}/{name} is larger than {limit} bytes")

@@ -15,6 +15,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
+        # viewfs://remote/ stands for a store that only Hadoop's file systems can open.
+        "spark.hadoop.fs.viewfs.mounttable.remote.linkFallback": "file:///",
     }
     # Every task gets a second attempt, as it would on a cluster.
     session = build_session("local[*,2]", settings)

@@ -15,6 +15,7 @@ from memowatch import Output, Tables, load_classifier
 from memowatch.cli import main
 from memowatch.columns import EMOTIONS, TOXICITY_CLASSES
 from memowatch.errors import MissingColumnsError, ModelError
+from memowatch.models import onnx_graphs
 from memowatch.models.onnx_export import logistic_classifier
 from memowatch.models.onnx_models import OnnxTextModel
 from memowatch.models.signal import Signal
@@ -57,6 +58,23 @@ def test_emotions_that_a_checkpoint_lacks_are_zero(spark, tables, tmp_path):
     assert all(row[row.emotion] == 1 and sum(row[2:]) == 1 and row.neutral == 0 for row in rows)
 
 
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "fetched"])
+def test_weights_in_a_file_of_their_own_reach_the_tasks(spark, tables, tmp_path, monkeypatch, mounted):
+    files = text_checkpoint(["joy", "anger"], {"<bias>": [1.0, 0.0], "idiot": [0.0, 3.0]})
+    options = onnxruntime.SessionOptions()
+    options.graph_optimization_level = onnxruntime.GraphOptimizationLevel.ORT_DISABLE_ALL
+    options.optimized_model_filepath = str(tmp_path / "model.onnx")
+    options.add_session_config_entry("session.optimized_model_external_initializers_file_name", "model.onnx_data")
+    options.add_session_config_entry("session.optimized_model_external_initializers_min_size_in_bytes", "16")
+    onnxruntime.InferenceSession(files.pop("model.onnx"), options)
+    assert (tmp_path / "model.onnx_data").stat().st_size > 0
+    if not mounted:
+        monkeypatch.setattr(onnx_graphs, "new_folder", lambda *_: f"viewfs://remote{tmp_path}/shipped")
+
+    rows = sorted(text.neural_emotion_labels(spark, tables, save(tmp_path, files)).collect())
+    assert [row.emotion for row in rows] == ["joy", "joy", "anger", "anger", "anger", "joy"]
+
+
 def test_a_checkpoint_combines_with_the_other_models(spark, tables, models, tmp_path):
     neural = OnnxTextModel.from_folder(spark, save(tmp_path, text_checkpoint(TOXICITY_CLASSES, {})))
     deliveries = usable_deliveries(Tables(spark, tables).payments.withColumn("tx_date", F.col("posted_at")))
