@@ -26,6 +26,7 @@ from memowatch.sources.storage import Folder, Output
 # Added to every token's count in the base distribution, and given to all unknown words together.
 PSEUDO_COUNT = 0.1
 CONTEXTS_PER_SHARD = 8
+TABULATED_IDS = 2**17
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -62,7 +63,12 @@ class Unigrams:
         return int(np.diff(self.first_ids) @ self.counts[:-1])
 
     def of_tokens(self, tokens: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, tokens, side="right") - 1]
+        """The tokens' counts: those of the commonest ids from a table, and the others by a search among the runs."""
+        edges = np.append(np.minimum(self.first_ids, TABULATED_IDS), TABULATED_IDS)
+        counts = np.repeat(self.counts, np.diff(edges)).take(tokens, mode="clip")
+        rare = np.flatnonzero(tokens >= TABULATED_IDS)
+        counts[rare] = self.counts[np.searchsorted(self.first_ids, tokens[rare], side="right") - 1]
+        return counts
 
     def above(self, limit: int) -> np.ndarray:
         """The ids of the tokens that occur over ``limit`` times."""

@@ -22,6 +22,7 @@ from memowatch.llm.token_blocks import BOUNDARY, pack, unpack, windows
 
 TALLY_BYTES = 8 * 2**20
 LOOK_UP_BYTES = 2**20
+NGRAMS_IN_CACHE = 2**16
 # A block's questions for one shard count as a flood from this many times the even share.
 FLOOD = 3
 
@@ -45,12 +46,10 @@ class Layout:
 
     def locate(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each n-gram's shortest uncrowded prefix, and the crown's entry for each prefix, or -1."""
-        hashes, entries = np.zeros(ngrams.shape[1], np.uint64), np.full(ngrams.shape, -1, np.int32)
-        crowded = np.arange(ngrams.shape[1])
-        for level, words in enumerate(ngrams):
-            hashes[crowded] = longer = chain_hash(hashes[crowded], words[crowded])
-            entries[level, crowded] = found = self._entries.get_indexer(longer.view(np.int64))
-            crowded = crowded[found >= 0]
+        hashes, entries = np.empty(ngrams.shape[1], np.uint64), np.full(ngrams.shape, -1, np.int32)
+        for start in range(0, len(hashes), NGRAMS_IN_CACHE):
+            stretch = slice(start, start + NGRAMS_IN_CACHE)
+            self._locate_into(hashes[stretch], entries[:, stretch], ngrams[:, stretch])
         return hashes, entries
 
     def deal(self, hashes: np.ndarray) -> dict[int, np.ndarray]:
@@ -67,6 +66,20 @@ class Layout:
             if level > 0:
                 codes[2 * level - 1, places] = smoothing.shares(self.counts, self.counts[self.parents])[found[places]]
 
+    def _locate_into(self, hashes: np.ndarray, entries: np.ndarray, ngrams: np.ndarray) -> None:
+        hashes[:] = chain_hash(np.zeros(1, np.uint64), ngrams[0])
+        crowded = np.flatnonzero(self._sieve.take(hashes.astype(np.uint16)))
+        for level, words in enumerate(ngrams):
+            if level > 0:
+                hashes[crowded] = chain_hash(hashes[crowded], words[crowded])
+            entries[level][crowded] = found = self._entries.get_indexer(hashes[crowded].view(np.int64))
+            crowded = crowded[found >= 0]
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """By their last 16 bits, the hashes that may be in the crown. Most words need no further search."""
+        return np.bincount(self.keys.astype(np.uint16), minlength=2**16) > 0
+
     @cached_property
     def _entries(self) -> pd.Index:
         return pd.Index(self.keys)
@@ -157,7 +170,8 @@ def _learned_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[n
 
 
 def _parcels(table: np.ndarray, dealt: dict[int, np.ndarray]) -> pa.RecordBatch:
-    packed = [pack(table.take(places, axis=1)) for places in dealt.values()]
+    by_ngram = np.ascontiguousarray(table.T)
+    packed = [pack(by_ngram.take(places, axis=0).T) for places in dealt.values()]
     return pa.record_batch({"shard": list(dealt), "ngrams": packed})
 
 

@@ -48,16 +48,31 @@ def _quantised(probabilities: np.ndarray) -> np.ndarray:
 
 
 def tally(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a non-empty list, sorted, and their summed counts."""
-    keys = pd.factorize(ngrams[0], sort=True)[0]
+    """The distinct n-grams of a non-empty list, sorted, and their summed counts.
+
+    Each n-gram is packed into one integer, which sorts several times faster than rows can be put in
+    order. Where the bits run out, the prefixes so far are replaced by their ranks.
+    """
+    keys, first_words = pd.factorize(ngrams[0], sort=True)
+    packing = []
     for words in ngrams[1:]:
-        span = int(words.max()) + 1
-        if (int(keys.max()) + 1) * span >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * span + words
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return ngrams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts, dtype=np.int64)
+        bits, prefixes = int(words.max()).bit_length(), None
+        if int(keys.max()).bit_length() + bits > 63:
+            prefixes, keys = np.unique(keys, return_inverse=True)
+        keys <<= bits
+        keys |= words
+        packing.append((bits, prefixes))
+
+    distinct, totals = np.unique(keys, return_counts=True)
+    repeated = np.flatnonzero(counts != 1)
+    np.add.at(totals, np.searchsorted(distinct, keys[repeated]), counts[repeated].astype(np.int64) - 1)
+
+    unpacked = np.empty((len(ngrams), len(distinct)), ngrams.dtype)
+    for level, (bits, prefixes) in reversed(list(enumerate(packing, 1))):
+        unpacked[level] = distinct & ((1 << bits) - 1)
+        distinct = distinct >> bits if prefixes is None else prefixes[distinct >> bits]
+    unpacked[0] = first_words[distinct]
+    return unpacked, totals
 
 
 def node_starts(ngrams: np.ndarray) -> list[np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from memowatch.functions.text import or_empty
 from memowatch.llm.arrays import Words, in_blocks, offsets_of
-from memowatch.llm.tables import stored
+from memowatch.llm.tables import stored, uniform
 from memowatch.operators.skew import broadcast_if_small
 from memowatch.session import defaults_applied, local_table
 
@@ -62,7 +62,9 @@ def tokenise(documents: DataFrame, learn_from: Column, block_bytes: int) -> Data
 def number_words(blocks: DataFrame) -> DataFrame:
     """Every learned ``word`` with its ``count`` and its ``word_id``, which rises from 1 as counts fall."""
     counts = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
-    ranked = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
+    # Most words tie on their count. Adding a fraction lets the sort tell them apart without reading them.
+    rank = F.col("count") + uniform("word") / 2
+    ranked = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(rank.desc(), "word")
     ranked = stored(ranked.withColumn("place", F.monotonically_increasing_id()), "word-counts")
     ranked = ranked.withColumn("part", F.shiftright("place", ROW_BITS))
     sizes = sorted(ranked.groupBy("part").count().collect())

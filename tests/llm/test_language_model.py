@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from memowatch import Output
 from memowatch.llm import jobs
 from memowatch.llm.elias_fano import EliasFano
-from memowatch.llm.language_model import NgramModel, Sizes, fit_and_score
+from memowatch.llm.language_model import TABULATED_IDS, NgramModel, Sizes, Unigrams, fit_and_score
 from memowatch.llm.ngram_trie import tally
 from memowatch.llm.token_blocks import pack, unpack
 from tests.llm.corpus import LOWER_CASE, documents_of, prose, words_of
@@ -96,6 +96,21 @@ def test_ngrams_of_huge_ids_are_tallied_without_overflow():
     assert (ngrams.T.tolist(), counts.tolist()) == ([[1, 3, 2], [5, 2**40, 2**40]], [2, 4])
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.tuples(*[st.sampled_from([0, 1, 7, 2**31, 2**45])] * 4), st.integers(1, 3)), min_size=1))
+def test_a_tally_equals_a_counter(weighted):
+    ngrams, counts = tally(np.array([ngram for ngram, _ in weighted]).T, np.array([count for _, count in weighted]))
+    wanted = Counter(ngram for ngram, count in weighted for _ in range(count))
+    assert list(zip(map(tuple, ngrams.T.tolist()), counts.tolist(), strict=True)) == sorted(wanted.items())
+
+
+def test_tokens_have_their_counts_on_both_sides_of_the_tabulated_ids():
+    first_ids = np.array([0, 1, 4, TABULATED_IDS - 1, TABULATED_IDS, TABULATED_IDS + 9])
+    unigrams = Unigrams(first_ids, np.array([6, 50, 3, 2, 1, 0]))
+    wanted = [*np.repeat(unigrams.counts[:-1], np.diff(first_ids)), 0]
+    assert unigrams.of_tokens(np.arange(unigrams.unknown + 1)).tolist() == wanted
+
+
 def test_the_job_matches_counting_by_hand_and_beats_its_base_on_new_text(spark, corpus, documents):
     def is_held_out(doc_id) -> bool:
         return doc_id is None or zlib.crc32(str(doc_id).encode()) % 10 == 0
