@@ -18,6 +18,7 @@ from memowatch.errors import MemowatchError
 from memowatch.llm.arrays import places_within, segment_sums
 from memowatch.llm.ngram_shards import Layout, ask_shards, build_shards, with_longer_contexts
 from memowatch.llm.ngram_trie import PROBABILITIES, Smoothing
+from memowatch.llm.parcels import unwrap
 from memowatch.llm.tables import stored, stored_at
 from memowatch.llm.token_blocks import BOUNDARY, encode, number_words, tokenise, unpack, windows
 from memowatch.session import max_broadcast_rows
@@ -160,9 +161,8 @@ def _scores(
     """Put the shards' answers back in the order of the text, and interpolate from short contexts to long."""
     ngrams = windows(unpack(block["tokens"][0].as_py())[0], order)
     hashes, entries = layout.locate(ngrams)
-    codes, dealt = np.empty((2 * order - 2, len(hashes)), np.uint8), layout.deal(hashes)
-    for shard, packed in zip(answers["shard"].to_pylist(), answers["codes"].to_pylist(), strict=True):
-        codes[:, dealt[shard]] = unpack(packed)
+    codes = np.empty((2 * order - 2, len(hashes)), np.uint8)
+    codes[:, layout.deal(hashes).places] = unwrap(answers.sort_by("shard"), len(codes)).astype(np.uint8)
     layout.complete(codes, entries, rule)
 
     lengths = np.diff(np.flatnonzero(ngrams[0] == BOUNDARY), append=len(hashes))

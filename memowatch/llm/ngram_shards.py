@@ -8,6 +8,7 @@ Crowded contexts are counted beforehand, and their probabilities are kept apart,
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,18 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.llm.arrays import chain_hash, in_blocks, offsets_of
+from memowatch.llm.arrays import chain_hash, in_blocks
 from memowatch.llm.ngram_trie import Smoothing, Trie, node_starts, tally, unseen, write_trie
+from memowatch.llm.parcels import PARCEL, unwrap, wrap
 from memowatch.llm.tables import stored
-from memowatch.llm.token_blocks import BOUNDARY, pack, unpack, windows
+from memowatch.llm.token_blocks import BOUNDARY, unpack, windows
 
-TALLY_BYTES = 8 * 2**20
-LOOK_UP_BYTES = 2**20
+TALLY_BYTES = 48 * 2**20
+LOOK_UP_BYTES = 4 * 2**20
 NGRAMS_IN_CACHE = 2**16
 # A block's questions for one shard count as a flood from this many times the even share.
 FLOOD = 3
 
 
+class Deal(NamedTuple):
+    """The ``shards`` that get n-grams, rising, how many each gets, and the n-grams' ``places`` in that order."""
+
+    shards: np.ndarray
+    lengths: np.ndarray
+    places: np.ndarray
+
+
 @dataclass(frozen=True)
 class Layout:
     """The number of ``shards``, and the crown as arrays with one entry per crowded context."""
@@ -52,11 +62,12 @@ class Layout:
             self._locate_into(hashes[stretch], entries[:, stretch], ngrams[:, stretch])
         return hashes, entries
 
-    def deal(self, hashes: np.ndarray) -> dict[int, np.ndarray]:
-        """The places of the hashes that belong to each shard, by rising shard."""
+    def deal(self, hashes: np.ndarray) -> Deal:
         shards = (hashes % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        return {int(shards[part[0]]): part for part in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)}
+        places = np.argsort(shards, kind="stable")
+        shards = shards[places]
+        firsts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1]))
+        return Deal(shards[firsts].astype(np.int64), np.diff(firsts, append=len(places)), places)
 
     def complete(self, codes: np.ndarray, entries: np.ndarray, smoothing: Smoothing) -> None:
         """Fill in the codes of crowded contexts, of which no single shard knows enough."""
@@ -116,13 +127,13 @@ def build_shards(blocks: DataFrame, layout: Layout, order: int, smoothing: Smoot
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams, counts = np.zeros((order, 0), np.int32), np.zeros(0, np.int64)
-        for block in in_blocks(batches, "ngrams", TALLY_BYTES):
-            arrived = np.hstack([unpack(parcel.as_py()) for parcel in block["ngrams"]])
+        for block in in_blocks(batches, "bytes", TALLY_BYTES):
+            arrived = unwrap(block, order + 1)
             ngrams, counts = tally(np.hstack([ngrams, arrived[:-1]]), np.append(counts, arrived[-1]))
         entries, successors = _write_shard(_shard_file(folder, key[0].as_py()), ngrams, counts, layout, smoothing)
         yield pa.record_batch({"shard": [key[0].as_py()], "entries": [entries], "successors": [successors]})
 
-    dealt = blocks.mapInArrow(parcels, "shard bigint, ngrams binary").groupBy("shard")
+    dealt = blocks.mapInArrow(parcels, f"shard bigint, {PARCEL}").groupBy("shard")
     built = stored(dealt.applyInArrow(build, "shard bigint, entries array<int>, successors array<bigint>"), "tries")
     totals = built.selectExpr("inline(arrays_zip(entries, successors))").groupBy("entries").sum("successors").toArrow()
     successors = np.bincount(layout.parents[layout.parents >= 0], minlength=len(layout.keys))
@@ -132,7 +143,7 @@ def build_shards(blocks: DataFrame, layout: Layout, order: int, smoothing: Smoot
 
 
 def ask_shards(blocks: DataFrame, layout: Layout, order: int, folder: str) -> DataFrame:
-    """For each block (``asker``) and ``shard``, the ``codes`` of the block's n-grams that belong there.
+    """For each block (``asker``) and ``shard``, a parcel with the codes of the block's n-grams that belong there.
 
     Any task can open a shard, so one that is flooded with the same n-gram is served in several lanes.
     """
@@ -142,22 +153,20 @@ def ask_shards(blocks: DataFrame, layout: Layout, order: int, folder: str) -> Da
             for block, tokens in zip(batch["block"].to_pylist(), batch["tokens"], strict=True):
                 ngrams = windows(unpack(tokens.as_py())[0], order)
                 dealt = layout.deal(layout.locate(ngrams)[0])
-                lanes = [len(places) * len(dealt) // (FLOOD * ngrams.shape[1]) + 1 for places in dealt.values()]
+                lanes = dealt.lengths * len(dealt.shards) // (FLOOD * ngrams.shape[1]) + 1
                 asked = _parcels(ngrams, dealt).append_column("lanes", pa.array(lanes))
-                yield asked.append_column("asker", pa.repeat(block, len(dealt)))
+                yield asked.append_column("asker", pa.repeat(block, len(asked)))
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
         look_up = unseen if shard in layout.empty_shards else Trie(_shard_file(folder, shard)).look_up
-        for block in in_blocks(batches, "ngrams", LOOK_UP_BYTES):
-            asked = [unpack(parcel.as_py()) for parcel in block["ngrams"]]
-            answers = np.hsplit(look_up(np.hstack(asked)), offsets_of([part.shape[1] for part in asked])[1:-1])
-            yield block.select(["asker", "shard"]).append_column("codes", pa.array([pack(part) for part in answers]))
+        for block in in_blocks(batches, "bytes", LOOK_UP_BYTES):
+            codes = wrap(look_up(unwrap(block, order)), block["length"].to_numpy())
+            yield pa.record_batch({"asker": block["asker"], "shard": block["shard"], **codes})
 
-    schema = "shard bigint, ngrams binary, lanes bigint, asker bigint"
-    asked = blocks.select("block", "tokens").mapInArrow(questions, schema)
-    asked = asked.selectExpr("shard", "pmod(xxhash64(asker), lanes) AS lane", "asker", "ngrams")
-    return asked.groupBy("shard", "lane").applyInArrow(answer, "asker bigint, shard bigint, codes binary")
+    asked = blocks.select("block", "tokens").mapInArrow(questions, f"shard long, {PARCEL}, lanes long, asker long")
+    asked = asked.withColumn("lane", F.pmod(F.xxhash64("asker"), F.col("lanes"))).drop("lanes")
+    return asked.groupBy("shard", "lane").applyInArrow(answer, f"asker bigint, shard bigint, {PARCEL}")
 
 
 def _learned_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
@@ -169,10 +178,9 @@ def _learned_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[n
                 yield windows(tokens, order)
 
 
-def _parcels(table: np.ndarray, dealt: dict[int, np.ndarray]) -> pa.RecordBatch:
-    by_ngram = np.ascontiguousarray(table.T)
-    packed = [pack(by_ngram.take(places, axis=0).T) for places in dealt.values()]
-    return pa.record_batch({"shard": list(dealt), "ngrams": packed})
+def _parcels(table: np.ndarray, dealt: Deal) -> pa.RecordBatch:
+    by_shard = np.ascontiguousarray(table.T).take(dealt.places, axis=0).T
+    return pa.record_batch({"shard": dealt.shards, **wrap(by_shard, dealt.lengths)})
 
 
 def _write_shard(

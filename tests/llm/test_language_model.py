@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from memowatch.llm import jobs
 from memowatch.llm.elias_fano import EliasFano
 from memowatch.llm.language_model import TABULATED_IDS, NgramModel, Sizes, Unigrams, fit_and_score
 from memowatch.llm.ngram_trie import tally
+from memowatch.llm.parcels import SHORTEST_PACKED, unwrap, wrap
 from memowatch.llm.token_blocks import pack, unpack
 from tests.llm.corpus import LOWER_CASE, documents_of, prose, words_of
 
@@ -91,6 +93,17 @@ def test_packed_ids_come_back_unchanged(largest):
     assert unpack(pack(table)).tolist() == table.tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([1, 2, SHORTEST_PACKED - 1, SHORTEST_PACKED, 1000]), min_size=1, max_size=12))
+def test_long_and_short_parcels_come_back_in_any_order(lengths):
+    table = np.random.default_rng(0).integers(2**40, size=(3, sum(lengths)))
+    parcels = pa.record_batch(wrap(table, np.array(lengths)))
+    assert parcels["packed"].null_count == sum(length < SHORTEST_PACKED for length in lengths)
+    stretches = np.hsplit(table, np.cumsum(lengths)[:-1])
+    for chosen in (slice(None), slice(None, None, -1), slice(len(lengths) // 2, None)):
+        assert np.array_equal(unwrap(parcels[chosen], 3), np.hstack(stretches[chosen]))
+
+
 def test_ngrams_of_huge_ids_are_tallied_without_overflow():
     ngrams, counts = tally(np.array([[5, 1, 5], [2**40, 3, 2**40], [2**40, 2, 2**40]]), np.array([1, 2, 3]))
     assert (ngrams.T.tolist(), counts.tolist()) == ([[1, 3, 2], [5, 2**40, 2**40]], [2, 4])
