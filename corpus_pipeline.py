@@ -5,6 +5,7 @@ result is stored as Parquet and read again, so a lost executor never repeats an
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from memowatch.llm.language_id import drop_rejected, train_identifier
 from memowatch.llm.mixing import mix
 from memowatch.llm.near_duplicates import drop_near_duplicates
 from memowatch.llm.sharding import assign_shards, write_shards
-from memowatch.llm.tables import stored
+from memowatch.llm.tables import stored_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of the folder."""
+    """Apply all stages to the ``documents`` of the folder. Of each stage's tables, only its result stays."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_result(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

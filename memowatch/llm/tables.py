@@ -1,22 +1,53 @@
 """Steps on whole tables that several corpus operators share."""
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.functions.text import or_empty
 from memowatch.operators.skew import join_skewed
-from memowatch.session import new_folder, defaults_applied
+from memowatch.session import defaults_applied, new_folder
+from memowatch.sources.storage import Folder
 
 # Small row groups, checked from the first row on, keep readers' memory bounded when rows hold megabytes.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class _TableFolder(Folder):
+    """A folder that is new and has a random name, so that removing it can destroy nothing else."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        super().__init__(spark, new_folder(spark, name))
+
+    def remove(self) -> None:
+        self._files.delete(self._path_class(self.path), True)
+
+
+_INTERMEDIATES: ContextVar[list[_TableFolder]] = ContextVar("intermediates")
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Unlike a checkpoint, the table can be read by column."""
-    return stored_at(rows, new_folder(rows.sparkSession, name))
+    folder = _TableFolder(rows.sparkSession, name)
+    _INTERMEDIATES.get([]).append(folder)
+    return stored_at(rows, folder.path)
+
+
+def stored_result(step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``step`` returns. The tables that it :func:`stored` on the way are removed, also if it fails."""
+    intermediates = []
+    outer = _INTERMEDIATES.set(intermediates)
+    try:
+        rows = step()
+        return stored_at(rows, new_folder(rows.sparkSession, name))
+    finally:
+        _INTERMEDIATES.reset(outer)
+        for folder in intermediates:
+            folder.remove()
 
 
 def stored_at(rows: DataFrame, folder: str) -> DataFrame:
