@@ -1,15 +1,21 @@
 """The corpus operators applied to a folder of tables: ``documents``, ``pages`` and ``benchmark``."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memowatch.errors import ModelError
 from memowatch.functions.text import or_empty
-from memowatch.llm import warc
+from memowatch.llm import quality, quality_rules, token_alignment, warc
+from memowatch.llm.byte_tokenizers import TokenizerPair
 from memowatch.llm.decontamination import find_contamination
 from memowatch.llm.exact_duplicates import exact_duplicates
 from memowatch.llm.html_extraction import extract_main_text
 from memowatch.llm.language_id import identify_languages, train_identifier
 from memowatch.llm.language_model import fit_and_score
+from memowatch.llm.manifest import OWN_PLACE, Manifest
 from memowatch.llm.mixing import cycling_weights, source_targets, with_copies
 from memowatch.llm.near_duplicates import similarity_classes
 from memowatch.llm.sharding import assign_shards
@@ -19,6 +25,7 @@ from memowatch.sources.storage import Output
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # The default URL policy, as host, path and verdict.
 URL_RULES = [
     ("org", "/", "allow"),
@@ -126,3 +133,53 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def default_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """The ``TOKENIZER_FILES`` in ``folder``, or in the one that the environment variable TOKENIZER_DIR names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ModelError("name the folder of the tokenizers, or set TOKENIZER_DIR")
+    return TokenizerPair.load(*(Path(folder) / name for name in TOKENIZER_FILES))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, output: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, with a digest of its groups.
+
+    The digest is empty for a text without tokens. ``output`` keeps the corpus-wide counts of the linked ids.
+    """
+    pair = default_tokenizers(tokenizers)
+    encoded = token_alignment.encode_both(read_table(spark, folder, "documents"), pair)
+    counts = Output.at(spark, output, "token-links").write(token_alignment.link_counts(encoded, pair))
+    aligned = token_alignment.document_alignments(encoded, counts, pair)
+    return aligned.withColumn("groups_sha256", F.expr("IF(groups = '', '', sha2(groups, 256))")).drop("groups")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, whether it is too short or repetitive (``base_failed``), and whether it is ``kept``.
+
+    The measures are reported for every document, so the two rules on them cost nothing and come first.
+    The documents that pass those go through the cascade of the other rules.
+    """
+    documents, words = read_table(spark, folder, "documents"), F.col("n_words")
+    cascade = quality.plan_cascade(documents, quality_rules.STYLE_RULES)
+    base_failed = quality_rules.is_too_short(words) | quality_rules.is_repetitive(F.col("n_repeat_words"), words)
+    kept = ~base_failed & F.isnull(quality.first_rejection("text", cascade))
+    return quality.with_measures(documents).select(
+        "doc_id", *quality_rules.MEASURES, base_failed.alias("base_failed"), kept.alias("kept")
+    )
+
+
+def manifest_audit(
+    spark: SparkSession, folder: str, copy: DataFrame | None = None, output: str | None = None
+) -> DataFrame:
+    """Store the documents' Merkle manifest at ``output``, and check a ``copy`` of them, or themselves, against it.
+
+    A row is a document. ``proof_sha256`` is the hash of the siblings on its way to the root.
+    """
+    documents = read_table(spark, folder, "documents")
+    manifest = Manifest.build(documents, Output.at(spark, output, "manifest"))
+    digest = F.sha2(F.replace(F.array_join("proof", ""), F.lit(OWN_PLACE)), 256).alias("proof_sha256")
+    audited = manifest.audit(documents if copy is None else copy)
+    return audited.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")

@@ -21,6 +21,9 @@ JOBS = [
     jobs.document_shards,
     jobs.exact_duplicate_groups,
     jobs.page_texts,
+    jobs.tokenizer_alignment,
+    jobs.document_quality,
+    jobs.manifest_audit,
     corpus_pipeline.run,
 ]
 
@@ -37,16 +40,19 @@ def test_bytes_that_are_not_utf8_and_tasks_that_fail_once_stop_no_job(spark, tmp
     # A text made up for the test, corrupted on purpose.
     broken = "concat('<p>caf', string(X'E9FF'), ' au lait for two, please')"
     columns = [f"id AS {name}_id" for name in ("doc", "page", "item")] + ["string(id % 2) AS lang", "'a' AS source"]
-    rows = spark.range(4, numPartitions=2).selectExpr(*columns, *(f"{broken} AS {n}" for n in ("text", "html", "url")))
+    columns += ["id AS n_chars", *(f"{broken} AS {name}" for name in ("text", "html", "url"))]
+    rows = spark.range(4, numPartitions=2).selectExpr(*columns)
 
     def fail_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("task lost for the test")
 
-    monkeypatch.setattr(jobs, "read_table", lambda *_: rows.mapInArrow(fail_once, rows.schema))
-    counts = concurrently(spark, *(partial(rows_of, job, spark, str(tmp_path)) for job in JOBS[:-1]))
-    assert counts == [4, 16, *[4] * 8]
+    for module in (jobs, corpus_pipeline):
+        monkeypatch.setattr(module, "read_table", lambda *_: rows.mapInArrow(fail_once, rows.schema))
+    counts = concurrently(spark, *(partial(rows_of, job, spark, str(tmp_path)) for job in JOBS))
+    # Every document is a benchmark item too, so the pipeline keeps none.
+    assert counts == [4, 16, *[4] * 11, 0]
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, corpus):
