@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks of defaults_applied rely on each session's setting.
+_DEFAULT_USERS, _DEFAULTS_LOCK = Counter(), threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also accepts any other session."""
@@ -48,15 +52,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def defaults_applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the user has not set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those of ``settings`` that the user has not set, until the last thread has left such a block."""
+    with _DEFAULTS_LOCK:
+        applied = [key for key in settings if _DEFAULT_USERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            if not _DEFAULT_USERS[spark, key]:
+                spark.conf.set(key, settings[key])
+            _DEFAULT_USERS[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in applied:
+                _DEFAULT_USERS[spark, key] -= 1
+                if not _DEFAULT_USERS[spark, key]:
+                    del _DEFAULT_USERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def max_group_rows(spark: SparkSession) -> int:

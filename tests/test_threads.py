@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from memowatch import Tables
 from memowatch.models import token_weights
 from memowatch.models.signal import measure
-from memowatch.session import concurrently, local_table
+from memowatch.session import concurrently, defaults_applied, local_table
 from tests.support import SMALL
 
 
@@ -34,3 +34,12 @@ def test_two_threads_that_enter_a_fresh_model_together_share_its_table(spark, mo
     )
     assert measure(texts, ["txn_id"], *signals).count() == 1
     assert len(builds) == 1
+
+
+def test_a_default_setting_stays_until_its_last_user_has_left(spark):
+    first, second = (defaults_applied(spark, {"spark.memowatch.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.memowatch.example", None) == "on"
+    assert spark.conf.get("spark.memowatch.example", None) is None
