@@ -6,8 +6,9 @@ leaves the previous one in place. Expiring old editions is left to the storage's
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from memowatch.errors import MemowatchError
 from memowatch.functions.fragments import aggregate
 from memowatch.operators.skew import join_skewed, not_yet_in
 from memowatch.session import checkpoint, new_folder
+from memowatch.sources.skipping import SMALL_PAGES, near_keys
 
 MARKER = "_EDITION.json"
 BATCHES_PER_FOLD = 16
@@ -25,6 +27,11 @@ KEY_BUCKETS = 16
 LARGEST_DIRECT_READ = 2**20
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take brackets, braces, stars and ``?`` for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path on any file system that Spark can reach."""
 
@@ -40,6 +47,14 @@ class Folder:
         """The path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path_class(self.path)).toString()
 
+    @property
+    def pattern(self) -> str:
+        """What to give a reader: just this path if it exists, and otherwise the path as a pattern."""
+        return literal(self.path) if self._files.exists(self._path_class(self.path)) else self.path
+
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path_class(self.path))
+
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a wildcard pattern below the folder."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
@@ -62,13 +77,21 @@ class Folder:
         copy, settings = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy, self._files.getConf()
         copy(self._files, self._child(name), target._files, target._child(name), False, settings)
 
+    def join_into(self, names: Sequence[str], target: "Folder", name: str) -> None:
+        """Stream the files ``names``, one after the other, into a new file of ``target``."""
+        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(target._files.create(target._child(name), False)) as joined:
+            for part in names:
+                with closing(self._files.open(self._child(part))) as stream:
+                    copy(stream, joined, self._files.getConf(), False)
+
     def read_bytes(self, name: str, limit: int = 2**30) -> bytes:
         """The content of a file of at most ``limit`` bytes, such as a marker or a tokenizer."""
         size = self._files.getFileStatus(self._child(name)).getLen()
         if size > limit:
             raise MemowatchError(f"{self.path}/{name} is larger than {limit} bytes")
         if size > LARGEST_DIRECT_READ:
-            return bytes(self.spark.read.format("binaryFile").load(f"{self.path}/{name}").first().content)
+            return bytes(self.spark.read.format("binaryFile").load(literal(f"{self.path}/{name}")).first().content)
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes())
@@ -88,6 +111,16 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
+class ScratchFolder(Folder):
+    """A folder that is new and has a random name, so that removing it can destroy nothing else."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        super().__init__(spark, new_folder(spark, name))
+
+    def remove(self) -> None:
+        self._files.delete(self._path_class(self.path), True)
+
+
 class Output:
     """A result that every run replaces as a whole."""
 
@@ -135,10 +168,12 @@ class Output:
         with self.new_edition(**details):
             pass
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> DataFrame:
-        """Store ``rows`` as Parquet and return the stored table."""
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping | None = None, **details
+    ) -> DataFrame:
+        """Store ``rows`` as Parquet, with the writer's ``options``, and return the stored table."""
         with self.new_edition(schema=rows.schema.jsonValue(), **details) as folder:
-            rows.write.partitionBy(*partition_by).parquet(folder)
+            rows.write.options(**options or {}).partitionBy(*partition_by).parquet(folder)
         return self._read(folder, rows.schema)
 
     def read(self) -> DataFrame:
@@ -161,10 +196,20 @@ class BatchTable:
 
     Unless ``folds`` is off, every 16th batch absorbs the 15 before it, every 256th the 255 before it, and
     so on. A read thus opens few batches, and a row is rewritten only a few times, however long the history.
+
+    Files are ``sorted_by`` a column, by default the first of the key, and look-ups on it skip the other pages.
     """
 
-    def __init__(self, output: Output, key: Sequence[str] = (), partition_by: Sequence[str] = (), folds: bool = True):
+    def __init__(
+        self,
+        output: Output,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        folds: bool = True,
+        sorted_by: str | None = None,
+    ):
         self.output, self.key, self.folds = output, list(key), folds
+        self.sorted_by = sorted_by or next(iter(key), None)
         self.partition_by = list(partition_by) or (["key_bucket"] if key else [])
 
     def batches(self) -> dict[int, str]:
@@ -211,23 +256,23 @@ class BatchTable:
         """The table as the batches below ``before`` left it, or None if there are none.
 
         ``touching``, which is read more than once, limits that to the rows that equal one of its own in all
-        its columns. Other partitions are then not read, and other rows are not shuffled if it is small.
+        its columns. Other partitions and pages are not read, and other rows are not shuffled if it is small.
         """
         if not (parts := self._parts(self.next_batch() if before is None else before)):
             return None
         rows = self._scan(parts)
         if touching is not None:
-            rows = join_skewed(self._in_partitions_of(touching, rows), touching, touching.columns, "left_semi")
+            rows = join_skewed(self._near(touching, rows), touching, touching.columns, "left_semi")
         return self._current(rows, parts)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
         """Those of ``rows``, which are read more than once, whose ``key`` no batch below ``before`` holds.
 
-        The new keys are found first, from the key columns of just the partitions that ``rows`` fall in.
+        The new keys are found first, from the key columns of just the partitions and pages that ``rows`` fall in.
         """
         if not (parts := self._parts(before)):
             return rows
-        stored = self._in_partitions_of(rows, self._scan(parts))
+        stored = self._near(rows, self._scan(parts))
         return join_skewed(rows, checkpoint(not_yet_in(stored, rows.select(*key).distinct(), key)), key, "left_semi")
 
     def _batch(self, batch: int) -> Output:
@@ -240,10 +285,13 @@ class BatchTable:
         return rows.withColumn("key_bucket", F.pmod(F.xxhash64(*as_text), KEY_BUCKETS))
 
     def _store(self, batch: int, rows: DataFrame, first: int) -> DataFrame:
-        rows = self._with_bucket(rows)
-        if first < batch or "key_bucket" in rows.columns:
+        rows, order = self._with_bucket(rows), [*self.partition_by, self.sorted_by]
+        if first < batch and self.sorted_by:
+            rows = rows.repartitionByRange(*dict.fromkeys(order + self.key))
+        elif first < batch or "key_bucket" in rows.columns:
             rows = rows.hint("rebalance", *self.partition_by)
-        return self._batch(batch).write(rows, self.partition_by, first=first).drop("key_bucket")
+        rows, options = (rows.sortWithinPartitions(*order), SMALL_PAGES) if self.sorted_by else (rows, None)
+        return self._batch(batch).write(rows, self.partition_by, options, first=first).drop("key_bucket")
 
     def _parts(self, before: int, first: int = 0) -> dict[str, dict]:
         """The folders, with their details, that make up the batches from ``first`` to just below ``before``."""
@@ -261,11 +309,11 @@ class BatchTable:
         schema = StructType.fromJson(next(iter(parts.values()))["schema"])
         return self.output.spark.read.schema(schema).option("basePath", self.output.path).parquet(*parts)
 
-    def _in_partitions_of(self, others: DataFrame, rows: DataFrame) -> DataFrame:
+    def _near(self, others: DataFrame, rows: DataFrame) -> DataFrame:
         others = self._with_bucket(others)
         for name in set(self.partition_by) & set(others.columns):
             rows = rows.where(F.col(name).isin([row[name] for row in others.select(name).distinct().collect()]))
-        return rows
+        return near_keys(rows, others, self.sorted_by)
 
     def _current(self, rows: DataFrame, parts: dict[str, dict]) -> DataFrame:
         if self.key and len(parts) > 1 and "batch" in rows.columns:

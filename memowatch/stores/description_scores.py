@@ -22,7 +22,7 @@ class DescriptionScoreStore:
 
     def __init__(self, output: Output, models: TextModels):
         self._models = models
-        self._counted = BatchTable(output / "counted_payments", partition_by=["posted_month"])
+        self._counted = BatchTable(output / "counted_payments", partition_by=["posted_month"], sorted_by="txn_id")
         self._scores = BatchTable(output / "scores", key=["digest"])
 
     def merge(self, payments: DataFrame, load: int | None = None) -> None:

@@ -16,7 +16,7 @@ class EnrichedPayments:
 
     def __init__(self, output: Output, models: TextModels, payments_per_batch: int = 50_000_000):
         self._models, self._payments_per_batch = models, payments_per_batch
-        self._table = BatchTable(output, partition_by=["year_month"])
+        self._table = BatchTable(output, partition_by=["year_month"], sorted_by="txn_id")
         self.origin = output / "origin"
         """Where a job can record which payments and models the table was made from."""
 

@@ -18,7 +18,7 @@ class PairMonthStore:
 
     def __init__(self, output: Output, models: TextModels):
         self._models = models
-        self._payments = BatchTable(output / "payments", partition_by=["year_month"])
+        self._payments = BatchTable(output / "payments", partition_by=["year_month"], sorted_by="txn_id")
         self._features = BatchTable(output / "pair_months", key=PAIR_MONTH, partition_by=["year_month"])
 
     def merge(self, deliveries: DataFrame, load: int | None = None) -> None:

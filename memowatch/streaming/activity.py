@@ -21,7 +21,7 @@ class _CountingJob(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.counted = BatchTable(output / "payments", partition_by=BY_MONTH)
+        self.counted = BatchTable(output / "payments", partition_by=BY_MONTH, sorted_by="txn_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_deliveries(stream).select("txn_id", *PAIR_MONTH, "tx_date", "tx_day", "amount")

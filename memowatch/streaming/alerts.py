@@ -45,7 +45,7 @@ class MessageAlerts(_ScoringJob):
 
     def __init__(self, output: Output, models: TextModels):
         super().__init__(output, models)
-        self.alerts = BatchTable(output / "alerts", partition_by=["year_month"])
+        self.alerts = BatchTable(output / "alerts", partition_by=["year_month"], sorted_by="txn_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         reached = ", ".join(f"IF({name} >= {ALERT_THRESHOLD}, '{name}', NULL)" for name in sorted(TOXICITY_CLASSES))
@@ -69,7 +69,7 @@ class PairAlerts(_ScoringJob):
 
     def __init__(self, output: Output, models: TextModels):
         super().__init__(output, models)
-        self.hostile = BatchTable(output / "hostile_payments", partition_by=["year_month"])
+        self.hostile = BatchTable(output / "hostile_payments", partition_by=["year_month"], sorted_by="txn_id")
         self.alerts = BatchTable(output / "alerts", key=PAIR)
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -93,7 +93,7 @@ class ReplyMatches(_ScoringJob):
 
     def __init__(self, output: Output, models: TextModels):
         super().__init__(output, models)
-        self.payments = BatchTable(output / "payments", partition_by=["year_month"])
+        self.payments = BatchTable(output / "payments", partition_by=["year_month"], sorted_by="txn_id")
         self.matches = BatchTable(output / "matches")
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -6,7 +6,7 @@ from memowatch.functions.calendar import year_month
 from memowatch.operators.prepare import incomplete_deliveries, usable_deliveries
 from memowatch.session import concurrently
 from memowatch.sources.csv_records import read_csv_records
-from memowatch.sources.storage import BatchTable, Output
+from memowatch.sources.storage import BatchTable, Folder, Output
 from memowatch.stores.uploads import UploadStore
 from memowatch.streaming.job import StreamJob
 
@@ -16,8 +16,8 @@ class PreparedPayments(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.prepared = BatchTable(output / "prepared", partition_by=["year_month"])
-        self.quarantine = BatchTable(output / "quarantine", partition_by=["posted_month"])
+        self.prepared = BatchTable(output / "prepared", partition_by=["year_month"], sorted_by="txn_id")
+        self.quarantine = BatchTable(output / "quarantine", partition_by=["posted_month"], sorted_by="txn_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -59,7 +59,8 @@ class CsvUploadLedger(UploadLedger):
         """The stream to start this job with: the paths of new files, without their content."""
         schema = "path string, modificationTime timestamp, length long, content binary"
         reader = self.output.spark.readStream.format("binaryFile").schema(schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+        watched = Folder(self.output.spark, folder).pattern
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(watched).select("path")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if paths := [row.path for row in rows.collect()]:
