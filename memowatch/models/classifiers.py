@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -72,43 +72,56 @@ class LogisticModel:
         return features.selectExpr("*", f"{sigmoid(self.logit)} AS probability_abuse")
 
 
+class Leaf(NamedTuple):
+    tests: tuple[tuple[str, float, bool], ...]
+    """From the root down, as (feature, threshold, below): value < threshold if below, else value >= threshold."""
+    value: float
+    tree_no: int
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Adds the values of all leaves whose conditions hold, giving the log-odds of abuse.
+    """Adds the values of all leaves whose tests hold.
 
-    A condition is (feature, threshold, below): value < threshold if below, else value >= threshold.
-    Thousands of them exceed what Spark can compile into one method, so they are tested with NumPy.
+    Thousands of tests exceed what Spark can compile into one method, so they are made with NumPy.
     """
 
     inputs: Sequence[str]
-    leaves: Sequence[tuple[Sequence[tuple[str, float, bool]], float]]
+    leaves: Sequence[Leaf]
+    log_odds: bool = True
+    """Whether the sum is the log-odds of abuse, as in boosting, or its probability, as in a forest."""
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TreeEnsemble":
-        """Load from rows of ``conditions`` and ``leaf_value``. An incomplete condition never holds."""
+        """Load from rows of ``conditions``, ``leaf_value`` and any ``tree_no``. An incomplete condition never holds."""
         inputs, leaves = set(), []
-        for row in model_rows(table.select("conditions", "leaf_value")):
+        for row in model_rows(table.select("conditions", "leaf_value", *{"tree_no"} & set(table.columns))):
             conditions = [condition or {} for condition in row["conditions"]]
-            tests = [(test.get("feature"), test.get("threshold"), test.get("below")) for test in conditions]
+            tests = tuple((test.get("feature"), test.get("threshold"), test.get("below")) for test in conditions)
             inputs.update(feature for feature, _, _ in tests if feature is not None)
             if all(None not in test for test in tests):
-                leaves.append((tests, row["leaf_value"]))
+                leaves.append(Leaf(tests, row["leaf_value"], row.get("tree_no", 0)))
         return cls(sorted(inputs), sorted(leaves))
 
-    def predict(self, features: DataFrame) -> DataFrame:
-        inputs, leaves = list(self.inputs), features.sparkSession.sparkContext.broadcast(self.leaves)
+    def applying(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For each leaf in turn, which rows of a matrix of the ``inputs`` it applies to."""
+        columns = dict(zip(self.inputs, matrix.T.copy(), strict=True))
+        for leaf in self.leaves:
+            applies = np.ones(len(matrix), dtype=bool)
+            for feature, threshold, below in leaf.tests:
+                applies &= columns[feature] < threshold if below else columns[feature] >= threshold
+            yield applies
 
+    def probability(self, total: str) -> str:
+        """SQL for the probability of abuse, from the sum of the leaves."""
+        return sigmoid(total) if self.log_odds else total
+
+    def predict(self, features: DataFrame) -> DataFrame:
         @F.arrow_udf("double")
         def leaf_total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                columns = dict(zip(inputs, as_matrix(batch, len(inputs)).T.copy(), strict=True))
-                total = np.zeros(len(batch))
-                for tests, value in leaves.value:
-                    applies = np.ones(len(batch), dtype=bool)
-                    for feature, threshold, below in tests:
-                        applies &= columns[feature] < threshold if below else columns[feature] >= threshold
-                    total += applies * value
-                yield pa.array(total)
-
-        summed = features.withColumn("leaf_total", leaf_total(input_array(inputs)))
-        return summed.withColumn("probability_abuse", F.expr(sigmoid("leaf_total"))).drop("leaf_total")
+                visits = zip(self.leaves, self.applying(as_matrix(batch, len(self.inputs))), strict=True)
+                yield pa.array(sum((applies * leaf.value for leaf, applies in visits), np.zeros(len(batch))))
+
+        summed = features.withColumn("leaf_total", leaf_total(input_array(self.inputs)))
+        return summed.withColumn("probability_abuse", F.expr(self.probability("leaf_total"))).drop("leaf_total")

@@ -7,8 +7,10 @@ are put in order, scores that agree to nine decimals tie, and the smaller id com
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.columns import PAIR, PROBABILITIES
-from memowatch.models.classifiers import Classifier
+from memowatch.models.classifiers import Classifier, LogisticModel, TreeEnsemble
+from memowatch.models.forests import as_trees
 from memowatch.operators import casework, follow_up
+from memowatch.operators.attribution import explain_tree_scores, tree_contributions
 from memowatch.operators.prepare import dated_in_months
 from memowatch.operators.scoring import explain_scores
 from memowatch.plans.shared import latest_features, latest_scores, latest_scores_by_model
@@ -54,14 +56,36 @@ def review_queue_evidence(
     return Output.at(spark, output, "queue").write(queue.orderBy("position", "evidence_no"))
 
 
-def score_explanations(spark: SparkSession, folder: Source, reasons: int = 3) -> DataFrame:
+def score_explanations(
+    spark: SparkSession, folder: Source, reasons: int = 3, classifier: Classifier | str = "long"
+) -> DataFrame:
     """The features that push each pair's score up most.
 
-    A feature's ``contribution`` is its scaled value times its weight. Only positive ones are listed,
-    largest first in ``reason_no``, so a pair may have fewer than ``reasons`` rows.
+    Under a logistic model a feature's ``contribution`` is its scaled value times its weight, and under
+    trees it is that of ``tree_score_contributions``. Only positive ones are listed, largest first in
+    ``reason_no``, so a pair may have fewer than ``reasons`` rows.
+    """
+    tables = Tables.at(spark, folder)
+    model = tables.classifier(classifier)
+    if isinstance(model, LogisticModel):
+        return explain_scores(latest_features(tables, model).table, model, reasons)
+    trees = as_trees(spark, model)
+    return explain_tree_scores(latest_features(tables, model).table, trees, reasons)
+
+
+def tree_score_contributions(
+    spark: SparkSession, folder: Source, classifier: Classifier | str | None = None
+) -> DataFrame:
+    """Divide each pair's score under a tree ensemble among the features tested on its paths through the trees.
+
+    A row is a pair and such a feature. ``base`` is what the trees give the month's pairs on average, and each
+    test's ``contribution`` is how far it moves that mean. Together they add up to the pair's log-odds of abuse
+    under ``model_leaves``, the default, and to its probability under a trained random forest.
     """
     tables = Tables.at(spark, folder)
-    return explain_scores(latest_features(tables, "long").table, tables.classifier("long"), reasons)
+    model = tables.classifier(classifier or TreeEnsemble.from_table(tables.read("model_leaves")))
+    trees = as_trees(spark, model)
+    return tree_contributions(latest_features(tables, model).table, trees)
 
 
 def case_transcripts(
