@@ -1,12 +1,14 @@
 """Cutting run-together text into dictionary words, one Arrow batch at a time.
 
-This is unigram segmentation by dynamic programming (Norvig, "Natural Language Corpus Data", 2009).
+This is segmentation by dynamic programming, over single words or pairs (Norvig, "Natural Language Corpus Data", 2009).
 """
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,9 @@ import pyarrow.compute as pc
 LONGEST_KEPT_TOKEN = 5
 REMEMBERED_TOKENS = 200_000
 LETTER_RUN = re.compile("[A-Za-z]+")
+TEXT_START, UNKNOWN_WORD = "", "?"
+# The cost of each letter of an unknown word: the entropy of English letters, in nats.
+LETTER_COST = 2.9
 
 
 def cheapest_division(run: str, costs: Mapping[str, int], longest_word: int) -> str:
@@ -56,3 +61,57 @@ def split_tokens(texts: pa.Array, split: Callable[[str], str]) -> pa.Array:
     encoded = tokens.flatten().dictionary_encode()
     rewritten = pa.array(map(split, encoded.dictionary.to_pylist()), pa.string())
     return pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, rewritten.take(encoded.indices)), " ")
+
+
+class _Path(NamedTuple):
+    """The cheapest way to a place in a run that ends with a certain word."""
+
+    cost: float
+    word_start: int
+    previous: str
+    backoff: float
+
+
+def likeliest_division(
+    run: str,
+    words: Iterable[tuple[int, str, float, float]],
+    pair_costs: Mapping[tuple[str, str], float],
+    start_backoff: float,
+    unknown_cost: float,
+) -> str:
+    """``run`` with spaces at its cheapest cuts, given the ``words`` in it as (start, word, cost, backoff).
+
+    After a word that it was never seen to follow, a word costs that one's backoff and its own cost. Any stretch
+    may also be an unknown word, at ``unknown_cost`` and a cost per letter. The time is linear in the run.
+    """
+    starting = defaultdict(list)
+    for start, *word in words:
+        starting[start].append(word)
+    paths = [{TEXT_START: _Path(0.0, 0, TEXT_START, start_backoff)}, *({} for _ in run)]
+    unknown = _Path(math.inf, 0, TEXT_START, 0.0)
+    for start, arrived in enumerate(paths[:-1]):
+        backed_off, before = min((path.cost + path.backoff, last) for last, path in arrived.items())
+        for word, cost, backoff in starting[start]:
+            seen = ((path.cost + pair_costs.get((last, word), math.inf), last) for last, path in arrived.items())
+            total, last = min((backed_off + cost, before), *seen)
+            paths[start + len(word)][word] = _Path(total, start, last, backoff)
+        unknown = min(unknown, _Path(backed_off + unknown_cost, start, before, 0.0))
+        unknown = paths[start + 1][UNKNOWN_WORD] = unknown._replace(cost=unknown.cost + LETTER_COST)
+
+    pieces, end, path = [], len(run), min(paths[-1].values())
+    while end:
+        pieces.append(run[path.word_start : end])
+        end, path = path.word_start, paths[path.word_start][path.previous]
+    return " ".join(reversed(pieces))
+
+
+def with_divisions(text: str, divisions: Iterable[str]) -> str:
+    """``text`` with the letter runs of its long tokens cut like those of the lower-case ``divisions``."""
+    by_run = {division.replace(" ", ""): division for division in divisions}
+
+    def divide(run: re.Match) -> str:
+        letters = iter(run[0])
+        return "".join(" " if place == " " else next(letters) for place in by_run.get(run[0].lower(), run[0]))
+
+    tokens = text.split(" ")
+    return " ".join(LETTER_RUN.sub(divide, token) if len(token) > LONGEST_KEPT_TOKEN else token for token in tokens)

@@ -1,6 +1,7 @@
 """The word splitter, which undoes messages typed without spaces."""
 
 from collections.abc import Iterator
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,15 @@ from memowatch.session import SharedProperty, checkpoint, max_broadcast_rows
 COST_UNITS = 1000
 
 
+class Splitter(Protocol):
+    @property
+    def costs(self) -> Any:
+        """What the splitter prepares from its tables. Reading it early lets that overlap with other work."""
+
+    def split(self, rows: DataFrame, column: str, into: str) -> DataFrame:
+        """Set ``into`` to the non-null text ``column`` with a space inserted at every cut."""
+
+
 class WordSplitter:
     """Cuts long tokens into the words of a table of ``word`` and ``occurrences``."""
 

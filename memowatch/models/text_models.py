@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from memowatch.models.sentiment import SentimentLexicon
 from memowatch.models.signal import EmotionModel, SentimentModel, ToxicityModel
-from memowatch.models.splitter import WordSplitter
+from memowatch.models.splitter import Splitter, WordSplitter
 from memowatch.models.token_weights import TokenWeightModel
 
 
@@ -14,7 +14,7 @@ from memowatch.models.token_weights import TokenWeightModel
 class TextModels:
     """Swap any one with ``dataclasses.replace``. A model's table is first read when it is used."""
 
-    splitter: WordSplitter
+    splitter: Splitter
     toxicity: ToxicityModel
     emotion: EmotionModel
     sentiment: SentimentModel

@@ -8,7 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.functions.escapes import try_unescape, unescape_or_keep
-from memowatch.models.splitter import WordSplitter
+from memowatch.models.splitter import Splitter
+
+
+def _delete_digits(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, r"\p{Nd}+", "")
+
+
+def without_digits(decoded: Column) -> Column:
+    """A text whose escapes are already decoded, as the splitter receives it."""
+
+    @F.arrow_udf("string")
+    def delete_digits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_delete_digits, batches)
+
+    return delete_digits(F.make_valid_utf8(decoded))
 
 
 def unsplit(text: Column, compat: bool = False) -> Column:
@@ -20,7 +34,7 @@ def unsplit(text: Column, compat: bool = False) -> Column:
 
     @F.arrow_udf("string")
     def decode_and_delete_digits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pc.replace_substring_regex(unescape_or_keep(texts, compat), r"\p{Nd}+", "") for texts in batches)
+        return (_delete_digits(unescape_or_keep(texts, compat)) for texts in batches)
 
     return decode_and_delete_digits(F.make_valid_utf8(text))
 
@@ -33,7 +47,7 @@ def with_decoded_description(texts: DataFrame) -> DataFrame:
     )
 
 
-def with_clean_description(texts: DataFrame, splitter: WordSplitter, compat: bool = False) -> DataFrame:
+def with_clean_description(texts: DataFrame, splitter: Splitter, compat: bool = False) -> DataFrame:
     """Add ``processed_description``: escapes decoded, digits deleted, run-together words split."""
     rows = texts.withColumn("processed_description", unsplit(F.col("tx_description"), compat))
     return splitter.split(rows, "processed_description", into="processed_description")

@@ -9,7 +9,7 @@ from memowatch.columns import PAIR_MONTH
 from memowatch.functions.segmentation import LONGEST_KEPT_TOKEN
 from memowatch.functions.text import terms
 from memowatch.models.signal import measure
-from memowatch.models.splitter import WordSplitter
+from memowatch.models.splitter import Splitter, WordSplitter
 from memowatch.models.text_models import TextModels
 from memowatch.operators.cleaning import unsplit, with_clean_description, with_decoded_description
 from memowatch.operators.prepare import descriptions
@@ -94,7 +94,7 @@ def disguised(payments: DataFrame, models: TextModels) -> DataFrame:
     )
 
 
-def telling_terms(deliveries: DataFrame, verdicts: DataFrame, splitter: WordSplitter, weights: DataFrame) -> DataFrame:
+def telling_terms(deliveries: DataFrame, verdicts: DataFrame, splitter: Splitter, weights: DataFrame) -> DataFrame:
     """For each term in a decided case, the smoothed log odds ratio of confirmed to cleared cases."""
     labels = checkpoint(verdicts.select(*PAIR_MONTH, "label"))
     texts = checkpoint(join_skewed(deliveries.select(*PAIR_MONTH, "tx_description"), labels, PAIR_MONTH).distinct())

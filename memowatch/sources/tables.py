@@ -10,8 +10,9 @@ from memowatch.errors import MemowatchError
 from memowatch.models.classifiers import Classifier, LogisticModel
 from memowatch.models.loading import load_classifier
 from memowatch.models.onnx_models import OnnxTextModel
+from memowatch.models.phrase_splitter import PhraseSplitter
 from memowatch.models.sentiment import SentimentLexicon
-from memowatch.models.splitter import WordSplitter
+from memowatch.models.splitter import Splitter, WordSplitter
 from memowatch.models.text_models import TextModels
 from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.prepare import as_payments, usable_deliveries
@@ -62,6 +63,8 @@ class Tables:
         payments: a DataFrame to use instead of the table of that name.
         toxicity_checkpoint, emotion_checkpoint: neural models to use instead of ``token_weights``; each
             is a name in ``text_checkpoints``, or the path of a folder for :class:`OnnxTextModel`.
+        word_pairs: the output of a ``word_pair_counts`` run. With it, run-together words are split by their
+            context, and unknown words stay whole.
         enriched, pair_months: the output of an earlier ``enrich_payments`` or ``relationship_months``
             run on this folder with these models, which saves reading the descriptions again. It is
             taken as it is: payments that have arrived since are not seen.
@@ -75,12 +78,13 @@ class Tables:
         payments: DataFrame | None = None,
         toxicity_checkpoint: str | None = None,
         emotion_checkpoint: str | None = None,
+        word_pairs: str | None = None,
         enriched: str | None = None,
         pair_months: str | None = None,
     ):
         self.spark, self.folder, self._payments = spark, str(folder).rstrip("/"), payments
         self.checkpoints = {"toxicity": toxicity_checkpoint, "emotion": emotion_checkpoint}
-        self.enriched, self.pair_months = enriched, pair_months
+        self.word_pairs, self.enriched, self.pair_months = word_pairs, enriched, pair_months
         self._remembered = {}
 
     @classmethod
@@ -90,7 +94,8 @@ class Tables:
         if not isinstance(folder, Tables):
             return cls(spark, folder, **options)
         current = {f"{role}_checkpoint": name for role, name in folder.checkpoints.items()}
-        current |= {"payments": folder._payments, "enriched": folder.enriched, "pair_months": folder.pair_months}
+        current |= {name: getattr(folder, name) for name in ("word_pairs", "enriched", "pair_months")}
+        current |= {"payments": folder._payments}
         return cls(spark, folder.folder, **current | options) if options else folder
 
     def read(self, name: str) -> DataFrame:
@@ -129,7 +134,7 @@ class Tables:
     def text_models(self) -> TextModels:
         """Checkpoints are tried at once. A table is opened when its model is first used, so only if a job needs it."""
         linear = _OnFirstUse(lambda: TokenWeightModel(self.read("token_weights")))
-        splitter = _OnFirstUse(lambda: WordSplitter(self.read("splitter_words")))
+        splitter = _OnFirstUse(self._splitter)
         sentiment = _OnFirstUse(lambda: SentimentLexicon(self.read("valence_lexicon")))
         scorers = {role: self._checkpoint(name) if name else linear for role, name in self.checkpoints.items()}
         return TextModels(splitter, sentiment=sentiment, **scorers)
@@ -138,7 +143,8 @@ class Tables:
     def origin(self) -> dict[str, str]:
         """Where the payments come from and which text models read them, to be kept with a stored result."""
         names = ["splitter_words", "valence_lexicon", *([] if all(self.checkpoints.values()) else ["token_weights"])]
-        hashes = reduce(DataFrame.union, (self.read(name).selectExpr("xxhash64(*) AS hash") for name in names))
+        models = [*map(self.read, names), *([Output(self.spark, self.word_pairs).read()] if self.word_pairs else [])]
+        hashes = reduce(DataFrame.union, (table.selectExpr("xxhash64(*) AS hash") for table in models))
         neural = [f"{role} {getattr(self.text_models, role).digest}" for role, name in self.checkpoints.items() if name]
         digests = [f"tables {hashes.selectExpr('hex(bit_xor(hash))').first()[0]}", *neural]
         return {"folder": Folder(self.spark, self.folder).uri, "text models": ", ".join(digests)}
@@ -166,6 +172,11 @@ class Tables:
             return load_classifier(self.spark, model)
         return self.remembered(f"model {model}", lambda: LogisticModel.from_table(self.read("model_weights"), model))
 
+    def _splitter(self) -> Splitter:
+        if self.word_pairs:
+            return PhraseSplitter(self.read("splitter_words"), Output(self.spark, self.word_pairs).read())
+        return WordSplitter(self.read("splitter_words"))
+
     def _checkpoint(self, name: str) -> OnnxTextModel:
         if _is_path(name):
             return OnnxTextModel.from_folder(self.spark, name)
