@@ -3,13 +3,18 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from memowatch.models.phrase_splitter import PhraseSplitter, count_word_pairs, phrases_of
 from memowatch.models.signal import EmotionModel, ToxicityModel
-from memowatch.operators import vocabulary
-from memowatch.operators.cleaning import with_clean_description, with_decoded_description
+from memowatch.models.splitter import WordSplitter
+from memowatch.operators import respelling, vocabulary
+from memowatch.operators.cleaning import unsplit, with_clean_description, with_decoded_description
 from memowatch.operators.lexicon import lexicon_candidates
 from memowatch.operators.prepare import descriptions
 from memowatch.operators.signals import Family, with_signals
+from memowatch.operators.splitter_check import hold_out, restored_spaces
+from memowatch.session import checkpoint
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Source, Tables
 from memowatch.stores.enriched import EnrichedPayments
@@ -135,6 +140,70 @@ def disguised_hostility(spark: SparkSession, folder: Source) -> DataFrame:
     return vocabulary.disguised(tables.payments, tables.text_models)
 
 
+def respelt_insults(spark: SparkSession, folder: Source) -> DataFrame:
+    """Payments with toxic words that were respelt to slip past the model, rescored with the words restored.
+
+    ``words`` lists a description's respellings in order and ``repairs`` what they stand for; ``respelt_words``
+    says how they are found. ``toxicity`` is the usual score, and ``repaired_toxicity`` that of the text with
+    the repairs put in before digits are deleted and words split.
+    """
+    tables = Tables.at(spark, folder)
+    return respelling.rescore_repaired(respelling.repair_texts(*_texts_and_repairs(tables)), tables.text_models)
+
+
+def respelt_words(spark: SparkSession, folder: Source) -> DataFrame:
+    """The respellings of toxic words that senders use, such as 'w0rthl3ss', as candidates for a block list.
+
+    A row is an unknown run of at least four letters, digits and stars that lies within two edits of a word with
+    a toxicity weight of 2.5 or more, or within one edit if that word has under five letters.
+    """
+    return respelling.count_respellings(*_texts_and_repairs(Tables.at(spark, folder)))
+
+
+def _texts_and_repairs(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    texts = respelling.decoded_texts(tables.payments)
+    return texts, respelling.find_repairs(texts, tables.read("splitter_words"), tables.read("token_weights"))
+
+
+def word_pair_counts(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
+    """Count which words follow which in the descriptions that have spaces, and store that for the phrase splitter.
+
+    A row is a ``word`` after a ``previous`` one, which is empty at the start. Each distinct sequence of words
+    counts once. Give ``output`` to any job as ``Tables(word_pairs=...)``.
+    """
+    return Output.at(spark, output, "word-pairs").write(count_word_pairs(_phrases(Tables.at(spark, folder))))
+
+
+def segment_phrases(spark: SparkSession, folder: Source) -> DataFrame:
+    """Every distinct long token as the phrase splitter cuts it, beside its division by word frequency alone.
+
+    It shows what switching splitters would change. The word pairs are the tables' own, or are counted first.
+    """
+    tables = Tables.at(spark, folder)
+    pairs = Output(spark, tables.word_pairs).read() if tables.word_pairs else word_pair_counts(spark, tables)
+    dictionary = tables.read("splitter_words")
+    tokens = WordSplitter(dictionary).split(vocabulary.long_tokens(tables.payments), "token", into="by_words")
+    divided = PhraseSplitter(dictionary, pairs).split(tokens, "token", into="by_phrases")
+    return divided.select("token", "by_words", "by_phrases", "uses")
+
+
+def splitter_check(spark: SparkSession, folder: Source, folds: int = 10) -> DataFrame:
+    """How well each splitter restores the spaces of held-out descriptions that are given to it without them.
+
+    There is a row for the splitter by 'words' and one for that by 'phrases', which learns from the other ``folds``.
+    ``exact_share`` is of whole phrases; ``precision`` and ``recall`` are of single cuts.
+    """
+    tables = Tables.at(spark, folder)
+    (known, tested), dictionary = hold_out(_phrases(tables), folds), tables.read("splitter_words")
+    by_words = restored_spaces(tested, WordSplitter(dictionary))
+    by_phrases = restored_spaces(tested, PhraseSplitter(dictionary, checkpoint(count_word_pairs(known))))
+    return by_words.selectExpr("'words' AS splitter", "*").union(by_phrases.selectExpr("'phrases'", "*"))
+
+
+def _phrases(tables: Tables) -> DataFrame:
+    return phrases_of(descriptions(tables.payments).select(unsplit(F.col("tx_description")).alias("text")), "text")
+
+
 def word_frequencies(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Count the words that payers use, and store them as a dictionary that the splitter can load.
 
