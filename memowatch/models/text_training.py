@@ -1,8 +1,7 @@
-"""Training token-weight models on rated messages, by counting.
+"""Training token-weight models on rated messages.
 
-A class's constant is its log odds among all messages. A term's weight is how far the log odds among
-the messages that use it lie from that. Every term gets weights, however rare, and the model never
-leaves Spark. It has the layout of the ``token_weights`` table, so it replaces the stock model directly.
+Every term gets weights, however rare, and the model never leaves Spark. It has the layout of the
+``token_weights`` table, so it replaces the stock model directly.
 """
 
 from collections.abc import Mapping
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 from memowatch.columns import BIAS, EMOTIONS, TOXICITY_CLASSES
 from memowatch.errors import ModelError
 from memowatch.functions.text import terms
-from memowatch.models.splitter import WordSplitter
+from memowatch.models.softmax import fit_softmax
+from memowatch.models.splitter import Splitter
 from memowatch.operators.cleaning import with_clean_description
 from memowatch.session import checkpoint
 
@@ -21,31 +21,41 @@ from memowatch.session import checkpoint
 PRIOR_MESSAGES = 5
 
 
-def train_toxicity_weights(messages: DataFrame, splitter: WordSplitter) -> DataFrame:
-    """Weights for each toxicity class, from the messages that have ``toxic_classes``."""
+def train_toxicity_weights(messages: DataFrame, splitter: Splitter) -> DataFrame:
+    """Weights for each toxicity class, from the messages that have ``toxic_classes``, by counting.
+
+    A class's constant is its log odds among all messages. A term's weight is how far the log odds among
+    the messages that use it lie from that.
+    """
     labels = {name: F.array_contains("toxic_classes", name) for name in TOXICITY_CLASSES}
     return _as_table(_log_odds(messages.where("toxic_classes IS NOT NULL"), labels, splitter))
 
 
-def train_emotion_weights(messages: DataFrame, splitter: WordSplitter) -> DataFrame:
-    """Weights for each emotion, from the messages that have a ``rated_emotion``.
+def train_emotion_weights(messages: DataFrame, splitter: Splitter, passes: int = 12) -> DataFrame:
+    """Weights for each emotion, from the messages that have a ``rated_emotion``, by softmax regression.
 
-    They are given relative to neutral, so that 'no sum above 0' means that neutral has won.
+    Emotions exclude each other, so their weights are fitted together. They are given relative to neutral,
+    so that 'no sum above 0' means that neutral has won.
     """
-    labels = {name: F.col("rated_emotion") == name for name in EMOTIONS}
-    weights = _log_odds(messages.where("rated_emotion IS NOT NULL"), labels, splitter)
+    rated = _with_tokens(messages.where("rated_emotion IS NOT NULL"), splitter)
+    weights = fit_softmax(rated.selectExpr("tokens", "rated_emotion AS label"), EMOTIONS, passes)
     return _as_table(weights.withColumns({name: F.col(name) - F.col("neutral") for name in EMOTIONS}))
 
 
-def _log_odds(rated: DataFrame, labels: Mapping[str, Column], splitter: WordSplitter) -> DataFrame:
-    """A row per ``token`` with a column of weights per class. The constant is a token that all messages use."""
+def _with_tokens(rated: DataFrame, splitter: Splitter) -> DataFrame:
+    """Add the distinct terms of the cleaned text. The constant is one more token, which all messages use."""
+    if rated.isEmpty():
+        raise ModelError("there are no rated messages to train on")
     tokens = F.array_append(F.array_distinct(terms(F.col("processed_description"))), BIAS)
-    used = with_clean_description(rated, splitter).withColumns(labels).select(*labels, F.explode(tokens).alias("token"))
+    return with_clean_description(rated, splitter).withColumn("tokens", tokens)
+
+
+def _log_odds(rated: DataFrame, labels: Mapping[str, Column], splitter: Splitter) -> DataFrame:
+    """A row per ``token`` with a column of weights per class."""
+    used = _with_tokens(rated, splitter).withColumns(labels).select(*labels, F.explode("tokens").alias("token"))
     positives = [F.count_if(name).alias(name) for name in labels]
     counts = checkpoint(used.groupBy("token").agg(F.count("*").alias("uses"), *positives))
     overall = counts.where(F.col("token") == BIAS).first()
-    if overall is None:
-        raise ModelError("there are no rated messages to train on")
 
     def weight(name: str) -> Column:
         usual = F.lit((overall[name] + 0.5) / (overall.uses + 1))

@@ -138,14 +138,16 @@ def train_toxicity_model(spark: SparkSession, folder: Source, output: str | None
     return with_signals(held_out, replace(tables.text_models, toxicity=model), [Family.TOXICITY])
 
 
-def train_emotion_model(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
+def train_emotion_model(spark: SparkSession, folder: Source, output: str | None = None, passes: int = 12) -> DataFrame:
     """Train and store emotion weights on rated messages, and label the held-out ones with the stored copy.
 
-    The stored table has the layout of ``token_weights``. A row is a held-out message with the emotion
-    that it was rated with, if any, and the predicted one.
+    A softmax over all words is fitted in ``passes`` over the messages, and stored in the layout of
+    ``token_weights``. A row is a held-out message with the emotion that it was rated with, if any, and the
+    predicted one.
     """
     tables = Tables.at(spark, folder)
-    weights = text_training.train_emotion_weights(tables.messages.where("NOT held_out"), tables.text_models.splitter)
+    examples = tables.messages.where("NOT held_out")
+    weights = text_training.train_emotion_weights(examples, tables.text_models.splitter, passes)
     model = TokenWeightModel(Output.at(spark, output, "emotion-weights").write(weights))
     return predicted_emotions(tables.messages.where("held_out"), replace(tables.text_models, emotion=model))
 
