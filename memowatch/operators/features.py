@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.columns import CARRIED_FEATURES, MONTHLY_FEATURES, PAIR_MONTH, REPLY_PREFIX, lag_prefix
+from memowatch.columns import ACCOUNTS, CARRIED_FEATURES, MONTHLY_FEATURES, PAIR_MONTH, REPLY_PREFIX, lag_prefix
 from memowatch.errors import require_columns
 from memowatch.functions.calendar import month_index, shift_month
 from memowatch.functions.fragments import double_array
@@ -61,10 +61,11 @@ def feature_table(
 
     All copies come from one window over the two accounts, which holds at most two rows per month.
     Months lie four steps apart in its order and the two directions one step apart, so each copy
-    is at a fixed distance, whichever rows are absent.
+    is at a fixed distance, whichever rows are absent. Pair-months that are stored in buckets by the
+    two accounts are not shuffled.
     """
     require_columns(pair_months.columns, carried, "the pair-months")
-    own = pair_months.columns
+    own = [name for name in pair_months.columns if name not in ACCOUNTS]
     if months is not None:
         needed = {shift_month(month, -back) for month in months for back in range(lag + 1)}
         pair_months = pair_months.where(F.col("year_month").isin(needed))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.columns import PAIR, REQUIRED_COLUMNS
+from memowatch.columns import ACCOUNTS, PAIR, REQUIRED_COLUMNS
 from memowatch.errors import MemowatchError, require_columns
 from memowatch.functions.amounts import finite, parse_amount
 from memowatch.functions.calendar import first_day, local_time, parse_time, shift_month, year_month
@@ -104,5 +104,7 @@ def reversed_pairs(rows: DataFrame) -> DataFrame:
 
 
 def with_accounts(rows: DataFrame) -> DataFrame:
-    """Add the key that both directions of a pair share."""
+    """Add the key that both directions of a pair share. Rows that have it keep it, and with it their partitioning."""
+    if set(ACCOUNTS) <= set(rows.columns):
+        return rows
     return rows.withColumns({"account_low": F.least(*PAIR), "account_high": F.greatest(*PAIR)})

@@ -11,25 +11,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memowatch.api import transform
+from memowatch.columns import ACCOUNTS
+from memowatch.operators.aggressors import aggressor_roles
 from memowatch.operators.contact import activity_history
 from memowatch.operators.features import pack_copies, pack_usual_features
+from memowatch.operators.prepare import with_accounts
 from memowatch.operators.relationships import approximate_quantiles
 from memowatch.operators.scaling import Scale, with_emotion_rates
 from memowatch.plans.shared import aggregate_months, months_of, scaled_months, unscaled_months
 from memowatch.session import concurrently
+from memowatch.sources.buckets import Buckets, write_bucketed
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Source, Tables
 
 
-def relationship_months(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
+def relationship_months(
+    spark: SparkSession, folder: Source, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store the 39 unscaled features of every sender, receiver and calendar month.
 
     ``memowatch.columns.MONTHLY_STATISTICS`` says how each signal is summarised. Medians and 75th
     percentiles are exact, however many payments a pair has. The table is partitioned by month.
+
+    With ``buckets`` it is also hashed by the two accounts. Jobs that start from it then find replies and earlier
+    months without a shuffle, in that many tasks: allow about one bucket per 500,000 pairs of a month.
     """
     tables = Tables.at(spark, folder)
     months, origin = concurrently(spark, lambda: aggregate_months(tables), lambda: tables.origin)
-    return Output.at(spark, output, "pair-months").write(months, ["year_month"], origin=origin)
+    target = Output.at(spark, output, "pair-months")
+    if not buckets:
+        return target.write(months, ["year_month"], origin=origin)
+    layout = Buckets(ACCOUNTS, buckets, partition_by="year_month")
+    return write_bucketed(with_accounts(months), target, layout, origin=origin).drop(*ACCOUNTS)
+
+
+def primary_aggressors(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
+    """For each pair with a toxic month, whether the sender acted alone, began the exchange or only answered.
+
+    A month is toxic if its ``toxicity_percentile`` is 0.5 or more. The ``role`` is 'one-sided', 'began', 'answered'
+    or, if both began in the same month, 'mutual'; columns ending in ``_back`` describe the reverse pair.
+    Unless the tables name stored pair-months, those are first stored at ``output``, in buckets for later jobs.
+    """
+    tables, target = Tables.at(spark, folder), Output.at(spark, output, "pair-months")
+    if not tables.pair_months:
+        relationship_months(spark, tables, target.path, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tables = Tables.at(spark, tables, pair_months=target.path)
+    return aggressor_roles(unscaled_months(tables))
 
 
 def emotion_rates(spark: SparkSession, folder: Source) -> DataFrame:
@@ -37,7 +64,7 @@ def emotion_rates(spark: SparkSession, folder: Source) -> DataFrame:
 
     This is the last form before scaling, and the one in which two pairs are easiest to compare by eye.
     """
-    return with_emotion_rates(unscaled_months(Tables.at(spark, folder), read_once=True))
+    return with_emotion_rates(unscaled_months(Tables.at(spark, folder), read_once=True)).drop(*ACCOUNTS)
 
 
 def scaled_relationship_months(spark: SparkSession, folder: Source) -> DataFrame:
@@ -46,7 +73,7 @@ def scaled_relationship_months(spark: SparkSession, folder: Source) -> DataFrame
     A feature's smallest value over all months becomes 0 and its largest 1; one that never varies
     becomes 0. ``joy_max`` is only divided by the number of payments.
     """
-    return scaled_months(Tables.at(spark, folder))
+    return scaled_months(Tables.at(spark, folder)).drop(*ACCOUNTS)
 
 
 def scaling_statistics(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:

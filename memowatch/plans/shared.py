@@ -21,6 +21,7 @@ from memowatch.operators.scaling import on_own_scale
 from memowatch.operators.scoring import probabilities, require_inputs
 from memowatch.operators.signals import Family, hostility_of_enriched, with_hostility
 from memowatch.session import checkpoint, concurrently
+from memowatch.sources.buckets import read_bucketed
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Tables
 from memowatch.stores.enriched import EnrichedPayments
@@ -48,7 +49,10 @@ def aggregate_months(tables: Tables) -> DataFrame:
 
 
 def unscaled_months(tables: Tables, read_once: bool = False) -> DataFrame:
-    """The unscaled features of every pair-month; cheap to read again unless ``read_once``."""
+    """The unscaled features of every pair-month; cheap to read again unless ``read_once``.
+
+    From a table in buckets they also have the columns of its key, the two accounts.
+    """
     stored = _stored_pair_months(tables)
     if stored is not None:
         return stored
@@ -141,4 +145,4 @@ def _stored_pair_months(tables: Tables) -> DataFrame | None:
         return None
     stored = Output(tables.spark, tables.pair_months)
     tables.require_origin(stored)
-    return stored.read()
+    return tables.remembered(stored.current(), partial(read_bucketed, stored))
