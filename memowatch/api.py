@@ -21,8 +21,9 @@ from memowatch.operators.relationships import PairMonths, pair_months
 from memowatch.operators.scaling import Scale, min_max_scaled, on_own_scale
 from memowatch.operators.scoring import probabilities, ranked, require_inputs
 from memowatch.session import checkpoint
-from memowatch.sources.csv_files import DEFAULT_LAYOUT, CsvLayout, export_ranking, read_payments_csv
-from memowatch.sources.storage import Output
+from memowatch.sources import csv_files
+from memowatch.sources.single_file import require_file_path
+from memowatch.sources.storage import Folder, Output
 
 DEFAULT_REQUEST = Request()
 
@@ -138,15 +139,21 @@ def score_csv(
     models: TextModels,
     classifier: Classifier,
     request: Request = DEFAULT_REQUEST,
-    layout: CsvLayout = DEFAULT_LAYOUT,
+    layout: csv_files.CsvLayout = csv_files.DEFAULT_LAYOUT,
+    one_file: bool = False,
     **options,
 ) -> DataFrame:
     """Turn a CSV of payments into a CSV of ranked pairs, and return that ranking as it was written.
 
-    ``options`` are those of :func:`score_payments`.
+    ``output`` is a folder of parts, or with ``one_file`` the file itself. ``options`` are those of
+    :func:`score_payments`.
     """
-    ranking = score_payments(read_payments_csv(spark, source, layout), models, classifier, request, **options)
-    return export_ranking(ranking, Output(spark, output))
+    if one_file:
+        require_file_path(Folder(spark, output))
+    ranking = score_payments(csv_files.read_payments_csv(spark, source, layout), models, classifier, request, **options)
+    if one_file:
+        return csv_files.export_ranking_file(ranking, str(output))
+    return csv_files.export_ranking(ranking, Output(spark, output))
 
 
 def score_span(

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.api import score_csv
 from memowatch.errors import MemowatchError
+from memowatch.models.classifiers import LogisticModel
+from memowatch.models.onnx_export import logistic_classifier
+from memowatch.operators.date_formats import CANDIDATES
 from memowatch.operators.periods import Request
 from memowatch.operators.scaling import Scale
 from memowatch.plans import behaviour, casework, evaluation, features, history, intake, learning, live, scoring, text
 from memowatch.session import build_session
 from memowatch.sources.csv_files import CsvLayout
-from memowatch.sources.storage import Output
+from memowatch.sources.storage import Folder, Output
 from memowatch.sources.tables import Tables
 
 JOB_MODULES = [scoring, features, text, intake, history, casework, behaviour, learning, evaluation, live]
@@ -43,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
 
     score = commands.add_parser("score", help="turn a CSV of payments into a CSV of ranked pairs")
     score.add_argument("-i", "--input", required=True, help="a CSV file of payments, or a folder of them")
-    score.add_argument("-o", "--output", required=True, help="the folder for the ranking")
+    score.add_argument("-o", "--output", required=True, help="the folder for the ranking, or its file with --one-file")
     score.add_argument("-t", "--tables", required=True, help="the folder of word lists and model tables")
     score.add_argument("-sm", "--score-month", type=int, help="the month to score, 1 to 12 (default: the latest)")
     score.add_argument("-sy", "--score-year", type=int, help="its year (default: the latest with that month)")
@@ -53,6 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--compat", action="store_true", help="use the feature values of older classifiers")
     score.add_argument("--id-type", choices=["bigint", "string"], default="bigint", help="the type of account ids")
     score.add_argument("--date-format", help="a Spark datetime pattern (default: ISO)")
+    inference = f"infer each file's date format, among these patterns for the day (default: {' '.join(CANDIDATES)})"
+    score.add_argument("--infer-dates", nargs="*", metavar="PATTERN", help=inference)
+    score.add_argument("--one-file", action="store_true", help="write the ranking as one file at the output path")
+
+    export = commands.add_parser("export", help="write a logistic model as ONNX, to serve it outside Spark")
+    export.add_argument("-m", "--model", default="long", help="a stored model's name, or the path of refitted weights")
+    export.add_argument("-o", "--output", required=True, help="the folder for the file")
+    export.add_argument("-t", "--tables", required=True, help="the folder of model tables")
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=list(jobs()), metavar="JOB")
@@ -63,16 +74,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--pair-months", help="the output of relationship_months, to use instead of aggregating")
     for command, role in product([score, run], ["toxicity", "emotion"]):
         command.add_argument(f"--{role}-checkpoint", help=f"a neural {role} model: its stored name, or its folder")
+    for command in (score, run):
+        command.add_argument("--word-pairs", help="the output of word_pair_counts, to split words by their context")
     return parser
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    choices = ["toxicity_checkpoint", "emotion_checkpoint", "enriched", "pair_months"]
+    choices = ["toxicity_checkpoint", "emotion_checkpoint", "word_pairs", "enriched", "pair_months"]
     return Tables(spark, options.tables, **{name: getattr(options, name, None) for name in choices})
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = _tables(spark, options)
+    candidates = () if options.infer_dates is None else options.infer_dates or CANDIDATES
     score_csv(
         spark,
         options.input,
@@ -80,11 +94,21 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         tables.text_models,
         tables.classifier(options.model),
         Request(options.score_month, options.score_year, options.lag),
-        CsvLayout(options.id_type, options.date_format),
+        CsvLayout(options.id_type, options.date_format, candidates),
+        options.one_file,
         scale=Scale.from_table(Output(spark, options.scale).read()) if options.scale else None,
         compat=options.compat,
     )
-    print(Output(spark, options.output).current())
+    print(options.output if options.one_file else Output(spark, options.output).current())
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    model = _tables(spark, options).classifier(options.model)
+    if not isinstance(model, LogisticModel):
+        raise MemowatchError(f"{options.model} is not a logistic model")
+    with Output(spark, options.output).new_edition() as folder:
+        Folder(spark, folder).write_bytes("model.onnx", logistic_classifier(model.weights, model.bias))
+    print(f"{folder}/model.onnx")
 
 
 def _setting(written: str) -> tuple[str, object]:
@@ -131,7 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("memowatch").setLevel(logging.INFO)
-    command = _score if options.command == "score" else _run
+    command = {"score": _score, "export": _export, "run": _run}[options.command]
     try:
         command(SparkSession.getActiveSession() or build_session(), options)
     except MemowatchError as refusal:

@@ -1,15 +1,17 @@
 """Getting payments in and out, and checking what has arrived."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.operators import uploads
+from memowatch.operators.date_formats import CANDIDATES, infer_date_formats
 from memowatch.operators.periods import Request, audit_windows, coverage_by_month
 from memowatch.operators.prepare import incomplete_deliveries
 from memowatch.operators.quality import feed_quality
 from memowatch.session import checkpoint, concurrently
-from memowatch.sources.csv_files import export_payments
+from memowatch.sources.csv_files import export_payments, payment_fields
 from memowatch.sources.csv_records import read_csv_records
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Source, Tables
@@ -89,6 +91,18 @@ def upload_quarantine(spark: SparkSession, folder: Source, output: str | None =
     return quarantine
 
 
+def file_date_formats(
+    spark: SparkSession, folder: Source, source: str, candidates: Sequence[str] = CANDIDATES
+) -> DataFrame:
+    """Before loading the CSV exports at ``source``: how each file writes its dates, judged by all of them.
+
+    A row is a file with records. Its ``outcome`` is 'accepted' with a ``date_format``; 'ambiguous' if its
+    ``fitting_formats`` read the day ``example`` differently; or 'unreadable' if none of the ``candidates`` fits.
+    """
+    with payment_fields(spark, source) as fields:
+        return checkpoint(infer_date_formats(fields, candidates))
+
+
 def payment_quality_report(spark: SparkSession, folder: Source) -> DataFrame:
     """Per month, how much of the raw feed is redelivered, incomplete, unreadable, late or entered twice.
 

@@ -15,9 +15,11 @@ from memowatch.api import score, score_csv, score_payments, score_span
 from memowatch.columns import PAIR, PAIR_MONTH
 from memowatch.models.classifiers import TreeEnsemble
 from memowatch.models.loading import load_classifier
+from memowatch.operators.date_formats import CANDIDATES
 from memowatch.operators.periods import Request
 from memowatch.plans.shared import features_for
-from memowatch.sources.csv_files import export_ranking
+from memowatch.session import new_folder
+from memowatch.sources.csv_files import CsvLayout, export_ranking
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Source, Tables
 from memowatch.stores.uploads import UploadStore
@@ -115,6 +117,20 @@ def score_csv_long(spark: SparkSession, folder: Source, source: str, output: str
     return score_csv(spark, source, target.path, tables.text_models, tables.classifier("long"))
 
 
+def score_mixed_date_files(
+    spark: SparkSession, folder: Source, source: str, output: str | None = None, candidates: Sequence[str] = CANDIDATES
+) -> DataFrame:
+    """Rank the pairs in CSV exports whose date formats differ and are not declared, and deliver one CSV file.
+
+    Each file at ``source`` is read in the format that ``file_date_formats`` finds for it. An ambiguous file is
+    named and left out, and one that no candidate fits stops the job. The rest is scored as by ``score_csv_long``.
+    The result is read back from the file ``output``; ``position`` is a record's place in it.
+    """
+    tables, path = Tables.at(spark, folder), output or f"{new_folder(spark, 'ranking')}/ranking.csv"
+    layout = CsvLayout(date_candidates=candidates)
+    return score_csv(spark, source, path, tables.text_models, tables.classifier("long"), layout=layout, one_file=True)
+
+
 def score_uploads_short(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Validate the uploaded files, rank their latest month with the one-month model, and write the ranking.
 

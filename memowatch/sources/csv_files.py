@@ -1,6 +1,7 @@
 """Headed CSV files (RFC 4180) that keep every character of a description."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,13 @@ from memowatch.columns import PAIR, PROBABILITIES, REQUIRED_COLUMNS
 from memowatch.errors import MemowatchError
 from memowatch.functions.csv_fields import TOLERATED_FIELD
 from memowatch.functions.text import or_empty
+from memowatch.operators.date_formats import infer_date_formats, report_date_formats, with_inferred_dates
 from memowatch.operators.ordered import before, with_running_in_slices
 from memowatch.operators.prepare import as_payments
 from memowatch.operators.uploads import check_headers, named_fields
 from memowatch.session import checkpoint
-from memowatch.sources.csv_records import csv_records
+from memowatch.sources.csv_records import csv_records, read_csv_records
+from memowatch.sources.single_file import write_one_file
 from memowatch.sources.storage import Folder, Output
 
 EXPORT_COLUMNS = [*PAIR, "tx_date", "amount", "tx_description"]
@@ -39,6 +42,12 @@ class CsvLayout:
     id_type: str = "bigint"
     date_format: str | None = None
     """A Spark datetime pattern; by default dates are ISO."""
+    date_candidates: Sequence[str] = ()
+    """Patterns for the day, among which each file's own is inferred; see :mod:`memowatch.operators.date_formats`."""
+
+    def __post_init__(self):
+        if self.date_format and self.date_candidates:
+            raise MemowatchError("either state the date format or have it inferred")
 
 
 DEFAULT_LAYOUT = CsvLayout()
@@ -67,7 +76,21 @@ def read_payments_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAUL
 
     Each file may have its own order of columns and its own line ending. A quote inside an unquoted field
     is text. A broken record stops the job, as does an id or a date that is present but cannot be read.
+    Where formats are inferred, each file's is logged, and an ambiguous file is left out with a warning.
     """
+    with payment_fields(spark, path) as fields:
+        typed = fields.withColumns({name: _strict_id(name, layout.id_type) for name in PAIR})
+        if not layout.date_candidates:
+            return as_payments(typed, layout.date_format)
+        written = checkpoint(typed.select(F.monotonically_increasing_id().alias("txn_id"), "*"))
+    formats = checkpoint(infer_date_formats(written, layout.date_candidates))
+    report_date_formats(formats)
+    return with_inferred_dates(written, formats, layout.date_candidates).drop("file_name")
+
+
+@contextmanager
+def payment_fields(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Each record's ``file_name`` and its five payment columns as text, to be stored within the block."""
     with csv_records(spark, path) as records:
         headers = checkpoint(check_headers(records.headers))
         if refused := headers.where("NOT header_valid").first():
@@ -75,9 +98,8 @@ def read_payments_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAUL
             raise MemowatchError(f"missing from or doubled in the header of {refused.file_name}: {faulty}")
         refusal = "raise_error(concat('malformed record ', record_no, ' of ', file_name))"
         fields = named_fields(records.all.where("record <> ''"), headers, TOLERATED_FIELD)
-        checked = fields.withColumn("amount", F.expr(f"IF(malformed, {refusal}, amount)")).select(*REQUIRED_COLUMNS)
-        typed = checked.withColumns({name: _strict_id(name, layout.id_type) for name in PAIR})
-        return as_payments(typed, layout.date_format)
+        checked = fields.withColumn("tx_date", F.expr(f"IF(malformed, {refusal}, tx_date)"))
+        yield checked.select("file_name", *REQUIRED_COLUMNS)
 
 
 def _strict_id(name: str, id_type: str) -> Column:
@@ -102,3 +124,12 @@ def export_ranking(ranking: DataFrame, output: Output) -> DataFrame:
     )
     counted = with_running_in_slices(placed, ["ranking"], ["line"], {"earlier": before("sum", "1")}, slices=["file"])
     return counted.selectExpr(*scores.columns, "earlier + 1 AS position")
+
+
+def export_ranking_file(ranking: DataFrame, path: str) -> DataFrame:
+    """Like :func:`export_ranking`, but the scores go to the one file ``path``."""
+    scores = ranking.select(*PAIR, *PROBABILITIES)
+    write_one_file(scores, path, DIALECT)
+    records = read_csv_records(ranking.sparkSession, [path]).where("record_no > 0")
+    parsed = F.from_csv("record", scores.schema.toNullable().toDDL(), {"escape": '"', "mode": "FAILFAST"})
+    return records.withColumn("record", parsed).selectExpr("record.*", "record_no AS position")

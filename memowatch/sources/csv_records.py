@@ -5,7 +5,8 @@ field is properly closed later; otherwise its first line stands alone and the ne
 
 Lines are classified where they are read. Each *block* of lines is summarised for every state that its
 neighbours could leave it in, the true states are carried along each file through those summaries, and
-the blocks are then cut. Only headers and records that span two blocks are shuffled.
+the blocks are then cut. The summaries hold the records at a block's edges, which may be a header or go on in
+a neighbour, and only those are shuffled. So files are scanned twice, unless such a record is very long.
 """
 
 from collections.abc import Iterator
@@ -18,10 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from memowatch.functions.csv_fields import ends_in_quotes, is_complete
 from memowatch.operators.skew import is_small
 from memowatch.session import checkpoint, defaults_applied
+from memowatch.sources.storage import Folder, literal
 
 # Bounds a block even in a compressed file, which Spark cannot split.
 LINES_PER_BLOCK = 2**21
@@ -29,18 +32,32 @@ LINES_PER_BLOCK = 2**21
 STATES = list(product([False, True], repeat=2))
 KINDS = ["opens", "goes_on", "closes"]
 SUMMARY = """block bigint, file_name string, place array<bigint>,
-    closes boolean, ends array<boolean>, starts array<bigint>"""
+    closes boolean, ends array<boolean>, starts array<bigint>, firsts array<binary>, lasts array<binary>"""
+LONGEST_SUMMARISED_RECORD = 4096
+PIECE = pa.struct({"record_no": pa.int64(), "record": pa.binary()})
+CARRIED = pa.schema(
+    dict.fromkeys(["block", "state", "first_record"], pa.int64())
+    | {"file_name": pa.string(), "place": pa.list_(pa.int64()), "pieces": pa.list_(PIECE)}
+)
 
 
 class CsvRecords:
-    """The records of some files, as ``file_name``, ``record_no`` from 0 and the unparsed ``record``."""
+    """The records of some files, as ``file_name``, ``record_no`` from 0 and the unparsed ``record``.
+
+    ``path`` is a list of files, a file or a folder, all taken literally; or else a pattern. A file that is
+    listed twice is read once.
+    """
 
     def __init__(self, spark: SparkSession, path: str | list[str]):
         self._lines = _classified_lines(spark, path)
-        summaries = self._lines.drop("value").mapInArrow(_summaries, SUMMARY).groupBy("file_name")
-        self._states = checkpoint(summaries.applyInArrow(_carry, "block bigint, state bigint, first_record bigint"))
+        summaries = self._lines.mapInArrow(_summaries, SUMMARY).groupBy("file_name")
+        carried = checkpoint(summaries.applyInArrow(_carry, from_arrow_schema(CARRIED)))
+        self._states = carried.select("block", "state", "first_record")
         self._few_blocks = is_small(self._states)
-        at_edges = self._cut(self._states.where("state > 0 OR first_record = 0"), at_edges=True)
+        at_edges = carried.selectExpr("file_name", "place", "inline(pieces)")
+        at_edges = at_edges.withColumn("record", F.col("record").cast("string"))
+        if not (too_long := carried.where("pieces IS NULL")).isEmpty():
+            at_edges = at_edges.union(self._cut(too_long.select(self._states.columns), at_edges=True))
         joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "record")))["record"], "\n")
         whole = at_edges.groupBy("file_name", "record_no").agg(joined.alias("record"))
         self._edges = checkpoint(_without_ending(whole))
@@ -79,7 +96,8 @@ def _classified_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line with whether it ``opens`` a field and, read inside an open one, ``goes_on`` or ``closes`` it."""
     line, has_quote = F.col("value"), F.col("value").contains('"')
     resumed = F.concat(F.lit('"'), line)
-    lines = spark.read.text(path, lineSep="\n").select(
+    patterns = sorted(set(map(literal, path))) if isinstance(path, list) else Folder(spark, path).pattern
+    lines = spark.read.text(patterns, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
@@ -129,6 +147,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per state, a block's record ``starts`` and whether it ``ends`` one; and whether it ``closes`` an open field."""
     for facts, lines in _blocks(batches):
         outcomes = [_record_starts(lines, *state) for state in STATES]
+        firsts, lasts = zip(*(_edge_records(lines, starts) for starts in outcomes), strict=True)
         deciding = lines["closes"].filter(pc.invert(lines["goes_on"]))
         yield pa.record_batch(
             {name: [facts[name]] for name in ("block", "file_name", "place")}
@@ -136,12 +155,27 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "closes": pa.array(deciding[:1].to_pylist() or [None], pa.bool_()),
                 "ends": [[starts[-1] for starts in outcomes]],
                 "starts": [[starts[:-1].sum() for starts in outcomes]],
+                "firsts": pa.array([firsts], pa.list_(pa.binary())),
+                "lasts": pa.array([lasts], pa.list_(pa.binary())),
             }
         )
 
 
+def _record_offsets(starts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.flatnonzero(starts[1:-1]) + 1, [len(starts) - 1]])
+
+
+def _edge_records(lines: pa.Table, starts: np.ndarray) -> Iterator[bytes | None]:
+    """What a block holds of its first and of its last record; None for one that is too long for a summary."""
+    offsets = _record_offsets(starts)
+    for start, end in (offsets[:2], offsets[-2:]):
+        record = lines["value"][start:end]
+        is_short = record.nbytes <= LONGEST_SUMMARISED_RECORD
+        yield b"\n".join(record.cast(pa.binary()).to_pylist()) if is_short else None
+
+
 def _carry(summaries: pa.Table) -> pa.Table:
-    """The ``state`` of each block of one file, and the record that its first line belongs to."""
+    """The ``state`` of each block of one file, the record that its first line belongs to, and its edge ``pieces``."""
     blocks, closed_later = sorted(summaries.to_pylist(), key=itemgetter("place")), False
     for block in reversed(blocks):
         block["closed_later"] = closed_later
@@ -150,16 +184,20 @@ def _carry(summaries: pa.Table) -> pa.Table:
     for block in blocks:
         state = STATES.index((inside, block["closed_later"]))
         left_open = not block["ends"][state]
-        states.append((block["block"], STATES.index((inside, left_open)), started - inside))
-        inside, started = left_open, started + block["starts"][state]
-    return pa.table([list(column) for column in zip(*states, strict=True)], ["block", "state", "first_record"])
+        first, started = started - inside, started + block["starts"][state]
+        pieces = {first: block["firsts"][state]} if inside or first == 0 else {}
+        pieces |= {started - 1: block["lasts"][state]} if left_open else {}
+        outcome = {"state": STATES.index((inside, left_open)), "first_record": first}
+        states.append(block | outcome | {"pieces": None if None in pieces.values() else list(pieces.items())})
+        inside = left_open
+    return pa.Table.from_pylist(states, CARRIED)
 
 
 def _records(batches: Iterator[pa.RecordBatch], at_edges: bool) -> Iterator[pa.RecordBatch]:
     """Either the headers and the parts of records that span blocks, or all other records."""
     for facts, lines in _blocks(batches):
         starts = _record_starts(lines, *STATES[facts["state"]])
-        offsets = np.concatenate([[0], np.flatnonzero(starts[1:-1]) + 1, [len(lines)]])
+        offsets = _record_offsets(starts)
         records = pc.binary_join(pa.ListArray.from_arrays(offsets, lines["value"].combine_chunks()), "\n")
         numbers = facts["first_record"] + np.arange(len(records))
         is_edge = numbers == 0

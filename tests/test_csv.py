@@ -10,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from memowatch import Output
+from memowatch import Output, Tables, load_classifier
 from memowatch.cli import jobs, main
 from memowatch.errors import MemowatchError
 from memowatch.plans import intake
@@ -177,6 +177,12 @@ def test_the_run_and_jobs_commands(spark, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())
 
 
+def test_the_export_command_writes_a_model_that_loads(spark, tmp_path, capsys):
+    main(["export", "-m", "short", "-o", str(tmp_path), "-t", SMALL])
+    exported = load_classifier(spark, capsys.readouterr().out.strip())
+    assert list(exported.inputs) == Tables(spark, SMALL).classifier("short").inputs
+
+
 def test_a_job_can_be_described(capsys):
     main(["jobs", "score_csv_long"])
     assert capsys.readouterr().out.startswith("score_csv_long source=... [output=None]\nThe default command")
