@@ -1,7 +1,8 @@
 """From raw documents to training shards: ``spark-submit corpus_pipeline.py <folder of tables> <output folder>``.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables. Its
-result is stored as Parquet and read again, so a lost executor never repeats an earlier stage.
+result is stored as Parquet and read again, so a lost executor never repeats an earlier stage. Every
+stage reads whole texts, passes further columns on, and turns an empty table into an empty one.
 """
 
 import sys
@@ -20,27 +21,43 @@ from memowatch.llm.tables import stored_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them."""
+    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
+
+    Null and letterless texts go. Unlabelled rows are judged like any other, and copies fare alike. With
+    fewer than two languages to learn, every text that has a letter stays.
+    """
     return drop_rejected(docs, train_identifier(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    A null id comes last, a repeated row stays once, and null and blank texts form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item, however short the item or long the document.
+
+    Texts and items without words match nothing, so an empty benchmark keeps every row.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents until it has its share of the words."""
+    """Repeat or thin each source's documents until it has its share of the words.
+
+    Null is a source like any other, a null text has no words, and equal rows are taken equally often.
+    """
     return mix(docs, default_targets(docs))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``, so that every shard has the mixture of the whole."""
+    """Add each row's ``shard`` and ``slot``, so that every shard has the mixture of the whole.
+
+    Every row gets a place of its own, also a repeated one or one with nulls. Columns of those names are replaced.
+    """
     return assign_shards(docs, SHARDS)
 
 
