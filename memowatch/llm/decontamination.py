@@ -9,7 +9,8 @@ Signatures are bottom-k MinHash, the smallest hashes of a set's shingles:
   so a document that contains the item has some of the signature. No match is missed.
 - A document's signature goes as deep as those of the items that fit into its partition.
 
-Pairs whose signatures share enough values are then checked on the shingles themselves.
+Pairs whose signatures share enough values are then checked on the shingles themselves. An item with fewer
+words than a shingle is one shingle of its own width, and each width that occurs has its own partitions.
 """
 
 from collections.abc import Callable
@@ -20,12 +21,17 @@ from pyspark.sql import functions as F
 from memowatch.errors import MemowatchError
 from memowatch.functions.text import or_empty
 from memowatch.llm.tables import join_on, row_key, stored
-from memowatch.operators.skew import broadcast_if_small, join_skewed
+from memowatch.operators.skew import is_small, join_salted, join_skewed
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+ALPHANUMERIC = r"\p{L}\p{M}\p{N}"
+# Scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+WORD = f"[a-z[{ALPHANUMERIC}&&[^{UNSPACED}]]]+|[{ALPHANUMERIC}]"
 # Signature values that a candidate must share, so that one stock phrase does not make one.
 SHARED_VALUES = 3
 SIZE_PARTITIONS = 32
+# The size, in 64-bit words, of the Bloom filter that stands in for an index too large to broadcast.
+SIEVE_WORDS = 2**20
 
 
 def find_contamination(
@@ -35,8 +41,10 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. The result has ``doc_id``, ``item_id``, ``item_shingles``,
     ``shared_shingles`` and their ratio, ``containment``. Words are runs of letters and digits in lower
-    case. A null text, or one shorter than a shingle, matches nothing. Repeated rows are reported once;
-    rows that share an id, or have none, are judged each on its own text.
+    case; in scripts without spaces each character is a word. An item shorter than a shingle matches wherever
+    its words occur in a row, so leave out items that are mere everyday words. A text without words matches
+    nothing, and neither does an empty benchmark. Repeated rows are reported once; rows that share an id, or
+    have none, are judged each on its own text.
     """
     matches = _matches(documents, benchmark, shingle_words, threshold)
     return matches.selectExpr(
@@ -61,8 +69,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, threshold:
         raise MemowatchError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     texts = documents.select(row_key().alias("document"), "text")
     items = stored(_sketched_items(benchmark, width, threshold), "benchmark-items")
-    candidates = stored(_candidates(texts, items, width), "containment-candidates")
-    return _verified(candidates, texts, items, width)
+    candidates = stored(_candidates(texts, items), "containment-candidates")
+    return _verified(candidates, texts, items)
 
 
 def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -72,59 +80,90 @@ def _sketched_items(benchmark: DataFrame, width: int, threshold: float) -> DataF
     size = F.col("item_shingles")
     largest = F.pow(2.0, _size_partition(size))
     depth = (largest - needed(largest) + SHARED_VALUES).cast("int")
-    items = benchmark.select("item_id", "text").distinct().withColumn("shingles", _distinct_shingles(width))
+    items = benchmark.select("item_id", "text").distinct().withColumn("width", F.least(_of_words(F.size), F.lit(width)))
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
     return (
-        items.withColumn("item_shingles", F.size("shingles").cast("long"))
-        .where(size > 0)
+        items.where("width > 0")
+        .withColumn("shingles", _distinct_shingles())
+        .withColumn("item_shingles", F.size("shingles").cast("long"))
         .select(
             F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
+            "width",
             "shingles",
             size,
             needed(size).alias("needed"),
-            F.slice(F.sort_array(F.array_distinct(_per_shingle(width, F.xxhash64))), 1, depth).alias("signature"),
+            F.slice(F.sort_array(F.array_distinct(hashes)), 1, depth).alias("signature"),
         )
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The pairs of ``document`` and ``item`` that their signatures cannot rule out."""
+def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of ``document`` and ``item`` that their signatures cannot rule out, with the item's ``width``."""
     index = items.select(
         "item",
+        "width",
         _size_partition(F.col("needed")).alias("fits_from"),
         (F.size("signature") - F.col("item_shingles") + F.col("needed")).alias("values_needed"),
         F.explode("signature").alias("minhash"),
     )
-    deepest = index.groupBy("fits_from").max("minhash").collect()
+    signatures = _signatures(texts, index)
+    if is_small(index):
+        hits = signatures.join(F.broadcast(index), "minhash")
+    else:
+        hits = join_salted(stored(_sieved(signatures, index).distinct(), "likely-hits"), index, ["minhash"])
+    return (
+        hits.where("partition >= fits_from")
+        .groupBy("document", "item", "width", "values_needed")
+        .count()
+        .where("count >= values_needed")
+        .select("document", "item", "width")
+    )
+
+
+def _signatures(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each ``document``'s ``minhash`` values in every width of the index, with its size ``partition``."""
+    deepest = index.groupBy("width", "fits_from").max("minhash").collect()
+    widths = sorted({row.width for row in deepest}) or [1]
     depths = [
-        F.lit(max((value for first, value in deepest if first <= partition), default=None)).cast("long")
+        max((value for own, first, value in deepest if own == width and first <= partition), default="NULL")
+        for width in widths
         for partition in range(SIZE_PARTITIONS)
     ]
-    signatures = (
-        texts.select("document", _per_shingle(width, F.xxhash64).alias("hashes"))
-        .withColumn("partition", _size_partition(F.size("hashes")))
-        # An inner explode would make Spark shingle every text a second time, to filter out the empty ones.
-        .select("document", "partition", F.explode_outer("hashes").alias("minhash"))
-        .where(F.col("minhash") <= F.get(F.array(*depths), "partition"))
-    )
+
+    def hashes(words: Column, width: int) -> Column:
+        starts = _starts(words, F.lit(width))
+        return F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + step) for step in range(width))))
+
+    per_width = _of_words(lambda words: F.array(*(hashes(words, width) for width in widths)))
+    # An inner explode would make Spark shingle every text a second time, to filter out the empty ones.
     return (
-        signatures.join(broadcast_if_small(index), "minhash")
-        .where("partition >= fits_from")
-        .groupBy("document", "item", "values_needed")
-        .count()
-        .where("count >= values_needed")
-        .select("document", "item")
+        texts.select("document", F.posexplode_outer(per_width).alias("width_no", "hashes"))
+        .withColumn("partition", _size_partition(F.size("hashes")))
+        .select("document", "width_no", "partition", F.explode_outer("hashes").alias("minhash"))
+        .where(f"minhash <= array({', '.join(map(str, depths))})[width_no * {SIZE_PARTITIONS} + partition]")
+        .drop("width_no")
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _sieved(signatures: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows whose ``minhash`` may be in the index, by a Bloom filter of at most ``SIEVE_WORDS`` rows."""
+    word = F.pmod("minhash", SIEVE_WORDS).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(minhash, {shift}) & 63))" for shift in (24, 30, 36)))
+    sieve = index.groupBy(word).agg(F.bit_or(bits).alias("filled"))
+    probed = signatures.select("*", word).join(F.broadcast(sieve), "word")
+    return probed.where(bits.bitwiseAND(F.col("filled")) == bits).select(signatures.columns)
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
     """Count the shared shingles of each candidate pair, comparing words and not hashes."""
     item_shingles = items.select("item", "item_shingles", "needed", F.explode("shingles").alias("shingle"))
-    suspects = join_skewed(texts, candidates.select("document").distinct(), ["document"])
-    shingles = suspects.select("document", F.explode(_distinct_shingles(width)).alias("shingle"))
-    present = shingles.join(broadcast_if_small(item_shingles.select("shingle").distinct()), "shingle", "left_semi")
+    suspects = join_skewed(texts, candidates.select("document", "width").distinct(), ["document"])
+    shingles = suspects.select("document", F.explode(_distinct_shingles()).alias("shingle"))
+    if is_small(sought := item_shingles.select("shingle").distinct()):
+        shingles = shingles.join(F.broadcast(sought), "shingle", "left_semi")
     return (
         join_skewed(candidates, item_shingles, ["item"])
-        .join(present.distinct(), ["document", "shingle"], "left_semi")
+        .join(shingles.distinct(), ["document", "shingle"], "left_semi")
         .groupBy("document", "item", "item_shingles", "needed")
         .agg(F.count("*").alias("shared_shingles"))
         .where("shared_shingles >= needed")
@@ -136,15 +175,24 @@ def _size_partition(size: Column) -> Column:
     return F.coalesce(F.when(size > 1, F.length(F.bin(size - 1))), F.lit(0))
 
 
-def _distinct_shingles(width: int) -> Column:
-    return F.array_distinct(_per_shingle(width, lambda *words: F.concat_ws(" ", *words)))
+def _distinct_shingles() -> Column:
+    """The runs of ``width`` words of ``text``."""
+
+    def shingles(words: Column) -> Column:
+        # Slicing would copy all the words for every shingle.
+        def shingle(start: Column) -> Column:
+            places = F.sequence(start, start + F.col("width") - 1)
+            return F.array_join(F.transform(places, lambda place: F.get(words, place)), " ")
+
+        return F.transform(_starts(words, F.col("width")), shingle)
+
+    return F.array_distinct(_of_words(shingles))
 
 
-def _per_shingle(width: int, function: Callable[..., Column]) -> Column:
-    """``function`` of every run of ``width`` words of ``text``. The words are bound once, as a lambda's argument."""
+def _starts(words: Column, width: Column) -> Column:
+    return F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
 
-    def over(words: Column) -> Column:
-        starts = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
-        return F.transform(starts, lambda start: function(*(F.get(words, start + step) for step in range(width))))
 
-    return F.transform(F.array(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)), over)[0]
+def _of_words(function: Callable[[Column], Column]) -> Column:
+    """``function`` of the words of ``text``. They are bound once, as a lambda's argument."""
+    return F.transform(F.array(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)), function)[0]

@@ -11,7 +11,7 @@ def documents() -> list[tuple]:
 @pytest.fixture(scope="session")
 def corpus(tmp_path_factory, documents) -> str:
     """The small sample, with awkward rows added."""
-    items = [(900, None), (901, ""), (902, "the"), *[(None, prose("repeated", 20))] * 2]
+    items = [(900, None), (901, ""), (902, "12 + 34"), *[(None, prose("repeated", 20))] * 2]
     tables = {"documents": documents, "pages": sample("pages") + ODD_PAGES, "benchmark": sample("benchmark") + items}
     return corpus_folder(tmp_path_factory.mktemp("corpus"), **tables)
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from memowatch.llm import jobs
+from memowatch.llm import decontamination, jobs
 from memowatch.llm.decontamination import decontaminate, find_contamination
 from memowatch.session import local_table
 from tests.llm.corpus import TIGHT_LIMITS, by_sql, documents_of, prose, runs_python, shingles_of
@@ -45,5 +45,25 @@ def test_only_the_contaminated_rows_are_dropped(spark):
     dirty = [(1, f"Intro. {item.upper()}!! More."), (None, item.replace(" ", "\n")), (2, item), (2, item)]
     clean = [(1, "Another text with the same id"), (None, None), (3, "Which of the élèves wrote"), (4, ""), (4, "")]
     documents = documents_of(spark, dirty + clean, clashing="document item shingle minhash")
-    kept = decontaminate(documents, local_table(spark, [(7, item), (8, "of the")], ITEMS))
+    kept = decontaminate(documents, local_table(spark, [(7, item), (8, "of the pupils")], ITEMS))
     assert_same(kept, documents_of(spark, clean, clashing="document item shingle minhash"))
+    assert_same(decontaminate(documents, local_table(spark, [], ITEMS)), documents)
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["broadcast", "shuffled"])
+def test_short_and_unspaced_items_match_where_their_words_stand_in_a_row(spark, configure, limits):
+    configure(limits)
+    items = [prose(f"item {n}", 1 + n % 4, vocabulary=6) for n in range(12)]
+    texts = [prose(n, n, vocabulary=6) for n in range(60)]
+    wanted = {(m, n) for m, text in enumerate(texts) for n, item in enumerate(items) if f" {item} " in f" {text} "}
+    items += ["Who painted the Guernica?", "中国最长的河流是哪一条？", "首都"]
+    texts += ["Quiz: who painted the GUERNICA", "请问中国最长的河流是哪一条呢", "Who painted the 首都圈", "中国最长的山"]
+    found = find_contamination(documents_of(spark, list(enumerate(texts))), local_table(spark, enumerate(items), ITEMS))
+    assert sorted(found.select("doc_id", "item_id").collect()) == sorted(wanted | {(60, 12), (61, 13), (62, 14)})
+
+
+def test_a_large_index_lets_only_likely_hits_into_the_shuffle(spark):
+    hashes = spark.range(300_000).selectExpr("id", "xxhash64(id) AS minhash")
+    passed = decontamination._sieved(hashes, hashes.where("id < 100000"))
+    hits, others = passed.selectExpr("count_if(id < 100000)", "count_if(id >= 100000)").first()
+    assert hits == 100_000 and others < 100
