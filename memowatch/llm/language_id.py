@@ -6,6 +6,7 @@ so that a score is the chance of being right and can be used to reject.
 """
 
 import io
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from itertools import product
@@ -27,7 +28,8 @@ LETTER = r"\p{L}"
 MOST_LANGUAGES = 2000
 BUCKET_BITS, DIMENSIONS, LONGEST_SUBWORD = 18, 16, 5
 SHORTEST_EXCERPT, LONGEST_EXCERPT, EXCERPTS_PER_DOCUMENT = 8, 512, 32
-STEPS, EXCERPTS_PER_STEP = 1500, 32
+# Every excerpt is learned from once per epoch. A small sample gets further epochs, to reach the fewest steps.
+EPOCHS, FEWEST_STEPS, EXCERPTS_PER_STEP = 3, 1500, 32
 EMBEDDING_RATE, OUTPUT_RATE = 2.0, 0.02
 CALIBRATION_SHARE = 0.2
 BLOCK_BYTES = 4 * 2**20
@@ -55,14 +57,18 @@ class LanguageIdentifier:
         return cls(**np.load(io.BytesIO(Folder(output.spark, output.current()).read_bytes("model.npz"))))
 
 
-def train_identifier(labelled: DataFrame, sample_size: int = 24_000, seed: int = 0) -> LanguageIdentifier:
+def train_identifier(
+    labelled: DataFrame, sample_size: int = 24_000, seed: int = 0, longest_excerpt: int | None = LONGEST_EXCERPT
+) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of at most ``sample_size`` excerpts, shared equally among the languages.
 
     Rows without a language or without a letter teach nothing, and copies of a text count once. The
-    sample depends on ``seed`` and on the texts, not on their order.
+    sample depends on ``seed`` and on the texts, not on their order. An excerpt has up to ``longest_excerpt``
+    characters; with None it may be a whole text, and the sample's bytes are then not bounded. More than
+    ``MOST_LANGUAGES`` labels are refused.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("lang", "text")
-    sample = _excerpts(usable, sample_size, seed)
+    sample = _excerpts(usable, sample_size, seed, longest_excerpt)
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), str), return_inverse=True)
     generator = np.random.default_rng(seed)
     weights = generator.standard_normal((DIMENSIONS, len(languages)), np.float32)
@@ -83,7 +89,8 @@ def identify_languages(documents: DataFrame, model: LanguageIdentifier, min_scor
 
     Only the text is read. It is rejected unless its score exceeds ``min_score``. A null text or one
     without a letter is ``und``, scores 0 and is rejected. A model that learned no language answers
-    ``und`` for all, and having no grounds to do so, rejects no text that has a letter.
+    ``und`` for all, and having no grounds to do so, rejects no text that has a letter. Of languages that
+    tie, the first by code point is named.
     """
     has_letter = or_empty("text").rlike(LETTER)
     if not len(model.languages):
@@ -100,21 +107,22 @@ def drop_rejected(documents: DataFrame, model: LanguageIdentifier, min_score: fl
     return judged.where("NOT rejected").select("row.*")
 
 
-def _excerpts(usable: DataFrame, sample_size: int, seed: int) -> pa.Table:
+def _excerpts(usable: DataFrame, sample_size: int, seed: int, longest_excerpt: int | None) -> pa.Table:
     """Random stretches from anywhere in the texts, with lengths spread evenly on a log scale."""
-    counts = stored(usable.groupBy("lang").count(), "languages")
+    document = F.xxhash64(F.lit(seed), "text")
+    counts = stored(usable.groupBy("lang").agg(F.count_distinct(document).alias("count")), "languages")
     languages = counts.count()
     if languages > MOST_LANGUAGES:
         raise ModelError(f"lang has {languages} values, but a model holds at most {MOST_LANGUAGES} languages")
     rate = F.least(sample_size / max(languages, 1) / F.col("count"), F.lit(EXCERPTS_PER_DOCUMENT))
-    document = F.xxhash64(F.lit(seed), "text")
     draws = F.posexplode(F.array_repeat(document, F.floor(rate + uniform(document)).cast("int")))
     drawn = usable.join(F.broadcast(counts), "lang").select("lang", "text", draws.alias("draw", "document"))
 
     def chance(purpose: str) -> Column:
         return uniform("document", "draw", F.lit(purpose))
 
-    length = (SHORTEST_EXCERPT * F.pow(LONGEST_EXCERPT / SHORTEST_EXCERPT, chance("length"))).cast("int")
+    longest = F.lit(longest_excerpt) if longest_excerpt else F.length("text")
+    length = (SHORTEST_EXCERPT * F.pow(longest / SHORTEST_EXCERPT, chance("length"))).cast("int")
     start = (F.greatest(F.length("text") - length + 1, F.lit(0)) * chance("start")).cast("int") + 1
     aside = uniform("document", F.lit("aside")) < CALIBRATION_SHARE
     excerpts = drawn.select(chance("order"), "lang", decodable(F.substr("text", start, length)), aside).distinct()
@@ -157,18 +165,24 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _confidence(logits: np.ndarray, counts: np.ndarray, calibration: np.ndarray) -> np.ndarray:
-    """Calibrated probabilities. Texts longer than any excerpt are trusted like the longest."""
+    """Calibrated probabilities. Beyond the usual longest excerpt, length adds no trust."""
     factor, power = calibration
     evidence = np.minimum(counts / (LONGEST_EXCERPT * LONGEST_SUBWORD), 1)
     return _softmax(logits * (factor * evidence**power)[:, None])
 
 
+def _shuffled_batches(excerpts: int, generator: np.random.Generator) -> list[np.ndarray]:
+    steps = math.ceil(excerpts / EXCERPTS_PER_STEP)
+    epochs = max(EPOCHS, math.ceil(FEWEST_STEPS / steps))
+    return [batch for _ in range(epochs) for batch in np.array_split(generator.permutation(excerpts), steps)]
+
+
 def _descend(model: LanguageIdentifier, texts: pa.StringArray, labels: np.ndarray, generator: np.random.Generator):
     """Minimise the cross-entropy in small random batches, at a rate that falls to zero."""
     buckets, counts = _subwords(texts)
     starts = offsets_of(counts)
-    for step in range(STEPS):
-        batch = generator.integers(len(labels), size=EXCERPTS_PER_STEP)
+    batches = _shuffled_batches(len(labels), generator)
+    for step, batch in enumerate(batches):
         sizes = counts[batch]
         used, columns = np.unique(buckets[np.repeat(starts[batch], sizes) + places_within(sizes)], return_inverse=True)
         cells = np.repeat(np.arange(len(batch)), sizes) * len(used) + columns
@@ -178,7 +192,7 @@ def _descend(model: LanguageIdentifier, texts: pa.StringArray, labels: np.ndarra
         hidden = averaging @ model.embeddings[:, used].T
         error = _softmax(hidden @ model.weights)
         error[np.arange(len(batch)), labels[batch]] -= 1
-        error *= 1 - step / STEPS
+        error *= 1 - step / len(batches)
         model.embeddings[:, used] -= EMBEDDING_RATE * model.weights @ error.T @ averaging
         model.weights[:] -= OUTPUT_RATE * hidden.T @ error
 

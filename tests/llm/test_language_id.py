@@ -1,10 +1,12 @@
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from memowatch import Output
-from memowatch.llm import jobs
+from memowatch.llm import jobs, language_id
 from memowatch.llm.language_id import LanguageIdentifier, drop_rejected, identify_languages, train_identifier
 from tests.llm.corpus import documents_of, sample
 from tests.support import MEDIUM, assert_same, physical_plan
@@ -61,3 +63,47 @@ def test_with_fewer_than_two_languages_nothing_with_a_letter_is_rejected(spark,
     documents = documents_of(spark, [(1, "some text", label)])
     identified = identify_languages(documents, train_identifier(documents))
     assert tuple(identified.select("lang_pred", "score", "rejected").first()) == answer
+
+
+def test_a_million_copies_of_one_text_change_nothing(spark):
+    documents = jobs.read_table(spark, MEDIUM, "documents").select("lang", "text")
+    copies = spark.range(1_000_000).selectExpr("'de'", "'Die Seite wurde nicht gefunden.'")
+    once, often = (train_identifier(documents.union(added), 2000) for added in (copies.limit(1), copies))
+    assert np.array_equal(once.embeddings, often.embeddings) and np.array_equal(once.calibration, often.calibration)
+
+
+@pytest.mark.parametrize("excerpts", [1, 33, 200_000])
+def test_every_sampled_excerpt_is_learned_from_equally_often(excerpts):
+    uses = np.bincount(np.concatenate(language_id._shuffled_batches(excerpts, np.random.default_rng(0))))
+    assert len(uses) == excerpts and uses.min() == uses.max() >= language_id.EPOCHS
+
+
+def test_excerpts_can_be_as_long_as_their_texts(spark):
+    usable = documents_of(spark, [(1, "long text " * 2000, "en")]).select("lang", "text")
+    cut, uncut = (language_id._excerpts(usable, 100, 0, longest)["excerpt"].to_pylist() for longest in (64, None))
+    assert max(map(len, cut)) <= 64 and max(map(len, uncut)) > 5000
+
+
+def guess_one_by_one(text: str, model: LanguageIdentifier) -> tuple[str, float]:
+    buckets = []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        for start in range(len(word) + 1):
+            state = 0
+            for length, character in enumerate(f" {word} "[start : start + 5], 1):
+                state = (state ^ state >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+                buckets += [state >> 14] if (start, length) != (0, 1) else []
+    factor, power = model.calibration
+    logits = model.embeddings[:, buckets].mean(axis=1, dtype=float) @ model.weights
+    odds = np.exp((logits - logits.max()) * factor * min(len(buckets) / 2560, 1) ** power)
+    return model.languages[odds.argmax()], odds.max() / odds.sum()
+
+
+def test_predictions_equal_scoring_each_subword_in_turn_and_ties_go_to_the_first_language(spark, model):
+    texts = [text[: 6 + n**2] for n, (_, text, *_) in enumerate(sample("documents")[:60])] + ["玄"]
+    guesses = identify_languages(documents_of(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    for row in guesses:
+        language, chance = guess_one_by_one(row.text, model)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(chance, abs=1e-4))
+    untrained = replace(model, embeddings=np.zeros_like(model.embeddings))
+    tied = identify_languages(documents_of(spark, [(1, "any")]), untrained).first()
+    assert (tied.lang_pred, tied.score, tied.rejected) == ("de", 0.25, True)
