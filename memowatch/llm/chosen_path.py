@@ -5,14 +5,15 @@ probability equal to their similarity. A bucket that is still too large is split
 1 / threshold fresh positions, so a similar pair expects to stay together on at least one path. Small
 buckets are searched by brute force. Runs are added until the target recall is reached.
 
-The result is a sparse graph that connects all likely pairs, and never a list of those pairs.
+The result is a sparse graph that connects all likely pairs, with the buckets in which they met, and never
+a list of those pairs.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, count
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.errors import MemowatchError
-from memowatch.llm.arrays import places_within
+from memowatch.llm.arrays import offsets_of, places_within
 from memowatch.llm.shingle_sets import MINHASHES
 from memowatch.llm.tables import stored, uniform
 from memowatch.operators.graph import merge_trees
@@ -65,16 +66,48 @@ class Search:
         return math.ceil(math.log((1 - self.recall) / 2, lost)) if lost else 1
 
 
-def likely_links(sets: DataFrame, search: Search) -> DataFrame:
-    """Edges ``a`` and ``b`` that connect the likely pairs of ``sets``, a stored table with the ``SET_COLUMNS``."""
+@dataclass(frozen=True)
+class Candidates:
+    """What a search found."""
+
+    edges: DataFrame
+    """``a`` and ``b``, which connect the likely pairs."""
+    buckets: DataFrame
+    """The ``set_key`` and ``sketch`` of the members of each small bucket, by ``path``."""
+    crowds: DataFrame
+    """The ``set_key`` of each set within reach of a dense bucket's pivot, by ``pivot_key``."""
+    radius: int
+
+    def sides_met(self, placed: DataFrame) -> DataFrame:
+        """Each ``set_key`` once for every side that it is ``facing``: one that holds a likely partner of it.
+
+        ``placed`` is a stored table of sets with their ``neighbourhood`` and ``side``. Two sets that are
+        both ``central`` need not meet.
+        """
+        members = self.buckets.join(placed, "set_key").groupBy("path", "neighbourhood")
+        gathered = members.agg(F.collect_list(F.struct("set_key", "sketch", "side", "central")).alias("members"))
+        in_buckets = gathered.mapInArrow(partial(_sides_nearby, radius=self.radius), "set_key binary, facing bigint")
+
+        crowded = stored(self.crowds.join(placed, "set_key"), "crowds")
+        present = crowded.selectExpr("pivot_key", "central", "side AS facing").distinct()
+        seeking = crowded.withColumn("central", F.expr("explode(IF(central, array(false), array(false, true)))"))
+        in_crowds = join_skewed(seeking, present, ["pivot_key", "central"]).select("set_key", "facing")
+        return in_buckets.union(in_crowds).distinct()
+
+
+def find_candidates(sets: DataFrame, search: Search) -> Candidates:
+    """Search ``sets``, a stored table with the ``SET_COLUMNS``."""
     buckets, edges, done, depth = [], [], 0, 3
     while done < (needed := search.runs(depth)):
         runs = sets.select(*SET_COLUMNS, F.explode(F.sequence(F.lit(done), F.lit(needed - 1))).alias("path"))
         depth, done = max(depth, _descend(runs, search, buckets, edges)), needed
     members = reduce(DataFrame.union, buckets).join(sets.select("set_key", "sketch"), "set_key")
     gathered = members.groupBy("path").agg(F.collect_list(F.struct("set_key", "sketch")).alias("members"))
+    gathered = stored(gathered, "small-buckets")
+    crowds = reduce(DataFrame.union, edges, sets.selectExpr("set_key", "set_key AS pivot_key").limit(0))
     found = gathered.mapInArrow(partial(_brute_force, radius=search.radius), "a binary, b binary")
-    return stored(reduce(DataFrame.union, edges, found).where("a <> b").distinct(), "likely-links")
+    links = stored(found.union(crowds).where("a <> b").distinct(), "likely-links")
+    return Candidates(links, gathered.select("path", F.inline("members")), crowds, search.radius)
 
 
 def _descend(rows: DataFrame, search: Search, buckets: list, edges: list) -> int:
@@ -143,3 +176,20 @@ def _brute_force(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.
             near = apart[np.count_nonzero(sketches[apart] != sketches[apart - gap], axis=1) <= radius]
             root = merge_trees(root, nodes[near], nodes[near - gap])
         yield pa.record_batch({"a": keys.dictionary, "b": keys.dictionary.take(root)})
+
+
+def _sides_nearby(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """For each set of a bucket, the distinct sides of the other members that lie within ``radius``."""
+    for batch in filter(len, batches):
+        members, found = batch["members"].flatten(), []
+        sketches, sides = _as_matrix(members.field("sketch")), members.field("side").to_numpy()
+        is_central, width = members.field("central").to_numpy(zero_copy_only=False), sides.max() + 1
+        for start, end in pairwise(offsets_of(batch["members"].value_lengths().to_numpy())):
+            own, near = sketches[start:end], np.zeros((end - start,) * 2, bool)
+            for outer in np.flatnonzero(~is_central[start:end]):
+                near[outer] = np.count_nonzero(own != own[outer], axis=1) <= radius
+            np.fill_diagonal(near, False)
+            sets, partners = np.nonzero(near | near.T)
+            found.append(np.unique((start + sets) * width + sides[start + partners]))
+        sets, facing = np.divmod(np.concatenate(found), width)
+        yield pa.record_batch({"set_key": members.field("set_key").take(sets), "facing": facing})

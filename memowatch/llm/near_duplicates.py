@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.llm.arrays import in_blocks
-from memowatch.llm.chosen_path import Search, likely_links
+from memowatch.llm.chosen_path import Search, find_candidates
 from memowatch.llm.neighbourhoods import verified_links
 from memowatch.llm.shingle_sets import BLOCK_BYTES, MINHASHES, ShingleSets
 from memowatch.llm.tables import decodable, keep_marked, row_key, stored
@@ -54,11 +54,12 @@ def _classified(documents: DataFrame, search: Search) -> DataFrame:
     )
     sets = stored(sets, "shingle-sets")
 
-    neighbourhoods = connected_components(likely_links(sets, search)).toDF("set_key", "neighbourhood")
+    candidates = find_candidates(sets, search)
+    neighbourhoods = connected_components(candidates.edges).toDF("set_key", "neighbourhood")
     members = sets.join(broadcast_if_small(neighbourhoods), "set_key")
     members = members.select("first.row_key", "set_key", "copies", "bytes", "neighbourhood")
     members = join_skewed(texts, stored(members, "neighbourhoods"), ["row_key"]).drop("row_key")
-    verified = verified_links(stored(members, "neighbour-texts"), search)
+    verified = verified_links(stored(members, "neighbour-texts"), candidates, search)
 
     return join_skewed(rows, _classes(sets, verified), ["set_key"], "left").selectExpr(
         "row_key",

@@ -1,10 +1,12 @@
 """Exact links within *neighbourhoods*: groups of shingle sets that are likely to be similar.
 
 Sets are compared in tiles of bounded size, which return counts and a spanning forest, so pairs never
-become rows. A small neighbourhood is one tile. A large one is usually many edits of one text, and is
+become rows. A small neighbourhood is one tile. A large one is often many edits of one text, and is
 first measured against its *core*, the shingles that most of its sets have. Sets close to the core are
 *central*: any two of them provably reach the threshold, so their links are counted without comparing
-them. Only pairs with a set that is not central go into tiles.
+them. For the other links the sets are dealt into *sides*, and a tile belongs to two sides. A set goes
+only to the tiles of the sides in which the search met a likely partner of it. A long chain of revisions
+thus costs a few tile places per set, however long it is.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from memowatch.functions.fragments import aggregate
 from memowatch.llm.arrays import in_blocks, offsets_of
-from memowatch.llm.chosen_path import Search
+from memowatch.llm.chosen_path import Candidates, Search
 from memowatch.llm.shingle_sets import BLOCK_BYTES, ShingleSets
 from memowatch.llm.tables import stored
 from memowatch.operators.graph import merge_trees
@@ -31,7 +33,7 @@ GROUP = ["neighbourhood"]
 MEMBER = ["set_key", "copies", "side", "facing", "text"]
 
 
-def verified_links(members: DataFrame, search: Search) -> DataFrame:
+def verified_links(members: DataFrame, candidates: Candidates, search: Search) -> DataFrame:
     """Rows of ``set_key``, ``links`` and ``root``, for a stored table of the sets in neighbourhoods.
 
     ``members`` has ``neighbourhood``, ``set_key``, the set's number of ``copies``, and a ``text`` with its
@@ -54,12 +56,13 @@ def verified_links(members: DataFrame, search: Search) -> DataFrame:
     }
     placed = join_skewed(measured, stored(aggregate(measured, GROUP, totals), "group-totals"), GROUP)
     counted = placed.where("central").selectExpr("set_key", "root", "central_copies - copies AS links")
-    tiled = placed.where("outer_sides > 0").selectExpr(
-        *members.columns,
-        "IF(central, outer_sides + pmod(hash(set_key), central_sides), pmod(hash(set_key), outer_sides)) AS side",
-        "explode(sequence(0L, outer_sides + IF(central, 0, central_sides) - 1)) AS facing",
-    )
-    return stored(_compared(small.unionByName(tiled), search).union(counted.where("links > 0")), "links")
+    side = "IF(central, outer_sides + pmod(hash(set_key), central_sides), pmod(hash(set_key), outer_sides)) AS side"
+    sides = stored(placed.where("outer_sides > 0").selectExpr(*GROUP, "set_key", "central", side), "sides")
+    tiled = small
+    if not sides.isEmpty():
+        places = candidates.sides_met(sides).join(sides.select("set_key", "side"), "set_key")
+        tiled = small.unionByName(measured.drop("central").join(places, "set_key"))
+    return stored(_compared(tiled, search).union(counted.where("links > 0")), "links")
 
 
 def _against_cores(members: DataFrame, search: Search) -> DataFrame:

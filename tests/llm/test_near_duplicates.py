@@ -63,6 +63,17 @@ def test_a_crowd_of_light_edits_is_counted_without_comparing_its_pairs(spark, mo
     assert [members.count() for members in tiled] == [0]
 
 
+def test_a_long_chain_of_revisions_sends_each_text_to_a_few_tiles(spark, monkeypatch):
+    tiled, compared = [], neighbourhoods._compared
+    monkeypatch.setattr(neighbourhoods, "_compared", lambda rows, search: tiled.append(rows) or compared(rows, search))
+    words, length = prose("chain", 40_000).split(), 4000
+    rows = [(n, " ".join(words[8 * n : 8 * n + 100])) for n in range(length)]
+    wanted = Counter((n, 0, length, 1 if n in (0, length - 1) else 2) for n in range(length))
+    assert counted(similarity_classes(documents_of(spark, rows), Search(bucket_sets=40))) == wanted
+    # The chain fills a hundred sides, and each text is likely to resemble only two others on either hand.
+    assert tiled[0].count() < 4.5 * length
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
     at = [prose(f"at {n}", words) for n in range(500) for words in (104, 84)]
     below = [prose(f"below {n}", words) for n in range(100) for words in (104, 83)]
