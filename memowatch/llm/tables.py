@@ -10,31 +10,25 @@ from pyspark.sql import functions as F
 from memowatch.functions.text import or_empty
 from memowatch.operators.skew import join_skewed
 from memowatch.session import defaults_applied, new_folder
-from memowatch.sources.storage import Folder
+from memowatch.sources.storage import ScratchFolder
 
 # Small row groups, checked from the first row on, keep readers' memory bounded when rows hold megabytes.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_INTERMEDIATES: ContextVar[list[ScratchFolder]] = ContextVar("intermediates")
 
-class _TableFolder(Folder):
-    """A folder that is new and has a random name, so that removing it can destroy nothing else."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        super().__init__(spark, new_folder(spark, name))
-
-    def remove(self) -> None:
-        self._files.delete(self._path_class(self.path), True)
-
-
-_INTERMEDIATES: ContextVar[list[_TableFolder]] = ContextVar("intermediates")
+def intermediate_folder(spark: SparkSession, name: str) -> ScratchFolder:
+    """A new place in the shared folder, which an enclosing :func:`stored_result` removes."""
+    folder = ScratchFolder(spark, name)
+    _INTERMEDIATES.get([]).append(folder)
+    return folder
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Unlike a checkpoint, the table can be read by column."""
-    folder = _TableFolder(rows.sparkSession, name)
-    _INTERMEDIATES.get([]).append(folder)
-    return stored_at(rows, folder.path)
+    return stored_at(rows, intermediate_folder(rows.sparkSession, name).path)
 
 
 def stored_result(step: Callable[[], DataFrame], name: str) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from memowatch.functions.text import or_empty
 from memowatch.llm import files
 from memowatch.llm.arrays import in_blocks
-from memowatch.llm.tables import decodable, join_on, stored
+from memowatch.llm.lookups import look_up
+from memowatch.llm.tables import decodable, stored
 from memowatch.llm.warc_format import FIELDS, format_record, parse_records
 from memowatch.sources.storage import Folder, Output
 
@@ -69,7 +70,7 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     originals = _originals(captures).where(f"captures > 1 AND original.payload_bytes >= {int(min_bytes)}")
     names = ["record_id", "url", "date"]
     table = originals.select("payload_digest", *(F.col(f"original.{name}").alias(f"first_{name}") for name in names))
-    joined = join_on(records, F.col("payload_digest"), stored(table, "originals"), "left")
+    joined = look_up(records, F.col("payload_digest"), stored(table, "originals"))
     repeats = F.expr("record_type IN ('response', 'revisit') AND record_id <> first_record_id")
     changes = {f"original_{name}": F.col(f"first_{name}") for name in names} | {
         "record_type": F.lit("revisit"),
@@ -88,7 +89,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     table = _originals(records).where("captures > 1").selectExpr(
         "payload_digest", "original.page_id AS refers_to", "original.payload_bytes AS original_bytes"
     )
-    joined = join_on(records, F.col("payload_digest"), stored(table, "originals"), "left")
+    joined = look_up(records, F.col("payload_digest"), stored(table, "originals"))
     return joined.withColumns(
         {
             "refers_to": F.expr("IF(record_type = 'revisit', refers_to, NULL)"),

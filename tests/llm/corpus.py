@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts, ids and addresses here are made up."""
 
+import io
 import random
 import re
 import string
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -92,3 +94,10 @@ def by_sql(folder: str, job: str) -> pa.Table:
 
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|InArrow", physical_plan(rows)))
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that enter an exchange of the plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput.*", printed.getvalue()))))

@@ -11,7 +11,7 @@ from memowatch import Output
 from memowatch.llm import jobs, warc
 from memowatch.llm.warc_format import parse_records, sha1_base32
 from memowatch.session import local_table
-from tests.llm.corpus import PAGES, TIGHT_LIMITS, by_sql
+from tests.llm.corpus import PAGES, TIGHT_LIMITS, by_sql, shuffled_columns
 from tests.support import assert_same
 
 
@@ -43,6 +43,13 @@ def test_the_archives_hold_what_grouping_the_pages_says(spark, configure, corpus
     assert_same(jobs.archive_pages(spark, corpus), by_sql(corpus, "archive_pages"))
 
 
+def test_payloads_are_not_shuffled_when_the_originals_are_too_many_to_broadcast(spark, configure, corpus):
+    configure(TIGHT_LIMITS)
+    records = warc.response_records(jobs.read_table(spark, corpus, "pages"))
+    assert "payload" in shuffled_columns(records.repartition("url"))
+    assert not shuffled_columns(warc.deduplicate(records))
+
+
 def test_files_follow_the_standard_and_store_a_payload_once(spark, tmp_path):
     pages = local_table(spark, [(2, "http://b.test/", "é\r\n\r\nx"), (1, "http://a.test/", "é\r\n\r\nx")], PAGES)
     records = warc.response_records(pages.withColumn("payload", pages.url), datetime(2024, 2, 1, tzinfo=UTC))
