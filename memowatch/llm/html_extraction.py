@@ -2,7 +2,9 @@
 
 Alone, a page can mislead: its comments may be longer than its article. So each page scores its
 containers and votes for the best one's generalised path of tags and classes, Spark counts the votes
-per host, and every page is read again along its host's winning paths. Only votes are shuffled.
+per host, and every page is read again along its host's winning paths. Pages also vote on the doubtful
+blocks in their content, such as lists of links: one that recurs word for word beside different articles is
+part of the template. Only votes and hosts are shuffled, never a page.
 """
 
 from collections import defaultdict
@@ -10,6 +12,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,8 @@ from memowatch.llm.html_outline import (
     Outline,
     outline,
 )
-from memowatch.llm.tables import decodable, join_on, stored
+from memowatch.llm.lookups import look_up
+from memowatch.llm.tables import decodable, stored
 from memowatch.llm.url_filter import url_host
 from memowatch.operators.skew import join_skewed
 
@@ -33,24 +37,31 @@ INHERITED = 0.6
 PART_OF_THE_TEXT = {"dl", "figure", "ol", "table", "ul"}
 BOOSTS = {"article": 3.0, "main": 1.5}
 NAME_BOOST = 1.5
+HEADED = {"article", "main", "section"}
 # Articles have a title, and the comments or teasers that rival them do not.
 TITLE_BOOST = 2.0
+# Two articles may well list the same links, so it takes more pages to make a block part of the template.
+PAGES_TO_RECUR = 3
+BALLOT = pa.struct({"paths": pa.list_(pa.int64()), "article": pa.int64()})
 
 
 def winning_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
     """Per ``host``, the hashes of each ``path`` that has at least ``min_share`` of its pages' ``votes``.
 
     A page votes for its container's generalised path and for the exact one, which wins too where digits
-    belong to the template. So a host has at most 2 / ``min_share`` winners, however many pages it has.
+    belong to the template. So a host has at most 2 / ``min_share`` winning paths, however many pages it has.
+    Negative hashes are recurring blocks, at most 1 / ``min_share`` times as many as a page has doubtful ones.
     Pages without a host or without text do not vote.
     """
-    vote = F.arrow_udf(_votes, "array<bigint>")
+    vote = F.arrow_udf(_votes, "paths array<bigint>, article bigint")
     hosted = pages.select(url_host("url").alias("host"), "html").where("host <> ''")
-    ballots = hosted.select("host", F.posexplode_outer(vote(decodable("html"))).alias("choice", "path"))
-    counted = aggregate(ballots, ["host", "path"], {"votes": "count(path)", "voters": "count_if(choice = 0)"})
-    counted = stored(counted, "path-votes")
+    ballots = hosted.select("host", vote(decodable("html")).alias("ballot"))
+    choices = ballots.selectExpr("host", "ballot.article", "posexplode_outer(ballot.paths) AS (choice, path)")
+    tallies = {"votes": "count(path)", "voters": "count_if(choice = 0)", "is_shared": "min(article) < max(article)"}
+    counted = stored(aggregate(choices, ["host", "path"], tallies), "path-votes")
     totals = aggregate(counted, ["host"], {"voters": "sum(voters)"})
-    contenders = join_skewed(counted.where(F.col("votes") >= max(min_votes, 1)).drop("voters"), totals, ["host"])
+    eligible = counted.where(f"votes >= {max(min_votes, 1)} AND (path >= 0 OR is_shared AND votes >= {PAGES_TO_RECUR})")
+    contenders = join_skewed(eligible.select("host", "path", "votes"), totals, ["host"])
     return contenders.where(F.col("votes") >= min_share * F.col("voters"))
 
 
@@ -58,32 +69,51 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """Every row with the ``text`` of its article: blocks in page order, joined by line breaks.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
-    Character references are decoded, and white space within a block becomes one space. A page that has
-    none of its host's ``winners`` (by default, those of ``pages``) uses its own best container. Null
-    html, or a page without an article, gives an empty text.
+    Character references are decoded, and white space within a block becomes one space. A page uses the
+    best-scoring of its containers that are among its host's ``winners`` (by default, those of ``pages``),
+    so tied votes decide nothing; if none holds text, it uses its own best. Of containers with equal
+    scores the later one wins. Null html, or a page without an article, gives an empty text.
     """
     winners = winning_paths(pages) if winners is None else winners
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)["path"].cast("array<string>")
-    per_host = stored(winners.groupBy("host").agg(F.array_join(ranked, " ").alias("text")), "winning-paths")
-    guided = join_on(pages, url_host("url"), per_host, "left")
+    listed = F.sort_array(F.collect_list("path")).cast("array<string>")
+    per_host = stored(winners.groupBy("host").agg(F.array_join(listed, " ").alias("text")), "winning-paths")
+    guided = look_up(pages, url_host("url"), per_host)
     return guided.withColumn("text", F.arrow_udf(_texts, "string")(decodable("html"), or_empty("text")))
 
 
 def _votes(pages: pa.Array) -> pa.Array:
-    votes = []
-    for page in pages:
-        best = _best(_scores(outline(page.as_py())))
-        votes.append(list({best.path, best.exact_path}) if best else [])
-    return pa.array(votes, pa.list_(pa.int64()))
+    return pa.array([_ballot(outline(page.as_py())) for page in pages], BALLOT)
+
+
+def _ballot(page: Outline) -> dict:
+    """The ``paths`` that a page votes for; with doubtful blocks, also a hash that tells its ``article`` from others."""
+    if not (best := _best(_scores(page))):
+        return {"paths": []}
+    blocks = set(_doubtful_blocks(page).values())
+    article = xxhash.xxh32_intdigest(_text(page, {best}).encode()) if blocks else None
+    return {"paths": [*{best.path, best.exact_path}, *blocks], "article": article}
+
+
+def _doubtful_blocks(page: Outline) -> dict[Element, int]:
+    """A negative hash of each one's words."""
+    words = defaultdict(list)
+    for element, text in filter(None, page.pieces):
+        if element.doubtful and not text.isspace():
+            words[element.doubtful] += text.split()
+    return {block: ~(xxhash.xxh64_intdigest(" ".join(own).encode(), block.size) >> 1) for block, own in words.items()}
 
 
 def _texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
-    texts = []
-    for page, winners in zip(pages, paths, strict=True):
-        parsed = outline(page.as_py())
-        chosen = _chosen(_scores(parsed), [int(path) for path in winners.as_py().split()])
-        texts.append(_text(parsed, chosen | _title_above(parsed, chosen)) if chosen else "")
-    return pa.array(texts, pa.string())
+    winners = ({int(path) for path in listed.split()} for listed in paths.to_pylist())
+    return pa.array(map(_main_text, (page.as_py() for page in pages), winners), pa.string())
+
+
+def _main_text(html: str, winners: set[int]) -> str:
+    page = outline(html)
+    for block, digest in _doubtful_blocks(page).items():
+        block.furniture |= digest in winners
+    chosen = _chosen(_scores(page), winners)
+    return _text(page, chosen | _title_above(page, chosen)) if chosen else ""
 
 
 def _scores(page: Outline) -> dict[Element, float]:
@@ -126,18 +156,19 @@ def _best(scores: dict[Element, float]) -> Element | None:
     return next(articles, best) if scores[best] else None
 
 
-def _chosen(scores: dict[Element, float], winners: list[int]) -> set[Element]:
-    """The containers on the first winning path that the page has.
+def _chosen(scores: dict[Element, float], winners: set[int]) -> set[Element]:
+    """The best-scoring container on any winning path, where an exact path goes before its generalisation.
 
     Containers that share a class are parts of one article. Bare tags have only their place in common,
-    so of those the best is taken.
+    so of those the best is taken alone.
     """
-    support = {path: len(winners) - place for place, path in enumerate(winners)}
-    for path in winners:
-        if matches := [element for element in scores if path in (element.path, element.exact_path)]:
-            best = max(matches, key=lambda element: (support.get(element.exact_path, 0), scores[element]))
-            return {best} if best.step == best.tag else {e for e in matches if e.exact_path == best.exact_path}
-    return {_best(scores)} - {None}
+    exact = {element.path for element, score in scores.items() if score and element.exact_path in winners}
+    general = winners - exact
+    matches = [e for e, score in scores.items() if score and (e.exact_path in winners or e.path in general)]
+    if not matches:
+        return {_best(scores)} - {None}
+    best = max(matches, key=scores.get)
+    return {best} if best.step == best.tag else {match for match in scores if match.exact_path == best.exact_path}
 
 
 def _title_above(page: Outline, chosen: set[Element]) -> set[Element]:
@@ -156,7 +187,7 @@ def _title_above(page: Outline, chosen: set[Element]) -> set[Element]:
 
 
 def _readable(page: Outline, tops: set[Element]) -> set[Element]:
-    """All below ``tops`` but the furniture. An article's own header is furniture too, except for its headings."""
+    """All below ``tops`` but the furniture. A header within an article is furniture too, except for its headings."""
     clean, in_header = set(), set()
     for element in page.elements:
         if element in tops or (element.parent in clean and not element.furniture):
@@ -171,7 +202,7 @@ def _readable(page: Outline, tops: set[Element]) -> set[Element]:
 def _heads_article(element: Element) -> bool:
     around = element.parent.container
     is_header = element.tag == "header" or element.words & FURNITURE_WORDS == {"header"}
-    return is_header and (around.tag in BOOSTS or not ARTICLE_WORDS.isdisjoint(element.words | around.words))
+    return is_header and (element.parent.in_article or around.tag in HEADED or bool(element.words & ARTICLE_WORDS))
 
 
 def _text(page: Outline, tops: set[Element]) -> str:

@@ -22,13 +22,22 @@ ENDS_SIBLING["tr"] = {"td", "th", "tr"}
 FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
 FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply respond share sharing
+    comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond share sharing
     sidebar signup social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
 CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
-DISCUSSION_WORDS = {"comment", "comments", "replies", "reply"}
+DISCUSSION_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
+# Words of a name that say where a thing is or how it is boxed, and not what it is.
+WRAPPER_WORDS = set("container content layout main page site wrap wrapper".split())
+LAYOUT_WORDS = (WRAPPER_WORDS | ARTICLE_WORDS).union(
+    """area articles bar block body bottom box button buttons form icons inline inner item items left link links list
+    panel posts primary reader right secondary section slot stories text thread top unit user""".split()
+)
+# Tags whose names only style their text: code with all inside it, and the parts of a table in the content.
+CODE = {"code", "kbd", "pre", "samp"}
+TABLE_PARTS = set("caption tbody td tfoot th thead tr".split())
 
 MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -56,8 +65,15 @@ class Element:
     """A hash of the steps of the containers from the top of the page down to it."""
     path: int = 0
     """The same, generalised by leaving out digits, which often number the page."""
-    words: frozenset = frozenset()
+    words: set = field(default_factory=set)
+    named_furniture: bool = False
+    """Whether a name says that it is furniture, as ad-slot does, and does not just mention some, like related-work."""
     furniture: bool = False
+    doubtful: "Element | None" = field(default=None, repr=False)
+    """The block around it, if any, that lies in the content and is furniture only if other pages repeat it."""
+    in_article: bool = False
+    in_content: bool = False
+    in_code: bool = False
     hidden: bool = False
     size: int = 0
     link_size: int = 0
@@ -129,8 +145,10 @@ def _element(tag: str, source: str, parent: Element) -> Element:
         # The id of a heading or a paragraph is an anchor, made from what it says.
         names += [f"#{attributes['id']}"] if "id" in attributes and tag in CONTAINERS else []
         element.step += "".join(names)
-        label = " ".join([*names, attributes.get("role", ""), attributes.get("itemprop", "")])
-        element.words = frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label))
+        for name in filter(None, [*names, attributes.get("role"), attributes.get("itemprop")]):
+            words, says_furniture = _read_name(name)
+            element.words.update(words)
+            element.named_furniture |= says_furniture
         element.hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "").lower()))
     if tag in CONTAINERS:
         element.container, step = element, element.step.encode()
@@ -139,19 +157,61 @@ def _element(tag: str, source: str, parent: Element) -> Element:
     return element
 
 
+def _read_name(name: str) -> tuple[list[str], bool]:
+    """The words of a name, and whether it names furniture.
+
+    A class is what its last telling word says. An id may be made from a heading, so all of them must agree.
+    """
+    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+    telling = [word for word in words if word not in LAYOUT_WORDS]
+    return words, bool(telling) and FURNITURE_WORDS.issuperset(telling if name.startswith("#") else telling[-1:])
+
+
 def _mark_furniture(elements: list[Element]) -> None:
-    """Decide what is furniture, which needs the sizes and landmarks of all that lies inside an element."""
+    """Decide what is furniture, which needs the sizes and landmarks of all that lies inside an element.
+
+    Outside the content, a mention of furniture or a run of links is enough. Inside, it takes both.
+    """
     for element in reversed(elements[1:]):
         parent = element.parent
         parent.size += element.size
         parent.link_size += element.link_size
         parent.links += element.links + (element.tag == "a")
         parent.landmarks |= element.landmarks | ({element.tag} & {"main", "article", "h1"})
+        parent.in_content |= element.tag == "h1" and parent is not elements[0]
     for element in elements[1:]:
-        named = bool(element.words & FURNITURE_WORDS) and element.tag != "main"
-        is_menu = element.tag in CONTAINERS and element.links >= 3 and element.link_size >= 0.7 * element.size
+        parent, words = element.parent, element.words
+        element.in_code = parent.in_code or element.tag in CODE
+        is_exempt = element.in_code or element.tag == "main" or (parent.in_content and element.tag in TABLE_PARTS)
+        named, mentions = element.named_furniture and not is_exempt, bool(words & FURNITURE_WORDS) and not is_exempt
+        is_linked = element.links > 0 and element.link_size >= 0.7 * element.size
+        is_link_list = is_linked and element.links >= 3 and element.tag in CONTAINERS
+        is_article = not named and (element.tag == "article" or bool(words & ARTICLE_WORDS))
+        element.in_article = parent.in_article or is_article
+        if parent.in_content or element.in_article or element.tag == "main":
+            suspect = named or (mentions and is_linked and element.tag in CONTAINERS)
+            is_doubtful = is_link_list or (mentions and parent.in_content and element.tag in BREAKS)
+            element.doubtful = element if is_doubtful else parent.doubtful
+        else:
+            suspect = mentions or is_link_list
+        element.in_content |= parent.in_content or element.tag in ("article", "main") or bool(words & CONTENT_WORDS)
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it makes room for.
-        landmarks = element.landmarks - ({"article"} if element.words & DISCUSSION_WORDS else set())
-        wraps_page = bool(landmarks) and 2 * element.size > elements[0].size
-        suspect = (named or is_menu or element.tag == "form") and not wraps_page
-        element.furniture = element.hidden or suspect or element.tag in FURNITURE_TAGS - {"form"}
+        landmarks = element.landmarks - ({"article"} if words & DISCUSSION_WORDS else set())
+        wraps_page = "main" in landmarks or (bool(landmarks) and 2 * element.size > elements[0].size)
+        is_suspect = (suspect or element.tag == "form") and not wraps_page
+        element.furniture = element.hidden or is_suspect or (element.tag in FURNITURE_TAGS and element.tag != "form")
+    _unwrap_article(elements)
+
+
+def _unwrap_article(elements: list[Element]) -> None:
+    """If every article lies in a wrapper that was taken for furniture, clear those around the largest one."""
+    wrappers, articles = {elements[0]: 0}, []
+    for element in elements[1:]:
+        only_named = not (element.hidden or element.tag in FURNITURE_TAGS or element.words & DISCUSSION_WORDS)
+        if element.parent in wrappers and (not element.furniture or (only_named and element.words & WRAPPER_WORDS)):
+            wrappers[element] = wrappers[element.parent] + element.furniture
+            articles += [element] if element.in_article and not element.parent.in_article else []
+    if articles and all(map(wrappers.get, articles)):
+        around = max(articles, key=lambda article: article.size)
+        while around := around.parent:
+            around.furniture = False

@@ -1,18 +1,38 @@
 import html
 import re
+from collections import Counter
 
 import pytest
 
-from memowatch.llm import jobs
+from memowatch.llm import html_extraction, jobs, lookups
 from memowatch.llm.html_extraction import extract_main_text, winning_paths
+from memowatch.llm.html_outline import outline
+from memowatch.llm.tables import stored
 from memowatch.session import local_table
-from tests.llm.corpus import ODD_PAGES, PAGES, TIGHT_LIMITS, prose, sample
+from tests.llm.corpus import ODD_PAGES, PAGES, TIGHT_LIMITS, prose, sample, shuffled_columns
 
 # All pages here are made up for the test.
 A, B, C = (prose(name, 40) for name in "abc")
 FURNITURE = f"""<header><h1><a href="/">Site</a></h1><p>Tagline</p></header><div id="cookieBar">{C}</div>
     <div class="x1"><a href=a>One</a> | <a href=b>Two</a> | <a href=c>Three</a></div><aside>{C}</aside>"""
+POST = f'<article class="post comments-open"><h2>T</h2><p>{A}</p></article>'
+NAMES = "<ul><li><a href=a>Ada</a><li><a href=b>Bo</a><li><a href=c>Cy</a></ul>"
+# Parts of an article that look like furniture, and what is left of them.
+INSIDE = {
+    "<section id=related-work><h2>Related work</h2>Much.</section>": "\nRelated work\nMuch.",
+    "<section id=social-impact>Some.</section><section id=public-comments>Few.</section>": "\nSome.\nFew.",
+    "<table><tr class=header><th>Year<th>Sum</table>": "\nYear\nSum",
+    "<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>": "\nx = 1 # one",
+    "<section><header><h2>Part</h2></header>More.</section>": "\nPart\nMore.",
+    NAMES: "\nAda\nBo\nCy",
+    f"<div id=disqus_thread>{C}</div><div class='comment-list'>{C}</div><div class=gpt-ad-2>{C}</div>": "",
+    f"<div class=related-reading>{NAMES}</div><nav>{NAMES}</nav>": "",
+}
 CASES = {
+    FURNITURE + POST: f"T\n{A}",
+    f"{FURNITURE}<div class=content-sidebar-wrap>{POST}<div class=sidebar>{B[:20]}</div></div>": f"T\n{A}",
+    f"{FURNITURE}<div class=sidebar>{POST}</div>": "",
+    **{f"{FURNITURE}<article><p>{A}</p>{part}</article>": A + text for part, text in INSIDE.items()},
     f"{FURNITURE}<main><article><h1>T</h1><p>{A}</p></article><div id=comments><p>{C * 9}</p></div></main>": f"T\n{A}",
     f"{FURNITURE}<div><h1>T</h1><div class=text><p>{A}<p>{B}</div></div><footer>{C}": f"T\n{A}\n{B}",
     f"<div id=main><header class=main-header><h1>Site</h1></header><div>{A * 9}</div><div>Since 1990</div>": A * 9,
@@ -75,3 +95,37 @@ def test_a_hosts_vote_corrects_the_pages_that_mislead(spark, configure, limits):
     wanted = {0: prose(0, 5), 8: A} | {n: prose(n, 200) for n in range(1, 8)}
     assert all(row.text == wanted[row.page_id] for row in extract_main_text(pages, winners).collect())
     assert extract_main_text(pages, winners.limit(0)).where("page_id = 0").first().text == prose(-1, 300)
+
+
+def texts_of(spark, pages: list[str]) -> list[str]:
+    rows = local_table(spark, [(n, f"https://site.test/{n}", page) for n, page in enumerate(pages)], PAGES)
+    return [row.text for row in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_a_host_with_two_templates_gives_both_articles(spark):
+    usual = [f"<div class=one>{prose(n, 50)}</div>" for n in range(6)]
+    others = [f"<div class=one>{'Teaser' * (n % 2)}</div><div class=two>{prose(n, 50)}</div>" for n in range(6, 10)]
+    rare = [f"<div class=one> </div><div class=three>{prose(10, 50)}</div>"]
+    assert texts_of(spark, usual + others + rare) == [prose(n, 50) for n in range(11)]
+
+
+def test_links_that_recur_beside_different_articles_are_a_menu(spark):
+    pages = [f"<article><p>{prose(n, 50)}</p>{NAMES}{NAMES.replace('Bo', str(n))}</article>" for n in range(4)]
+    assert texts_of(spark, pages + pages[:1] * 5) == [f"{prose(n, 50)}\nAda\n{n}\nCy" for n in [0, 1, 2, 3] + [0] * 5]
+
+
+def test_the_vote_equals_counting_ballots_in_memory_and_shuffles_no_page(spark, configure, monkeypatch):
+    configure(TIGHT_LIMITS)
+    monkeypatch.setattr(lookups, "ROWS_PER_STRETCH", 7)
+    boxes = "".join(f"<div class={name}>{{}}</div>" for name in ("a1", "a2", "b", "c"))
+    pages = [(f"h{n % 9}", boxes.format(*(prose(n, 1 + (n * k % 11) ** 3) for k in range(1, 5)))) for n in range(80)]
+    ballots = [(host, html_extraction._ballot(outline(page))["paths"]) for host, page in pages]
+    votes = Counter((host, path) for host, paths in ballots for path in paths)
+    voters = Counter(host for host, _ in pages)
+    won = {(host, path) for (host, path), count in votes.items() if count >= max(2, 0.2 * voters[host])}
+
+    rows = stored(local_table(spark, [(n, f"http://{host}", page) for n, (host, page) in enumerate(pages)], PAGES), "p")
+    assert {(row.host, row.path) for row in winning_paths(rows).collect()} == won
+    extracted = extract_main_text(rows)
+    wanted = [html_extraction._main_text(page, {path for own, path in won if own == host}) for host, page in pages]
+    assert not shuffled_columns(extracted) and [row.text for row in sorted(extracted.collect())] == wanted
