@@ -61,7 +61,10 @@ def language_model_scores(spark: SparkSession, folder: str, output: str | None =
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that hold at least four fifths of a benchmark item's five-word shingles, with that item."""
+    """The documents that hold at least four fifths of a benchmark item's five-word shingles, with that item.
+
+    A shorter item must occur whole.
+    """
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
@@ -112,15 +115,10 @@ def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> D
     there is no ``grown_shard``.
     """
     content = or_empty("text").cast("binary")
-    return assign_shards(read_table(spark, folder, "documents"), shards).select(
-        "doc_id",
-        (F.length(content).cast("long") + 1).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-        "source",
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    placed = assign_shards(read_table(spark, folder, "documents"), shards, keep=["doc_id", size, checksum, "source"])
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 
 

@@ -3,10 +3,12 @@
 Rows are shuffled by a seeded hash and ranked within their source. Sorting all rows by rank divided
 by source size interleaves the sources in proportion, so any stretch of that order has the mixture of
 the whole, and it is cut into equal parts. Ranks are worked out on row numbers, in slices of bounded
-size; the texts are shuffled once, to meet their places.
+size; only the columns that the caller keeps are shuffled, once, to meet their places.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.errors import MemowatchError
@@ -18,8 +20,8 @@ from memowatch.sources.storage import Output
 FEWEST_SLICES = 1024
 
 
-def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Every row with its ``shard``, from 0, and its ``slot`` in that shard, gapless from 0.
+def assign_shards(documents: DataFrame, shards: int, seed: int = 0, keep: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """The columns ``keep`` of every row, with its ``shard``, from 0, and its ``slot`` in that shard, gapless from 0.
 
     The shards' row counts are at most one apart. Null is a source like any other. Copies of a row
     are shuffled independently, so they do not follow each other. Places depend on ``seed`` and on the
@@ -28,7 +30,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     if shards < 1:
         raise MemowatchError("there must be at least one shard")
     numbered = documents.select(
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         F.monotonically_increasing_id().alias("row_no"),
         F.xxhash64(F.lit(seed), "source").alias("stratum"),
         F.xxhash64(F.lit(seed), "source", "doc_id", "text").alias("content"),

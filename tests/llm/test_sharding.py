@@ -3,12 +3,14 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from memowatch import Output
 from memowatch.llm import jobs
 from memowatch.llm.sharding import assign_shards, write_shards
+from memowatch.llm.tables import uniform
 from tests.llm.corpus import TIGHT_LIMITS, documents_of, runs_python
-from tests.support import assert_same
+from tests.support import assert_same, physical_plan
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
@@ -24,7 +26,7 @@ def test_the_job_places_every_row_once(spark, corpus, documents):
     wanted = Counter((doc_id, len(content) + 1, zlib.crc32(content), "rows", None) for doc_id, content in contents)
     assert Counter((row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in rows) == wanted
     assert_even_and_gapless(rows, 8)
-    assert not runs_python(result)
+    assert not runs_python(result) and "text:" not in physical_plan(result)
 
 
 def test_shards_match_the_mixture_and_ignore_the_order_of_the_input(spark, configure, tmp_path):
@@ -50,3 +52,16 @@ def test_shards_match_the_mixture_and_ignore_the_order_of_the_input(spark, confi
 @pytest.mark.parametrize("count", [1, 3])
 def test_fewer_rows_than_shards_leave_some_empty(spark, count):
     assert_even_and_gapless(assign_shards(documents_of(spark, [(n, "x") for n in range(count)]), 8).collect(), 8)
+
+
+def test_places_equal_sorting_all_rows_by_their_fractional_ranks(spark):
+    documents = documents_of(spark, [(n, f"text {n}", None, ["a", "a", "b", None][n % 7 % 4]) for n in range(200)])
+    shuffle = uniform(F.xxhash64(F.lit(5), "source", "doc_id", "text"), F.lit(0).cast("long"))
+    drawn = sorted(documents.select(shuffle, uniform(F.xxhash64(F.lit(5), "source")), "source", "doc_id").collect())
+    sizes, seen, fractions = Counter(row.source for row in drawn), Counter(), {}
+    for _, offset, source, doc_id in drawn:
+        fractions[doc_id] = (seen[source] + offset) / sizes[source]
+        seen[source] += 1
+    placed = assign_shards(documents, 7, seed=5, keep=["doc_id"]).orderBy("shard", "slot").collect()
+    assert [row.doc_id for row in placed] == sorted(fractions, key=fractions.get)
+    assert_even_and_gapless(placed, 7)
