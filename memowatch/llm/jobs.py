@@ -157,15 +157,13 @@ def tokenizer_alignment(
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, whether it is too short or repetitive (``base_failed``), and whether it is ``kept``.
 
-    The measures are reported for every document, so the two rules on them cost nothing and come first.
-    The documents that pass those go through the cascade of the other rules.
+    The measures are reported for every document, so the rules that need only those cost the cascade little.
     """
-    documents, words = read_table(spark, folder, "documents"), F.col("n_words")
-    cascade = quality.plan_cascade(documents, quality_rules.STYLE_RULES)
-    base_failed = quality_rules.is_too_short(words) | quality_rules.is_repetitive(F.col("n_repeat_words"), words)
-    kept = ~base_failed & F.isnull(quality.first_rejection("text", cascade))
+    documents, text = read_table(spark, folder, "documents"), quality.text_of_row(measured=True)
+    too_short, repetitive = (rule.rejects(text) for rule in quality_rules.BASE_RULES)
+    kept = F.isnull(quality.first_rejection(text, quality.plan_cascade(documents, measured=True)))
     return quality.with_measures(documents).select(
-        "doc_id", *quality_rules.MEASURES, base_failed.alias("base_failed"), kept.alias("kept")
+        "doc_id", *quality_rules.MEASURES, (too_short | repetitive).alias("base_failed"), kept.alias("kept")
     )
 
 

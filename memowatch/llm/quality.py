@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.functions.text import or_empty
-from memowatch.llm.quality_rules import MEASURES, RULES, Rule
+from memowatch.llm.quality_rules import MEASURES, RULES, Rule, Text
 from memowatch.llm.tables import stored
 
 log = logging.getLogger(__name__)
@@ -38,18 +38,19 @@ class Step:
 
 
 def plan_cascade(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 2000, seed: int = 0
+    documents: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 2000, seed: int = 0, measured: bool = False
 ) -> list[Step]:
     """All ``rules``, in the order that is cheapest on a random sample of at most ``sample_size`` texts.
 
     Rules that tie, as do those that reject none of the sample, go cheapest first. An empty table is no error.
+    Set ``measured`` if the cascade is to run on the result of :func:`with_measures`, where the measures are free.
     """
     share = min(sample_size / max(documents.count(), 1), 1.0)
     texts = documents.select(or_empty("text").alias("text")).sample(share, seed).limit(sample_size)
-    sample, text = stored(texts, "quality-sample"), F.col("text")
+    sample, text = stored(with_measures(texts) if measured else texts, "quality-sample"), text_of_row(measured)
     verdicts = [F.coalesce(rule.rejects(text), F.lit(False)) for rule in rules]
     outcomes = {tuple(failed): count for failed, count in sample.groupBy(F.array(*verdicts)).count().collect()}
-    reading = min(_seconds(sample, F.octet_length(text)) for _ in range(2))
+    reading = min(_seconds(sample, F.octet_length("text")) for _ in range(2))
     seconds = [max(_seconds(sample, verdict) - reading, LEAST_COST * reading) for verdict in verdicts]
     cascade = order_rules(rules, seconds, outcomes)
     for step in cascade:
@@ -75,11 +76,16 @@ def order_rules(rules: Sequence[Rule], seconds: Sequence[float], outcomes: Mappi
     return cascade
 
 
-def first_rejection(text: Column | str, cascade: Sequence[Step]) -> Column:
+def text_of_row(measured: bool = False) -> Text:
+    """The column ``text`` as rules read it, and if ``measured`` the columns of :func:`with_measures`."""
+    return Text(or_empty("text"), {name: F.col(name) for name in MEASURES if measured})
+
+
+def first_rejection(text: Text, cascade: Sequence[Step]) -> Column:
     """The name of the first rule that rejects a text, or null. The rules after it are not run on that text."""
     verdict = F.when(F.lit(False), F.lit(""))
     for step in cascade:
-        verdict = verdict.when(step.rule.rejects(or_empty(text)), step.rule.name)
+        verdict = verdict.when(step.rule.rejects(text), step.rule.name)
     return verdict
 
 
@@ -89,18 +95,18 @@ def judge_quality(documents: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     Only ``rejected_by`` depends on the order. A null text is an empty one, and too short for the default rules.
     A text exactly at a limit passes, copies fare alike, and without rules all rows are kept.
     """
-    judged = documents.withColumn("rejected_by", first_rejection("text", cascade))
+    judged = documents.withColumn("rejected_by", first_rejection(text_of_row(), cascade))
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that pass all ``rules``, unchanged."""
-    return documents.where(F.isnull(first_rejection("text", plan_cascade(documents, rules))))
+    return documents.where(F.isnull(first_rejection(text_of_row(), plan_cascade(documents, rules))))
 
 
 def with_measures(documents: DataFrame) -> DataFrame:
     """Every row with the ``MEASURES`` of its whole text, which are 0 for a null or blank one."""
-    return documents.withColumns({name: measure(or_empty("text")) for name, measure in MEASURES.items()})
+    return documents.drop(*MEASURES).select("*", F.inline_outer(F.array(text_of_row().all_measures())))
 
 
 def _seconds(sample: DataFrame, value: Column) -> float:

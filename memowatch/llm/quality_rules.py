@@ -1,11 +1,11 @@
 """Measures of a text, and rules on them that tell junk from prose in any language that spaces its words.
 
 Words lie between ASCII white space and lines between line feeds. Most limits are those of Rae and others,
-"Scaling Language Models" (2021). Every function takes a text that is not null.
+"Scaling Language Models" (2021).
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,73 +13,96 @@ from pyspark.sql import functions as F
 SPACE, NOT_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 WORD = f"{NOT_SPACE}+"
 SYMBOL = r"[#*$%&|<>]"
-WORD_WITHOUT_LETTER = rf"(?<!{NOT_SPACE})[^\x20\x09-\x0D\p{{L}}]++(?!{NOT_SPACE})"
+WORD_WITHOUT_LETTER = rf"{SPACE}[^a-z\x20\x09-\x0D\p{{L}}]++(?!{NOT_SPACE})"
 FILLED_LINE = rf"{NOT_SPACE}[^\n]*+"
-BULLET_LINE = r"(?dm)^[ \t]*+[-*•‣◦·]"
-CUT_OFF_LINE = r"(?dm)(?:\.\.\.|…)[ \t\r]*+$"
+BULLET_LINE = r"\n[ \t]*+[-*•‣◦·]"
+CUT_OFF_LINE = r"[.…](?<=\.\.\.|…)[ \t\r]*+(?![^\n])"
 WINDOW_WORDS = 3
+# A window's hash and its place share one 64-bit key. No text that Spark can hold has more words than these bits count.
+PLACE_BITS = 30
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 @dataclass(frozen=True)
-class Rule:
-    name: str
-    rejects: Callable[[Column], Column]
-    """From a text to whether it fails the rule. Null means that it passes."""
+class Text:
+    """A text that is not null. Its ``MEASURES`` are computed where a rule asks for them, unless already ``known``."""
+
+    value: Column
+    known: Mapping[str, Column] = field(default_factory=dict)
+
+    def __getitem__(self, measure: str) -> Column:
+        return self.known[measure] if measure in self.known else self._measures(self._words)[measure]().cast("long")
 
+    def all_measures(self) -> Column:
+        """A struct of all measures, for which the text is split into words only once."""
 
-def word_count(text: Column) -> Column:
-    return _matches(text, WORD)
+        def measured(words: Column) -> Column:
+            return F.struct(*(measure().cast("long").alias(name) for name, measure in self._measures(words).items()))
 
+        return _once(self._words, measured)
 
-def word_characters(text: Column) -> Column:
-    """The code points that lie in words."""
-    return F.length(text) - _matches(text, SPACE)
+    def count(self, pattern: str) -> Column:
+        """The matches of a pattern, which finds a line feed before the first line too."""
+        return F.regexp_count(F.concat(F.lit("\n"), self.value), F.lit(pattern)).cast("long")
 
+    @property
+    def _words(self) -> Column:
+        return F.regexp_extract_all(self.value, F.lit(WORD), 0)
 
-def symbol_count(text: Column) -> Column:
-    return _matches(text, SYMBOL)
+    def _measures(self, words: Column) -> dict[str, Callable[[], Column]]:
+        return {
+            "n_words": lambda: F.size(words),
+            "word_chars": lambda: F.length(F.array_join(words, "")),
+            "n_symbols": lambda: self.count(SYMBOL),
+            "n_dup_lines": lambda: _repeated_lines(self.value),
+            "n_repeat_words": lambda: _once(words, _repeated_words),
+        }
+
+
+@dataclass(frozen=True)
+class Rule:
+    name: str
+    rejects: Callable[[Text], Column]
+    """Whether a text fails the rule. Null means that it passes."""
 
 
-def repeated_lines(text: Column) -> Column:
+def _repeated_lines(text: Column) -> Column:
     """The number of lines that have a word and equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
-    return _once(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+    return _once(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def repeated_words(text: Column) -> Column:
+def _repeated_words(words: Column) -> Column:
     """The number of words that lie in a three-word window which the text has twice or more, the first included.
 
-    Sorting puts equal windows side by side, so the time is n log n in the length of the text.
+    Sorting puts equal windows side by side, so the time is n log n. Hashes are sorted first, which is far
+    quicker, and only the windows that share one are then sorted by their words.
     """
 
-    def sorted_windows(words: Column) -> Column:
-        def window(start: Column) -> Column:
-            return F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW_WORDS))).alias("words")
-
-        windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-        starts = F.slice(F.sequence(F.lit(0), windows), 1, windows)
-        return F.sort_array(F.transform(starts, lambda start: F.struct(window(start), start.alias("start"))))
-
-    def covered(windows: Column) -> Column:
-        def is_repeated(window: Column, place: Column) -> Column:
-            return window["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(WINDOW_WORDS)]
 
-        starts = F.filter(windows, is_repeated)["start"]
-        return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (WINDOW_WORDS - 1)))))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), PLACE_BITS).bitwiseOR(start)
 
-    return F.size(_once(_once(F.regexp_extract_all(text, F.lit(WORD), 0), sorted_windows), covered)).cast("long")
+    def spelt(key: Column) -> Column:
+        start = key.bitwiseAND(2**PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
+    windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
+    keys = F.transform(F.array_repeat(F.lit(0), windows), lambda _, start: hashed(start))
+    suspects = _with_twins(keys, lambda a, b: F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0)
+    starts = _with_twins(F.transform(suspects, spelt), lambda a, b: a["words"] == b["words"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (WINDOW_WORDS - 1))))))
 
-def is_too_short(words: Column) -> Column:
-    return words < 50
 
+def _with_twins(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The values that are like one of their neighbours once sorted."""
 
-def is_repetitive(repeated: Column, words: Column) -> Column:
-    return 100 * repeated > 50 * words
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, n: alike(own, F.get(ordered, n - 1)) | alike(own, F.get(ordered, n + 1)))
 
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+    return _once(F.sort_array(values), beside_a_twin)
 
 
 def _once(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -92,34 +115,23 @@ def _share_above(part: Column, percent: int, whole: Column) -> Column:
     return _once(part, lambda part: (part > 0) & (100 * part > percent * whole))
 
 
-def _has_odd_word_length(text: Column) -> Column:
-    return _once(F.try_divide(word_characters(text), word_count(text)), lambda mean: ~mean.between(3, 12))
-
-
-def _is_shouted(text: Column) -> Column:
-    return _share_above(_matches(text, r"\p{Lu}{2,}+"), 50, word_count(text))
+def _has_odd_word_length(text: Text) -> Column:
+    return _once(F.try_divide(text["word_chars"], text["n_words"]), lambda mean: ~mean.between(3, 12))
 
 
-MEASURES = {
-    "n_words": word_count,
-    "word_chars": word_characters,
-    "n_symbols": symbol_count,
-    "n_dup_lines": repeated_lines,
-    "n_repeat_words": repeated_words,
-}
 BASE_RULES = (
-    Rule("too_short", lambda text: is_too_short(word_count(text))),
-    Rule("repeated_phrases", lambda text: is_repetitive(repeated_words(text), word_count(text))),
+    Rule("too_short", lambda text: text["n_words"] < 50),
+    Rule("repeated_phrases", lambda text: _share_above(text["n_repeat_words"], 50, text["n_words"])),
 )
-STYLE_RULES = (
+RULES = (
+    *BASE_RULES,
     Rule("word_length", _has_odd_word_length),
-    Rule("symbols", lambda text: _share_above(symbol_count(text), 10, word_count(text))),
-    Rule("few_letters", lambda text: _share_above(_matches(text, WORD_WITHOUT_LETTER), 20, word_count(text))),
-    Rule("shouting", _is_shouted),
-    Rule("repeated_lines", lambda text: _share_above(repeated_lines(text), 30, _matches(text, FILLED_LINE))),
-    Rule("bullet_lines", lambda text: _share_above(_matches(text, BULLET_LINE), 90, _matches(text, FILLED_LINE))),
-    Rule("cut_off_lines", lambda text: _share_above(_matches(text, CUT_OFF_LINE), 30, _matches(text, FILLED_LINE))),
-    Rule("broken_encoding", lambda text: _share_above(_matches(text, "�"), 1, F.length(text))),
-    Rule("placeholder", lambda text: text.contains("Lorem ipsum") | text.contains("lorem ipsum")),
+    Rule("symbols", lambda text: _share_above(text["n_symbols"], 10, text["n_words"])),
+    Rule("few_letters", lambda text: _share_above(text.count(WORD_WITHOUT_LETTER), 20, text["n_words"])),
+    Rule("shouting", lambda text: _share_above(text.count(r"\p{Lu}\p{Lu}++"), 50, text["n_words"])),
+    Rule("repeated_lines", lambda text: _share_above(text["n_dup_lines"], 30, text.count(FILLED_LINE))),
+    Rule("bullet_lines", lambda text: _share_above(text.count(BULLET_LINE), 90, text.count(FILLED_LINE))),
+    Rule("cut_off_lines", lambda text: _share_above(text.count(CUT_OFF_LINE), 30, text.count(FILLED_LINE))),
+    Rule("broken_encoding", lambda text: _share_above(text.count("\ufffd"), 1, F.length(text.value))),
+    Rule("placeholder", lambda text: text.value.rlike("[Ll]orem ipsum")),
 )
-RULES = BASE_RULES + STYLE_RULES

@@ -89,7 +89,7 @@ def test_each_rule_rejects_its_own_junk_in_any_order(spark):
 
 
 def test_later_rules_are_not_run_on_a_rejected_text(spark):
-    tripwire = Rule("tripwire", lambda text: F.when(F.length(text) < 9, F.raise_error("run on a rejected text")) == 1)
+    tripwire = Rule("tripwire", lambda text: F.when(text["n_words"] < 9, F.raise_error("run on a rejected text")) == 1)
     judged = judge_quality(documents_of(spark, [(1, "short"), (2, CLEAN)]), in_order([RULES[0], tripwire]))
     assert [row.kept for row in judged.orderBy("doc_id").collect()] == [False, True]
 
@@ -108,8 +108,8 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
 
 
 def test_a_slow_rule_is_measured_and_goes_after_a_quick_one_that_rejects_less(spark):
-    slow = Rule("slow", lambda text: F.sha2(F.repeat(text, 5000), 512) < "8")
-    quick = Rule("quick", lambda text: F.crc32(text) % 4 == 0)
+    slow = Rule("slow", lambda text: F.sha2(F.repeat(text.value, 5000), 512) < "8")
+    quick = Rule("quick", lambda text: F.crc32(text.value) % 4 == 0)
     documents = documents_of(spark, [(n, prose(n, 60)) for n in range(1000)])
     first, second = plan_cascade(documents, [slow, quick], sample_size=150)
     assert (first.rule, second.rule) == (quick, slow)
