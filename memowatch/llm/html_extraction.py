@@ -95,7 +95,7 @@ def _ballot(page: Outline) -> dict:
 
 
 def _doubtful_blocks(page: Outline) -> dict[Element, int]:
-    """A negative hash of each one's words."""
+    """A negative hash of each one's words and of its size, which covers any doubtful blocks within it."""
     words = defaultdict(list)
     for element, text in filter(None, page.pieces):
         if element.doubtful and not text.isspace():

@@ -29,6 +29,7 @@ FURNITURE_WORDS = set(
 ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
 CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 DISCUSSION_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
+UNMISTAKABLE_WORDS = set("ad ads adsbygoogle advert adverts breadcrumb breadcrumbs disqus navbar promo".split())
 # Words of a name that say where a thing is or how it is boxed, and not what it is.
 WRAPPER_WORDS = set("container content layout main page site wrap wrapper".split())
 LAYOUT_WORDS = (WRAPPER_WORDS | ARTICLE_WORDS).union(
@@ -160,11 +161,14 @@ def _element(tag: str, source: str, parent: Element) -> Element:
 def _read_name(name: str) -> tuple[list[str], bool]:
     """The words of a name, and whether it names furniture.
 
-    A class is what its last telling word says. An id may be made from a heading, so all of them must agree.
+    A class is what its last telling word says, or any unmistakable one. An id may be made from a heading,
+    so all of its telling words must agree.
     """
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
     telling = [word for word in words if word not in LAYOUT_WORDS]
-    return words, bool(telling) and FURNITURE_WORDS.issuperset(telling if name.startswith("#") else telling[-1:])
+    if name.startswith("#"):
+        return words, bool(telling) and FURNITURE_WORDS.issuperset(telling)
+    return words, not (FURNITURE_WORDS.isdisjoint(telling[-1:]) and UNMISTAKABLE_WORDS.isdisjoint(telling))
 
 
 def _mark_furniture(elements: list[Element]) -> None:

@@ -26,6 +26,7 @@ INSIDE = {
     "<section><header><h2>Part</h2></header>More.</section>": "\nPart\nMore.",
     NAMES: "\nAda\nBo\nCy",
     f"<div id=disqus_thread>{C}</div><div class='comment-list'>{C}</div><div class=gpt-ad-2>{C}</div>": "",
+    f"<section id=ad-hoc-networks>Ours.</section><div class=ad-300x250>{C}</div>": "\nOurs.",
     f"<div class=related-reading>{NAMES}</div><nav>{NAMES}</nav>": "",
 }
 CASES = {
