@@ -64,3 +64,9 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
         "news.example/sport/ten": "news",
         "ex*/a": "",
     }
+
+
+def test_without_rules_every_page_gets_the_default(spark):
+    pages = local_table(spark, [("http://shop.example/",), (None,)], "url string")
+    judged = judge_urls(pages, local_table(spark, [], RULE_COLUMNS), default="review")
+    assert judged.select("rule", "verdict").collect() == [(None, "review")] * 2
