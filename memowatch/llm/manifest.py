@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from memowatch.errors import MemowatchError, require_columns
 from memowatch.functions.fragments import aggregate
 from memowatch.llm.tables import stored, stored_at
-from memowatch.operators.ordered import before, overall, with_running
+from memowatch.operators.ordered import SLICE, before, in_slices, overall, with_running_in_slices
 from memowatch.operators.skew import join_skewed
 from memowatch.sources.storage import Output
 
@@ -147,10 +147,10 @@ def fold_proof(leaf: Column, proof: Column | str) -> Column:
 
 
 def _numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
-    """Add each node's ``position`` in its tree, and the ``size`` of that tree's level."""
-    rows = stored(nodes.withColumn("row_no", F.monotonically_increasing_id()), "hashes")
-    totals = {"position": before("sum", "1"), "size": overall("sum", "1")}
-    return with_running(rows, ["tree"], [*order, "row_no"], totals).drop("row_no")
+    """Add each node's ``position`` in its tree, and the ``size`` of that tree's level, counting in range slices."""
+    order, totals = [*order, "row_no"], {"position": before("sum", "1"), "size": overall("sum", "1")}
+    sliced = in_slices(nodes.withColumn("row_no", F.monotonically_increasing_id()), ["tree"], order)
+    return with_running_in_slices(sliced, ["tree"], order, totals, slices=[SLICE]).drop("row_no", SLICE)
 
 
 def _superblocks(nodes: DataFrame, layout: Layout) -> GroupedData:
