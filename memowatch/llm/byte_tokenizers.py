@@ -1,5 +1,6 @@
 """Tokenizers whose tokens spell out the bytes of a text, so that two of them can be laid side by side."""
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -20,6 +22,10 @@ PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of characters that cannot be white space.
 WORD_START_BYTES = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 SPANS_WORDS = re.compile(rb"[^ ] (?:[%b]|\Z)" % re.escape(WORD_START_BYTES))
+# How byte-level tokenizers cut a text before merging.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Short words in the Latin blocks, on whose character classes all versions of Unicode agree.
+PLAIN_WORD = re.compile(r"[\x00-\u024f]{1,64}")
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -31,6 +37,8 @@ class ByteTokenizer:
     content: bytes
     is_sentencepiece: bool
     spellings: pa.BinaryArray
+    ranked_tokens: int
+    """How many of the first ids are also merge ranks that encode like the file; 0 if that is not so."""
 
     @classmethod
     def load(cls, path: str | Path) -> "ByteTokenizer":
@@ -40,7 +48,8 @@ class ByteTokenizer:
             spellings = list(_piece_bytes(content) if is_sentencepiece else _entry_bytes(content))
         except KeyError as character:
             raise ModelError(f"{path} is not a byte-level tokenizer: it has the character {character}") from None
-        return cls(content, is_sentencepiece, pa.array(spellings, pa.binary()))
+        ranked = 0 if is_sentencepiece else _ranked_tokens(content)
+        return cls(content, is_sentencepiece, pa.array(spellings, pa.binary()), ranked)
 
     def __len__(self) -> int:
         return len(self.spellings)
@@ -59,7 +68,14 @@ class ByteTokenizer:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        by_rank = self._by_rank() if self.ranked_tokens else None
+
+        def encode(text: str) -> list[int]:
+            if by_rank and PLAIN_WORD.fullmatch(text):
+                return by_rank.encode_ordinary(text)
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        return lambda texts: list(map(encode, texts))
 
     def pack(self, ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
         """One value for each of the texts that have ``counts`` of the ``ids``."""
@@ -75,6 +91,10 @@ class ByteTokenizer:
         """Where each token ends in the bytes that ``ids`` spell."""
         return np.cumsum(pc.binary_length(self.spellings).to_numpy()[ids], dtype=np.int64)
 
+    def _by_rank(self) -> tiktoken.Encoding:
+        ranks = {token: rank for rank, token in enumerate(self.spellings[: self.ranked_tokens].to_pylist())}
+        return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
 
 @dataclass(frozen=True)
 class TokenizerPair:
@@ -128,6 +148,23 @@ def _entry_bytes(content: bytes) -> Iterator[bytes]:
         yield entry.encode() if id_ in added else bytes(byte_of[character] for character in entry)
 
 
+def _ranked_tokens(content: bytes) -> int:
+    """Merging by rank is several times quicker than by listed pairs, and gives the same ids under these conditions.
+
+    The text is only cut by the usual pattern, the merges yield the ids from 256 on in turn, and each token is
+    what the merges make of its own bytes.
+    """
+    settings, model = json.loads(content), Tokenizer.from_buffer(content).model
+    cutting = settings["pre_tokenizer"] or {}
+    merged = ["".join(merge).replace(" ", "") for merge in settings["model"].get("merges", [])]
+    is_plain = (
+        (settings["normalizer"], cutting.get("type"), cutting.get("use_regex", True)) == (None, "ByteLevel", True)
+        and all(token["special"] and token["id"] >= 256 for token in settings["added_tokens"])
+        and all([piece.id for piece in model.tokenize(token)] == [id_] for id_, token in enumerate(merged, 256))
+    )
+    return 256 + len(merged) if merged and is_plain else 0
+
+
 def _piece_bytes(content: bytes) -> Iterator[bytes]:
     model = SentencePieceProcessor(model_proto=content)
     for id_ in range(len(model)):

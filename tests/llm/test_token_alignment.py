@@ -22,7 +22,7 @@ PATH_A, PATH_B = (str(Path(os.environ["TOKENIZER_DIR"]) / name) for name in jobs
 A, B, PAIR = Tokenizer.from_file(PATH_A), SentencePieceProcessor(model_file=PATH_B), jobs.default_tokenizers()
 A.encode_special_tokens = True
 A_BYTES, B_BYTES = PAIR.a.spellings.to_pylist(), PAIR.b.spellings.to_pylist()
-ENCODERS = [PAIR.encoder(), replace(PAIR, by_word=False).encoder()]
+ENCODERS = [PAIR.encoder(), replace(PAIR, a=replace(PAIR.a, ranked_tokens=0), by_word=False).encoder()]
 PIECES = [" ", " ", "  ", "\n", "\t", "\r", "\xa0", "　", " ", "\x85", "\x1c", "\0", "the", "é", "à", "日本"]
 PIECES += ["'s", "'", "12", ".", "😀", "<s>", "<|endoftext|>", "<0x41>", "—", "ing", "́"]
 
@@ -67,6 +67,7 @@ def test_the_job_matches_encoding_each_whole_text(spark, corpus, documents):
 def test_tokens_have_the_bytes_that_their_own_decoders_give():
     assert all(A_BYTES[id_].decode(errors="replace") == A.decode([id_]) for id_ in range(50_256))
     assert all(B_BYTES[id_].decode(errors="replace") == B.decode([100, id_])[1:] for id_ in range(3, len(B)))
+    assert PAIR.a.ranked_tokens == 50_256
     assert PAIR.by_word and B_BYTES[PAIR.same_bytes[A.token_to_id("Ġthe")]] == b" the"
 
 
