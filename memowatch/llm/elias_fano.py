@@ -9,13 +9,56 @@ from memowatch.llm.arrays import offsets_of
 
 # A value's low bits are fetched by one unaligned read of eight bytes.
 MOST_LOW_BITS = 56
+WORD_BITS = 64
+ONES_PER_SAMPLE = 32
+# For each byte, the places of its ones, followed by those of its zeros.
+ONES_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").astype(np.uint8).ravel()
+
+
+class Select:
+    """Finds the n-th one of a bit vector, or with ``zeros`` its n-th zero, while the bits stay packed where they are.
+
+    It keeps a count for each word of 64 bits, and the word of every 32nd one: about a bit for each bit indexed.
+    """
+
+    def __init__(self, words: np.ndarray, zeros: bool = False):
+        self.words, self.zeros = words, zeros
+        before = offsets_of(np.bitwise_count(~words if zeros else words))
+        self.total = int(before[-1])
+        self.before = before.astype(np.min_scalar_type(self.total))
+        samples = np.searchsorted(before, np.arange(0, self.total, ONES_PER_SAMPLE), side="right") - 1
+        self.samples = samples.astype(np.min_scalar_type(len(words)))
+
+    @property
+    def nbytes(self) -> int:
+        return self.before.nbytes + self.samples.nbytes
+
+    def __getitem__(self, ranks: np.ndarray) -> np.ndarray:
+        found = self._words_holding(ranks)
+        left, words = (ranks - self.before[found].astype(np.int64)).astype(np.uint8), self.words[found]
+        words, skipped = ~words if self.zeros else words, np.zeros(len(ranks), np.uint8)
+        for half in (np.uint32, np.uint16, np.uint8):
+            in_lower_half = np.bitwise_count(words.astype(half))
+            is_beyond = left >= in_lower_half
+            shifts = is_beyond * np.uint8(np.iinfo(half).bits)
+            words, left, skipped = (words >> shifts).astype(half), left - is_beyond * in_lower_half, skipped + shifts
+        return found * WORD_BITS + (skipped + ONES_IN_BYTE.take(words.astype(np.uint16) << 3 | left))
+
+    def _words_holding(self, ranks: np.ndarray) -> np.ndarray:
+        """The sampled word or the next, and only failing that a binary search, so that long gaps cost no more."""
+        found, through = self.samples[ranks // ONES_PER_SAMPLE].astype(np.int64), self.before[1:]
+        found += through[found] <= ranks
+        further = np.flatnonzero(through[found] <= ranks)
+        found[further] = np.searchsorted(through, ranks[further].astype(through.dtype), side="right")
+        return found
 
 
 @dataclass(frozen=True)
 class EliasFano:
     """A sequence in about 2 + log2(largest value / length) bits per value.
 
-    The low bits of each value are packed side by side, and the remaining high bits are written in unary.
+    The low bits of each value are packed side by side, and the remaining high bits are written in unary:
+    a one for each value, and a zero to close each *bucket* of values with the same high bits.
     """
 
     length: int
@@ -30,21 +73,23 @@ class EliasFano:
         low_bits = min(max(mean_gap.bit_length() - 1, 0), MOST_LOW_BITS)
         lows = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=low_bits, bitorder="little")
         ones = (values >> low_bits) + np.arange(len(values))
-        highs = np.zeros(ones.max(initial=0) + 1, bool)
+        highs = np.zeros(((ones.max(initial=0) + 1) // WORD_BITS + 1) * WORD_BITS, bool)
         highs[ones] = True
-        parts = [np.packbits(lows, bitorder="little"), bytes(8), np.packbits(highs, bitorder="little")]
-        return b"".join([np.array([len(values), low_bits], "<i8"), *parts])
+        parts = [np.packbits(highs, bitorder="little"), np.packbits(lows, bitorder="little"), bytes(8)]
+        return b"".join([np.array([len(values), low_bits, len(highs) // WORD_BITS], "<i8"), *parts])
 
     @classmethod
     def view(cls, encoded: memoryview | bytes) -> "EliasFano":
         """The sequence in ``encoded``, which is not copied."""
-        length, low_bits = np.frombuffer(encoded, "<i8", 2).tolist()
+        header = np.frombuffer(encoded, "<i8", 3)
+        length, low_bits, words = header.tolist()
+        highs = np.frombuffer(encoded, "<u8", words, offset=header.nbytes)
         low_bytes = (length * low_bits + 7) // 8
-        lows = np.ndarray(low_bytes + 1, "<i8", encoded, offset=16, strides=1)
-        return cls(length, low_bits, lows, np.frombuffer(encoded, np.uint8, offset=16 + low_bytes + 8))
+        lows = np.ndarray(low_bytes + 1, "<i8", encoded, offset=header.nbytes + highs.nbytes, strides=1)
+        return cls(length, low_bits, lows, highs)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._high_parts[places].astype(np.int64) << self.low_bits) | self._low_parts(places)
+        return ((self._ones[places] - places) << self.low_bits) | self._low_parts(places)
 
     def successors(self, targets: np.ndarray, starts: np.ndarray | int, ends: np.ndarray | int) -> np.ndarray:
         """For each target, the first place in its range whose value is not smaller; the range's end if there is none.
@@ -52,9 +97,9 @@ class EliasFano:
         The high bits lead straight to a bucket, whose part within the range is bisected on the low bits.
         Searches are put in order of their steps, so that those still running are always a slice.
         """
-        last, buckets = len(self._bucket_starts) - 1, targets >> self.low_bits
-        places = self._bucket_starts[np.minimum(buckets, last)].astype(np.int64).clip(starts, ends)
-        widths = self._bucket_starts[np.minimum(buckets + 1, last)].clip(starts, ends) - places
+        buckets = np.minimum(targets >> self.low_bits, self._zeros.total)
+        places = (self._bucket_ends(np.maximum(buckets - 1, 0)) * (buckets > 0)).clip(starts, ends)
+        widths = self._bucket_ends(np.minimum(buckets, self._zeros.total - 1)).clip(starts, ends) - places
         steps = np.frexp(widths)[1].astype(np.uint8)
         order = np.argsort(steps, kind="stable")
         found, widths, wanted = places[order], widths[order], targets[order] & ((1 << self.low_bits) - 1)
@@ -69,13 +114,13 @@ class EliasFano:
         bits = places * self.low_bits
         return (self.lows[bits >> 3] >> (bits & 7)) & ((1 << self.low_bits) - 1)
 
+    def _bucket_ends(self, buckets: np.ndarray) -> np.ndarray:
+        return self._zeros[buckets] - buckets
+
     @cached_property
-    def _high_parts(self) -> np.ndarray:
-        """The select index over the ones, built when the sequence is first read."""
-        ones = np.flatnonzero(np.unpackbits(self.highs, bitorder="little").view(bool))
-        return (ones - np.arange(self.length)).astype(np.uint32)
+    def _ones(self) -> Select:
+        return Select(self.highs)
 
     @cached_property
-    def _bucket_starts(self) -> np.ndarray:
-        """The select index over the zeros."""
-        return offsets_of(np.bincount(self._high_parts)).astype(np.uint32)
+    def _zeros(self) -> Select:
+        return Select(self.highs, zeros=True)

@@ -26,6 +26,7 @@ from memowatch.sources.storage import Folder, Output
 
 # Added to every token's count in the base distribution, and given to all unknown words together.
 PSEUDO_COUNT = 0.1
+FORMAT = 2
 CONTEXTS_PER_SHARD = 8
 TABULATED_IDS = 2**17
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -89,6 +90,8 @@ class NgramModel:
 
     def __init__(self, output: Output):
         details, folder = output.details(), output.current()
+        if details.get("format") != FORMAT:
+            raise MemowatchError(f"the tries in {folder} have an older format; fit the model again")
 
         def arrays(name: str) -> dict[str, np.ndarray]:
             return {field: np.array(values, np.int64) for field, values in details[name].items()}
@@ -111,7 +114,7 @@ class NgramModel:
             answers = ask_shards(turn, self.layout, self.order, self.tries)
             paired = turn.groupBy("block").cogroup(answers.groupBy("asker"))
             scores.append(stored(paired.applyInArrow(lambda block, codes: combine(block, codes), SCORES), "scores"))
-        return reduce(DataFrame.union, scores)
+        return reduce(DataFrame.union, scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def fit_and_score(
@@ -128,12 +131,15 @@ def fit_and_score(
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of its lowest order,
     the smoothed token counts. ``n_known`` of the ``n_tokens`` were among the ``train_tokens``. With
     nothing to learn from, all tokens are unknown and both scores are 0.
+
+    A score mostly tells how long a text is. To compare texts use ``perplexity``, the inverse probability
+    per token: it is high for junk, and low for a text that was learned more than once.
     """
     if order < 2:
         raise MemowatchError("an n-gram model needs an order of at least 2")
     blocks = tokenise(documents, learn_from, sizes.block_bytes)
     learned = blocks.selectExpr("sum(size(array_remove(learn, false)))").first()[0] or 0
-    description = {"order": order, "smoothing": asdict(smoothing), "unigrams": {}, "layout": {}}
+    description = {"format": FORMAT, "order": order, "smoothing": asdict(smoothing), "unigrams": {}, "layout": {}}
     with output.new_edition(**description) as folder:
         vocabulary = stored_at(number_words(blocks), f"{folder}/vocabulary")
         unigrams = Unigrams.of(vocabulary, learned)

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from memowatch import Output
+from memowatch.errors import MemowatchError
 from memowatch.llm import jobs
-from memowatch.llm.elias_fano import EliasFano
+from memowatch.llm.elias_fano import EliasFano, Select
 from memowatch.llm.language_model import TABULATED_IDS, NgramModel, Sizes, Unigrams, fit_and_score
-from memowatch.llm.ngram_trie import tally
+from memowatch.llm.ngram_trie import PROBABILITIES, Smoothing, Trie, node_starts, tally, write_trie
 from memowatch.llm.parcels import SHORTEST_PACKED, unwrap, wrap
 from memowatch.llm.token_blocks import pack, unpack
 from tests.llm.corpus import LOWER_CASE, documents_of, prose, words_of
@@ -87,6 +88,16 @@ def test_elias_fano_stays_within_its_bound_on_size():
     assert 8 * len(EliasFano.encode(values)) / len(values) < 2.1 + math.log2(values[-1] / len(values))
 
 
+@pytest.mark.parametrize("zeros", [False, True])
+@pytest.mark.parametrize("density", [0, 0.001, 0.4, 0.999, 1])
+def test_select_finds_every_bit_with_a_small_index(density, zeros):
+    bits = np.random.default_rng(0).random(64 * 5000) < density
+    bits[20_000:40_000] = not zeros and density == 1
+    select = Select(np.packbits(bits, bitorder="little").view("<u8"), zeros)
+    assert np.array_equal(select[np.arange(select.total)], np.flatnonzero(bits != zeros))
+    assert 8 * select.nbytes < 1.01 * len(bits)
+
+
 @pytest.mark.parametrize("largest", [0, 255, 2**24, 2**31 - 1, 2**31, 2**40, 2**63 - 1])
 def test_packed_ids_come_back_unchanged(largest):
     table = np.array([[0, largest, largest // 3], [largest, 0, 0]])
@@ -152,6 +163,21 @@ def test_crowded_contexts_are_split_without_changing_a_score(spark, tmp_path, or
     assert (model.layout.parents >= 0).any() == (order > 2)
 
 
+def test_stored_probabilities_after_any_context_add_up_to_one(tmp_path):
+    vocabulary, generator = 22, np.random.default_rng(0)
+    ngrams, counts = tally(np.minimum(generator.geometric(0.2, (3, 2000)), vocabulary - 2), np.ones(2000, np.int64))
+    starts, uri = node_starts(ngrams), (tmp_path / "trie.arrow").as_uri()
+    write_trie(uri, ngrams, starts, [np.add.reduceat(counts, firsts) for firsts in starts], Smoothing())
+
+    trie, (first, second, third) = Trie(uri), np.indices([vocabulary] * 3).reshape(3, -1)
+    backoffs, shares = PROBABILITIES[trie.look_up(np.stack([second, third, third]))[:2]]
+    after_one_word = shares + backoffs / vocabulary
+    backoffs, shares = PROBABILITIES[trie.look_up(np.stack([first, second, third]))[2:]]
+    for probabilities in (after_one_word, shares + backoffs * after_one_word):
+        assert probabilities.reshape(-1, vocabulary).sum(axis=1) == pytest.approx(1, abs=0.03)
+    assert np.count_nonzero(shares) == len(counts)
+
+
 def test_probabilities_after_any_context_add_up_to_one():
     model = CountedModel([prose(n, 50, 20) for n in range(20)])
     tokens = [END, "unknown", *(f"w{n}" for n in range(20))]
@@ -159,7 +185,22 @@ def test_probabilities_after_any_context_add_up_to_one():
         assert sum(model.probability(context, token) for token in tokens) == pytest.approx(1, abs=0.02)
 
 
+def test_texts_learned_twice_have_the_lowest_perplexity_whatever_their_length(spark, tmp_path):
+    texts = [prose(n, 60 + 9 * n) for n in range(100)]
+    documents = documents_of(spark, list(enumerate(texts + texts[::10])))
+    scores = fit_and_score(documents, F.lit(True), Output(spark, tmp_path), sizes=Sizes(waves=1)).collect()
+    assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in scores)
+    lowest = sorted(scores, key=lambda row: row.perplexity)[:20]
+    assert {row.doc_id for row in lowest} == {*range(0, 100, 10), *range(100, 110)}
+
+
+def test_a_model_in_an_older_format_is_refused(spark, tmp_path):
+    Output(spark, tmp_path).note(order=3)
+    with pytest.raises(MemowatchError, match="older format"):
+        NgramModel(Output(spark, tmp_path))
+
+
 def test_with_nothing_to_learn_from_every_token_is_unknown(spark, tmp_path):
     rows = [(1, "some words"), (2, None)]
     scores = fit_and_score(documents_of(spark, rows), F.lit(None), Output(spark, tmp_path), sizes=Sizes(waves=1))
-    assert sorted(map(tuple, scores.collect())) == [(1, 3, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)]
+    assert sorted(map(tuple, scores.collect())) == [(1, 3, 0, 0, 0.0, 0.0, 1.0), (2, 1, 0, 0, 0.0, 0.0, 1.0)]
