@@ -4,6 +4,9 @@ A pass joins the examples' tokens to their weights, sums the logits per example,
 Each weight then takes a Newton step of its own, with momentum. All weights of an example move at once, so its
 curvature is counted once for each of its tokens, as in parallel coordinate descent (Richtarik and Takac, 2016).
 Rare and common tokens thus converge alike, in about ten passes. No weight is collected.
+
+Two options suit labels that people gave. One allows for slips, so that a label which all other examples
+contradict loses its pull. The other shrinks each step towards zero, so that only telling tokens are stored.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.functions.fragments import aggregate
+from memowatch.errors import ModelError
+from memowatch.functions.fragments import aggregate, double
 from memowatch.operators.skew import is_small, join_skewed
 from memowatch.session import checkpoint
 
@@ -21,12 +25,23 @@ CURVATURE = """size(tokens) * (seen_{k} * (1 - chance_{k}) * greatest(chance_{k}
     + (copies - seen_{k}) * chance_{k} * greatest(1 - chance_{k}, 0.5D)) AS curvature_{k}"""
 
 
-def fit_softmax(examples: DataFrame, classes: Sequence[str], passes: int = 12, penalty: float = 1.0) -> DataFrame:
-    """One row per ``token`` with a column of weights for each of ``classes``.
+def fit_softmax(
+    examples: DataFrame,
+    classes: Sequence[str],
+    passes: int = 12,
+    penalty: float = 1.0,
+    sparsity: float = 0.0,
+    slips: float = 0.0,
+) -> DataFrame:
+    """One row per ``token`` with a column of weights for each of ``classes``; a token without a row weighs 0.
 
-    ``examples`` has ``tokens``, an array without repeats, and a ``label``. The weights minimise the summed
-    cross-entropy plus half of ``penalty`` times their squares. Equal examples are counted, not repeated.
+    ``examples`` has ``tokens``, an array without repeats, and a ``label``. Equal examples are counted, not
+    repeated, and those whose label is not a class are ignored. The weights minimise the summed cross-entropy,
+    plus half of ``penalty`` times their squares, plus ``sparsity`` times their absolute values. A share
+    ``slips`` of the labels is taken to have been drawn at random.
     """
+    if penalty <= 0 or sparsity < 0 or not 0 <= slips < 1:
+        raise ModelError("penalty must be positive, sparsity not negative, and slips at least 0 and below 1")
 
     def each(sql: str) -> list[str]:
         return [sql.format(k=k) for k in range(len(classes))]
@@ -35,12 +50,14 @@ def fit_softmax(examples: DataFrame, classes: Sequence[str], passes: int = 12, p
         return {column: f"sum({column})" for name in names for column in each(name + "_{k}")}
 
     counts = [F.count_if(F.col("label") == name).alias(f"seen_{k}") for k, name in enumerate(classes)]
-    bags = examples.groupBy(F.sort_array("tokens").alias("tokens")).agg(F.count("*").alias("copies"), *counts)
-    facts = f"struct(monotonically_increasing_id() AS number, copies, {', '.join(each('seen_{k}'))}) AS example"
+    bags = examples.groupBy(F.sort_array("tokens").alias("tokens")).agg(*counts)
+    facts = f"struct(monotonically_increasing_id() AS number, {', '.join(each('seen_{k}'))}) AS example"
     uses = checkpoint(bags.selectExpr(facts, "tokens")).selectExpr("example", "explode(tokens) AS token")
     vocabulary = uses.select("token").distinct()
     model = checkpoint(vocabulary.selectExpr("token", *each("0D AS weight_{k}"), *each("0D AS step_{k}")))
     fits_in_memory = is_small(model)
+    # The chance that a label was meant, given the model so far.
+    trust = f"chance_{{k}} / (chance_{{k}} + {double(slips / (1 - slips) / len(classes))})" if slips else "1D"
 
     for _ in range(passes):
         weights = model.select("token", *each("weight_{k}"))
@@ -51,11 +68,19 @@ def fit_softmax(examples: DataFrame, classes: Sequence[str], passes: int = 12, p
             .selectExpr("*", *each("exp(weight_{k} - highest) AS odds_{k}"))
             .selectExpr("*", f"{' + '.join(each('odds_{k}'))} AS all_odds")
             .selectExpr("*", *each("odds_{k} / all_odds AS chance_{k}"))
+            .selectExpr("tokens", *each("chance_{k}"), *each(f"seen_{{k}} * {trust} AS seen_{{k}}"))
+            .selectExpr("*", f"{' + '.join(each('seen_{k}'))} AS copies")
             .selectExpr("tokens", *each("copies * chance_{k} - seen_{k} AS slope_{k}"), *each(CURVATURE))
         )
         per_token = aggregate(errors.withColumn("token", F.explode("tokens")), ["token"], summed("slope", "curvature"))
-        newton = f"(slope_{{k}} + {penalty}D * weight_{{k}}) / (curvature_{{k}} + {penalty}D)"
-        steps = each(f"{MOMENTUM}D * step_{{k}} - {STEP_SIZE}D * {newton} AS step_{{k}}")
-        moved = model.join(per_token, "token").selectExpr("token", *each("weight_{k}"), *steps)
-        model = checkpoint(moved.selectExpr("token", *each("weight_{k} + step_{k} AS weight_{k}"), *each("step_{k}")))
-    return model.select("token", *each("weight_{k}")).toDF("token", *classes)
+        rate = f"{STEP_SIZE}D / (curvature_{{k}} + {double(penalty)})"
+        step = f"{MOMENTUM}D * step_{{k}} - {rate} * (slope_{{k}} + {double(penalty)} * weight_{{k}})"
+        shrunk = f"sign(moved_{{k}}) * greatest(abs(moved_{{k}}) - {rate} * {double(sparsity)}, 0D)"
+        model = checkpoint(
+            model.join(per_token, "token")
+            .selectExpr("*", *each(f"weight_{{k}} + {step} AS moved_{{k}}"))
+            .selectExpr("token", *each("weight_{k} AS earlier_{k}"), *each(f"{shrunk} AS weight_{{k}}"))
+            .selectExpr("token", *each("weight_{k}"), *each("weight_{k} - earlier_{k} AS step_{k}"))
+        )
+    telling = model.where(" OR ".join(each("weight_{k} <> 0")))
+    return telling.select("token", *each("weight_{k}")).toDF("token", *classes)

@@ -1,6 +1,6 @@
 """Training token-weight models on rated messages.
 
-Every term gets weights, however rare, and the model never leaves Spark. It has the layout of the
+Every term takes part, however rare, and the model never leaves Spark. It has the layout of the
 ``token_weights`` table, so it replaces the stock model directly.
 """
 
@@ -19,6 +19,8 @@ from memowatch.session import checkpoint
 
 # Every term starts out with this many average messages, so that a few uses move it only a little.
 PRIOR_MESSAGES = 5
+# Raters slip now and then, and most words tell nothing of the emotion.
+EMOTION_FIT = {"penalty": 0.1, "sparsity": 0.5, "slips": 0.1}
 
 
 def train_toxicity_weights(messages: DataFrame, splitter: Splitter) -> DataFrame:
@@ -31,14 +33,15 @@ def train_toxicity_weights(messages: DataFrame, splitter: Splitter) -> DataFrame
     return _as_table(_log_odds(messages.where("toxic_classes IS NOT NULL"), labels, splitter))
 
 
-def train_emotion_weights(messages: DataFrame, splitter: Splitter, passes: int = 12) -> DataFrame:
+def train_emotion_weights(messages: DataFrame, splitter: Splitter, passes: int = 12, **fit: float) -> DataFrame:
     """Weights for each emotion, from the messages that have a ``rated_emotion``, by softmax regression.
 
     Emotions exclude each other, so their weights are fitted together. They are given relative to neutral,
-    so that 'no sum above 0' means that neutral has won.
+    so that 'no sum above 0' means that neutral has won. Terms that tell nothing get no rows. ``fit`` replaces
+    settings of ``EMOTION_FIT``; see :func:`fit_softmax`.
     """
     rated = _with_tokens(messages.where("rated_emotion IS NOT NULL"), splitter)
-    weights = fit_softmax(rated.selectExpr("tokens", "rated_emotion AS label"), EMOTIONS, passes)
+    weights = fit_softmax(rated.selectExpr("tokens", "rated_emotion AS label"), EMOTIONS, passes, **EMOTION_FIT | fit)
     return _as_table(weights.withColumns({name: F.col(name) - F.col("neutral") for name in EMOTIONS}))
 
 

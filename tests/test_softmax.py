@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from memowatch.errors import ModelError
 from memowatch.models.softmax import fit_softmax
 from memowatch.plans import learning
 from memowatch.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, local_table
@@ -37,6 +39,39 @@ def test_the_fit_reaches_the_minimum_that_dense_gradient_descent_finds(spark):
     assert objective(best) <= objective(np.array([fitted[token] for token in TOKENS])) < 1.002 * objective(best)
 
 
+def test_a_sparse_fit_with_slips_matches_dense_proximal_descent_and_drops_idle_tokens(spark):
+    generator, rare = random.Random(2), [f"rare{n}" for n in range(300)]
+    meant = [CLASSES[n % 3] for n in range(300)]
+    rated = [generator.choice(CLASSES) if n % 10 == 0 else label for n, label in enumerate(meant)]
+    rows = [(["always", word, other], label) for word, other, label in zip(meant, rare, rated, strict=True)]
+    tokens = ["always", *CLASSES, *rare]
+    points = np.array([[token in bag for token in tokens] for bag, _ in rows], float)
+    labels = np.array(rated)[:, None] == CLASSES
+
+    def chances(weights: np.ndarray) -> np.ndarray:
+        return np.exp(points @ weights) / np.exp(points @ weights).sum(axis=1, keepdims=True)
+
+    def objective(weights: np.ndarray) -> float:
+        return -np.log(0.9 * chances(weights)[labels] + 0.1 / 3).sum() + (0.05 * weights**2 + 0.5 * abs(weights)).sum()
+
+    best = np.zeros((len(tokens), len(CLASSES)))
+    for _ in range(3000):
+        meant_chance = 0.9 * chances(best)[labels][:, None]
+        best -= 0.01 * (points.T @ (meant_chance / (meant_chance + 0.1 / 3) * (chances(best) - labels)) + 0.1 * best)
+        best = np.sign(best) * np.maximum(abs(best) - 0.01 * 0.5, 0)
+    examples = local_table(spark, [*rows, (["always", "a"], None), (["unrated"], "other")], EXAMPLES)
+    model = fit_softmax(examples, CLASSES, penalty=0.1, sparsity=0.5, slips=0.1)
+    fitted = {token: weights for token, *weights in model.collect()}
+    assert set(CLASSES) <= set(fitted) <= {"always", *CLASSES}
+    assert objective(np.array([fitted.get(token, [0, 0, 0]) for token in tokens])) < 1.02 * objective(best)
+
+
+@pytest.mark.parametrize("settings", [{"penalty": 0}, {"sparsity": -1}, {"slips": 1}])
+def test_settings_without_a_minimum_are_refused(spark, settings):
+    with pytest.raises(ModelError):
+        fit_softmax(local_table(spark, [], EXAMPLES), CLASSES, **settings)
+
+
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_weights(spark, configure):
     examples = local_table(spark, noisy_examples(), EXAMPLES)
     broadcast = fit_softmax(examples, CLASSES, passes=2).toArrow()
@@ -44,6 +79,8 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_weights(spark, confi
     assert_same(fit_softmax(examples, CLASSES, passes=2), broadcast)
 
 
-def test_held_out_emotions_on_the_large_sample(spark):
+def test_held_out_emotions_on_the_large_sample(spark, record_property):
     labels = learning.train_emotion_model(spark, str(DATA / "sf0.1")).dropna()
-    assert labels.selectExpr("avg(int(rated_emotion = predicted_emotion))").first()[0] > 0.87
+    accuracy = labels.selectExpr("avg(int(rated_emotion = predicted_emotion))").first()[0]
+    record_property("accuracy", accuracy)
+    assert accuracy > 0.87
