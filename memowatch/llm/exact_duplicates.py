@@ -10,7 +10,7 @@ import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from memowatch.operators.skew import join_skewed
 BLOCK_BYTES = 2**20
 WINDOW_BYTES = 16
 SHORTEST_CHUNK, BYTES_BETWEEN_CUTS, LONGEST_CHUNK = 512, 1024, 8192
+PARTS = "recipe binary, text_sha256 string, name binary, content binary"
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -45,21 +46,33 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 def chunk_recipes(documents: DataFrame, name_bytes: int = 16) -> tuple[DataFrame, DataFrame]:
     """The distinct chunks (``name``, ``content``), and each row's ``row_key``, ``recipe`` and ``text_sha256``.
 
-    Should two chunks ever get the same name, all are named again with another salt.
+    One pass cuts each text and yields both. The recipes are stored with a unique ``row_no``; of the chunks only
+    the names are. Should two chunks ever get the same name, all are named again with another salt.
     """
     texts = documents.select(row_key().alias("row_key"), or_empty("text").alias("text"))
+    schema = f"{texts.select('row_key').schema.toNullable().toDDL()}, {PARTS}"
     for salt in count():
         name = partial(hashlib.blake2b, digest_size=name_bytes, salt=salt.to_bytes(8))
-        chunks = texts.select("text").mapInArrow(partial(_chunks, name=name), "name binary, content binary").distinct()
-        if chunks.groupBy("name").count().where("count > 1").isEmpty():
-            break
-    schema = texts.select("row_key").schema.toDDL() + ", recipe binary, text_sha256 string"
-    return chunks, texts.mapInArrow(partial(_recipes, name=name), schema)
+        parts = texts.mapInArrow(partial(_recipes_and_chunks, name=name), schema)
+        listed = stored(_with_distinct_chunks(parts).withColumn("row_no", F.monotonically_increasing_id()), "recipes")
+        if listed.where("name IS NOT NULL").groupBy("name").count().where("count > 1").isEmpty():
+            return parts.select("name", "content").dropna().distinct(), listed.where("name IS NULL").drop("name")
+
+
+def _with_distinct_chunks(parts: DataFrame) -> DataFrame:
+    """Every recipe, and a name for each distinct content.
+
+    Repeats of a row travel as one count per task, so that a row repeated very often stays spread over many.
+    """
+    is_recipe = F.isnull("name")
+    parts = parts.withColumn("task", F.when(is_recipe, F.spark_partition_id()))
+    counted = parts.groupBy(parts.columns).count()
+    repeats = F.array_repeat(F.lit(True), F.when(is_recipe, F.col("count")).otherwise(1).cast("int"))
+    return counted.withColumn("repeat", F.explode(repeats)).select("row_key", "recipe", "text_sha256", "name")
 
 
 def _grouped(documents: DataFrame) -> DataFrame:
     _, recipes = chunk_recipes(documents)
-    recipes = stored(recipes.withColumn("row_no", F.monotonically_increasing_id()), "recipes")
     groups = recipes.groupBy("recipe").agg(
         F.max(F.struct("row_key.doc_id", "row_no")).alias("keeper"), F.count("*").alias("rows")
     )
@@ -72,19 +85,19 @@ def _grouped(documents: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], name: partial) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text", BLOCK_BYTES):
-        distinct = list({chunk for chunks in _cut(block["text"]) for chunk in chunks})
-        names = [name(chunk).digest() for chunk in distinct]
-        yield pa.record_batch({"name": pa.array(names, pa.binary()), "content": pa.array(distinct, pa.binary())})
-
-
-def _recipes(batches: Iterator[pa.RecordBatch], name: partial) -> Iterator[pa.RecordBatch]:
+def _recipes_and_chunks(batches: Iterator[pa.RecordBatch], name: partial) -> Iterator[pa.RecordBatch]:
+    """A row for each text of a block and one for each distinct chunk. The other kind's columns are null."""
     for block in in_blocks(batches, "text", BLOCK_BYTES):
         texts = list(_cut(block["text"]))
-        recipes = [b"".join(name(chunk).digest() for chunk in chunks) for chunks in texts]
-        digests = [hashlib.sha256(b"".join(chunks)).hexdigest() for chunks in texts]
-        yield pa.record_batch({"row_key": block["row_key"], "recipe": recipes, "text_sha256": digests})
+        names = {chunk: name(chunk).digest() for chunk in dict.fromkeys(chain.from_iterable(texts))}
+        recipes = {
+            "row_key": block["row_key"],
+            "recipe": [b"".join(map(names.get, chunks)) for chunks in texts],
+            "text_sha256": [hashlib.sha256(b"".join(chunks)).hexdigest() for chunks in texts],
+        }
+        chunks = {"name": pa.array(names.values(), pa.binary()), "content": pa.array(names, pa.binary())}
+        both = pa.concat_tables([pa.table(recipes), pa.table(chunks)], promote_options="default")
+        yield from both.combine_chunks().to_batches()
 
 
 def _cut(texts: pa.StringArray) -> Iterator[list[bytes]]:

@@ -3,7 +3,7 @@ from itertools import batched
 import pytest
 
 from memowatch.llm import jobs
-from memowatch.llm.exact_duplicates import chunk_recipes, drop_exact_duplicates
+from memowatch.llm.exact_duplicates import chunk_recipes, drop_exact_duplicates, exact_duplicates
 from tests.llm.corpus import TIGHT_LIMITS, by_sql, documents_of, prose
 from tests.support import assert_same
 
@@ -33,6 +33,21 @@ def test_names_that_collide_are_detected_and_replaced(spark):
     assert chunked(spark, texts, name_bytes=1) == [[text.encode()] for text in texts]
 
 
+def test_each_text_is_read_once_and_every_repeat_of_a_row_is_returned(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents = spark.range(900, numPartitions=3).selectExpr("greatest(id, 599) AS doc_id", "string(doc_id) AS text")
+    groups = exact_duplicates(documents.mapInArrow(counting, documents.schema)).collect()
+    assert rows_read.value == len(groups) == 900
+    assert sorted(row.doc_id for row in groups if row.kept) == list(range(599, 900))
+    assert [row.group_size for row in groups if row.doc_id == 599] == [600] * 600
+
+
 def test_one_row_of_each_text_stays(spark):
     kept = [(3, "Same"), (5, None), (6, "É"), (7, "é"), (7, "same "), (None, "alone")]
     dropped = [(3, "Same"), (1, "sAME"), (None, "same"), (4, "")]
