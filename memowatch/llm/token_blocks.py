@@ -66,12 +66,17 @@ def number_words(blocks: DataFrame) -> DataFrame:
     rank = F.col("count") + uniform("word") / 2
     ranked = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(rank.desc(), "word")
     ranked = stored(ranked.withColumn("place", F.monotonically_increasing_id()), "word-counts")
-    ranked = ranked.withColumn("part", F.shiftright("place", ROW_BITS))
-    sizes = sorted(ranked.groupBy("part").count().collect())
-    firsts = accumulate((size for _, size in sizes), initial=1)
-    shifts = [(part, first - (part << ROW_BITS)) for (part, _), first in zip(sizes, firsts, strict=False)]
-    shifts = broadcast_if_small(local_table(blocks.sparkSession, shifts, "part bigint, shift bigint"))
-    return ranked.join(shifts, "part").selectExpr("word", "place + shift AS word_id", "count")
+    return without_gaps(ranked, "place")[0].selectExpr("word", "place + 1 AS word_id", "count")
+
+
+def without_gaps(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Renumber a stored ``column`` of monotonically increasing ids from 0, in order, and count the rows."""
+    rows = rows.withColumn("part", F.shiftright(column, ROW_BITS))
+    sizes = sorted(rows.groupBy("part").count().collect())
+    *firsts, total = accumulate((size for _, size in sizes), initial=0)
+    shifts = [(part, first - (part << ROW_BITS)) for (part, _), first in zip(sizes, firsts, strict=True)]
+    shifts = broadcast_if_small(local_table(rows.sparkSession, shifts, "part bigint, shift bigint"))
+    return rows.join(shifts, "part").withColumn(column, F.col(column) + F.col("shift")).drop("part", "shift"), total
 
 
 def encode(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:

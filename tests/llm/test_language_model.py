@@ -1,9 +1,11 @@
 import math
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -194,6 +196,12 @@ def test_texts_learned_twice_have_the_lowest_perplexity_whatever_their_length(sp
     assert {row.doc_id for row in lowest} == {*range(0, 100, 10), *range(100, 110)}
 
 
+def test_scoring_gives_every_task_the_same_number_of_blocks(spark, tmp_path):
+    documents, a_block_each = documents_of(spark, [(n, prose(n, 20)) for n in range(32)]), Sizes(block_bytes=1, waves=2)
+    scores = fit_and_score(documents, F.lit(True), Output(spark, tmp_path), sizes=a_block_each)
+    assert [pq.read_metadata(urlparse(file).path).num_rows for file in scores.inputFiles()] == [2] * 16
+
+
 def test_a_model_in_an_older_format_is_refused(spark, tmp_path):
     Output(spark, tmp_path).note(order=3)
     with pytest.raises(MemowatchError, match="older format"):
