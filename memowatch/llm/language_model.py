@@ -11,7 +11,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.errors import MemowatchError
@@ -20,7 +20,7 @@ from memowatch.llm.ngram_shards import Layout, ask_shards, build_shards, with_lo
 from memowatch.llm.ngram_trie import PROBABILITIES, Smoothing
 from memowatch.llm.parcels import unwrap
 from memowatch.llm.tables import stored, stored_at
-from memowatch.llm.token_blocks import BOUNDARY, encode, number_words, tokenise, unpack, windows, without_gaps
+from memowatch.llm.token_blocks import BOUNDARY, dealt_evenly, encode, number_words, tokenise, unpack, windows
 from memowatch.session import max_broadcast_rows
 from memowatch.sources.storage import Folder, Output
 
@@ -108,19 +108,13 @@ class NgramModel:
 
     def score_blocks(self, blocks: DataFrame, waves: int) -> DataFrame:
         combine = partial(_scores, order=self.order, unigrams=self.unigrams, layout=self.layout, rule=self.smoothing)
-        (blocks, count), scores = without_gaps(blocks, "block"), []
-        waves = max(min(waves, count), 1)
-        tasks = max(min(math.ceil(count / waves), int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
-
-        def in_turn(rows: DataFrame, block: str) -> GroupedData:
-            """Blocks are few and large, so a hash would give some tasks several and others none."""
-            seated = rows.withColumn("seat", F.expr(f"int({block} DIV {waves})"))
-            return seated.repartitionById(tasks, "seat").groupBy("seat")
-
+        count, scores = max(blocks.count(), 1), []
+        waves = min(waves, count)
+        in_turn = partial(dealt_evenly, groups=math.ceil(count / waves))
         for wave in range(waves):
             turn = blocks.where(F.col("block") % waves == wave)
             answers = ask_shards(turn, self.layout, self.order, self.tries)
-            paired = in_turn(turn, "block").cogroup(in_turn(answers, "asker"))
+            paired = in_turn(turn, f"block DIV {waves}").cogroup(in_turn(answers, f"asker DIV {waves}"))
             scores.append(stored(paired.applyInArrow(lambda block, codes: combine(block, codes), SCORES), "scores"))
         return reduce(DataFrame.union, scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 

@@ -20,7 +20,7 @@ from memowatch.llm.arrays import chain_hash, in_blocks
 from memowatch.llm.ngram_trie import Smoothing, Trie, node_starts, tally, unseen, write_trie
 from memowatch.llm.parcels import PARCEL, unwrap, wrap
 from memowatch.llm.tables import stored
-from memowatch.llm.token_blocks import BOUNDARY, unpack, windows
+from memowatch.llm.token_blocks import BOUNDARY, dealt_evenly, unpack, windows
 
 TALLY_BYTES = 48 * 2**20
 LOOK_UP_BYTES = 4 * 2**20
@@ -133,7 +133,7 @@ def build_shards(blocks: DataFrame, layout: Layout, order: int, smoothing: Smoot
         entries, successors = _write_shard(_shard_file(folder, key[0].as_py()), ngrams, counts, layout, smoothing)
         yield pa.record_batch({"shard": [key[0].as_py()], "entries": [entries], "successors": [successors]})
 
-    dealt = blocks.mapInArrow(parcels, f"shard bigint, {PARCEL}").groupBy("shard")
+    dealt = dealt_evenly(blocks.mapInArrow(parcels, f"shard bigint, {PARCEL}"), "shard", layout.shards)
     built = stored(dealt.applyInArrow(build, "shard bigint, entries array<int>, successors array<bigint>"), "tries")
     totals = built.selectExpr("inline(arrays_zip(entries, successors))").groupBy("entries").sum("successors").toArrow()
     successors = np.bincount(layout.parents[layout.parents >= 0], minlength=len(layout.keys))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from memowatch.functions.text import or_empty
@@ -79,8 +79,17 @@ def without_gaps(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
     return rows.join(shifts, "part").withColumn(column, F.col(column) + F.col("shift")).drop("part", "shift"), total
 
 
+def dealt_evenly(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by a ``number`` from 0 to below ``groups``, and deal the groups to the tasks in turn.
+
+    Where groups are few and large, a hash would give some tasks several and others none.
+    """
+    tasks = max(min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+    return rows.withColumn("seat", F.expr(f"int({number})")).repartitionById(tasks, "seat").groupBy("seat")
+
+
 def encode(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:
-    """The blocks with the vocabulary's ids as ``tokens``, and ``unknown`` for the words that it lacks."""
+    """The blocks, numbered from 0, with the vocabulary's ids as ``tokens`` and ``unknown`` for words it lacks."""
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
         ids = np.full(block["distinct_words"][0].as_py() + 1, unknown)
@@ -89,9 +98,10 @@ def encode(blocks: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:
         tokens = pack(ids[unpack(block["tokens"][0].as_py())])
         return block.select(["block", "doc_ids", "learn"]).append_column("tokens", pa.array([tokens]))
 
+    blocks, count = without_gaps(blocks, "block")
     words = blocks.selectExpr("block AS owner", "posexplode(words) AS (place, word)")
     known = words.join(vocabulary, "word").select("owner", "place", "word_id")
-    paired = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("owner"))
+    paired = dealt_evenly(blocks.drop("words", "counts"), "block", count).cogroup(dealt_evenly(known, "owner", count))
     with defaults_applied(blocks.sparkSession, HASH_SMALL_PARTS):
         return stored(paired.applyInArrow(renumber, f"block bigint, {DOCUMENT_COLUMNS}"), "word-ids")
 
