@@ -4,18 +4,27 @@ The table is written sorted by the key, in small pages. Parquet keeps the lowest
 row group and page, and Spark skips those that a filter rules out. The keys sought become such a filter: a
 bounded number of ranges that leave out the widest gaps between them. A delivery of new receipt numbers with
 a few old ones thus reads one page for each old one, however long the history.
+
+Keys such as accounts, texts and random receipt numbers are scattered over the whole table, and need a range each.
+Those are dealt to several scans, each of its own stretch of keys, once the table is large enough for that to pay.
 """
 
 import os
-from itertools import pairwise
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.operators.skew import collect_if_small
 
-SMALL_PAGES = {"parquet.page.row.count.limit": 2048}
-MOST_RANGES = 128
+PAGE_ROWS = 2048
+SMALL_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS}
+# One scan's filter must stay small enough to compile, and every further scan reads the files' footers again.
+MOST_RANGES, MOST_SCANS = 128, 16
+# With fewer pages than this for each range, further scans would skip too little.
+FEWEST_PAGES_PER_RANGE = 8
 # Keys are summarised per cell before any are collected. The finest cells of which there are few enough are used.
 MOST_CELLS = 50_000
 NUMBER_CELLS = [f"shiftright(key, {bits})" for bits in (10, 24, 38, 52)]
@@ -33,26 +42,30 @@ def near_keys(stored: DataFrame, sought: DataFrame, column: str | None) -> DataF
     kinds = {SEARCHED_AS.get(dict(table.dtypes).get(column)) for table in (stored, sought)}
     if len(kinds) > 1 or None in kinds:
         return stored
-    ranges = covering_ranges(sought.select(F.col(column).cast(kinds.pop()).alias("key")))
-    return stored.where(_within(column, ranges) if ranges else "false")
+    ranges = covering_ranges(sought.select(F.col(column).cast(kinds.pop()).alias("key")), MOST_SCANS)
+    if len(ranges) > MOST_RANGES and stored.count() < FEWEST_PAGES_PER_RANGE * PAGE_ROWS * len(ranges):
+        ranges = _bridged(ranges, MOST_RANGES)
+    filters = [_within(column, stretch) for stretch in batched(ranges, MOST_RANGES)]
+    return reduce(DataFrame.union, map(stored.where, filters or ["false"]))
 
 
-def covering_ranges(keys: DataFrame) -> list[Range]:
-    """At most ``MOST_RANGES`` ascending, closed ranges that hold every ``key``, a number or bytes, but null."""
+def covering_ranges(keys: DataFrame, scans: int = 1) -> list[Range]:
+    """Up to ``MOST_RANGES`` ascending, closed ranges a scan that hold every ``key``, a number or bytes, but null."""
     for cell in TEXT_CELLS if keys.dtypes == [("key", "binary")] else NUMBER_CELLS:
         cells = keys.dropna().groupBy(F.expr(cell)).agg(F.min("key").alias("low"), F.max("key").alias("high"))
         if (found := collect_if_small(cells.select("low", "high"), MOST_CELLS)) is not None:
-            return _bridged(sorted(zip(found["low"].to_pylist(), found["high"].to_pylist(), strict=True)))
+            occupied = sorted(zip(found["low"].to_pylist(), found["high"].to_pylist(), strict=True))
+            return _bridged(occupied, scans * MOST_RANGES)
     return [tuple(keys.agg(F.min("key"), F.max("key")).first())]
 
 
-def _bridged(ranges: list[Range]) -> list[Range]:
+def _bridged(ranges: list[Range], most: int) -> list[Range]:
     """Close all but the widest gaps; all of them if the keys are so evenly spread that little could be skipped."""
-    if len(ranges) <= MOST_RANGES:
+    if len(ranges) <= most:
         return ranges
     places = _as_numbers([bound for bounds in ranges for bound in bounds])
     gaps = {after: places[2 * after] - places[2 * after - 1] for after in range(1, len(ranges))}
-    cuts = sorted(sorted(gaps, key=gaps.get)[1 - MOST_RANGES :])
+    cuts = sorted(sorted(gaps, key=gaps.get)[1 - most :])
     if 2 * sum(map(gaps.get, cuts)) < places[-1] - places[0]:
         cuts = []
     return [(ranges[first][0], ranges[after - 1][1]) for first, after in pairwise([0, *cuts, len(ranges)])]
@@ -66,7 +79,7 @@ def _as_numbers(ascending: list) -> list[int]:
     return [int.from_bytes(key[shared : shared + 16].ljust(16, b"\0")) for key in ascending]
 
 
-def _within(column: str, ranges: list[Range]) -> str:
+def _within(column: str, ranges: Sequence[Range]) -> str:
     """SQL in the shape of a binary search, so that a row that is read costs few comparisons."""
     if len(ranges) == 1:
         return f"{column} >= {_literal(ranges[0][0])} AND {column} <= {_literal(ranges[0][1])}"

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from memowatch import Output
 from memowatch.session import local_table
@@ -11,6 +12,7 @@ from memowatch.sources import skipping, storage
 from memowatch.sources.skipping import covering_ranges, near_keys
 from memowatch.sources.storage import BatchTable
 from memowatch.streaming.intake import PreparedPayments
+from tests.support import physical_plan
 
 
 def bytes_read(spark) -> int:
@@ -39,6 +41,30 @@ def test_a_small_batch_reads_as_much_after_ten_times_the_history(spark, configur
     assert costs[1] < 1.5 * costs[0] and 10 * costs[1] < cost_of_a_batch(table, history), costs
 
 
+@pytest.mark.parametrize("key", ["xxhash64(id)", "md5(string(id))"], ids=["numbers", "texts"])
+def test_scattered_keys_read_as_much_after_ten_times_the_history(spark, configure, monkeypatch, tmp_path, key):
+    configure({"parquet.hadoop.vectored.io.enabled": False})
+    monkeypatch.setattr(skipping, "MOST_RANGES", 8)
+
+    def keys(first: int, end: int) -> DataFrame:
+        return spark.range(first, end).selectExpr(f"{key} AS id")
+
+    def cost_of_a_batch(table: BatchTable, history: int) -> int:
+        before, unseen = bytes_read(spark), table.unseen(keys(history - 12, history + 12), ["id"], before=1)
+        assert sorted(unseen.collect()) == sorted(keys(history, history + 12).collect())
+        return bytes_read(spark) - before
+
+    costs = []
+    for history in (400_000, 4_000_000):
+        table = BatchTable(Output(spark, tmp_path / str(history)), sorted_by="id")
+        stored = table.write(0, keys(0, history).repartitionByRange(4, "id"))
+        costs.append(cost_of_a_batch(table, history))
+    assert physical_plan(near_keys(stored, keys(0, 24), "id")).count("FileScan") == 3
+    monkeypatch.setattr(skipping, "FEWEST_PAGES_PER_RANGE", 1000)
+    assert physical_plan(near_keys(stored, keys(0, 24), "id")).count("FileScan") == 1
+    assert costs[1] < 1.5 * costs[0] and 3 * costs[1] < cost_of_a_batch(table, history), costs
+
+
 def test_folded_batches_lie_in_files_that_do_not_overlap(spark, configure, monkeypatch, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     monkeypatch.setattr(storage, "BATCHES_PER_FOLD", 2)
@@ -64,6 +90,16 @@ def test_no_sought_key_is_skipped(spark, monkeypatch, tmp_path, kind, most_cells
     assert set(keys[1:25]) <= set(map(tuple, found))
 
 
+@pytest.mark.parametrize("most_scans", [2, 20])
+def test_several_scans_return_each_stored_row_once(spark, monkeypatch, tmp_path, most_scans):
+    for name, value in {"MOST_RANGES": 3, "MOST_SCANS": most_scans, "FEWEST_PAGES_PER_RANGE": 0}.items():
+        monkeypatch.setattr(skipping, name, value)
+    keys = [None, -(2**63), 2**63 - 1, *((-3) ** n for n in range(38))]
+    stored = Output(spark, tmp_path).write(local_table(spark, enumerate(keys * 2), "row_no int, id bigint"))
+    found = near_keys(stored, local_table(spark, [(key,) for key in keys[:25] * 2], "id bigint"), "id").collect()
+    assert sorted(row.id for row in found if row.id in keys[:25]) == sorted(keys[1:25] * 2)
+
+
 def test_ranges_leave_out_the_widest_gaps_unless_keys_are_evenly_spread(spark, monkeypatch):
     monkeypatch.setattr(skipping, "MOST_RANGES", 3)
     clustered = local_table(spark, [(5,), (9,), (5000,), (10**6,), (10**9,), (10**9 + 9000,)], "key bigint")
