@@ -12,18 +12,24 @@ from memowatch.models.training import TrainedClassifier
 from memowatch.sources.storage import ScratchFolder
 
 
+def has_paths(classifier: Classifier) -> bool:
+    """Whether :func:`as_trees` accepts it."""
+    if isinstance(classifier, TrainedClassifier):
+        return isinstance(classifier.pipeline.stages[-1], RandomForestClassificationModel)
+    return isinstance(classifier, TreeEnsemble)
+
+
 def as_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
     """An ensemble with the scores of ``classifier``, which must be one already or a trained random forest."""
     if isinstance(classifier, TreeEnsemble):
         return classifier
-    forest = classifier.pipeline.stages[-1] if isinstance(classifier, TrainedClassifier) else None
-    if not isinstance(forest, RandomForestClassificationModel):
+    if not has_paths(classifier):
         raise ModelError("only a table of leaves or a trained random forest has paths to explain a score by")
 
     # MLlib shows the nodes of its trees only in the table that it saves them as.
     folder = ScratchFolder(spark, "forest")
     try:
-        forest.save(folder.path)
+        classifier.pipeline.stages[-1].save(folder.path)
         rows = model_rows(spark.read.parquet(f"{folder.path}/data").select("treeID", "nodeData.*"))
     finally:
         folder.remove()
