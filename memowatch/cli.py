@@ -76,11 +76,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(f"--{role}-checkpoint", help=f"a neural {role} model: its stored name, or its folder")
     for command in (score, run):
         command.add_argument("--word-pairs", help="the output of word_pair_counts, to split words by their context")
+        command.add_argument("--repair-respellings", action="store_true", help="read 'w0rthl3ss' as 'worthless'")
     return parser
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    choices = ["toxicity_checkpoint", "emotion_checkpoint", "word_pairs", "enriched", "pair_months"]
+    choices = ["toxicity_checkpoint", "emotion_checkpoint", "word_pairs", "repair_respellings", "enriched", "pair_months"]
     return Tables(spark, options.tables, **{name: getattr(options, name, None) for name in choices})
 
 

@@ -1,6 +1,7 @@
-"""The four replaceable models that turn a description into signals."""
+"""The replaceable models that turn a description into signals."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,11 @@ from memowatch.models.splitter import Splitter, WordSplitter
 from memowatch.models.token_weights import TokenWeightModel
 
 
+class Repairer(Protocol):
+    def repair(self, rows: DataFrame, column: str) -> DataFrame:
+        """Every row, with the respelt words of its decoded, non-null text ``column`` restored."""
+
+
 @dataclass(frozen=True)
 class TextModels:
     """Swap any one with ``dataclasses.replace``. A model's table is first read when it is used."""
@@ -18,6 +24,7 @@ class TextModels:
     toxicity: ToxicityModel
     emotion: EmotionModel
     sentiment: SentimentModel
+    repairer: Repairer | None = None
 
     @classmethod
     def from_tables(

@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 
 from memowatch.functions.escapes import try_unescape, unescape_or_keep
 from memowatch.models.splitter import Splitter
+from memowatch.models.text_models import Repairer
 
 
 def _delete_digits(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(texts, r"\p{Nd}+", "")
 
 
+def _decoded(text: Column, compat: bool) -> Column:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (unescape_or_keep(texts, compat) for texts in batches)
+
+    return decode(F.make_valid_utf8(text))
+
+
 def without_digits(decoded: Column) -> Column:
     """A text whose escapes are already decoded, as the splitter receives it."""
 
@@ -47,7 +56,17 @@ def with_decoded_description(texts: DataFrame) -> DataFrame:
     )
 
 
-def with_clean_description(texts: DataFrame, splitter: Splitter, compat: bool = False) -> DataFrame:
-    """Add ``processed_description``: escapes decoded, digits deleted, run-together words split."""
-    rows = texts.withColumn("processed_description", unsplit(F.col("tx_description"), compat))
-    return splitter.split(rows, "processed_description", into="processed_description")
+def with_clean_description(
+    texts: DataFrame, splitter: Splitter, compat: bool = False, repairer: Repairer | None = None
+) -> DataFrame:
+    """Add ``processed_description``: escapes decoded, digits deleted, run-together words split.
+
+    A ``repairer`` comes before the digits go, because they stand in for letters.
+    """
+    raw, clean = F.col("tx_description"), "processed_description"
+    if repairer is None:
+        rows = texts.withColumn(clean, unsplit(raw, compat))
+    else:
+        repaired = repairer.repair(texts.withColumn(clean, _decoded(raw, compat)), clean)
+        rows = repaired.withColumn(clean, without_digits(F.col(clean)))
+    return splitter.split(rows, clean, into=clean)

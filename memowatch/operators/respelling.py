@@ -1,15 +1,18 @@
 """Finding and restoring toxic words that were respelt to slip past the text model, such as 'w0rthl3ss'."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.columns import BIAS
+from memowatch.columns import BIAS, PAIR
 from memowatch.functions.text import ascii_lower
 from memowatch.models.signal import measure
 from memowatch.models.text_models import TextModels
 from memowatch.operators.cleaning import with_decoded_description, without_digits
 from memowatch.operators.edit_distance import within_edits
 from memowatch.operators.prepare import descriptions
+from memowatch.operators.signals import ALERT_THRESHOLD
 from memowatch.operators.skew import join_skewed
 from memowatch.operators.vocabulary import each_word
 from memowatch.session import checkpoint
@@ -22,6 +25,28 @@ TARGET_WEIGHT = 2.5
 SHORTEST_FOR_TWO_EDITS = 5
 
 
+@dataclass(frozen=True)
+class NearestTarget:
+    """The cleaning step that restores respelt words, so that every score and feature sees them.
+
+    Each run finds the repairs for its own words by :func:`find_repairs`. They depend on the two tables alone, so
+    a text is repaired alike in whichever file, delivery or micro-batch it comes.
+    """
+
+    dictionary: DataFrame
+    weights: DataFrame
+    min_weight: float = TARGET_WEIGHT
+
+    def repair(self, rows: DataFrame, column: str) -> DataFrame:
+        """Every row, with the respelt words of ``column`` restored. Each distinct text that has any is rebuilt once."""
+        keyed = checkpoint(rows.withColumn("text_digest", F.unhex(F.sha2(column, 256))))
+        texts = keyed.select("text_digest", F.col(column).alias("text"))
+        repairs = find_repairs(texts, self.dictionary, self.weights, self.min_weight)
+        restored = checkpoint(repair_texts(texts, repairs, "text_digest").select("text_digest", "repaired_text"))
+        joined = join_skewed(keyed, restored, ["text_digest"], "left")
+        return joined.withColumn(column, F.coalesce("repaired_text", column)).select(rows.columns)
+
+
 def decoded_texts(payments: DataFrame) -> DataFrame:
     """Each payment once, with its ``sender_id`` and the ``text`` of its description after decoding; checkpointed."""
     decoded = with_decoded_description(descriptions(payments, "sender_id").distinct())
@@ -56,22 +81,23 @@ def count_respellings(texts: DataFrame, repairs: DataFrame) -> DataFrame:
     )
 
 
-def repair_texts(texts: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The payments with a respelt word: ``text``, the ``words`` and ``repairs`` in order, and ``repaired_text``."""
-    affected = join_skewed(_words(texts), repairs, ["word"], "left_semi").select("txn_id").distinct()
+def repair_texts(texts: DataFrame, repairs: DataFrame, key: str = "txn_id") -> DataFrame:
+    """Each ``key`` with a respelt word: ``text``, the ``words`` and ``repairs`` in order, and ``repaired_text``."""
+    affected = join_skewed(_words(texts), repairs, ["word"], "left_semi").select(key).distinct()
     cut = F.regexp_extract_all("text", F.lit(f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]+"), 0)
     pieces = (
-        join_skewed(texts, checkpoint(affected), ["txn_id"], "left_semi")
-        .select("txn_id", F.posexplode_outer(cut).alias("position", "piece"))
+        join_skewed(texts.select(key, "text"), checkpoint(affected), [key], "left_semi")
+        .distinct()
+        .select(key, F.posexplode_outer(cut).alias("position", "piece"))
         .withColumn("word", ascii_lower(F.col("piece")))
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "piece", "word", "repair"))).alias("pieces")
     return (
         join_skewed(pieces, repairs, ["word"], "left")
-        .groupBy("txn_id")
+        .groupBy(key)
         .agg(in_order)
         .selectExpr(
-            "txn_id",
+            key,
             "array_join(pieces.piece, '') AS text",
             "filter(pieces, part -> part.repair IS NOT NULL).word AS words",
             "array_compact(pieces.repair) AS repairs",
@@ -93,8 +119,24 @@ def rescore_repaired(repaired: DataFrame, models: TextModels) -> DataFrame:
     return repaired.select("txn_id", "words", "repairs").join(scores, "txn_id")
 
 
+def respelt_per_pair(deliveries: DataFrame, dictionary: DataFrame, weights: DataFrame) -> DataFrame:
+    """The pairs that used a respelling, with their number of ``respelt_payments``. Redeliveries count once."""
+    decoded = with_decoded_description(deliveries).selectExpr("txn_id", *PAIR, "decoded_description AS text")
+    texts = checkpoint(decoded)
+    uses = join_skewed(_words(texts), find_repairs(texts, dictionary, weights), ["word"], "left_semi")
+    return uses.groupBy(*PAIR).agg(F.count_distinct("txn_id").alias("respelt_payments"))
+
+
+def with_both_scores(pairs: DataFrame, usual: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The scored ``pairs``, with their probability before and after repair, and whether only the latter flags them."""
+    after = repaired.selectExpr(*PAIR, "probability_abuse AS repaired_probability")
+    both = pairs.join(usual.select(*PAIR, "probability_abuse"), PAIR).join(after, PAIR)
+    crosses = f"probability_abuse < {ALERT_THRESHOLD} AND repaired_probability >= {ALERT_THRESHOLD}"
+    return both.withColumn("newly_flagged", F.expr(crosses))
+
+
 def _words(texts: DataFrame) -> DataFrame:
     """One row per lower-cased ``word`` that is long enough to be a respelling."""
     pattern = F.lit(f"[{WORD_CHARACTERS}]{{{SHORTEST_RESPELLING},}}")
     listed = texts.withColumn("words", F.regexp_extract_all(ascii_lower(F.col("text")), pattern, 0))
-    return each_word(listed).select("txn_id", "sender_id", "word")
+    return each_word(listed).select(*texts.drop("text").columns, "word")

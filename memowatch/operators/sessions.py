@@ -11,6 +11,7 @@ from memowatch.functions.calendar import interval, time_slot, year_month
 from memowatch.functions.fragments import aggregate, double, sigmoid
 from memowatch.models.signal import measure
 from memowatch.models.splitter import WordSplitter
+from memowatch.models.text_models import Repairer
 from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.cleaning import with_clean_description
 from memowatch.operators.ordered import SLICE, before, in_slices, with_running_in_groups, with_running_in_slices
@@ -24,12 +25,14 @@ BURST = [*PAIR, "started_at"]
 CONVERSATION = {"started_at": "min", "ended_at": "max", "payments_from_low": "sum", "payments_from_high": "sum"}
 
 
-def bursts(deliveries: DataFrame, splitter: WordSplitter, model: TokenWeightModel) -> DataFrame:
+def bursts(
+    deliveries: DataFrame, splitter: WordSplitter, model: TokenWeightModel, repairer: Repairer | None = None
+) -> DataFrame:
     """Runs of two or more payments in quick succession, read and scored as one message."""
     keep, text = [*PAIR, *IN_TIME_ORDER], "processed_description"
 
     def cleaned(rows: DataFrame) -> DataFrame:
-        return with_clean_description(rows, splitter).select(*keep, text)
+        return with_clean_description(rows, splitter, repairer=repairer).select(*keep, text)
 
     def weighed(payments: DataFrame) -> DataFrame:
         return measure(payments, keep, model.term_weight(F.col(text), "toxicity"), bulky=[text])

@@ -59,7 +59,7 @@ class Reading:
         cleans = Family.TOXICITY in families or Family.EMOTION in families
 
         def cleaned(rows: DataFrame) -> DataFrame:
-            return with_clean_description(rows, models.splitter, compat) if cleans else rows
+            return with_clean_description(rows, models.splitter, compat, models.repairer) if cleans else rows
 
         def of_clean_text() -> list[Signal]:
             toxicity = [models.toxicity.toxicity(clean)] if Family.TOXICITY in families else []

@@ -82,7 +82,8 @@ def message_bursts(spark: SparkSession, folder: Source) -> DataFrame:
     the score of their cleaned texts read together, with ``max_toxicity``, the highest of any one.
     """
     tables = Tables.at(spark, folder)
-    return sessions.bursts(tables.deliveries, tables.text_models.splitter, tables.text_models.toxicity)
+    models = tables.text_models
+    return sessions.bursts(tables.deliveries, models.splitter, models.toxicity, models.repairer)
 
 
 def daily_counts(spark: SparkSession, folder: Source) -> DataFrame:

@@ -59,7 +59,8 @@ def clean_descriptions(spark: SparkSession, folder: Source) -> DataFrame:
     """
     tables = Tables.at(spark, folder)
     texts = descriptions(tables.payments).distinct()
-    return with_clean_description(texts, tables.text_models.splitter).drop("tx_description")
+    models = tables.text_models
+    return with_clean_description(texts, models.splitter, repairer=models.repairer).drop("tx_description")
 
 
 def toxicity_scores(spark: SparkSession, folder: Source, model: ToxicityModel | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from memowatch.models.text_models import TextModels
 from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.prepare import as_payments, usable_deliveries
 from memowatch.operators.ratings import as_descriptions
+from memowatch.operators.respelling import NearestTarget
 from memowatch.operators.verdicts import latest_verdicts
 from memowatch.session import SharedProperty, max_bytes_per_trigger
 from memowatch.sources.storage import Folder, Output
@@ -65,6 +66,8 @@ class Tables:
             is a name in ``text_checkpoints``, or the path of a folder for :class:`OnnxTextModel`.
         word_pairs: the output of a ``word_pair_counts`` run. With it, run-together words are split by their
             context, and unknown words stay whole.
+        repair_respellings: restore words such as 'w0rthl3ss' before the toxicity and emotion models read them.
+            The words looked for are the toxic ones of ``token_weights``, whichever models are used.
         enriched, pair_months: the output of an earlier ``enrich_payments`` or ``relationship_months``
             run on this folder with these models, which saves reading the descriptions again. It is
             taken as it is: payments that have arrived since are not seen.
@@ -79,12 +82,14 @@ class Tables:
         toxicity_checkpoint: str | None = None,
         emotion_checkpoint: str | None = None,
         word_pairs: str | None = None,
+        repair_respellings: bool = False,
         enriched: str | None = None,
         pair_months: str | None = None,
     ):
         self.spark, self.folder, self._payments = spark, str(folder).rstrip("/"), payments
         self.checkpoints = {"toxicity": toxicity_checkpoint, "emotion": emotion_checkpoint}
         self.word_pairs, self.enriched, self.pair_months = word_pairs, enriched, pair_months
+        self.repair_respellings = bool(repair_respellings)
         self._remembered = {}
 
     @classmethod
@@ -93,10 +98,14 @@ class Tables:
         options = {name: value for name, value in options.items() if value}
         if not isinstance(folder, Tables):
             return cls(spark, folder, **options)
-        current = {f"{role}_checkpoint": name for role, name in folder.checkpoints.items()}
-        current |= {name: getattr(folder, name) for name in ("word_pairs", "enriched", "pair_months")}
-        current |= {"payments": folder._payments}
-        return cls(spark, folder.folder, **current | options) if options else folder
+        return cls(spark, folder.folder, **folder._options() | options) if options else folder
+
+    def repairing(self, repair_respellings: bool) -> "Tables":
+        """These tables with or without that option. Results stored under the other choice are left behind."""
+        if repair_respellings == self.repair_respellings:
+            return self
+        changed = {"repair_respellings": repair_respellings, "enriched": None, "pair_months": None}
+        return Tables(self.spark, self.folder, **self._options() | changed)
 
     def read(self, name: str) -> DataFrame:
         """One table, with the types of ``SCHEMAS``."""
@@ -137,16 +146,20 @@ class Tables:
         splitter = _OnFirstUse(self._splitter)
         sentiment = _OnFirstUse(lambda: SentimentLexicon(self.read("valence_lexicon")))
         scorers = {role: self._checkpoint(name) if name else linear for role, name in self.checkpoints.items()}
-        return TextModels(splitter, sentiment=sentiment, **scorers)
+        repairer = _OnFirstUse(lambda: NearestTarget(self.read("splitter_words"), self.read("token_weights")))
+        optional = {"repairer": repairer} if self.repair_respellings else {}
+        return TextModels(splitter, sentiment=sentiment, **scorers, **optional)
 
     @SharedProperty
     def origin(self) -> dict[str, str]:
         """Where the payments come from and which text models read them, to be kept with a stored result."""
-        names = ["splitter_words", "valence_lexicon", *([] if all(self.checkpoints.values()) else ["token_weights"])]
+        uses_weights = self.repair_respellings or not all(self.checkpoints.values())
+        names = ["splitter_words", "valence_lexicon", *(["token_weights"] if uses_weights else [])]
         models = [*map(self.read, names), *([Output(self.spark, self.word_pairs).read()] if self.word_pairs else [])]
         hashes = reduce(DataFrame.union, (table.selectExpr("xxhash64(*) AS hash") for table in models))
         neural = [f"{role} {getattr(self.text_models, role).digest}" for role, name in self.checkpoints.items() if name]
         digests = [f"tables {hashes.selectExpr('hex(bit_xor(hash))').first()[0]}", *neural]
+        digests += ["respellings repaired"] if self.repair_respellings else []
         return {"folder": Folder(self.spark, self.folder).uri, "text models": ", ".join(digests)}
 
     def require_origin(self, stored: Output) -> None:
@@ -172,6 +185,11 @@ class Tables:
             return load_classifier(self.spark, model)
         return self.remembered(f"model {model}", lambda: LogisticModel.from_table(self.read("model_weights"), model))
 
+    def _options(self) -> dict[str, Any]:
+        options = {f"{role}_checkpoint": name for role, name in self.checkpoints.items()}
+        named_alike = ["word_pairs", "repair_respellings", "enriched", "pair_months"]
+        return options | {name: getattr(self, name) for name in named_alike} | {"payments": self._payments}
+
     def _splitter(self) -> Splitter:
         if self.word_pairs:
             return PhraseSplitter(self.read("splitter_words"), Output(self.spark, self.word_pairs).read())
