@@ -4,16 +4,20 @@ Unless a job is given a classifier, the scores are those of ``abuse_scores_long`
 are put in order, scores that agree to nine decimals tie, and the smaller id comes first.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from memowatch.columns import PAIR, PROBABILITIES
 from memowatch.models.classifiers import Classifier, LogisticModel, TreeEnsemble
-from memowatch.models.forests import as_trees
-from memowatch.operators import casework, follow_up
+from memowatch.models.forests import as_trees, has_paths
+from memowatch.operators import casework, follow_up, respelling, shapley
 from memowatch.operators.attribution import explain_tree_scores, tree_contributions
 from memowatch.operators.prepare import dated_in_months
 from memowatch.operators.scoring import explain_scores
+from memowatch.operators.signals import ALERT_THRESHOLD
 from memowatch.plans.shared import latest_features, latest_scores, latest_scores_by_model
+from memowatch.session import concurrently
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Source, Tables
 
@@ -36,6 +40,21 @@ def model_disagreements(spark: SparkSession, folder: Source) -> DataFrame:
     return casework.disagreements(*latest_scores_by_model(Tables.at(spark, folder)))
 
 
+def evasive_relationships(spark: SparkSession, folder: Source, classifier: Classifier | str = "long") -> DataFrame:
+    """The pairs whose sender respells toxic words, and how much of their abuse score that hides.
+
+    A row is a pair of the latest month with ``respelt_payments`` in the three scored months. ``probability_abuse``
+    is its usual score, and ``repaired_probability`` its score in a whole run with ``repair_respellings``.
+    ``newly_flagged`` marks the pairs that only the second run flags.
+    """
+    tables = Tables.at(spark, folder)
+    runs = (partial(latest_scores, tables.repairing(choice), classifier) for choice in (False, True))
+    (usual, period), (repaired, _) = concurrently(spark, *runs)
+    months = dated_in_months(tables.deliveries, period.first_month, period.year_month)
+    pairs = respelling.respelt_per_pair(months, tables.read("splitter_words"), tables.read("token_weights"))
+    return respelling.with_both_scores(pairs, usual, repaired)
+
+
 def review_queue_evidence(
     spark: SparkSession,
     folder: Source,
@@ -61,14 +80,17 @@ def score_explanations(
 ) -> DataFrame:
     """The features that push each pair's score up most.
 
-    Under a logistic model a feature's ``contribution`` is its scaled value times its weight, and under
-    trees it is that of ``tree_score_contributions``. Only positive ones are listed, largest first in
+    Under a logistic model a feature's ``contribution`` is its scaled value times its weight. Under a table of
+    leaves or a random forest it is that of ``tree_score_contributions``, and under any other classifier that of
+    ``shapley_contributions``, which costs far more. Only positive ones are listed, largest first in
     ``reason_no``, so a pair may have fewer than ``reasons`` rows.
     """
     tables = Tables.at(spark, folder)
     model = tables.classifier(classifier)
     if isinstance(model, LogisticModel):
         return explain_scores(latest_features(tables, model).table, model, reasons)
+    if not has_paths(model):
+        return shapley.explain_any_scores(latest_features(tables, model).table, model, reasons)
     trees = as_trees(spark, model)
     return explain_tree_scores(latest_features(tables, model).table, trees, reasons)
 
@@ -88,6 +110,26 @@ def tree_score_contributions(
     return tree_contributions(latest_features(tables, model).table, trees)
 
 
+def shapley_contributions(
+    spark: SparkSession,
+    folder: Source,
+    classifier: Classifier | str = "long",
+    min_score: float = ALERT_THRESHOLD,
+    draws: int = shapley.DRAWS,
+    seed: int = 0,
+) -> DataFrame:
+    """Divide each flagged pair's probability of abuse among its features, under any classifier, imported ones too.
+
+    A row is a pair that scores at least ``min_score``, and an input of the model. ``base`` is the probability of a
+    pair with the month's mean features, and adding the pair's contributions gives exactly its own. They are in
+    points of probability, so they can be compared between models. More ``draws`` make each of them more precise.
+    """
+    tables = Tables.at(spark, folder)
+    model = tables.classifier(classifier)
+    orders = shapley.sampled_orders(model.inputs, draws, seed)
+    return shapley.contributions(latest_features(tables, model).table, model, orders, min_score)
+
+
 def case_transcripts(
     spark: SparkSession, folder: Source, output: str | None = None, classifier: Classifier | str = "long"
 ) -> DataFrame:

@@ -7,11 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from memowatch import Output, Tables
+from memowatch.cli import main
+from memowatch.errors import MemowatchError
 from memowatch.operators.edit_distance import within_edits
-from memowatch.plans import text
+from memowatch.plans import casework, text
 from memowatch.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, local_table
 from tests.odd_rows import sample_with_odd_rows
-from tests.support import Expected, as_table, assert_same, make_folder, payment, physical_plan
+from tests.support import SMALL, Expected, as_table, assert_same, make_folder, payment, physical_plan
 
 TIGHT_LIMITS = {MAX_BROADCAST_ROWS: 1, MAX_GROUP_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
 TARGETS = "target string, max_edits int"
@@ -64,3 +67,64 @@ def test_payments_are_rescored_with_their_words_restored(spark, tmp_path):
     assert_same(result, expected.query(wanted, "toxicity_scores"))
     repairs = {row["txn_id"]: row["repairs"] for row in result.to_pylist()}
     assert [repairs[700 + n] for n in range(len(RESPELT))] == list(RESPELT.values())
+
+
+@pytest.fixture(scope="module")
+def respelt_folder(tmp_path_factory) -> str:
+    """The sample, with a pair that writes nothing but respellings for three months, each delivered twice."""
+    days = [f"{month}-{day}" for month in ("2023-12", "2024-01", "2024-02") for day in range(10, 14)]
+    added = [payment(700 + n, list(RESPELT)[n % 3], 71, 72, day, "5.00") for n, day in enumerate(days)] * 2
+    payments = pa.concat_tables([sample_with_odd_rows()["payments"], as_table("payments", added)])
+    return make_folder(tmp_path_factory.mktemp("respelt"), payments=payments)
+
+
+@pytest.fixture(scope="module")
+def after_repair(respelt_folder, tmp_path_factory) -> Expected:
+    """Every job's SQL, reading the descriptions as the SQL of the repair restores them."""
+    file = tmp_path_factory.mktemp("repairs") / "repaired.parquet"
+    pq.write_table(Expected(respelt_folder)["repaired_descriptions"], file)
+    restored = f"""SELECT txn_id, coalesce(r.decoded_description, o.decoded_description) AS decoded_description
+        FROM original o LEFT JOIN '{file}' r USING (txn_id)"""
+    return Expected(respelt_folder, decode_escapes=restored)
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["broadcast", "shuffled"])
+def test_repairing_keeps_every_row_and_all_other_characters(spark, configure, limits):
+    configure(limits)
+    repairer = Tables(spark, SMALL, repair_respellings=True).text_models.repairer
+    pairs = [("you id1ot", "you idiot")] * 100 + [("", ""), ("Rent  12", "Rent  12"), ("é L0SER\n😀", "é loser\n😀")]
+    rows = local_table(spark, pairs, "text string, word string")
+    assert sorted(repairer.repair(rows, "text").collect()) == sorted((wanted, wanted) for _, wanted in pairs)
+    assert repairer.repair(rows.limit(0), "text").isEmpty()
+
+
+@pytest.mark.parametrize("job", ["clean_descriptions", "toxicity_scores", "message_bursts", "stream_hostile_alerts"])
+def test_the_command_line_option_makes_jobs_read_restored_words(spark, respelt_folder, after_repair, tmp_path, job):
+    main(["run", job, "-t", respelt_folder, "-r", str(tmp_path), "--repair-respellings"])
+    assert_same(Output(spark, tmp_path).read(), after_repair[job])
+
+
+def test_evasive_pairs_have_the_scores_of_both_whole_runs(spark, respelt_folder, after_repair):
+    usual = Expected(respelt_folder)
+    usual.db.register("rescored", after_repair["abuse_scores_long"])
+    wanted = """
+        WITH pairs AS (
+            SELECT sender_id, receiver_id, count(*) AS respelt_payments
+            FROM prepare_payments JOIN repaired_descriptions USING (txn_id) WHERE year_month >= 202312 GROUP BY ALL)
+        SELECT pairs.*, u.probability_abuse, r.probability_abuse AS repaired_probability,
+            u.probability_abuse < 0.5 AND r.probability_abuse >= 0.5 AS newly_flagged
+        FROM pairs JOIN abuse_scores_long u USING (sender_id, receiver_id)
+            JOIN rescored r USING (sender_id, receiver_id)"""
+    result = casework.evasive_relationships(spark, respelt_folder).toArrow()
+    assert_same(result, usual.query(wanted, "prepare_payments", "repaired_descriptions", "abuse_scores_long"))
+    (planted,) = (row for row in result.to_pylist() if (row["sender_id"], row["receiver_id"]) == (71, 72))
+    assert planted["respelt_payments"] == 12 and planted["repaired_probability"] > planted["probability_abuse"]
+
+
+def test_results_stored_without_repairs_are_not_mixed_with_repaired_ones(spark, tmp_path):
+    usual, stored = Tables(spark, SMALL, pair_months=str(tmp_path)), Output(spark, tmp_path)
+    stored.note(origin=usual.origin)
+    usual.require_origin(stored)
+    assert usual.repairing(False) is usual and usual.repairing(True).pair_months is None
+    with pytest.raises(MemowatchError, match="respellings repaired"):
+        usual.repairing(True).require_origin(stored)
