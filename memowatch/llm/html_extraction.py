@@ -150,9 +150,10 @@ def _containers_around(element: Element) -> Iterator[Element]:
 
 
 def _best(scores: dict[Element, float]) -> Element | None:
-    """The container with the highest score, or the article that it is a part of."""
+    """The container with the highest score, or the article that it is a part of. Widgets are parts of main too."""
     best = max(scores, key=scores.get)
-    articles = (around for around in _containers_around(best) if around.tag == "article")
+    wholes = {"article", *("main" for around in _containers_around(best) if "widget" in around.words)}
+    articles = (around for around in _containers_around(best) if around.tag in wholes)
     return next(articles, best) if scores[best] else None
 
 
@@ -179,7 +180,8 @@ def _title_above(page: Outline, chosen: set[Element]) -> set[Element]:
             if title is None:
                 break
             in_articles_header = title.container not in clean
-            leads_in = element.tag not in HEADINGS and title.container in _containers_around(element)
+            is_near = title.container in _containers_around(element) or "widget" in title.container.words
+            leads_in = element.tag not in HEADINGS and is_near
             return {title} if in_articles_header or leads_in else set()
         if element in clean and _is_title(page, element, text):
             title = element

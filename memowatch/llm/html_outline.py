@@ -19,26 +19,29 @@ ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td
 ENDS_SIBLING["tr"] = {"td", "th", "tr"}
 
 # What is not part of an article: by tag, and by a word of its class, id or role.
-FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
+FURNITURE_TAGS = set("aside audio button canvas dialog footer form header menu nav select svg template video".split())
 FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond share sharing
-    sidebar signup social sponsor sponsored subscribe widget""".split()
+    comment commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
+    share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
 CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
-DISCUSSION_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
+DISCUSSION_WORDS = {"comment", "commentlist", "comments", "disqus", "replies", "reply"}
+# Furniture that often repeats the page's title.
+MAY_HOLD_THE_TITLE = DISCUSSION_WORDS | {"banner", "footer", "header", "masthead", "modal", "popup"}
 UNMISTAKABLE_WORDS = set("ad ads adsbygoogle advert adverts breadcrumb breadcrumbs disqus navbar promo".split())
 # Words of a name that say where a thing is or how it is boxed, and not what it is.
 WRAPPER_WORDS = set("container content layout main page site wrap wrapper".split())
 LAYOUT_WORDS = (WRAPPER_WORDS | ARTICLE_WORDS).union(
-    """area articles bar block body bottom box button buttons form icons inline inner item items left link links list
-    panel posts primary reader right secondary section slot stories text thread top unit user""".split()
+    """area articles bar block body bottom box button buttons form holder icons inline inner item items left link links
+    list panel posts primary reader right secondary section slot stories text thread top unit user""".split()
 )
 # Tags whose names only style their text: code with all inside it, and the parts of a table in the content.
 CODE = {"code", "kbd", "pre", "samp"}
 TABLE_PARTS = set("caption tbody td tfoot th thead tr".split())
+LANDMARK_TAGS = {"main", "article", "h1", "th"}
 
 MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -76,11 +79,17 @@ class Element:
     in_content: bool = False
     in_code: bool = False
     hidden: bool = False
+    offset: int = 0
+    """How much of its parent's own text comes before it."""
     size: int = 0
     link_size: int = 0
     links: int = 0
     landmarks: set = field(default_factory=set)
-    """Which of main, article and h1 lie inside it."""
+    """Which of the ``LANDMARK_TAGS`` lie inside it, and 'title' for a heading that the page's title starts with."""
+
+    @property
+    def prose_size(self) -> int:
+        return self.size - self.link_size
 
 
 @dataclass
@@ -110,6 +119,8 @@ def outline(page: str) -> Outline:
             result.pieces.append((stack[-1], text))
             stack[-1].size += len(text.strip())
             stack[-1].link_size += len(text.strip()) if opened["a"] else 0
+            if _in_heading(stack[-1]) and not text.isspace() and result.title.startswith(" ".join(text.split())):
+                stack[-1].landmarks.add("title")
         position = found.end() if found else len(page)
         if not found or not found[2]:
             continue
@@ -137,8 +148,12 @@ def outline(page: str) -> Outline:
     return result
 
 
+def _in_heading(element: Element) -> bool:
+    return element.tag in HEADINGS or (element.parent is not None and element.parent.tag in HEADINGS)
+
+
 def _element(tag: str, source: str, parent: Element) -> Element:
-    element = Element(tag, parent, parent.container, tag)
+    element = Element(tag, parent, parent.container, tag, offset=parent.size)
     if source:
         attributes = {name: "".join(values) for name, *values in ATTRIBUTE.findall(source)}
         attributes = {name.lower(): value for name, value in attributes.items()}
@@ -176,17 +191,22 @@ def _mark_furniture(elements: list[Element]) -> None:
 
     Outside the content, a mention of furniture or a run of links is enough. Inside, it takes both.
     """
+    # Sizes are still those of each element's own text, so this finds the elements after which a sentence goes on.
+    in_sentence = {e for e in elements[1:] if e.parent.tag in PARAGRAPHS and e.offset < e.parent.size}
     for element in reversed(elements[1:]):
         parent = element.parent
         parent.size += element.size
         parent.link_size += element.link_size
         parent.links += element.links + (element.tag == "a")
-        parent.landmarks |= element.landmarks | ({element.tag} & {"main", "article", "h1"})
+        parent.landmarks |= element.landmarks | ({element.tag} & LANDMARK_TAGS)
         parent.in_content |= element.tag == "h1" and parent is not elements[0]
+    # Page builders put everything in widgets, even the title. There that word says nothing.
+    is_built = any("widget" in element.words and element.landmarks & {"h1", "title"} for element in elements)
     for element in elements[1:]:
         parent, words = element.parent, element.words
         element.in_code = parent.in_code or element.tag in CODE
-        is_exempt = element.in_code or element.tag == "main" or (parent.in_content and element.tag in TABLE_PARTS)
+        is_exempt = element.in_code or element.tag == "main" or (is_built and words & FURNITURE_WORDS == {"widget"})
+        is_exempt |= bool(words) and parent.in_content and _is_only_styled(element, element in in_sentence)
         named, mentions = element.named_furniture and not is_exempt, bool(words & FURNITURE_WORDS) and not is_exempt
         is_linked = element.links > 0 and element.link_size >= 0.7 * element.size
         is_link_list = is_linked and element.links >= 3 and element.tag in CONTAINERS
@@ -199,12 +219,32 @@ def _mark_furniture(elements: list[Element]) -> None:
         else:
             suspect = mentions or is_link_list
         element.in_content |= parent.in_content or element.tag in ("article", "main") or bool(words & CONTENT_WORDS)
-        # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it makes room for.
-        landmarks = element.landmarks - ({"article"} if words & DISCUSSION_WORDS else set())
-        wraps_page = "main" in landmarks or (bool(landmarks) and 2 * element.size > elements[0].size)
-        is_suspect = (suspect or element.tag == "form") and not wraps_page
-        element.furniture = element.hidden or is_suspect or (element.tag in FURNITURE_TAGS and element.tag != "form")
+        is_suspect = (suspect or element.tag == "form") and not _wraps_page(element, elements[0])
+        is_control = element.tag in FURNITURE_TAGS and not (element.tag == "button" and _is_whole_heading(element))
+        element.furniture = element.hidden or is_suspect or (is_control and element.tag != "form")
     _unwrap_article(elements)
+    _unwrap_titled_text(elements)
+
+
+def _is_whole_heading(element: Element) -> bool:
+    return element.parent.tag in HEADINGS and element.size == element.parent.size
+
+
+def _is_only_styled(element: Element, in_sentence: bool) -> bool:
+    """Whether a part of the content is text whatever its name: a table of data, a heading, or words of a sentence."""
+    if element.tag in TABLE_PARTS:
+        return True
+    if element.words & UNMISTAKABLE_WORDS or element.words & DISCUSSION_WORDS:
+        return False
+    if element.tag == "table":
+        return "th" in element.landmarks and element.prose_size > element.link_size
+    return element.tag not in BREAKS and (in_sentence or _is_whole_heading(element))
+
+
+def _wraps_page(element: Element, page: Element) -> bool:
+    """Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it makes room for."""
+    signs = {"h1"} if element.words & DISCUSSION_WORDS else {"article", "h1"}
+    return "main" in element.landmarks or (bool(element.landmarks & signs) and 2 * element.size > page.size)
 
 
 def _unwrap_article(elements: list[Element]) -> None:
@@ -219,3 +259,19 @@ def _unwrap_article(elements: list[Element]) -> None:
         around = max(articles, key=lambda article: article.size)
         while around := around.parent:
             around.furniture = False
+
+
+def _unwrap_titled_text(elements: list[Element]) -> None:
+    """A name does not outweigh the page's title with most of its prose, as in an article of the class topic-social.
+
+    Menus and the other furniture are left out of that comparison, however long they are.
+    """
+    readable, boxes = {elements[0]}, []
+    for element in elements[1:]:
+        if element.parent in readable:
+            (boxes.append if element.furniture else readable.add)(element)
+    left = elements[0].prose_size - sum(box.prose_size for box in boxes)
+    for box in boxes:
+        is_titled = "title" in box.landmarks or ("h1" in box.landmarks and box.tag in ("article", "form"))
+        only_named = not (box.hidden or box.tag in FURNITURE_TAGS - {"form"} or box.words & MAY_HOLD_THE_TITLE)
+        box.furniture = not (is_titled and only_named and box.prose_size > left)

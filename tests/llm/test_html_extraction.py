@@ -28,8 +28,24 @@ INSIDE = {
     f"<div id=disqus_thread>{C}</div><div class='comment-list'>{C}</div><div class=gpt-ad-2>{C}</div>": "",
     f"<section id=ad-hoc-networks>Ours.</section><div class=ad-300x250>{C}</div>": "\nOurs.",
     f"<div class=related-reading>{NAMES}</div><nav>{NAMES}</nav>": "",
+    "<h2><a class=header href=#p>Part</a></h2><h3><button>Why?</button></h3>": "\nPart\nWhy?",
+    "<h2>Part<button>Copy</button> <a class=share href=s>Share</a></h2>": "\nPart",
+    "<p>Open <span class=menu>File</span> <i class=ad>Buy</i> and <b class=notice>wait</b>.": "\nOpen File and wait.",
+    "<table class=market-share><tr><th>Firm<td>12%</table><table class=share><tr><td>Mail it</table>": "\nFirm\n12%",
+    "<ol class=commentlist><li>Nice</ol><div id=comments-holder>Nice</div><video>Cannot play</video>": "",
+    "<div class=widget>Sunny today</div>": "",
 }
+WIDGET = "<div class='kit-widget kit-widget-{}'><div class=kit-widget-container>{}</div></div>"
+BUILT = WIDGET.format("heading", "<h1>T</h1>") + WIDGET.format("text", A * 9) + WIDGET.format("share", "Mail it")
 CASES = {
+    f"{FURNITURE}<main>{BUILT}{WIDGET.format('text', B)}</main>": f"T\n{A * 9}\n{B}",
+    f"{FURNITURE}<div>{BUILT}</div><div class=sidebar>{WIDGET.format('text', C)}</div>": f"T\n{A * 9}",
+    f"<title>T | Site</title>{FURNITURE}<div class='widget Blog'>{POST}</div>": f"T\n{A}",
+    f"<title>T | Site</title>{FURNITURE}<article class=topic-advertising><h2>T</h2>{A}</article>": f"T\n{A}",
+    f"<title>T | Site</title>{FURNITURE}<form><div id=content><h2>T</h2>{A}</div></form>": f"T\n{A}",
+    f"{FURNITURE}<article class=section-social><h1>T</h1>{A}</article>": f"T\n{A}",
+    f"<title>T</title>{FURNITURE}<div class=share><h4>T</h4>Mail it</div>{POST}": f"T\n{A}",
+    "<title>Site</title><div class=masthead><h2>Site</h2><p>Tagline</p></div>": "",
     FURNITURE + POST: f"T\n{A}",
     f"{FURNITURE}<div class=content-sidebar-wrap>{POST}<div class=sidebar>{B[:20]}</div></div>": f"T\n{A}",
     f"{FURNITURE}<div class=sidebar>{POST}</div>": "",
