@@ -81,7 +81,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    choices = ["toxicity_checkpoint", "emotion_checkpoint", "word_pairs", "repair_respellings", "enriched", "pair_months"]
+    models = ["toxicity_checkpoint", "emotion_checkpoint", "word_pairs", "repair_respellings"]
+    choices = [*models, "enriched", "pair_months"]
     return Tables(spark, options.tables, **{name: getattr(options, name, None) for name in choices})
 
 

@@ -92,7 +92,8 @@ def after_repair(respelt_folder, tmp_path_factory) -> Expected:
 def test_repairing_keeps_every_row_and_all_other_characters(spark, configure, limits):
     configure(limits)
     repairer = Tables(spark, SMALL, repair_respellings=True).text_models.repairer
-    pairs = [("you id1ot", "you idiot")] * 100 + [("", ""), ("Rent  12", "Rent  12"), ("é L0SER\n😀", "é loser\n😀")]
+    pairs = [("you id1ot", "you idiot")] * 100
+    pairs += [("", ""), ("Rent  12", "Rent  12"), ("é L0SER\n😀", "é loser\n😀")]
     rows = local_table(spark, pairs, "text string, word string")
     assert sorted(repairer.repair(rows, "text").collect()) == sorted((wanted, wanted) for _, wanted in pairs)
     assert repairer.repair(rows.limit(0), "text").isEmpty()
