@@ -26,8 +26,9 @@ from memowatch.operators.skew import is_small
 from memowatch.session import checkpoint, defaults_applied
 from memowatch.sources.storage import Folder, literal
 
-# Bounds a block even in a compressed file, which Spark cannot split.
-LINES_PER_BLOCK = 2**21
+# A task holds one block at a time, with the file's path beside every line. So a block is a few Arrow batches, however
+# large the splits are, and even in a compressed file, which Spark cannot split.
+LINES_PER_BLOCK = 2**15
 # Whether a block starts inside a record, and whether later lines would close a field that it leaves open.
 STATES = list(product([False, True], repeat=2))
 KINDS = ["opens", "goes_on", "closes"]
@@ -203,6 +204,7 @@ def _records(batches: Iterator[pa.RecordBatch], at_edges: bool) -> Iterator[pa.R
         is_edge = numbers == 0
         is_edge[0] |= not starts[0]
         is_edge[-1] |= not starts[-1]
-        shared = {name: pa.repeat(facts[name], len(records)) for name in ("file_name", "place")}
-        wanted = pa.table(shared | {"record_no": numbers, "record": records}).filter(is_edge == at_edges)
-        yield from wanted.to_batches(max_chunksize=10_000)
+        wanted = pa.table({"record_no": numbers, "record": records}).filter(is_edge == at_edges)
+        for batch in filter(len, wanted.to_batches(max_chunksize=10_000)):
+            shared = {name: pa.repeat(facts[name], len(batch)) for name in ("file_name", "place")}
+            yield pa.record_batch(shared | {name: batch[name] for name in batch.column_names})
