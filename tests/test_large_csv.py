@@ -6,9 +6,11 @@ from datetime import datetime
 import pytest
 
 from memowatch.operators.date_formats import CANDIDATES
+from memowatch.plans import intake
 from memowatch.sources import csv_records
 from memowatch.sources.csv_files import CsvLayout, read_payments_csv
 from tests.odd_rows import HEADER
+from tests.support import SMALL
 
 RECORDS = 70_000
 LINES = 2 * RECORDS
@@ -41,3 +43,9 @@ def test_payments_with_inferred_dates_are_read_in_parts(spark, tmp_path, most_li
     days = read_payments_csv(spark, path, CsvLayout(date_candidates=CANDIDATES)).groupBy("tx_date").count()
     assert dict(days.collect()) == {datetime(2024, 1, 9): RECORDS - 1, datetime(2024, 1, 13): 1}
     assert most_lines_held() < LINES / 4
+
+
+def test_a_format_is_judged_by_all_dates_without_holding_them_all(spark, tmp_path, most_lines_held):
+    [file] = intake.file_date_formats(spark, SMALL, large_file(tmp_path, "01/09/2024", "01/13/2024")).collect()
+    assert (file.records, file.outcome, file.date_format) == (RECORDS, "accepted", "MM/dd/yyyy")
+    assert most_lines_held() < LINES / 4
