@@ -42,6 +42,12 @@ def count_word_pairs(phrases: DataFrame) -> DataFrame:
     return aggregate(pairs, ["previous", "word"], {"uses": "count(*)"})
 
 
+def _tuples(structs: pa.ListScalar) -> list[tuple]:
+    """The fields of each struct of a list; a null list has none."""
+    fields = structs.values.flatten() if structs.is_valid else []
+    return list(zip(*(field.to_pylist() for field in fields), strict=True))
+
+
 @dataclass(frozen=True)
 class PhraseCosts:
     """Negative log probabilities."""
@@ -99,14 +105,14 @@ class PhraseSplitter:
         pairs = aggregate(seen, ["run_digest"], {"pairs": "collect_set((previous, word, cost))"})
         start_backoff, unknown = costs.start_backoff, costs.unknown
 
-        def divide_one(run: str, words: list[dict] | None, pairs: list[dict] | None) -> str:
-            pair_costs = {(pair["previous"], pair["word"]): pair["cost"] for pair in pairs or []}
-            lattice = [tuple(word.values()) for word in words or []]
-            return likeliest_division(run, lattice, pair_costs, start_backoff, unknown)
+        def divide_one(run: pa.StringScalar, words: pa.ListScalar, pairs: pa.ListScalar) -> str:
+            pair_costs = {(previous, word): cost for previous, word, cost in _tuples(pairs)}
+            return likeliest_division(run.as_py(), _tuples(words), pair_costs, start_backoff, unknown)
 
         @F.arrow_udf("string")
         def division(runs: pa.Array, words: pa.Array, pairs: pa.Array) -> pa.Array:
-            return pa.array(map(divide_one, runs.to_pylist(), words.to_pylist(), pairs.to_pylist()), pa.string())
+            # As Python objects, words and pairs take over ten times the room, so one run's leave Arrow at a time.
+            return pa.array(map(divide_one, runs, words, pairs), pa.string())
 
         lattices = keyed.join(words, "run_digest", "left").join(pairs, "run_digest", "left")
         return lattices.select("run", division("run", "words", "pairs").alias("division"))
