@@ -52,3 +52,9 @@ def test_long_tokens_are_divided_one_at_a_time(spark, tmp_path, phrases):
     joined = {phrase.replace(" ", ""): phrase for phrase in phrases}
     rows = text.segment_phrases(spark, folder_with(tmp_path, list(joined))).collect()
     assert {row.token: row.by_phrases for row in rows} == joined
+
+
+def test_long_held_out_phrases_are_divided_one_at_a_time(spark, tmp_path, phrases):
+    by_words, by_phrases = text.splitter_check(spark, folder_with(tmp_path, phrases), folds=2).collect()
+    assert by_words.phrases == by_phrases.phrases > 100
+    assert (by_phrases.exact_share, by_phrases.precision, by_phrases.recall) == (1, 1, 1)
