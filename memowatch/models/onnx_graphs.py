@@ -57,6 +57,8 @@ class Graph:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
+        # Batches come in many shapes, and the runtime would keep a plan and reserve a block of memory for each.
+        options.enable_mem_pattern = False
         usable = set(onnxruntime.get_available_providers())
         providers = [name for name in ("CUDAExecutionProvider", "CPUExecutionProvider") if name in usable]
         return onnxruntime.InferenceSession(self.source(), options, providers=providers)

@@ -19,6 +19,9 @@ from memowatch.sources.storage import Folder
 
 CHECKPOINT_FILES = ["config.json", "model.onnx", "tokenizer.json"]
 DEFAULT_WINDOW = 512
+# A batch has room for ``batch_size`` windows of this many tokens, or for fewer longer ones. Attention needs memory by
+# the square of a window's length, and the runtime keeps whatever its largest batch took.
+SHORT_WINDOW = 16
 
 
 def _text_scorer(graph: Graph, vocabulary: str, max_length: int, batch_size: int) -> Callable:
@@ -43,9 +46,10 @@ def _text_scorer(graph: Graph, vocabulary: str, max_length: int, batch_size: int
                 by_length.setdefault(len(window), []).append((row, window.ids))
 
         rows, outputs = [], []
-        for windows in by_length.values():
-            for start in range(0, len(windows), batch_size):
-                owners, ids = zip(*windows[start : start + batch_size], strict=True)
+        for length, windows in by_length.items():
+            together = max(batch_size * SHORT_WINDOW // max(length, SHORT_WINDOW), 1)
+            for start in range(0, len(windows), together):
+                owners, ids = zip(*windows[start : start + together], strict=True)
                 ids = np.array(ids, dtype=np.int64)
                 feed = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
                 outputs.append(session.run(None, {name: feed[name] for name in wanted})[0])
