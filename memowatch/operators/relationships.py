@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from memowatch.columns import DAY_FEATURES, MONTHLY_STATISTICS, PAIR, PAIR_MONTH
 from memowatch.functions.fragments import aggregate, quantile_of_sorted
 from memowatch.models.text_models import TextModels
 from memowatch.operators.ordered import exact_quantiles
-from memowatch.operators.periods import months_present
 from memowatch.operators.signals import Family, Reading, with_signals
-from memowatch.operators.skew import HotKeys, collect_if_small
+from memowatch.operators.skew import HotKeys, collect_if_small, repartition_to_fit
 from memowatch.session import checkpoint, concurrently, max_broadcast_rows, max_group_rows
 
 Statistics = Mapping[str, Sequence[str]]
@@ -23,15 +23,17 @@ QUANTILE_SHARES = {"median": 0.5, "percentile": 0.75}
 class PairMonths:
     """The ``months`` of usable deliveries, known after one scan of their keys, and their :meth:`features`.
 
-    That scan also finds the hot pair-months. ``extra`` names further columns whose means are wanted.
+    That scan also finds the hot pair-months, and counts the rows to choose the number of tasks.
+    ``extra`` names further columns whose means are wanted.
     """
 
     def __init__(self, deliveries: DataFrame, models: TextModels, compat: bool = False, extra: Sequence[str] = ()):
         texts = deliveries.select("txn_id", *PAIR_MONTH, "tx_day", "amount", *extra, "tx_description")
         self._statistics = MONTHLY_STATISTICS | dict.fromkeys(extra, ["mean"])
-        (self.months, self._hot), self._reading = concurrently(
-            texts.sparkSession, lambda: _months_and_hot_keys(texts), lambda: Reading(texts, models, compat=compat)
+        self._census, self._reading = concurrently(
+            texts.sparkSession, lambda: _take_census(texts), lambda: Reading(texts, models, compat=compat)
         )
+        self.months = sorted(self._census.months)
 
     def features(self) -> DataFrame:
         """The unscaled features of every pair-month.
@@ -39,8 +41,8 @@ class PairMonths:
         Ordinary pair-months take one shuffle in all: the narrow input rows are partitioned by
         pair, and dropping redeliveries, scoring the texts and aggregating all reuse that.
         """
-        reading, hot = self._reading, self._hot
-        ordinary = reading.measured(hot.other_rows(reading.rows), partition_by=PAIR)
+        reading, hot = self._reading, self._census.hot
+        ordinary = reading.measured(hot.other_rows(reading.rows), partition_by=PAIR, row_count=self._census.rows)
         crowded = reading.measured(hot.hot_rows(reading.rows)) if hot else None
         return _summarise_both(ordinary, crowded, self._statistics)
 
@@ -50,16 +52,24 @@ def pair_months(deliveries: DataFrame, models: TextModels, compat: bool = False)
     return PairMonths(deliveries, models, compat).features()
 
 
-def _months_and_hot_keys(deliveries: DataFrame) -> tuple[list[int], HotKeys]:
+class _Census(NamedTuple):
+    months: set[int]
+    rows: int
+    hot: HotKeys
+
+
+def _take_census(deliveries: DataFrame) -> _Census:
     spark = deliveries.sparkSession
     if_hot = [f"IF(count > {max_group_rows(spark)}, {name}, NULL) AS {name}" for name in PAIR]
-    notable = deliveries.groupBy(*PAIR_MONTH).count().selectExpr(*if_hot, "year_month").distinct()
-    found = collect_if_small(notable, max_broadcast_rows(spark))
+    sizes = deliveries.groupBy(*PAIR_MONTH).count().selectExpr(*if_hot, "year_month", "count")
+    found = collect_if_small(aggregate(sizes, PAIR_MONTH, {"count": "sum(count)"}), max_broadcast_rows(spark))
     if found is None:
-        return months_present(deliveries), HotKeys.find(deliveries, PAIR_MONTH)
-    hot = found.drop_null()
-    values = F.broadcast(spark.createDataFrame(hot, notable.schema)) if len(hot) else None
-    return sorted(found["year_month"].unique().to_pylist()), HotKeys(PAIR_MONTH, values)
+        found, hot = deliveries.groupBy("year_month").count().toArrow(), HotKeys.find(deliveries, PAIR_MONTH)
+    else:
+        keys = found.select(PAIR_MONTH).drop_null()
+        values = F.broadcast(spark.createDataFrame(keys, sizes.select(*PAIR_MONTH).schema)) if len(keys) else None
+        hot = HotKeys(PAIR_MONTH, values)
+    return _Census(set(found["year_month"].to_pylist()), sum(found["count"].to_pylist()), hot)
 
 
 def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS, unique: bool = False) -> DataFrame:
@@ -70,12 +80,12 @@ def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS,
     """
     signals = [name for name in statistics if name != "num_trans"]
     rows = payments.selectExpr("txn_id", *PAIR_MONTH, "date(tx_date) AS tx_day", *signals)
-    hot = HotKeys.find(rows, PAIR_MONTH)
+    _, row_count, hot = _take_census(rows)
 
     def each_once(part: DataFrame) -> DataFrame:
         return part if unique else part.distinct()
 
-    ordinary = each_once(hot.other_rows(rows).repartition(*PAIR_MONTH))
+    ordinary = each_once(repartition_to_fit(hot.other_rows(rows), PAIR_MONTH, row_count))
     return _summarise_both(ordinary, each_once(hot.hot_rows(rows)) if hot else None, statistics)
 
 

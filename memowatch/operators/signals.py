@@ -17,7 +17,7 @@ from memowatch.models.signal import Signal, measure
 from memowatch.models.text_models import TextModels
 from memowatch.models.text_statistics import text_statistics
 from memowatch.operators.cleaning import with_clean_description
-from memowatch.operators.skew import join_skewed
+from memowatch.operators.skew import join_skewed, repartition_to_fit
 from memowatch.session import SharedProperty, checkpoint, concurrently
 
 # The score from which a message counts as hostile, and a pair as flagged.
@@ -88,18 +88,19 @@ class Reading:
         scored = checkpoint(measure(distinct, ["clean_digest"], *self._of_clean_text))
         return join_skewed(keyed, scored, ["clean_digest"]).drop("clean_digest")
 
-    def measured(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def measured(self, rows: DataFrame, partition_by: Sequence[str] = (), row_count: int = 0) -> DataFrame:
         """The signals of some or all of :attr:`rows`, each repeated row once.
 
-        With ``partition_by``, which must have no hot keys, there is just the one shuffle by those columns.
-        Cleaning comes before it, because Spark forgets a partitioning at a Python step.
+        With ``partition_by``, which must have no hot keys, there is just the one shuffle by those columns, into
+        enough tasks for ``row_count`` rows. Cleaning comes before it, because Spark forgets a partitioning at a
+        Python step.
         """
         keep = [name for name in rows.columns if name not in ("tx_description", "processed_description")]
         rows, signals = rows if partition_by else rows.distinct(), self._of_raw_text
         if not self._costly:
             rows, signals = self._cleaned(rows), self._of_clean_text + signals
         if partition_by:
-            rows = rows.repartition(*partition_by).distinct()
+            rows = repartition_to_fit(rows, partition_by, row_count).distinct()
         measured = measure(rows, keep, *signals, bulky=self._bulky)
         return with_emotion_flags(measured) if Family.EMOTION in self._families else measured
 

@@ -1,5 +1,6 @@
 """Size checks and hot keys: what keeps one biller, pair or file from landing in a single task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memowatch.session import checkpoint, max_broadcast_bytes, max_broadcast_rows, max_group_rows
+from memowatch.session import checkpoint, max_broadcast_bytes, max_broadcast_rows, max_group_rows, max_task_rows
 
 BYTES_PER_FIELD = 8
 
@@ -35,6 +36,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else checkpoint(table)
 
 
+def repartition_to_fit(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows by ``keys``, none of them hot, so that more rows make more tasks.
+
+    Left to itself, Spark stops at the session's number of shuffle partitions and merges those by their compressed
+    size, which is a small part of what the hash tables and sorts after the shuffle hold.
+    """
+    limit, cores = max_task_rows(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    if row_count <= limit:
+        return rows.repartition(*keys)
+    return rows.repartition(cores * math.ceil(row_count / (cores * limit)), *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys whose groups are too large for one task. False if there are none.

@@ -21,6 +21,7 @@ from memowatch.errors import MemowatchError
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.memowatch.maxGroupRows"
+MAX_TASK_ROWS = "spark.memowatch.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.memowatch.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.memowatch.maxBroadcastBytes"
 MAX_BYTES_PER_TRIGGER = "spark.memowatch.maxBytesPerTrigger"
@@ -75,6 +76,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """The average number of rows per task above which features are built in more tasks."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "250000"))
+
+
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The number of rows above which a table is neither broadcast nor collected."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
