@@ -13,6 +13,8 @@ from memowatch.functions.fragments import double_array
 from memowatch.operators.periods import Period
 from memowatch.operators.prepare import with_accounts
 from memowatch.operators.scaling import Scale, monthly_extremes
+from memowatch.operators.skew import repartition_to_fit
+from memowatch.session import max_task_rows
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ def period_features(
     extremes = monthly_extremes(unscaled).collect()
     period.warn_of_payments_outside({row.year_month: row.payments for row in extremes})
     scale = scale or Scale.from_extremes(extremes)
-    table = feature_table(scale.apply(unscaled), [period.year_month], period.lag, carried, compat, replies)
+    row_count = sum({row.year_month: row.pairs for row in extremes if row.year_month in period.months}.values())
+    table = feature_table(scale.apply(unscaled), [period.year_month], period.lag, carried, compat, replies, row_count)
     return Features(table, period, scale)
 
 
@@ -51,6 +54,7 @@ def feature_table(
     carried: Sequence[str] = CARRIED_FEATURES,
     compat: bool = False,
     replies: bool = True,
+    row_count: int = 0,
 ) -> DataFrame:
     """The rows of ``months`` (None for all), with copies of the ``carried`` features.
 
@@ -62,13 +66,16 @@ def feature_table(
     All copies come from one window over the two accounts, which holds at most two rows per month.
     Months lie four steps apart in its order and the two directions one step apart, so each copy
     is at a fixed distance, whichever rows are absent. Pair-months that are stored in buckets by the
-    two accounts are not shuffled.
+    two accounts are not shuffled; others go to enough tasks for their ``row_count``, if that is given.
     """
     require_columns(pair_months.columns, carried, "the pair-months")
     own = [name for name in pair_months.columns if name not in ACCOUNTS]
     if months is not None:
         needed = {shift_month(month, -back) for month in months for back in range(lag + 1)}
         pair_months = pair_months.where(F.col("year_month").isin(needed))
+    in_buckets = set(ACCOUNTS) <= set(pair_months.columns)
+    if row_count > max_task_rows(pair_months.sparkSession) and not in_buckets:
+        pair_months = repartition_to_fit(with_accounts(pair_months), ACCOUNTS, row_count)
 
     def at_distance(steps: int) -> str:
         bound = f"{abs(steps)} {'FOLLOWING' if steps > 0 else 'PRECEDING'}"

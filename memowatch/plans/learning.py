@@ -11,7 +11,6 @@ from memowatch.models import text_training, training, unsupervised
 from memowatch.models.token_weights import TokenWeightModel
 from memowatch.operators.casework import with_case_files
 from memowatch.operators.evaluation import METRICS, binary_metrics
-from memowatch.operators.features import feature_table
 from memowatch.operators.periods import Request, scorable_months
 from memowatch.operators.ratings import predicted_emotions
 from memowatch.operators.scaling import Scale
@@ -21,7 +20,7 @@ from memowatch.operators.verdicts import with_label
 from memowatch.plans.casework import case_transcripts, review_queue_evidence
 from memowatch.plans.evaluation import threshold_sweep
 from memowatch.plans.history import backfill_monthly_scores
-from memowatch.plans.shared import LONG_LAG, months_of, scaled_months, unscaled_months
+from memowatch.plans.shared import LONG_LAG, monthly_features, months_of, scaled_months, unscaled_months
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Source, Tables
@@ -30,7 +29,7 @@ log = logging.getLogger(__name__)
 
 
 def _one_month_examples(tables: Tables) -> DataFrame:
-    return with_label(feature_table(scaled_months(tables), None, lag=0), tables.verdicts)
+    return with_label(monthly_features(tables, None, lag=0), tables.verdicts)
 
 
 def _report_metrics(scores: DataFrame, key: str, groups: list[int], output: Output) -> None:
@@ -45,14 +44,14 @@ def _train(tables: Tables, output: Output, lag: int) -> tuple[training.TrainedCl
     latest = Request(lag=lag).resolve(present).year_month
     scale = Scale.fit(unscaled_months(tables))
     past = [month for month in scorable_months(present, lag) if month < latest]
-    examples = with_label(feature_table(scale.apply(unscaled_months(tables)), past, lag), tables.verdicts)
+    examples = with_label(monthly_features(tables, past, lag, scale), tables.verdicts)
     training.train_classifier(examples, feature_names(lag), scale).save(output / "model")
     return training.TrainedClassifier.load(output / "model"), latest
 
 
 def _train_and_score(tables: Tables, output: Output, lag: int) -> DataFrame:
     classifier, latest = _train(tables, output, lag)
-    features = feature_table(classifier.scale.apply(unscaled_months(tables)), [latest], lag)
+    features = monthly_features(tables, [latest], lag, classifier.scale)
     scores = probabilities(with_label(features, tables.verdicts, "left"), classifier, [*PAIR_MONTH, "label"])
     _report_metrics(scores, "year_month", [latest], output / "metrics")
     return scores.drop("year_month")

@@ -17,7 +17,7 @@ from memowatch.models.training import scale_of
 from memowatch.operators.features import Features, feature_table, period_features
 from memowatch.operators.periods import Period, Request, months_present, scorable_months
 from memowatch.operators.relationships import PairMonths, summarise
-from memowatch.operators.scaling import on_own_scale
+from memowatch.operators.scaling import Scale, on_own_scale
 from memowatch.operators.scoring import probabilities, require_inputs
 from memowatch.operators.signals import Family, hostility_of_enriched, with_hostility
 from memowatch.session import checkpoint, concurrently
@@ -116,13 +116,19 @@ def months_with_history(tables: Tables) -> list[int]:
     return scorable
 
 
+def monthly_features(tables: Tables, months: Sequence[int] | None, lag: int, scale: Scale | None = None) -> DataFrame:
+    """The feature table of ``months`` (None for all), on ``scale`` or else scaled over all months."""
+    unscaled = unscaled_months(tables)
+    scaled = scale.apply(unscaled) if scale else scaled_months(tables)
+    return feature_table(scaled, months, lag, row_count=unscaled.count())
+
+
 def monthly_scores(tables: Tables, classifier: Classifier | str, months: Sequence[int] | None = None) -> DataFrame:
     """Three-month scores for ``months``, all on one scale; by default, for every month with enough history."""
     classifier = tables.classifier(classifier)
     require_inputs(classifier, feature_names(LONG_LAG))
     months = months_with_history(tables) if months is None else months
-    scale = scale_of(classifier)
-    features = feature_table(scale.apply(unscaled_months(tables)) if scale else scaled_months(tables), months, LONG_LAG)
+    features = monthly_features(tables, months, LONG_LAG, scale_of(classifier))
     return probabilities(features, classifier, PAIR_MONTH).drop("probability_non_abuse")
 
 

@@ -27,3 +27,16 @@ def test_no_task_aggregates_far_more_than_its_share_of_payments(spark, tmp_path,
     assert {payments for _, payments, _ in tasks} == {2}
     sizes = [payments * pairs for _, payments, pairs in tasks]
     assert sum(sizes) == len(rows) and max(sizes) < 1.5 * TASK_ROWS
+
+
+def test_no_task_sorts_far_more_than_its_share_of_pair_months(spark, tmp_path, configure):
+    configure({"spark.memowatch.maxTaskRows": TASK_ROWS})
+    rows = [payment(number, "rent", number, number ^ 1, "2024-01-09", f"{number}") for number in range(4000)]
+    tables = Tables(spark, make_folder(tmp_path, payments=rows))
+    features = shared.features_for(tables, Request(lag=0)).table
+    for result in (features, shared.monthly_scores(tables, "long", [202401])):
+        sizes = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values()
+        assert sum(sizes) == len(rows) and max(sizes) < 1.5 * TASK_ROWS
+
+    configure({"spark.memowatch.maxTaskRows": len(rows)})
+    assert_same(features, shared.features_for(tables, Request(lag=0)).table)
