@@ -49,3 +49,9 @@ def test_a_format_is_judged_by_all_dates_without_holding_them_all(spark, tmp_pat
     [file] = intake.file_date_formats(spark, SMALL, large_file(tmp_path, "01/09/2024", "01/13/2024")).collect()
     assert (file.records, file.outcome, file.date_format) == (RECORDS, "accepted", "MM/dd/yyyy")
     assert most_lines_held() < LINES / 4
+
+
+def test_every_description_survives_reading_in_parts(spark, tmp_path, most_lines_held):
+    payments = read_payments_csv(spark, large_file(tmp_path, "2024-01-09", "2024-01-13")).toArrow().sort_by("sender_id")
+    assert payments["tx_description"].to_pylist() == [f"rent\n{number}" for number in range(RECORDS)]
+    assert most_lines_held() < LINES / 4
