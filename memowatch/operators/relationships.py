@@ -39,10 +39,11 @@ class PairMonths:
         """The unscaled features of every pair-month.
 
         Ordinary pair-months take one shuffle in all: the narrow input rows are partitioned by
-        pair, and dropping redeliveries, scoring the texts and aggregating all reuse that.
+        pair-month, and dropping redeliveries, scoring the texts and aggregating all reuse that.
+        The pair alone would not do: its months may add up to any size without one of them being hot.
         """
         reading, hot = self._reading, self._census.hot
-        ordinary = reading.measured(hot.other_rows(reading.rows), partition_by=PAIR, row_count=self._census.rows)
+        ordinary = reading.measured(hot.other_rows(reading.rows), partition_by=PAIR_MONTH, row_count=self._census.rows)
         crowded = reading.measured(hot.hot_rows(reading.rows)) if hot else None
         return _summarise_both(ordinary, crowded, self._statistics)
 
