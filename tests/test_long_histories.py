@@ -15,6 +15,7 @@ from tests.support import SMALL, Expected, as_table, assert_same, make_folder, p
 TASK_ROWS = 300
 JOBS = [
     scoring.abuse_scores_past_month,
+    scoring.abuse_scores_short,
 ]
 
 
