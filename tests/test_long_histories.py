@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memowatch.operators.relationships import PairMonths
-from memowatch.plans import scoring
+from memowatch.plans import history, scoring
 from tests.support import SMALL, Expected, as_table, assert_same, make_folder, payment
 
 TASK_ROWS = 300
@@ -55,3 +55,10 @@ def largest_task(monkeypatch, configure) -> Callable[[], int]:
 def test_a_job_gives_its_exact_result_in_small_tasks(spark, folder, expected, largest_task, job):
     assert_same(job(spark, folder), expected[job.__name__])
     assert largest_task() < 2 * TASK_ROWS
+
+
+def test_cutoffs_count_every_pair_in_small_tasks(spark, folder, expected, largest_task):
+    counted = history.approx_score_cutoffs(spark, folder).select("year_month", "pairs").distinct()
+    pairs = "SELECT year_month, count(*) AS pairs FROM backfill_monthly_scores GROUP BY ALL"
+    assert_same(counted, expected.query(pairs, "backfill_monthly_scores"))
+    assert largest_task() < 2 * TASK_ROWS
