@@ -16,6 +16,7 @@ TASK_ROWS = 300
 JOBS = [
     scoring.abuse_scores_past_month,
     scoring.abuse_scores_short,
+    history.backfill_monthly_scores,
 ]
 
 
