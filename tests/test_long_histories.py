@@ -18,6 +18,7 @@ JOBS = [
     scoring.abuse_scores_short,
     history.backfill_monthly_scores,
     evaluation.calibrate_scores,
+    evaluation.calibrated_scores,
 ]
 
 
