@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memowatch.operators.relationships import PairMonths
-from memowatch.plans import evaluation, history, scoring
+from memowatch.plans import casework, evaluation, history, scoring
 from tests.support import SMALL, Expected, as_table, assert_same, make_folder, payment
 
 TASK_ROWS = 300
@@ -19,6 +19,7 @@ JOBS = [
     history.backfill_monthly_scores,
     evaluation.calibrate_scores,
     evaluation.calibrated_scores,
+    casework.case_transcripts,
 ]
 
 
