@@ -20,6 +20,7 @@ JOBS = [
     evaluation.calibrate_scores,
     evaluation.calibrated_scores,
     casework.case_transcripts,
+    evaluation.classifier_metrics,
 ]
 
 
