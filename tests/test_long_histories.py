@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memowatch.operators.relationships import PairMonths
-from memowatch.plans import casework, evaluation, history, scoring
+from memowatch.plans import casework, evaluation, history, learning, scoring
 from tests.support import SMALL, Expected, as_table, assert_same, make_folder, payment
 
 TASK_ROWS = 300
@@ -67,3 +67,11 @@ def test_cutoffs_count_every_pair_in_small_tasks(spark, folder, expected, larges
     pairs = "SELECT year_month, count(*) AS pairs FROM backfill_monthly_scores GROUP BY ALL"
     assert_same(counted, expected.query(pairs, "backfill_monthly_scores"))
     assert largest_task() < 2 * TASK_ROWS
+
+
+def test_every_decided_pair_month_is_cross_validated_in_small_tasks(spark, folder, expected, largest_task):
+    scored = learning.cross_validate_classifier(spark, folder, folds=2).drop("fold", "probability_abuse")
+    keys = "sender_id, receiver_id, year_month"
+    decided = f"SELECT {keys}, label FROM relationship_months JOIN verdicts USING ({keys})"
+    assert_same(scored, expected.query(decided, "relationship_months", "verdicts"))
+    assert largest_task() < 2 * TASK_ROWS
