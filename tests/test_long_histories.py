@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memowatch.operators.relationships import PairMonths
-from memowatch.plans import casework, evaluation, history, learning, scoring
+from memowatch.plans import casework, evaluation, features, history, learning, scoring
 from tests.support import SMALL, Expected, as_table, assert_same, make_folder, payment
 
 TASK_ROWS = 300
@@ -21,6 +21,7 @@ JOBS = [
     evaluation.calibrated_scores,
     casework.case_transcripts,
     evaluation.classifier_metrics,
+    features.emotion_rates,
 ]
 
 
