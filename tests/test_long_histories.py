@@ -76,3 +76,11 @@ def test_every_decided_pair_month_is_cross_validated_in_small_tasks(spark, folde
     decided = f"SELECT {keys}, label FROM relationship_months JOIN verdicts USING ({keys})"
     assert_same(scored, expected.query(decided, "relationship_months", "verdicts"))
     assert largest_task() < 2 * TASK_ROWS
+
+
+def test_evasive_pairs_are_scored_both_ways_in_small_tasks(spark, folder, expected, largest_task):
+    found = casework.evasive_relationships(spark, folder).collect()
+    usual = {(row["sender_id"], row["receiver_id"]): row for row in expected["abuse_scores_long"].to_pylist()}
+    wanted = [usual[row.sender_id, row.receiver_id]["probability_abuse"] for row in found]
+    assert found and [row.probability_abuse for row in found] == pytest.approx(wanted, abs=1e-9)
+    assert largest_task() < 2 * TASK_ROWS
