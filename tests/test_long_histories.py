@@ -22,6 +22,7 @@ JOBS = [
     casework.case_transcripts,
     evaluation.classifier_metrics,
     features.emotion_rates,
+    evaluation.feature_drift,
 ]
 
 
