@@ -41,10 +41,11 @@ class PairMonths:
         Ordinary pair-months take one shuffle in all: the narrow input rows are partitioned by
         pair-month, and dropping redeliveries, scoring the texts and aggregating all reuse that.
         The pair alone would not do: its months may add up to any size without one of them being hot.
+        The payments of hot pair-months are scored in tasks of the same size, but dealt out one by one.
         """
-        reading, hot = self._reading, self._census.hot
-        ordinary = reading.measured(hot.other_rows(reading.rows), partition_by=PAIR_MONTH, row_count=self._census.rows)
-        crowded = reading.measured(hot.hot_rows(reading.rows)) if hot else None
+        reading, (_, row_count, hot, hot_count) = self._reading, self._census
+        ordinary = reading.measured(hot.other_rows(reading.rows), PAIR_MONTH, row_count)
+        crowded = reading.measured(hot.hot_rows(reading.rows), [*PAIR_MONTH, "txn_id"], hot_count) if hot else None
         return _summarise_both(ordinary, crowded, self._statistics)
 
 
@@ -57,6 +58,7 @@ class _Census(NamedTuple):
     months: set[int]
     rows: int
     hot: HotKeys
+    hot_rows: int
 
 
 def _take_census(deliveries: DataFrame) -> _Census:
@@ -66,11 +68,12 @@ def _take_census(deliveries: DataFrame) -> _Census:
     found = collect_if_small(aggregate(sizes, PAIR_MONTH, {"count": "sum(count)"}), max_broadcast_rows(spark))
     if found is None:
         found, hot = deliveries.groupBy("year_month").count().toArrow(), HotKeys.find(deliveries, PAIR_MONTH)
+        hot_rows = hot.hot_rows(deliveries).count() if hot else 0
     else:
         keys = found.select(PAIR_MONTH).drop_null()
         values = F.broadcast(spark.createDataFrame(keys, sizes.select(*PAIR_MONTH).schema)) if len(keys) else None
-        hot = HotKeys(PAIR_MONTH, values)
-    return _Census(set(found["year_month"].to_pylist()), sum(found["count"].to_pylist()), hot)
+        hot, hot_rows = HotKeys(PAIR_MONTH, values), sum(found.drop_null()["count"].to_pylist())
+    return _Census(set(found["year_month"].to_pylist()), sum(found["count"].to_pylist()), hot, hot_rows)
 
 
 def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS, unique: bool = False) -> DataFrame:
@@ -81,7 +84,7 @@ def summarise(payments: DataFrame, statistics: Statistics = MONTHLY_STATISTICS,
     """
     signals = [name for name in statistics if name != "num_trans"]
     rows = payments.selectExpr("txn_id", *PAIR_MONTH, "date(tx_date) AS tx_day", *signals)
-    _, row_count, hot = _take_census(rows)
+    _, row_count, hot, _ = _take_census(rows)
 
     def each_once(part: DataFrame) -> DataFrame:
         return part if unique else part.distinct()

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from memowatch import Tables
+from memowatch.operators import relationships
 from memowatch.operators.periods import Request
 from memowatch.operators.relationships import pair_months, summarise
 from memowatch.plans import shared
+from memowatch.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_TASK_ROWS, checkpoint
 from tests.support import assert_same, make_folder, payment
 
 TASK_ROWS = 200
@@ -40,3 +42,22 @@ def test_no_task_sorts_far_more_than_its_share_of_pair_months(spark, tmp_path, c
 
     configure({"spark.memowatch.maxTaskRows": len(rows)})
     assert_same(features, shared.features_for(tables, Request(lag=0)).table)
+
+
+@pytest.mark.parametrize("limits", [{}, {MAX_BROADCAST_ROWS: 1}], ids=["few hot keys", "too many to collect"])
+def test_no_task_scores_far_more_than_its_share_of_a_hot_month(spark, tmp_path, configure, monkeypatch, models, limits):
+    rows = [payment(number, "rent " * (number % 5), 1, 2, f"2024-01-{number % 9 + 1:02}") for number in range(4000)]
+    folder = make_folder(tmp_path, payments=[*rows, *rows[:100], payment(4000, "thanks", 2, 1, "2024-01-09")])
+    deliveries, stored = Tables(spark, folder).deliveries, []
+    ordinary = pair_months(deliveries, models).toArrow()
+
+    def noted(scored):
+        stored.append(checkpoint(scored))
+        return stored[-1]
+
+    monkeypatch.setattr(relationships, "checkpoint", noted)
+    configure({MAX_TASK_ROWS: TASK_ROWS, MAX_GROUP_ROWS: TASK_ROWS, **limits})
+    assert_same(pair_months(deliveries, models), ordinary)
+    [scored] = stored
+    sizes = [size for _, size in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 1.5 * TASK_ROWS
