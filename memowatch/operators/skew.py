@@ -48,6 +48,16 @@ def repartition_to_fit(rows: DataFrame, keys: Sequence[str], row_count: int) ->
     return rows.repartition(cores * math.ceil(row_count / (cores * limit)), *keys)
 
 
+def join_to_fit(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_count: int) -> DataFrame:
+    """Join two sides of up to about ``row_count`` rows on ``keys``, none of them hot, in enough tasks to sort them.
+
+    Both sides are partitioned, or Spark may shuffle the one back to the few partitions of the other.
+    """
+    if row_count > max_task_rows(rows.sparkSession):
+        rows, table = (repartition_to_fit(side, keys, row_count) for side in (rows, table))
+    return rows.join(table, list(keys), how)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys whose groups are too large for one task. False if there are none.

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import PAIR_MONTH
+from memowatch.operators.skew import is_small, join_to_fit
+from memowatch.session import max_task_rows
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -13,6 +15,13 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return latest.select(*PAIR_MONTH, "latest.label", "latest.reviewed_at")
 
 
-def with_label(pair_months: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each pair-month's verdict as ``label``. A left join keeps the undecided ones."""
-    return pair_months.join(verdicts.select(*PAIR_MONTH, "label"), PAIR_MONTH, how)
+def with_label(pair_months: DataFrame, verdicts: DataFrame, how: str = "inner", row_count: int = 0) -> DataFrame:
+    """Add each pair-month's verdict as ``label``. A left join keeps the undecided ones.
+
+    Verdicts that are too many to broadcast make the join sort every pair-month, decided or not. Wide rows, such
+    as features, should come with their ``row_count``, so that more of them make more tasks.
+    """
+    labels = verdicts.select(*PAIR_MONTH, "label")
+    if row_count > max_task_rows(labels.sparkSession) and is_small(labels):
+        return pair_months.join(F.broadcast(labels), PAIR_MONTH, how)
+    return join_to_fit(pair_months, labels, PAIR_MONTH, how, row_count)

@@ -91,7 +91,7 @@ def feature_importance(spark: SparkSession, folder: Source) -> DataFrame:
     is replaced by its mean. A negative value means that the feature misleads the model.
     """
     tables = Tables.at(spark, folder)
-    examples = with_label(shared.latest_features(tables, "long").table, tables.verdicts)
+    examples = shared.labelled(tables, shared.latest_features(tables, "long").table)
     return evaluation.importance(examples, tables.classifier("long"))
 
 

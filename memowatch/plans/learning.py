@@ -20,7 +20,7 @@ from memowatch.operators.verdicts import with_label
 from memowatch.plans.casework import case_transcripts, review_queue_evidence
 from memowatch.plans.evaluation import threshold_sweep
 from memowatch.plans.history import backfill_monthly_scores
-from memowatch.plans.shared import LONG_LAG, monthly_features, months_of, scaled_months, unscaled_months
+from memowatch.plans.shared import LONG_LAG, labelled, monthly_features, months_of, scaled_months, unscaled_months
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.storage import Output
 from memowatch.sources.tables import Source, Tables
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 
 def _one_month_examples(tables: Tables) -> DataFrame:
-    return with_label(monthly_features(tables, None, lag=0), tables.verdicts)
+    return labelled(tables, monthly_features(tables, None, lag=0))
 
 
 def _report_metrics(scores: DataFrame, key: str, groups: list[int], output: Output) -> None:
@@ -44,7 +44,7 @@ def _train(tables: Tables, output: Output, lag: int) -> tuple[training.TrainedCl
     latest = Request(lag=lag).resolve(present).year_month
     scale = Scale.fit(unscaled_months(tables))
     past = [month for month in scorable_months(present, lag) if month < latest]
-    examples = with_label(monthly_features(tables, past, lag, scale), tables.verdicts)
+    examples = labelled(tables, monthly_features(tables, past, lag, scale))
     training.train_classifier(examples, feature_names(lag), scale).save(output / "model")
     return training.TrainedClassifier.load(output / "model"), latest
 
@@ -52,7 +52,7 @@ def _train(tables: Tables, output: Output, lag: int) -> tuple[training.TrainedCl
 def _train_and_score(tables: Tables, output: Output, lag: int) -> DataFrame:
     classifier, latest = _train(tables, output, lag)
     features = monthly_features(tables, [latest], lag, classifier.scale)
-    scores = probabilities(with_label(features, tables.verdicts, "left"), classifier, [*PAIR_MONTH, "label"])
+    scores = probabilities(labelled(tables, features, "left"), classifier, [*PAIR_MONTH, "label"])
     _report_metrics(scores, "year_month", [latest], output / "metrics")
     return scores.drop("year_month")
 

@@ -20,6 +20,7 @@ from memowatch.operators.relationships import PairMonths, summarise
 from memowatch.operators.scaling import Scale, on_own_scale
 from memowatch.operators.scoring import probabilities, require_inputs
 from memowatch.operators.signals import Family, hostility_of_enriched, with_hostility
+from memowatch.operators.verdicts import with_label
 from memowatch.session import checkpoint, concurrently
 from memowatch.sources.buckets import read_bucketed
 from memowatch.sources.storage import Output
@@ -118,9 +119,13 @@ def months_with_history(tables: Tables) -> list[int]:
 
 def monthly_features(tables: Tables, months: Sequence[int] | None, lag: int, scale: Scale | None = None) -> DataFrame:
     """The feature table of ``months`` (None for all), on ``scale`` or else scaled over all months."""
-    unscaled = unscaled_months(tables)
-    scaled = scale.apply(unscaled) if scale else scaled_months(tables)
-    return feature_table(scaled, months, lag, row_count=unscaled.count())
+    scaled = scale.apply(unscaled_months(tables)) if scale else scaled_months(tables)
+    return feature_table(scaled, months, lag, row_count=_pair_month_count(tables))
+
+
+def labelled(tables: Tables, features: DataFrame, how: str = "inner") -> DataFrame:
+    """A feature table of these tables, with each verdict as ``label``. A left join keeps the undecided rows."""
+    return with_label(features, tables.verdicts, how, _pair_month_count(tables))
 
 
 def monthly_scores(tables: Tables, classifier: Classifier | str, months: Sequence[int] | None = None) -> DataFrame:
@@ -132,6 +137,10 @@ def monthly_scores(tables: Tables, classifier: Classifier | str, months: Sequenc
     return probabilities(features, classifier, PAIR_MONTH).drop("probability_non_abuse")
 
 
+def _pair_month_count(tables: Tables) -> int:
+    return tables.remembered("pair-month count", lambda: unscaled_months(tables).count())
+
+
 def _from_payments(tables: Tables) -> PairMonths:
     return tables.remembered("months", lambda: PairMonths(tables.deliveries, tables.text_models))
 

@@ -1,6 +1,7 @@
 """More payments make more tasks, not larger ones. The payments are made up for the tests."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from memowatch import Tables
 from memowatch.operators import relationships
 from memowatch.operators.periods import Request
 from memowatch.operators.relationships import pair_months, summarise
-from memowatch.plans import shared
+from memowatch.plans import learning, shared
 from memowatch.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_TASK_ROWS, checkpoint
 from tests.support import assert_same, make_folder, payment
 
@@ -61,3 +62,17 @@ def test_no_task_scores_far_more_than_its_share_of_a_hot_month(spark, tmp_path,
     [scored] = stored
     sizes = [size for _, size in scored.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == len(rows) and max(sizes) < 1.5 * TASK_ROWS
+
+
+@pytest.mark.parametrize("limits", [{}, {MAX_BROADCAST_ROWS: 1}], ids=["few verdicts", "too many to broadcast"])
+def test_no_task_labels_far_more_than_its_share_of_pair_months(spark, tmp_path, configure, limits):
+    rows = [payment(number, "rent", number, number ^ 1, "2024-01-09", f"{number}") for number in range(4000)]
+    reviews = [(number, number, number ^ 1, 202401, number % 2, datetime(2024, 2, 5)) for number in range(100, 4100)]
+    tables = Tables(spark, make_folder(tmp_path, payments=rows, case_reviews=reviews))
+    in_few_tasks = learning._one_month_examples(tables).toArrow()
+
+    configure({MAX_TASK_ROWS: TASK_ROWS, "spark.sql.autoBroadcastJoinThreshold": -1, **limits})
+    examples = checkpoint(learning._one_month_examples(tables))
+    assert_same(examples, in_few_tasks)
+    sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3900 and max(sizes) < 1.5 * TASK_ROWS
