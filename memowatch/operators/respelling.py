@@ -13,7 +13,7 @@ from memowatch.operators.cleaning import with_decoded_description, without_digit
 from memowatch.operators.edit_distance import within_edits
 from memowatch.operators.prepare import descriptions
 from memowatch.operators.signals import ALERT_THRESHOLD
-from memowatch.operators.skew import join_skewed
+from memowatch.operators.skew import join_skewed, repartition_to_fit
 from memowatch.operators.vocabulary import each_word
 from memowatch.session import checkpoint
 
@@ -43,7 +43,7 @@ class NearestTarget:
         texts = keyed.select("text_digest", F.col(column).alias("text"))
         repairs = find_repairs(texts, self.dictionary, self.weights, self.min_weight)
         restored = checkpoint(repair_texts(texts, repairs, "text_digest").select("text_digest", "repaired_text"))
-        joined = join_skewed(keyed, restored, ["text_digest"], "left")
+        joined = join_skewed(keyed, restored, ["text_digest"], "left", to_fit=True)
         return joined.withColumn(column, F.coalesce("repaired_text", column)).select(rows.columns)
 
 
@@ -73,7 +73,7 @@ def find_repairs(
 
 def count_respellings(texts: DataFrame, repairs: DataFrame) -> DataFrame:
     """``repairs``, with each word's ``occurrences`` and the ``payments`` and ``senders`` that used it."""
-    uses = join_skewed(_words(texts), repairs, ["word"])
+    uses = join_skewed(_words(texts), repairs, ["word"], to_fit=True)
     return uses.groupBy(*repairs.columns).agg(
         F.count("*").alias("occurrences"),
         F.count_distinct("txn_id").alias("payments"),
@@ -83,17 +83,18 @@ def count_respellings(texts: DataFrame, repairs: DataFrame) -> DataFrame:
 
 def repair_texts(texts: DataFrame, repairs: DataFrame, key: str = "txn_id") -> DataFrame:
     """Each ``key`` with a respelt word: ``text``, the ``words`` and ``repairs`` in order, and ``repaired_text``."""
-    affected = join_skewed(_words(texts), repairs, ["word"], "left_semi").select(key).distinct()
+    affected = join_skewed(_words(texts), repairs, ["word"], "left_semi", to_fit=True).select(key).distinct()
+    respelt = join_skewed(texts.select(key, "text"), checkpoint(affected), [key], "left_semi", to_fit=True)
     cut = F.regexp_extract_all("text", F.lit(f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]+"), 0)
     pieces = (
-        join_skewed(texts.select(key, "text"), checkpoint(affected), [key], "left_semi")
-        .distinct()
+        checkpoint(respelt.distinct())
         .select(key, F.posexplode_outer(cut).alias("position", "piece"))
         .withColumn("word", ascii_lower(F.col("piece")))
     )
+    matched = join_skewed(pieces, repairs, ["word"], "left", to_fit=True)
     in_order = F.sort_array(F.collect_list(F.struct("position", "piece", "word", "repair"))).alias("pieces")
     return (
-        join_skewed(pieces, repairs, ["word"], "left")
+        repartition_to_fit(matched, [key], pieces.count())
         .groupBy(key)
         .agg(in_order)
         .selectExpr(
@@ -123,14 +124,15 @@ def respelt_per_pair(deliveries: DataFrame, dictionary: DataFrame, weights: Data
     """The pairs that used a respelling, with their number of ``respelt_payments``. Redeliveries count once."""
     decoded = with_decoded_description(deliveries).selectExpr("txn_id", *PAIR, "decoded_description AS text")
     texts = checkpoint(decoded)
-    uses = join_skewed(_words(texts), find_repairs(texts, dictionary, weights), ["word"], "left_semi")
+    uses = join_skewed(_words(texts), find_repairs(texts, dictionary, weights), ["word"], "left_semi", to_fit=True)
     return uses.groupBy(*PAIR).agg(F.count_distinct("txn_id").alias("respelt_payments"))
 
 
 def with_both_scores(pairs: DataFrame, usual: DataFrame, repaired: DataFrame) -> DataFrame:
     """The scored ``pairs``, with their probability before and after repair, and whether only the latter flags them."""
     after = repaired.selectExpr(*PAIR, "probability_abuse AS repaired_probability")
-    both = pairs.join(usual.select(*PAIR, "probability_abuse"), PAIR).join(after, PAIR)
+    # There is a score for every pair, which Spark would broadcast if it guessed their size too low.
+    both = pairs.join(usual.select(*PAIR, "probability_abuse").hint("merge"), PAIR).join(after.hint("merge"), PAIR)
     crosses = f"probability_abuse < {ALERT_THRESHOLD} AND repaired_probability >= {ALERT_THRESHOLD}"
     return both.withColumn("newly_flagged", F.expr(crosses))
 

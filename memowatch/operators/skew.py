@@ -88,17 +88,20 @@ class HotKeys:
         return rows.join(self.values, self.keys, "left_anti") if self else rows
 
 
-def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", to_fit: bool = False
+) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with a few rows per key.
 
     A small table is broadcast. Otherwise only its rows for the hot keys are, and the other keys
     meet in a shuffle. Both inputs are read more than once, so they should be scans or checkpoints.
+    With ``to_fit`` that shuffle gets enough tasks for ``rows``, at the cost of counting them.
     """
     keys = list(keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = HotKeys.find(rows, keys)
-    joined = hot.other_rows(rows).join(table, keys, how)
+    joined = join_to_fit(hot.other_rows(rows), table, keys, how, rows.count() if to_fit else 0)
     if not hot:
         return joined
     return joined.unionByName(hot.hot_rows(rows).join(broadcast_if_small(hot.hot_rows(table)), keys, how))

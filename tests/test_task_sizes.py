@@ -10,9 +10,10 @@ from memowatch import Tables
 from memowatch.operators import relationships
 from memowatch.operators.periods import Request
 from memowatch.operators.relationships import pair_months, summarise
+from memowatch.operators.respelling import repair_texts, with_both_scores
 from memowatch.plans import learning, shared
-from memowatch.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_TASK_ROWS, checkpoint
-from tests.support import assert_same, make_folder, payment
+from memowatch.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_TASK_ROWS, checkpoint, local_table
+from tests.support import SMALL, assert_same, make_folder, payment, physical_plan
 
 TASK_ROWS = 200
 WAYS = {
@@ -76,3 +77,29 @@ def test_no_task_labels_far_more_than_its_share_of_pair_months(spark, tmp_path,
     assert_same(examples, in_few_tasks)
     sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3900 and max(sizes) < 1.5 * TASK_ROWS
+
+
+def test_no_task_rebuilds_far_more_than_its_share_of_respelt_texts(spark, configure):
+    configure({MAX_TASK_ROWS: 3 * TASK_ROWS})
+    in_three_pieces = spark.range(4000).selectExpr("id AS txn_id", "concat('id1ot ', id) AS text")
+    repairs = local_table(spark, [("id1ot", "idiot", 1)], "word string, repair string, distance int")
+    repaired = checkpoint(repair_texts(in_three_pieces, repairs))
+    assert sorted(repaired.select("txn_id", "repaired_text").collect()) == [(n, f"idiot {n}") for n in range(4000)]
+    assert max(size for _, size in repaired.groupBy(F.spark_partition_id()).count().collect()) < 1.5 * TASK_ROWS
+
+
+def test_no_task_sorts_far_more_than_its_share_of_payments_to_restore_their_texts(spark, configure):
+    configure({MAX_TASK_ROWS: TASK_ROWS, MAX_BROADCAST_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    pairs = [(f"id1ot #{n}", f"idiot #{n}") for n in range(200)] * 2 + [(f"rent #{n}",) * 2 for n in range(3600)]
+    repairer = Tables(spark, SMALL, repair_respellings=True).text_models.repairer
+    repaired = checkpoint(repairer.repair(local_table(spark, pairs, "text string, wanted string"), "text"))
+    assert sorted(repaired.collect()) == sorted((wanted, wanted) for _, wanted in pairs)
+    assert max(size for _, size in repaired.groupBy(F.spark_partition_id()).count().collect()) < 1.5 * TASK_ROWS
+
+
+def test_no_task_holds_the_scores_of_all_pairs(spark):
+    scores = spark.range(4000).selectExpr("id AS sender_id", "1L AS receiver_id", "id / 4000 AS probability_abuse")
+    pairs = scores.where("sender_id = 1000").drop("probability_abuse")
+    both = with_both_scores(pairs, checkpoint(scores), checkpoint(scores))
+    assert "Broadcast" not in physical_plan(both)
+    assert both.collect() == [(1000, 1, 0.25, 0.25, False)]
