@@ -81,11 +81,17 @@ class Reading:
         """The texts. If a model is costly they carry its results, computed once per distinct cleaned text."""
         if not self._costly:
             return self._texts
-        keyed = self._cleaned(self._texts).withColumn("clean_digest", F.unhex(F.sha2("processed_description", 256)))
+        digest = F.unhex(F.sha2("processed_description", 256))
+        keyed = self._cleaned(self._texts).withColumn("clean_digest", digest)
         keyed, tasks = checkpoint(keyed), int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Few bytes take long to score, so the number of tasks is fixed and not left to follow their size.
-        distinct = keyed.select("clean_digest", "processed_description").distinct().repartition(tasks, "clean_digest")
+        distinct = keyed.select("processed_description").distinct().repartition(tasks, digest)
+        # A digest does not compress, so it is computed again instead of being shuffled beside its text.
+        distinct = distinct.withColumn("clean_digest", digest)
         scored = checkpoint(measure(distinct, ["clean_digest"], *self._of_clean_text))
+        if "processed_description" not in self._bulky:
+            # Spark cannot prune it, because dropping repeated rows compares every column.
+            keyed = keyed.drop("processed_description")
         return join_skewed(keyed, scored, ["clean_digest"]).drop("clean_digest")
 
     def measured(self, rows: DataFrame, partition_by: Sequence[str] = (), row_count: int = 0) -> DataFrame:
