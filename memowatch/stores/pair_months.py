upsert_relationship_months: scan each delivery once

Symptom: Storing 2,000,000 payments as a first load and one delivery read 21,023,781 rows from files.
Evidence: The payments table was scanned 7 times, 6 of them for the delivery; the touched pair-months were derived 4 times, and their stored payments were scanned and joined twice.
Fix: After the first load, a merge checkpoints the needed columns of the delivery, the pair-months it touches and their stored payments. These follow the size of the delivery and what it touches, and go to shared storage, not to memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1741 -> 1549 s, shuffle 6.72 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.23 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 873 -> 873 MB; at 6 GB of input CPU 7634 -> 7160 s, shuffle 44.70 -> 40.49 GB, spill 0.00 -> 0.00 GB, read 44.78 -> 25.30 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 1276 -> 1276 MB; with hot keys, at 1 GB of input CPU 1723 -> 1743 s, shuffle 7.43 -> 6.77 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.35 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 873 -> 873 MB.

@@ -7,6 +7,7 @@ from memowatch.columns import MONTHLY_FEATURES, MONTHLY_STATISTICS, PAIR_MONTH
 from memowatch.models.text_models import TextModels
 from memowatch.operators.relationships import summarise
 from memowatch.operators.signals import enrich
+from memowatch.session import checkpoint
 from memowatch.sources.storage import BatchTable, Output
 
 
@@ -22,12 +23,19 @@ class PairMonthStore:
         self._features = BatchTable(output / "pair_months", key=PAIR_MONTH, partition_by=["year_month"])
 
     def merge(self, deliveries: DataFrame, load: int | None = None) -> None:
-        """Add the payments among ``deliveries`` that the store does not hold yet."""
+        """Add the payments among ``deliveries`` that the store does not hold yet.
+
+        Matching a delivery with earlier loads takes several passes over it and over what it touches, so
+        both are checkpointed. Neither the first load nor the untouched history is.
+        """
         load = self._features.next_batch() if load is None else load
+        if load > 0:
+            deliveries = checkpoint(deliveries.select("txn_id", *PAIR_MONTH, "tx_date", "amount", "tx_description"))
         new = self._payments.unseen(deliveries, ["txn_id"], before=load)
         payments = self._payments.write(load, enrich(new, self._models).withColumn("load", F.lit(load)))
-        stored = self._payments.read(load, touching=payments.select(*PAIR_MONTH).distinct())
-        payments = payments if stored is None else payments.unionByName(stored)
+        if load > 0:
+            stored = self._payments.read(load, touching=checkpoint(payments.select(*PAIR_MONTH).distinct()))
+            payments = payments if stored is None else payments.unionByName(checkpoint(stored))
         self._features.write(load, summarise(payments, {**MONTHLY_STATISTICS, "load": ["min", "max"]}, unique=True))
 
     def read(self, before: int | None = None) -> DataFrame:

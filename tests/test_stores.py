@@ -10,17 +10,19 @@ from memowatch import Output, Tables, session
 from memowatch.columns import TOXICITY_CLASSES
 from memowatch.errors import MemowatchError
 from memowatch.models.signal import Signal
+from memowatch.operators.relationships import summarise
 from memowatch.operators.signals import Family
 from memowatch.plans import history, intake, text
 from memowatch.session import SHARED_FOLDER, local_table, new_folder
 from memowatch.sources import storage
 from memowatch.sources.storage import BatchTable
+from memowatch.stores import pair_months
 from memowatch.stores.cases import CaseRegister
 from memowatch.stores.description_scores import DescriptionScoreStore
 from memowatch.stores.enriched import EnrichedPayments
 from memowatch.stores.pair_months import PairMonthStore
 from memowatch.stores.uploads import UploadStore
-from tests.support import assert_same, physical_plan, stopping_at
+from tests.support import Expected, assert_same, make_folder, payment, physical_plan, stopping_at
 
 
 @pytest.fixture
@@ -141,6 +143,32 @@ def test_pair_months_survive_a_stop_and_a_repeated_delivery(spark, folder, expec
     assert store.changes_since(1).select("merge_action").distinct().collect() == [("kept",)]
 
 
+def test_a_later_load_scans_its_delivery_once_and_keeps_odd_rows(spark, models, output, tmp_path, monkeypatch):
+    # The payments are made up for the test.
+    first = [payment(1, "rent", 1, 2, "2024-01-05"), payment(2, None, 3, 4, "2024-01-06")]
+    later = [payment(3, "", 3, 4, "2024-01-31", amount=None), payment(4, None, 5, 5, "2024-02-01")]
+    folder = make_folder(tmp_path / "tables", payments=[*first, *later, payment(5, "rent", None, 2, "2024-02-02")] * 2)
+    store, deliveries = PairMonthStore(output, models), Tables(spark, folder).deliveries
+    store.merge(deliveries.where("txn_id < 3"))
+
+    scanned, summarised = spark.sparkContext.accumulator(0), []
+    counted = F.udf(lambda _: scanned.add(1) or True, "boolean").asNondeterministic()
+
+    def noted(payments, *statistics, **options):
+        summarised.extend(payments.inputFiles())
+        return summarise(payments, *statistics, **options)
+
+    monkeypatch.setattr(pair_months, "summarise", noted)
+    store.merge(deliveries.where(counted("txn_id")))
+    assert scanned.value == 2 * len(first + later)
+    assert summarised and not any("/batch=0/" in path for path in summarised)
+
+    store.merge(deliveries.where("txn_id < 0"))
+    assert_same(store.read(), Expected(folder)["relationship_months"])
+    actions = dict(store.changes_since(1).select("sender_id", "merge_action").collect())
+    assert actions == {1: "kept", 3: "updated", 5: "inserted"}
+
+
 def test_a_restarted_enrichment_reuses_finished_months(spark, folder, expected, models, output):
     store = EnrichedPayments(output, models, payments_per_batch=1200)
     with stopping_at("batch=1"):
