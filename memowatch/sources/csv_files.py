@@ -85,7 +85,8 @@ def read_payments_csv(spark: SparkSession, path: str, layout: CsvLayout = DEFAUL
         written = checkpoint(typed.select(F.monotonically_increasing_id().alias("txn_id"), "*"))
     formats = checkpoint(infer_date_formats(written, layout.date_candidates))
     report_date_formats(formats)
-    return with_inferred_dates(written, formats, layout.date_candidates).drop("file_name")
+    # Every later filter and pass would otherwise look up the formats and parse the dates again.
+    return checkpoint(with_inferred_dates(written, formats, layout.date_candidates).drop("file_name"))
 
 
 @contextmanager

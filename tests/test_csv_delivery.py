@@ -11,12 +11,13 @@ import pytest
 from memowatch.cli import main
 from memowatch.errors import MemowatchError
 from memowatch.operators.date_formats import CANDIDATES
+from memowatch.operators.prepare import usable_deliveries
 from memowatch.operators.scoring import ranked
 from memowatch.plans import intake, live
 from memowatch.sources import csv_records
 from memowatch.sources.csv_files import CsvLayout, export_ranking_file, read_payments_csv
 from tests.odd_rows import HEADER
-from tests.support import SMALL
+from tests.support import SMALL, physical_plan
 
 INFERRED = CsvLayout(date_candidates=CANDIDATES)
 # Each file's dates, and its outcome and format. 02:15 on 1 October does not exist in the tests' time zone.
@@ -68,6 +69,19 @@ def test_mixed_files_load_and_an_ambiguous_one_is_refused_by_name(spark, exports
     assert "compact.csv as yyyyMMdd" in caplog.text
 
 
+def test_inferred_dates_are_parsed_once_and_odd_records_are_kept(spark, tmp_path):
+    records = ["rent,1,9,13/02/2024,5"] * 2 + [",2,9,14/02/2024 08:30,", "", "rent,,9,15/02/2024,5", "rent,3,9,,5"]
+    (tmp_path / "odd.csv").write_text("\n".join([HEADER, *records]))
+    write_export(tmp_path / "empty.csv", [])
+    payments = read_payments_csv(spark, str(tmp_path), INFERRED)
+    usable = usable_deliveries(payments).select("sender_id", "tx_date", "tx_description")
+    plan = physical_plan(usable)
+    assert "Join" not in plan and "dd/MM/yyyy" not in plan
+    assert payments.select("txn_id").distinct().count() == 5
+    rent, blank = (1, datetime(2024, 2, 13), "rent"), (2, datetime(2024, 2, 14, 8, 30), "")
+    assert sorted(usable.collect()) == [rent, rent, blank]
+
+
 @pytest.mark.parametrize("dates", [["13/01/2024", "01/13/2024"], ["2024-01-01", "2023-02-29"], ["20240101 24:00:00"]])
 def test_a_file_that_no_candidate_fits_stops_the_job(spark, exports, dates):
     write_export(exports / "wrong.csv", dates)
