@@ -7,7 +7,7 @@ description, drop repeated rows, and need the other columns to identify a paymen
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memowatch.columns import EMOTIONS, PAIR_MONTH, TEXT_STATISTICS, TOXICITY_CLASSES
@@ -17,12 +17,14 @@ from memowatch.models.signal import Signal, measure
 from memowatch.models.text_models import TextModels
 from memowatch.models.text_statistics import text_statistics
 from memowatch.operators.cleaning import with_clean_description
-from memowatch.operators.skew import join_skewed, repartition_to_fit
-from memowatch.session import SharedProperty, checkpoint, concurrently
+from memowatch.operators.skew import is_small, join_skewed, repartition_to_fit
+from memowatch.session import SharedProperty, checkpoint, concurrently, max_broadcast_rows
 
 # The score from which a message counts as hostile, and a pair as flagged.
 ALERT_THRESHOLD = 0.5
 IS_HOSTILE = f"toxicity >= {ALERT_THRESHOLD}"
+# A text is common if more than one row in this many has it, so no input of any size has more common texts than this.
+MOST_COMMON_TEXTS = 50_000
 
 
 class Family(Enum):
@@ -78,21 +80,18 @@ class Reading:
 
     @SharedProperty
     def rows(self) -> DataFrame:
-        """The texts. If a model is costly they carry its results, computed once per distinct cleaned text."""
+        """The texts, for :meth:`measured`. If a model is costly, it has read each distinct cleaned text once.
+
+        Scores are bulky in a shuffle, so only rare texts carry theirs. A common one carries its number instead.
+        """
         if not self._costly:
             return self._texts
-        digest = F.unhex(F.sha2("processed_description", 256))
-        keyed = self._cleaned(self._texts).withColumn("clean_digest", digest)
-        keyed, tasks = checkpoint(keyed), int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Few bytes take long to score, so the number of tasks is fixed and not left to follow their size.
-        distinct = keyed.select("processed_description").distinct().repartition(tasks, digest)
-        # A digest does not compress, so it is computed again instead of being shuffled beside its text.
-        distinct = distinct.withColumn("clean_digest", digest)
-        scored = checkpoint(measure(distinct, ["clean_digest"], *self._of_clean_text))
-        if "processed_description" not in self._bulky:
-            # Spark cannot prune it, because dropping repeated rows compares every column.
-            keyed = keyed.drop("processed_description")
-        return join_skewed(keyed, scored, ["clean_digest"]).drop("clean_digest")
+        keyed, common, rare = self._scored
+        numbers = F.broadcast(common.select("clean_digest", "clean_no"))
+        # The join drops the common texts anyway, but they should not be shuffled for that.
+        others = keyed if is_small(rare) else keyed.join(numbers, "clean_digest", "left_anti")
+        carrying = join_skewed(others, rare, ["clean_digest"]).select(*keyed.columns, self._results("clean_results"))
+        return carrying.unionByName(keyed.join(numbers, "clean_digest"), allowMissingColumns=True).drop("clean_digest")
 
     def measured(self, rows: DataFrame, partition_by: Sequence[str] = (), row_count: int = 0) -> DataFrame:
         """The signals of some or all of :attr:`rows`, each repeated row once.
@@ -108,8 +107,41 @@ class Reading:
         if partition_by:
             rows = repartition_to_fit(rows, partition_by, row_count).distinct()
         measured = measure(rows, keep, *signals, bulky=self._bulky)
+        if self._costly:
+            measured = self._with_results(measured)
         return with_emotion_flags(measured) if Family.EMOTION in self._families else measured
 
+    @SharedProperty
+    def _scored(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The texts with their ``clean_digest``, and the results by that digest for the common and the rare ones."""
+        spark, digest = self._texts.sparkSession, F.unhex(F.sha2("processed_description", 256))
+        keyed = checkpoint(self._cleaned(self._texts).withColumn("clean_digest", digest))
+        # Few bytes take long to score, so the number of tasks is fixed and not left to follow their size.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        distinct = keyed.groupBy("processed_description").count().repartition(tasks, digest)
+        # A digest does not compress, so it is computed again instead of being shuffled beside its text.
+        scored = measure(distinct.withColumn("clean_digest", digest), ["clean_digest", "count"], *self._of_clean_text)
+        scored = checkpoint(scored.withColumn("clean_no", F.monotonically_increasing_id()))
+        if "processed_description" not in self._bulky:
+            # Spark cannot prune it, because dropping repeated rows compares every column.
+            keyed = keyed.drop("processed_description")
+        total = scored.agg(F.sum("count")).first()[0] or 0
+        is_common = F.col("count") * min(MOST_COMMON_TEXTS, max_broadcast_rows(spark)) > total
+        return keyed, scored.where(is_common), scored.where(~is_common).drop("count", "clean_no")
+
+    def _results(self, column: str) -> Column:
+        return F.struct(*(name for signal in self._of_clean_text for name in signal.results)).alias(column)
+
+    def _with_results(self, rows: DataFrame) -> DataFrame:
+        """Turn what :attr:`rows` carry into one column per result."""
+        _, common, _ = self._scored
+        return (
+            rows.join(F.broadcast(common.select("clean_no", self._results("common_results"))), "clean_no", "left")
+            .withColumn("clean_results", F.coalesce("clean_results", "common_results"))
+            .select(*(f"{name}.*" if name == "clean_results" else name for name in rows.columns))
+            .drop("clean_no")
+        )
+
 
 def with_signals(
     texts: DataFrame,

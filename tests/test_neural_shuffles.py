@@ -25,7 +25,8 @@ PAYMENTS = [
     payment(5, None, 3, 4, "2024-01-05"),
     payment(6, "", 4, 3, "2024-01-06"),
     payment(7, "rent idiot", 5, 5, "2024-01-07"),
-    payment(8, "idiot", None, 2, "2024-01-07"),
+    payment(8, "rent", 6, 5, "2024-01-07"),
+    payment(9, "idiot", None, 2, "2024-01-07"),
 ]
 
 
@@ -55,16 +56,28 @@ def test_texts_are_shuffled_without_digests_or_cleaned_copies(deliveries, neural
     (by_pair_month,) = shuffled_columns(pair_months(deliveries, neural), capsys)
     assert not by_pair_month & {"processed_description", "clean_digest"}
     with_texts = [columns for columns in shuffled_columns(stored[-1], capsys) if "processed_description" in columns]
-    assert set().union(*with_texts) == {"processed_description"}
+    assert set().union(*with_texts) == {"processed_description", "count"}
 
 
-@pytest.mark.parametrize("limits", [{}, {MAX_BROADCAST_ROWS: 2, MAX_GROUP_ROWS: 4}], ids=["broadcast", "shuffled, hot"])
-def test_scores_stay_exact_on_repeated_null_and_empty_rows(deliveries, neural, configure, limits):
+def test_only_rare_texts_carry_their_scores_into_the_shuffle(deliveries, neural, monkeypatch):
+    monkeypatch.setattr(signals, "MOST_COMMON_TEXTS", 2)
+    rows = signals.Reading(deliveries.select("txn_id", "tx_description"), neural).rows.collect()
+    assert {row.txn_id for row in rows if row.clean_results} == {5, 6, 7, 8}
+    assert {row.txn_id for row in rows if row.clean_no is not None} == set(range(5))
+
+
+@pytest.mark.parametrize(
+    ("most_common", "limits"),
+    [(100, {}), (1, {}), (2, {}), (100, {MAX_BROADCAST_ROWS: 2, MAX_GROUP_ROWS: 4})],
+    ids=["all common", "all rare", "both", "both, shuffled and hot"],
+)
+def test_scores_stay_exact_on_odd_rows(deliveries, neural, configure, monkeypatch, most_common, limits):
+    monkeypatch.setattr(signals, "MOST_COMMON_TEXTS", most_common)
     configure(limits)
     months = pair_months(deliveries, neural).collect()
-    assert {row.sender_id: row.num_trans_sum for row in months} == {1: 5, 3: 1, 4: 1, 5: 1}
+    assert {row.sender_id: row.num_trans_sum for row in months} == {1: 5, 3: 1, 4: 1, 5: 1, 6: 1}
     scores = {row.sender_id: row.insult_percentile for row in months}
-    assert scores == pytest.approx({1: INSULT_SCORE, 3: 0.5, 4: 0.5, 5: INSULT_SCORE}, rel=0, abs=1e-15)
+    assert scores == pytest.approx({1: INSULT_SCORE, 3: 0.5, 4: 0.5, 5: INSULT_SCORE, 6: 0.5}, rel=0, abs=1e-15)
 
 
 def test_the_cleaned_text_is_kept_on_request_and_no_rows_give_none(deliveries, neural):
@@ -73,5 +86,5 @@ def test_the_cleaned_text_is_kept_on_request_and_no_rows_give_none(deliveries, n
         return [row.processed_description for row in sorted(scored.collect())]
 
     texts = deliveries.select("txn_id", "tx_description")
-    assert read(texts) == [*["idiot"] * 5, "", "", "rent idiot"]
+    assert read(texts) == [*["idiot"] * 5, "", "", "rent idiot", "rent"]
     assert read(texts.where("txn_id < 0")) == []
